@@ -1,0 +1,80 @@
+"""Control over how often, how widely and when Spark evaluates a plan. None of it changes a result."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
+from functools import reduce
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Keep = Callable[[DataFrame], DataFrame]
+
+_LEAST_TASK_BYTES = 128 << 10
+_AMPLE_TASK_BYTES = 16 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer takes the rows to have."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is costly to parse but too small to be split by its files alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters will use.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once
+    for each mention. It cannot do that to the output of a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """Yield a function that caches a DataFrame until the block ends."""
+    with ExitStack() as stack:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            stack.callback(rows.unpersist)
+            return rows.persist()
+
+        yield keep
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a constant in the plan. `createDataFrame` would start Python workers."""
+    names = StructType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return small_table(spark, [], schema).limit(0)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

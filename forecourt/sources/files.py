@@ -1,0 +1,48 @@
+"""Listing and renaming on whatever file system Spark is set up to reach."""
+
+from __future__ import annotations
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """The path with its wildcard characters made literal."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at the path."""
+    file_system, target = resolve(spark, path)
+    return file_system.exists(target)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a wildcard pattern, relative to it and sorted."""
+    file_system, target = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = file_system.globStatus(target)
+    if not matches:
+        return []
+    # One string, "{path,path}", crosses from the JVM in place of several calls for each path.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+    return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not yet taken."""
+    file_system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
+    if file_system.exists(target_path):
+        raise FileExistsError(target)
+    if not file_system.rename(source_path, target_path):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds the path, and the path as that file system takes it."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

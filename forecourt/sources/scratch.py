@@ -1,0 +1,58 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.sources import files
+
+_made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_folders", default=None)
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append((spark, path))
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and return them from a table in the shared folder.
+
+    The result has no lineage, outlives any executor, and tells the optimizer its true size.
+    """
+    path = scratch_dir(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, or the decorated function, when it ends."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for spark, path in made:
+            file_system, folder = files.resolve(spark, path)
+            file_system.delete(folder, True)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
+    return context.getCheckpointDir()
