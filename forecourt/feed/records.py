@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.json_text import parse_object, to_object
+from forecourt.functions.json_text import has_object, parse_object, to_object
 from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_time_text, parse_feed_time
 from forecourt.operators.evaluation import evaluate_once, union_all
@@ -52,7 +52,8 @@ def decode_prices(messages: DataFrame, price_range: tuple[float, float] = PRICE_
 def decode_stations(messages: DataFrame) -> DataFrame:
     """Add `reject_reason` and the eight columns of a station record, its coordinates lifted from `location`."""
     fields, location = F.col("fields"), F.col("location")
-    located = evaluate_once(_with_fields(messages), location=_members_of("fields.location"))
+    is_located = has_object(F.col("payload"), "location")
+    located = evaluate_once(_with_fields(messages), location=F.when(is_located, _members_of("fields.location")))
     parsed = evaluate_once(
         located, **_texts(STATION_TEXT), **{name: parse_decimal(location[name]) for name in COORDINATES}
     )

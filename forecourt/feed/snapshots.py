@@ -26,10 +26,12 @@ SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
 
 
 def from_documents(documents: DataFrame) -> DataFrame:
-    """Snapshots from files read as whole texts. The path gives the id, and the file's time, in UTC, the rest."""
-    written = F.to_timestamp_ntz(F.lit("1970-01-01")) + (F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0)))
-    return documents.select(
-        F.xxhash64("_metadata.file_path").alias("snapshot_id"), written.alias("fetched_at"), F.col("value").alias("body")
+    """Snapshots from files read as whole texts: the id is a hash of the path, the time the file's, in UTC."""
+    return documents.selectExpr(
+        "xxhash64(_metadata.file_path) AS snapshot_id",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(_metadata.file_modification_time)"
+        " AS fetched_at",
+        "value AS body",
     )
 
 
@@ -138,13 +140,12 @@ def open_verbatim(snapshots: DataFrame) -> DataFrame:
 
 def raw_stations(opened: DataFrame) -> DataFrame:
     """Each station object's brand, name, address and coordinates, unchecked and as text."""
-    record = F.from_json("payload", "brand string, name string, address string, location string")
-    location = F.from_json("record.location", "latitude string, longitude string")
-    return (
-        evaluate_once(_elements(opened, "stations"), record=record)
-        .withColumn("location", location)
-        .select("snapshot_id", "element_no", "record.brand", "record.name", "record.address", "location.*")
+    parsed = evaluate_once(
+        _elements(opened, "stations"),
+        record=F.from_json("payload", "brand string, name string, address string"),
+        place=F.from_json("payload", "location struct<latitude string, longitude string>"),
     )
+    return parsed.select("snapshot_id", "element_no", "record.*", "place.location.*")
 
 
 def raw_prices(opened: DataFrame) -> DataFrame:

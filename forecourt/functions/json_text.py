@@ -27,6 +27,11 @@ def parse_object(text: Column) -> Column:
     )
 
 
+def has_object(text: Column, name: str) -> Column:
+    """Whether a JSON object's member is an object itself, and not a string that merely looks like one."""
+    return F.isnotnull(F.from_json(text, f"{name} map<string,string>")[name])
+
+
 def parse_arrays_of_objects(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named array members of a JSON object, or null if the text is no object.
 

@@ -34,7 +34,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will use.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import share_count
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's last row in the order, with any further aggregates over all the key's rows."""
     return _pick(rows, keys, order, F.max, figures)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's first row in the order, with any further aggregates over all the key's rows."""
     return _pick(rows, keys, order, F.min, figures)
 

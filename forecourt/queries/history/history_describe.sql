@@ -13,8 +13,9 @@ WITH numbers AS (
 )
 SELECT
     table_name, column_name,
-    count(value) AS value_count, avg(value) AS mean_value, stddev_samp(value) AS std_value, min(value) AS min_value,
+    count(value) AS value_count, avg(value) AS mean_value, stddev_samp(shifted) AS std_value, min(value) AS min_value,
     quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2, quantile_cont(value, 0.75) AS q3,
     max(value) AS max_value
-FROM numbers
+-- A one-pass deviation of ten-digit ids loses digits unless they are first moved near zero.
+FROM (SELECT *, value - min(value) OVER (PARTITION BY table_name, column_name) AS shifted FROM numbers)
 GROUP BY ALL
