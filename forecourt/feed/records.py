@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.json_text import has_object, parse_object, to_object
+from forecourt.functions.json_text import Layout, parse_record, to_object
 from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_time_text, parse_feed_time
 from forecourt.operators.evaluation import evaluate_once, union_all
-from forecourt.schemas import COORDINATES, PRICE_COLUMNS, SERIES, STATION_COLUMNS, STATION_TEXT
+from forecourt.schemas import COMBINED_COLUMNS, COORDINATES, PRICE_COLUMNS, STATION_COLUMNS
 from forecourt.sources.commits import Table
 
 # The lowest and highest price that a record may carry.
@@ -30,56 +30,56 @@ COMBINED_LOG = Table(
     "combined_log", f"seq bigint, fueltype string, price double, lastupdated string, {schemas.STORED_STATIONS}", "json"
 )
 
+_NUMBERS = ("price", *COORDINATES)
+_COLUMNS = {"price": PRICE_COLUMNS, "station": STATION_COLUMNS, "combined": COMBINED_COLUMNS}
+_LAYOUTS: Mapping[str, Layout] = {
+    "price": {name: float if name in _NUMBERS else str for name in PRICE_COLUMNS},
+    "combined": {name: float if name in _NUMBERS else str for name in COMBINED_COLUMNS},
+    "station": {
+        **dict.fromkeys(["brandid", "stationid", "brand", "code", "name", "address"], str),
+        "location": dict.fromkeys(COORDINATES, float),
+    },
+}
+
 
 def price_fields(messages: DataFrame) -> DataFrame:
-    """Add all members as `fields` and a price's four columns, unchecked: what cannot be read is null."""
-    return evaluate_once(_with_fields(messages), **_texts(SERIES), **_price_and_time())
+    """Add a price's four columns, unchecked: whatever is absent or cannot be read is null."""
+    return _read(messages, "price").drop("record")
 
 
 def decode_prices(messages: DataFrame, price_range: tuple[float, float] = PRICE_RANGE) -> DataFrame:
     """Add `reject_reason` and the typed columns of a price record."""
-    fields = F.col("fields")
+    lowest, highest = price_range
     flaws = {
-        "bad_json": F.isnull(fields),
-        "missing_field": _lacks(fields, PRICE_COLUMNS),
-        "bad_price": F.isnull("price") | ~F.col("price").between(*price_range),
-        "bad_timestamp": F.isnull("lastupdated"),
-        "empty_field": _has_empty_value(fields),
+        "bad_json": "record IS NULL",
+        "missing_field": "NOT record.complete",
+        "bad_price": f"price IS NULL OR price NOT BETWEEN double('{lowest}') AND double('{highest}')",
+        "bad_timestamp": "lastupdated IS NULL",
+        "empty_field": "size(record.empty_keys) > 0",
     }
-    return _judge(price_fields(messages), messages.columns, PRICE_COLUMNS, flaws)
+    return _judge(_read(messages, "price"), messages.columns, PRICE_COLUMNS, flaws)
 
 
 def decode_stations(messages: DataFrame) -> DataFrame:
     """Add `reject_reason` and the eight columns of a station record, its coordinates lifted from `location`."""
-    fields, location = F.col("fields"), F.col("location")
-    is_located = has_object(F.col("payload"), "location")
-    located = evaluate_once(_with_fields(messages), location=F.when(is_located, _members_of("fields.location")))
-    parsed = evaluate_once(
-        located, **_texts(STATION_TEXT), **{name: parse_decimal(location[name]) for name in COORDINATES}
-    )
     flaws = {
-        "bad_json": F.isnull(fields),
-        "missing_field": _lacks(fields, [*STATION_TEXT, "location"]) | _lacks(location, COORDINATES),
-        "bad_coordinates": (fields["location"] != "") & (F.isnull("latitude") | F.isnull("longitude")),
-        "empty_field": _has_empty_value(F.map_filter(fields, lambda key, _: ~key.isin(*OPTIONAL_STATION_FIELDS))),
+        "bad_json": "record IS NULL",
+        "missing_field": "NOT record.complete",
+        "bad_coordinates": "latitude + longitude IS NULL AND NOT array_contains(record.empty_keys, 'location')",
+        "empty_field": f"size(array_except(record.empty_keys, array{OPTIONAL_STATION_FIELDS})) > 0",
     }
-    return _judge(parsed, messages.columns, STATION_COLUMNS, flaws)
+    return _judge(_read(messages, "station"), messages.columns, STATION_COLUMNS, flaws)
 
 
 def decode_combined(messages: DataFrame) -> DataFrame:
-    """Add `reject_reason` and the typed columns of a combined record, which is a price with its station."""
-    coordinates = {name: parse_decimal(F.col(f"fields.{name}")) for name in COORDINATES}
-    parsed = evaluate_once(
-        _with_fields(messages), **_texts(["fueltype", *STATION_TEXT]), **_price_and_time(), **coordinates
-    )
+    """Add `reject_reason` and the typed columns of a combined record, which needs only its key and its price."""
     flaws = {
-        "bad_json": F.isnull("fields"),
-        "missing_field": _lacks(F.col("fields"), ["code", "fueltype", "price", "lastupdated"]),
-        "bad_price": F.isnull("price"),
-        "bad_timestamp": F.isnull("lastupdated"),
-        "empty_field": _holds_empty(F.array("code", "fueltype")),
+        "bad_json": "record IS NULL",
+        "bad_price": "price IS NULL",
+        "bad_timestamp": "lastupdated IS NULL",
+        "empty_field": "coalesce(code, '') = '' OR coalesce(fueltype, '') = ''",
     }
-    return _judge(parsed, messages.columns, schemas.COMBINED_COLUMNS, flaws)
+    return _judge(_read(messages, "combined"), messages.columns, COMBINED_COLUMNS, flaws)
 
 
 def reject(rows: DataFrame, reason: str, condition: Column) -> DataFrame:
@@ -94,8 +94,8 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(*judged: DataFrame) -> DataFrame:
     """The rejected messages as rows of `QUARANTINE`."""
-    columns = ["seq", "topic", "payload", F.col("reject_reason").alias("reason")]
-    return union_all(rows.select(*columns) for rows in judged).dropna(subset="reason")
+    columns = ["seq", "topic", "payload", "reject_reason AS reason"]
+    return union_all(rows.selectExpr(*columns) for rows in judged).where("reason IS NOT NULL")
 
 
 def combined_fields() -> list[Column | str]:
@@ -108,42 +108,23 @@ def combined_payload() -> Column:
     return to_object(*combined_fields())
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
-    return evaluate_once(messages, fields=_members_of("payload"))
+def _read(messages: DataFrame, kind: str) -> DataFrame:
+    record, columns = _expressions(kind)
+    return evaluate_once(evaluate_once(messages, record=record), **columns)
 
 
 @cache
-def _members_of(column: str) -> Column:
-    return parse_object(F.col(column))
-
-
-@cache
-def _price_and_time() -> Mapping[str, Column]:
-    return {
-        "price": parse_decimal(F.col("fields.price")),
-        "lastupdated": parse_feed_time(F.col("fields.lastupdated")),
-    }
-
-
-def _texts(names: Sequence[str]) -> Mapping[str, Column]:
-    return {name: F.col(f"fields.{name}") for name in names}
-
-
-def _lacks(members: Column, names: Sequence[str]) -> Column:
-    return F.array_size(F.array_except(F.lit(list(names)), F.map_keys(members))) > 0
-
-
-def _has_empty_value(members: Column) -> Column:
-    return _holds_empty(F.map_values(members))
-
-
-def _holds_empty(texts: Column) -> Column:
-    # `array_contains` is null exactly when it finds no empty text but does meet a null.
-    return F.coalesce(F.array_contains(texts, ""), F.lit(True))
-
-
-def _judge(parsed: DataFrame, carried: Sequence[str], record: Sequence[str], flaws: Mapping[str, Column]) -> DataFrame:
-    reason = F.coalesce(*[F.when(found, name) for name, found in flaws.items()])
-    return parsed.withColumn("reject_reason", reason).selectExpr(
+def _expressions(kind: str) -> tuple[Column, Mapping[str, Column]]:
+    """A kind's parsed `record`, and its typed columns. Cached, as a stream asks for them in every batch."""
+    columns = {name: F.col(f"record.{name}") for name in _COLUMNS[kind]}
+    for name, parse in {**dict.fromkeys(_NUMBERS, parse_decimal), "lastupdated": parse_feed_time}.items():
+        if name in columns:
+            columns[name] = parse(columns[name])
+    return parse_record(F.col("payload"), _LAYOUTS[kind]), columns
+
+
+def _judge(parsed: DataFrame, carried: Sequence[str], record: Sequence[str], flaws: Mapping[str, str]) -> DataFrame:
+    first_flaw = " ".join(f"WHEN {found} THEN '{name}'" for name, found in flaws.items())
+    return parsed.withColumn("reject_reason", F.expr(f"CASE {first_flaw} END")).selectExpr(
         *carried, "reject_reason", *[f"IF(reject_reason IS NULL, {name}, NULL) AS {name}" for name in record]
     )

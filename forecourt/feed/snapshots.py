@@ -165,13 +165,15 @@ def _elements(opened: DataFrame, member: str) -> DataFrame:
     return elements.dropna(subset="payload")
 
 
+@cache
 def _dated_prices() -> Column:
+    # One call of the parser for the whole array costs far less than one per element.
+    listing = F.concat(F.lit("["), F.array_join("prices", ",", "null"), F.lit("]"))
+    pairs = F.arrays_zip("prices", F.from_json(listing, "array<struct<lastupdated string>>").alias("fields"))
     dated = F.transform(
-        F.coalesce("prices", F.array()),
-        lambda payload, index: F.struct(
-            F.from_json(payload, "lastupdated string")["lastupdated"].alias("time_text"),
-            index.alias("element_no"),
-            payload.alias("payload"),
+        F.coalesce(pairs, F.array()),
+        lambda pair, index: F.struct(
+            pair["fields"]["lastupdated"].alias("time_text"), index.alias("element_no"), pair["prices"].alias("payload")
         ),
     )
     return F.filter(dated, lambda price: F.isnotnull(price["payload"]))

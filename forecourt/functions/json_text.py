@@ -6,13 +6,18 @@ absent field from a null one. A value that is not a string reads as its JSON tex
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A record's fields in the order in which senders usually write them: `str`, `float`, or an inner layout.
+Layout = Mapping[str, "type | Layout"]
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]++"'
 
 
 def parse_object(text: Column) -> Column:
@@ -27,9 +32,18 @@ def parse_object(text: Column) -> Column:
     )
 
 
-def has_object(text: Column, name: str) -> Column:
-    """Whether a JSON object's member is an object itself, and not a string that merely looks like one."""
-    return F.isnotnull(F.from_json(text, f"{name} map<string,string>")[name])
+def parse_record(text: Column, layout: Layout) -> Column:
+    """A struct that describes a JSON object, or null if the text is none.
+
+    It holds the text of every field of the layout, inner ones too; whether the object is `complete`,
+    having all of their keys; and the `empty_keys` of any of its members that are null or empty.
+
+    Most records have exactly their layout, without an escape or an empty value. They are just cut at
+    the quotes, which gives the same struct at a fraction of the parser's cost.
+    """
+    return F.when(text.rlike(rf"\A{_pattern(layout)}\z"), _cut_record(text, layout)).otherwise(
+        _let(parse_object(text), lambda members: F.when(members.isNotNull(), _describe(text, members, layout)))
+    )
 
 
 def parse_arrays_of_objects(text: Column, names: Sequence[str]) -> Column:
@@ -43,22 +57,21 @@ def parse_arrays_of_objects(text: Column, names: Sequence[str]) -> Column:
     marked = F.regexp_replace(text, r'"(?=~*+[\[{])', '"~')
 
     def object_text(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.regexp_replace(element, r'"~(?=~*+[\[{])', '"'))
+        unmarked = F.when(element.contains("~"), F.regexp_replace(element, r'"~(?=~*+[\[{])', '"')).otherwise(element)
+        return F.when(element.startswith("{"), unmarked)
 
     def elements(member: Column) -> Column:
         return F.when(member.startswith("["), F.transform(F.from_json(member, "array<string>"), object_text))
 
     return _let(
-        parse_object(marked),
-        lambda members: F.when(
-            members.isNotNull(), F.struct(*[elements(members[name]).alias(name) for name in names])
-        ),
+        _let(marked, parse_object),
+        lambda members: F.when(members.isNotNull(), F.struct(*[elements(members[name]).alias(name) for name in names])),
     )
 
 
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Turn the numbers under the given keys into strings, so that parsing keeps them as written."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
 
 
 def to_object(*fields: Column | str) -> Column:
@@ -66,16 +79,54 @@ def to_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def _describe(text: Column, members: Column, layout: Layout) -> Column:
+    complete, fields = _has_keys(members, layout), []
+    for name, kind in layout.items():
+        if isinstance(kind, Mapping):
+            # Read with a type, a string that merely looks like an object is null.
+            inner = _let(F.from_json(text, f"{name} map<string,string>")[name], _last_of_each_key)
+            inner = F.when(members[name].startswith("{"), inner)
+            complete &= F.coalesce(_has_keys(inner, kind), F.lit(True))
+            fields += [inner[field].alias(field) for field in kind]
+        else:
+            fields.append(members[name].alias(name))
+    empty_keys = F.map_keys(F.map_filter(members, lambda _, value: F.coalesce(value, F.lit("")) == ""))
+    return F.struct(*fields, complete.alias("complete"), empty_keys.alias("empty_keys"))
+
+
+def _has_keys(members: Column, layout: Layout) -> Column:
+    return F.array_size(F.array_except(F.lit(list(layout)), F.map_keys(members))) == 0
+
+
 def _last_of_each_key(members: Column) -> Column:
-    keys = F.map_keys(members)
-    count = F.size(members)
+    keys, size = F.map_keys(members), F.size(members)
     last_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
+        F.map_entries(members), lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, size), entry["key"])
     )
-    return F.when(F.size(F.array_distinct(keys)) < count, F.map_from_entries(last_entries)).otherwise(members)
+    return F.when(F.size(F.array_distinct(keys)) < size, F.map_from_entries(last_entries)).otherwise(members)
+
+
+def _pattern(kind: type | Layout) -> str:
+    if not isinstance(kind, Mapping):
+        return _PLAIN_STRING if kind is str else _NUMBER
+    return r"\{" + ", ?".join(f'"{name}": ?{_pattern(inner)}' for name, inner in kind.items()) + r"\}"
+
+
+def _cut_record(text: Column, layout: Layout) -> Column:
+    def fields(pieces: Column, layout: Layout, gaps: Iterator[int]) -> Iterator[Column]:
+        # The even pieces are the gaps between quoted texts. A number lies in the gap behind its key.
+        for (name, kind), gap in zip(layout.items(), gaps):
+            if isinstance(kind, Mapping):
+                yield from fields(pieces, kind, gaps)
+            elif kind is str:
+                yield F.get(pieces, next(gaps) - 1).alias(name)
+            else:
+                yield F.btrim(F.get(pieces, gap), F.lit(":, }")).alias(name)
+
+    flawless = [F.expr("true AS complete"), F.expr("CAST(array() AS array<string>) AS empty_keys")]
+    return _let(F.split(text, '"'), lambda pieces: F.struct(*fields(pieces, layout, count(2, 2)), *flawless))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body names it."""
-    return F.transform(F.array(value), body)[0]
+    return F.get(F.transform(F.array(value), body), 0)

@@ -31,16 +31,3 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 def number_array(values: Sequence[float], data_type: str = "double") -> Column:
     """A constant array, handed to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
-
-
-def bucket_of(value: Column, edges: Sequence[float]) -> Column:
-    """How many of the rising `edges` lie at or below the value, found by binary search."""
-    if not edges:
-        return F.lit(0)
-    table = number_array(edges)
-    strides = number_array([1 << bit for bit in reversed(range(len(edges).bit_length()))], "int")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: found + F.when(F.get(table, found + stride - 1) <= value, stride).otherwise(0),
-    )

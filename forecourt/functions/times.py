@@ -11,7 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FEED_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) +([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})\z"
+MICROS_PER_DAY = 86_400_000_000
+
+_FEED_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
@@ -23,7 +25,9 @@ def moment(value: datetime) -> Column:
 
 def parse_feed_time(text: Column) -> Column:
     """Day/month/year and a 24-hour time, padded or not; null unless that moment exists."""
-    iso = F.regexp_replace(text, _FEED_TIME, "$3-$2-$1 $4")
+    day, month = F.substring_index(text, "/", 1), F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year, clock = F.substring(F.substring_index(text, "/", -1), 1, 4), F.substring_index(text, " ", -1)
+    iso = F.concat_ws(" ", F.concat_ws("-", year, month, day), clock)
     return F.when(text.rlike(_FEED_TIME), iso.try_cast("timestamp_ntz"))
 
 
@@ -49,13 +53,14 @@ def iso_time_text(time: Column) -> Column:
 
 def feed_date_text(time: Column) -> Column:
     """The time's date written `dd/MM/yyyy`."""
-    return F.regexp_replace(F.to_date(time).cast("string"), r"(\d+)-(\d+)-(\d+)", "$3/$2/$1")
+    parts = [F.lpad(F.dayofmonth(time), 2, "0"), F.lpad(F.month(time), 2, "0"), F.lpad(F.year(time), 4, "0")]
+    return F.when(time.isNotNull(), F.concat_ws("/", *parts))
 
 
 def feed_time_text(time: Column, twelve_hour: bool = False) -> Column:
     """The time written `dd/MM/yyyy HH:mm:ss`, or `dd/MM/yyyy hh:mm:ss AM` on the twelve-hour clock."""
     if not twelve_hour:
-        return F.regexp_replace(iso_time_text(time), r"(\d+)-(\d+)-(\d+)", "$3/$2/$1")
+        return F.concat(feed_date_text(time), F.substring(iso_time_text(time), -9, 9))
     hour = F.hour(time)
     half = F.when(hour < 12, "AM").otherwise("PM")
     clock = F.format_string(" %02d:%02d:%02d %s", (hour + 11) % 12 + 1, F.minute(time), F.second(time), half)
@@ -77,11 +82,8 @@ def week_end(day: Column) -> Column:
     return F.next_day(F.date_sub(day, 1), "MON")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Wall-clock seconds from `start` to `end`."""
-    return (end - start).cast("decimal(18,6)").cast("double")
-
-
-def epoch_seconds(time: Column) -> Column:
-    """Wall-clock seconds since 1970-01-01 00:00:00."""
-    return seconds_between(moment(datetime(1970, 1, 1)), time)
+def epoch_micros(time: Column) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00:00."""
+    # An interval turns into whole seconds, so it is stretched first. Only a short one has room for that.
+    into_day = ((time - midnight(time)) * 1_000_000).cast("bigint")
+    return F.unix_date(F.to_date(time)) * MICROS_PER_DAY + into_day

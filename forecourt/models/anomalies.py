@@ -8,6 +8,7 @@ otherwise by its brand's prices for the fuel, and otherwise by the fuel's.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,4 +101,4 @@ def _with_groups(prices: DataFrame, stations: DataFrame) -> DataFrame:
     brands = stations.selectExpr("code AS stationcode", "brand")
     branded = skew_join(prices, brands, ["stationcode"], "left", spread_by=["fueltype", "lastupdated"])
     # A fuel type that is padded or in lower case still costs what that fuel costs.
-    return branded.withColumn("fuel", F.upper(F.trim("fueltype")))
+    return branded.withColumn("fuel", F.translate(F.trim("fueltype"), ascii_lowercase, ascii_uppercase))

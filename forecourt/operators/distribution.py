@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import bucket_of
+from forecourt.functions.numbers import number_array
 from forecourt.operators.evaluation import empty_table, small_table
 from forecourt.operators.quantiles import value_counts
 from forecourt.operators.skew import skew_join
@@ -38,7 +38,7 @@ def histogram(rows: DataFrame, column: str, bin_counts: Sequence[int]) -> DataFr
     placements, bins = [], []
     for bin_count in dict.fromkeys(bin_counts):
         edges = [low + index * ((high - low) / bin_count) for index in range(bin_count)] + [high]
-        bin_no = bucket_of(F.col("value"), edges[1:-1]) + 1
+        bin_no = F.size(F.filter(number_array(edges[:-1]), lambda edge: edge <= F.col("value")))
         placements.append(F.struct(F.lit(bin_count).alias("bin_count"), bin_no.alias("bin_no")))
         bins += [(bin_count, number, *ends) for number, ends in enumerate(pairwise(edges), 1)]
     filled = (

@@ -1,4 +1,7 @@
-"""One row, or a few rows, per key. Each operator reduces its input before the shuffle."""
+"""One row, or a few rows, per key. Each operator reduces its input before the shuffle.
+
+An order must tell a key's rows apart, and its first column must not be null.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from forecourt.operators.skew import share_count
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's last row in the order, with any further aggregates over all the key's rows."""
-    return _pick(rows, keys, order, F.max, figures)
+    return _pick(rows, keys, order, F.max, F.max_by, figures)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's first row in the order, with any further aggregates over all the key's rows."""
-    return _pick(rows, keys, order, F.min, figures)
+    return _pick(rows, keys, order, F.min, F.min_by, figures)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -45,11 +51,15 @@ def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    choose: Callable[[Column], Column],
+    extreme: Callable[[Column | str], Column],
+    extreme_by: Callable[[str, str], Column],
     figures: dict[str, Column],
 ) -> DataFrame:
-    # The other columns follow the order in the struct, so even a tie has only one outcome.
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = choose(F.struct(*order, *others)).alias("_chosen")
-    grouped = rows.groupBy(*keys).agg(chosen, *[value.alias(name) for name, value in figures.items()])
-    return grouped.select(*[name if name in keys else f"_chosen.{name}" for name in rows.columns], *figures)
+    values = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, _FIXED_WIDTH) for name in values):
+        # These aggregates fit a hash table, which spares the sort that a struct needs.
+        chosen = F.struct(*[extreme_by(name, order[0]).alias(name) for name in values])
+    else:
+        chosen = extreme(F.struct(*values))
+    grouped = rows.groupBy(*keys).agg(chosen.alias("_chosen"), *[value.alias(name) for name, value in figures.items()])
+    return grouped.selectExpr(*[name if name in keys else f"_chosen.{name}" for name in rows.columns], *figures)

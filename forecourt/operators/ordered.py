@@ -11,14 +11,16 @@ order column must not be null, and that column must be a number or a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import bucket_of, number_array
-from forecourt.functions.times import epoch_seconds
+from forecourt.functions.numbers import number_array
+from forecourt.functions.times import epoch_micros
 from forecourt.operators.skew import hot_hashes, key_sketch, share_count
 from forecourt.sources.scratch import materialize
 
@@ -39,7 +41,7 @@ def sum_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], o
 
 def last_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the last non-null value among the group's earlier rows; null if there is none."""
-    closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order) if order[1:] else F.col(order[0])))
     return _fold_earlier(rows, name, keys, order, value, lambda v: F.last(v, True), closing, F.coalesce)
 
 
@@ -68,11 +70,11 @@ def _fold_earlier(
     slice_summary: Column,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    slice_no = _slice_number(rows, keys, order[0])
-    if slice_no is None:
+    sliced = _with_slices(rows, keys, order[0])
+    if sliced is None:
         return rows.withColumn(name, fold(value).over(_earlier(keys, order)))
 
-    sliced, slice_keys = rows.withColumn("_slice", slice_no), [*keys, "_slice"]
+    slice_keys = [*keys, "_slice"]
     # A group has at most `share_count` slices, which bounds the window over their summaries.
     carried = (
         sliced.where(F.col("_slice") != _UNSLICED)
@@ -91,16 +93,21 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order_column: str) -> Column | None:
-    """Each row's slice, or None if no group needs slicing."""
+def _with_slices(rows: DataFrame, keys: Sequence[str], order_column: str) -> DataFrame | None:
+    """The rows with their `_slice`, or None if no group needs slicing."""
     shares = share_count(rows)
     is_time = dict(rows.dtypes)[order_column] == "timestamp_ntz"
-    place = epoch_seconds(F.col(order_column)) if is_time else F.col(order_column).cast("double")
-    fractions = number_array([share / shares for share in range(1, shares)])
-    cuts = F.percentile_approx(place, fractions, 8 * shares).alias("cuts")
-    sketch = rows.agg(cuts, *(key_sketch(keys, shares) if keys else [])).first()
-    slice_no = bucket_of(place, sorted(set(sketch["cuts"] or [0.0])))
-    if not keys:
-        return slice_no
-    hashes = hot_hashes(sketch, shares)
-    return F.when(F.xxhash64(*keys).isin(hashes), slice_no).otherwise(_UNSLICED) if hashes else None
+    place = epoch_micros(F.col(order_column)) if is_time else F.col(order_column)
+    placed = rows.withColumn("_place", place.cast("double"))
+    cuts = F.percentile_approx("_place", number_array([share / shares for share in range(1, shares)]), 8 * shares)
+    sketch = placed.agg(cuts.alias("cuts"), *(key_sketch(keys, shares) if keys else [])).first()
+
+    slice_no = F.col("_slice").cast("int")
+    if keys:
+        hashes = hot_hashes(sketch, shares)
+        if not hashes:
+            return None
+        slice_no = F.when(F.xxhash64(*keys).isin(hashes), slice_no).otherwise(_UNSLICED)
+    splits = [-math.inf, *sorted(set(sketch["cuts"] or [0.0])), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol="_slice").transform(placed)
+    return bucketed.withColumn("_slice", slice_no).drop("_place")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import label, money
-from forecourt.functions.times import epoch_seconds, feed_time_text, midnight
+from forecourt.functions.times import epoch_micros, feed_time_text, midnight
 from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import first_per_key, last_per_key, top_per_key
 from forecourt.operators.ordered import number_rows
@@ -168,12 +168,17 @@ def silent_stations(store: Store, as_of: datetime) -> DataFrame:
 def history_plus_live(store: Store, live: DataFrame, as_of: datetime) -> DataFrame:
     """The period's stored prices and the live records, one row per key. The last live record wins."""
     history = with_stations(by_code(store.prices_after(period_start(as_of))), store.stations())
-    live = materialize(live)
-    # Only the keys that have a live record are grouped, so the bulk of the history is not shuffled.
-    contested = union_all([live, history.join(live, COMBINED_KEY, "left_semi")])
-    winners = last_per_key(contested, COMBINED_KEY, ["seq"], versions=F.count("*"))
-    return union_all([winners, history.join(live, COMBINED_KEY, "left_anti")]).selectExpr(
-        *COMBINED_COLUMNS, "IF(seq IS NULL, 'history', 'live') AS origin", "coalesce(versions, 1) AS versions"
+    winners = materialize(last_per_key(live, COMBINED_KEY, ["seq"], records=F.count("*")))
+    # While the live keys are few enough to broadcast, the history streams past them without a shuffle.
+    live_keys = winners.select(*COMBINED_KEY)
+    overridden = history.join(live_keys, COMBINED_KEY, "left_semi").groupBy(*COMBINED_KEY).count()
+    return union_all(
+        [
+            winners.join(overridden, COMBINED_KEY, "left").selectExpr(
+                *COMBINED_COLUMNS, "'live' AS origin", "records + coalesce(count, 0) AS versions"
+            ),
+            history.join(live_keys, COMBINED_KEY, "left_anti").selectExpr("*", "'history' AS origin", "1 AS versions"),
+        ]
     )
 
 
@@ -245,7 +250,7 @@ def key_figure_backfill(store: Store) -> DataFrame:
 def _price_aggregates() -> list[Column]:
     # Ties for the lowest price go to the smallest code, then the smallest fuel, then the latest time.
     time_set = F.col("lastupdated")
-    offer = F.struct("price", "code", "fueltype", (-epoch_seconds(time_set)).alias("age"), time_set.alias("time"))
+    offer = F.struct("price", "code", "fueltype", (-epoch_micros(time_set)).alias("age"), time_set.alias("time"))
     return [
         F.count("*").alias("price_rows"),
         F.count("price").alias("priced_rows"),

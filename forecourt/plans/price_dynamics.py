@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import epoch_seconds, midnight, moment, seconds_between
+from forecourt.functions.times import MICROS_PER_DAY, epoch_micros, moment
 from forecourt.operators.ordered import last_before
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 
@@ -21,7 +21,7 @@ def change_profile(prices: DataFrame) -> DataFrame:
     updates = last_before(priced, "previous", F.col("price"), SERIES, ["lastupdated"]).dropna(subset="previous")
     return (
         updates.withColumn("change", F.expr("price - previous"))
-        .groupBy("fueltype", (F.weekday(F.to_date("lastupdated")) + 1).alias("weekday_no"), F.hour("lastupdated").alias("price_hour"))
+        .groupBy("fueltype", F.expr("weekday(lastupdated) + 1 AS weekday_no"), F.expr("hour(lastupdated) AS price_hour"))
         .agg(
             F.expr("count_if(change > 0) AS rises"),
             F.expr("count_if(change < 0) AS cuts"),
@@ -34,24 +34,27 @@ def change_profile(prices: DataFrame) -> DataFrame:
 
 def time_weighted_daily(prices: DataFrame, as_of: datetime, in_force_days: int = IN_FORCE_DAYS) -> DataFrame:
     """Per fuel and date, the mean of the prices in force before `as_of`, weighted by how long they were."""
-    start, end, day = F.col("lastupdated"), F.col("end"), F.col("price_day")
-    priced = prices.select(*PRICE_COLUMNS).dropna(subset="price").where(start < moment(as_of))
+    priced = prices.where(F.isnotnull("price") & (F.col("lastupdated") < moment(as_of)))
+    aged = priced.select(*SERIES, "price", (-epoch_micros(F.col("lastupdated"))).alias("age"))
     # Going backwards in time, the row before a price is the one that replaced it.
-    spans = last_before(priced.withColumn("age", -epoch_seconds(start)), "replaced", start, SERIES, ["age"])
-    spans = spans.withColumn(
-        "end", F.least("replaced", start + F.make_dt_interval(F.lit(in_force_days)), moment(as_of))
+    start = -F.col("age")
+    spans = last_before(aged, "replaced", start, SERIES, ["age"]).withColumns(
+        {"start": start, "stop": F.least("replaced", start + in_force_days * MICROS_PER_DAY, epoch_micros(moment(as_of)))}
     )
-    pieces = spans.withColumn("price_day", F.explode(F.sequence(F.to_date(start), F.to_date(end)))).withColumn(
-        "seconds", seconds_between(F.greatest(start, midnight(day)), F.least(end, midnight(F.date_add(day, 1))))
+    first_midnight = F.col("start") - F.pmod("start", F.lit(MICROS_PER_DAY))
+    pieces = (
+        spans.where("stop > start")
+        .withColumn("day_start", F.explode(F.sequence(first_midnight, F.col("stop") - 1, F.lit(MICROS_PER_DAY))))
+        .withColumn("day_stop", F.col("day_start") + MICROS_PER_DAY)
+        .withColumn("hours", F.expr("(least(stop, day_stop) - greatest(start, day_start)) / 3.6e9"))
     )
     return (
-        pieces.where("seconds > 0")
-        .groupBy("fueltype", "price_day")
+        pieces.groupBy("fueltype", F.expr(f"date_from_unix_date(day_start DIV {MICROS_PER_DAY}) AS price_day"))
         .agg(
             # Of a series' pieces on one date, just the last is not replaced on that date.
-            F.count_if(~F.to_date("replaced").eqNullSafe(day)).alias("stations"),
-            F.expr("sum(seconds) / 3600 AS hours_in_force"),
-            F.expr("sum(price * seconds) / sum(seconds) AS weighted_price"),
+            F.expr("count_if(replaced IS NULL OR replaced >= day_stop) AS stations"),
+            F.expr("sum(hours) AS hours_in_force"),
+            F.expr("sum(price * hours) / sum(hours) AS weighted_price"),
         )
     )
 

@@ -50,7 +50,7 @@ class Table:
 class KeyedTable:
     """A table with one row per key, to which each commit adds only the rows that changed.
 
-    A column without an entry in `rules` takes its newest value. `partition_by` and `cluster_by` lay
+    A column without an entry in `rules` takes its newest value. `partition_by` and `sort_by` lay
     out the full copies that loading and compaction write.
     """
 
@@ -59,7 +59,7 @@ class KeyedTable:
     keys: Sequence[str]
     rules: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def changes(self) -> Table:
@@ -143,7 +143,7 @@ class CommitFolder:
         meantime still applies on top of them.
         """
         tables = {
-            table.full_copy: rows.repartitionByRange(*table.cluster_by) if table.cluster_by else rows
+            table.full_copy: rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
             for table, rows in contents.items()
         }
         return self._write(self.last_number, f"~{len(self.commits):09d}", tables)

@@ -24,7 +24,7 @@ PRICES = KeyedTable(
     keys=[*PRICE_KEY, "price_month"],
     rules={"price_id": oldest, "writes": F.sum},
     partition_by=["price_month"],
-    cluster_by=["lastupdated", "price_id"],
+    sort_by=["lastupdated"],
 )
 
 

@@ -30,7 +30,7 @@ LIVE_PRICES = KeyedTable(
     "seq bigint",
     keys=COMBINED_KEY,
     rules=dict.fromkeys(_LIVE_VALUES, lambda column: F.max_by(column, "seq")),
-    cluster_by=["lastupdated", "code"],
+    sort_by=["lastupdated"],
 )
 
 

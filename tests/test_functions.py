@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -38,13 +38,6 @@ def test_nan_and_infinities_are_missing(spark):
     assert apply(spark, numbers.finite, values, "double") == [1.5, None, None, None, None]
 
 
-def test_bucket_search_counts_the_edges_at_or_below(spark):
-    for size in (0, 1, 4, 7):
-        edges, values = [float(edge) for edge in range(size)], [step / 2 for step in range(-2, 16)]
-        found = apply(spark, lambda value: numbers.bucket_of(value, edges), values, "double")
-        assert found == [sum(edge <= value for edge in edges) for value in values]
-
-
 def test_feed_times(spark):
     accepted = {
         "8/11/2023 9:05:0": datetime(2023, 11, 8, 9, 5),
@@ -80,7 +73,7 @@ def test_a_time_in_a_daylight_saving_gap_is_not_shifted(spark):
         (times.iso_time_text, "2023-10-01 02:30:05"),
         (times.feed_date_text, "01/10/2023"),
         (times.hour_start, datetime(2023, 10, 1, 2)),
-        (lambda time: times.seconds_between(times.midnight(time), time), 9005.25),
+        (times.epoch_micros, (gap - datetime(1970, 1, 1)) // timedelta(microseconds=1)),
     ):
         check(spark, function, {gap: expected}, "timestamp_ntz")
 
@@ -149,6 +142,21 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     assert [text for text, keys in zip(texts, found) if keys != keys_of(text)] == []
 
 
+def test_a_record_reads_the_same_whether_it_is_cut_or_parsed(spark):
+    layout = {"name": str, "place": {"x": float, "y": float}, "note": str, "amount": float}
+    records = [
+        {"name": name, "place": {"x": x, "y": 2}, "note": ": , }", "amount": -1.5}
+        for name in ("plain", " é ", "", 'a"b', None, 7)
+        for x in (0.25, "0.25", None)
+    ]
+    texts = [json.dumps(record, ensure_ascii=False, separators=gaps) for record in records for gaps in (None, ",:")]
+    cut, parsed = (
+        apply(spark, lambda text: json_text.parse_record(text, layout), [padding + text for text in texts])
+        for padding in ("", " ")
+    )
+    assert cut == parsed and cut[0] == ("plain", "0.25", "2", ": , }", "-1.5", True, [])
+
+
 TEXTS = st.text(alphabet='~{}[]"\\ aé', max_size=4) | st.sampled_from(["{}", "[{}]", '{"a":1}'])
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-9, 9) | TEXTS,
