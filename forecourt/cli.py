@@ -128,8 +128,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         if isinstance(kind, UnionType):
             (kind,) = set(get_args(kind)) - {NoneType}
-        shape = {"nargs": "*"} if get_origin(kind) is Sequence else {"type": _PARSERS.get(kind, kind)}
-        need = {"required": True} if default is parameter.empty else {"default": default, "help": "default: %(default)s"}
+        if kind is bool:
+            shape = {"action": argparse.BooleanOptionalAction}
+        else:
+            shape = {"nargs": "*"} if get_origin(kind) is Sequence else {"type": _PARSERS.get(kind, kind)}
+        need = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default}"}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **shape, **need)
 
 

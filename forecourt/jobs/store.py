@@ -54,15 +54,20 @@ def merge_stations(spark: SparkSession, input_dir: str, store_dir: str) -> Commi
         )
 
 
-def merge_prices(spark: SparkSession, input_dir: str, store_dir: str) -> Commit:
-    """Upsert a batch of clean price messages, and say in `merge_report` what that did to each key."""
+def merge_prices(spark: SparkSession, input_dir: str, store_dir: str, report: bool = True) -> Commit:
+    """Upsert a batch of clean price messages, and say in `merge_report` what that did to each key.
+
+    Only the report has to look up stored prices; without it, the changes are simply added.
+    """
     store = Store(spark, store_dir).create()
     decoded = decode_prices(on_topic(read_table(spark, input_dir, "relay_messages"), CLEAN_PRICE))
     with caching() as keep:
-        judged = keep(reject_unknown(with_station(decoded, store.stations().select("code"))))
+        judged = reject_unknown(with_station(keep(decoded), store.stations().select("code")))
         changes = keep(store.price_changes(accepted(judged)))
-        report = store_reports.price_merge_report(store.prices(), changes)
-        return store.folder.commit({PRICES: changes, QUARANTINE: rejected(judged), "merge_report": report})
+        outputs = {PRICES: changes, QUARANTINE: rejected(judged)}
+        if report:
+            outputs["merge_report"] = store_reports.price_merge_report(store.prices(), changes)
+        return store.folder.commit(outputs)
 
 
 def refresh_daily_summary(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:

@@ -19,12 +19,14 @@ def chain_clusters(sites: DataFrame, radius_km: float, crowd: int = CROWD) -> Da
     All sites of a tight cell are linked anyway, so the graph is built between cells. A cell has a
     bounded number of neighbours, however many sites it holds.
     """
-    cell = sphere.tight_cell(F.col("position"), sphere.chord(radius_km))
-    near = neighbourhoods(sites, radius_km, crowd)
-    reaching = near.reach.select("patch", cell.alias("a")).distinct()
-    reached = near.members.select("patch", cell.alias("b")).distinct()
-    links = materialize(reaching.join(reached, "patch").where("a < b").select("a", "b").distinct())
-    cells = sites.select("position", cell.alias("node"))
+    cells = sites.select("position", sphere.tight_cell(F.col("position"), sphere.chord(radius_km)).alias("node"))
+    near = neighbourhoods(cells, radius_km, crowd=crowd)
+    links = near.pairs.selectExpr("node AS a", "other.node AS b")
+    if near.reach is not None:
+        reaching = near.reach.selectExpr("patch", "node AS a").distinct()
+        reached = near.members.selectExpr("patch", "node AS b").distinct()
+        links = links.union(reaching.join(reached, "patch").select("a", "b"))
+    links = materialize(links.where("a < b").distinct())
     rooted = skew_join(cells, connected_components(links), ["node"], "left", spread_by=["position"])
     return rooted.select("position", F.coalesce("root", "node").alias("cluster"))
 

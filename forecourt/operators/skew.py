@@ -49,7 +49,8 @@ def skew_join(
     keys = list(keys)
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    if fits_broadcast(facts if how == "right" else lookup):
+    broadcastable = {"inner": [lookup, facts], "right": [facts]}.get(how, [lookup])
+    if any(map(fits_broadcast, broadcastable)):
         return facts.join(lookup, keys, how)
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"both sides must have the same types in {keys}")

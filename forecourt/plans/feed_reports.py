@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feed.enrichment import reject_unknown, with_station
@@ -13,9 +13,11 @@ from forecourt.feed.records import decode_prices, decode_stations
 from forecourt.feed.series import number_entries, series_entries
 from forecourt.feed.snapshots import SNAPSHOT_ORDER
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
+from forecourt.functions.times import hour_start
 from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import last_per_key
-from forecourt.operators.ordered import last_before
+from forecourt.operators.ordered import last_before, max_before
+from forecourt.operators.quantiles import QUARTILES, summarise, value_counts
 from forecourt.schemas import SERIES
 from forecourt.sources.scratch import materialize
 
@@ -68,6 +70,32 @@ def gate_losses(prices: DataFrame, start_mark: datetime = FIRST_MARK) -> DataFra
     )
 
 
+def mark_setters(prices: DataFrame) -> DataFrame:
+    """Per station of the valid prices: how far its clock runs ahead, and how many prices its marks made stale.
+
+    A mark is put down to the first price that bore its time.
+    """
+    arrivals = materialize(prices.select("seq", "stationcode", "lastupdated", _delay_seconds()))
+    claim = F.struct("lastupdated", F.bitwise_not("seq").alias("earliness"), "stationcode")
+    marked = max_before(arrivals, "mark", claim, [], ["seq"])
+    silenced = marked.where("lastupdated < mark.lastupdated AND stationcode <> mark.stationcode")
+    clocks = arrivals.groupBy("stationcode").agg(
+        F.count("*").alias("valid_prices"),
+        F.expr("count_if(delay < 0) AS prices_ahead"),
+        F.expr("greatest(-min(delay), 0) AS longest_lead_seconds"),
+    )
+    blame = silenced.groupBy("mark.stationcode").agg(F.count("*").alias("silenced_prices"))
+    return clocks.join(blame, "stationcode", "left").fillna(0, ["silenced_prices"])
+
+
+def delay_profile(prices: DataFrame) -> DataFrame:
+    """Per hour of arrival, the spread of the seconds between a valid price being set and its arriving."""
+    delays = prices.select(hour_start(F.col("received_at")).alias("hour_start"), _delay_seconds())
+    return summarise(materialize(value_counts(delays, ["hour_start"], "delay")), ["hour_start"]).selectExpr(
+        "hour_start", "value_count AS prices", "min_value AS min_delay", *QUARTILES, "max_value AS max_delay"
+    )
+
+
 def series_values(messages: DataFrame) -> DataFrame:
     """Each series' entries, numbered from 0, with anything that is no number read as a `defaulted` zero."""
     entries = materialize(series_entries(messages).drop("lastupdated"))
@@ -98,3 +126,7 @@ def price_changes(sightings: DataFrame) -> DataFrame:
         )
         .dropna(subset="change_kind")
     )
+
+
+def _delay_seconds() -> Column:
+    return F.expr("bigint(received_at - lastupdated) AS delay")

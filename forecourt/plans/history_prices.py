@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import week_end
@@ -118,6 +118,22 @@ def brand_premiums(rows: DataFrame) -> DataFrame:
     )
 
 
+def grade_spreads(rows: DataFrame, base_fuel: str) -> DataFrame:
+    """Per company and fuel, what it costs above the base fuel at the same station on the same date.
+
+    Every such station and date counts once, with its mean prices.
+    """
+    station_day = ["service_station_no", "company", "price_date"]
+    base = F.max(F.when(F.col("fuel_code") == base_fuel, F.col("avg_price"))).over(Window.partitionBy(*station_day))
+    return (
+        price_figures(rows, *station_day, "fuel_code")
+        .withColumn("spread", F.col("avg_price") - base)
+        .where(F.isnotnull("spread") & (F.col("fuel_code") != base_fuel))
+        .groupBy("company", "fuel_code")
+        .agg(F.count("*").alias("station_days"), F.avg("spread").alias("avg_spread"))
+    )
+
+
 def trend_runs(rows: DataFrame) -> DataFrame:
     """The longest stretches over which a fuel's daily mean kept rising, falling or staying flat."""
     by_date = Window.partitionBy("fuel_code").orderBy("price_date")
@@ -156,6 +172,6 @@ def _ranked(reports: DataFrame) -> DataFrame:
     return reports.withColumn("rank_no", rank.cast("bigint"))
 
 
-def _cheapest_first(key: str) -> list:
+def _cheapest_first(key: str) -> list[Column | str]:
     # Means that differ only by the order of summation tie, and go by name.
     return [F.round("avg_price", 6).asc_nulls_last(), key]

@@ -1,7 +1,4 @@
-"""Which stations lie near each other, and what that means for their prices.
-
-Stations that share a position are one site to the spatial operators, however many they are.
-"""
+"""Which stations lie near each other, and what that means for their prices."""
 
 from __future__ import annotations
 
@@ -12,44 +9,32 @@ from forecourt.functions import sphere
 from forecourt.operators.clustering import chain_clusters, spaced_centres
 from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import first_per_key, top_per_key
-from forecourt.operators.neighbours import CROWD, near_sparse, neighbourhoods
-from forecourt.operators.ordered import sum_before
+from forecourt.operators.neighbours import CROWD, Neighbourhoods, near_sparse, neighbourhoods
+from forecourt.operators.ordered import number_rows, sum_before
 from forecourt.operators.skew import join_summary, skew_join
 from forecourt.sources.scratch import materialize
 
 
 def nearby_rivals(prices: DataFrame, stations: DataFrame, radius_km: float = 5.0, crowd: int = CROWD) -> DataFrame:
     """For each current price: the other stations within the radius that sell the fuel, and the cheapest of them."""
-    placed = _placed(stations).select("code", "position")
-    offers = materialize(prices.select("code", "fueltype", "price").join(placed, "code"))
-    near = neighbourhoods(offers.select("position").distinct(), radius_km, crowd)
-    market = ["patch", "fueltype"]
-
-    # An offer counts in the patches that hold it, and asks about the patches that it reaches. In price
-    # order, with the askers first, the offers counted before an asker are the strictly cheaper ones.
-    places = union_all([near.members.withColumn("offers", F.lit(1)), near.reach.withColumn("offers", F.lit(0))])
-    ladder = materialize(skew_join(offers, places, ["position"], spread_by=["code"]).drop("position"))
-    asks = sum_before(ladder, "cheaper", F.col("offers"), market, ["price", "offers"]).where("offers = 0")
-
-    # The two best offers of a patch are enough, as only one of them can be the asker's own.
-    held = ladder.where("offers = 1")
-    leaders = top_per_key(held, market, ["price", "code"], 2).select(*market, F.struct("price", "code").alias("offer"))
-    patches = (
-        union_all([held.select(*market, "offers"), leaders])
-        .groupBy(*market)
-        .agg(F.sum("offers").alias("held"), F.collect_list("offer").alias("leaders"))
+    placed = prices.select("code", "fueltype", "price").join(_placed(stations).select("code", "position"), "code")
+    # Once the offers are numbered from the best to the worst, the best rival is a plain minimum.
+    offers = number_rows(placed, "offer_no", ["price", "code", "fueltype"])
+    near = neighbourhoods(offers.drop("code"), radius_km, ["fueltype"], crowd)
+    findings = near.pairs.selectExpr(
+        "offer_no", "1 AS offers", "int(other.price < price) AS cheaper", "nullif(other.offer_no, offer_no) AS best_no"
+    )
+    if near.reach is not None:
+        findings = findings.unionByName(_patch_findings(near))
+    totals = findings.groupBy("offer_no").agg(
+        (F.sum("offers") - 1).alias("rival_count"),
+        F.sum("cheaper").alias("cheaper_rivals"),
+        F.min("best_no").alias("best_no"),
     )
-    best = F.array_min(F.filter("leaders", lambda offer: offer["code"] != F.col("code")))
-    return (
-        skew_join(asks, patches, market, spread_by=["code"])
-        .groupBy("code", "fueltype", "price")
-        .agg(
-            (F.sum("held") - 1).alias("rival_count"),
-            F.sum("cheaper").alias("cheaper_rivals"),
-            F.min(best).alias("best"),
-        )
-        .withColumns({"best_code": F.col("best.code"), "best_price": F.col("best.price")})
-        .drop("best")
+    best = offers.selectExpr("offer_no AS best_no", "code AS best_code", "price AS best_price")
+    named = skew_join(materialize(totals), best, ["best_no"], "left", spread_by=["offer_no"])
+    return offers.join(named, "offer_no").select(
+        "code", "fueltype", "price", "rival_count", "cheaper_rivals", "best_code", "best_price"
     )
 
 
@@ -80,5 +65,23 @@ def radius_clusters(stations: DataFrame, radius_km: float = 2.0) -> DataFrame:
     )
 
 
+def _patch_findings(near: Neighbourhoods) -> DataFrame:
+    """Per offer and patch that it reaches: the patch's offers, the cheaper ones, and the best that is not its own."""
+    # A patch's ladder has a rung for every price that it holds or that it is asked about.
+    visitors = union_all([near.members.withColumn("member", F.lit(True)), near.reach])
+    rungs = materialize(visitors.groupBy("patch", "price").agg(F.count("member").alias("members")))
+    leaders = (
+        top_per_key(near.members, ["patch"], ["offer_no"], 2)
+        .groupBy("patch")
+        .agg(F.min("offer_no").alias("first_no"), F.max("offer_no").alias("second_no"))
+    )
+    patches = rungs.groupBy("patch").agg(F.sum("members").alias("offers")).join(leaders, "patch")
+    ladder = sum_before(rungs, "cheaper", F.col("members"), ["patch"], ["price"])
+    answers = join_summary(ladder, patches, ["patch"], spread_by=["price"])
+    return join_summary(near.reach, answers, ["patch", "price"], spread_by=["offer_no"]).selectExpr(
+        "offer_no", "offers", "cheaper", "IF(first_no = offer_no, second_no, first_no) AS best_no"
+    )
+
+
 def _placed(stations: DataFrame) -> DataFrame:
     return stations.where(sphere.on_globe()).withColumn("position", sphere.position())

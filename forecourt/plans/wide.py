@@ -33,10 +33,9 @@ NO_COUNTRY = "Independent"
 
 def parse_observations(observations: DataFrame) -> DataFrame:
     """Turn the date and time texts into a date, an hour and a minute, which are null unless valid."""
-    time = F.col("price_time")
-    return observations.withColumns(
-        {"price_date": parse_date(F.col("price_date")), "price_hour": parse_hour(time), "price_minute": parse_minute(time)}
-    ).drop("price_time")
+    day, time = F.col("price_date"), F.col("price_time")
+    parsed = {"price_date": parse_date(day), "price_hour": parse_hour(time), "price_minute": parse_minute(time)}
+    return observations.withColumns(parsed).drop("price_time")
 
 
 def with_prices(observations: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
@@ -58,12 +57,10 @@ def with_fuels(rows: DataFrame, fuels: DataFrame, how: str = "left") -> DataFram
     return skew_join(rows, named, ["fuel_code"], how, spread_by=["observation_no"])
 
 
-def with_companies(stations: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add each station's home country and source link. Only a listed company's country is filled in."""
-    named = companies.fillna({"hq_country": NO_COUNTRY}).selectExpr(
-        "company AS brand", "hq_country", "source AS company_source"
-    )
-    return skew_join(stations, named, ["brand"], "left", spread_by=["service_station_no"])
+def with_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the company's home country and source link. Only a listed company's country is filled in."""
+    named = companies.fillna({"hq_country": NO_COUNTRY}).selectExpr("company", "hq_country", "source AS company_source")
+    return skew_join(rows, named, ["company"], "left", spread_by=["observation_no"])
 
 
 def observed_prices(
@@ -86,5 +83,5 @@ def wide_table(
     observations: DataFrame, prices: DataFrame, fuels: DataFrame, stations: DataFrame, companies: DataFrame
 ) -> DataFrame:
     """Every observation with its prices, and their fuel, station and company."""
-    rows = observed_prices(observations, prices, with_companies(stations, companies))
-    return with_fuels(rows, fuels).select(*WIDE_COLUMNS)
+    rows = with_fuels(observed_prices(observations, prices, stations), fuels)
+    return with_companies(rows, companies).select(*WIDE_COLUMNS)

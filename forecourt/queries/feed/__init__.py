@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.feed import snapshots
 from forecourt.feed.archive import valid_combined, valid_prices
 from forecourt.feed.gate import FIRST_MARK, with_marks
-from forecourt.feed.records import COMBINED_LOG
+from forecourt.feed.records import COMBINED_LOG, accepted, decode_prices
+from forecourt.feed.topics import RAW_PRICE, on_topic
 from forecourt.jobs import feed as jobs
 from forecourt.operators.evaluation import union_all
 from forecourt.plans import dashboard, feed_reports
@@ -63,6 +64,16 @@ def gate_loss_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.gate_losses(valid_prices(read_table(spark, data_dir, "feed_messages")))
 
 
+def clock_skew_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how far its clock runs ahead, and how many of the others' prices its marks made stale."""
+    return feed_reports.mark_setters(_received_prices(spark, data_dir))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long prices take to arrive, hour by hour, as a basis for deciding how much lateness to allow."""
+    return feed_reports.delay_profile(_received_prices(spark, data_dir))
+
+
 def combined_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid raw prices with their station's details, as read back from a JSON Lines export."""
     return jobs.export_combined_log(spark, data_dir, data_dir, scratch_dir(spark, "log")).read(COMBINED_LOG)
@@ -86,3 +97,7 @@ def series_values_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_combined_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first combined record for each station, fuel and time."""
     return dashboard.first_arrivals(valid_combined(read_table(spark, data_dir, "relay_messages")))
+
+
+def _received_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted(decode_prices(on_topic(read_table(spark, data_dir, "feed_messages"), RAW_PRICE)))

@@ -161,6 +161,12 @@ def brand_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_prices.brand_premiums(rows)
 
 
+def fuel_grade_spreads(spark: SparkSession, data_dir: str, base_fuel: str = "U91") -> DataFrame:
+    """What each company charges for each fuel above the base fuel, at the same station on the same day."""
+    rows = dated_prices(*read_tables(spark, data_dir, "observations", "prices", "stations"))
+    return history_prices.grade_spreads(rows, base_fuel)
+
+
 def price_trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days over which each fuel's mean price kept rising or falling."""
     return history_prices.trend_runs(_dated(spark, data_dir))

@@ -1,8 +1,9 @@
+-- The added row of nulls lists the pairs even of an empty table.
 WITH numbers AS (
     SELECT
         ['observation_no', 'service_station_no', 'price', 'latitude', 'longitude'] AS names,
         [observation_no, service_station_no, price, latitude, longitude] AS numbers
-    FROM located
+    FROM (FROM located UNION ALL BY NAME SELECT NULL AS price)
 ),
 pairs AS (
     SELECT column_a, a, unnest(names) AS column_b, unnest(numbers) AS b

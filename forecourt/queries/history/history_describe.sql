@@ -1,6 +1,8 @@
+-- The added row of nulls lists the columns even of an empty table.
 WITH numbers AS (
-    SELECT 'prices' AS table_name, unnest(['observation', 'price']) AS column_name, unnest([observation, price]) AS value
-    FROM finite_prices
+    SELECT
+        'prices' AS table_name, unnest(['observation', 'price']) AS column_name, unnest([observation, price]) AS value
+    FROM (FROM finite_prices UNION ALL BY NAME SELECT NULL AS price)
     UNION ALL
     SELECT
         'wide',
@@ -9,7 +11,7 @@ WITH numbers AS (
             observation_no, service_station_no, price, latitude, longitude,
             price_date - DATE '1970-01-01', price_hour * 60 + price_minute
         ])
-    FROM located
+    FROM (FROM located UNION ALL BY NAME SELECT NULL AS price)
 )
 SELECT
     table_name, column_name,

@@ -27,16 +27,21 @@ def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the clean price messages into a copy of the store inserts and revises."""
+    """What merging the clean price messages into a copy of the store inserts and revises.
+
+    The merged price table is then written whole, untouched rows included.
+    """
     copy = jobs.load_store(spark, data_dir, scratch_dir(spark, "store"))
-    return jobs.merge_prices(spark, data_dir, copy.path).read("merge_report")
+    merged = jobs.merge_prices(spark, data_dir, copy.path)
+    jobs.compact_store(spark, copy.path)
+    return merged.read("merge_report")
 
 
 def daily_avg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily means, refreshed after the clean price messages have been merged into a copy of the store."""
     copy, summary_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")), scratch_dir(spark, "summary")
     jobs.refresh_daily_summary(spark, copy.path, summary_dir)
-    jobs.merge_prices(spark, data_dir, copy.path)
+    jobs.merge_prices(spark, data_dir, copy.path, report=False)
     touched = jobs.refresh_daily_summary(spark, copy.path, summary_dir).read(jobs.TOUCHED_GROUPS)
     summary = CommitFolder(spark, summary_dir).merged(jobs.DAILY_SUMMARY)
     return summary.join(touched.withColumn("touched", F.lit(True)), touched.columns, "left").fillna(False, ["touched"])

@@ -19,6 +19,9 @@ keys AS (
     SELECT table_state, 'price_station', count(*),
         NOT EXISTS (FROM station_rows s WHERE s.table_state = p.table_state AND code = stationcode)
     FROM price_rows p GROUP BY table_state, stationcode
+    UNION ALL
+    SELECT table_state, unnest(['station_code', 'price_id', 'price_key', 'price_station']), 0, false
+    FROM (VALUES ('stored'), ('appended')) states(table_state)
 )
 SELECT
     table_state, check_name, sum(n)::BIGINT AS checked_rows,

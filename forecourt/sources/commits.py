@@ -9,6 +9,7 @@ A folder takes one writer at a time, and needs the atomic rename that Spark's ch
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -77,12 +78,12 @@ Outputs = Mapping[str | Table | KeyedTable, Content]
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished commit."""
+    """One finished commit. `tables` names what it holds, with the schemas if this process wrote it."""
 
     spark: SparkSession
     folder: str
     name: str
-    known_schemas: Mapping[str, StructType | None] = field(default_factory=dict, repr=False, compare=False)
+    tables: Mapping[str, StructType | None]
 
     @property
     def number(self) -> int:
@@ -100,7 +101,7 @@ class Commit:
         """One table as this commit wrote it."""
         table = _declared(table)
         path = files.escape_glob(f"{self.path}/{table.name}")
-        return self.spark.read.load(path, table.format, table.schema or self.known_schemas.get(table.name))
+        return self.spark.read.load(path, table.format, table.schema or self.tables.get(table.name))
 
 
 class CommitFolder:
@@ -109,7 +110,23 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.commits = [Commit(spark, self.path, name) for name in files.find(spark, self.path, _COMMIT_NAME)]
+        self.commits: list[Commit] = []
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in the commits that others have made. Only those that are new to the view are looked into."""
+        pattern = _COMMIT_NAME
+        if self.commits:
+            new = set(files.find(self.spark, self.path, _COMMIT_NAME)) - {commit.name for commit in self.commits}
+            if not new:
+                return
+            pattern = f"{{{','.join(map(files.escape_glob, new))}}}"
+        found = defaultdict(dict)
+        for path in files.find(self.spark, self.path, f"{pattern}/*"):
+            name, table = path.split("/")
+            found[name][table] = None
+        self.commits += [Commit(self.spark, self.path, name, tables) for name, tables in found.items()]
+        self.commits.sort(key=lambda commit: commit.name)
 
     @property
     def last_number(self) -> int:
@@ -122,8 +139,7 @@ class CommitFolder:
     def holding(self, table: str | Table) -> list[Commit]:
         """The commits that wrote the table, oldest first."""
         name = _declared(table).name
-        written = set(files.find(self.spark, self.path, f"{_COMMIT_NAME}/{name}")) if self.commits else set()
-        return [commit for commit in self.commits if f"{commit.name}/{name}" in written]
+        return [commit for commit in self.commits if name in commit.tables]
 
     def commit(self, outputs: Outputs, label: str | None = None) -> Commit:
         """Write the tables as one new commit. A keyed table's rows must hold each key once."""
@@ -188,8 +204,8 @@ class CommitFolder:
 
     def _write(self, number: int, label: str, tables: Mapping[Table, Content]) -> Commit:
         staging = f"{self.path}/_staging-{uuid4().hex}"
-        saved = in_parallel(self.spark, *[partial(_save, content, table, staging) for table, content in tables.items()])
-        schemas = {table.name: schema for table, schema in zip(tables, saved)}
+        saves = [partial(_save, content, table, staging) for table, content in tables.items()]
+        schemas = {table.name: schema for table, schema in zip(tables, in_parallel(self.spark, *saves))}
         commit = Commit(self.spark, self.path, f"{number:09d}-{label}", schemas)
         files.rename(self.spark, staging, commit.path)
         self.commits.append(commit)

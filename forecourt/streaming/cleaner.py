@@ -47,10 +47,10 @@ def start_cleaner(
     station moves it and is published as clean, but not as combined. The stations are read from the
     store for every batch, so those that the ingester adds need no restart.
     """
-    folder = CommitFolder(spark, output_dir)
+    folder, store = CommitFolder(spark, output_dir), open_store(spark, store_dir)
 
     def process(batch: Batch) -> Outputs:
-        store = open_store(spark, store_dir)
+        store.folder.refresh()
         mark = opening_mark(batch, store)
         stations, decoded = decode_topics(batch.rows, batch.keep)
         prices = batch.keep(reject_unknown(with_station(reject_stale(decoded, mark), store.stations())))

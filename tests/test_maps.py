@@ -73,7 +73,8 @@ def test_rivals_match_brute_force(spark, places, km, crowd):
 def test_a_crowded_place_is_not_listed_pair_by_pair(spark):
     crowded = np.random.default_rng(7).normal([-33.87, 151.2], 0.002, (2000, 2))
     sites = station_table(spark, crowded).where(sphere.on_globe()).select(sphere.position().alias("position"))
-    assert neighbourhoods(sites, 5.0).reach.count() < len(crowded) ** 2 / 25
+    near = neighbourhoods(sites, 5.0)
+    assert near.pairs.count() + near.reach.count() < len(crowded) ** 2 / 25
 
 
 @pytest.mark.parametrize("crowd", [12, 10_000])

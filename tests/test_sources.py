@@ -46,14 +46,15 @@ def database(spark, tmp_path) -> Database:
     return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
 
 
-def test_commits_replace_or_add_and_a_view_stays_as_opened(spark, folder):
+def test_commits_replace_or_add_and_a_view_stays_as_opened_until_refreshed(spark, folder):
     assert folder.appended(NOTES).count() == folder.latest(NOTES).count() == 0
     folder.commit({NOTES: table(spark, [("a", "first")], NOTES.schema)})
     publish(spark, folder.path, {NOTES: table(spark, [("b", "second")], NOTES.schema)})
     reopened = CommitFolder(spark, folder.path)
     assert rows_of(folder.latest(NOTES)) == [("a", "first")]
     assert rows_of(reopened.latest("notes")) == [("b", "second")]
-    assert rows_of(reopened.appended(NOTES)) == [("a", "first"), ("b", "second")]
+    folder.refresh()
+    assert rows_of(folder.appended(NOTES)) == [("a", "first"), ("b", "second")]
 
 
 def test_a_failed_commit_shows_none_of_its_tables(spark, folder):
