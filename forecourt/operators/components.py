@@ -12,7 +12,7 @@ from forecourt.sources.scratch import materialize
 def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """For each `node` of the edges (`a`, `b`), the least node of its component as `root`.
 
-    Every task contracts the edges of one range of nodes. A node that several tasks saw links their
+    Every task finds the components of one range of edges. A node that several tasks saw links their
     roots, and those links are the much smaller graph of the next pass. The fewer edges cross ranges,
     the fewer passes it takes. By default Spark sizes the ranges.
     """
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, partitions: int | None = None) -> Dat
     while True:
         ranged = edges.repartitionByRange(partitions, "a", "b") if partitions else edges.repartitionByRange("a", "b")
         # A node has at most one root per task.
-        roots = materialize(_contract_ranges(ranged).groupBy("node").agg(F.collect_set("root").alias("roots")))
+        roots = materialize(_roots_within_tasks(ranged).groupBy("node").agg(F.collect_set("root").alias("roots")))
         passes.append(roots.select("node", F.array_min("roots").alias("root")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where("a <> b")
         if links.isEmpty():
@@ -34,9 +34,9 @@ def connected_components(edges: DataFrame, partitions: int | None = None) -> Dat
     return settled
 
 
-def _contract_ranges(edges: DataFrame) -> DataFrame:
+def _roots_within_tasks(edges: DataFrame) -> DataFrame:
     # Defined inside, so that it travels to the executors by value and they need not have this package.
-    def contract(batches):
+    def local_roots(batches):
         import numpy as np
         import pyarrow as pa
 
@@ -53,4 +53,4 @@ def _contract_ranges(edges: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return edges.select("a", "b").mapInArrow(contract, "node bigint, root bigint")
+    return edges.select("a", "b").mapInArrow(local_roots, "node bigint, root bigint")

@@ -51,7 +51,7 @@ def histogram(rows: DataFrame, column: str, bin_counts: Sequence[int]) -> DataFr
 
 
 def density_curves(
-    rows: DataFrame, key: str, column: str, points: int = 200, steps_per_bandwidth: int | None = None
+    rows: DataFrame, keys: Sequence[str], column: str, points: int = 200, steps_per_bandwidth: int | None = None
 ) -> DataFrame:
     """Each group's kernel density, with Scott's bandwidth, on a grid from its least to its greatest value.
 
@@ -60,8 +60,8 @@ def density_curves(
     that fine, which bounds the cost; at 64 steps no term that matters is off by more than 0.3%.
     A group with fewer than two distinct values has no curve.
     """
-    shapes = materialize(_curve_shapes(rows, key, column, points))
-    masses = skew_join(value_counts(rows, [key], column), shapes, [key], spread_by=["value"])
+    shapes = materialize(_curve_shapes(rows, keys, column, points))
+    masses = _with_shape(value_counts(rows, keys, column), shapes, keys)
     if steps_per_bandwidth:
         masses = _on_ladder(masses, shapes.columns, steps_per_bandwidth)
 
@@ -70,22 +70,24 @@ def density_curves(
     last = F.least(F.ceil((value - low + bandwidth * _KERNEL_REACH) / step), F.lit(points - 1))
     grid_value = low + F.col("point_no") * (F.col("high") - low) / (points - 1)
     distance = (grid_value - value) / bandwidth
-    terms = masses.withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int")))).select(
-        key, "point_no", (F.col("weight") * F.exp(distance * distance / -2)).alias("mass")
+    sums = (
+        masses.withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .groupBy(*keys, "point_no")
+        .agg(F.sum(F.col("weight") * F.exp(distance * distance / -2)).alias("mass"))
     )
     density = F.col("mass") / (F.col("value_count") * bandwidth * math.sqrt(2 * math.pi))
     return (
         shapes.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .join(terms.groupBy(key, "point_no").agg(F.sum("mass").alias("mass")), [key, "point_no"], "left")
+        .join(sums, [*keys, "point_no"], "left")
         .withColumns({"grid_value": grid_value, "density": F.when(density >= _LEAST_DENSITY, density).otherwise(0.0)})
         .drop("mass", "step")
     )
 
 
-def _curve_shapes(rows: DataFrame, key: str, column: str, points: int) -> DataFrame:
+def _curve_shapes(rows: DataFrame, keys: Sequence[str], column: str, points: int) -> DataFrame:
     return (
-        rows.dropna(subset=[key, column])
-        .groupBy(key)
+        rows.dropna(subset=[*keys, column])
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("value_count"),
             F.min(column).alias("low"),
@@ -97,6 +99,14 @@ def _curve_shapes(rows: DataFrame, key: str, column: str, points: int) -> DataFr
     )
 
 
+def _with_shape(counts: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if keys:
+        return skew_join(counts, shapes, keys, spread_by=["value"])
+    shape = shapes.first()
+    constants = {name: F.lit(shape and shape[name]).cast(kind) for name, kind in shapes.dtypes}
+    return counts.withColumns(constants).dropna(subset="bandwidth")
+
+
 def _on_ladder(masses: DataFrame, shape_columns: Sequence[str], steps_per_bandwidth: int) -> DataFrame:
     width = F.col("bandwidth") / steps_per_bandwidth
     place = (F.col("value") - F.col("low")) / width

@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import label, money
-from forecourt.functions.times import epoch_micros, feed_time_text, midnight
+from forecourt.functions.times import epoch_micros, feed_time_text
 from forecourt.operators.evaluation import union_all
-from forecourt.operators.keyed import first_per_key, last_per_key, top_per_key
+from forecourt.operators.keyed import last_per_key
 from forecourt.operators.ordered import number_rows
 from forecourt.operators.reshape import fill_days
 from forecourt.operators.skew import skew_join
-from forecourt.schemas import COMBINED_COLUMNS, COMBINED_KEY, STATION_COLUMNS
-from forecourt.sources.scratch import materialize
+from forecourt.schemas import STATION_COLUMNS
 from forecourt.sources.store import Store
 
 PERIOD_DAYS = 30
@@ -44,9 +43,14 @@ def with_stations(prices: DataFrame, stations: DataFrame) -> DataFrame:
     return skew_join(prices, stations, ["code"], spread_by=["fueltype", "lastupdated"])
 
 
+def recent_prices(store: Store, as_of: datetime) -> DataFrame:
+    """The period's prices, whether or not their station is stored."""
+    return by_code(store.prices_after(period_start(as_of)))
+
+
 def period_prices(store: Store, as_of: datetime) -> DataFrame:
     """The period's prices of stored stations."""
-    return with_stations(by_code(store.prices_after(period_start(as_of))), store.stations().select("code"))
+    return with_stations(recent_prices(store, as_of), store.stations().select("code"))
 
 
 def price_history(store: Store, as_of: datetime) -> DataFrame:
@@ -61,7 +65,7 @@ def price_history(store: Store, as_of: datetime) -> DataFrame:
 
 def day_figures(prices: DataFrame) -> DataFrame:
     """Per `price_day` and fuel: its rows, those with a price, their total, and its cheapest row."""
-    return prices.groupBy(F.to_date("lastupdated").alias("price_day"), "fueltype").agg(*_price_aggregates())
+    return prices.groupBy(F.to_date("lastupdated").alias("price_day"), "fueltype").agg(*price_aggregates())
 
 
 def series_figures(prices: DataFrame, today: date) -> DataFrame:
@@ -72,7 +76,7 @@ def series_figures(prices: DataFrame, today: date) -> DataFrame:
 
 def stored_series(store: Store, as_of: datetime) -> DataFrame:
     """The `series_figures` of the store's period, with each station's position."""
-    series = series_figures(by_code(store.prices_after(period_start(as_of))), as_of.date())
+    series = series_figures(recent_prices(store, as_of), as_of.date())
     return series.join(store.stations().select("code", "latitude", "longitude"), "code")
 
 
@@ -134,121 +138,11 @@ def trend_grid(days: DataFrame) -> DataFrame:
     return fill_days(means, "price_day", "fueltype", "avg_price")
 
 
-def current_prices(store: Store, as_of: datetime) -> DataFrame:
-    """Each series' newest price of the period that is not missing."""
-    return last_per_key(by_code(store.prices_after(period_start(as_of))).dropna(subset="price"), _SERIES, ["lastupdated"])
-
-
-def cheapest_stations(store: Store, as_of: datetime, count: int = 15) -> DataFrame:
-    """Per fuel, the stations with the lowest current price, beside the mean over all its stations."""
-    offers = materialize(current_prices(store, as_of).join(store.stations().select("code", "brand", "name"), "code"))
-    means = offers.groupBy("fueltype").agg(F.avg("price").alias("avg_current_price"))
-    return (
-        top_per_key(offers, ["fueltype"], ["price", "code"], count)
-        .join(means, "fueltype")
-        .select("fueltype", "rank_no", "code", "price", "lastupdated", "brand", "name", "avg_current_price")
-    )
-
-
-def silent_stations(store: Store, as_of: datetime) -> DataFrame:
-    """The stations without a row in the period, and for how many days they have been silent."""
-    reports = by_code(store.prices()).groupBy("code").agg(
-        F.count("*").alias("price_rows"), F.max("lastupdated").alias("last_update")
-    )
-    return (
-        store.stations()
-        .select("code", "brand", "name")
-        .join(reports, "code", "left")
-        .where(f"last_update IS NULL OR last_update <= TIMESTAMP_NTZ '{period_start(as_of)}'")
-        .fillna(0, ["price_rows"])
-        .withColumn("silent_days", F.datediff(F.lit(as_of.date()), F.to_date("last_update")))
-    )
-
-
-def history_plus_live(store: Store, live: DataFrame, as_of: datetime) -> DataFrame:
-    """The period's stored prices and the live records, one row per key. The last live record wins."""
-    history = with_stations(by_code(store.prices_after(period_start(as_of))), store.stations())
-    winners = materialize(last_per_key(live, COMBINED_KEY, ["seq"], records=F.count("*")))
-    # While the live keys are few enough to broadcast, the history streams past them without a shuffle.
-    live_keys = winners.select(*COMBINED_KEY)
-    overridden = history.join(live_keys, COMBINED_KEY, "left_semi").groupBy(*COMBINED_KEY).count()
-    return union_all(
-        [
-            winners.join(overridden, COMBINED_KEY, "left").selectExpr(
-                *COMBINED_COLUMNS, "'live' AS origin", "records + coalesce(count, 0) AS versions"
-            ),
-            history.join(live_keys, COMBINED_KEY, "left_anti").selectExpr("*", "'history' AS origin", "1 AS versions"),
-        ]
-    )
-
-
-def first_arrivals(live: DataFrame) -> DataFrame:
-    """The first combined record of each key, with the key's numbers of records and of different prices."""
-    records = live.select(*COMBINED_KEY, "seq", "price", "brand")
-    by_price = first_per_key(records, [*COMBINED_KEY, "price"], ["seq"], _copies=F.count("*"))
-    return first_per_key(
-        by_price, COMBINED_KEY, ["seq"], copies=F.sum("_copies"), distinct_prices=F.count("*")
-    ).drop("_copies")
-
+def price_aggregates() -> list[Column]:
+    """A group's figures, in a form that can be merged with other groups'.
 
-def key_figure_backfill(store: Store) -> DataFrame:
-    """The key figures as they stood at the end of each day, from one pass over the prices.
-
-    A price counts in the periods of its own date and the next 30, or 29 if it was set at midnight.
+    Ties for the cheapest row go to the smallest code, then the smallest fuel, then the latest time.
     """
-    day = F.to_date("lastupdated")
-    at_midnight = (F.col("lastupdated") == midnight(day)).cast("int")
-    station_days = materialize(
-        by_code(store.prices())
-        .groupBy("code", day.alias("first_day"), F.date_add(day, PERIOD_DAYS - at_midnight).alias("last_day"))
-        .agg(*_price_aggregates())
-        .join(store.stations().select("code"), "code")
-    )
-    prices = station_days.groupBy("first_day", "last_day").agg(
-        F.sum("priced_rows").alias("priced_rows"), F.sum("price_total").alias("price_total"), F.min("cheapest").alias("cheapest")
-    )
-    # A station adds to the count only on days that its earlier reports do not cover. It has at most
-    # two rows per date, which bounds the window.
-    reports = Window.partitionBy("code").orderBy("first_day", "last_day")
-    stations = (
-        station_days.select(
-            "first_day",
-            "last_day",
-            F.greatest("first_day", F.date_add(F.lag("last_day").over(reports), 1)).alias("uncovered_from"),
-            (~F.lag("first_day").over(reports).eqNullSafe(F.col("first_day"))).alias("opens_day"),
-        )
-        .groupBy("first_day", "last_day", "uncovered_from", "opens_day")
-        .agg(F.count("*").alias("stations"))
-    )
-
-    def span(prefix: str, priced: str, counted: str) -> list[Column]:
-        only = f"FILTER (WHERE {priced})"
-        return [
-            F.expr(f"try_divide(sum(price_total) {only}, sum(priced_rows) {only}) AS {prefix}_avg_price"),
-            F.expr(f"sum(stations) FILTER (WHERE {counted}) AS {prefix}_stations"),
-            F.expr(f"(min(cheapest) {only}).price AS {prefix}_min_price"),
-            F.expr(f"(min(cheapest) {only}).fueltype AS {prefix}_cheapest_fueltype"),
-        ]
-
-    figures = (
-        union_all([prices, stations])
-        .withColumn("price_day", F.explode(F.sequence("first_day", "last_day")))
-        .groupBy("price_day")
-        .agg(
-            *span("period", "true", "price_day >= uncovered_from"),
-            *span("today", "price_day = first_day", "price_day = first_day AND opens_day"),
-        )
-    )
-    calendar = station_days.agg(F.sequence(F.min("first_day"), F.max("first_day")).alias("days"))
-    return (
-        calendar.select(F.explode("days").alias("price_day"))
-        .join(figures, "price_day", "left")
-        .fillna(0, ["period_stations", "today_stations"])
-    )
-
-
-def _price_aggregates() -> list[Column]:
-    # Ties for the lowest price go to the smallest code, then the smallest fuel, then the latest time.
     time_set = F.col("lastupdated")
     offer = F.struct("price", "code", "fueltype", (-epoch_micros(time_set)).alias("age"), time_set.alias("time"))
     return [

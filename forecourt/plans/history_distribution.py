@@ -22,7 +22,7 @@ def price_histogram(prices: DataFrame, bin_counts: Sequence[int] = (30, 15)) ->
 
 def price_density(prices: DataFrame, bin_count: int = 30) -> DataFrame:
     """The exact density curve of all prices, and its height when drawn over a histogram of `bin_count` bins."""
-    return density_curves(prices.select(F.lit(0).alias("curve"), "price"), "curve", "price").selectExpr(
+    return density_curves(prices, [], "price").selectExpr(
         "point_no",
         "grid_value AS grid_price",
         "density",
@@ -32,7 +32,7 @@ def price_density(prices: DataFrame, bin_count: int = 30) -> DataFrame:
 
 def fuel_price_densities(prices: DataFrame) -> DataFrame:
     """Each fuel's density curve, close enough for a chart, at a cost that no number of distinct prices raises."""
-    curves = density_curves(prices, "fuel_code", "price", steps_per_bandwidth=_LADDER_STEPS)
+    curves = density_curves(prices, ["fuel_code"], "price", steps_per_bandwidth=_LADDER_STEPS)
     return curves.selectExpr("fuel_code", "point_no", "grid_value AS grid_price", "bandwidth", "density")
 
 

@@ -141,9 +141,7 @@ def trend_runs(rows: DataFrame) -> DataFrame:
     steps = (
         means.withColumns({"from_date": F.lag("price_date").over(by_date), "from_mean": F.lag("mean").over(by_date)})
         .dropna(subset="from_date")
-        .withColumn(
-            "direction", F.expr("CASE WHEN mean > from_mean THEN 'rise' WHEN mean < from_mean THEN 'fall' ELSE 'flat' END")
-        )
+        .withColumn("direction", F.expr("IF(mean > from_mean, 'rise', IF(mean < from_mean, 'fall', 'flat'))"))
     )
     turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(by_date))
     return (

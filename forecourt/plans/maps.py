@@ -34,7 +34,8 @@ _TILE_SPLITS = 2
 def suburb_markers(wide: DataFrame) -> DataFrame:
     """A marker per suburb and main component, with its mean price, at the mean position of the suburb's rows."""
     sums = [F.expr(f"{kind}({name}) AS {name}_{kind}") for name in COORDINATES for kind in ("sum", "count")]
-    cells = wide.dropna(subset="suburb").groupBy("suburb", "main_component").agg(F.avg("price").alias("avg_price"), *sums)
+    groups = wide.dropna(subset="suburb").groupBy("suburb", "main_component")
+    cells = groups.agg(F.avg("price").alias("avg_price"), *sums)
     whole = Window.partitionBy("suburb")
     centre = [
         F.try_divide(F.sum(f"{name}_sum").over(whole), F.sum(f"{name}_count").over(whole)).alias(name)

@@ -21,7 +21,8 @@ def change_profile(prices: DataFrame) -> DataFrame:
     updates = last_before(priced, "previous", F.col("price"), SERIES, ["lastupdated"]).dropna(subset="previous")
     return (
         updates.withColumn("change", F.expr("price - previous"))
-        .groupBy("fueltype", F.expr("weekday(lastupdated) + 1 AS weekday_no"), F.expr("hour(lastupdated) AS price_hour"))
+        .withColumns({"weekday_no": F.weekday("lastupdated") + 1, "price_hour": F.hour("lastupdated")})
+        .groupBy("fueltype", "weekday_no", "price_hour")
         .agg(
             F.expr("count_if(change > 0) AS rises"),
             F.expr("count_if(change < 0) AS cuts"),
@@ -36,11 +37,10 @@ def time_weighted_daily(prices: DataFrame, as_of: datetime, in_force_days: int =
     """Per fuel and date, the mean of the prices in force before `as_of`, weighted by how long they were."""
     priced = prices.where(F.isnotnull("price") & (F.col("lastupdated") < moment(as_of)))
     aged = priced.select(*SERIES, "price", (-epoch_micros(F.col("lastupdated"))).alias("age"))
-    # Going backwards in time, the row before a price is the one that replaced it.
     start = -F.col("age")
-    spans = last_before(aged, "replaced", start, SERIES, ["age"]).withColumns(
-        {"start": start, "stop": F.least("replaced", start + in_force_days * MICROS_PER_DAY, epoch_micros(moment(as_of)))}
-    )
+    stop = F.least("replaced", start + in_force_days * MICROS_PER_DAY, epoch_micros(moment(as_of)))
+    # Going backwards in time, the row before a price is the one that replaced it.
+    spans = last_before(aged, "replaced", start, SERIES, ["age"]).withColumns({"start": start, "stop": stop})
     first_midnight = F.col("start") - F.pmod("start", F.lit(MICROS_PER_DAY))
     pieces = (
         spans.where("stop > start")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.feed.archive import valid_combined
 from forecourt.jobs.dashboard import build_dashboard
 from forecourt.operators.evaluation import union_all
-from forecourt.plans import dashboard
+from forecourt.plans import backfill, combined_records, dashboard, station_lists
 from forecourt.queries import STORE_AS_OF
 from forecourt.sources.scratch import materialize, scratch_dir
 from forecourt.sources.store import open_store
@@ -48,22 +48,22 @@ def dashboard_trend_grid(
 
 def dashboard_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures as they stood at the end of every day in the store."""
-    return dashboard.key_figure_backfill(open_store(spark, data_dir))
+    return backfill.key_figures_by_day(open_store(spark, data_dir))
 
 
 def history_plus_live(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """The 30-day history together with the live combined records, which win where both hold a price."""
     live = valid_combined(read_table(spark, data_dir, "relay_messages"))
-    return dashboard.history_plus_live(open_store(spark, data_dir), live, as_of)
+    return combined_records.history_plus_live(open_store(spark, data_dir), live, as_of)
 
 
 def cheapest_stations_by_fuel(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF, count: int = 15
 ) -> DataFrame:
     """For each fuel, the stations with the lowest current price."""
-    return dashboard.cheapest_stations(open_store(spark, data_dir), as_of, count)
+    return station_lists.cheapest_stations(open_store(spark, data_dir), as_of, count)
 
 
 def silent_stations(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """The stations that the dashboard misses because they reported nothing in its 30 days."""
-    return dashboard.silent_stations(open_store(spark, data_dir), as_of)
+    return station_lists.silent_stations(open_store(spark, data_dir), as_of)

@@ -13,7 +13,7 @@ from forecourt.feed.records import COMBINED_LOG, accepted, decode_prices
 from forecourt.feed.topics import RAW_PRICE, on_topic
 from forecourt.jobs import feed as jobs
 from forecourt.operators.evaluation import union_all
-from forecourt.plans import dashboard, feed_reports
+from forecourt.plans import combined_records, feed_reports
 from forecourt.sources.scratch import materialize, scratch_dir
 from forecourt.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def series_values_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_combined_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first combined record for each station, fuel and time."""
-    return dashboard.first_arrivals(valid_combined(read_table(spark, data_dir, "relay_messages")))
+    return combined_records.first_arrivals(valid_combined(read_table(spark, data_dir, "relay_messages")))
 
 
 def _received_prices(spark: SparkSession, data_dir: str) -> DataFrame:

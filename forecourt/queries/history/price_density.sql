@@ -14,5 +14,7 @@ curve AS (
         (SELECT sum(exp(-pow((grid_price - price) / h, 2) / 2)) FROM finite_prices) / (n * h * sqrt(2 * pi())) AS height
     FROM grid
 )
-SELECT point_no, grid_price, IF(height < 1e-200, 0, height) AS density, density * n * (high - low) / 30 AS scaled_density
+SELECT
+    point_no, grid_price, IF(height < 1e-200, 0, height) AS density,
+    density * n * (high - low) / 30 AS scaled_density
 FROM curve

@@ -1,6 +1,7 @@
 WITH span AS (
     SELECT
-        min(price) - IF(min(price) = max(price), 0.5, 0) AS low, max(price) + IF(min(price) = max(price), 0.5, 0) AS high
+        min(price) - IF(min(price) = max(price), 0.5, 0) AS low,
+        max(price) + IF(min(price) = max(price), 0.5, 0) AS high
     FROM finite_prices
     HAVING count(price) > 0
 ),

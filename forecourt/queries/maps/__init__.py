@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import dashboard, local_markets, maps
+from forecourt.plans import dashboard, local_markets, maps, station_lists
 from forecourt.queries import STORE_AS_OF
 from forecourt.sources.store import open_store
 
@@ -42,4 +42,4 @@ def nearby_cheapest_station(
 ) -> DataFrame:
     """For every station and fuel, its competitors within the radius and the cheapest of them."""
     store = open_store(spark, data_dir)
-    return local_markets.nearby_rivals(dashboard.current_prices(store, as_of), store.stations(), radius_km)
+    return local_markets.nearby_rivals(station_lists.current_prices(store, as_of), store.stations(), radius_km)

@@ -3,7 +3,8 @@ WITH station_rows AS (
     UNION ALL SELECT 'appended', code FROM relay_stations
 ),
 price_rows AS (
-    SELECT unnest(['stored', 'appended']) AS table_state, price_id, stationcode, fueltype, lastupdated FROM stored_prices
+    SELECT unnest(['stored', 'appended']) AS table_state, price_id, stationcode, fueltype, lastupdated
+    FROM stored_prices
     UNION ALL SELECT 'appended', NULL, stationcode, fueltype, lastupdated FROM relay_prices
 ),
 keys AS (

@@ -19,8 +19,9 @@ def read_export(spark: SparkSession, path: str, dataset: str, keep: Keep) -> tup
     fields = StructType.fromDDL(schemas.TABLES[dataset]).fields
     names = [field.name for field in fields]
     text_schema = ", ".join(f"{name} string" for name in [*names, "_broken_line"])
+    texts = spark.read.csv(path, text_schema, recursiveFileLookup=True, **_DIALECT)
     # Keeping the lines also makes the parser read every column, without which it counts no fields.
-    lines = keep(spark.read.csv(path, text_schema, recursiveFileLookup=True, **_DIALECT).select("*", "_metadata.file_path"))
+    lines = keep(texts.select("*", "_metadata.file_path"))
 
     numbers = {}
     for field in fields:

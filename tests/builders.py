@@ -81,7 +81,7 @@ def at(clock: str, day: int = 2) -> datetime:
     return datetime.fromisoformat(f"2024-03-{day:02d} {clock}")
 
 
-def messages(*records: dict | str | None, prefix: str = "raw", kind: str | None = None, first_seq: int = 1) -> list[tuple]:
+def messages(*records: dict | str | None, prefix: str = "raw", kind: str | None = None) -> list[tuple]:
     """The records as messages in this order, each on the topic for its kind."""
 
     def topic(record: dict | str | None) -> str:
@@ -89,9 +89,13 @@ def messages(*records: dict | str | None, prefix: str = "raw", kind: str | None
 
     return [
         (seq, topic(record), NOON, json.dumps(record) if isinstance(record, dict) else record)
-        for seq, record in enumerate(records, first_seq)
+        for seq, record in enumerate(records, 1)
     ]
 
 
+def message_table(spark: SparkSession, *records: dict | str | None, **topic: str) -> DataFrame:
+    return table(spark, messages(*records, **topic), schemas.MESSAGES)
+
+
 def _changed(record: dict, changes: dict) -> dict:
     return {key: value for key, value in {**record, **changes}.items() if value is not ABSENT}

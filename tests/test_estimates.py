@@ -79,7 +79,8 @@ def test_the_price_model_beats_the_baseline_without_seeing_held_out_prices(spark
     errors = written.read("errors").first()
     assert errors.model_error <= 0.85 * errors.baseline_error
 
-    held_out = "SELECT observation_no FROM observations GROUP BY 1 HAVING bool_and(day(try_cast(price_date AS DATE)) % 5 = 0)"
+    held_out = """
+        SELECT observation_no FROM observations GROUP BY 1 HAVING bool_and(day(try_cast(price_date AS DATE)) % 5 = 0)"""
     with connect(small_dir) as connection:
         for name in ("observations", "stations"):
             connection.execute(f"COPY {name} TO '{tmp_path}/{name}.parquet'")

@@ -13,7 +13,7 @@ from forecourt.feed.gate import with_marks
 from forecourt.feed.records import decode_combined, decode_prices, decode_stations
 from forecourt.plans import feed_reports, store_reports
 from forecourt.schemas import SERIES
-from tests.builders import ABSENT, NOON, at, messages, price, station, stored_station, table
+from tests.builders import ABSENT, NOON, at, message_table, price, station, stored_station, table
 from tests.comparison import rows_of
 
 GATE_STORY = [
@@ -33,7 +33,7 @@ def in_order(rows, name):
 
 
 def assert_reasons(spark, decode, cases):
-    decoded = decode(table(spark, messages(*[record for record, _ in cases]), schemas.MESSAGES))
+    decoded = decode(message_table(spark, *[record for record, _ in cases]))
     assert list(zip([record for record, _ in cases], in_order(decoded, "reject_reason"))) == cases
 
 
@@ -64,7 +64,8 @@ def test_station_flaws_are_found_in_order(spark):
         spark,
         decode_stations,
         [
-            *[(record, None) for record in (station(brandid=None, stationid=""), located("-33.5"), located(999, up=None))],
+            (station(brandid=None, stationid=""), None),
+            *[(record, None) for record in (located("-33.5"), located(999, altitude=None))],
             *[(record, "missing_field") for record in (station(location={}), station(stationid=ABSENT))],
             *[(record, "bad_coordinates") for record in (located("n/a"), located(None), station(location="here"))],
             *[(station(location=place), "bad_coordinates") for place in ([], 0, json.dumps(station()["location"]))],
@@ -87,7 +88,7 @@ def test_combined_records_need_only_their_key_and_price(spark):
 
 def test_accepted_records_are_typed_and_rejected_ones_blank(spark):
     repeated = '{"stationcode": 7, "fueltype": "DL", "price": "x", "price": "1.5", "lastupdated": "2/3/2024 9:30:0"}'
-    decoded = decode_prices(table(spark, messages(repeated, price(note=None)), schemas.MESSAGES))
+    decoded = decode_prices(message_table(spark, repeated, price(note=None)))
     assert rows_of(decoded, "seq", *schemas.PRICE_COLUMNS) == [
         (1, "7", "DL", 1.5, at("09:30")),
         (2, None, None, None, None),
@@ -96,19 +97,19 @@ def test_accepted_records_are_typed_and_rejected_ones_blank(spark):
 
 def test_one_mark_serves_all_and_unknown_stations_move_it(spark):
     stations = table(spark, [stored_station("1"), stored_station("2")], schemas.STORED_STATIONS)
-    outcomes = feed_reports.message_outcomes(table(spark, messages(*GATE_STORY), schemas.MESSAGES), stations, at("09:00"))
+    outcomes = feed_reports.message_outcomes(message_table(spark, *GATE_STORY), stations, at("09:00"))
     expected = ["stale", "accepted", "accepted", "stale", "bad_price", "accepted", "unknown_station", "stale"]
     assert in_order(outcomes, "outcome") == expected
 
 
 def test_a_mark_per_series_keeps_what_other_stations_would_silence(spark):
-    prices = valid_prices(table(spark, messages(*GATE_STORY), schemas.MESSAGES))
+    prices = valid_prices(message_table(spark, *GATE_STORY))
     assert in_order(with_marks(prices, at("09:00"), SERIES), "passed") == [False, *[True] * 6]
 
 
 def test_a_price_sees_only_the_stations_before_it(spark):
     story = [price("1"), price("2"), station("1", brand="Birch"), station("2", brand="Cedar"), price("1"), price("2")]
-    feed = table(spark, messages(*story, station("1", brand="Elm"), price("3")), schemas.MESSAGES)
+    feed = message_table(spark, *story, station("1", brand="Elm"), price("3"))
     inputs = valid_prices(feed), valid_stations(feed), table(spark, [stored_station("1")], schemas.STORED_STATIONS)
     current = with_current_station(*inputs)
     assert in_order(current, "brand") == ["Alder", None, "Birch", "Cedar", None]
@@ -120,7 +121,7 @@ def test_a_station_gets_a_version_for_each_change_and_each_return(spark):
     story = [station(stationid="other"), station(brand="Birch"), station(brand="Birch"), station()]
     versions = store_reports.station_versions(
         table(spark, [stored_station("1")], schemas.STORED_STATIONS),
-        valid_stations(table(spark, messages(*story), schemas.MESSAGES)),
+        valid_stations(message_table(spark, *story)),
     )
     assert rows_of(versions, "version_no", "brand", "from_seq", "to_seq", "is_current") == [
         (1, "Alder", None, 2, False),
@@ -130,8 +131,8 @@ def test_a_station_gets_a_version_for_each_change_and_each_return(spark):
 
 
 def snapshot_table(spark, *bodies, fetched_at=NOON):
-    rows = [(number, fetched_at, json.dumps(body) if isinstance(body, dict) else body) for number, body in enumerate(bodies)]
-    return table(spark, rows, schemas.SNAPSHOTS)
+    texts = [json.dumps(body) if isinstance(body, dict) else body for body in bodies]
+    return table(spark, [(number, fetched_at, text) for number, text in enumerate(texts)], schemas.SNAPSHOTS)
 
 
 def test_a_snapshot_publishes_stations_and_then_recent_prices_by_time(spark):

@@ -94,7 +94,8 @@ def test_weeks_close_on_monday(spark):
 
 
 def test_money_takes_halves_up(spark):
-    check(spark, labels.money, {2.675: "2.68", 2.6749999999: "2.68", 79.9: "79.90", -0.001: "0.00", None: None}, "double")
+    cases = {2.675: "2.68", 2.6749999999: "2.68", 79.9: "79.90", -0.001: "0.00", None: None}
+    check(spark, labels.money, cases, "double")
 
 
 def test_only_one_strict_object_is_json(spark):

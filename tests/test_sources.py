@@ -22,14 +22,18 @@ from tests.builders import NOON, price, station, stored_station, table, write_ta
 from tests.comparison import assert_same_rows, rows_of
 
 NOTES = Table("notes", "key string, note string")
-TOTALS = KeyedTable("totals", "key string, note string, total bigint, born int", ["key"], {"total": F.sum, "born": oldest})
+TOTALS = KeyedTable(
+    "totals", "key string, note string, total bigint, born int", ["key"], {"total": F.sum, "born": oldest}
+)
 
 # Made-up exports, with every kind of damage that the loader must survive.
 EXPORTS = {
     "fuels": 'Fuel,Name,MainComponent\nU91,"Everyday, ""Plain""",Unleaded\n',
     "companies": "Company,Founded,HQCountry,Source\nAlder,,,\nBirch,long ago,Norway,\n",
     "stations": '﻿No,Brand,Suburb,latitude,longitude\r\n1,Alder,"Elm\\",-33.5,""\r\n2,Unlisted, Oak ,1e1,2\r\n',
-    "observations": "No,Station,Date,Time\n10,1,2023-04-01,9:5\n\n11,2,pending,24:00\n12,1,2023-04-01\nNo,Station,Date,Time\n",
+    "observations": (
+        "No,Station,Date,Time\n10,1,2023-04-01,9:5\n\n11,2,pending,24:00\n12,1,2023-04-01\nNo,Station,Date,Time\n"
+    ),
     "prices": 'Observation,FuelCode,Price\n"10","U91","180.5"\n10,U91,NaN\n10,U91,1,checked\n1.0,U91,1\n99,U91,1\n',
 }
 
@@ -109,22 +113,26 @@ def test_exports_are_joined_bad_lines_quarantined_and_a_rerun_replaces(spark, tm
 
 def test_the_database_export_keeps_text_and_times_and_pushes_the_cutoff_down(spark, database, tmp_path):
     cutoff = datetime(2023, 10, 1)
-    stations = [stored_station("0168", "Ålder \n⛽"), stored_station("168", None)]
+    stations = [stored_station("0168", "Ålder \n⛽"), *[stored_station(code, None) for code in ("168", "2", "9", "x")]]
     times = [cutoff, datetime(2023, 10, 1, 0, 0, 1), datetime(2023, 10, 1, 2, 30), datetime(2023, 11, 1)]
     prices = [(10**10 + 7 * at, "0168", "u91 ", None if at == 2 else 1.5, time) for at, time in enumerate(times)]
-    database.append(table(spark, stations, schemas.STORED_STATIONS), "station")
-    database.append(table(spark, prices, schemas.STORED_PRICES), "price")
+    station_rows = table(spark, stations, schemas.STORED_STATIONS)
+    database.append(station_rows, "station", createTableColumnTypes="code VARCHAR(9)")
+    as_text = table(spark, prices, schemas.STORED_PRICES).withColumn("lastupdated", F.expr("string(lastupdated)"))
+    database.append(as_text, "price", createTableColumnTypes="lastupdated TIMESTAMP")
 
     exported = open_store(spark, export_database(spark, database, cutoff, str(tmp_path / "out")).path)
     assert_same_rows(rows_of(exported.stations()), stations)
     assert_same_rows(rows_of(exported.prices(), "price_id", *schemas.PRICE_COLUMNS), prices[1:])
-    recent = database.read_split(spark, "price", "price_id", f"lastupdated > TIMESTAMP_NTZ '{cutoff}'")
+    wanted = f"lastupdated > '{cutoff}'"
+    recent = database.read_by_number(spark, "price", "price_id", wanted, customSchema="lastupdated string")
     assert "*GreaterThan(lastupdated" in recent._jdf.queryExecution().executedPlan().toString()
     assert recent.rdd.getNumPartitions() == 3
 
 
 def test_raw_tables_take_each_snapshot_once_in_folders_and_in_a_database(spark, database, tmp_path):
-    body, raw_dir = json.dumps({"stations": [station()], "prices": [price(), None, price(amount="?")]}), str(tmp_path / "raw")
+    body = json.dumps({"stations": [station()], "prices": [price(), None, price(amount="?")]})
+    raw_dir = str(tmp_path / "raw")
     first, second = (1, NOON, body), (2, NOON, body)
     for run, landed in enumerate(([first], [first, second, (3, NOON, "cut off {")])):
         append_snapshots(spark, write_tables(tmp_path / f"in{run}", snapshots=landed), raw_dir)

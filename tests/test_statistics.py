@@ -38,7 +38,8 @@ def test_describe_interpolates_and_lists_empty_columns(spark):
 
 def test_box_figures(spark):
     groups = {"wild": [1, 2, 3, 4, 100], "even": [1, 2, 3, 4], "low": [-100, 10, 10, 10]}
-    rows = table(spark, [(name, float(value)) for name in groups for value in groups[name]], "name string, price double")
+    prices = [(name, float(value)) for name in groups for value in groups[name]]
+    rows = table(spark, prices, "name string, price double")
     assert rows_of(box_figures(value_counts(rows, ["name"], "price"), ["name"])) == [
         ("even", 4, 1.75, 2.5, 3.25, 1.0, 4.0, 0, 0),
         ("low", 4, -17.5, 10.0, 10.0, -17.5, 10.0, 1, 0),
@@ -57,7 +58,7 @@ def test_histogram_matches_numpy(spark, values):
 
 def test_no_values_give_no_histogram_and_one_value_no_curve(spark):
     assert histogram(column(spark, [None], "double"), "value", [5]).count() == 0
-    assert density_curves(table(spark, [("a", 0.1)] * 9, "key string, value double"), "key", "value").count() == 0
+    assert density_curves(column(spark, [0.1] * 9, "double"), [], "value").count() == 0
 
 
 @pytest.mark.parametrize("steps, allowed", [(None, 1e-12), (64, 3e-3)])
@@ -65,7 +66,7 @@ def test_density_matches_the_plain_sum(spark, steps, allowed):
     chance = np.random.default_rng(2)
     groups = {"smooth": chance.normal(180, 9, 3000), "spiked": np.append(chance.normal(180, 0.5, 8000), [-1, 9999])}
     rows = table(spark, [(name, value) for name in groups for value in groups[name]], "key string, value double")
-    curves = density_curves(rows, "key", "value", steps_per_bandwidth=steps).toPandas().sort_values("point_no")
+    curves = density_curves(rows, ["key"], "value", steps_per_bandwidth=steps).toPandas().sort_values("point_no")
     for name, values in groups.items():
         expected = kernel_density(values)
         assert np.abs(curves[curves.key == name].density.to_numpy() - expected).max() <= allowed * expected.max()

@@ -62,10 +62,11 @@ def test_prices_keep_their_ids_through_repeated_merges_and_compaction(spark, dat
 
 
 def test_the_last_station_record_wins_even_with_a_null(spark, data_dir, store_dir):
+    expected = [("1", "Cedar", None), ("2", "Alder", "B1"), ("3", "Alder", "B1")]
     for _ in range(2):
         report = jobs.merge_stations(spark, data_dir, store_dir).read("merge_report")
         stations = Store(spark, store_dir).stations()
-        assert rows_of(stations, "code", "brand", "brandid") == [("1", "Cedar", None), ("2", "Alder", "B1"), ("3", "Alder", "B1")]
+        assert rows_of(stations, "code", "brand", "brandid") == expected
         assert rows_of(report, *stations.columns) == rows_of(stations)
 
 

@@ -22,7 +22,18 @@ from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
 from forecourt.streaming import audit, cleaner, dashboard, enrichment, gatherer, ingester, runner
 from forecourt.streaming.runner import Batch, Intake
-from tests.builders import NOON, arrow_table, at, land, messages, price, station, stored_station, table, write_tables
+from tests.builders import (
+    NOON,
+    arrow_table,
+    at,
+    land,
+    message_table,
+    messages,
+    price,
+    station,
+    stored_station,
+    write_tables,
+)
 from tests.comparison import assert_as_stated, rows_of, sql_rows
 
 STREAM_QUERIES = [query for name, query in vars(streams).items() if name.endswith("_stream")]
@@ -154,7 +165,8 @@ def test_the_whole_system_logs_each_price_with_its_station_of_the_time(spark, tm
         ingester.start_snapshots_to_store(spark, *folders(tmp_path, "in", "store", "progress")).awaitTermination()
     written = CommitFolder(spark, str(tmp_path / "store"))
     assert rows_of(written.appended(COMBINED_LOG), "seq", "brand") == [(2, "Birch"), (7, "Cedar")]
-    assert rows_of(written.appended(QUARANTINE), "seq", "reason") == [(3, "unknown_station"), (4, "bad_price"), (6, "stale")]
+    reasons = [(3, "unknown_station"), (4, "bad_price"), (6, "stale")]
+    assert rows_of(written.appended(QUARANTINE), "seq", "reason") == reasons
 
 
 def test_a_held_price_is_listed_and_then_published_once(spark, tmp_path):
@@ -180,7 +192,8 @@ def test_a_running_dashboard_starts_from_history_and_refreshes_only_on_news(spar
 
     def editions():
         written = CommitFolder(spark, str(tmp_path / "out"))
-        return len(written.commits), rows_of(written.latest("daily"), "avg_price"), written.latest("latest_prices").first().price
+        newest_price = written.latest("latest_prices").first().price
+        return len(written.commits), rows_of(written.latest("daily"), "avg_price"), newest_price
 
     running = dashboard.start_dashboard(spark, *folders(tmp_path, "in", "store", "out", "progress"), NOON, Intake(0.2))
     try:
@@ -200,7 +213,7 @@ def test_the_dashboard_moves_its_period_when_the_date_changes(spark, tmp_path):
     assert rows_of(board.folder.latest("key_figures"), "span", "avg_price") == [("period", 100.0), ("today", None)]
 
     now.append(at("00:01", day=3))
-    news = table(spark, messages(combined("00:00", 170.0, "03/03/2024"), prefix="clean", kind="combined"), schemas.MESSAGES)
+    news = message_table(spark, combined("00:00", 170.0, "03/03/2024"), prefix="clean", kind="combined")
     with caching() as keep:
         figures = board.folder.commit(board.refresh(Batch(news, keep, None))).read("key_figures")
     assert rows_of(figures, "span", "avg_price") == [("period", 170.0), ("today", 170.0)]
