@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 from forecourt.feed.records import accepted, decode_combined, decode_prices, decode_stations
 from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, on_topic
-from forecourt.operators.evaluation import Keep
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
+from forecourt.sources.scratch import materialize_all
 
 
 def decode_topics(
-    messages: DataFrame, keep: Keep, station_topic: str = RAW_STATION, price_topic: str = RAW_PRICE
-) -> tuple[DataFrame, DataFrame]:
-    """The decoded station messages and the decoded price messages, kept so that each is parsed once."""
+    messages: DataFrame, station_topic: str = RAW_STATION, price_topic: str = RAW_PRICE
+) -> list[DataFrame]:
+    """The decoded station messages and the decoded price messages, materialized so that each is parsed once."""
     stations, prices = on_topic(messages, station_topic), on_topic(messages, price_topic)
-    return keep(decode_stations(stations)), keep(decode_prices(prices))
+    return materialize_all(decode_stations(stations), decode_prices(prices))
 
 
 def valid_prices(messages: DataFrame, topic: str = RAW_PRICE) -> DataFrame:

@@ -5,7 +5,7 @@ and then raises it. As a stale price cannot raise the mark, the mark that a pric
 running maximum over all earlier prices, which needs no loop over the rows. A Spark watermark would not
 do: it moves between micro-batches, and this mark moves with every row.
 
-The prices are read more than once, so pass cached or materialized rows.
+The prices are read more than once, so pass materialized rows.
 """
 
 from __future__ import annotations
@@ -13,35 +13,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feed.records import reject
 from forecourt.functions.times import moment
 from forecourt.operators.ordered import max_before
+from forecourt.operators.skew import skew_join
+from forecourt.schemas import SERIES
 
 # Where the mark starts when nothing is stored.
 FIRST_MARK = datetime(2023, 1, 1, 12)
 
 
-def with_marks(prices: DataFrame, start: datetime | Column = FIRST_MARK, keys: Sequence[str] = ()) -> DataFrame:
+def with_marks(prices: DataFrame, start: datetime = FIRST_MARK, keys: Sequence[str] = ()) -> DataFrame:
     """Add the mark that each price met as `mark_before`, and whether it `passed`.
 
     One mark serves all prices, unless `keys` gives each group its own.
     """
-    start = moment(start) if isinstance(start, datetime) else start
-    return (
-        max_before(prices, "mark_before", F.col("lastupdated"), keys, ["seq"])
-        .withColumn("mark_before", F.greatest("mark_before", start))
-        .withColumn("passed", F.expr("lastupdated >= mark_before"))
-    )
+    return _compare(_with_latest(prices, keys).withColumn("mark", moment(start)))
 
 
-def reject_stale(decoded: DataFrame, start: datetime | Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Reject decoded prices as `stale`. Flawed ones have no time, so they never move a mark."""
-    return reject(with_marks(decoded, start, keys), "stale", ~F.col("passed"))
+def with_series_marks(prices: DataFrame, marks: DataFrame, default: datetime = FIRST_MARK) -> DataFrame:
+    """`with_marks` per series, each starting from its `mark` in the table, or else from the default."""
+    started = skew_join(_with_latest(prices, SERIES), marks, SERIES, "left", spread_by=["seq"])
+    return _compare(started.withColumn("mark", F.coalesce("mark", moment(default))))
+
+
+def reject_stale(marked: DataFrame) -> DataFrame:
+    """Reject the decoded prices that did not pass as `stale`. Flawed ones have no time, so they move no mark."""
+    return reject(marked, "stale", ~F.col("passed"))
 
 
 def closing_mark(prices: DataFrame, start: datetime) -> DataFrame:
     """One row with the single `mark` as it stands after all the prices."""
     return prices.agg(F.greatest(F.max("lastupdated"), moment(start)).alias("mark"))
+
+
+def _with_latest(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return max_before(prices, "latest", F.col("lastupdated"), keys, ["seq"])
+
+
+def _compare(prices: DataFrame) -> DataFrame:
+    marked = prices.withColumn("mark_before", F.greatest("latest", "mark")).drop("latest", "mark")
+    return marked.withColumn("passed", F.expr("lastupdated >= mark_before"))

@@ -18,7 +18,7 @@ def series_entries(messages: DataFrame) -> DataFrame:
 
 
 def number_entries(entries: DataFrame, name: str) -> DataFrame:
-    """Number cached or materialized entries from 0 within their series."""
+    """Number materialized entries from 0 within their series."""
     return sum_before(entries, name, F.lit(1), SERIES, ["seq"])
 
 

@@ -98,7 +98,7 @@ def gather_same_day(snapshots: DataFrame) -> DataFrame:
 
 
 def to_messages(gathered: DataFrame, after_seq: int) -> DataFrame:
-    """One row per message of cached, gathered snapshots, with `seq` counting on from `after_seq`."""
+    """One row per message of gathered and materialized snapshots, with `seq` counting on from `after_seq`."""
     sizes = gathered.select(*SNAPSHOT_ORDER, F.array_size("messages").alias("_size"))
     offsets = sum_before(sizes, "_offset", F.col("_size"), [], SNAPSHOT_ORDER).select("snapshot_id", "_offset")
     return (

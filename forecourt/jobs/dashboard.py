@@ -7,18 +7,20 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.evaluation import caching
 from forecourt.operators.reshape import spread
 from forecourt.plans import dashboard, maps
 from forecourt.sources.commits import Commit, Outputs, publish
+from forecourt.sources.scratch import materialize_all, scratch_scope
 from forecourt.sources.store import open_store
 
 
 def dashboard_tables(days: DataFrame, series: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
-    """Every table that the dashboard shows, from its two cached summaries. `fuels` narrows the trend chart."""
+    """Every table of the dashboard, from its two summaries. `fuels` narrows the trend chart."""
+    days, series = materialize_all(days, series)
     panels = dashboard.panels(days, today)
     return {
         **panels,
+        "day_figures": days,
         "key_figures": dashboard.key_figures(days, series, today),
         "latest_prices": maps.price_markers(series),
         "daily_by_fuel": lambda: spread(panels["daily"], "price_day", "fueltype", "avg_price", "price_"),
@@ -26,12 +28,11 @@ def dashboard_tables(days: DataFrame, series: DataFrame, today: date, fuels: Seq
     }
 
 
+@scratch_scope()
 def build_dashboard(
     spark: SparkSession, as_of: datetime, store_dir: str, output_dir: str, fuels: Sequence[str] | None = None
 ) -> Commit:
     """Write every dashboard panel for the 30 days before `as_of`, all from one state of the store."""
     store = open_store(spark, store_dir)
-    with caching() as keep:
-        days = keep(dashboard.day_figures(dashboard.period_prices(store, as_of)))
-        series = keep(dashboard.stored_series(store, as_of))
-        return publish(spark, output_dir, dashboard_tables(days, series, as_of.date(), fuels))
+    days, series = dashboard.day_figures(dashboard.period_prices(store, as_of)), dashboard.stored_series(store, as_of)
+    return publish(spark, output_dir, dashboard_tables(days, series, as_of.date(), fuels))

@@ -12,7 +12,6 @@ from forecourt.feed.enrichment import reject_unknown, with_station
 from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, combined_fields, decode_prices, decode_stations, rejected
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
-from forecourt.operators.evaluation import caching
 from forecourt.plans import feed_reports, store_reports
 from forecourt.sources.commits import Commit, CommitFolder, Table, publish
 from forecourt.sources.scratch import materialize, scratch_scope
@@ -31,6 +30,7 @@ UNREADABLE_SNAPSHOTS = Table("unreadable_snapshots", schemas.SNAPSHOTS)
 LOADED_SNAPSHOTS = Table("loaded_snapshots", "snapshot_id bigint")
 
 
+@scratch_scope()
 def append_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> Commit:
     """Append the snapshots that are not loaded yet, uncleaned, to a raw station and a raw price table.
 
@@ -39,16 +39,16 @@ def append_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> Co
     """
     folder = CommitFolder(spark, output_dir)
     new = read_table(spark, input_dir, "snapshots").join(folder.appended(LOADED_SNAPSHOTS), "snapshot_id", "left_anti")
-    with caching() as keep:
-        opened = keep(snapshots.open_verbatim(new))
-        return folder.commit(
-            {
-                RAW_STATIONS: snapshots.raw_stations(opened),
-                RAW_PRICES: snapshots.raw_prices(opened),
-                UNREADABLE_SNAPSHOTS: opened.where("NOT readable").select(*new.columns),
-                LOADED_SNAPSHOTS: opened.select("snapshot_id"),
-            }
-        )
+    opened = snapshots.open_verbatim(new)
+    opened = materialize(opened.withColumn("body", F.when(~F.col("readable"), F.col("body"))))
+    return folder.commit(
+        {
+            RAW_STATIONS: snapshots.raw_stations(opened),
+            RAW_PRICES: snapshots.raw_prices(opened),
+            UNREADABLE_SNAPSHOTS: opened.where("NOT readable").select(*new.columns),
+            LOADED_SNAPSHOTS: opened.select("snapshot_id"),
+        }
+    )
 
 
 def validate_prices(spark: SparkSession, input_dir: str, output_dir: str) -> Commit:
@@ -68,10 +68,10 @@ def account_for_messages(spark: SparkSession, input_dir: str, store_dir: str, ou
     """Count in `outcomes` what the cleaner makes of every raw message, and quarantine those that it drops."""
     store = open_store(spark, store_dir)
     messages = read_table(spark, input_dir, "feed_messages")
-    with caching() as keep:
-        outcomes = keep(feed_reports.message_outcomes(messages, store.stations(), store.latest_update(FIRST_MARK)))
-        outputs = {"outcomes": feed_reports.outcome_counts(outcomes), QUARANTINE: rejected(outcomes)}
-        return publish(spark, output_dir, outputs)
+    start_mark = store.latest_update(FIRST_MARK)
+    outcomes = _for_quarantine(feed_reports.message_outcomes(messages, store.stations(), start_mark))
+    outputs = {"outcomes": feed_reports.outcome_counts(outcomes), QUARANTINE: rejected(outcomes)}
+    return publish(spark, output_dir, outputs)
 
 
 @scratch_scope()
@@ -100,9 +100,13 @@ def trace_stations(spark: SparkSession, input_dir: str, store_dir: str, output_d
     return publish(spark, output_dir, {"station_versions": versions})
 
 
+@scratch_scope()
 def _publish_verdicts(decoded: DataFrame, output_dir: str) -> Commit:
-    with caching() as keep:
-        # Only the quarantine needs payloads, so the others are not cached.
-        decoded = keep(decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload"))))
-        outputs = {"verdicts": decoded.drop("topic", "received_at", "payload"), QUARANTINE: rejected(decoded)}
-        return publish(decoded.sparkSession, output_dir, outputs)
+    decoded = _for_quarantine(decoded)
+    outputs = {"verdicts": decoded.drop("topic", "received_at", "payload"), QUARANTINE: rejected(decoded)}
+    return publish(decoded.sparkSession, output_dir, outputs)
+
+
+def _for_quarantine(judged: DataFrame) -> DataFrame:
+    """Materialize judged messages, keeping the payloads of only the rejected ones."""
+    return materialize(judged.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload"))))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import profile
 from forecourt.operators.correlation import correlation_matrix
-from forecourt.operators.evaluation import caching, union_all
+from forecourt.operators.evaluation import in_parallel, union_all
 from forecourt.plans import history_distribution, history_prices, history_quality, maps
 from forecourt.plans.wide import HISTORY_TABLES, observed_prices, wide_table, with_fuels
 from forecourt.sources.commits import Commit, publish
@@ -21,22 +22,19 @@ from forecourt.sources.tables import read_table
 LOOKUP_TABLES = ("fuels", "companies")
 
 
+@scratch_scope()
 def load_exports(spark: SparkSession, input_dir: str, output_dir: str, lookup_dir: str | None = None) -> Commit:
     """Join the CSV exports into the table `wide`, and list their unreadable lines in `quarantine`.
 
     `input_dir` has a sub-folder of files for each historical table. With `lookup_dir`, the fuels and
     companies come from that folder of Parquet tables instead.
     """
-    tables, unreadable = {}, []
-    with caching() as keep:
-        for name in HISTORY_TABLES:
-            if lookup_dir and name in LOOKUP_TABLES:
-                tables[name] = read_table(spark, lookup_dir, name)
-            else:
-                tables[name], lines = read_export(spark, f"{input_dir}/{name}", name, keep)
-                unreadable.append(lines)
-        wide = wide_table(**tables).drop("company_source")
-        return publish(spark, output_dir, {"wide": wide, "quarantine": union_all(unreadable)})
+    lookups = {name: read_table(spark, lookup_dir, name) for name in LOOKUP_TABLES} if lookup_dir else {}
+    datasets = [name for name in HISTORY_TABLES if name not in lookups]
+    readers = [partial(read_export, spark, f"{input_dir}/{name}", name) for name in datasets]
+    tables, unreadable = zip(*in_parallel(spark, *readers))
+    wide = wide_table(**dict(zip(datasets, tables)), **lookups).drop("company_source")
+    return publish(spark, output_dir, {"wide": wide, "quarantine": union_all(unreadable)})
 
 
 @scratch_scope()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.feed.enrichment import reject_unknown, with_station
 from forecourt.feed.records import QUARANTINE, accepted, decode_prices, decode_stations, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, on_topic
-from forecourt.operators.evaluation import caching
 from forecourt.plans import estimates, store_reports
 from forecourt.plans.price_dynamics import daily_summary
 from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Table, publish
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import PRICES, STATIONS, Store, open_store
 from forecourt.sources.tables import read_table
 
@@ -42,18 +42,21 @@ def check_store(spark: SparkSession, store_dir: str) -> None:
         raise ValueError(f"the store at {store_dir} violates its keys: {found}")
 
 
+@scratch_scope()
 def merge_stations(spark: SparkSession, input_dir: str, store_dir: str) -> Commit:
     """Upsert a batch of clean station messages, and say in `merge_report` what that did to each station."""
     store = Store(spark, store_dir).create()
-    with caching() as keep:
-        decoded = keep(decode_stations(on_topic(read_table(spark, input_dir, "relay_messages"), CLEAN_STATION)))
-        records = accepted(decoded)
-        report = store_reports.station_merge_report(store.stations(), records)
-        return store.folder.commit(
-            {STATIONS: store.station_changes(records), QUARANTINE: rejected(decoded), "merge_report": report}
-        )
+    decoded = materialize(decode_stations(on_topic(read_table(spark, input_dir, "relay_messages"), CLEAN_STATION)))
+    return store.folder.commit(
+        {
+            STATIONS: store.station_changes(accepted(decoded)),
+            QUARANTINE: rejected(decoded),
+            "merge_report": store_reports.station_merge_report(store.stations(), accepted(decoded)),
+        }
+    )
 
 
+@scratch_scope()
 def merge_prices(spark: SparkSession, input_dir: str, store_dir: str, report: bool = True) -> Commit:
     """Upsert a batch of clean price messages, and say in `merge_report` what that did to each key.
 
@@ -61,13 +64,12 @@ def merge_prices(spark: SparkSession, input_dir: str, store_dir: str, report: bo
     """
     store = Store(spark, store_dir).create()
     decoded = decode_prices(on_topic(read_table(spark, input_dir, "relay_messages"), CLEAN_PRICE))
-    with caching() as keep:
-        judged = reject_unknown(with_station(keep(decoded), store.stations().select("code")))
-        changes = keep(store.price_changes(accepted(judged)))
-        outputs = {PRICES: changes, QUARANTINE: rejected(judged)}
-        if report:
-            outputs["merge_report"] = store_reports.price_merge_report(store.prices(), changes)
-        return store.folder.commit(outputs)
+    judged = reject_unknown(with_station(materialize(decoded), store.stations().select("code")))
+    outputs = {PRICES: store.price_changes(accepted(judged)), QUARANTINE: rejected(judged)}
+    if report:
+        outputs[PRICES] = materialize(outputs[PRICES])
+        outputs["merge_report"] = store_reports.price_merge_report(store.prices(), outputs[PRICES])
+    return store.folder.commit(outputs)
 
 
 def refresh_daily_summary(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:

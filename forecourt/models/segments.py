@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
-from forecourt.operators.evaluation import caching
 from forecourt.operators.skew import join_summary
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.scratch import materialize, scratch_scope
@@ -67,8 +66,7 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     # The starting centres are drawn by position, so a fixed layout makes every run draw the same ones.
     laid_out = points.repartition(count // _STATIONS_PER_TASK + 4, "stationcode").sortWithinPartitions("stationcode")
-    with caching() as keep:
-        model = KMeans(k=segments, seed=1, maxIter=300, tol=1e-3).fit(keep(laid_out))
+    model = KMeans(k=segments, seed=1, maxIter=300, tol=1e-3).fit(laid_out)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranks = number_array([sorted(centres).index(centre) + 1 for centre in centres], "int")

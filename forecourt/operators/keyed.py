@@ -6,12 +6,13 @@ An order must tell a key's rows apart, and its first column must not be null.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from forecourt.operators.skew import share_count
+from forecourt.operators.skew import broadcast_share, share_count
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
@@ -35,6 +36,31 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
+def split_contested(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time_key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without shuffling them, into those that the changes may concern and those that they do not.
+
+    Changes mostly fall on a few recent dates, with stragglers all over the past. The keys on the quietest
+    dates of `time_key` are broadcast, as many as the size limit allows. On the other dates that have
+    changes, all rows count as contested.
+    """
+    changed, busy = changes.select(*keys), F.lit(False)
+    share = broadcast_share(changed)
+    if share < 1:
+        if time_key is None:
+            return rows, rows.limit(0)
+        day = F.unix_date(F.to_date(time_key))
+        # One row per date.
+        dates = sorted((size, date) for date, size in changed.groupBy(day).count().collect())
+        totals = list(accumulate(size for size, _ in dates))
+        busy = day.isin([date for (_, date), total in zip(dates, totals) if total > share * totals[-1]])
+    stragglers = changed.where(~busy).distinct().withColumn("_changed", F.lit(True))
+    marked = rows.join(F.broadcast(stragglers), list(keys), "left")
+    contested = busy | F.isnotnull("_changed")
+    return marked.where(contested).select(*rows.columns), marked.where(~contested).select(*rows.columns)
+
+
 def with_unique_ids(rows: DataFrame, name: str, keys: Sequence[str], above: int) -> DataFrame:
     """Give rows with distinct keys distinct ids greater than `above`, leaving few gaps.
 

@@ -5,7 +5,7 @@ group is cut into slices, which are consecutive ranges of the order. The window
 and one summary row per slice carries the state of the earlier slices over. The cuts come from a sketch
 and affect only the balance, never a result.
 
-The input is read up to three times, so pass stored, cached or materialized rows. Keys and the first
+The input is read up to three times, so pass stored or materialized rows. Keys and the first
 order column must not be null, and that column must be a number or a time.
 """
 

@@ -31,10 +31,15 @@ def hot_hashes(sketch: Row, shares: int) -> list[int]:
     return [entry["item"] for entry in sketch["frequent"] if entry["count"] * shares > sketch["row_count"]]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+def broadcast_share(rows: DataFrame) -> float:
+    """The part of the rows that is within `spark.sql.autoBroadcastJoinThreshold`; 1 or more if all are."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return limit / max(estimated_bytes(rows), 1)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows."""
+    return broadcast_share(rows) >= 1
 
 
 def skew_join(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.evaluation import union_all
-from forecourt.operators.keyed import first_per_key, last_per_key
+from forecourt.operators.keyed import first_per_key, last_per_key, split_contested
 from forecourt.plans.dashboard import recent_prices, with_stations
 from forecourt.schemas import COMBINED_COLUMNS, COMBINED_KEY
 from forecourt.sources.scratch import materialize
@@ -17,18 +17,13 @@ from forecourt.sources.store import Store
 
 def history_plus_live(store: Store, live: DataFrame, as_of: datetime) -> DataFrame:
     """The period's stored prices and the live records, one row per key. The last live record wins."""
+    live = materialize(live)
     history = with_stations(recent_prices(store, as_of), store.stations())
-    winners = materialize(last_per_key(live, COMBINED_KEY, ["seq"], records=F.count("*")))
-    # While the live keys are few enough to broadcast, the history streams past them without a shuffle.
-    live_keys = winners.select(*COMBINED_KEY)
-    overridden = history.join(live_keys, COMBINED_KEY, "left_semi").groupBy(*COMBINED_KEY).count()
-    return union_all(
-        [
-            winners.join(overridden, COMBINED_KEY, "left").selectExpr(
-                *COMBINED_COLUMNS, "'live' AS origin", "records + coalesce(count, 0) AS versions"
-            ),
-            history.join(live_keys, COMBINED_KEY, "left_anti").selectExpr("*", "'history' AS origin", "1 AS versions"),
-        ]
+    contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
+    rivals = union_all([live, contested]).withColumn("is_live", F.isnotnull("seq"))
+    winners = last_per_key(rivals, COMBINED_KEY, ["is_live", "seq"], versions=F.count("*"))
+    return union_all([winners, untouched]).selectExpr(
+        *COMBINED_COLUMNS, "IF(is_live, 'live', 'history') AS origin", "coalesce(versions, 1) AS versions"
     )
 
 

@@ -24,7 +24,7 @@ from forecourt.sources.scratch import materialize
 
 def message_outcomes(messages: DataFrame, stations: DataFrame, start_mark: datetime) -> DataFrame:
     """Every message with its `outcome` in the cleaner, and the `reject_reason` of those that it drops."""
-    gated = reject_stale(materialize(decode_prices(on_topic(messages, RAW_PRICE))), start_mark)
+    gated = reject_stale(with_marks(materialize(decode_prices(on_topic(messages, RAW_PRICE))), start_mark))
     judged = [
         reject_unknown(with_station(gated, stations.select("code"))),
         decode_stations(on_topic(messages, RAW_STATION)),

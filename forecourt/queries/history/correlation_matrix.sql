@@ -2,7 +2,8 @@
 WITH numbers AS (
     SELECT
         ['observation_no', 'service_station_no', 'price', 'latitude', 'longitude'] AS names,
-        [observation_no, service_station_no, price, latitude, longitude] AS numbers
+        -- A one-pass correlation of ten-digit ids loses digits unless they are first moved near zero.
+        [observation_no - min(observation_no) OVER (), service_station_no, price, latitude, longitude] AS numbers
     FROM (FROM located UNION ALL BY NAME SELECT NULL AS price)
 ),
 pairs AS (

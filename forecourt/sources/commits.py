@@ -2,13 +2,14 @@
 
 A commit is one sub-folder, `<number>-<label>/<table>/`, holding everything that one run or one
 micro-batch wrote. It is written under a hidden name and then renamed, so its tables appear together
-or not at all, and a failed or repeated write harms nothing. No file is ever changed or removed.
+or not at all, and a failed or repeated write harms nothing. No commit is ever changed or removed.
 
 A folder takes one writer at a time, and needs the atomic rename that Spark's checkpoints need too.
 """
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.evaluation import empty_table, in_parallel
+from forecourt.operators.keyed import split_contested
 from forecourt.sources import files
 
 _COMMIT_NAME = "[0-9]" * 9 + "-*"
 _COMMIT_NO = "commit_no"
+# Starts the label of a commit of full copies, and sorts it behind the commit whose number it takes.
+_COPY_LABEL = "~"
 
 
 def newest(column: str) -> Column:
@@ -51,8 +55,8 @@ class Table:
 class KeyedTable:
     """A table with one row per key, to which each commit adds only the rows that changed.
 
-    A column without an entry in `rules` takes its newest value. `partition_by` and `sort_by` lay
-    out the full copies that loading and compaction write.
+    A column without an entry in `rules` takes its newest value. The full copies that loading and
+    compaction write are laid out by `partition_by`, and sorted by the key that is a time, if any.
     """
 
     name: str
@@ -60,7 +64,7 @@ class KeyedTable:
     keys: Sequence[str]
     rules: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
+    time_key: str | None = None
 
     @property
     def changes(self) -> Table:
@@ -159,10 +163,10 @@ class CommitFolder:
         meantime still applies on top of them.
         """
         tables = {
-            table.full_copy: rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
+            table.full_copy: rows.sortWithinPartitions(*table.partition_by, table.time_key) if table.time_key else rows
             for table, rows in contents.items()
         }
-        return self._write(self.last_number, f"~{len(self.commits):09d}", tables)
+        return self._write(self.last_number, f"{_COPY_LABEL}{time.time_ns()}", tables)
 
     def compact(self, *tables: KeyedTable) -> Commit:
         """Fold the changes of keyed tables into full copies, which makes reading them cheaper."""
@@ -180,19 +184,24 @@ class CommitFolder:
 
     def merged(self, table: KeyedTable) -> DataFrame:
         """A keyed table as it stands: its newest full copy with the later changes applied."""
-        copies = self.holding(table.full_copy)
-        covered = copies[-1].number if copies else -1
-        later = [commit for commit in self.holding(table.changes) if commit.number > covered]
+        copy, later = self._parts(table)
         if not later:
-            return copies[-1].read(table.full_copy) if copies else empty_table(self.spark, table.schema)
+            return copy
         changes = self._read(table.changes, later)
-        if not copies:
+        if not self.holding(table.full_copy):
             return _fold(table, changes) if len(later) > 1 else changes.drop(_COMMIT_NO)
-        # Only the changed keys are grouped; the bulk of the copy streams past the two joins.
-        copy, keys = copies[-1].read(table.full_copy), list(table.keys)
-        changed = copy.join(changes, keys, "left_semi").withColumn(_COMMIT_NO, F.lit(covered))
-        folded = _fold(table, changes.unionByName(changed))
-        return folded.unionByName(copy.join(changes, keys, "left_anti"))
+        contested, untouched = split_contested(copy, changes, table.keys, table.time_key)
+        return _fold(table, changes.unionByName(contested.withColumn(_COMMIT_NO, F.lit(0)))).unionByName(untouched)
+
+    def versions(self, table: KeyedTable) -> DataFrame:
+        """A keyed table's rows before merging, which is cheaper where a repeated key does no harm."""
+        copy, later = self._parts(table)
+        return copy.unionByName(self._read(table.changes, later).drop(_COMMIT_NO)) if later else copy
+
+    def _parts(self, table: KeyedTable) -> tuple[DataFrame, list[Commit]]:
+        copies, changes = self.holding(table.full_copy), self.holding(table.changes)
+        covered = copies[-1].number if copies else -1
+        return self.latest(table.full_copy), [commit for commit in changes if commit.number > covered]
 
     def _read(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
         if commits:
@@ -205,7 +214,14 @@ class CommitFolder:
     def _write(self, number: int, label: str, tables: Mapping[Table, Content]) -> Commit:
         staging = f"{self.path}/_staging-{uuid4().hex}"
         saves = [partial(_save, content, table, staging) for table, content in tables.items()]
-        schemas = {table.name: schema for table, schema in zip(tables, in_parallel(self.spark, *saves))}
+        try:
+            schemas = {table.name: schema for table, schema in zip(tables, in_parallel(self.spark, *saves))}
+            taken = files.find(self.spark, self.path, f"{number:09d}-[^{_COPY_LABEL}]*")
+            if taken and not label.startswith(_COPY_LABEL):
+                raise FileExistsError(f"another writer has committed {taken[0]} to {self.path}")
+        except Exception:
+            files.remove_own(self.spark, staging)
+            raise
         commit = Commit(self.spark, self.path, f"{number:09d}-{label}", schemas)
         files.rename(self.spark, staging, commit.path)
         self.commits.append(commit)

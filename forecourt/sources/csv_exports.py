@@ -8,20 +8,20 @@ from pyspark.sql.types import DoubleType, IntegralType, StructType
 
 from forecourt import schemas
 from forecourt.functions.numbers import parse_decimal, parse_integer
-from forecourt.operators.evaluation import Keep
+from forecourt.sources.scratch import materialize
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken_line"}
 
 
-def read_export(spark: SparkSession, path: str, dataset: str, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def read_export(spark: SparkSession, path: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     """The typed rows of one dataset's files, and its unreadable lines with their file and reason."""
     fields = StructType.fromDDL(schemas.TABLES[dataset]).fields
     names = [field.name for field in fields]
     text_schema = ", ".join(f"{name} string" for name in [*names, "_broken_line"])
     texts = spark.read.csv(path, text_schema, recursiveFileLookup=True, **_DIALECT)
-    # Keeping the lines also makes the parser read every column, without which it counts no fields.
-    lines = keep(texts.select("*", "_metadata.file_path"))
+    # Writing the lines out also makes the parser read every column, without which it counts no fields.
+    lines = materialize(texts.select("*", "_metadata.file_path"))
 
     numbers = {}
     for field in fields:

@@ -1,4 +1,4 @@
-"""Listing and renaming on whatever file system Spark is set up to reach."""
+"""Listing, renaming and removing on whatever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
@@ -15,13 +15,13 @@ def escape_glob(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, target = resolve(spark, path)
+    file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a wildcard pattern, relative to it and sorted."""
-    file_system, target = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, target = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     matches = file_system.globStatus(target)
     if not matches:
         return []
@@ -34,15 +34,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
-    file_system, source_path = resolve(spark, source)
-    _, target_path = resolve(spark, target)
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
     if file_system.exists(target_path):
         raise FileExistsError(target)
     if not file_system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds the path, and the path as that file system takes it."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run has made under a name of its own choosing."""
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -6,10 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.evaluation import in_parallel
 from forecourt.sources import files
 
 _made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_folders", default=None)
@@ -33,6 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables side by side."""
+    return in_parallel(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, or the decorated function, when it ends."""
@@ -43,8 +50,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made.reset(token)
         for spark, path in made:
-            file_system, folder = files.resolve(spark, path)
-            file_system.delete(folder, True)
+            files.remove_own(spark, path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -24,7 +24,7 @@ PRICES = KeyedTable(
     keys=[*PRICE_KEY, "price_month"],
     rules={"price_id": oldest, "writes": F.sum},
     partition_by=["price_month"],
-    sort_by=["lastupdated"],
+    time_key="lastupdated",
 )
 
 
@@ -72,14 +72,14 @@ class Store:
 
     def latest_update(self, default: datetime) -> datetime:
         """The time of the newest price, or the default if there is none."""
-        return self.prices().agg(F.max("lastupdated")).first()[0] or default
+        return self._price_versions().agg(F.max("lastupdated")).first()[0] or default
 
     def last_price_id(self) -> int:
         """A number that no price id exceeds. After the first call, only newer commits are read."""
         through = self.folder.last_number
         if through != self._ids_seen_through:
-            first_call = self._ids_seen_through is None
-            rows = self.prices() if first_call else self.folder.appended(PRICES.changes, self._ids_seen_through)
+            seen = self._ids_seen_through
+            rows = self._price_versions() if seen is None else self.folder.appended(PRICES.changes, after=seen)
             self._last_id = max(self._last_id, rows.agg(F.max("price_id")).first()[0] or 0)
             self._ids_seen_through = through
         return self._last_id
@@ -106,6 +106,9 @@ class Store:
         latest = last_per_key(prices.select("seq", *PRICE_COLUMNS), PRICE_KEY, ["seq"], writes=F.count("*"))
         return _with_month(with_unique_ids(latest.drop("seq"), "price_id", PRICE_KEY, self.last_price_id()))
 
+    def _price_versions(self) -> DataFrame:
+        return self.folder.versions(PRICES) if self.folder.commits else self.prices()
+
     def _plain(self, name: str) -> DataFrame | None:
         if self.folder.commits or not files.exists(self.spark, table_path(self.path, name)):
             return None

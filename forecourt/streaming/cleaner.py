@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.feed import topics
 from forecourt.feed.archive import decode_topics
 from forecourt.feed.enrichment import reject_unknown, with_station
-from forecourt.feed.gate import FIRST_MARK, closing_mark, reject_stale
+from forecourt.feed.gate import closing_mark, reject_stale, with_marks, with_series_marks
 from forecourt.feed.records import (
     COMBINED_LOG,
     QUARANTINE,
@@ -20,11 +20,10 @@ from forecourt.feed.records import (
     rejected,
 )
 from forecourt.feed.topics import TOPICS, by_sink, on_topic, republish
-from forecourt.functions.times import moment
 from forecourt.operators.evaluation import union_all
-from forecourt.operators.skew import skew_join
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import open_store
 from forecourt.streaming.audit import AUDIT
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
@@ -52,8 +51,8 @@ def start_cleaner(
     def process(batch: Batch) -> Outputs:
         store.folder.refresh()
         mark = opening_mark(batch, store)
-        stations, decoded = decode_topics(batch.rows, batch.keep)
-        prices = batch.keep(reject_unknown(with_station(reject_stale(decoded, mark), store.stations())))
+        stations, decoded = decode_topics(batch.rows)
+        prices = materialize(reject_unknown(with_station(reject_stale(with_marks(decoded, mark)), store.stations())))
         messages = [
             republish(accepted(stations), topics.CLEAN_STATION),
             republish(prices.where("passed"), topics.CLEAN_PRICE),
@@ -80,10 +79,9 @@ def start_series_gate(
         folder.replace({SERIES_MARKS: stored.groupBy(*SERIES).agg(F.max("lastupdated").alias("mark"))})
 
     def process(batch: Batch) -> Outputs:
-        decoded = batch.keep(decode_prices(batch.rows))
+        decoded = materialize(decode_prices(batch.rows))
         valid = decoded.where(F.isnull("reject_reason"))
-        started = batch.keep(skew_join(valid, folder.merged(SERIES_MARKS), SERIES, "left", spread_by=["seq"]))
-        gated = batch.keep(reject_stale(started, F.coalesce("mark", moment(FIRST_MARK)), SERIES))
+        gated = materialize(reject_stale(with_series_marks(valid, folder.merged(SERIES_MARKS))))
         return {
             TOPICS: by_sink(republish(accepted(gated), topics.CLEAN_PRICE)),
             QUARANTINE: rejected(decoded, gated),

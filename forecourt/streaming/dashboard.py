@@ -13,11 +13,12 @@ from forecourt.feed.archive import valid_combined
 from forecourt.feed.topics import CLEAN_COMBINED, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.dashboard import dashboard_tables
-from forecourt.operators.evaluation import Keep, caching, union_all
-from forecourt.operators.keyed import last_per_key
+from forecourt.operators.evaluation import union_all
+from forecourt.operators.keyed import last_per_key, split_contested
 from forecourt.plans import dashboard
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
 
@@ -30,7 +31,7 @@ LIVE_PRICES = KeyedTable(
     "seq bigint",
     keys=COMBINED_KEY,
     rules=dict.fromkeys(_LIVE_VALUES, lambda column: F.max_by(column, "seq")),
-    sort_by=["lastupdated"],
+    time_key="lastupdated",
 )
 
 
@@ -72,7 +73,7 @@ class LiveDashboard:
     def refresh(self, batch: Batch) -> Outputs | None:
         """The next edition together with the batch's records, or None if the batch has no valid record."""
         records = valid_combined(batch.rows).select(*COMBINED_KEY, *_LIVE_VALUES)
-        arrived = batch.keep(last_per_key(records, COMBINED_KEY, ["seq"]))
+        arrived = materialize(last_per_key(records, COMBINED_KEY, ["seq"]))
         touched = arrived.agg(F.collect_set(F.to_date("lastupdated"))).first()[0]
         if not touched:
             return None
@@ -87,28 +88,29 @@ class LiveDashboard:
         )
         days = _day_figures(self._in_period(history), self._in_period(last_per_key(live, COMBINED_KEY, ["seq"])))
         series = self.folder.latest("latest_prices").drop("color", "popup")
-        edition = self._edition(untouched.unionByName(days), series, self._in_period(arrived), batch.keep)
+        edition = self._edition(untouched.unionByName(days), series, self._in_period(arrived))
         return {LIVE_PRICES: arrived, **edition}
 
+    @scratch_scope()
     def _rebuild(self) -> None:
         """Write an edition from the store as it is now, and the live records received so far."""
         self._as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
         live = self._in_period(self.folder.merged(LIVE_PRICES))
         days = _day_figures(dashboard.period_prices(self._store, self._as_of), live)
-        with caching() as keep:
-            self.folder.commit(self._edition(days, dashboard.stored_series(self._store, self._as_of), live, keep))
+        self.folder.commit(self._edition(days, dashboard.stored_series(self._store, self._as_of), live))
 
     def _in_period(self, prices: DataFrame) -> DataFrame:
         return prices.where(F.col("lastupdated") > moment(dashboard.period_start(self._as_of)))
 
-    def _edition(self, days: DataFrame, series: DataFrame, news: DataFrame, keep: Keep) -> Outputs:
+    def _edition(self, days: DataFrame, series: DataFrame, news: DataFrame) -> Outputs:
         today = self._as_of.date()
-        days, series = keep(days), keep(dashboard.merge_series(series, dashboard.series_figures(news, today)))
-        return {"day_figures": days, **dashboard_tables(days, series, today, self._fuels)}
+        merged = dashboard.merge_series(series, dashboard.series_figures(news, today))
+        return dashboard_tables(days, merged, today, self._fuels)
 
 
 def _day_figures(history: DataFrame, live: DataFrame) -> DataFrame:
-    return dashboard.day_figures(union_all([history.join(live, COMBINED_KEY, "left_anti"), live]))
+    contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
+    return dashboard.day_figures(union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live]))
 
 
 def _among(day: Column, days: Sequence[date]) -> Column:

@@ -14,6 +14,7 @@ from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, TOPICS
 from forecourt.operators.keyed import first_per_key, last_per_key
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
+from forecourt.sources.scratch import materialize, materialize_all
 from forecourt.sources.store import open_store
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
 
@@ -36,10 +37,10 @@ def start_enricher(
     folder = _with_stored_stations(spark, store_dir, output_dir)
 
     def process(batch: Batch) -> Outputs:
-        stations, prices = decode_topics(batch.rows, batch.keep)
+        stations, prices = decode_topics(batch.rows)
         valid = prices.where(F.isnull("reject_reason"))
         enriched = with_current_station(valid, accepted(stations), folder.merged(KNOWN_STATIONS))
-        judged = batch.keep(reject_unknown(enriched))
+        judged = materialize(reject_unknown(enriched))
         return {
             TOPICS: by_sink(republish(accepted(judged), CLEAN_COMBINED, combined_payload())),
             ENRICHED: accepted(judged).select("seq", *COMBINED_COLUMNS, "station_seq"),
@@ -58,14 +59,15 @@ def start_orphan_release(
     folder = _with_stored_stations(spark, store_dir, output_dir)
 
     def process(batch: Batch) -> Outputs:
-        stations, prices = decode_topics(batch.rows, batch.keep)
+        stations, prices = decode_topics(batch.rows)
         known = folder.merged(KNOWN_STATIONS).select("code")
         early = with_known_code(accepted(prices), accepted(stations), known).where(F.isnull("code"))
-        held = batch.keep(early.select("seq", "received_at", *PRICE_COLUMNS))
         # A station is new only once, so each of its held prices is released only once.
         first = first_per_key(_announcements(stations), ["code"], ["station_seq"])
-        newcomers = batch.keep(first.join(known, "code", "left_anti"))
-        released = batch.keep(with_station(held.unionByName(folder.appended(HELD)), newcomers, "inner"))
+        held, newcomers = materialize_all(
+            early.select("seq", "received_at", *PRICE_COLUMNS), first.join(known, "code", "left_anti")
+        )
+        released = materialize(with_station(held.unionByName(folder.appended(HELD)), newcomers, "inner"))
         return {
             TOPICS: by_sink(republish(released, CLEAN_COMBINED, combined_payload())),
             HELD: held,

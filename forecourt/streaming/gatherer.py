@@ -9,6 +9,7 @@ from forecourt import schemas
 from forecourt.feed import snapshots
 from forecourt.feed.topics import TOPICS, by_sink
 from forecourt.sources.commits import CommitFolder, Outputs, Table
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.runner import Batch, Intake, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position
 
@@ -27,7 +28,7 @@ def start_gatherer(
     folder = CommitFolder(spark, output_dir)
 
     def process(batch: Batch) -> Outputs:
-        gathered, after_seq = batch.keep(snapshots.gather(batch.rows)), position(folder)
+        gathered, after_seq = materialize(snapshots.gather(batch.rows)), position(folder)
         return {
             GATHERED: by_sink(snapshots.to_messages(gathered, after_seq)),
             POSITION: snapshots.last_seq(gathered, after_seq),

@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.feed import snapshots
 from forecourt.feed.archive import decode_topics
 from forecourt.feed.enrichment import reject_unknown, with_current_station, with_known_code
-from forecourt.feed.gate import closing_mark, reject_stale
+from forecourt.feed.gate import closing_mark, reject_stale, with_marks
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, accepted, combined_fields, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import moment
 from forecourt.sources.commits import Outputs, Table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import PRICES, STATIONS, Store
 from forecourt.streaming.gatherer import SNAPSHOT_QUARANTINE
 from forecourt.streaming.runner import Batch, Intake, message_stream, snapshot_stream, start_batches
@@ -36,8 +37,8 @@ def start_ingester(
     store = Store(spark, store_dir).create()
 
     def process(batch: Batch) -> Outputs:
-        stations, prices = decode_topics(batch.rows, batch.keep, CLEAN_STATION, CLEAN_PRICE)
-        judged = batch.keep(reject_unknown(with_known_code(prices, accepted(stations), store.stations())))
+        stations, prices = decode_topics(batch.rows, CLEAN_STATION, CLEAN_PRICE)
+        judged = materialize(reject_unknown(with_known_code(prices, accepted(stations), store.stations())))
         return _upserts(store, stations, judged)
 
     stream = on_topic(message_stream(spark, input_dir, intake), CLEAN_STATION, CLEAN_PRICE)
@@ -62,9 +63,9 @@ def start_feed_to_store(
 
     def process(batch: Batch) -> Outputs:
         mark = opening_mark(batch, store)
-        stations, prices = decode_topics(batch.rows, batch.keep)
-        located = with_known_code(reject_stale(prices, mark), accepted(stations), store.stations())
-        judged = batch.keep(reject_unknown(located))
+        stations, prices = decode_topics(batch.rows)
+        located = with_known_code(reject_stale(with_marks(prices, mark)), accepted(stations), store.stations())
+        judged = materialize(reject_unknown(located))
         receipts = judged.dropna(subset="lastupdated").selectExpr(
             "seq", "stationcode", "lastupdated", "coalesce(reject_reason, 'stored') AS outcome"
         )
@@ -86,12 +87,12 @@ def start_snapshots_to_store(
 
     def process(batch: Batch) -> Outputs:
         mark, after_seq = opening_mark(batch, store), position(store.folder)
-        gathered = batch.keep(snapshots.gather(batch.rows))
+        gathered = materialize(snapshots.gather(batch.rows))
         messages = snapshots.to_messages(gathered, after_seq).select("seq", "topic", "payload")
-        stations, prices = decode_topics(messages, batch.keep)
-        gated = batch.keep(reject_stale(prices, mark))
+        stations, prices = decode_topics(messages)
+        gated = materialize(reject_stale(with_marks(prices, mark)))
         enriched = with_current_station(gated.where("passed"), accepted(stations), store.stations())
-        fresh = batch.keep(reject_unknown(enriched))
+        fresh = materialize(reject_unknown(enriched))
         return {
             **_upserts(store, stations, fresh),
             QUARANTINE: rejected(stations, gated, fresh),

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
 from forecourt.feed.snapshots import from_documents
-from forecourt.operators.evaluation import Keep, caching, use_all_cores
+from forecourt.operators.evaluation import use_all_cores
 from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Outputs
 from forecourt.sources.scratch import scratch_scope
 
@@ -44,7 +44,6 @@ class Batch:
     """One micro-batch. `previous` is what this stream committed for the batch before it, if anything."""
 
     rows: DataFrame
-    keep: Keep
     previous: Commit | None
 
 
@@ -104,8 +103,8 @@ def _start(
             # Spark's own state still has to be brought past the replayed batch.
             rows.write.save(format="noop", mode="append")
             return
-        with scratch_scope(), caching() as keep:
-            outputs = outputs_of(Batch(rows, keep, folder.find(f"{stream_id}-{batch_id - 1}")))
+        with scratch_scope():
+            outputs = outputs_of(Batch(rows, folder.find(f"{stream_id}-{batch_id - 1}")))
             if not outputs:
                 return
             commit = folder.commit(outputs, f"{stream_id}-{batch_id}")

@@ -15,6 +15,7 @@ from forecourt.feed.topics import RAW_PRICE, by_sink, on_topic
 from forecourt.operators.skew import skew_join
 from forecourt.schemas import SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table, oldest
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.gatherer import GATHERED
 from forecourt.streaming.runner import Batch, Intake, message_stream, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position
@@ -51,8 +52,8 @@ def start_same_day_series(
     folder = CommitFolder(spark, output_dir)
 
     def process(batch: Batch) -> Outputs:
-        gathered, after_seq = batch.keep(snapshots.gather_same_day(batch.rows)), position(folder)
-        messages = batch.keep(snapshots.to_messages(gathered, after_seq))
+        gathered, after_seq = materialize(snapshots.gather_same_day(batch.rows)), position(folder)
+        messages = materialize(snapshots.to_messages(gathered, after_seq))
         return {
             GATHERED: by_sink(messages),
             POSITION: snapshots.last_seq(gathered, after_seq),
@@ -64,7 +65,7 @@ def start_same_day_series(
 
 
 def _extend_series(batch: Batch, messages: DataFrame, folder: CommitFolder) -> Outputs:
-    points = batch.keep(series_entries(messages).dropna(subset="lastupdated"))
+    points = materialize(series_entries(messages).dropna(subset="lastupdated"))
     lengths = folder.merged(SERIES_ENDS).select(*SERIES, "points")
     numbered = skew_join(number_entries(points, "place"), lengths, SERIES, "left", spread_by=["seq"])
     point_no = F.expr("coalesce(points, 0) + place AS point_no")

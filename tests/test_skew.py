@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import first_per_key, last_per_key, top_per_key, with_unique_ids
+from forecourt.operators.evaluation import estimated_bytes
+from forecourt.operators.keyed import first_per_key, last_per_key, split_contested, top_per_key, with_unique_ids
 from forecourt.operators.ordered import last_before, max_before, number_rows, sum_before
 from forecourt.operators.skew import skew_join
 from tests.builders import table
@@ -94,6 +96,19 @@ def test_one_row_per_key_keeps_its_nulls(spark):
     assert rows_of(first_per_key(rows, ["key"], ["seq"])) == [("a", 1, 5), ("b", 1, 1)]
 
 
+@pytest.mark.parametrize("room, contested_rows", [(2.0, 42), (0.25, 102), (0.0, 300)])
+def test_only_busy_dates_and_stragglers_are_contested(spark, no_broadcast, room, contested_rows):
+    def times(day, count):
+        return [(datetime(2024, 3, day) + timedelta(minutes=minute),) for minute in range(count)]
+
+    stored, changed = [row for day in range(1, 6) for row in times(day, 100)], times(1, 1) + times(2, 1) + times(5, 40)
+    rows, changes = (table(spark, part, "time timestamp_ntz") for part in (stored, changed + changed[:1]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", int(room * estimated_bytes(changes)))
+    contested, untouched = map(rows_of, split_contested(rows, changes, ["time"], "time"))
+    assert_same_rows(contested + untouched, stored)
+    assert set(changed) <= set(contested) and len(contested) == contested_rows
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, events):
     top = top_per_key(table(spark, events, EVENTS), ["key"], ["seq"], 2)
     assert "row_number(), 2, Partial" in top._jdf.queryExecution().executedPlan().toString()

@@ -67,7 +67,14 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, folder):
 
     with pytest.raises(OSError, match="made-up"):
         folder.commit({NOTES: table(spark, [("a", "lost")], NOTES.schema), "other": failing})
-    assert CommitFolder(spark, folder.path).commits == []
+    assert files.find(spark, folder.path, "*") == []
+
+
+def test_a_second_writer_is_refused(spark, folder):
+    notes = {NOTES: table(spark, [("a", "first")], NOTES.schema)}
+    publish(spark, folder.path, notes)
+    with pytest.raises(FileExistsError, match="another writer"):
+        folder.commit(notes)
 
 
 def test_keyed_tables_merge_by_their_rules_around_a_concurrent_compaction(spark, folder):

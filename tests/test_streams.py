@@ -16,7 +16,6 @@ from forecourt import schemas
 from forecourt.feed.archive import valid_combined
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE
 from forecourt.feed.topics import CLEAN_COMBINED, TOPICS, topic_path
-from forecourt.operators.evaluation import caching
 from forecourt.queries import streams
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
@@ -214,6 +213,5 @@ def test_the_dashboard_moves_its_period_when_the_date_changes(spark, tmp_path):
 
     now.append(at("00:01", day=3))
     news = message_table(spark, combined("00:00", 170.0, "03/03/2024"), prefix="clean", kind="combined")
-    with caching() as keep:
-        figures = board.folder.commit(board.refresh(Batch(news, keep, None))).read("key_figures")
+    figures = board.folder.commit(board.refresh(Batch(news, None))).read("key_figures")
     assert rows_of(figures, "span", "avg_price") == [("period", 170.0), ("today", 170.0)]
