@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import steady
 
-def money(amount: Column) -> Column:
-    """The amount with two decimals, halves going up; null stays null.
 
-    Cutting to six decimals first keeps the label of a mean from depending on the order of summation.
-    """
-    return F.when(amount.isNotNull(), F.format_string("%.2f", F.round(F.round(amount, 6), 2)))
+def money(amount: Column) -> Column:
+    """The amount with two decimals, halves going up; null stays null."""
+    return F.when(amount.isNotNull(), F.format_string("%.2f", F.round(steady(amount), 2)))
 
 
 def label(*parts: str | Column) -> Column:

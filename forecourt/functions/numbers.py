@@ -28,6 +28,12 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(data_type))
 
 
+def steady(mean: Column) -> Column:
+    """The mean to six decimals, halves going up, whatever order it was summed in."""
+    # The first step puts a mean that the last bits have moved off an exact half back onto it.
+    return F.round(F.round(mean, 10), 6)
+
+
 def number_array(values: Sequence[float], data_type: str = "double") -> Column:
     """A constant array, handed to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")

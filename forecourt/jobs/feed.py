@@ -31,14 +31,19 @@ LOADED_SNAPSHOTS = Table("loaded_snapshots", "snapshot_id bigint")
 
 
 @scratch_scope()
-def append_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> Commit:
+def append_snapshots(spark: SparkSession, input_dir: str, output_dir: str, documents: bool = False) -> Commit:
     """Append the snapshots that are not loaded yet, uncleaned, to a raw station and a raw price table.
 
+    `input_dir` is a folder of tables, or with `documents` a folder that holds one file per snapshot.
     Both tables and the list of loaded snapshots grow in one commit, so a run that stops between them
     leaves no trace, and the next one loads its snapshots whole.
     """
     folder = CommitFolder(spark, output_dir)
-    new = read_table(spark, input_dir, "snapshots").join(folder.appended(LOADED_SNAPSHOTS), "snapshot_id", "left_anti")
+    if documents:
+        landed = snapshots.from_documents(spark.read.text(input_dir, wholetext=True, recursiveFileLookup=True))
+    else:
+        landed = read_table(spark, input_dir, "snapshots")
+    new = landed.join(folder.appended(LOADED_SNAPSHOTS), "snapshot_id", "left_anti")
     opened = snapshots.open_verbatim(new)
     opened = materialize(opened.withColumn("body", F.when(~F.col("readable"), F.col("body"))))
     return folder.commit(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
@@ -22,6 +22,8 @@ from forecourt.sources.scratch import materialize
 
 _RESULT = "suburb string, price_count bigint, avg_price double, adjusted_price double"
 _TOLERANCE = 1e-10
+# The sum of the term effects over a suburb's rows.
+_EXPLAINED = "aggregate(terms, 0D, (so_far, entry) -> so_far + entry.uses * effects[entry.term])"
 
 
 def adjusted_prices(rows: DataFrame) -> DataFrame:
@@ -43,9 +45,11 @@ def adjusted_prices(rows: DataFrame) -> DataFrame:
     suburbs = materialize(_suburb_profiles(cells, rows.sparkSession.createDataFrame(numbered), overall))
 
     constant, effects = _fit_terms(suburbs, fuel_term, date_term, counts, totals - counts * overall)
-    effect = (F.col("excess") - F.col("n") * constant - _explained(effects)) / (F.col("n") + 1)
-    return suburbs.withColumn("adjusted_price", effect + overall).selectExpr(
-        "suburb", "n AS price_count", "total / n AS avg_price", "adjusted_price"
+    return suburbs.withColumn("effects", number_array(effects.tolist())).selectExpr(
+        "suburb",
+        "n AS price_count",
+        "total / n AS avg_price",
+        f"{overall}D + (excess - n * {constant}D - {_EXPLAINED}) / (n + 1) AS adjusted_price",
     )
 
 
@@ -67,12 +71,6 @@ def _suburb_profiles(cells: DataFrame, terms: DataFrame, overall: float) -> Data
     )
 
 
-def _explained(effects: np.ndarray) -> Column:
-    """The sum of the term effects over a suburb's rows."""
-    table = number_array(effects.tolist())
-    return F.aggregate("terms", F.lit(0.0), lambda total, use: total + use["uses"] * F.get(table, use["term"]))
-
-
 def _fit_terms(
     suburbs: DataFrame, fuel_term: np.ndarray, date_term: np.ndarray, counts: np.ndarray, excess: np.ndarray
 ) -> tuple[float, np.ndarray]:
@@ -83,24 +81,30 @@ def _fit_terms(
     def over_pairs(values: np.ndarray) -> np.ndarray:
         return np.bincount(fuel_term, values, size) + np.bincount(date_term, values, size)
 
-    def over_suburbs(value: Column) -> np.ndarray:
-        weighted = suburbs.select((value / (F.col("n") + 1)).alias("weight"), "terms")
-        sums = weighted.select("weight", F.inline("terms")).groupBy("term").agg(F.expr("sum(weight * uses)")).toArrow()
+    def over_suburbs(value: str, effects: np.ndarray = np.zeros(0)) -> np.ndarray:
+        sums = (
+            suburbs.withColumn("effects", number_array(effects.tolist()))
+            .selectExpr(f"{value} / (n + 1) AS weight", "terms")
+            .selectExpr("weight", "inline(terms)")
+            .groupBy("term")
+            .agg(F.expr("sum(weight * uses)"))
+            .toArrow()
+        )
         return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
     pivot, shift = suburbs.selectExpr("sum(n / (n + 1))", "sum(excess / (n + 1))").first()
-    coupling = over_suburbs(F.lit(1.0))
+    coupling = over_suburbs("1")
 
     def apply_system(effects: np.ndarray) -> np.ndarray:
         direct = over_pairs(counts * (effects[fuel_term] + effects[date_term])) + effects
-        return direct - over_suburbs(_explained(effects)) - coupling * (coupling @ effects) / pivot
+        return direct - over_suburbs(_EXPLAINED, effects) - coupling * (coupling @ effects) / pivot
 
     def precondition(residual: np.ndarray) -> np.ndarray:
         # As the constant is free, the best fuel effects sum to zero, and so do the date effects.
         step = residual / (over_pairs(counts) + 1)
         return step - np.where(is_fuel, step[is_fuel].mean(), step[~is_fuel].mean())
 
-    target = over_pairs(excess) - over_suburbs(F.col("excess")) - coupling * shift / pivot
+    target = over_pairs(excess) - over_suburbs("excess") - coupling * shift / pivot
     effects = _conjugate_gradients(apply_system, precondition, target)
     return float((shift - coupling @ effects) / pivot), effects
 

@@ -19,7 +19,7 @@ def chain_clusters(sites: DataFrame, radius_km: float, crowd: int = CROWD) -> Da
     All sites of a tight cell are linked anyway, so the graph is built between cells. A cell has a
     bounded number of neighbours, however many sites it holds.
     """
-    cells = sites.select("position", sphere.tight_cell(F.col("position"), sphere.chord(radius_km)).alias("node"))
+    cells = sites.select("position", sphere.tight_cell("position", sphere.chord(radius_km)).alias("node"))
     near = neighbourhoods(cells, radius_km, crowd=crowd)
     links = near.pairs.selectExpr("node AS a", "other.node AS b")
     if near.reach is not None:
@@ -38,12 +38,11 @@ def spaced_centres(sites: DataFrame, radius_km: float) -> DataFrame:
     around them become centres and cover their surroundings. Ranks are hashes of the positions, so few
     passes are needed and the choice does not depend on the order of the input (Luby, 1986).
     """
-    position = F.col("position")
-    cell = sphere.tight_cell(position, sphere.chord(radius_km))
+    cell = sphere.tight_cell("position", sphere.chord(radius_km))
+    rank, rival_rank = (F.expr(f"struct(xxhash64({name}) AS hash, {name} AS tie)") for name in ("position", "landmark"))
     uncovered, centres = sites.select("position"), []
     while not centres or not uncovered.isEmpty():
-        rank, rival_rank = (F.struct(F.xxhash64(name), F.col(name).alias("at")) for name in ("position", "landmark"))
-        nominees = uncovered.groupBy(cell).agg(F.min_by(position, rank).alias("position")).select("position")
+        nominees = uncovered.groupBy(cell).agg(F.min_by("position", rank).alias("position")).select("position")
         winners = materialize(
             near_sparse(nominees, nominees.toDF("landmark"), radius_km)
             .groupBy("position")

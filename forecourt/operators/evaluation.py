@@ -37,7 +37,7 @@ def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     for each mention. It cannot do that to the output of a generator.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    values = F.named_struct(*[part for name, value in columns.items() for part in (F.lit(name), value)])
     return rows.select("*", F.inline(F.array(values)))
 
 

@@ -5,7 +5,7 @@ An order must tell a key's rows apart, and its first column must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +19,12 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's last row in the order, with any further aggregates over all the key's rows."""
-    return _pick(rows, keys, order, F.max, F.max_by, figures)
+    return _pick(rows, keys, order, "max", figures)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **figures: Column) -> DataFrame:
     """Each key's first row in the order, with any further aggregates over all the key's rows."""
-    return _pick(rows, keys, order, F.min, F.min_by, figures)
+    return _pick(rows, keys, order, "min", figures)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -74,18 +74,13 @@ def with_unique_ids(rows: DataFrame, name: str, keys: Sequence[str], above: int)
 
 
 def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[[Column | str], Column],
-    extreme_by: Callable[[str, str], Column],
-    figures: dict[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str, figures: Mapping[str, Column]
 ) -> DataFrame:
     values = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
     if len(order) == 1 and all(isinstance(rows.schema[name].dataType, _FIXED_WIDTH) for name in values):
         # These aggregates fit a hash table, which spares the sort that a struct needs.
-        chosen = F.struct(*[extreme_by(name, order[0]).alias(name) for name in values])
+        chosen = F.struct(*[F.expr(f"{extreme}_by({name}, {order[0]}) AS {name}") for name in values])
     else:
-        chosen = extreme(F.struct(*values))
+        chosen = F.expr(f"{extreme}(struct({', '.join(values)}))")
     grouped = rows.groupBy(*keys).agg(chosen.alias("_chosen"), *[value.alias(name) for name, value in figures.items()])
     return grouped.selectExpr(*[name if name in keys else f"_chosen.{name}" for name in rows.columns], *figures)

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,24 +27,33 @@ from forecourt.operators.skew import hot_hashes, key_sketch, share_count
 from forecourt.sources.scratch import materialize
 
 _UNSLICED = -1
+# Slices are hashed to tasks, so a few of them would land unevenly.
+_FEWEST_SLICES = 64
+
+
+class _Fold(NamedTuple):
+    """An associative fold: as a window function, as the aggregate of a slice, and between two results."""
+
+    over_rows: Callable[[Column], Column]
+    of_slice: Column
+    combine: Callable[[Column, Column], Column]
 
 
 def max_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the greatest value among the group's earlier rows; null for the first row."""
-    return _fold_earlier(rows, name, keys, order, value, F.max, F.max(value), F.greatest)
+    return _fold_earlier(rows, name, value, keys, order, _Fold(F.max, F.max(value), F.greatest))
 
 
 def sum_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the sum of the value over the group's earlier rows; 0 for the first row."""
-    return _fold_earlier(
-        rows, name, keys, order, value, F.sum, F.sum(value), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    ).fillna(0, [name])
+    fold = _Fold(F.sum, F.sum(value), lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier))
+    return _fold_earlier(rows, name, value, keys, order, fold).fillna(0, [name])
 
 
 def last_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the last non-null value among the group's earlier rows; null if there is none."""
     closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order) if order[1:] else F.col(order[0])))
-    return _fold_earlier(rows, name, keys, order, value, lambda v: F.last(v, True), closing, F.coalesce)
+    return _fold_earlier(rows, name, value, keys, order, _Fold(partial(F.last, ignorenulls=True), closing, F.coalesce))
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -61,32 +72,36 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Da
 
 
 def _fold_earlier(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    fold: Callable[[Column], Column],
-    slice_summary: Column,
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], fold: _Fold
 ) -> DataFrame:
     sliced = _with_slices(rows, keys, order[0])
     if sliced is None:
-        return rows.withColumn(name, fold(value).over(_earlier(keys, order)))
+        return rows.withColumn(name, fold.over_rows(value).over(_earlier(keys, order)))
 
     slice_keys = [*keys, "_slice"]
-    # A group has at most `share_count` slices, which bounds the window over their summaries.
-    carried = (
-        sliced.where(F.col("_slice") != _UNSLICED)
-        .groupBy(*slice_keys)
-        .agg(slice_summary.alias("_summary"))
-        .select(*slice_keys, fold(F.col("_summary")).over(_earlier(keys, ["_slice"])).alias("_carried"))
-    )
+    summaries = sliced.where(f"_slice <> {_UNSLICED}").groupBy(*slice_keys).agg(fold.of_slice.alias("_summary"))
     return (
-        sliced.withColumn("_within", fold(value).over(_earlier(slice_keys, order)))
-        .join(carried, slice_keys, "left")
-        .select(*rows.columns, combine(F.col("_within"), F.col("_carried")).alias(name))
+        sliced.withColumn("_within", fold.over_rows(value).over(_earlier(slice_keys, order)))
+        .join(_carry_over(summaries, keys, fold), slice_keys, "left")
+        .withColumn(name, fold.combine(F.col("_within"), F.col("_carried")))
+        .select(*rows.columns, name)
+    )
+
+
+def _carry_over(summaries: DataFrame, keys: Sequence[str], fold: _Fold) -> DataFrame:
+    """For each slice, the fold of its group's earlier slices. Their number does not grow with the rows."""
+    if keys:
+        carried = fold.over_rows(F.col("_summary")).over(_earlier(keys, ["_slice"]))
+        return summaries.select(*keys, "_slice", carried.alias("_carried"))
+    # The one group's slices are scanned as an array, since a window without keys fills the log with warnings.
+    running = F.aggregate(
+        "slices._summary",
+        F.array(F.lit(None).cast(summaries.schema["_summary"].dataType)),
+        lambda so_far, summary: F.array_append(so_far, fold.combine(summary, F.element_at(so_far, -1))),
     )
+    listed = summaries.agg(F.sort_array(F.collect_list(F.struct("_slice", "_summary"))).alias("slices"))
+    carried = listed.select("slices._slice", running.alias("_carried"))
+    return F.broadcast(carried.select(F.inline(F.arrays_zip("_slice", "_carried"))))
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -99,7 +114,8 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order_column: str) -> Dat
     is_time = dict(rows.dtypes)[order_column] == "timestamp_ntz"
     place = epoch_micros(F.col(order_column)) if is_time else F.col(order_column)
     placed = rows.withColumn("_place", place.cast("double"))
-    cuts = F.percentile_approx("_place", number_array([share / shares for share in range(1, shares)]), 8 * shares)
+    slices = max(shares, _FEWEST_SLICES)
+    cuts = F.percentile_approx("_place", number_array([cut / slices for cut in range(1, slices)]), 8 * slices)
     sketch = placed.agg(cuts.alias("cuts"), *(key_sketch(keys, shares) if keys else [])).first()
 
     slice_no = F.col("_slice").cast("int")

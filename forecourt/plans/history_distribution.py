@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.distribution import density_curves, histogram
 from forecourt.operators.quantiles import box_figures, fences, outlier_side, value_counts
 from forecourt.operators.skew import join_summary
+from forecourt.plans.wide import with_fuels, with_prices
 from forecourt.sources.scratch import materialize
 
 _LADDER_STEPS = 64
@@ -41,22 +42,19 @@ def box_stats(rows: DataFrame) -> DataFrame:
     return box_figures(_price_counts(rows), ["fuel_name"]).withColumnRenamed("value_count", "price_count")
 
 
-def box_outliers(rows: DataFrame) -> DataFrame:
-    """Every row whose price lies beyond a fence of its fuel name, with the side and that fence."""
-    limits = fences(_price_counts(rows), ["fuel_name"])
-    return (
-        join_summary(rows, limits, ["fuel_name"], spread_by=["observation_no"])
+def box_outliers(observations: DataFrame, prices: DataFrame, fuels: DataFrame) -> DataFrame:
+    """Every observed price that lies beyond a fence of its fuel name, with the side and that fence."""
+    named = with_fuels(prices.withColumnRenamed("observation", "observation_no"), fuels, "inner")
+    limits = fences(_price_counts(with_prices(observations, named, "inner")), ["fuel_name"])
+    # The second time, only the few outliers are joined to their observations.
+    outliers = (
+        join_summary(named, limits, ["fuel_name"], spread_by=["observation_no"])
         .withColumn("side", outlier_side(F.col("price")))
         .dropna(subset="side")
-        .selectExpr(
-            "fuel_name",
-            "observation_no",
-            "service_station_no",
-            "fuel_code",
-            "price",
-            "side",
-            "IF(side = 'low', low_fence, high_fence) AS fence",
-        )
+        .withColumn("fence", F.expr("IF(side = 'low', low_fence, high_fence)"))
+    )
+    return with_prices(observations, materialize(outliers), "inner").select(
+        "fuel_name", "observation_no", "service_station_no", "fuel_code", "price", "side", "fence"
     )
 
 

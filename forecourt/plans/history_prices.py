@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import steady
 from forecourt.functions.times import week_end
 from forecourt.operators.evaluation import union_all
 from forecourt.operators.reshape import spread
@@ -137,7 +138,7 @@ def grade_spreads(rows: DataFrame, base_fuel: str) -> DataFrame:
 def trend_runs(rows: DataFrame) -> DataFrame:
     """The longest stretches over which a fuel's daily mean kept rising, falling or staying flat."""
     by_date = Window.partitionBy("fuel_code").orderBy("price_date")
-    means = daily_means(rows).dropna(subset="avg_price").withColumn("mean", F.round("avg_price", 6))
+    means = daily_means(rows).dropna(subset="avg_price").withColumn("mean", steady(F.col("avg_price")))
     steps = (
         means.withColumns({"from_date": F.lag("price_date").over(by_date), "from_mean": F.lag("mean").over(by_date)})
         .dropna(subset="from_date")
@@ -171,5 +172,4 @@ def _ranked(reports: DataFrame) -> DataFrame:
 
 
 def _cheapest_first(key: str) -> list[Column | str]:
-    # Means that differ only by the order of summation tie, and go by name.
-    return [F.round("avg_price", 6).asc_nulls_last(), key]
+    return [steady(F.col("avg_price")).asc_nulls_last(), key]

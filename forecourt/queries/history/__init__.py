@@ -129,12 +129,13 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles, whiskers and outlier counts of the prices of each fuel name."""
-    return history_distribution.box_stats(_named(spark, data_dir))
+    observations, prices, fuels = read_tables(spark, data_dir, "observations", "prices", "fuels")
+    return history_distribution.box_stats(with_fuels(with_prices(observations, prices, "inner"), fuels, "inner"))
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed price outside the box-plot fences of its fuel name."""
-    return history_distribution.box_outliers(_named(spark, data_dir))
+    return history_distribution.box_outliers(*read_tables(spark, data_dir, "observations", "prices", "fuels"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +177,6 @@ def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_prices(*read_tables(spark, data_dir, "observations", "prices"))
 
 
-def _named(spark: SparkSession, data_dir: str) -> DataFrame:
-    observations, prices, fuels = read_tables(spark, data_dir, "observations", "prices", "fuels")
-    return with_fuels(with_prices(observations, prices, "inner"), fuels, "inner")
-
-
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     observations, prices, stations, fuels = read_tables(spark, data_dir, "observations", "prices", "stations", "fuels")
     return with_fuels(observed_prices(observations, prices, stations), fuels)

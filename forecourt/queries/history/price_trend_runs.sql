@@ -4,7 +4,10 @@ WITH steps AS (
         lag(price_date) OVER by_date AS from_date,
         lag(mean) OVER by_date AS from_mean,
         CASE sign(mean - from_mean) WHEN 1 THEN 'rise' WHEN -1 THEN 'fall' WHEN 0 THEN 'flat' END AS direction
-    FROM (SELECT fuel_code, price_date, round(avg(price), 6) AS mean FROM dated WHERE price IS NOT NULL GROUP BY ALL)
+    FROM (
+        SELECT fuel_code, price_date, round(avg(price)::DECIMAL(38, 10), 6)::DOUBLE AS mean
+        FROM dated WHERE price IS NOT NULL GROUP BY ALL
+    )
     WINDOW by_date AS (PARTITION BY fuel_code ORDER BY price_date)
 ),
 runs AS (

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -30,4 +32,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN and the infinities by null in every double column."""
-    return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns({name: _finite_column(name) for name, kind in rows.dtypes if kind == "double"})
+
+
+@cache
+def _finite_column(name: str) -> Column:
+    return finite(F.col(name))

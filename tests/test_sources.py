@@ -151,3 +151,11 @@ def test_raw_tables_take_each_snapshot_once_in_folders_and_in_a_database(spark,
     assert rows_of(raw.appended("unreadable_snapshots")) == [(3, NOON, "cut off {")]
     for raw_table in (RAW_STATIONS, RAW_PRICES):
         assert rows_of(database.read(spark, raw_table.name)) == rows_of(raw.appended(raw_table))
+
+
+def test_landed_files_are_appended_once(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "answer.json").write_text(json.dumps({"prices": [price()]}, indent=2))
+    for _ in range(2):
+        append_snapshots(spark, str(tmp_path / "landed"), str(tmp_path / "raw"), documents=True)
+    assert rows_of(CommitFolder(spark, str(tmp_path / "raw")).appended(RAW_PRICES), "price") == [(172.9,)]
