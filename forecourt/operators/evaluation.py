@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _LEAST_TASK_BYTES = 128 << 10
-_AMPLE_TASK_BYTES = 16 << 20
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,7 +28,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
 
 
 def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:

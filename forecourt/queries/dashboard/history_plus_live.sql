@@ -3,4 +3,4 @@ SELECT
     IF(seq IS NULL, 'history', 'live') AS origin,
     count(*) OVER (PARTITION BY code, fueltype, lastupdated) AS versions
 FROM (FROM period_rows UNION ALL BY NAME FROM relay_combined)
-QUALIFY row_number() OVER (PARTITION BY code, fueltype, lastupdated ORDER BY seq DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY code, fueltype, lastupdated ORDER BY seq IS NULL, seq DESC) = 1

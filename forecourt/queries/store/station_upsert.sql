@@ -7,4 +7,4 @@ SELECT
         ELSE 'inserted'
     END AS merge_action
 FROM (FROM store_stations UNION ALL BY NAME FROM relay_stations)
-QUALIFY row_number() OVER (PARTITION BY code ORDER BY seq DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY seq IS NULL, seq DESC) = 1

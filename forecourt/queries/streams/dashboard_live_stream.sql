@@ -1,7 +1,7 @@
 WITH counted AS (
     FROM (FROM period_rows UNION ALL BY NAME FROM relay_combined)
     WHERE lastupdated > TIMESTAMP '2023-10-12 00:00:00'
-    QUALIFY row_number() OVER (PARTITION BY code, fueltype, lastupdated ORDER BY seq DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY code, fueltype, lastupdated ORDER BY seq IS NULL, seq DESC) = 1
 )
 SELECT
     span,

@@ -56,7 +56,8 @@ class KeyedTable:
     """A table with one row per key, to which each commit adds only the rows that changed.
 
     A column without an entry in `rules` takes its newest value. The full copies that loading and
-    compaction write are laid out by `partition_by`, and sorted by the key that is a time, if any.
+    compaction write are laid out by `partition_by`. A large table should name its `time_key`, so that
+    reading it regroups only the dates with many changes.
     """
 
     name: str
@@ -162,10 +163,7 @@ class CommitFolder:
         The copies take the number of the last such commit, so whatever a running job commits in the
         meantime still applies on top of them.
         """
-        tables = {
-            table.full_copy: rows.sortWithinPartitions(*table.partition_by, table.time_key) if table.time_key else rows
-            for table, rows in contents.items()
-        }
+        tables = {table.full_copy: rows for table, rows in contents.items()}
         return self._write(self.last_number, f"{_COPY_LABEL}{time.time_ns()}", tables)
 
     def compact(self, *tables: KeyedTable) -> Commit:
