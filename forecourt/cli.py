@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.jobs import dashboard, database, feed, history, store
 from forecourt.models import anomalies, forecast, price_factors, segments
 from forecourt.queries.catalog import named_queries
+from forecourt.runtime.scratch import scratch_scope
 from forecourt.session import build_session
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.database import Database
-from forecourt.sources.scratch import scratch_scope
 from forecourt.streaming import audit, boards, cleaner, enrichment, gatherer, ingester, series
 from forecourt.streaming.dashboard import start_dashboard
 from forecourt.streaming.runner import Intake

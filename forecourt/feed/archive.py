@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from forecourt.feed.records import accepted, decode_combined, decode_prices, decode_stations
 from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, on_topic
+from forecourt.runtime.scratch import materialize_all
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
-from forecourt.sources.scratch import materialize_all
 
 
 def decode_topics(

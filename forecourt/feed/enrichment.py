@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feed.records import reject
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.ordered import last_before
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.evaluation import union_all
 from forecourt.schemas import STATION_COLUMNS
 
 

@@ -16,7 +16,7 @@ from forecourt import schemas
 from forecourt.functions.json_text import Layout, parse_record, to_object
 from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_time_text, parse_feed_time
-from forecourt.operators.evaluation import evaluate_once, union_all
+from forecourt.runtime.evaluation import evaluate_once, union_all
 from forecourt.schemas import COMBINED_COLUMNS, COORDINATES, PRICE_COLUMNS, STATION_COLUMNS
 from forecourt.sources.commits import Table
 

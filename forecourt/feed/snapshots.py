@@ -15,8 +15,9 @@ from forecourt.feed.topics import RAW_PRICE, RAW_STATION
 from forecourt.functions.json_text import parse_arrays_of_objects, quote_numbers
 from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_date_text, parse_feed_time
-from forecourt.operators.evaluation import evaluate_once
 from forecourt.operators.ordered import sum_before
+from forecourt.runtime.evaluation import evaluate_once
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import COORDINATES, PRICE_COLUMNS
 
 # Prices that are older than this when a snapshot is fetched are not passed on.
@@ -81,28 +82,28 @@ def gather(snapshots: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
     untimed = F.transform("untimed", lambda price: _reject(price["element_no"], price["payload"], "bad_timestamp"))
     whole = F.array(_reject(F.lit(None).cast("int"), F.col("body"), "unreadable_snapshot"))
-    return with_recent_prices(open_snapshots(snapshots), days).select(
+    gathered = with_recent_prices(open_snapshots(snapshots), days).select(
         *SNAPSHOT_ORDER,
         messages.alias("messages"),
         F.when(F.isnull("stations"), whole).otherwise(untimed).alias("rejects"),
         F.array_size("stations").alias("station_count"),
         F.array_size("recent").alias("recent_price_count"),
     )
+    return _counted(gathered)
 
 
 def gather_same_day(snapshots: DataFrame) -> DataFrame:
     """Per snapshot, as `messages`, the prices whose time text contains the date on which it was fetched."""
     opened = evaluate_once(open_snapshots(snapshots), _day=feed_date_text(F.col("fetched_at")))
     same_day = F.filter(_dated_prices(), lambda price: price["time_text"].contains(F.col("_day")))
-    return opened.select(*SNAPSHOT_ORDER, _price_messages(same_day).alias("messages"))
+    return _counted(opened.select(*SNAPSHOT_ORDER, _price_messages(same_day).alias("messages")))
 
 
 def to_messages(gathered: DataFrame, after_seq: int) -> DataFrame:
     """One row per message of gathered and materialized snapshots, with `seq` counting on from `after_seq`."""
-    sizes = gathered.select(*SNAPSHOT_ORDER, F.array_size("messages").alias("_size"))
-    offsets = sum_before(sizes, "_offset", F.col("_size"), [], SNAPSHOT_ORDER).select("snapshot_id", "_offset")
+    offsets = sum_before(gathered, "_offset", F.col("message_count"), [], SNAPSHOT_ORDER)
     return (
-        gathered.join(offsets, "snapshot_id")
+        gathered.join(materialize(offsets.select("snapshot_id", "_offset")), "snapshot_id", "left")
         .select(*SNAPSHOT_ORDER, "_offset", F.posexplode("messages"))
         .selectExpr(
             f"_offset + pos + {after_seq + 1} AS seq",
@@ -118,7 +119,7 @@ def to_messages(gathered: DataFrame, after_seq: int) -> DataFrame:
 
 def last_seq(gathered: DataFrame, after_seq: int) -> DataFrame:
     """One row with the highest `seq` that is in use after `to_messages`."""
-    return gathered.agg((F.zeroifnull(F.sum(F.array_size("messages"))) + after_seq).alias("last_seq"))
+    return gathered.agg((F.zeroifnull(F.sum("message_count")) + after_seq).alias("last_seq"))
 
 
 def snapshot_rejects(gathered: DataFrame) -> DataFrame:
@@ -160,6 +161,10 @@ def _members() -> Column:
     return parse_arrays_of_objects(F.col("body"), ["stations", "prices"])
 
 
+def _counted(gathered: DataFrame) -> DataFrame:
+    return gathered.withColumn("message_count", F.array_size("messages"))
+
+
 def _elements(opened: DataFrame, member: str) -> DataFrame:
     elements = opened.select(*SNAPSHOT_ORDER, F.posexplode(member).alias("element_no", "payload"))
     return elements.dropna(subset="payload")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.runtime.files import escape_glob
 from forecourt.sources.commits import Table
-from forecourt.sources.files import escape_glob
 
 RAW_PRICE = "raw/price"
 RAW_STATION = "raw/station"

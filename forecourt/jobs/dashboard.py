@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.reshape import spread
 from forecourt.plans import dashboard, maps
+from forecourt.runtime.scratch import materialize_all, scratch_scope
 from forecourt.sources.commits import Commit, Outputs, publish
-from forecourt.sources.scratch import materialize_all, scratch_scope
 from forecourt.sources.store import open_store
 
 

@@ -13,8 +13,8 @@ from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, combined_fields, decode_prices, decode_stations, rejected
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
 from forecourt.plans import feed_reports, store_reports
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, CommitFolder, Table, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import read_table
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import profile
 from forecourt.operators.correlation import correlation_matrix
-from forecourt.operators.evaluation import in_parallel, union_all
 from forecourt.plans import history_distribution, history_prices, history_quality, maps
 from forecourt.plans.wide import HISTORY_TABLES, observed_prices, wide_table, with_fuels
+from forecourt.runtime.evaluation import in_parallel, union_all
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.csv_exports import read_export
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import read_table
 
 LOOKUP_TABLES = ("fuels", "companies")

@@ -10,8 +10,8 @@ from forecourt.feed.records import QUARANTINE, accepted, decode_prices, decode_s
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, on_topic
 from forecourt.plans import estimates, store_reports
 from forecourt.plans.price_dynamics import daily_summary
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Table, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import PRICES, STATIONS, Store, open_store
 from forecourt.sources.tables import read_table
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from forecourt.feed.archive import valid_prices
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.schemas import PRICE_COLUMNS
 from forecourt.sources.commits import Commit, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import read_table
 

@@ -19,9 +19,9 @@ from forecourt.models.accuracy import mean_errors
 from forecourt.operators.keyed import last_per_key
 from forecourt.operators.quantiles import summarise, value_counts
 from forecourt.operators.skew import join_summary
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 from forecourt.sources.commits import Commit, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 
 FEATURES = ["momentum", "last_offset"]

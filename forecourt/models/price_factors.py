@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.models.accuracy import mean_errors
 from forecourt.operators.skew import skew_join
 from forecourt.plans.wide import dated_prices
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import read_tables
 
 FACTORS = ("company", "suburb", "service_station_no", "price_hour")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
 from forecourt.operators.skew import join_summary
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, publish
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 
 FEATURES = ("price_level", "price_spread", "ln(price_count)")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
-from forecourt.operators.evaluation import empty_table
 from forecourt.operators.skew import skew_join
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import empty_table
+from forecourt.runtime.scratch import materialize
 
 _RESULT = "suburb string, price_count bigint, avg_price double, adjusted_price double"
 _TOLERANCE = 1e-10

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import sphere
 from forecourt.operators.components import connected_components
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.neighbours import CROWD, near_sparse, neighbourhoods
 from forecourt.operators.skew import skew_join
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 
 
 def chain_clusters(sites: DataFrame, radius_km: float, crowd: int = CROWD) -> DataFrame:

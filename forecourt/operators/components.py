@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_summary
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:

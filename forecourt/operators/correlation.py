@@ -8,8 +8,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.evaluation import small_table
 from forecourt.operators.profile import numeric_columns
+from forecourt.runtime.evaluation import small_table
 
 
 def correlation_matrix(rows: DataFrame) -> DataFrame:

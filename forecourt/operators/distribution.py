@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
-from forecourt.operators.evaluation import empty_table, small_table
 from forecourt.operators.quantiles import value_counts
 from forecourt.operators.skew import skew_join
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import empty_table, small_table
+from forecourt.runtime.scratch import materialize
 
 _BINS = "bin_count int, bin_no int, bin_start double, bin_end double"
 

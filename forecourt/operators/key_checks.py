@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.evaluation import union_all
+from forecourt.runtime.evaluation import union_all
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import number_array
 from forecourt.functions.times import epoch_micros
 from forecourt.operators.skew import hot_hashes, key_sketch, share_count
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 _UNSLICED = -1
 # Slices are hashed to tasks, so a few of them would land unevenly.

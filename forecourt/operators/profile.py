@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from forecourt.operators.evaluation import small_table, union_all
 from forecourt.operators.quantiles import summarise, value_counts
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import small_table, union_all
+from forecourt.runtime.scratch import materialize
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.operators.evaluation import estimated_bytes
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import estimated_bytes
+from forecourt.runtime.scratch import materialize
 
 _MOST_SHARES = 20_000
 

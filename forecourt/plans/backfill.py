@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import midnight
-from forecourt.operators.evaluation import union_all
 from forecourt.plans.dashboard import PERIOD_DAYS, by_code, price_aggregates
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 from forecourt.sources.store import Store
 
 _SPAN = ["first_day", "last_day"]

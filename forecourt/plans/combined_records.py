@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import first_per_key, last_per_key, split_contested
 from forecourt.plans.dashboard import recent_prices, with_stations
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import COMBINED_COLUMNS, COMBINED_KEY
-from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.labels import label, money
 from forecourt.functions.times import epoch_micros, feed_time_text
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import last_per_key
 from forecourt.operators.ordered import number_rows
 from forecourt.operators.reshape import fill_days
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.evaluation import union_all
 from forecourt.schemas import STATION_COLUMNS
 from forecourt.sources.store import Store
 
@@ -133,7 +133,7 @@ def select_fuels(rows: DataFrame, fuels: Sequence[str] | None) -> DataFrame:
 
 
 def trend_grid(days: DataFrame) -> DataFrame:
-    """The mean price of every priced fuel on every priced date of kept `day_figures`, gaps as null."""
+    """The mean price of every priced fuel on every priced date of materialized `day_figures`, gaps as null."""
     means = days.where("priced_rows > 0").selectExpr("price_day", "fueltype", "price_total / priced_rows AS avg_price")
     return fill_days(means, "price_day", "fueltype", "avg_price")
 

@@ -14,12 +14,12 @@ from forecourt.feed.series import number_entries, series_entries
 from forecourt.feed.snapshots import SNAPSHOT_ORDER
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import hour_start
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import last_per_key
 from forecourt.operators.ordered import last_before, max_before
 from forecourt.operators.quantiles import QUARTILES, summarise, value_counts
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERIES
-from forecourt.sources.scratch import materialize
 
 
 def message_outcomes(messages: DataFrame, stations: DataFrame, start_mark: datetime) -> DataFrame:

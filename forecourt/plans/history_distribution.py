@@ -11,7 +11,7 @@ from forecourt.operators.distribution import density_curves, histogram
 from forecourt.operators.quantiles import box_figures, fences, outlier_side, value_counts
 from forecourt.operators.skew import join_summary
 from forecourt.plans.wide import with_fuels, with_prices
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 _LADDER_STEPS = 64
 

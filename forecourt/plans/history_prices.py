@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import steady
 from forecourt.functions.times import week_end
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.reshape import spread
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 
 # The day whose hours the analysis looks at, and the length of its list of cheap suburbs.
 FOCUS_DAY = date(2023, 2, 23)

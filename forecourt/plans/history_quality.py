@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import parse_date
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.key_checks import Check, run_checks, tally
 from forecourt.operators.profile import describe, null_profile
+from forecourt.runtime.evaluation import union_all
 
 WIDE_NUMBERS = ["observation_no", "service_station_no", "price", "latitude", "longitude"]
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import sphere
 from forecourt.operators.clustering import chain_clusters, spaced_centres
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import first_per_key, top_per_key
 from forecourt.operators.neighbours import CROWD, Neighbourhoods, near_sparse, neighbourhoods
 from forecourt.operators.ordered import number_rows, sum_before
 from forecourt.operators.skew import join_summary, skew_join
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 
 
 def nearby_rivals(prices: DataFrame, stations: DataFrame, radius_km: float = 5.0, crowd: int = CROWD) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import moment
 from forecourt.operators.keyed import last_per_key, top_per_key
 from forecourt.plans.dashboard import by_code, period_start, recent_prices
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 from forecourt.sources.store import Store
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.feed.archive import valid_combined
 from forecourt.jobs.dashboard import build_dashboard
-from forecourt.operators.evaluation import union_all
 from forecourt.plans import backfill, combined_records, dashboard, station_lists
 from forecourt.queries import STORE_AS_OF
-from forecourt.sources.scratch import materialize, scratch_dir
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize, scratch_dir
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from forecourt.models import anomalies, forecast, price_factors, segments, subur
 from forecourt.plans import estimates, history_distribution
 from forecourt.plans.wide import dated_prices
 from forecourt.queries import STORE_AS_OF
-from forecourt.sources.scratch import scratch_dir
+from forecourt.runtime.scratch import scratch_dir
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import read_table, read_tables
 

@@ -12,9 +12,9 @@ from forecourt.feed.gate import FIRST_MARK, with_marks
 from forecourt.feed.records import COMBINED_LOG, accepted, decode_prices
 from forecourt.feed.topics import RAW_PRICE, on_topic
 from forecourt.jobs import feed as jobs
-from forecourt.operators.evaluation import union_all
 from forecourt.plans import combined_records, feed_reports
-from forecourt.sources.scratch import materialize, scratch_dir
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize, scratch_dir
 from forecourt.sources.tables import read_table
 
 

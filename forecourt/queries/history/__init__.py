@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import history as jobs
 from forecourt.operators import correlation, profile
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.reshape import one_hot
 from forecourt.plans import history_distribution, history_prices, history_quality, maps
 from forecourt.plans.wide import HISTORY_TABLES, dated_prices, observed_prices, wide_table, with_fuels, with_prices
-from forecourt.sources.scratch import scratch_dir
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import scratch_dir
 from forecourt.sources.tables import read_table, read_tables
 
 PIVOT_FUELS = ("DL", "E10", "LPG", "P95", "P98", "PDL", "SY5", "U91")

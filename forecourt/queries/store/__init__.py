@@ -13,8 +13,8 @@ from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION
 from forecourt.jobs import store as jobs
 from forecourt.plans import price_dynamics, store_reports
 from forecourt.queries import STORE_AS_OF
+from forecourt.runtime.scratch import scratch_dir
 from forecourt.sources.commits import CommitFolder
-from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.store import STATIONS, Store, open_store
 from forecourt.sources.tables import read_table
 

@@ -15,12 +15,12 @@ from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_STATION, TOPICS
 from forecourt.functions.times import moment
 from forecourt.jobs.store import check_store, load_store
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.skew import skew_join
 from forecourt.queries import FEED_AS_OF
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import scratch_dir
 from forecourt.schemas import PRICE_KEY
 from forecourt.sources.commits import CommitFolder
-from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.store import Store
 from forecourt.sources.tables import table_path
 from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, series

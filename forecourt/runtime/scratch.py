@@ -11,8 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.evaluation import in_parallel
-from forecourt.sources import files
+from forecourt.runtime import files
+from forecourt.runtime.evaluation import in_parallel
 
 _made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_folders", default=None)
 

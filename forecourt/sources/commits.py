@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.evaluation import empty_table, in_parallel
 from forecourt.operators.keyed import split_contested
-from forecourt.sources import files
+from forecourt.runtime import files
+from forecourt.runtime.evaluation import empty_table, in_parallel
 
 _COMMIT_NAME = "[0-9]" * 9 + "-*"
 _COMMIT_NO = "commit_no"

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StructType
 
 from forecourt import schemas
 from forecourt.functions.numbers import parse_decimal, parse_integer
-from forecourt.sources.scratch import materialize
+from forecourt.runtime.scratch import materialize
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken_line"}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.times import moment
 from forecourt.operators.keyed import last_per_key, with_unique_ids
+from forecourt.runtime import files
 from forecourt.schemas import PRICE_COLUMNS, PRICE_KEY, STATION_COLUMNS
-from forecourt.sources import files
 from forecourt.sources.commits import CommitFolder, KeyedTable, oldest
 from forecourt.sources.tables import read_table, table_path
 

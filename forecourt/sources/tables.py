@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numbers import finite
-from forecourt.operators.evaluation import use_all_cores
+from forecourt.runtime.evaluation import use_all_cores
 
 _JSON_TABLES = ("snapshots", "feed_messages", "relay_messages")
 

@@ -6,7 +6,7 @@ is best kept in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,12 @@ HOURLY_PRICES = KeyedTable(
     "fueltype string, hour_start timestamp_ntz, price_count bigint, avg_price double, min_price double, "
     "max_price double",
     keys=["fueltype", "hour_start"],
+    rules={
+        "price_count": F.sum,
+        "avg_price": lambda mean: F.sum(F.col(mean) * F.col("price_count")) / F.sum("price_count"),
+        "min_price": F.min,
+        "max_price": F.max,
+    },
 )
 
 
@@ -43,11 +49,21 @@ def start_hourly_prices(
     spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Keep each fuel's price figures by the hour in which the prices were set, counting redeliveries once."""
-    records = valid_prices(message_stream(spark, input_dir, intake)).select(*PRICE_COLUMNS)
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise take for another key.
-    hours = (
-        records.withColumn("price", F.col("price") + 0.0)
-        .dropDuplicates()
+    # `dropDuplicates` would send all copies of a record to one task, while an aggregation first merges
+    # them where they are. In a stream the current time is the batch's, so a record that has been seen
+    # at only one time is new.
+    sightings = (
+        valid_prices(message_stream(spark, input_dir, intake))
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*PRICE_COLUMNS)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    )
+    return start_updates(sightings, HOURLY_PRICES, CommitFolder(spark, output_dir), progress_dir, intake, _new_by_hour)
+
+
+def _new_by_hour(sightings: DataFrame) -> DataFrame:
+    return (
+        sightings.where("is_new")
         .groupBy("fueltype", hour_start(F.col("lastupdated")).alias("hour_start"))
         .agg(
             F.count("*").alias("price_count"),
@@ -56,4 +72,3 @@ def start_hourly_prices(
             F.max("price").alias("max_price"),
         )
     )
-    return start_updates(hours, HOURLY_PRICES, CommitFolder(spark, output_dir), progress_dir, intake)

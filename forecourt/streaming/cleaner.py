@@ -20,10 +20,10 @@ from forecourt.feed.records import (
     rejected,
 )
 from forecourt.feed.topics import TOPICS, by_sink, on_topic, republish
-from forecourt.operators.evaluation import union_all
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
-from forecourt.sources.scratch import materialize
 from forecourt.sources.store import open_store
 from forecourt.streaming.audit import AUDIT
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches

@@ -13,12 +13,12 @@ from forecourt.feed.archive import valid_combined
 from forecourt.feed.topics import CLEAN_COMBINED, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.dashboard import dashboard_tables
-from forecourt.operators.evaluation import union_all
 from forecourt.operators.keyed import last_per_key, split_contested
 from forecourt.plans import dashboard
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
 

@@ -12,9 +12,9 @@ from forecourt.feed.enrichment import reject_unknown, with_current_station, with
 from forecourt.feed.records import QUARANTINE, accepted, combined_payload, rejected
 from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, TOPICS, by_sink, on_topic, republish
 from forecourt.operators.keyed import first_per_key, last_per_key
+from forecourt.runtime.scratch import materialize, materialize_all
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
-from forecourt.sources.scratch import materialize, materialize_all
 from forecourt.sources.store import open_store
 from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
 

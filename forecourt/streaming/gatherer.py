@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schemas
 from forecourt.feed import snapshots
 from forecourt.feed.topics import TOPICS, by_sink
+from forecourt.runtime.scratch import materialize
 from forecourt.sources.commits import CommitFolder, Outputs, Table
-from forecourt.sources.scratch import materialize
 from forecourt.streaming.runner import Batch, Intake, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position
 

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
 from forecourt.feed.snapshots import from_documents
-from forecourt.operators.evaluation import use_all_cores
+from forecourt.runtime.evaluation import use_all_cores
+from forecourt.runtime.scratch import scratch_scope
 from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Outputs
-from forecourt.sources.scratch import scratch_scope
 
 COMPACT_EVERY = 50
 
@@ -76,10 +76,19 @@ def start_batches(
 
 
 def start_updates(
-    aggregate: DataFrame, table: KeyedTable, folder: CommitFolder, progress_dir: str, intake: Intake
+    aggregate: DataFrame,
+    table: KeyedTable,
+    folder: CommitFolder,
+    progress_dir: str,
+    intake: Intake,
+    to_changes: Callable[[DataFrame], DataFrame] = lambda updated: updated,
 ) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, by committing the rows that each batch updates."""
-    return _start(aggregate, "update", lambda batch: {table: batch.rows}, folder, progress_dir, intake, [table])
+    """Commit to a keyed table the rows of a streaming aggregate that each batch updates, or what follows from them."""
+
+    def outputs_of(batch: Batch) -> Outputs:
+        return {table: to_changes(batch.rows)}
+
+    return _start(aggregate, "update", outputs_of, folder, progress_dir, intake, [table])
 
 
 def _file_stream(spark: SparkSession, input_dir: str, intake: Intake, schema: str, **options: bool) -> DataFrame:

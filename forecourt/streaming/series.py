@@ -13,9 +13,9 @@ from forecourt.feed import snapshots
 from forecourt.feed.series import number_entries, series_entries, series_name
 from forecourt.feed.topics import RAW_PRICE, by_sink, on_topic
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table, oldest
-from forecourt.sources.scratch import materialize
 from forecourt.streaming.gatherer import GATHERED
 from forecourt.streaming.runner import Batch, Intake, message_stream, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from forecourt.runtime.scratch import scratch_scope
 from forecourt.session import build_session
-from forecourt.sources.scratch import scratch_scope
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.evaluation import estimated_bytes
 from forecourt.operators.keyed import first_per_key, last_per_key, split_contested, top_per_key, with_unique_ids
 from forecourt.operators.ordered import last_before, max_before, number_rows, sum_before
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.evaluation import estimated_bytes
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
 

@@ -13,10 +13,10 @@ from forecourt import schemas
 from forecourt.jobs.database import copy_raw_tables, export_database
 from forecourt.jobs.feed import RAW_PRICES, RAW_STATIONS, append_snapshots
 from forecourt.jobs.history import load_exports
-from forecourt.sources import files
+from forecourt.runtime import files
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
 from forecourt.sources.database import Database
-from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import open_store
 from tests.builders import NOON, price, station, stored_station, table, write_tables
 from tests.comparison import assert_same_rows, rows_of

@@ -19,7 +19,7 @@ from forecourt.feed.topics import CLEAN_COMBINED, TOPICS, topic_path
 from forecourt.queries import streams
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
-from forecourt.streaming import audit, cleaner, dashboard, enrichment, gatherer, ingester, runner
+from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, runner
 from forecourt.streaming.runner import Batch, Intake
 from tests.builders import (
     NOON,
@@ -179,6 +179,25 @@ def test_a_held_price_is_listed_and_then_published_once(spark, tmp_path):
     assert rows_of(valid_combined(written.appended(TOPICS)), "seq", "code", "brand") == [(1, "2", "Birch")]
 
 
+def test_the_boards_take_redeliveries_corrections_and_late_prices_in_later_batches(spark, tmp_path, monkeypatch):
+    story = [price(amount=0), price(amount=0), price(amount="-0.0"), price(amount=30), price(clock="09:05", amount=60)]
+    sent = messages(*story)
+    for batch in (sent[:2], sent[2:4], sent[4:]):
+        land(tmp_path / "in", arrow_table(batch, schemas.MESSAGES))
+
+    def run(start):
+        settings = folders(tmp_path, "in", start.__name__, f"{start.__name__}_progress")
+        start(spark, *settings, Intake(max_files=1)).awaitTermination()
+        return CommitFolder(spark, settings[1])
+
+    fail_once(monkeypatch, after_committing=False)
+    run_failing(lambda: run(boards.start_hourly_prices))
+    hours = run(boards.start_hourly_prices).merged(boards.HOURLY_PRICES)
+    assert rows_of(hours) == [("U91", at("09:00"), 3, 30.0, 0.0, 60.0)]
+    board = run(boards.start_price_board).merged(boards.PRICE_BOARD)
+    assert rows_of(board) == [("1", "U91", 30.0, at("09:30"), 4, 5)]
+
+
 def combined(clock: str, amount: float, day: str = "02/03/2024") -> dict:
     return {"code": "1", "fueltype": "U91", "price": amount, "lastupdated": f"{day} {clock}:00"}
 
