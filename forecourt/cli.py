@@ -31,13 +31,14 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str |
     """Run a named query over a folder of tables, and write its result, or else show the first rows."""
     queries = named_queries()
     if name not in queries:
-        raise SystemExit(f"there is no query {name}; choose from: {', '.join(sorted(queries))}")
+        raise SystemExit(f"there is no query {name}; the command {_LIST_QUERIES} shows them all")
     result = queries[name](spark, input_dir)
     return publish(spark, output_dir, {name: result}) if output_dir else result.show(truncate=40)
 
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "load-exports": history.load_exports,
+    "import-exports": history.import_exports,
     "analyse-history": history.analyse_history,
     "analyse-market": history.analyse_market,
     "analyse-weeks": history.analyse_weeks,
@@ -79,12 +80,16 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "query": run_query,
 }
 
+_LIST_QUERIES = "list-queries"
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A streaming job is waited for; a batch job prints where it wrote."""
     options = build_parser().parse_args(arguments)
+    if options.command == _LIST_QUERIES:
+        print("\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items()))
+        return
     job = COMMANDS[options.command]
     settings = {parameter.name: _value_of(parameter, options) for parameter in _parameters(job)}
     result = job(build_session(options.master), **settings)
@@ -100,13 +105,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in _parameters(job):
             _add_options(command, parameter)
+    commands.add_parser(_LIST_QUERIES, help="Say what each named query returns.")
     return parser
 
 
+def _summary(function: Callable[..., Any]) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _parameters(job: Callable[..., Any]) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 

@@ -1 +1,4 @@
-"""Batch jobs. Each reads input folders, writes its tables as one commit, and is safe to run again."""
+"""Batch jobs. Each reads input folders, writes its tables as one commit, and is safe to run again.
+
+A report's newest commit replaces the earlier ones, so its tables are read with `CommitFolder.latest`.
+"""

@@ -17,7 +17,7 @@ from forecourt.runtime.evaluation import in_parallel, union_all
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.csv_exports import read_export
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import file_name, read_table
 
 LOOKUP_TABLES = ("fuels", "companies")
 
@@ -37,6 +37,23 @@ def load_exports(spark: SparkSession, input_dir: str, output_dir: str, lookup_di
     return publish(spark, output_dir, {"wide": wide, "quarantine": union_all(unreadable)})
 
 
+@scratch_scope()
+def import_exports(spark: SparkSession, input_dir: str, output_dir: str, date_format: str | None = None) -> Commit:
+    """Turn the CSV exports into a folder of tables, which the analyses and named queries take as their input.
+
+    Columns are found by their names. `date_format` is a Spark pattern, such as `d/M/yyyy`, for exports
+    that do not write their dates `yyyy-MM-dd`.
+    """
+    readers = [partial(read_export, spark, f"{input_dir}/{name}", name, by_name=True) for name in HISTORY_TABLES]
+    typed, unreadable = zip(*in_parallel(spark, *readers))
+    tables = dict(zip(HISTORY_TABLES, typed))
+    if date_format:
+        iso_date = F.coalesce(F.try_to_date("price_date", date_format).cast("string"), "price_date")
+        tables["observations"] = tables["observations"].withColumn("price_date", iso_date)
+    outputs = {file_name(name): rows for name, rows in tables.items()}
+    return publish(spark, output_dir, {**outputs, "quarantine": union_all(unreadable)})
+
+
 @scratch_scope()
 def analyse_history(
     spark: SparkSession, input_dir: str, output_dir: str, day: date = history_prices.FOCUS_DAY

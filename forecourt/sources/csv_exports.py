@@ -1,8 +1,10 @@
-"""The historical tables as CSV exports: files with a header and the table's columns in order."""
+"""The historical tables as CSV exports: files with a header line, and one record per line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StructType
 
@@ -11,30 +13,46 @@ from forecourt.functions.numbers import parse_decimal, parse_integer
 from forecourt.runtime.scratch import materialize
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken_line"}
+_DIALECT = {"header": True, "escape": '"', "recursiveFileLookup": True, "columnNameOfCorruptRecord": "_broken_line"}
+
 
+def read_export(spark: SparkSession, path: str, dataset: str, by_name: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of one dataset's files, and its unreadable lines with their file and reason.
 
-def read_export(spark: SparkSession, path: str, dataset: str) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of one dataset's files, and its unreadable lines with their file and reason."""
-    fields = StructType.fromDDL(schemas.TABLES[dataset]).fields
-    names = [field.name for field in fields]
-    text_schema = ", ".join(f"{name} string" for name in [*names, "_broken_line"])
-    texts = spark.read.csv(path, text_schema, recursiveFileLookup=True, **_DIALECT)
+    The files have the table's columns in order. With `by_name`, their common header says where the
+    columns are, in any case and with or without underscores, and further columns are ignored.
+    """
+    schema = StructType.fromDDL(schemas.TABLES[dataset])
+    columns = _match_header(spark.read.csv(path, **_DIALECT).columns, schema.names) if by_name else schema.names
+    texts = spark.read.csv(path, ", ".join(f"{name} string" for name in [*columns, "_broken_line"]), **_DIALECT)
     # Writing the lines out also makes the parser read every column, without which it counts no fields.
     lines = materialize(texts.select("*", "_metadata.file_path"))
 
-    numbers = {}
-    for field in fields:
-        if isinstance(field.dataType, DoubleType):
-            numbers[field.name] = parse_decimal(F.col(field.name))
-        elif isinstance(field.dataType, IntegralType):
-            numbers[field.name] = parse_integer(F.col(field.name), field.dataType.simpleString())
+    numbers = _number_columns(schema)
     reason = F.when(F.isnotnull("_broken_line"), "wrong_field_count")
     for name, number in numbers.items():
         reason = reason.when(F.isnotnull(name) & F.isnull(number), "bad_number")
 
-    line = F.coalesce("_broken_line", F.to_csv(F.struct(*names), {"escape": '"'}))
+    line = F.coalesce("_broken_line", F.to_csv(F.struct(*columns), {"escape": '"'}))
     unreadable = lines.select(
         F.lit(dataset).alias("dataset"), "file_path", line.alias("line_text"), reason.alias("reason")
     )
-    return lines.where(F.isnull(reason)).withColumns(numbers).select(*names), unreadable.dropna(subset="reason")
+    return lines.where(F.isnull(reason)).withColumns(numbers).select(*schema.names), unreadable.dropna(subset="reason")
+
+
+def _match_header(header: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    unmatched = {name.replace("_", ""): name for name in wanted}
+    columns = [unmatched.pop(title.lower().replace("_", ""), f"_other_{at}") for at, title in enumerate(header)]
+    if unmatched:
+        raise ValueError(f"the header {list(header)} lacks the columns {list(unmatched.values())}")
+    return columns
+
+
+def _number_columns(schema: StructType) -> dict[str, Column]:
+    numbers = {}
+    for field in schema:
+        if isinstance(field.dataType, DoubleType):
+            numbers[field.name] = parse_decimal(F.col(field.name))
+        elif isinstance(field.dataType, IntegralType):
+            numbers[field.name] = parse_integer(F.col(field.name), field.dataType.simpleString())
+    return numbers

@@ -14,9 +14,14 @@ from forecourt.runtime.evaluation import use_all_cores
 _JSON_TABLES = ("snapshots", "feed_messages", "relay_messages")
 
 
+def file_name(name: str) -> str:
+    """What a folder of tables calls the named one."""
+    return f"{name}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the named one."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{file_name(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

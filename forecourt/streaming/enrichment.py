@@ -22,10 +22,11 @@ KNOWN_STATIONS = KeyedTable("known_stations", f"{schemas.STORED_STATIONS}, stati
 ENRICHED = Table(
     "enriched", f"seq bigint, fueltype string, price double, lastupdated timestamp_ntz, {KNOWN_STATIONS.schema}"
 )
-HELD = Table(
+HELD = KeyedTable(
     "held",
     "seq bigint, received_at timestamp_ntz, stationcode string, fueltype string, price double, "
     "lastupdated timestamp_ntz",
+    keys=["seq"],
 )
 RELEASES = Table("releases", "seq bigint, release_seq bigint, brand string")
 
@@ -67,7 +68,7 @@ def start_orphan_release(
         held, newcomers = materialize_all(
             early.select("seq", "received_at", *PRICE_COLUMNS), first.join(known, "code", "left_anti")
         )
-        released = materialize(with_station(held.unionByName(folder.appended(HELD)), newcomers, "inner"))
+        released = materialize(with_station(held.unionByName(folder.versions(HELD)), newcomers, "inner"))
         return {
             TOPICS: by_sink(republish(released, CLEAN_COMBINED, combined_payload())),
             HELD: held,
@@ -77,13 +78,13 @@ def start_orphan_release(
         }
 
     stream = on_topic(message_stream(spark, input_dir, intake), RAW_STATION, RAW_PRICE)
-    return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS])
+    return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS, HELD])
 
 
 def held_prices(folder: CommitFolder) -> DataFrame:
     """Every price that was ever held, whether it has been `released`, and by which announcement."""
     return (
-        folder.appended(HELD)
+        folder.versions(HELD)
         .join(folder.appended(RELEASES), "seq", "left")
         .selectExpr("seq", *PRICE_COLUMNS, "release_seq IS NOT NULL AS released", "release_seq", "brand")
     )

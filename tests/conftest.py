@@ -16,7 +16,7 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.ui.enabled": "false",
             # A zone with daylight saving, so that any wall-clock time that gets shifted shows.
             "spark.sql.session.timeZone": "Australia/Sydney",

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from forecourt import cli
+from forecourt.queries.catalog import named_queries
 from forecourt.sources.commits import CommitFolder
 from forecourt.streaming.boards import PRICE_BOARD
 from tests.builders import price
@@ -25,6 +26,12 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and "-dir" in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(named_queries()) and all(text.endswith(".") for text in listed.values())
+
+
 def test_the_analysis_writes_its_profiles_beside_its_reports(spark, small_dir, tmp_path, capsys):
     cli.main(["analyse-history", "--input-dir", small_dir, "--output-dir", str(tmp_path), "--day", "2023-01-10"])
     assert tables_written(capsys) == {

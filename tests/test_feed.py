@@ -11,9 +11,22 @@ from forecourt.feed.archive import valid_prices, valid_stations
 from forecourt.feed.enrichment import with_current_station, with_known_code
 from forecourt.feed.gate import with_marks
 from forecourt.feed.records import decode_combined, decode_prices, decode_stations
+from forecourt.jobs import feed as jobs
 from forecourt.plans import feed_reports, store_reports
 from forecourt.schemas import SERIES
-from tests.builders import ABSENT, NOON, at, message_table, price, station, stored_station, table
+from forecourt.sources.commits import CommitFolder
+from tests.builders import (
+    ABSENT,
+    NOON,
+    at,
+    message_table,
+    messages,
+    price,
+    station,
+    stored_station,
+    table,
+    write_tables,
+)
 from tests.comparison import rows_of
 
 GATE_STORY = [
@@ -102,6 +115,23 @@ def test_one_mark_serves_all_and_unknown_stations_move_it(spark):
     assert in_order(outcomes, "outcome") == expected
 
 
+def test_dropped_messages_are_quarantined_with_their_payload_and_a_rerun_replaces_them(spark, tmp_path):
+    sent = messages(price(), price(amount="free"), price("9"), station(name=""))
+    tables = write_tables(tmp_path / "in", feed_messages=sent, stored_stations=[stored_station("1")], stored_prices=[])
+    reasons = {2: "bad_price", 3: "unknown_station", 4: "empty_field"}
+    runs = [
+        (jobs.validate_prices, [tables], [2]),
+        (jobs.validate_stations, [tables], [4]),
+        (jobs.report_orphans, [tables, tables], [3]),
+        *[(jobs.account_for_messages, [tables, tables], [2, 3, 4])] * 2,
+    ]
+    for job, inputs, dropped in runs:
+        output_dir = str(tmp_path / job.__name__)
+        job(spark, *inputs, output_dir)
+        expected = [(seq, topic, payload, reasons[seq]) for seq, topic, _, payload in sent if seq in dropped]
+        assert rows_of(CommitFolder(spark, output_dir).latest("quarantine")) == expected
+
+
 def test_a_mark_per_series_keeps_what_other_stations_would_silence(spark):
     prices = valid_prices(message_table(spark, *GATE_STORY))
     assert in_order(with_marks(prices, at("09:00"), SERIES), "passed") == [False, *[True] * 6]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.jobs.database import copy_raw_tables, export_database
 from forecourt.jobs.feed import RAW_PRICES, RAW_STATIONS, append_snapshots
-from forecourt.jobs.history import load_exports
+from forecourt.jobs.history import import_exports, load_exports
+from forecourt.queries.history import wide_prices
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
@@ -30,7 +31,7 @@ TOTALS = KeyedTable(
 EXPORTS = {
     "fuels": 'Fuel,Name,MainComponent\nU91,"Everyday, ""Plain""",Unleaded\n',
     "companies": "Company,Founded,HQCountry,Source\nAlder,,,\nBirch,long ago,Norway,\n",
-    "stations": '﻿No,Brand,Suburb,latitude,longitude\r\n1,Alder,"Elm\\",-33.5,""\r\n2,Unlisted, Oak ,1e1,2\r\n',
+    "stations": '\ufeffNo,Brand,Suburb,latitude,longitude\r\n1,Alder,"Elm\\",-33.5,""\r\n2,Unlisted, Oak ,1e1,2\r\n',
     "observations": (
         "No,Station,Date,Time\n10,1,2023-04-01,9:5\n\n11,2,pending,24:00\n12,1,2023-04-01\nNo,Station,Date,Time\n"
     ),
@@ -95,10 +96,30 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert not files.exists(spark, inner_file) and outer.count() == 3
 
 
+def write_exports(folder, **changed):
+    for name, text in {**EXPORTS, **changed}.items():
+        (folder / name).mkdir(parents=True)
+        (folder / name / "part.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def test_imported_exports_may_have_other_columns_and_dates(spark, tmp_path):
+    exports = write_exports(
+        tmp_path / "in",
+        stations="\ufeffSuburb,Postcode,Brand,ServiceStationNo,Longitude,Latitude\nElm,2000,Alder,1,151,-33.5\n",
+        observations="ObservationNo,service_station_no,PriceDate,PriceTime\n10,1,1/4/2023,9:05\n11,1,pending,9:05\n",
+    )
+    tables_dir = import_exports(spark, exports, str(tmp_path / "out"), date_format="d/M/yyyy").path
+    assert rows_of(wide_prices(spark, tables_dir), "observation_no", "price_date", "price", "suburb", "latitude") == [
+        (10, date(2023, 4, 1), 180.5, "Elm", -33.5),
+        (11, None, None, "Elm", -33.5),
+    ]
+    with pytest.raises(ValueError, match="lacks the columns"):
+        import_exports(spark, write_exports(tmp_path / "other headers"), str(tmp_path / "out"))
+
+
 def test_exports_are_joined_bad_lines_quarantined_and_a_rerun_replaces(spark, tmp_path):
-    for name, text in EXPORTS.items():
-        (tmp_path / "in" / name).mkdir(parents=True)
-        (tmp_path / "in" / name / "part.csv").write_bytes(text.encode())
+    write_exports(tmp_path / "in")
     for _ in range(2):
         load_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
