@@ -66,7 +66,10 @@ def skew_join(
         return facts.join(lookup, keys, how)
 
     hot = F.xxhash64(*keys).isin(hashes)
-    salt = F.when(hot, F.pmod(F.hash(*spread_by), F.lit(shares))).otherwise(0)
+    # Exact copies get the same hash. Spark's own skew handling parts them, except in a right join,
+    # where the partition that they come from has to.
+    origin = [F.spark_partition_id()] if how == "right" else []
+    salt = F.when(hot, F.pmod(F.hash(*spread_by, *origin), F.lit(shares))).otherwise(0)
     salted = facts.withColumns({"_salt": salt, "_matched": F.lit(True)})
     # Facts with a null key are spread like any others, but there is nothing for them to match.
     copied = hot & ~F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)

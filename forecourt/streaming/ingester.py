@@ -94,8 +94,7 @@ def start_snapshots_to_store(
         enriched = with_current_station(gated.where("passed"), accepted(stations), store.stations())
         fresh = materialize(reject_unknown(enriched))
         return {
-            **_upserts(store, stations, fresh),
-            QUARANTINE: rejected(stations, gated, fresh),
+            **_upserts(store, stations, fresh, gated),
             SNAPSHOT_QUARANTINE: snapshots.snapshot_rejects(gathered),
             COMBINED_LOG: accepted(fresh).select("seq", *combined_fields()),
             MARK: closing_mark(prices, mark),
@@ -106,9 +105,9 @@ def start_snapshots_to_store(
     return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS])
 
 
-def _upserts(store: Store, stations: DataFrame, prices: DataFrame) -> Outputs:
+def _upserts(store: Store, stations: DataFrame, prices: DataFrame, *judged_earlier: DataFrame) -> Outputs:
     return {
         STATIONS: store.station_changes(accepted(stations)),
         PRICES: store.price_changes(accepted(prices)),
-        QUARANTINE: rejected(stations, prices),
+        QUARANTINE: rejected(stations, prices, *judged_earlier),
     }

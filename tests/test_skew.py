@@ -90,6 +90,12 @@ def test_salted_join_spreads_the_hot_key(spark, no_broadcast, fixed_partitions,
     assert largest_share_of_hot_rows(skew_join(table(spark, events, EVENTS), lookup, ["key"], spread_by=["seq"])) < 0.6
 
 
+def test_a_right_join_spreads_even_exact_copies(spark, no_broadcast, fixed_partitions):
+    copies = spark.range(3200, numPartitions=32).selectExpr("IF(id % 2 = 0, 'hot', string(id)) AS key", "1 AS value")
+    lookup = table(spark, [("hot", "a")], "key string, name string")
+    assert largest_share_of_hot_rows(skew_join(copies, lookup, ["key"], "right", spread_by=["value"])) < 0.6
+
+
 def test_one_row_per_key_keeps_its_nulls(spark):
     rows = table(spark, [("a", 1, 5), ("a", 3, None), ("a", 2, 9), ("b", 1, 1)], EVENTS)
     assert rows_of(last_per_key(rows, ["key"], ["seq"], rows=F.count("*"))) == [("a", 3, None, 3), ("b", 1, 1, 1)]

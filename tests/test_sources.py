@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from forecourt.queries.history import wide_prices
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
+from forecourt.sources.csv_exports import read_export
 from forecourt.sources.database import Database
 from forecourt.sources.store import open_store
 from tests.builders import NOON, price, station, stored_station, table, write_tables
@@ -103,6 +105,25 @@ def write_exports(folder, **changed):
     return str(folder)
 
 
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    chance = random.Random(11)
+
+    def made_up_text():
+        return "".join(chance.choices(['"', ",", "\\", " ", "\t", "#", "'", "é", "\u2028", "a"], k=chance.randrange(5)))
+
+    def written(text):
+        quoted = '"' in text or "," in text or chance.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if quoted else text
+
+    records = [[made_up_text() for _ in range(chance.choice([3, 3, 3, 2, 4]))] for _ in range(3000)]
+    lines = ["fuel,name,component", *[",".join(map(written, record)) for record in records]]
+    (tmp_path / "fuels.csv").write_text("\n".join(lines), encoding="utf-8")
+    rows, unreadable = read_export(spark, str(tmp_path), "fuels")
+    expected = [tuple(text or None for text in record) for record in records if len(record) == 3]
+    assert_same_rows(rows_of(rows), expected)
+    assert unreadable.count() == len(records) - len(expected)
+
+
 def test_imported_exports_may_have_other_columns_and_dates(spark, tmp_path):
     exports = write_exports(
         tmp_path / "in",
