@@ -128,7 +128,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--interval-seconds", type=float, default=default.interval_seconds, help="keep running, at this pace"
         )
         pace.add_argument("--once", action="store_true", help="work through what has landed, then stop")
-        command.add_argument("--max-files", type=int, help="the most input files in one micro-batch")
+        command.add_argument("--max-files", type=int, help="the most files in a micro-batch; they must be in order")
         command.add_argument("--format", choices=["parquet", "json", "text"], default=default.format)
     elif kind is Database:
         command.add_argument("--database-url", required=True, help="a JDBC URL")

@@ -43,28 +43,31 @@ def score_anomalies(
 ) -> Commit:
     """Learn and save the usual prices of the days before `as_of`, and write `scores` for the valid raw prices."""
     store = open_store(spark, store_dir)
-    history = _with_groups(store.prices_after(as_of - timedelta(days=history_days)), store.stations())
-    saved = publish(spark, output_dir, {f"usual_by_{basis}": usual_prices(history, basis) for basis in BASES})
-    prices = materialize(valid_prices(read_table(spark, input_dir, "feed_messages")))
-    scores = score(_with_groups(prices, store.stations()), saved, threshold)
-    return publish(spark, output_dir, {"scores": scores})
+    brands = store.stations().selectExpr("code AS stationcode", "brand")
+    history = _with_fuel(store.prices_after(as_of - timedelta(days=history_days)))
+    saved = publish(spark, output_dir, fit(history, brands))
+    prices = materialize(_with_fuel(valid_prices(read_table(spark, input_dir, "feed_messages"))))
+    branded = skew_join(prices, brands, ["stationcode"], "left", spread_by=["seq"])
+    return publish(spark, output_dir, {"scores": score(branded, saved, threshold)})
 
 
-def usual_prices(history: DataFrame, basis: str) -> DataFrame:
-    """Per group of the basis that has enough positive prices: their median, and their spread as a log ratio."""
-    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], 1000).alias("quartiles")
-    return (
-        history.where("price > 0")
-        .dropna(subset=BASES[basis])
-        .groupBy(*BASES[basis])
-        .agg(F.count("*").alias("prices"), quartiles)
-        .where(F.col("prices") >= _LEAST_HISTORY)
-        .selectExpr(
-            *BASES[basis],
-            "quartiles[1] AS usual_price",
-            f"greatest(ln(quartiles[2] / quartiles[0]) / {_NORMAL_RANGE}, {_LEAST_SPREAD}) AS spread",
-        )
-    )
+def fit(history: DataFrame, brands: DataFrame) -> dict[str, DataFrame]:
+    """For each basis, the `usual_price` of every group with enough history, and its `spread` as a log ratio.
+
+    Only the series are learned from the prices themselves. A wider group takes the median of its series,
+    and adds the spread between them to the spread within them.
+    """
+    positive = history.where("price > 0")
+    series = positive.groupBy(*BASES["series"]).agg(F.count("*").alias("prices"), *_middle("price"))
+    series = materialize(series.join(brands, "stationcode", "left"))
+    tables = {}
+    for basis, keys in BASES.items():
+        groups = series.dropna(subset=keys).groupBy(*keys)
+        figures = groups.agg(F.sum("prices").alias("prices"), F.avg("spread").alias("within"), *_middle("usual_price"))
+        spread = F.greatest(F.hypot("spread", "within"), F.lit(_LEAST_SPREAD)).alias("spread")
+        known = figures.where(F.col("prices") >= _LEAST_HISTORY)
+        tables[f"usual_by_{basis}"] = known.select(*keys, "usual_price", spread)
+    return tables
 
 
 def score(prices: DataFrame, model: Commit, threshold: float) -> DataFrame:
@@ -97,8 +100,11 @@ def score(prices: DataFrame, model: Commit, threshold: float) -> DataFrame:
     )
 
 
-def _with_groups(prices: DataFrame, stations: DataFrame) -> DataFrame:
-    brands = stations.selectExpr("code AS stationcode", "brand")
-    branded = skew_join(prices, brands, ["stationcode"], "left", spread_by=["fueltype", "lastupdated"])
+def _middle(column: str) -> list[Column]:
+    quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], 1000)
+    return [quartiles[1].alias("usual_price"), (F.ln(quartiles[2] / quartiles[0]) / _NORMAL_RANGE).alias("spread")]
+
+
+def _with_fuel(prices: DataFrame) -> DataFrame:
     # A fuel type that is padded or in lower case still costs what that fuel costs.
-    return branded.withColumn("fuel", F.translate(F.trim("fueltype"), ascii_lowercase, ascii_uppercase))
+    return prices.withColumn("fuel", F.translate(F.trim("fueltype"), ascii_lowercase, ascii_uppercase))

@@ -1,4 +1,4 @@
-"""The dashboard's key figures as they stood at the end of every past day, from one pass over the prices.
+"""The dashboard's key figures as they stood at the end of every past day.
 
 A price counts in the periods from its own date, its `first_day`, through its `last_day`. That is 30
 days later, or 29 for a price set exactly at midnight. The prices are reduced to a few rows per such span
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import midnight
-from forecourt.plans.dashboard import PERIOD_DAYS, by_code, price_aggregates
+from forecourt.plans.dashboard import PERIOD_DAYS, by_code, price_aggregates, with_stations
 from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.store import Store
@@ -23,27 +23,19 @@ def key_figures_by_day(store: Store) -> DataFrame:
     """One row for each date from the first price to the last, with the figures of its period and of that day."""
     day = F.to_date("lastupdated")
     at_midnight = (F.col("lastupdated") == midnight(day)).cast("int")
-    station_days = materialize(
-        by_code(store.prices())
-        .groupBy("code", day.alias("first_day"), F.date_add(day, PERIOD_DAYS - at_midnight).alias("last_day"))
-        .agg(*price_aggregates())
-        .join(store.stations().select("code"), "code")
-    )
-    prices = station_days.groupBy(*_SPAN).agg(
-        F.sum("priced_rows").alias("priced_rows"),
-        F.sum("price_total").alias("price_total"),
-        F.min("cheapest").alias("cheapest"),
-    )
+    codes = store.stations().select("code")
+    prices = by_code(store.prices()).withColumns(dict(zip(_SPAN, (day, F.date_add(day, PERIOD_DAYS - at_midnight)))))
+    price_figures = with_stations(prices, codes).groupBy(*_SPAN).agg(*price_aggregates())
+    spans = materialize(union_all([price_figures, _station_counts(prices, codes)]))
     figures = (
-        union_all([prices, _station_counts(station_days)])
-        .withColumn("price_day", F.explode(F.sequence(*_SPAN)))
+        spans.withColumn("price_day", F.explode(F.sequence(*_SPAN)))
         .groupBy("price_day")
         .agg(
             *_figures("period", "true", "price_day >= uncovered_from"),
             *_figures("today", "price_day = first_day", "price_day = first_day AND opens_day"),
         )
     )
-    calendar = station_days.agg(F.sequence(F.min("first_day"), F.max("first_day")).alias("days"))
+    calendar = spans.agg(F.sequence(F.min("first_day"), F.max("first_day")).alias("days"))
     return (
         calendar.select(F.explode("days").alias("price_day"))
         .join(figures, "price_day", "left")
@@ -51,10 +43,11 @@ def key_figures_by_day(store: Store) -> DataFrame:
     )
 
 
-def _station_counts(station_days: DataFrame) -> DataFrame:
+def _station_counts(prices: DataFrame, codes: DataFrame) -> DataFrame:
     """Stations per span. Each counts only from the day on that its earlier spans leave uncovered."""
     # A station has at most two rows per date, which bounds the window.
     reports = Window.partitionBy("code").orderBy(*_SPAN)
+    station_days = prices.select("code", *_SPAN).distinct().join(codes, "code")
     spans = station_days.select(
         *_SPAN,
         F.greatest("first_day", F.date_add(F.lag("last_day").over(reports), 1)).alias("uncovered_from"),

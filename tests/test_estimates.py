@@ -141,3 +141,18 @@ def test_mistakes_are_flagged_and_explained(spark, tmp_path):
         (6, "fuel", False, None, None),
         (7, None, False, None, None),
     ]
+
+
+def test_planted_slips_are_caught_and_few_other_prices_flagged(spark, medium_dir, tmp_path):
+    # Made-up mistakes: in some messages the decimal point moves one place to the left.
+    slipped = r"""regexp_replace(payload, '"price": (\d\d)(\d)\.', '"price": \1.\2')"""
+    with connect(medium_dir) as connection:
+        for name in ("stored_prices", "stored_stations"):
+            connection.execute(f"COPY {name} TO '{tmp_path}/{name}.parquet'")
+        feed = f"SELECT * REPLACE (IF(hash(seq) % 20 = 0, {slipped}, payload) AS payload) FROM feed_messages"
+        connection.execute(f"COPY ({feed}) TO '{tmp_path}/feed_messages.parquet'")
+        planted = [row[0] for row in connection.execute(f"{feed} EXCEPT FROM feed_messages").fetchall()]
+    scores = estimates.price_anomaly_scores(spark, str(tmp_path)).toPandas()
+    is_planted = scores.seq.isin(planted)
+    assert (scores[is_planted].cause == "decimal_slip").mean() >= 0.99
+    assert scores[~is_planted].is_anomaly.mean() <= 0.01

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import random
+from contextvars import Context
 from datetime import date, datetime
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -16,7 +18,7 @@ from forecourt.jobs.feed import RAW_PRICES, RAW_STATIONS, append_snapshots
 from forecourt.jobs.history import import_exports, load_exports
 from forecourt.queries.history import wide_prices
 from forecourt.runtime import files
-from forecourt.runtime.scratch import materialize, scratch_scope
+from forecourt.runtime.scratch import materialize, scratch_dir, scratch_scope
 from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
 from forecourt.sources.csv_exports import read_export
 from forecourt.sources.database import Database
@@ -98,6 +100,17 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert not files.exists(spark, inner_file) and outer.count() == 3
 
 
+def test_a_cluster_must_name_a_shared_scratch_folder():
+    def scratch_on_cluster(settings):
+        session = Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+        # Outside any scratch scope, since there is no file system to clear afterwards.
+        return Context().run(scratch_dir, session, "stage")
+
+    assert scratch_on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"}).startswith("hdfs:///shared/stage-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_on_cluster({})
+
+
 def write_exports(folder, **changed):
     for name, text in {**EXPORTS, **changed}.items():
         (folder / name).mkdir(parents=True)
