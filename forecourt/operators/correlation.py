@@ -24,12 +24,14 @@ def correlation_matrix(rows: DataFrame) -> DataFrame:
     as_a, as_b = ({name: value.alias(side) for name, value in doubles.items()} for side in "ab")
     coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    on_diagonal = F.col("pos").isin([pos for pos, (a, b) in enumerate(pairs) if a == b])
+    correlation = F.when(varies, F.when(on_diagonal, 1.0).otherwise(_clamped(coefficient)))
     figures = (
         rows.select(F.posexplode(F.array(*[F.struct(as_a[a], as_b[b]) for a, b in pairs])))
         .select("pos", "col.*")
         .dropna()
         .groupBy("pos")
-        .agg(F.count("*").alias("pair_rows"), F.when(varies, _clamped(coefficient)).alias("correlation"))
+        .agg(F.count("*").alias("pair_rows"), correlation.alias("correlation"))
     )
     cells = sorted({(pos, *names) for pos, pair in enumerate(pairs) for names in (pair, pair[::-1])})
     listed = small_table(rows.sparkSession, cells, "pos int, column_a string, column_b string")

@@ -28,9 +28,9 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 def summarise(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of materialized value counts: count, mean, sample deviation, extremes and quartiles."""
     value, weight, size = F.col("value"), F.col("weight"), F.col("value_count")
-    totals = counts.groupBy(*keys).agg(
-        F.sum(weight).alias("value_count"), (F.sum(value * weight) / F.sum(weight)).alias("mean_value")
-    )
+    # Held within the extremes, the mean of a constant column is exact, and its deviation zero.
+    mean = F.greatest(F.least(F.sum(value * weight) / F.sum(weight), F.max(value)), F.min(value))
+    totals = counts.groupBy(*keys).agg(F.sum(weight).alias("value_count"), mean.alias("mean_value"))
     ranked = join_summary(sum_before(counts, "below", weight, keys, ["value"]), totals, keys, spread_by=["value"])
 
     def quantile(fraction: float) -> Column:

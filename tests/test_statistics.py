@@ -36,6 +36,11 @@ def test_describe_interpolates_and_lists_empty_columns(spark):
     )
 
 
+def test_a_constant_column_has_exactly_no_deviation(spark):
+    described = profile.describe({"t": column(spark, [0.1] * 3, "double").drop("at")})
+    assert rows_of(described, "mean_value", "std_value") == [(0.1, 0.0)]
+
+
 def test_box_figures(spark):
     groups = {"wild": [1, 2, 3, 4, 100], "even": [1, 2, 3, 4], "low": [-100, 10, 10, 10]}
     prices = [(name, float(value)) for name in groups for value in groups[name]]
@@ -82,6 +87,7 @@ def test_correlation_is_pairwise_and_null_for_constants(spark):
     ]
     matrix = correlation_matrix(table(spark, rows, "a int, b double, flat double, none double").repartition(3))
     assert_same_rows(rows_of(matrix), expected)
+    assert set(rows_of(matrix.where("column_a = column_b"), "correlation")) == {(1.0,), (None,)}
 
 
 def test_category_correlation_equals_that_of_the_flags(spark):
