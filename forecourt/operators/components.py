@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +11,24 @@ from forecourt.operators.skew import join_summary
 from forecourt.runtime.scratch import materialize
 
 
-def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
     """For each `node` of the edges (`a`, `b`), the least node of its component as `root`.
 
-    Every task finds the components of one range of edges. A node that several tasks saw links their
-    roots, and those links are the much smaller graph of the next pass. The fewer edges cross ranges,
-    the fewer passes it takes. By default Spark sizes the ranges.
+    Every task finds the components of one range of about `task_edges` edges, which bounds its memory.
+    A node that several tasks saw links their roots, and those links are the much smaller graph of the
+    next pass. The fewer edges cross ranges, the fewer passes it takes. The edges are read up to three
+    times, so pass stored or materialized rows.
     """
     passes = []
-    while True:
-        ranged = edges.repartitionByRange(partitions, "a", "b") if partitions else edges.repartitionByRange("a", "b")
+    while (tasks := math.ceil(edges.count() / task_edges)) > 1:
+        ranged = edges.repartitionByRange(tasks, "a", "b")
         # A node has at most one root per task.
         roots = materialize(_roots_within_tasks(ranged).groupBy("node").agg(F.collect_set("root").alias("roots")))
         passes.append(roots.select("node", F.array_min("roots").alias("root")))
         links = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where("a <> b")
-        if links.isEmpty():
-            break
-        edges = links.distinct()
+        edges = materialize(links.distinct())
 
-    settled = passes.pop()
+    settled = materialize(_roots_within_tasks(edges.repartition(1)))
     for earlier in reversed(passes):
         joined = join_summary(earlier, settled.toDF("root", "final"), ["root"], "left", spread_by=["node"])
         settled = joined.select("node", F.coalesce("final", "root").alias("root"))

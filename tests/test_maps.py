@@ -94,7 +94,7 @@ def test_components_are_joined_across_tasks(spark):
     chains = [nodes[:250], nodes[250:298], nodes[298:]]
     edges = table(spark, [edge for chain in chains for edge in zip(chain, chain[1:])], "a bigint, b bigint")
     expected = [(node, min(chain)) for chain in chains for node in chain]
-    assert_same_rows(rows_of(connected_components(edges, partitions=3)), expected)
+    assert_same_rows(rows_of(connected_components(edges, task_edges=60)), expected)
 
 
 def test_radius_clusters_keep_their_laws_in_any_input_order(spark, places, km):
