@@ -76,8 +76,9 @@ def identify_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
 
     A phrase costs log2 of the sample's size in bits, and the language with the fewest bits wins; a tie goes
     to the first by name. `bits_per_byte` is its estimate of the cross entropy. `score`, from 0 to 1, is its
-    share of a softmax over the languages' bits, scaled by the noise expected at the text's length. A text is
-    parsed in stretches of 2,048 bytes, ignoring case, ASCII digits and punctuation.
+    share of a softmax over the languages' bits, scaled by the noise expected at the text's length. It falls
+    to 0 as the phrases shrink from two bytes to one, as they do in an unknown script. A text is parsed in
+    stretches of 2,048 bytes, ignoring case, ASCII digits and punctuation.
 
     A text that is null, empty or without a letter is `und` with score 0 and null bits, as is every text if
     there are no languages. Every row is judged on its own, whatever its id. Other columns are passed on,
@@ -164,9 +165,10 @@ def _identify(texts: pa.Array, languages: list[Language]) -> pa.StructArray:
         data, offsets = _letters(texts.filter(judged))
         lengths = np.diff(offsets)
         phrase_bits = np.log2([[max(language.sample_bytes, 256)] for language in languages])
-        bits = count_phrases(data, offsets, languages) * phrase_bits
-        fewest = bits.min(axis=0)
+        phrases = count_phrases(data, offsets, languages)
+        bits = phrases * phrase_bits
+        fewest, matched = bits.min(axis=0), (lengths - phrases.min(axis=0)) / (lengths - 1)
         winners[judged], entropies[judged] = bits.argmin(axis=0), fewest / lengths
-        scores[judged] = 1 / np.exp((fewest - bits) / np.sqrt(lengths)).sum(axis=0)
+        scores[judged] = np.minimum(2 * matched, 1) / np.exp((fewest - bits) / np.sqrt(lengths)).sum(axis=0)
     names = pa.array([*(language.name for language in languages), UNDETERMINED])
     return to_structs(lang_pred=names.take(winners), score=scores, bits_per_byte=pa.array(entropies, mask=~judged))
