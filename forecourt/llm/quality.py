@@ -24,7 +24,6 @@ _REPEAT_WORDS = 8
 
 # A bucket is 2% wider than the one before, and values below the floor count as the floor.
 _BUCKET_GROWTH, _FLOOR = 1.02, 1e-4
-_LOW_PERCENTILE, _HIGH_PERCENTILE = 25, 75
 
 
 class Rule(NamedTuple):
@@ -116,8 +115,8 @@ def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float
     """For each `stratum`, a struct of language and source, the map `limits` from rule to (low, high).
 
     The limits lie `reach` interquartile ranges beyond the quartiles, so a clean source loses nothing, as it
-    would to a percentile cutoff. A source's quartiles are drawn towards those of its language, which weigh
-    as much as `prior_docs` documents; a small source thus gets sound limits too.
+    would to a percentile cutoff. Each source's sketch is topped up with `prior_docs` documents at the
+    quartiles of its language, so a small source gets the language's limits, and a large one its own.
     """
     buckets = [
         F.ceil(F.ln(F.greatest(F.expr(rule.measure), F.lit(_FLOOR))) / math.log(_BUCKET_GROWTH)) for rule in rules
@@ -129,31 +128,29 @@ def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float
         .agg(F.count("*").alias("docs"))
     )
     merged = sketches.groupBy("language", "rule", "bucket").agg(F.sum("docs").alias("docs"))
-    usual = _quartiles(merged, "language", "rule").selectExpr("language", "rule", "q1 AS usual_q1", "q3 AS usual_q3")
-    own = _quartiles(sketches, "stratum", "language", "rule")
+    strata = sketches.select("stratum", "language", "rule").distinct()
+    priors = join_summary(strata, _quartiles(merged, "language", "rule"), ["language", "rule"], spread_by=["stratum"])
+    priors = priors.select(*strata.columns, F.explode(F.array("q1", "q3")), F.lit(prior_docs // 2))
 
-    weight = F.col("docs") / (F.col("docs") + prior_docs)
-    q1, q3 = (weight * F.col(name) + (1 - weight) * F.col(f"usual_{name}") for name in ("q1", "q3"))
+    q1, q3 = (F.pow(F.lit(_BUCKET_GROWTH), F.col(bucket) - 0.5) for bucket in ("q1", "q3"))
     least_spreads = F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, float(rule.least_spread))])
     margin = reach * F.greatest(q3 - q1, least_spreads[F.col("rule")])
     limits = F.struct("rule", F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high")))
-    joined = join_summary(own, usual, ["language", "rule"], spread_by=["stratum"])
-    return joined.groupBy("stratum").agg(F.map_from_entries(F.collect_list(limits)).alias("limits"))
+    quartiles = _quartiles(sketches.union(priors), "stratum", "rule")
+    return quartiles.groupBy("stratum").agg(F.map_from_entries(F.collect_list(limits)).alias("limits"))
 
 
 def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The buckets `q1` and `q3` in which each sketch has its quartiles."""
     sketch = Window.partitionBy(*keys)
     running = sketches.withColumns(
         {"so_far": F.sum("docs").over(sketch.orderBy("bucket")), "total": F.sum("docs").over(sketch)}
     )
 
     def percentile(percent: int) -> Column:
-        bucket = F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), F.col("bucket")))
-        return F.pow(F.lit(_BUCKET_GROWTH), bucket - 0.5)
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), F.col("bucket")))
 
-    return running.groupBy(*keys).agg(
-        F.sum("docs").alias("docs"), percentile(_LOW_PERCENTILE).alias("q1"), percentile(_HIGH_PERCENTILE).alias("q3")
-    )
+    return running.groupBy(*keys).agg(percentile(25).alias("q1"), percentile(75).alias("q3"))
 
 
 def _repeated_words(words: Column) -> Column:
