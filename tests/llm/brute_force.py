@@ -105,3 +105,8 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     repeated = {at + shift for at, passage in enumerate(windows(words, 8)) if passages[passage] > 1 for shift in range(8)}
     symbols = sum(symbol in "#*$%&|<>" for symbol in text or "")
     return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def passes_luhn(digits: str) -> bool:
+    doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(digits[::-1]))
+    return sum(map(int, doubled)) % 10 == 0
