@@ -27,7 +27,10 @@ OPTIONAL_STATION_FIELDS = ("stationid", "brandid")
 
 QUARANTINE = Table("quarantine", "seq bigint, topic string, payload string, reason string")
 COMBINED_LOG = Table(
-    "combined_log", f"seq bigint, fueltype string, price double, lastupdated string, {schemas.STORED_STATIONS}", "json"
+    "combined_log",
+    f"seq bigint, fueltype string, price double, lastupdated string, {schemas.STORED_STATIONS}",
+    "json",
+    options={"ignoreNullFields": "false"},
 )
 
 _NUMBERS = ("price", *COORDINATES)
@@ -42,6 +45,11 @@ _LAYOUTS: Mapping[str, Layout] = {
 }
 
 
+def record_texts(kind: str) -> Column:
+    """The fields of a `price` or `station` record as a struct of unchecked texts, numbers as they are written."""
+    return _expressions(kind)[0]
+
+
 def price_fields(messages: DataFrame) -> DataFrame:
     """Add a price's four columns, unchecked: whatever is absent or cannot be read is null."""
     return _read(messages, "price").drop("record")

@@ -10,9 +10,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feed.records import accepted, decode_prices
+from forecourt.feed.records import accepted, decode_prices, record_texts
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION
-from forecourt.functions.json_text import parse_arrays_of_objects, quote_numbers
+from forecourt.functions.json_text import parse_arrays_of_objects
 from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_date_text, parse_feed_time
 from forecourt.operators.ordered import sum_before
@@ -133,26 +133,17 @@ def sightings(snapshots: DataFrame) -> DataFrame:
     return accepted(decoded).select(*SNAPSHOT_ORDER, "element_no", *PRICE_COLUMNS)
 
 
-def open_verbatim(snapshots: DataFrame) -> DataFrame:
-    """`open_snapshots`, with coordinates kept as they are written."""
-    quoted = snapshots.withColumns({"_original": F.col("body"), "body": quote_numbers(F.col("body"), COORDINATES)})
-    return open_snapshots(quoted).drop("body").withColumnRenamed("_original", "body")
-
-
 def raw_stations(opened: DataFrame) -> DataFrame:
     """Each station object's brand, name, address and coordinates, unchecked and as text."""
-    parsed = evaluate_once(
-        _elements(opened, "stations"),
-        record=F.from_json("payload", "brand string, name string, address string"),
-        place=F.from_json("payload", "location struct<latitude string, longitude string>"),
-    )
-    return parsed.select("snapshot_id", "element_no", "record.*", "place.location.*")
+    parsed = evaluate_once(_elements(opened, "stations"), record=record_texts("station"))
+    fields = [f"record.{name}" for name in ("brand", "name", "address", *COORDINATES)]
+    return parsed.select("snapshot_id", "element_no", *fields)
 
 
 def raw_prices(opened: DataFrame) -> DataFrame:
     """Each price object's four fields, unchecked; only the price is read as a number."""
-    record = F.from_json("payload", "stationcode string, fueltype string, price string, lastupdated string")
-    rows = evaluate_once(_elements(opened, "prices"), record=record).select("snapshot_id", "element_no", "record.*")
+    parsed = evaluate_once(_elements(opened, "prices"), record=record_texts("price"))
+    rows = parsed.select("snapshot_id", "element_no", *[f"record.{name}" for name in PRICE_COLUMNS])
     return rows.withColumn("price", parse_decimal(F.col("price")))
 
 

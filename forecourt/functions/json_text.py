@@ -2,12 +2,17 @@
 
 Objects are read as `map<string,string>`, because validation must see unknown fields and must tell an
 absent field from a null one. A value that is not a string reads as its JSON text.
+
+On its own, `from_json` passes numbers through a double, so that `1.50` comes back as `1.5`, and it reads the
+string `"[]"` and the array `[]` alike. Numbers are therefore quoted before parsing, and both they and such
+strings get a tag, which is taken out afterwards. The tag is drawn at random, so no input can hold it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,18 +23,16 @@ Layout = Mapping[str, "type | Layout"]
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]++"'
+_TAG = token_hex(10)
+# From the end of the last match, past whole strings, to the next number that stands as a value.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+_STRING_WITH_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
 
 
 def parse_object(text: Column) -> Column:
     """The members of a text that is exactly one JSON object, else null. Of a repeated key the last counts."""
-    # `from_json` ignores whatever follows the first value. The text is therefore read as the first
-    # element of an array, and counts only if the second element is the seal that was put behind it.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return _let(
-        F.from_json(sealed, "array<map<string,string>>", _STRICT),
-        lambda values: F.when(F.get(values, 1)["seal"] == seal, _last_of_each_key(F.get(values, 0))),
-    )
+    members = F.transform_keys(_tagged_members(text), lambda key, _: _untagged(key))
+    return F.transform_values(members, lambda _, value: _untagged(value))
 
 
 def parse_record(text: Column, layout: Layout) -> Column:
@@ -42,7 +45,7 @@ def parse_record(text: Column, layout: Layout) -> Column:
     the quotes, which gives the same struct at a fraction of the parser's cost.
     """
     return F.when(text.rlike(rf"\A{_pattern(layout)}\z"), _cut_record(text, layout)).otherwise(
-        _let(parse_object(text), lambda members: F.when(members.isNotNull(), _describe(text, members, layout)))
+        _let(_tagged_members(text), lambda members: F.when(members.isNotNull(), _describe(members, layout)))
     )
 
 
@@ -52,44 +55,50 @@ def parse_arrays_of_objects(text: Column, names: Sequence[str]) -> Column:
     A member that is absent or no array is null. Each element is an object's JSON text, or null for
     any other value, so that elements keep their positions.
     """
-    # Once read as text, the string "[]" looks like the array []. A tilde put in front of such
-    # strings keeps them apart, and is taken out again inside the elements.
-    marked = F.regexp_replace(text, r'"(?=~*+[\[{])', '"~')
-
-    def object_text(element: Column) -> Column:
-        unmarked = F.when(element.contains("~"), F.regexp_replace(element, r'"~(?=~*+[\[{])', '"')).otherwise(element)
-        return F.when(element.startswith("{"), unmarked)
 
     def elements(member: Column) -> Column:
-        return F.when(member.startswith("["), F.transform(F.from_json(member, "array<string>"), object_text))
+        values = F.from_json(member, "array<string>")
+        objects = F.transform(values, lambda value: F.when(value.startswith("{"), _untagged(value)))
+        return F.when(member.startswith("["), objects)
 
     return _let(
-        _let(marked, parse_object),
+        _tagged_members(text),
         lambda members: F.when(members.isNotNull(), F.struct(*[elements(members[name]).alias(name) for name in names])),
     )
 
 
-def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Turn the numbers under the given keys into strings, so that parsing keeps them as written."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-
-
 def to_object(*fields: Column | str) -> Column:
     """The fields as one JSON object, null fields included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _describe(text: Column, members: Column, layout: Layout) -> Column:
+def _tagged_members(text: Column) -> Column:
+    """`parse_object` with the tags left in, so that only an array or an object begins with a bracket."""
+    tagged = F.regexp_replace(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TAG}$2"'), _STRING_WITH_BRACKET, f'"{_TAG}')
+    # `from_json` ignores whatever follows the first value. The text is therefore read as the first
+    # element of an array, and counts only if the second element is the seal that was put behind it.
+    sealed = F.concat(F.lit("["), tagged, F.lit(f',{{"seal":"{_TAG}"}}]'))
+    return _let(
+        F.from_json(sealed, "array<map<string,string>>", _STRICT),
+        lambda values: F.when(F.get(values, 1)["seal"] == _TAG, _last_of_each_key(F.get(values, 0))),
+    )
+
+
+def _untagged(value: Column) -> Column:
+    restored = F.replace(F.regexp_replace(value, f'"{_TAG}({_NUMBER})"', "$1"), F.lit(_TAG))
+    return F.when(value.contains(_TAG), restored).otherwise(value)
+
+
+def _describe(members: Column, layout: Layout) -> Column:
     complete, fields = _has_keys(members, layout), []
     for name, kind in layout.items():
         if isinstance(kind, Mapping):
-            # Read with a type, a string that merely looks like an object is null.
-            inner = _let(F.from_json(text, f"{name} map<string,string>")[name], _last_of_each_key)
+            inner = _let(F.from_json(members[name], "map<string,string>"), _last_of_each_key)
             inner = F.when(members[name].startswith("{"), inner)
             complete &= F.coalesce(_has_keys(inner, kind), F.lit(True))
-            fields += [inner[field].alias(field) for field in kind]
+            fields += [_let(inner[field], _untagged).alias(field) for field in kind]
         else:
-            fields.append(members[name].alias(name))
+            fields.append(_untagged(members[name]).alias(name))
     empty_keys = F.map_keys(F.map_filter(members, lambda _, value: F.coalesce(value, F.lit("")) == ""))
     return F.struct(*fields, complete.alias("complete"), empty_keys.alias("empty_keys"))
 

@@ -202,7 +202,7 @@ def test_raw_coordinates_stay_as_written(spark):
         {"location": [{"latitude": 1}]},
         {"location": "{\\"latitude\\": 1}"}
     ]}"""
-    stations = snapshots.raw_stations(snapshots.open_verbatim(snapshot_table(spark, body)))
+    stations = snapshots.raw_stations(snapshots.open_snapshots(snapshot_table(spark, body)))
     assert rows_of(stations, "element_no", "brand", "latitude", "longitude") == [
         (0, "", "-33.50", "1.5e2"),
         (1, None, None, None),
