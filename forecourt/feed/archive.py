@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.feed.records import accepted, decode_combined, decode_prices, decode_stations
 from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, on_topic
-from forecourt.runtime.scratch import materialize_all
+from forecourt.runtime.scratch import materialize, materialize_all
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
 
 
@@ -18,6 +19,11 @@ def decode_topics(
     return materialize_all(decode_stations(stations), decode_prices(prices))
 
 
+def for_quarantine(judged: DataFrame) -> DataFrame:
+    """Materialize judged messages, keeping the payloads of only the rejected ones."""
+    return materialize(judged.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload"))))
+
+
 def valid_prices(messages: DataFrame, topic: str = RAW_PRICE) -> DataFrame:
     """The topic's valid price records, each with its `seq`."""
     return accepted(decode_prices(on_topic(messages, topic))).select("seq", *PRICE_COLUMNS)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.feed import snapshots
-from forecourt.feed.archive import valid_prices, valid_stations
+from forecourt.feed.archive import for_quarantine, valid_prices, valid_stations
 from forecourt.feed.enrichment import reject_unknown, with_station
 from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, combined_fields, decode_prices, decode_stations, rejected
 from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
+from forecourt.operators.skew import ready_to_join
 from forecourt.plans import feed_reports, store_reports
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, CommitFolder, Table, publish
@@ -44,7 +45,7 @@ def append_snapshots(spark: SparkSession, input_dir: str, output_dir: str, docum
     else:
         landed = read_table(spark, input_dir, "snapshots")
     new = landed.join(folder.appended(LOADED_SNAPSHOTS), "snapshot_id", "left_anti")
-    opened = snapshots.open_verbatim(new)
+    opened = snapshots.open_snapshots(new)
     opened = materialize(opened.withColumn("body", F.when(~F.col("readable"), F.col("body"))))
     return folder.commit(
         {
@@ -74,7 +75,7 @@ def account_for_messages(spark: SparkSession, input_dir: str, store_dir: str, ou
     store = open_store(spark, store_dir)
     messages = read_table(spark, input_dir, "feed_messages")
     start_mark = store.latest_update(FIRST_MARK)
-    outcomes = _for_quarantine(feed_reports.message_outcomes(messages, store.stations(), start_mark))
+    outcomes = for_quarantine(feed_reports.message_outcomes(messages, store.stations(), start_mark))
     outputs = {"outcomes": feed_reports.outcome_counts(outcomes), QUARANTINE: rejected(outcomes)}
     return publish(spark, output_dir, outputs)
 
@@ -84,16 +85,18 @@ def report_orphans(spark: SparkSession, input_dir: str, store_dir: str, output_d
     """List in `orphans` the station codes that send prices but are not stored, and quarantine those prices."""
     messages = read_table(spark, input_dir, "feed_messages")
     codes = open_store(spark, store_dir).stations().select("code")
-    judged = reject_unknown(with_station(decode_prices(on_topic(messages, RAW_PRICE)), codes))
+    judged = reject_unknown(with_station(ready_to_join(decode_prices(on_topic(messages, RAW_PRICE)), codes), codes))
     orphans = materialize(judged.where(F.col("reject_reason") == "unknown_station"))
     report = feed_reports.orphan_stations(orphans, valid_stations(messages))
     return publish(spark, output_dir, {"orphans": report, QUARANTINE: rejected(orphans)})
 
 
+@scratch_scope()
 def export_combined_log(spark: SparkSession, input_dir: str, store_dir: str, output_dir: str) -> Commit:
     """Write each valid raw price of a stored station, with that station's details, as a line of JSON."""
     prices = valid_prices(read_table(spark, input_dir, "feed_messages"))
-    combined = with_station(prices, open_store(spark, store_dir).stations(), "inner")
+    stations = open_store(spark, store_dir).stations()
+    combined = with_station(ready_to_join(prices, stations), stations, "inner")
     return publish(spark, output_dir, {COMBINED_LOG: combined.select("seq", *combined_fields())})
 
 
@@ -107,11 +110,6 @@ def trace_stations(spark: SparkSession, input_dir: str, store_dir: str, output_d
 
 @scratch_scope()
 def _publish_verdicts(decoded: DataFrame, output_dir: str) -> Commit:
-    decoded = _for_quarantine(decoded)
+    decoded = for_quarantine(decoded)
     outputs = {"verdicts": decoded.drop("topic", "received_at", "payload"), QUARANTINE: rejected(decoded)}
     return publish(decoded.sparkSession, output_dir, outputs)
-
-
-def _for_quarantine(judged: DataFrame) -> DataFrame:
-    """Materialize judged messages, keeping the payloads of only the rejected ones."""
-    return materialize(judged.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload"))))

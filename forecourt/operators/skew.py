@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.runtime.evaluation import estimated_bytes
+from forecourt.runtime.evaluation import estimated_bytes, in_parallel
 from forecourt.runtime.scratch import materialize
 
 _MOST_SHARES = 20_000
+# A lookup may gain a column or two on its way to the join.
+_SIZE_MARGIN = 4
 
 
 def share_count(rows: DataFrame) -> int:
@@ -42,44 +45,60 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return broadcast_share(rows) >= 1
 
 
+def ready_to_join(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Costly facts, materialized unless the lookup is so small that `skew_join` is sure to read them only once."""
+    return facts if broadcast_share(lookup) >= _SIZE_MARGIN else materialize(facts)
+
+
 def skew_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    dirty_lookup: bool = False,
 ) -> DataFrame:
     """`facts.join(lookup, keys, how)`, for facts of which one key may hold a large part.
 
     A side that is small enough is left to Spark's broadcast join, which no key can unbalance.
     Otherwise one pass over the facts' keys finds the hot ones. Their facts are salted by a hash of the
     `spread_by` columns, which a retried task repeats exactly, and their lookup rows go to every salt.
+
+    With `dirty_lookup`, a null or repeated key may hold a large part of the lookup too, and is treated
+    in the same way with the sides exchanged. Keys of different types are joined, and returned, as the wider one.
     """
     keys = list(keys)
-    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "right", *(() if dirty_lookup else ("left_semi", "left_anti"))):
         raise ValueError(f"unsupported join type: {how}")
+    facts, lookup = _with_common_types(facts, lookup, keys)
     broadcastable = {"inner": [lookup, facts], "right": [facts]}.get(how, [lookup])
     if any(map(fits_broadcast, broadcastable)):
         return facts.join(lookup, keys, how)
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"both sides must have the same types in {keys}")
 
     shares = share_count(facts)
-    hashes = hot_hashes(facts.agg(*key_sketch(keys, shares)).first(), shares)
-    if not hashes:
+    hot_facts, hot_lookup = in_parallel(
+        facts.sparkSession,
+        partial(_hot_keys, facts, keys, shares),
+        partial(_hot_keys, lookup, keys, shares) if dirty_lookup else set,
+    )
+    if not hot_facts and not hot_lookup:
         return facts.join(lookup, keys, how)
 
-    hot = F.xxhash64(*keys).isin(hashes)
+    hot_lookup -= hot_facts
     # Exact copies get the same hash. Spark's own skew handling parts them, except in a right join,
     # where the partition that they come from has to.
-    origin = [F.spark_partition_id()] if how == "right" else []
-    salt = F.when(hot, F.pmod(F.hash(*spread_by, *origin), F.lit(shares))).otherwise(0)
-    salted = facts.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    # Facts with a null key are spread like any others, but there is nothing for them to match.
-    copied = hot & ~F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    salts = F.sequence(F.lit(0), F.when(copied, shares - 1).otherwise(0))
-    copies = lookup.select("*", copied.alias("_copied"), F.explode(salts).alias("_salt"))
-    joined = salted.join(copies, [*keys, "_salt"], how)
+    origin = F.spark_partition_id()
+    fact_salt, lookup_salt = F.hash(*spread_by, *([origin] if how == "right" else [])), F.hash(*lookup.columns, origin)
+    joined = _salted(facts, keys, shares, fact_salt, hot_facts, hot_lookup, "_fact_copied").join(
+        _salted(lookup, keys, shares, lookup_salt, hot_lookup, hot_facts, "_lookup_copied"), [*keys, "_salt"], how
+    )
+    # A hot key has rows under some salt, so the other side's unmatched copies are no misses.
     if how == "right":
-        # A hot key has facts under some salt, so its unmatched copies are no misses.
-        joined = joined.where(F.col("_matched").isNotNull() | ~F.col("_copied"))
-    return joined.drop("_salt", "_matched", "_copied")
+        joined = joined.where("_fact_copied IS NOT NULL OR NOT _lookup_copied")
+    elif how == "left":
+        joined = joined.where("_lookup_copied IS NOT NULL OR NOT _fact_copied")
+    return joined.drop("_salt", "_fact_copied", "_lookup_copied")
 
 
 def join_summary(
@@ -92,3 +111,30 @@ def join_summary(
     """
     summary = summary if fits_broadcast(summary) else materialize(summary)
     return skew_join(rows, summary, keys, how, spread_by=spread_by)
+
+
+def _with_common_types(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    if all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys):
+        return facts, lookup
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return facts.withColumns(casts), lookup.withColumns(casts)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], shares: int) -> set[int]:
+    return set(hot_hashes(rows.agg(*key_sketch(keys, shares)).first(), shares))
+
+
+def _salted(
+    rows: DataFrame, keys: Sequence[str], shares: int, salt: Column, split: set[int], copied: set[int], flag: str
+) -> DataFrame:
+    """Rows with a `split` key get one `_salt` of many. Those with a `copied` key get every salt, and the flag."""
+    key_hash = F.xxhash64(*keys)
+    # Rows with a null key are spread like any others, but there is nothing for them to match.
+    is_copied = key_hash.isin(sorted(copied)) & ~F.array_contains(F.array(*map(F.isnull, keys)), True)
+    own = F.when(key_hash.isin(sorted(split)), F.pmod(salt, F.lit(shares))).otherwise(0)
+    salted = rows.withColumns({"_salt": own if split else F.lit(0), flag: is_copied})
+    if not copied:
+        return salted
+    salts = F.when(F.col(flag), F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array("_salt"))
+    return salted.withColumn("_salt", F.explode(salts))

@@ -42,25 +42,25 @@ def with_prices(observations: DataFrame, prices: DataFrame, how: str = "left") -
     """One row per price of each observation. A `left` join keeps observations that have none."""
     keyed = prices.withColumnRenamed("observation", "observation_no")
     side = "right" if how == "left" else how
-    return skew_join(keyed, observations, ["observation_no"], side, spread_by=["fuel_code", "price"])
+    return skew_join(keyed, observations, ["observation_no"], side, spread_by=["fuel_code", "price"], dirty_lookup=True)
 
 
 def with_stations(observations: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:
     """Add the station's suburb and coordinates, and its brand as `company`."""
     named = stations.withColumnRenamed("brand", "company")
-    return skew_join(observations, named, ["service_station_no"], how, spread_by=["observation_no"])
+    return skew_join(observations, named, ["service_station_no"], how, spread_by=_spread_by(observations))
 
 
 def with_fuels(rows: DataFrame, fuels: DataFrame, how: str = "left") -> DataFrame:
     """Add the fuel's name and main component."""
     named = fuels.withColumnsRenamed({"fuel": "fuel_code", "name": "fuel_name"})
-    return skew_join(rows, named, ["fuel_code"], how, spread_by=["observation_no"])
+    return skew_join(rows, named, ["fuel_code"], how, spread_by=_spread_by(rows))
 
 
 def with_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the company's home country and source link. Only a listed company's country is filled in."""
     named = companies.fillna({"hq_country": NO_COUNTRY}).selectExpr("company", "hq_country", "source AS company_source")
-    return skew_join(rows, named, ["company"], "left", spread_by=["observation_no"])
+    return skew_join(rows, named, ["company"], "left", spread_by=_spread_by(rows))
 
 
 def observed_prices(
@@ -85,3 +85,8 @@ def wide_table(
     """Every observation with its prices, and their fuel, station and company."""
     rows = with_fuels(observed_prices(observations, prices, stations), fuels)
     return with_companies(rows, companies).select(*WIDE_COLUMNS)
+
+
+def _spread_by(rows: DataFrame) -> list[str]:
+    """What tells observations apart even if their number is null or repeated."""
+    return [name for name in ("observation_no", "service_station_no", "price_date") if name in rows.columns]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.keyed import first_per_key, last_per_key, split_contested, top_per_key, with_unique_ids
 from forecourt.operators.ordered import last_before, max_before, number_rows, sum_before
 from forecourt.operators.skew import skew_join
+from forecourt.plans.wide import with_prices
 from forecourt.runtime.evaluation import estimated_bytes
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
@@ -96,6 +97,32 @@ def test_a_right_join_spreads_even_exact_copies(spark, no_broadcast, fixed_parti
     assert largest_share_of_hot_rows(skew_join(copies, lookup, ["key"], "right", spread_by=["value"])) < 0.6
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_hot_keys_of_the_lookup_change_no_row(spark, no_broadcast, events, how):
+    facts = table(spark, [*events, (None, 1, 1)], EVENTS)
+    names = [(key, str(number)) for key in (None, "key1", "unused") for number in range(50)] + [("hot", "a")] * 30
+    lookup = table(spark, names, "key string, name string")
+    salted = skew_join(facts, lookup, ["key"], how, spread_by=["seq"], dirty_lookup=True)
+    assert_same_rows(rows_of(salted), rows_of(facts.join(lookup, "key", how)))
+
+
+@pytest.mark.parametrize("number", ["NULL", "7"])
+def test_observations_that_share_a_number_are_spread_evenly(spark, no_broadcast, fixed_partitions, number):
+    observations = spark.range(30_000, numPartitions=1).selectExpr(f"IF(id % 3 = 0, {number}, id) AS observation_no", "id")
+    prices = spark.range(30_000).selectExpr("id AS observation", "'U91' AS fuel_code", "1D AS price")
+    sizes = [size for (size,) in rows_of(with_prices(observations, prices).groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+def test_keys_of_different_types_join_alike_on_both_paths(spark, request):
+    facts, lookup = spark.range(100).selectExpr("int(id % 3) AS key", "id"), spark.range(2).toDF("key")
+    broadcast = skew_join(facts, lookup, ["key"], spread_by=["id"])
+    expected = rows_of(broadcast)
+    request.getfixturevalue("no_broadcast")
+    salted = skew_join(facts, lookup, ["key"], spread_by=["id"])
+    assert len(expected) == 67 and rows_of(salted) == expected and salted.dtypes == broadcast.dtypes
+
+
 def test_one_row_per_key_keeps_its_nulls(spark):
     rows = table(spark, [("a", 1, 5), ("a", 3, None), ("a", 2, 9), ("b", 1, 1)], EVENTS)
     assert rows_of(last_per_key(rows, ["key"], ["seq"], rows=F.count("*"))) == [("a", 3, None, 3), ("b", 1, 1, 1)]
