@@ -29,8 +29,8 @@ def load_store(spark: SparkSession, input_dir: str, store_dir: str) -> Store:
     return Store(spark, store_dir).create(open_store(spark, input_dir))
 
 
-def compact_store(spark: SparkSession, store_dir: str) -> Commit:
-    """Fold the store's changes into fresh copies of its tables. Ingestion may go on meanwhile."""
+def compact_store(spark: SparkSession, store_dir: str) -> Commit | None:
+    """Fold the store's changes into fresh copies of the dates that they touch. Ingestion may go on meanwhile."""
     return open_store(spark, store_dir).create().folder.compact(STATIONS, PRICES)
 
 

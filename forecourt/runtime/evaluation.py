@@ -31,6 +31,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
 
 
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows together, so that it is written as few files. Spark splits a value with too many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    small = estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores, column) if small else rows.hint("rebalance", column)
+
+
 def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will use.
 

@@ -32,6 +32,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder unless it exists."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     file_system, source_path = _resolve(spark, source)

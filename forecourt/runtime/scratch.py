@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,12 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """Where a session that runs in one process, and names no folder, keeps its scratch tables."""
+    return tempfile.mkdtemp(prefix="forecourt-")

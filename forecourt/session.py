@@ -14,6 +14,8 @@ _SETTINGS = {
     # A micro-batch runs many small plans. With these two, the next batch finds their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A table has a folder per date, and starting a job to list a few months of them takes longer than listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

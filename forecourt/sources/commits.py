@@ -10,9 +10,9 @@ A folder takes one writer at a time, and needs the atomic rename that Spark's ch
 from __future__ import annotations
 
 import time
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.keyed import split_contested
 from forecourt.runtime import files
-from forecourt.runtime.evaluation import empty_table, in_parallel
+from forecourt.runtime.evaluation import empty_table, gather_by, in_parallel
 
 _COMMIT_NAME = "[0-9]" * 9 + "-*"
 _COMMIT_NO = "commit_no"
 # Starts the label of a commit of full copies, and sorts it behind the commit whose number it takes.
 _COPY_LABEL = "~"
+_DAY = "day"
 
 
 def newest(column: str) -> Column:
@@ -49,46 +50,50 @@ class Table:
     schema: str | None = None
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    # A time or date column; each of its dates gets a folder.
+    by_date_of: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table with one row per key, to which each commit adds only the rows that changed.
 
-    A column without an entry in `rules` takes its newest value. The full copies that loading and
-    compaction write are laid out by `partition_by`. A large table should name its `time_key`, so that
-    reading it regroups only the dates with many changes.
+    A column without an entry in `rules` takes its newest value. A table that grows with time should
+    name the key that holds the time as `time_key`. Its copies and changes then have a folder per date,
+    so that a reader opens only the dates that it wants, and compaction rewrites only those that changed.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
     rules: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
     time_key: str | None = None
 
     @property
     def changes(self) -> Table:
-        return Table(f"{self.name}.changes", f"{self.schema}, {_COMMIT_NO} int")
+        return Table(f"{self.name}.changes", f"{self.schema}, {_COMMIT_NO} int", by_date_of=self.time_key)
 
     @property
     def full_copy(self) -> Table:
-        return Table(self.name, self.schema, partition_by=self.partition_by)
+        return Table(self.name, self.schema, by_date_of=self.time_key)
 
 
 # A function stands for rows whose planning runs Spark jobs; it is called while the other tables are written.
-Content = DataFrame | Callable[[], DataFrame] | MLWritable
+# Several DataFrames are the blocks of a very wide table, and are written as `name`, `name.2` and so on.
+Content = DataFrame | Callable[[], DataFrame] | Iterable[DataFrame] | MLWritable
 Outputs = Mapping[str | Table | KeyedTable, Content]
+DayFilter = Callable[[date], bool]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished commit. `tables` names what it holds, with the schemas if this process wrote it."""
+    """One finished commit. `schemas` has those of its tables if this process wrote it."""
 
     spark: SparkSession
     folder: str
     name: str
-    tables: Mapping[str, StructType | None]
+    schemas: Mapping[str, StructType | None] = field(default_factory=dict)
 
     @property
     def number(self) -> int:
@@ -106,7 +111,8 @@ class Commit:
         """One table as this commit wrote it."""
         table = _declared(table)
         path = files.escape_glob(f"{self.path}/{table.name}")
-        return self.spark.read.load(path, table.format, table.schema or self.tables.get(table.name))
+        schema = table.schema or self.schemas.get(table.name)
+        return self.spark.read.load(path, table.format, schema, recursiveFileLookup=bool(table.by_date_of), **table.options)
 
 
 class CommitFolder:
@@ -116,35 +122,32 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self.commits: list[Commit] = []
+        self._listed: dict[tuple[str, str], list[str]] = {}
         self.refresh()
 
     def refresh(self) -> None:
-        """Take in the commits that others have made. Only those that are new to the view are looked into."""
-        pattern = _COMMIT_NAME
-        if self.commits:
-            new = set(files.find(self.spark, self.path, _COMMIT_NAME)) - {commit.name for commit in self.commits}
-            if not new:
-                return
-            pattern = f"{{{','.join(map(files.escape_glob, new))}}}"
-        found = defaultdict(dict)
-        for path in files.find(self.spark, self.path, f"{pattern}/*"):
-            name, table = path.split("/")
-            found[name][table] = None
-        self.commits += [Commit(self.spark, self.path, name, tables) for name, tables in found.items()]
+        """Take in the names of the commits that others have made. A commit is looked into only when needed."""
+        new = set(files.find(self.spark, self.path, _COMMIT_NAME)) - {commit.name for commit in self.commits}
+        self.commits += [Commit(self.spark, self.path, name) for name in new]
         self.commits.sort(key=lambda commit: commit.name)
 
     @property
     def last_number(self) -> int:
         return self.commits[-1].number if self.commits else 0
 
-    def find(self, label: str) -> Commit | None:
-        """The commit with this label, if there is one."""
-        return next((commit for commit in reversed(self.commits) if commit.label == label), None)
+    def last_labelled(self, prefix: str) -> Commit | None:
+        """The newest commit whose label starts like this, if there is one."""
+        return next((commit for commit in reversed(self.commits) if commit.label.startswith(prefix)), None)
+
+    def last_holding(self, table: str | Table) -> Commit | None:
+        """The newest commit that wrote the table, if there is one."""
+        table = _declared(table)
+        commits = self._holding(table, self.commits[-2:]) or self._holding(table, self.commits)
+        return commits[-1] if commits else None
 
-    def holding(self, table: str | Table) -> list[Commit]:
-        """The commits that wrote the table, oldest first."""
-        name = _declared(table).name
-        return [commit for commit in self.commits if name in commit.tables]
+    def copies_of(self, table: KeyedTable) -> list[Commit]:
+        """The commits with a full copy of the table, or of some of its dates, oldest first."""
+        return self._holding(table.full_copy, [one for one in self.commits if one.label.startswith(_COPY_LABEL)])
 
     def commit(self, outputs: Outputs, label: str | None = None) -> Commit:
         """Write the tables as one new commit. A keyed table's rows must hold each key once."""
@@ -157,66 +160,118 @@ class CommitFolder:
                 tables[_declared(table)] = rows
         return self._write(number, label or uuid4().hex, tables)
 
-    def replace(self, contents: Mapping[KeyedTable, DataFrame]) -> Commit:
-        """Write full copies of keyed tables, which stand in for all commits in this view.
+    def replace(self, contents: Outputs, emptied: Collection[date] = ()) -> Commit:
+        """Write full copies of keyed tables, which stand in for all their changes in this view.
 
-        The copies take the number of the last such commit, so whatever a running job commits in the
-        meantime still applies on top of them.
+        For a table with a time key, the copy replaces only the dates that it has rows for, and those
+        `emptied`. They must include all of its `changed_days`.
+
+        The copies take the number of the last commit in the view, so whatever a running job commits in
+        the meantime still applies on top of them.
         """
-        tables = {table.full_copy: rows for table, rows in contents.items()}
-        return self._write(self.last_number, f"{_COPY_LABEL}{time.time_ns()}", tables)
+        tables = {
+            table.full_copy if isinstance(table, KeyedTable) else _declared(table): rows
+            for table, rows in contents.items()
+        }
+        return self._write(self.last_number, f"{_COPY_LABEL}{time.time_ns()}", tables, emptied)
+
+    def compact(self, *tables: KeyedTable) -> Commit | None:
+        """Fold the changes of keyed tables into full copies. Tables and dates without changes are left alone."""
+        self.refresh()
+        changed = [table for table in tables if self._changes_to(table)]
+        contents = {table: self.merged(table, self.changed_days(table).__contains__) for table in changed}
+        return self.replace(contents) if contents else None
 
-    def compact(self, *tables: KeyedTable) -> Commit:
-        """Fold the changes of keyed tables into full copies, which makes reading them cheaper."""
-        return self.replace({table: self.merged(table) for table in tables})
+    def changed_days(self, table: KeyedTable) -> set[date]:
+        """The dates on which a table has changes that no copy includes yet."""
+        return {day for day, _ in self._day_folders(table.changes, self._changes_to(table))}
 
     def latest(self, table: str | Table) -> DataFrame:
         """A table that each commit replaces: its newest edition."""
-        commits = self.holding(table)
-        return commits[-1].read(table) if commits else self._read(_declared(table), [])
+        commit = self.last_holding(table)
+        return commit.read(table) if commit else self._read(_declared(table), [])
 
     def appended(self, table: str | Table, after: int = -1) -> DataFrame:
         """A table that each commit adds to: the rows of all commits numbered above `after`."""
-        commits = [commit for commit in self.holding(table) if commit.number > after]
-        return self._read(_declared(table), commits)
+        table = _declared(table)
+        return self._read(table, _folders(table, self._holding(table, self._after(after))))
 
-    def merged(self, table: KeyedTable) -> DataFrame:
-        """A keyed table as it stands: its newest full copy with the later changes applied."""
-        copy, later = self._parts(table)
-        if not later:
+    def merged(self, table: KeyedTable, days: DayFilter | None = None) -> DataFrame:
+        """A keyed table as it stands, or some dates of it: its newest full copy with the later changes applied."""
+        copied, changed = self._parts(table, days)
+        copy = self._read(table.full_copy, copied)
+        if not changed:
             return copy
-        changes = self._read(table.changes, later)
-        if not self.holding(table.full_copy):
-            return _fold(table, changes) if len(later) > 1 else changes.drop(_COMMIT_NO)
+        changes = self._read(table.changes, changed)
+        if not copied:
+            return _fold(table, changes) if len(changed) > 1 else changes.drop(_COMMIT_NO)
         contested, untouched = split_contested(copy, changes, table.keys, table.time_key)
         return _fold(table, changes.unionByName(contested.withColumn(_COMMIT_NO, F.lit(0)))).unionByName(untouched)
 
     def versions(self, table: KeyedTable) -> DataFrame:
         """A keyed table's rows before merging, which is cheaper where a repeated key does no harm."""
-        copy, later = self._parts(table)
-        return copy.unionByName(self._read(table.changes, later).drop(_COMMIT_NO)) if later else copy
-
-    def _parts(self, table: KeyedTable) -> tuple[DataFrame, list[Commit]]:
-        copies, changes = self.holding(table.full_copy), self.holding(table.changes)
-        covered = copies[-1].number if copies else -1
-        return self.latest(table.full_copy), [commit for commit in changes if commit.number > covered]
-
-    def _read(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
-        if commits:
-            paths = [files.escape_glob(f"{commit.path}/{table.name}") for commit in commits]
-            return self.spark.read.load(paths, table.format, table.schema, recursiveFileLookup=True)
+        copied, changed = self._parts(table, None)
+        return self._read(table.full_copy, copied + changed)
+
+    def _after(self, number: int) -> list[Commit]:
+        return [commit for commit in self.commits if commit.number > number]
+
+    def _changes_to(self, table: KeyedTable) -> list[Commit]:
+        copies = self.copies_of(table)
+        return self._holding(table.changes, self._after(copies[-1].number if copies else -1))
+
+    def _parts(self, table: KeyedTable, days: DayFilter | None) -> tuple[list[str], list[str]]:
+        """The folders of the table's newest copy, which may differ from date to date, and those of later changes."""
+        copies, changes = self.copies_of(table), self._changes_to(table)
+        copied, changed = _folders(table.full_copy, copies[-1:]), _folders(table.changes, changes)
+        if table.time_key and (days or len(copies) > 1):
+            newest_copies = dict(self._day_folders(table.full_copy, copies))
+            copied = [path for day, path in newest_copies.items() if not days or days(day)]
+        if table.time_key and days:
+            changed = [path for day, path in self._day_folders(table.changes, changes) if days(day)]
+        return copied, changed
+
+    def _holding(self, table: Table, commits: Sequence[Commit]) -> list[Commit]:
+        self._list([commit for commit in commits if not commit.schemas], "*")
+        return [commit for commit in commits if table.name in (commit.schemas or self._listed[commit.name, "*"])]
+
+    def _day_folders(self, table: Table, commits: Sequence[Commit]) -> list[tuple[date, str]]:
+        pattern = f"{table.name}/{_DAY}=*"
+        self._list(commits, pattern)
+        return [
+            (date.fromisoformat(name.partition("=")[2]), f"{commit.path}/{table.name}/{name}")
+            for commit in commits
+            for name in self._listed[commit.name, pattern]
+        ]
+
+    def _list(self, commits: Sequence[Commit], pattern: str) -> None:
+        """Find what matches the pattern in each commit, in one request. Commits never change, so once is enough."""
+        found = {commit.name: [] for commit in commits if (commit.name, pattern) not in self._listed}
+        if found:
+            for path in files.find(self.spark, self.path, f"{{{','.join(map(files.escape_glob, found))}}}/{pattern}"):
+                found[path.partition("/")[0]].append(path.rpartition("/")[2])
+            self._listed |= {(name, pattern): matches for name, matches in found.items()}
+
+    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            paths = list(map(files.escape_glob, folders))
+            return self.spark.read.load(paths, table.format, table.schema, recursiveFileLookup=True, **table.options)
         if table.schema is None:
             raise FileNotFoundError(f"no commit in {self.path} holds the table {table.name}")
         return empty_table(self.spark, table.schema)
 
-    def _write(self, number: int, label: str, tables: Mapping[Table, Content]) -> Commit:
+    def _write(self, number: int, label: str, tables: Mapping[Table, Content], emptied: Collection[date] = ()) -> Commit:
         staging = f"{self.path}/_staging-{uuid4().hex}"
         saves = [partial(_save, content, table, staging) for table, content in tables.items()]
         try:
             schemas = {table.name: schema for table, schema in zip(tables, in_parallel(self.spark, *saves))}
-            taken = files.find(self.spark, self.path, f"{number:09d}-[^{_COPY_LABEL}]*")
-            if taken and not label.startswith(_COPY_LABEL):
-                raise FileExistsError(f"another writer has committed {taken[0]} to {self.path}")
+            for table in tables:
+                for day in emptied if table.by_date_of else ():
+                    files.make_folder(self.spark, f"{staging}/{table.name}/{_DAY}={day}")
+            # A copy must build on all earlier copies, and any other commit must have its number to itself.
+            rivals = f"*-{_COPY_LABEL}*" if label.startswith(_COPY_LABEL) else f"{number:09d}-[^{_COPY_LABEL}]*"
+            if unseen := set(files.find(self.spark, self.path, rivals)) - {commit.name for commit in self.commits}:
+                raise FileExistsError(f"another writer has committed {min(unseen)} to {self.path}")
         except Exception:
             files.remove_own(self.spark, staging)
             raise
@@ -235,15 +290,29 @@ def _declared(table: str | Table) -> Table:
     return Table(table) if isinstance(table, str) else table
 
 
+def _folders(table: Table, commits: Sequence[Commit]) -> list[str]:
+    return [f"{commit.path}/{table.name}" for commit in commits]
+
+
 def _save(content: Content, table: Table, folder: str) -> StructType | None:
     path = f"{folder}/{table.name}"
+    content = content() if callable(content) else content
+    if isinstance(content, DataFrame):
+        _save_rows(content, table, path)
+        return content.schema
     if isinstance(content, MLWritable):
         content.save(path)
-        return None
-    rows = content if isinstance(content, DataFrame) else content()
-    options = {"ignoreNullFields": False} if table.format == "json" else {}
-    rows.write.save(path, table.format, partitionBy=list(table.partition_by), **options)
-    return rows.schema
+    else:
+        for number, block in enumerate(content, 1):
+            _save_rows(block, table, path if number == 1 else f"{path}.{number}")
+    return None
+
+
+def _save_rows(rows: DataFrame, table: Table, path: str) -> None:
+    partition_by = list(table.partition_by)
+    if table.by_date_of:
+        rows, partition_by = gather_by(rows.withColumn(_DAY, F.to_date(table.by_date_of)), _DAY), [_DAY]
+    rows.write.save(path, table.format, partitionBy=partition_by, **table.options)
 
 
 def _fold(table: KeyedTable, versions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +12,22 @@ from forecourt import schemas
 from forecourt.functions.times import moment
 from forecourt.operators.keyed import last_per_key, with_unique_ids
 from forecourt.runtime import files
+from forecourt.runtime.evaluation import small_table, union_all
 from forecourt.schemas import PRICE_COLUMNS, PRICE_KEY, STATION_COLUMNS
-from forecourt.sources.commits import CommitFolder, KeyedTable, oldest
+from forecourt.sources.commits import Commit, CommitFolder, DayFilter, KeyedTable, oldest
 from forecourt.sources.tables import read_table, table_path
 
 STATIONS = KeyedTable("stations", schemas.STORED_STATIONS, keys=["code"])
 # `writes` counts how often ingestion wrote the key. A key keeps the id that it was first given.
 PRICES = KeyedTable(
     "prices",
-    f"{schemas.STORED_PRICES}, writes bigint, price_month date",
-    keys=[*PRICE_KEY, "price_month"],
+    f"{schemas.STORED_PRICES}, writes bigint",
+    keys=PRICE_KEY,
     rules={"price_id": oldest, "writes": F.sum},
-    partition_by=["price_month"],
     time_key="lastupdated",
 )
+# The highest id that was in use when prices last left the store, so that none of theirs is given out again.
+_RETIRED_IDS = KeyedTable("retired_ids", "price_id bigint", keys=["price_id"])
 
 
 class Store:
@@ -49,24 +51,24 @@ class Store:
 
     def prices(self) -> DataFrame:
         """All prices."""
-        plain = self._plain("stored_prices")
-        if plain is None:
-            return self.folder.merged(PRICES)
-        return _with_month(plain.withColumn("writes", F.lit(0).cast("bigint")))
+        return self._prices(None)
 
     def prices_after(self, cutoff: datetime) -> DataFrame:
-        """The prices set after, not at, the cutoff. Earlier months are not read."""
-        month = cutoff.date().replace(day=1)
-        return self.prices().where((F.col("price_month") >= month) & (F.col("lastupdated") > moment(cutoff)))
+        """The prices set after, not at, the cutoff. Earlier dates are not read."""
+        return self._prices(lambda day: day >= cutoff.date()).where(F.col("lastupdated") > moment(cutoff))
+
+    def prices_until(self, cutoff: datetime) -> DataFrame:
+        """The prices set at or before the cutoff. Later dates are not read."""
+        return self._prices(lambda day: day <= cutoff.date()).where(F.col("lastupdated") <= moment(cutoff))
 
-    def prices_on(self, days: Sequence[date]) -> DataFrame:
-        """The prices set on the given dates. Other months are not read."""
+    def prices_on(self, days: Collection[date]) -> DataFrame:
+        """The prices set on the given dates. Other dates are not read."""
+        prices = self._prices(set(days).__contains__)
         if not days:
-            return self.prices().limit(0)
+            return prices.limit(0)
         first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-        return self.prices().where(
-            F.col("price_month").isin(sorted({str(day.replace(day=1)) for day in days}))
-            & F.col("lastupdated").between(moment(first), moment(last))
+        return prices.where(
+            F.col("lastupdated").between(moment(first), moment(last))
             & F.to_date("lastupdated").isin([str(day) for day in days])
         )
 
@@ -79,7 +81,7 @@ class Store:
         through = self.folder.last_number
         if through != self._ids_seen_through:
             seen = self._ids_seen_through
-            rows = self._price_versions() if seen is None else self.folder.appended(PRICES.changes, after=seen)
+            rows = self._ids_ever_used() if seen is None else self.folder.appended(PRICES.changes, after=seen)
             self._last_id = max(self._last_id, rows.agg(F.max("price_id")).first()[0] or 0)
             self._ids_seen_through = through
         return self._last_id
@@ -88,7 +90,7 @@ class Store:
         """Create each table unless it exists: empty, or as a copy from another store."""
         source = source or self
         contents = {STATIONS: source.stations, PRICES: source.prices}
-        absent = {table: read() for table, read in contents.items() if not self.folder.holding(table.full_copy)}
+        absent = {table: read() for table, read in contents.items() if not self.folder.copies_of(table)}
         if absent:
             self.folder.replace(absent)
             self._ids_seen_through = None
@@ -104,7 +106,21 @@ class Store:
         Every row brings an unused id, which counts only if its key turns out to be new.
         """
         latest = last_per_key(prices.select("seq", *PRICE_COLUMNS), PRICE_KEY, ["seq"], writes=F.count("*"))
-        return _with_month(with_unique_ids(latest.drop("seq"), "price_id", PRICE_KEY, self.last_price_id()))
+        return with_unique_ids(latest.drop("seq"), "price_id", PRICE_KEY, self.last_price_id())
+
+    def remove_prices(self, leaving: DataFrame, days: Collection[date]) -> Commit:
+        """Take out the prices with these `price_id`s, which lie on the given dates. Other dates are not rewritten."""
+        staying = self.prices_on({*days, *self.folder.changed_days(PRICES)}).join(leaving, "price_id", "left_anti")
+        retired = small_table(self.spark, [(self.last_price_id(),)], _RETIRED_IDS.schema)
+        return self.folder.replace({PRICES: staying, _RETIRED_IDS: retired}, emptied=days)
+
+    def _prices(self, days: DayFilter | None) -> DataFrame:
+        plain = self._plain("stored_prices")
+        return self.folder.merged(PRICES, days) if plain is None else plain.withColumn("writes", F.lit(0).cast("bigint"))
+
+    def _ids_ever_used(self) -> DataFrame:
+        retired = [commit.read(_RETIRED_IDS.full_copy) for commit in self.folder.copies_of(_RETIRED_IDS)[-1:]]
+        return union_all([self._price_versions().select("price_id"), *retired])
 
     def _price_versions(self) -> DataFrame:
         return self.folder.versions(PRICES) if self.folder.commits else self.prices()
@@ -120,7 +136,3 @@ def open_store(spark: SparkSession, path: str) -> Store:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no store at {path}")
     return Store(spark, path)
-
-
-def _with_month(prices: DataFrame) -> DataFrame:
-    return prices.withColumn("price_month", F.trunc(F.to_date("lastupdated"), "month"))
