@@ -10,34 +10,56 @@ from pyspark.sql.types import DoubleType, IntegralType, StructType
 
 from forecourt import schemas
 from forecourt.functions.numbers import parse_decimal, parse_integer
+from forecourt.operators.skew import join_summary
 from forecourt.runtime.scratch import materialize
+from forecourt.sources.commits import Table
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": True, "escape": '"', "recursiveFileLookup": True, "columnNameOfCorruptRecord": "_broken_line"}
+_DIALECT = {"escape": '"'}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def export_table(dataset: str) -> Table:
+    """How to write a dataset so that `read_export` reads it. Its texts must hold no line break."""
+    return Table(dataset, schemas.TABLES[dataset], "csv", options={**_DIALECT, **_UNTRIMMED, "header": "true"})
 
 
 def read_export(spark: SparkSession, path: str, dataset: str, by_name: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of one dataset's files, and its unreadable lines with their file and reason.
+    """The typed rows of one dataset's files, and its unreadable lines, unchanged, with their file and reason.
 
-    The files have the table's columns in order. With `by_name`, their common header says where the
-    columns are, in any case and with or without underscores, and further columns are ignored.
+    Every line but the header and the empty ones is in one of the two. The files have the table's columns
+    in order. With `by_name`, their common header says where the columns are, in any case and with or
+    without underscores, and further columns are ignored.
     """
     schema = StructType.fromDDL(schemas.TABLES[dataset])
-    columns = _match_header(spark.read.csv(path, **_DIALECT).columns, schema.names) if by_name else schema.names
-    texts = spark.read.csv(path, ", ".join(f"{name} string" for name in [*columns, "_broken_line"]), **_DIALECT)
-    # Writing the lines out also makes the parser read every column, without which it counts no fields.
-    lines = materialize(texts.select("*", "_metadata.file_path"))
+    columns = schema.names
+    if by_name:
+        columns = _match_header(spark.read.csv(path, header=True, recursiveFileLookup=True, **_DIALECT).columns, columns)
+    lines = _records(spark, path, columns)
 
     numbers = _number_columns(schema)
-    reason = F.when(F.isnotnull("_broken_line"), "wrong_field_count")
+    reason = F.when(F.isnotnull("_broken"), "wrong_field_count")
     for name, number in numbers.items():
         reason = reason.when(F.isnotnull(name) & F.isnull(number), "bad_number")
+    unreadable = lines.select(F.lit(dataset).alias("dataset"), "file_path", "line_text", reason.alias("reason"))
+    return lines.where(F.isnull(reason)).withColumns(numbers).select(*schema.names), unreadable.dropna(subset="reason")
 
-    line = F.coalesce("_broken_line", F.to_csv(F.struct(*columns), {"escape": '"'}))
-    unreadable = lines.select(
-        F.lit(dataset).alias("dataset"), "file_path", line.alias("line_text"), reason.alias("reason")
+
+def _records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Each record's line beside its fields as text. Spark's CSV source would drop the lines that are only spaces."""
+    layout = ", ".join(f"{name} string" for name in [*columns, "_broken"])
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("_line"),
+            F.col("value").alias("line_text"),
+            F.from_csv("value", layout, {**_DIALECT, "columnNameOfCorruptRecord": "_broken"}).alias("_fields"),
+        )
     )
-    return lines.where(F.isnull(reason)).withColumns(numbers).select(*schema.names), unreadable.dropna(subset="reason")
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("_line").alias("_line")).select("_line")
+    records = join_summary(lines.where("line_text <> ''"), headers, ["_line"], "left_anti", spread_by=["_line"])
+    return records.select("file_path", "line_text", "_fields.*")
 
 
 def _match_header(header: Sequence[str], wanted: Sequence[str]) -> list[str]:

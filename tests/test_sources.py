@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.jobs.database import copy_raw_tables, export_database
 from forecourt.jobs.feed import RAW_PRICES, RAW_STATIONS, append_snapshots
-from forecourt.jobs.history import import_exports, load_exports
-from forecourt.queries.history import wide_prices
+from forecourt.jobs.history import export_store, import_exports, load_exports
+from forecourt.queries.history import store_to_history_export, wide_prices
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialize, scratch_dir, scratch_scope
 from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
@@ -92,6 +92,13 @@ def test_keyed_tables_merge_by_their_rules_around_a_concurrent_compaction(spark,
     assert rows_of(folder.merged(TOTALS)) == rows_of(CommitFolder(spark, folder.path).merged(TOTALS)) == expected
 
 
+def test_a_copy_that_has_missed_another_is_refused(spark, folder):
+    totals = {TOTALS: table(spark, [("a", "old", 1, 0)], TOTALS.schema)}
+    CommitFolder(spark, folder.path).replace(totals)
+    with pytest.raises(FileExistsError, match="another writer"):
+        folder.replace(totals)
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
@@ -137,6 +144,39 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert unreadable.count() == len(records) - len(expected)
 
 
+def test_every_line_is_loaded_or_quarantined_unchanged(spark, tmp_path):
+    broken = ["   ", "\t", "2, U91 ,abc", '"3",U91', "#4,U91,1"]
+    lines = ["observation,fuel_code,price", *broken, "", *[f"{number},U91,1.5" for number in range(400)]]
+    (tmp_path / "prices.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows, unreadable = read_export(spark, str(tmp_path), "prices")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows.count() == 400
+    assert_same_rows(rows_of(unreadable, "line_text"), zip(broken))
+
+
+def test_the_store_survives_its_export_to_csv(spark, tmp_path):
+    stations = [
+        ("0168", None, None, ' "Ålder",\r\n\\ ', None, "1 Test Road, Unit 2,\tElm Park 2000", -33.5, float("nan")),
+        ("168", None, None, "", None, "no comma 2000", None, 1e-7),
+    ]
+    times = [NOON.replace(second=second) for second in (1, 1, 59, 0, 0)]
+    offers = [("0168", "U91", 1e21), ("0168", " dl", None), ("0168", "U91", 2.0), ("168", "U91", 3.0), ("9", "U91", 4.0)]
+    prices = [(number, *offer, time) for number, (offer, time) in enumerate(zip(offers, times))]
+    store_dir = write_tables(tmp_path / "store", stored_stations=stations, stored_prices=prices)
+
+    elm, noon = (' "Ålder",  \\ ', "Elm Park", -33.5, None), ("2024-03-02", "12:00")
+    assert rows_of(store_to_history_export(spark, store_dir)) == [
+        (1, 1, "0168", *noon, " dl", None, *elm),
+        (1, 1, "0168", *noon, "U91", 1e21, *elm),
+        (2, 1, "0168", *noon, "U91", 2.0, *elm),
+        (3, 2, "168", *noon, "U91", 3.0, None, None, None, 1e-7),
+    ]
+    assert rows_of(export_store(spark, store_dir, str(tmp_path / "out")).read("quarantine")) == prices[-1:]
+
+
 def test_imported_exports_may_have_other_columns_and_dates(spark, tmp_path):
     exports = write_exports(
         tmp_path / "in",
