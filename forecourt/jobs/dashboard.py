@@ -7,23 +7,22 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.reshape import spread
+from forecourt.operators.reshape import spread_in_blocks
 from forecourt.plans import dashboard, maps
-from forecourt.runtime.scratch import materialize_all, scratch_scope
+from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, Outputs, publish
 from forecourt.sources.store import open_store
 
 
 def dashboard_tables(days: DataFrame, series: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
-    """Every table of the dashboard, from its two summaries. `fuels` narrows the trend chart."""
-    days, series = materialize_all(days, series)
+    """The dashboard's figures and charts, from its two summaries. `fuels` narrows the trend chart."""
+    days = materialize(days)
     panels = dashboard.panels(days, today)
     return {
         **panels,
         "day_figures": days,
         "key_figures": dashboard.key_figures(days, series, today),
-        "latest_prices": maps.price_markers(series),
-        "daily_by_fuel": lambda: spread(panels["daily"], "price_day", "fueltype", "avg_price", "price_"),
+        "daily_by_fuel": spread_in_blocks(panels["daily"], "price_day", "fueltype", "avg_price", "price_"),
         "trend_grid": lambda: dashboard.trend_grid(dashboard.select_fuels(days, fuels)),
     }
 
@@ -33,6 +32,7 @@ def build_dashboard(
     spark: SparkSession, as_of: datetime, store_dir: str, output_dir: str, fuels: Sequence[str] | None = None
 ) -> Commit:
     """Write every dashboard panel for the 30 days before `as_of`, all from one state of the store."""
-    store = open_store(spark, store_dir)
-    days, series = dashboard.day_figures(dashboard.period_prices(store, as_of)), dashboard.stored_series(store, as_of)
-    return publish(spark, output_dir, dashboard_tables(days, series, as_of.date(), fuels))
+    days, today = materialize(dashboard.stored_days(open_store(spark, store_dir), as_of)), as_of.date()
+    series = dashboard.newest_of(days, today)
+    tables = dashboard_tables(dashboard.day_figures(days), series, today, fuels)
+    return publish(spark, output_dir, {**tables, "latest_prices": maps.price_markers(series)})

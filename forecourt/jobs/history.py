@@ -1,8 +1,8 @@
-"""Loading the historical exports, and the three analyses over them."""
+"""Loading and writing the historical exports, and the three analyses over them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import profile
 from forecourt.operators.correlation import correlation_matrix
-from forecourt.plans import history_distribution, history_prices, history_quality, maps
+from forecourt.operators.reshape import spread_in_blocks
+from forecourt.plans import history_distribution, history_export, history_prices, history_quality, maps
 from forecourt.plans.wide import HISTORY_TABLES, observed_prices, wide_table, with_fuels
 from forecourt.runtime.evaluation import in_parallel, union_all
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, publish
-from forecourt.sources.csv_exports import read_export
+from forecourt.sources.csv_exports import export_table, read_export
+from forecourt.sources.store import open_store
 from forecourt.sources.tables import file_name, read_table
 
 LOOKUP_TABLES = ("fuels", "companies")
+PREVIEW_ROWS = 5
 
 
 @scratch_scope()
@@ -54,6 +57,24 @@ def import_exports(spark: SparkSession, input_dir: str, output_dir: str, date_fo
     return publish(spark, output_dir, {**outputs, "quarantine": union_all(unreadable)})
 
 
+@scratch_scope()
+def export_store(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:
+    """Export the live store as the CSV datasets `stations`, `observations` and `prices`, for the analyses.
+
+    `load_exports` takes the written commit as its input folder. `station_codes` links each station's code
+    to its number there, and `quarantine` has the prices whose station is not stored.
+    """
+    store = open_store(spark, store_dir)
+    export = history_export.as_history(store.stations(), store.prices())
+    datasets = {export_table(name): rows for name, rows in export.datasets.items()}
+    return publish(spark, output_dir, {**datasets, "station_codes": export.codes, "quarantine": export.orphans})
+
+
+def preview_inputs(spark: SparkSession, input_dir: str, output_dir: str, count: int = PREVIEW_ROWS) -> Commit:
+    """Write the first rows of each historical table, in a repeatable order, as `preview_<table>`."""
+    return publish(spark, output_dir, _previews(_read_history(spark, input_dir), count))
+
+
 @scratch_scope()
 def analyse_history(
     spark: SparkSession, input_dir: str, output_dir: str, day: date = history_prices.FOCUS_DAY
@@ -63,6 +84,7 @@ def analyse_history(
     wide, prices = materialize(wide_table(**tables).drop("company_source")), tables["prices"]
     reports = materialize(history_prices.analysis_reports(wide, prices, day))
     outputs = {
+        **_previews(tables, PREVIEW_ROWS),
         "null_profile": lambda: history_quality.missing_values(tables, wide),
         "summary_statistics": lambda: history_quality.summary_statistics(prices, wide),
         "date_range": lambda: history_quality.date_range(tables["observations"]),
@@ -101,7 +123,7 @@ def analyse_weeks(spark: SparkSession, input_dir: str, output_dir: str) -> Commi
     attributes = {"main_component": tables["fuels"], "brand": tables["stations"], "hq_country": tables["companies"]}
     outputs = {
         "weekly_means": weeks,
-        "weekly_means_by_fuel": lambda: history_prices.by_fuel_columns(weeks, "week_end"),
+        "weekly_means_by_fuel": spread_in_blocks(weeks, "week_end", "fuel_code", "avg_price", "price_"),
         "price_histogram": lambda: history_distribution.price_histogram(tables["prices"], [15]),
         "category_counts": profile.category_shares(attributes),
         "box_stats": lambda: history_distribution.box_stats(rows),
@@ -113,5 +135,9 @@ def _read_history(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, input_dir, name) for name in HISTORY_TABLES}
 
 
+def _previews(tables: Mapping[str, DataFrame], count: int) -> dict[str, DataFrame]:
+    return {f"preview_{name}": profile.preview(rows, count=count) for name, rows in tables.items()}
+
+
 def _split(reports: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: reports.where(F.col("report") == name) for name in names}

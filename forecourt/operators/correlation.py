@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.profile import numeric_columns
-from forecourt.runtime.evaluation import small_table
 
 
 def correlation_matrix(rows: DataFrame) -> DataFrame:
@@ -19,23 +19,17 @@ def correlation_matrix(rows: DataFrame) -> DataFrame:
     variance merged from several tasks need not come out as exactly zero.
     """
     columns = numeric_columns(rows)
-    pairs = list(combinations_with_replacement(columns, 2))
-    doubles = {name: F.col(name).cast("double") for name in columns}
-    as_a, as_b = ({name: value.alias(side) for name, value in doubles.items()} for side in "ab")
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    on_diagonal = F.col("pos").isin([pos for pos, (a, b) in enumerate(pairs) if a == b])
-    correlation = F.when(varies, F.when(on_diagonal, 1.0).otherwise(_clamped(coefficient)))
-    figures = (
-        rows.select(F.posexplode(F.array(*[F.struct(as_a[a], as_b[b]) for a, b in pairs])))
-        .select("pos", "col.*")
-        .dropna()
-        .groupBy("pos")
-        .agg(F.count("*").alias("pair_rows"), correlation.alias("correlation"))
-    )
-    cells = sorted({(pos, *names) for pos, pair in enumerate(pairs) for names in (pair, pair[::-1])})
-    listed = small_table(rows.sparkSession, cells, "pos int, column_a string, column_b string")
-    return listed.join(figures, "pos", "left").fillna(0, ["pair_rows"]).drop("pos")
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    doubles = rows.select([F.col(name).cast("double").alias(f"c{at}") for at, name in enumerate(columns)])
+    figures = doubles.agg(F.array(*[_pair_figures(f"c{a}", f"c{b}") for a, b in pairs]).alias("figures"))
+    cells = [
+        {"column_a": columns[a], "column_b": columns[b], "pair": pairs.index((min(a, b), max(a, b)))}
+        for a, b in product(range(len(columns)), repeat=2)
+    ]
+    listed = F.from_json(F.lit(json.dumps(cells)), "array<struct<column_a string, column_b string, pair int>>")
+    figures = figures.select(F.col("figures").cast("array<struct<n bigint, r double>>"), F.inline(listed))
+    own = F.get("figures", "pair")
+    return figures.select("column_a", "column_b", own["n"].alias("pair_rows"), _clamped(own["r"]).alias("correlation"))
 
 
 def category_correlation(rows: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:
@@ -68,5 +62,15 @@ def category_correlation(rows: DataFrame, category: str, columns: Sequence[str])
     ).dropna(subset=category)
 
 
+def _pair_figures(a: str, b: str) -> Column:
+    """The number of rows that have both columns, and the correlation over those."""
+    if a == b:
+        return F.expr(f"struct(count({a}) AS n, IF(min({a}) < max({a}), 1D, NULL) AS r)")
+    paired = [f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)"]
+    varies = " AND ".join(f"min({value}) < max({value})" for value in paired)
+    coefficient = f"try_divide(covar_pop({a}, {b}), stddev_pop({paired[0]}) * stddev_pop({paired[1]}))"
+    return F.expr(f"struct(count({a}, {b}) AS n, IF({varies}, {coefficient}, NULL) AS r)")
+
+
 def _clamped(coefficient: Column) -> Column:
     return F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)

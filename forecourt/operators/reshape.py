@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_COLUMNS = 1000
+
 
 def categories_of(rows: DataFrame, column: str) -> list[str]:
     """The column's distinct non-null values, sorted. Fails if they are too many to become columns."""
@@ -38,10 +41,28 @@ def spread(
     even if none of its cells is wanted.
     """
     wanted = categories_of(cells, column) if categories is None else list(dict.fromkeys(categories))
-    if not wanted:
-        return cells.select(index).distinct()
-    table = cells.groupBy(index).pivot(column, wanted).agg(F.max(value))
-    return table.toDF(index, *column_names(prefix, wanted))
+    # One map per row costs far less to plan than the aggregate per column that `pivot` builds.
+    place = F.array_position(F.from_json(F.lit(json.dumps(wanted)), "array<string>"), F.col(column))
+    by_place = F.map_from_entries(F.collect_list(F.when(F.col("_place") > 0, F.struct("_place", value))))
+    rows = cells.withColumn("_place", place).groupBy(index).agg(by_place.alias("_cells"))
+    return rows.selectExpr(index, *[f"_cells[{at}L] AS {name}" for at, name in enumerate(column_names(prefix, wanted), 1)])
+
+
+def spread_in_blocks(
+    cells: DataFrame, index: str, column: str, value: str, prefix: str, width: int = BLOCK_COLUMNS
+) -> Iterator[DataFrame]:
+    """`spread` all categories, however many, as tables with the index and at most `width` of them each.
+
+    There is always a first table, and usually no other. The cells are read again for each, so pass
+    materialized rows.
+    """
+    remaining = cells.select(column).dropna().distinct()
+    while True:
+        found = [row[0] for row in remaining.orderBy(column).take(width + 1)]
+        yield spread(cells, index, column, value, prefix, found[:width])
+        if len(found) <= width:
+            return
+        remaining = cells.select(column).where(F.col(column) >= found[-1]).distinct()
 
 
 def one_hot(rows: DataFrame, column: str, categories: Sequence[str] | None = None) -> DataFrame:

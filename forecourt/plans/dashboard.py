@@ -1,7 +1,8 @@
 """The dashboard: figures over the last 30 days, and over today.
 
 Every panel follows from two summaries of the prices: one row per date and fuel, and one row per
-series. Both can be brought up to date without going through the whole period again.
+series. Both come from one pass over the prices, `station_days`, and can be brought up to date without
+going through the whole period again.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from forecourt.operators.ordered import number_rows
 from forecourt.operators.reshape import fill_days
 from forecourt.operators.skew import skew_join
 from forecourt.runtime.evaluation import union_all
-from forecourt.schemas import STATION_COLUMNS
+from forecourt.schemas import COORDINATES, STATION_COLUMNS
 from forecourt.sources.store import Store
 
 PERIOD_DAYS = 30
 PANELS = ("daily", "today", "fuel")
 
 _SERIES = ["code", "fueltype"]
+_TOTALS = ["price_rows", "priced_rows", "price_total"]
 
 
 def period_start(as_of: datetime) -> datetime:
@@ -63,9 +65,39 @@ def price_history(store: Store, as_of: datetime) -> DataFrame:
     )
 
 
-def day_figures(prices: DataFrame) -> DataFrame:
-    """Per `price_day` and fuel: its rows, those with a price, their total, and its cheapest row."""
-    return prices.groupBy(F.to_date("lastupdated").alias("price_day"), "fueltype").agg(*price_aggregates())
+def station_days(prices: DataFrame) -> DataFrame:
+    """Per series and `price_day`: its rows, those with a price, their total, its cheapest row and its newest.
+
+    Grouping by price first settles ties, so every aggregate fits a hash table and no price is sorted.
+    """
+    offers = prices.groupBy(*_SERIES, F.to_date("lastupdated").alias("price_day"), "price").agg(
+        F.count("*").alias("rows"), F.max("lastupdated").alias("time")
+    )
+    return offers.groupBy(*_SERIES, "price_day").agg(
+        F.expr("sum(rows) AS price_rows"),
+        F.expr("sum(nvl2(price, rows, 0)) AS priced_rows"),
+        F.expr("sum(price * rows) AS price_total"),
+        _offer(F.min("price"), F.min_by("time", "price")).alias("cheapest"),
+        F.expr("max_by(price, time) AS price"),
+        F.expr("max(time) AS lastupdated"),
+    )
+
+
+def stored_days(store: Store, as_of: datetime) -> DataFrame:
+    """The `station_days` of the store's period, for stored stations and with their position."""
+    return station_days(recent_prices(store, as_of)).join(store.stations().select("code", *COORDINATES), "code")
+
+
+def day_figures(days: DataFrame) -> DataFrame:
+    """`station_days` merged per `price_day` and fuel, with the number of `stations`."""
+    return days.groupBy("price_day", "fueltype").agg(
+        *[F.sum(name).alias(name) for name in _TOTALS], F.min("cheapest").alias("cheapest"), F.count("*").alias("stations")
+    )
+
+
+def newest_of(days: DataFrame, today: date) -> DataFrame:
+    """The `series_figures` that follow from `stored_days`."""
+    return series_figures(days.select(*_SERIES, "price", "lastupdated", *COORDINATES), today)
 
 
 def series_figures(prices: DataFrame, today: date) -> DataFrame:
@@ -89,31 +121,19 @@ def merge_series(*parts: DataFrame) -> DataFrame:
 def key_figures(days: DataFrame, series: DataFrame, today: date) -> DataFrame:
     """Two rows, `period` and `today`: prices, stations, mean price and cheapest price, with captions."""
     stations = series.groupBy("code").agg(F.bool_or("reported_today").alias("is_today"))
-    facts = union_all([days.withColumn("is_today", F.col("price_day") == today), stations])
+    return _key_figures(union_all([days.withColumn("is_today", F.col("price_day") == today), stations]), "count(code)")
 
-    def span(name: str, covered: str) -> Column:
-        only = f"FILTER (WHERE {covered})"
-        return F.struct(
-            F.lit(name).alias("span"),
-            F.expr(f"coalesce(sum(price_rows) {only}, 0) AS price_rows"),
-            F.expr(f"count(code) {only} AS stations_reporting"),
-            F.expr(f"try_divide(sum(price_total) {only}, sum(priced_rows) {only}) AS avg_price"),
-            F.expr(f"min(cheapest) {only} AS cheapest"),
-        )
 
-    spans = facts.agg(F.array(span("period", "true"), span("today", "is_today")).alias("spans"))
-    cheapest = {f"cheapest_{name}": F.col(f"cheapest.{name}") for name in ("price", "code", "fueltype", "time")}
-    captions = {
-        "avg_caption": label("$", money(F.col("avg_price")), "/L"),
-        "cheapest_caption": label("$", money(cheapest["cheapest_price"]), "/L - ", cheapest["cheapest_fueltype"]),
-    }
-    return spans.select(F.inline("spans")).withColumns({**cheapest, **captions}).drop("cheapest")
+def stored_key_figures(store: Store, as_of: datetime) -> DataFrame:
+    """The `key_figures` alone, straight from one scan of the store's period."""
+    days = stored_days(store, as_of).withColumn("is_today", F.col("price_day") == as_of.date())
+    return _key_figures(days, "count(DISTINCT code)")
 
 
 def panels(days: DataFrame, today: date) -> dict[str, DataFrame]:
     """Each fuel's rows, mean price and share of the rows: per date, for today, and over the whole period."""
     period = days.groupBy(F.lit(today).alias("price_day"), "fueltype").agg(
-        *[F.sum(name).alias(name) for name in ("price_rows", "priced_rows", "price_total")]
+        *[F.sum(name).alias(name) for name in _TOTALS]
     )
     groups = dict(zip(PANELS, (days, days.where(F.col("price_day") == today), period)))
     figures = union_all(rows.withColumn("panel", F.lit(name)) for name, rows in groups.items()).selectExpr(
@@ -139,15 +159,36 @@ def trend_grid(days: DataFrame) -> DataFrame:
 
 
 def price_aggregates() -> list[Column]:
-    """A group's figures, in a form that can be merged with other groups'.
-
-    Ties for the cheapest row go to the smallest code, then the smallest fuel, then the latest time.
-    """
-    time_set = F.col("lastupdated")
-    offer = F.struct("price", "code", "fueltype", (-epoch_micros(time_set)).alias("age"), time_set.alias("time"))
+    """A group of prices' figures, in a form that can be merged with other groups'."""
     return [
         F.count("*").alias("price_rows"),
         F.count("price").alias("priced_rows"),
         F.sum("price").alias("price_total"),
-        F.min(F.when(F.isnotnull("price"), offer)).alias("cheapest"),
+        F.min(_offer(F.col("price"), F.col("lastupdated"))).alias("cheapest"),
     ]
+
+
+def _key_figures(facts: DataFrame, station_count: str) -> DataFrame:
+    def span(name: str, covered: str) -> Column:
+        only = f"FILTER (WHERE {covered})"
+        return F.struct(
+            F.lit(name).alias("span"),
+            F.expr(f"coalesce(sum(price_rows) {only}, 0) AS price_rows"),
+            F.expr(f"{station_count} {only} AS stations_reporting"),
+            F.expr(f"try_divide(sum(price_total) {only}, sum(priced_rows) {only}) AS avg_price"),
+            F.expr(f"min(cheapest) {only} AS cheapest"),
+        )
+
+    spans = facts.agg(F.array(span("period", "true"), span("today", "is_today")).alias("spans"))
+    cheapest = {f"cheapest_{name}": F.col(f"cheapest.{name}") for name in ("price", "code", "fueltype", "time")}
+    captions = {
+        "avg_caption": label("$", money(F.col("avg_price")), "/L"),
+        "cheapest_caption": label("$", money(cheapest["cheapest_price"]), "/L - ", cheapest["cheapest_fueltype"]),
+    }
+    return spans.select(F.inline("spans")).withColumns({**cheapest, **captions}).drop("cheapest")
+
+
+def _offer(price: Column, time_set: Column) -> Column:
+    """A price in a form that sorts the cheapest first: ties by code, then by fuel, then to the latest time."""
+    age = -epoch_micros(time_set)
+    return F.when(price.isNotNull(), F.struct(price.alias("price"), *_SERIES, age.alias("age"), time_set.alias("time")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,16 +24,7 @@ MARKET_REPORTS = {"country": "hq_country", "company": "company", "suburb": "subu
 
 def price_figures(rows: DataFrame, *keys: str) -> DataFrame:
     """The count, mean, lowest and highest price of each group. Rows with a null key are left out."""
-    return (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(
-            F.count("price").alias("price_count"),
-            F.avg("price").alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-    )
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*_figures())
 
 
 def cheapest(figures: DataFrame, key: str, count: int) -> DataFrame:
@@ -77,25 +68,29 @@ def analysis_reports(
     wide: DataFrame, prices: DataFrame, day: date = FOCUS_DAY, suburbs: int = CHEAPEST_SUBURBS
 ) -> DataFrame:
     """The `ANALYSIS_REPORTS` in one table. The means by fuel cover prices without an observation too."""
+    groups = {
+        "component": ["main_component"],
+        "company": ["company"],
+        "cheapest_suburb": ["suburb"],
+        "day": ["price_date", "fuel_code"],
+        "hour_on_day": ["price_hour", "fuel_code"],
+    }
+    figures = _reports(wide.withColumn("price_hour", F.when(F.col("price_date") == day, F.col("price_hour"))), groups)
     rankings = [
-        _report("fuel", price_figures(prices, "fuel_code"), "fuel_code"),
-        _report("component", price_figures(wide, "main_component"), "main_component"),
-        _report("company", price_figures(wide, "company"), "company"),
-        _report("cheapest_suburb", cheapest(price_figures(wide, "suburb"), "suburb", suburbs), "suburb"),
-    ]
-    trends = [
-        _report("day", daily_means(wide), "price_date"),
-        _report("hour_on_day", hourly_means(wide, day), "price_hour"),
+        price_figures(prices.withColumnRenamed("fuel_code", "label"), "label").withColumn("report", F.lit("fuel")),
+        figures.where("report IN ('component', 'company')"),
+        cheapest(figures.where("report = 'cheapest_suburb'"), "label", suburbs),
     ]
-    reports = union_all([_ranked(union_all(rankings)).withColumn("fuel_code", F.lit("")), *trends])
+    trends = figures.where("report IN ('day', 'hour_on_day')")
+    reports = union_all([_ranked(union_all(rankings)).withColumn("fuel_code", F.lit("")), trends])
     return reports.select("report", "label", "fuel_code", "avg_price", "rank_no")
 
 
 def market_reports(wide: DataFrame) -> DataFrame:
     """The `MARKET_REPORTS` in one table, with countries and companies ranked by their mean price."""
-    reports = {name: _report(name, price_figures(wide, key), key) for name, key in MARKET_REPORTS.items()}
-    ranked = _ranked(union_all([reports["country"], reports["company"]]))
-    return union_all([ranked, reports["suburb"], reports["hour"]])
+    figures = _reports(wide, {name: [key] for name, key in MARKET_REPORTS.items()})
+    is_ranked = F.col("report").isin("country", "company")
+    return union_all([_ranked(figures.where(is_ranked)), figures.where(~is_ranked)])
 
 
 def brand_premiums(rows: DataFrame) -> DataFrame:
@@ -160,9 +155,27 @@ def trend_runs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _report(name: str, figures: DataFrame, key: str) -> DataFrame:
-    others = [column for column in figures.columns if column != key]
-    return figures.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("label"), *others)
+def _figures() -> list[Column]:
+    return [
+        F.count("price").alias("price_count"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+
+
+def _reports(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `price_figures` of several groupings, from one scan. A report's first key, its own, gives the `label`."""
+    keys = list(dict.fromkeys(key for group in groups.values() for key in group))
+    labels = [group[0] for group in groups.values()]
+    complete = {name: " AND ".join(f"{key} IS NOT NULL" for key in group) for name, group in groups.items()}
+    figures = rows.groupingSets(list(map(list, groups.values())), *keys).agg(*_figures())
+    reports = figures.select(
+        F.coalesce(*[F.when(F.expr(condition), name) for name, condition in complete.items()]).alias("report"),
+        F.coalesce(*[F.col(label).cast("string") for label in labels]).alias("label"),
+        *[name for name in figures.columns if name not in labels],
+    )
+    return materialize(reports.dropna(subset="report"))
 
 
 def _ranked(reports: DataFrame) -> DataFrame:

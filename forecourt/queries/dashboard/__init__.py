@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.feed.archive import valid_combined
 from forecourt.jobs.dashboard import build_dashboard
@@ -32,9 +33,7 @@ def dashboard_price_history(spark: SparkSession, data_dir: str, as_of: datetime
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """The mean price, the reporting stations and the cheapest fuel, for 30 days and for today."""
-    store = open_store(spark, data_dir)
-    days = dashboard.day_figures(dashboard.period_prices(store, as_of))
-    figures = dashboard.key_figures(days, dashboard.stored_series(store, as_of), as_of.date())
+    figures = dashboard.stored_key_figures(open_store(spark, data_dir), as_of)
     return figures.selectExpr("span", "avg_price", "* EXCEPT (span, avg_price, price_rows)")
 
 
@@ -43,7 +42,8 @@ def dashboard_trend_grid(
 ) -> DataFrame:
     """The trend chart's data: every observed date with every observed fuel of those chosen, gaps as null."""
     prices = dashboard.select_fuels(dashboard.period_prices(open_store(spark, data_dir), as_of), fuels)
-    return dashboard.trend_grid(materialize(dashboard.day_figures(prices).drop("cheapest")))
+    days = prices.groupBy(F.to_date("lastupdated").alias("price_day"), "fueltype").agg(*dashboard.price_aggregates())
+    return dashboard.trend_grid(materialize(days.drop("cheapest")))
 
 
 def dashboard_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,18 @@ from forecourt.jobs import history as jobs
 from forecourt.operators import correlation, profile
 from forecourt.operators.reshape import one_hot
 from forecourt.plans import history_distribution, history_prices, history_quality, maps
-from forecourt.plans.wide import HISTORY_TABLES, dated_prices, observed_prices, wide_table, with_fuels, with_prices
-from forecourt.runtime.evaluation import union_all
-from forecourt.runtime.scratch import scratch_dir
+from forecourt.plans.wide import (
+    HISTORY_TABLES,
+    dated_prices,
+    observed_prices,
+    wide_table,
+    with_fuels,
+    with_prices,
+    with_stations,
+)
+from forecourt.runtime.evaluation import in_parallel, union_all
+from forecourt.runtime.scratch import materialize, scratch_dir
+from forecourt.sources.csv_exports import read_export
 from forecourt.sources.tables import read_table, read_tables
 
 PIVOT_FUELS = ("DL", "E10", "LPG", "P95", "P98", "PDL", "SY5", "U91")
@@ -85,6 +95,31 @@ def observed_prices_preview(spark: SparkSession, data_dir: str, count: int = 20)
     return profile.preview(rows, order, count)
 
 
+def history_input_previews(spark: SparkSession, data_dir: str, count: int = jobs.PREVIEW_ROWS) -> DataFrame:
+    """The first rows of each of the five historical tables, beside the table's size."""
+    written = jobs.preview_inputs(spark, data_dir, scratch_dir(spark, "previews"), count)
+    names = sorted(HISTORY_TABLES)
+    sizes = in_parallel(spark, *[rows.count for rows in read_tables(spark, data_dir, *names)])
+    return union_all(
+        written.read(f"preview_{name}").selectExpr(
+            f"'{name}' AS table_name", "row_no", f"{size}L AS table_rows", "* EXCEPT (row_no)"
+        )
+        for name, size in zip(names, sizes)
+    )
+
+
+def store_to_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored price with its observation and station, as read back from the store's export to CSV."""
+    written = jobs.export_store(spark, data_dir, scratch_dir(spark, "export"))
+    readers = [partial(read_export, spark, f"{written.path}/{name}", name) for name in ("stations", "observations", "prices")]
+    stations, observations, prices = (rows for rows, _ in in_parallel(spark, *readers))
+    located = with_stations(observations, materialize(stations.join(written.read("station_codes"), "service_station_no")))
+    return with_prices(located, prices, "inner").selectExpr(
+        *["observation_no", "service_station_no", "code", "price_date", "price_time", "fuel_code", "price"],
+        *["company AS brand", "suburb", "latitude", "longitude"],
+    )
+
+
 def component_flags(spark: SparkSession, data_dir: str, components: Sequence[str] = COMPONENTS) -> DataFrame:
     """Every observed price with one true-or-false column per main component."""
     observations, prices, fuels = read_tables(spark, data_dir, "observations", "prices", "fuels")

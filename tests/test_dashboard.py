@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.jobs.dashboard import build_dashboard
@@ -55,3 +58,13 @@ def test_a_build_writes_every_panel(spark, store_dir, tmp_path):
         ("10", "lightgreen", None),
         ("9", "blue", "Fuel type: DL<br>Price: 150.00<br>Lastupdated At:2024-03-01 00:00:01"),
     ]
+
+
+def test_a_flood_of_fuel_spellings_is_written_in_column_blocks(spark, tmp_path):
+    prices = [(number, "1", f"F{number}", float(number), AS_OF) for number in range(10_001)]
+    store_dir = write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=prices)
+    written = build_dashboard(spark, AS_OF, store_dir, str(tmp_path / "out"))
+    for name in ("daily", "today", "fuel", "latest_prices", "trend_grid"):
+        assert written.read(name).count() == 10_001
+    cells = ChainMap(*[pq.read_table(block).to_pydict() for block in Path(written.path).glob("daily_by_fuel*")])
+    assert cells == {"price_day": [AS_OF.date()], **{f"price_f{number}": [number] for number in range(10_001)}}
