@@ -1,16 +1,16 @@
 """Flagging feed prices that are within range and yet are probably mistakes.
 
 The store shows what is usual: the median price, and the spread of the middle half around it, which the
-store's own mistakes do not move. A price is judged by its own series where that has enough history,
-otherwise by its brand's prices for the fuel, and otherwise by the fuel's.
+store's own mistakes do not move. What is usual for a series is drawn towards its brand's prices for the
+fuel, and those towards the fuel's, the more strongly the less history each has.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.archive import valid_prices
@@ -24,7 +24,8 @@ from forecourt.sources.tables import read_table
 # The groups that a price can be judged by, closest first.
 BASES = {"series": ["stationcode", "fuel"], "brand": ["brand", "fuel"], "fuel": ["fuel"]}
 
-_LEAST_HISTORY = 8
+# A wider group weighs as much as this many prices of the narrower one.
+_PRIOR_PRICES = 2
 # Even a station that never changed its price may move it by a few per cent.
 _LEAST_SPREAD = 0.03
 # The interquartile range of a normal distribution, in standard deviations.
@@ -33,18 +34,12 @@ _NORMAL_RANGE = 1.349
 
 @scratch_scope()
 def score_anomalies(
-    spark: SparkSession,
-    as_of: datetime,
-    input_dir: str,
-    store_dir: str,
-    output_dir: str,
-    history_days: int = 90,
-    threshold: float = 6.0,
+    spark: SparkSession, as_of: datetime, input_dir: str, store_dir: str, output_dir: str, threshold: float = 6.0
 ) -> Commit:
-    """Learn and save the usual prices of the days before `as_of`, and write `scores` for the valid raw prices."""
+    """Learn and save what is usual from all prices up to `as_of`, and write `scores` for the valid raw prices."""
     store = open_store(spark, store_dir)
     brands = store.stations().selectExpr("code AS stationcode", "brand")
-    history = _with_fuel(store.prices_after(as_of - timedelta(days=history_days)))
+    history = _with_fuel(store.prices_until(as_of))
     saved = publish(spark, output_dir, fit(history, brands))
     prices = materialize(_with_fuel(valid_prices(read_table(spark, input_dir, "feed_messages"))))
     branded = skew_join(prices, brands, ["stationcode"], "left", spread_by=["seq"])
@@ -52,7 +47,7 @@ def score_anomalies(
 
 
 def fit(history: DataFrame, brands: DataFrame) -> dict[str, DataFrame]:
-    """For each basis, the `usual_price` of every group with enough history, and its `spread` as a log ratio.
+    """For each basis, every group's number of `prices`, its `usual_price`, and its `spread` as a log ratio.
 
     Only the series are learned from the prices themselves. A wider group takes the median of its series,
     and adds the spread between them to the spread within them.
@@ -65,8 +60,7 @@ def fit(history: DataFrame, brands: DataFrame) -> dict[str, DataFrame]:
         groups = series.dropna(subset=keys).groupBy(*keys)
         figures = groups.agg(F.sum("prices").alias("prices"), F.avg("spread").alias("within"), *_middle("usual_price"))
         spread = F.greatest(F.hypot("spread", "within"), F.lit(_LEAST_SPREAD)).alias("spread")
-        known = figures.where(F.col("prices") >= _LEAST_HISTORY)
-        tables[f"usual_by_{basis}"] = known.select(*keys, "usual_price", spread)
+        tables[f"usual_by_{basis}"] = figures.select(*keys, "prices", "usual_price", spread)
     return tables
 
 
@@ -74,12 +68,15 @@ def score(prices: DataFrame, model: Commit, threshold: float) -> DataFrame:
     """Each price's distance from its usual price in spreads, and for an anomaly its likely cause.
 
     A price that a power of ten would make usual is a `decimal_slip`, and gets a `suggested_price`. A
-    price of a fuel without history has no score and is no anomaly.
+    price of a fuel without history has no score and is no anomaly. `basis` is the closest group with any.
     """
     for basis, keys in BASES.items():
-        usual = F.struct(F.lit(basis).alias("basis"), "usual_price", "spread").alias(f"by_{basis}")
+        usual = F.struct(F.lit(basis).alias("basis"), "prices", "usual_price", "spread").alias(f"by_{basis}")
         learned = model.read(f"usual_by_{basis}").select(*keys, usual)
         prices = skew_join(prices, learned, keys, "left", spread_by=["seq"])
+    prices = prices.withColumn("usual", F.col("by_fuel"))
+    for basis in ("brand", "series"):
+        prices = prices.withColumn("usual", _drawn_towards(F.col(f"by_{basis}"), F.col("usual")))
     cause = f"""CASE
         WHEN NOT is_anomaly THEN NULL
         WHEN price = 0 THEN 'zero_price'
@@ -88,8 +85,7 @@ def score(prices: DataFrame, model: Commit, threshold: float) -> DataFrame:
         ELSE 'too_low'
     END"""
     return (
-        prices.withColumn("usual", F.coalesce(*[f"by_{basis}" for basis in BASES]))
-        .select("seq", *PRICE_COLUMNS, "usual.*")
+        prices.select("seq", *PRICE_COLUMNS, "usual.*")
         .withColumn("ratio", F.expr("greatest(price, usual_price / 1e6) / usual_price"))
         .withColumn("score", F.expr("abs(ln(ratio)) / spread"))
         .withColumn("shifted", F.expr("round(price / pow(10, round(log10(ratio))), 6)"))
@@ -100,6 +96,14 @@ def score(prices: DataFrame, model: Commit, threshold: float) -> DataFrame:
     )
 
 
+def _drawn_towards(own: Column, wider: Column) -> Column:
+    """A mixture of two groups' log prices. Where they disagree the spread grows, so a thin history flags less."""
+    weight, gap = own["prices"] / (own["prices"] + _PRIOR_PRICES), F.ln(own["usual_price"] / wider["usual_price"])
+    variance = weight * own["spread"] ** 2 + (1 - weight) * (wider["spread"] ** 2 + weight * gap**2)
+    mixed = own.withField("usual_price", wider["usual_price"] * F.exp(weight * gap)).withField("spread", F.sqrt(variance))
+    return F.when(own.isNull(), wider).otherwise(mixed)
+
+
 def _middle(column: str) -> list[Column]:
     quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], 1000)
     return [quartiles[1].alias("usual_price"), (F.ln(quartiles[2] / quartiles[0]) / _NORMAL_RANGE).alias("spread")]
