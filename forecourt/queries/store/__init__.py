@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from forecourt.feed.archive import valid_prices, valid_stations
 from forecourt.feed.snapshots import sightings
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION
 from forecourt.jobs import store as jobs
+from forecourt.jobs.archive import ARCHIVED_DAYS, roll_over
 from forecourt.plans import price_dynamics, store_reports
 from forecourt.queries import STORE_AS_OF
 from forecourt.runtime.scratch import scratch_dir
@@ -29,7 +30,7 @@ def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the clean price messages into a copy of the store inserts and revises.
 
-    The merged price table is then written whole, untouched rows included.
+    The dates that the messages touch are then written merged; the others stay as they are.
     """
     copy = jobs.load_store(spark, data_dir, scratch_dir(spark, "store"))
     merged = jobs.merge_prices(spark, data_dir, copy.path)
@@ -47,6 +48,14 @@ def daily_avg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return summary.join(touched.withColumn("touched", F.lit(True)), touched.columns, "left").fillna(False, ["touched"])
 
 
+def store_archive_rollover(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
+    """The archive's summary per series and date, after a copy of the store has been rolled over on two days running."""
+    copy, archive_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")), scratch_dir(spark, "archive")
+    for moment in (as_of - timedelta(days=1), as_of):
+        roll_over(spark, moment, copy.path, archive_dir)
+    return CommitFolder(spark, archive_dir).merged(ARCHIVED_DAYS)
+
+
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the store's keys, as it stands and if the clean messages were appended unmerged."""
     messages = read_table(spark, data_dir, "relay_messages")

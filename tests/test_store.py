@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from forecourt.jobs import store as jobs
+from forecourt.jobs.archive import ARCHIVED_DAYS, ARCHIVED_PRICES, roll_over
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store, open_store
 from tests.builders import at, messages, price, station, stored_station, write_tables
@@ -75,7 +77,7 @@ def test_a_time_filter_reaches_the_files_of_a_changed_store(spark, data_dir, sto
     recent = Store(spark, store_dir).prices_after(datetime(2024, 3, 1))
     recent.explain("formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(price_month" in plan
+    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"day=2024-03-02"}
     assert plan.count("GreaterThan(lastupdated") == plan.count("PushedFilters") > 0
     assert recent.count() == 2
 
@@ -105,3 +107,31 @@ def test_a_new_store_is_empty_and_a_missing_one_an_error(spark, tmp_path):
         open_store(spark, str(tmp_path / "store"))
     store = Store(spark, str(tmp_path / "store")).create()
     assert store.stations().count() == 0 and store.latest_update(JANUARY) == JANUARY
+
+
+def test_a_rollover_that_stopped_halfway_is_completed_and_frees_no_id(spark, tmp_path, monkeypatch):
+    morning, noon, later = JANUARY, JANUARY.replace(hour=12), JANUARY.replace(day=16)
+    prices = [
+        (99, "1", "U91", 150.0, morning),
+        (2, "1", "U91", 156.0, noon),
+        (3, "1", "U91", None, noon.replace(hour=13)),
+        (4, "1", "U91", 158.0, later),
+        (5, "1", "U91", 160.0, at("09:00")),
+        (6, "1", "DL", 140.0, morning),
+    ]
+    store_dir = write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=prices)
+    places, first_day = (store_dir, str(tmp_path / "archive")), datetime(2024, 2, 15, 16)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Store, "remove_prices", Mock(side_effect=OSError("made-up failure")))
+        roll_over(spark, first_day, *places)
+    roll_over(spark, first_day, *places)
+    assert rows_of(roll_over(spark, datetime(2024, 2, 16), *places).read(ARCHIVED_PRICES.changes), "price_id") == [(4,)]
+    assert roll_over(spark, datetime(2024, 2, 16), *places) is None
+
+    store, archive = Store(spark, store_dir), CommitFolder(spark, places[1])
+    assert rows_of(store.prices(), "price_id") == [(5,), (6,)] and store.last_price_id() == 99
+    assert sorted(rows_of(archive.merged(ARCHIVED_PRICES))) == sorted(prices[:4])
+    assert rows_of(archive.merged(ARCHIVED_DAYS)) == [
+        ("1", "U91", morning.date(), 3, 150.0, 156.0, 150.0, 156.0, 153.0),
+        ("1", "U91", later.date(), 1, 158.0, 158.0, 158.0, 158.0, 158.0),
+    ]
