@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans import dashboard, local_markets, maps, station_lists
+from forecourt.plans.rival_response import rival_responses
 from forecourt.queries import STORE_AS_OF
 from forecourt.sources.store import open_store
 
@@ -43,3 +44,11 @@ def nearby_cheapest_station(
     """For every station and fuel, its competitors within the radius and the cheapest of them."""
     store = open_store(spark, data_dir)
     return local_markets.nearby_rivals(station_lists.current_prices(store, as_of), store.stations(), radius_km)
+
+
+def rival_price_response(
+    spark: SparkSession, data_dir: str, least_move: float = 5.0, radius_km: float = 5.0, within_hours: float = 24.0
+) -> DataFrame:
+    """How often, and how soon, nearby stations follow each station's price rises and cuts."""
+    store = open_store(spark, data_dir)
+    return rival_responses(store.prices(), store.stations(), least_move, radius_km, timedelta(hours=within_hours))
