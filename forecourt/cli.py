@@ -14,7 +14,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.jobs import dashboard, database, feed, history, store
+from forecourt.jobs import archive, dashboard, database, feed, history, store
 from forecourt.models import anomalies, forecast, price_factors, segments
 from forecourt.queries.catalog import named_queries
 from forecourt.runtime.scratch import scratch_scope
@@ -23,7 +23,8 @@ from forecourt.sources.commits import Commit, publish
 from forecourt.sources.database import Database
 from forecourt.streaming import audit, boards, cleaner, enrichment, gatherer, ingester, series
 from forecourt.streaming.dashboard import start_dashboard
-from forecourt.streaming.runner import Intake
+from forecourt.streaming.live_system import start_live_system
+from forecourt.streaming.runner import Intake, Source, wait_for
 
 
 @scratch_scope()
@@ -39,6 +40,8 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str |
 COMMANDS: dict[str, Callable[..., Any]] = {
     "load-exports": history.load_exports,
     "import-exports": history.import_exports,
+    "export-store": history.export_store,
+    "preview-inputs": history.preview_inputs,
     "analyse-history": history.analyse_history,
     "analyse-market": history.analyse_market,
     "analyse-weeks": history.analyse_weeks,
@@ -46,6 +49,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "clean": cleaner.start_cleaner,
     "ingest": ingester.start_ingester,
     "live-dashboard": start_dashboard,
+    "live-system": start_live_system,
+    "work-off-backlog": ingester.start_backlog,
     "feed-to-store": ingester.start_feed_to_store,
     "snapshots-to-store": ingester.start_snapshots_to_store,
     "gate-by-series": cleaner.start_series_gate,
@@ -67,6 +72,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-stations": store.merge_stations,
     "merge-prices": store.merge_prices,
     "compact-store": store.compact_store,
+    "roll-over": archive.roll_over,
     "check-store": store.check_store,
     "refresh-daily-summary": store.refresh_daily_summary,
     "sketch-stations": store.sketch_stations,
@@ -93,8 +99,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[options.command]
     settings = {parameter.name: _value_of(parameter, options) for parameter in _parameters(job)}
     result = job(build_session(options.master), **settings)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+    if isinstance(result, StreamingQuery | list):
+        wait_for(result)
     elif isinstance(result, Commit):
         print(result.path)
 
@@ -128,8 +134,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             "--interval-seconds", type=float, default=default.interval_seconds, help="keep running, at this pace"
         )
         pace.add_argument("--once", action="store_true", help="work through what has landed, then stop")
-        command.add_argument("--max-files", type=int, help="the most files in a micro-batch; they must be in order")
+        command.add_argument("--max-records", type=int, default=default.max_records, help="the most to take at a time")
+        command.add_argument("--accept-late", action="store_true", help="take input that lies behind what is committed")
         command.add_argument("--format", choices=["parquet", "json", "text"], default=default.format)
+    elif kind == Source:
+        command.add_argument("--input-dir", dest=parameter.name, required=True)
     elif kind is Database:
         command.add_argument("--database-url", required=True, help="a JDBC URL")
         command.add_argument("--database-properties", type=Path, help="a JSON file of settings, such as the password")
@@ -147,7 +156,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _value_of(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     if parameter.annotation is Intake:
-        return Intake(None if options.once else options.interval_seconds, options.max_files, options.format)
+        interval = None if options.once else options.interval_seconds
+        return Intake(interval, options.max_records, options.format, options.accept_late)
     if parameter.annotation is Database:
         properties = json.loads(options.database_properties.read_text()) if options.database_properties else {}
         return Database(options.database_url, properties, options.connections)

@@ -20,6 +20,7 @@ from forecourt.feed.records import reject
 from forecourt.functions.times import moment
 from forecourt.operators.ordered import max_before
 from forecourt.operators.skew import skew_join
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERIES
 
 # Where the mark starts when nothing is stored.
@@ -34,6 +35,16 @@ def with_marks(prices: DataFrame, start: datetime = FIRST_MARK, keys: Sequence[s
     return _compare(_with_latest(prices, keys).withColumn("mark", moment(start)))
 
 
+def with_verdicts(prices: DataFrame, start: datetime) -> DataFrame:
+    """Add only whether each price `passed` the single mark, for wide rows that are read several times.
+
+    Just `seq` and the time are put in order, and just the `seq`s of the stale prices are stored.
+    """
+    stale = materialize(with_marks(prices.select("seq", "lastupdated"), start).where("NOT passed").select("seq", "passed"))
+    timed = F.when(F.isnotnull("lastupdated"), True)
+    return prices.join(stale, "seq", "left").withColumn("passed", F.coalesce("passed", timed))
+
+
 def with_series_marks(prices: DataFrame, marks: DataFrame, default: datetime = FIRST_MARK) -> DataFrame:
     """`with_marks` per series, each starting from its `mark` in the table, or else from the default."""
     started = skew_join(_with_latest(prices, SERIES), marks, SERIES, "left", spread_by=["seq"])

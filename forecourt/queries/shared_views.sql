@@ -249,6 +249,18 @@ marked_prices AS (
         ) AS latest_in_series
     FROM feed_prices
 ),
+-- What becomes of each valid raw price on its way into the store.
+judged_prices AS (
+    SELECT
+        *,
+        CASE
+            WHEN lastupdated < greatest(latest_before, (FROM store_mark)) THEN 'stale'
+            WHEN stationcode IN (SELECT code FROM stored_stations)
+                OR seq > (SELECT min(s.seq) FROM feed_stations s WHERE s.code = stationcode) THEN 'stored'
+            ELSE 'unknown_station'
+        END AS outcome
+    FROM marked_prices
+),
 price_batch AS (
     SELECT stationcode, fueltype, lastupdated, arg_max(price, seq) AS price, count(*) AS changes
     FROM relay_prices

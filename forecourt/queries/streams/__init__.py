@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.feed.archive import valid_combined, valid_prices, valid_stations
+from forecourt.feed.bursts import BURSTS
 from forecourt.feed.gate import FIRST_MARK
+from forecourt.feed.records import record_texts
 from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_STATION, TOPICS
 from forecourt.functions.times import moment
 from forecourt.jobs.store import check_store, load_store
@@ -22,27 +24,22 @@ from forecourt.runtime.scratch import scratch_dir
 from forecourt.schemas import PRICE_KEY
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
-from forecourt.sources.tables import table_path
+from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, series
-from forecourt.streaming.runner import Intake
+from forecourt.streaming.live_system import start_live_system
+from forecourt.streaming.runner import Intake, wait_for
 
 RESTART_AT = datetime(2023, 11, 10, 12)
 
-_Job = Callable[..., StreamingQuery]
+_Job = Callable[..., StreamingQuery | list[StreamingQuery]]
 
 
 def snapshot_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered station and price messages that the gatherer makes of the snapshots."""
     messages = _output_of(gatherer.start_gatherer, spark, data_dir, "snapshots").appended(gatherer.GATHERED)
-    return messages.withColumn("record", F.from_json("payload", "code string, stationcode string")).selectExpr(
-        "snapshot_id",
-        "message_no",
-        "topic",
-        "element_no",
-        f"IF(topic = '{RAW_STATION}', record.code, record.stationcode) AS code",
-        "payload",
-        "seq",
-    )
+    code = F.when(F.col("topic") == RAW_STATION, record_texts("station")["code"])
+    code = code.otherwise(record_texts("price")["stationcode"]).alias("code")
+    return messages.select("snapshot_id", "message_no", "topic", "element_no", code, "payload", "seq")
 
 
 def today_price_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +105,24 @@ def dashboard_live_stream(spark: SparkSession, data_dir: str, as_of: datetime =
     return figures.drop("cheapest_time", "avg_caption", "cheapest_caption")
 
 
+def feed_backlog_bursts_stream(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
+    """The ledger of bursts after the raw feed has been worked off into a copy of the store, in at least three intakes."""
+    store_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path
+    third = read_table(spark, data_dir, "feed_messages").count() // 3 + 1
+    intake = Intake(max_records=max_records or min(third, ingester.BACKLOG_RECORDS))
+    _catch_up(ingester.start_backlog, spark, data_dir, "feed_messages", store_dir=store_dir, intake=intake)
+    return CommitFolder(spark, store_dir).merged(BURSTS)
+
+
+def feed_to_dashboard_stream(spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF) -> DataFrame:
+    """The dashboard's figures per date and fuel once the raw feed has gone through cleaner, ingester and dashboard."""
+    store_dir, output_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path, scratch_dir(spark, "output")
+    _catch_up(start_live_system, spark, data_dir, "feed_messages", store_dir=store_dir, output_dir=output_dir, as_of=as_of)
+    means = ["try_divide(price_total, priced_rows) AS avg_price", "cheapest.price AS min_price"]
+    days = CommitFolder(spark, f"{output_dir}/dashboard").latest("day_figures")
+    return days.selectExpr("price_day", "fueltype", "price_rows", "stations", *means)
+
+
 def message_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic of each topic in each hour, from the tap that copies every message."""
     return _output_of(audit.start_audit, spark, data_dir).merged(audit.TRAFFIC)
@@ -146,7 +161,7 @@ def hourly_fuel_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(start: _Job, spark: SparkSession, data_dir: str, table: str, **settings: Any) -> None:
     progress_dir = scratch_dir(spark, "progress")
-    start(spark, input_dir=table_path(data_dir, table), progress_dir=progress_dir, **settings).awaitTermination()
+    wait_for(start(spark, source=table_path(data_dir, table), progress_dir=progress_dir, **settings))
 
 
 def _output_of(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schemas
 from forecourt.functions.times import hour_start
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
-from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 AUDIT = Table("audit", schemas.MESSAGES)
 TRAFFIC = KeyedTable(
@@ -22,7 +24,7 @@ TRAFFIC = KeyedTable(
 
 
 def start_audit(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Append every message to `audit`, and count in `traffic` what each topic carried in each hour."""
 
@@ -37,5 +39,5 @@ def start_audit(
         )
         return {AUDIT: batch.rows, TRAFFIC: traffic}
 
-    stream = message_stream(spark, input_dir, intake)
+    stream, intake = message_stream(spark, source, intake), replace(intake, accept_late=True)
     return start_batches(stream, process, CommitFolder(spark, output_dir), progress_dir, intake, [TRAFFIC])

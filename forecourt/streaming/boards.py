@@ -1,7 +1,7 @@
-"""Tables that follow the raw feed whatever order it arrives in, kept by Spark's streaming aggregation.
+"""Tables that follow the raw feed whatever order it arrives in, kept in Spark's streaming state.
 
 There is no watermark, since a price counts however late it is. The state therefore never shrinks, and
-is best kept in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+is kept on disk by RocksDB.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.feed.archive import valid_prices
 from forecourt.functions.times import hour_start
 from forecourt.operators.keyed import last_per_key
-from forecourt.schemas import PRICE_COLUMNS, SERIES
+from forecourt.schemas import SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable
-from forecourt.streaming.runner import Intake, message_stream, start_updates
+from forecourt.streaming.runner import Intake, Source, message_stream, start_stateful
+
+_SALTS = 1024
 
 PRICE_BOARD = KeyedTable(
     "price_board",
@@ -37,38 +39,30 @@ HOURLY_PRICES = KeyedTable(
 
 
 def start_price_board(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Keep each station and fuel's newest price: a correction replaces it, and a late older price does not."""
-    prices = valid_prices(message_stream(spark, input_dir, intake))
+    prices = valid_prices(message_stream(spark, source, intake))
     board = last_per_key(prices, SERIES, ["lastupdated", "seq"], messages=F.count("*"))
-    return start_updates(board, PRICE_BOARD, CommitFolder(spark, output_dir), progress_dir, intake)
+    return start_stateful(board, PRICE_BOARD, CommitFolder(spark, output_dir), progress_dir, intake)
 
 
 def start_hourly_prices(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Keep each fuel's price figures by the hour in which the prices were set, counting redeliveries once."""
-    # `dropDuplicates` would send all copies of a record to one task, while an aggregation first merges
-    # them where they are. In a stream the current time is the batch's, so a record that has been seen
-    # at only one time is new.
-    sightings = (
-        valid_prices(message_stream(spark, input_dir, intake))
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*PRICE_COLUMNS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
-    return start_updates(sightings, HOURLY_PRICES, CommitFolder(spark, output_dir), progress_dir, intake, _new_by_hour)
+    # The state compares bytes, by which -0.0 would differ from 0.0.
+    prices = valid_prices(message_stream(spark, source, intake)).withColumn("price", F.abs("price"))
+    # The copies of a record are first thinned out in many tasks, so that no one task gets them all.
+    salted = prices.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(_SALTS))).drop("seq")
+    new = salted.dropDuplicates().drop("salt").dropDuplicates()
+    return start_stateful(new, HOURLY_PRICES, CommitFolder(spark, output_dir), progress_dir, intake, _by_hour)
 
 
-def _new_by_hour(sightings: DataFrame) -> DataFrame:
-    return (
-        sightings.where("is_new")
-        .groupBy("fueltype", hour_start(F.col("lastupdated")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("price_count"),
-            F.avg("price").alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+def _by_hour(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("fueltype", hour_start(F.col("lastupdated")).alias("hour_start")).agg(
+        F.count("*").alias("price_count"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.feed import topics
 from forecourt.feed.archive import decode_topics
-from forecourt.feed.enrichment import reject_unknown, with_station
-from forecourt.feed.gate import closing_mark, reject_stale, with_marks, with_series_marks
+from forecourt.feed.enrichment import reject_unknown, with_current_station, with_station
+from forecourt.feed.gate import closing_mark, reject_stale, with_series_marks, with_verdicts
 from forecourt.feed.records import (
     COMBINED_LOG,
     QUARANTINE,
@@ -20,13 +20,14 @@ from forecourt.feed.records import (
     rejected,
 )
 from forecourt.feed.topics import TOPICS, by_sink, on_topic, republish
-from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.evaluation import in_parallel, union_all
 from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
 from forecourt.sources.store import open_store
 from forecourt.streaming.audit import AUDIT
-from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
+from forecourt.streaming.enrichment import KNOWN_STATIONS, last_announcements, with_stored_stations
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 from forecourt.streaming.state import MARK, opening_mark
 
 SERIES_MARKS = KeyedTable("series_marks", "stationcode string, fueltype string, mark timestamp_ntz", keys=SERIES)
@@ -38,24 +39,37 @@ GATE_LOG = Table(
 
 
 def start_cleaner(
-    spark: SparkSession, input_dir: str, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession,
+    source: Source,
+    store_dir: str,
+    output_dir: str,
+    progress_dir: str,
+    intake: Intake = Intake(),
+    follow_announcements: bool = False,
 ) -> StreamingQuery:
     """Validate raw messages, drop stale prices, add station details, and publish to the clean topics.
 
     The steps run in that order, so a flawed price never moves the mark, while a price of an unknown
     station moves it and is published as clean, but not as combined. The stations are read from the
-    store for every batch, so those that the ingester adds need no restart.
+    store for every batch, so those that the ingester adds need no restart. With `follow_announcements`,
+    a station counts from its own message on, so that exactly the prices that get stored are combined.
     """
-    folder, store = CommitFolder(spark, output_dir), open_store(spark, store_dir)
+    store = open_store(spark, store_dir)
+    folder = with_stored_stations(spark, store_dir, output_dir) if follow_announcements else CommitFolder(spark, output_dir)
 
     def process(batch: Batch) -> Outputs:
         store.folder.refresh()
-        mark = opening_mark(batch, store)
-        stations, decoded = decode_topics(batch.rows)
-        prices = materialize(reject_unknown(with_station(reject_stale(with_marks(decoded, mark)), store.stations())))
+        mark, (stations, decoded) = in_parallel(spark, lambda: opening_mark(batch, store), lambda: decode_topics(batch.rows))
+        gated = reject_stale(with_verdicts(decoded, mark))
+        if follow_announcements:
+            located = materialize(with_current_station(gated, accepted(stations), folder.merged(KNOWN_STATIONS)))
+            learned = {KNOWN_STATIONS: last_announcements(stations)}
+        else:
+            located, learned = with_station(gated, store.stations()), {}
+        prices = reject_unknown(located)
         messages = [
             republish(accepted(stations), topics.CLEAN_STATION),
-            republish(prices.where("passed"), topics.CLEAN_PRICE),
+            republish(gated.where("passed"), topics.CLEAN_PRICE),
             republish(accepted(prices), topics.CLEAN_COMBINED, combined_payload()),
         ]
         return {
@@ -64,17 +78,19 @@ def start_cleaner(
             QUARANTINE: rejected(stations, prices),
             AUDIT: batch.rows,
             MARK: closing_mark(decoded, mark),
+            **learned,
         }
 
-    return start_batches(message_stream(spark, input_dir, intake), process, folder, progress_dir, intake)
+    stream = message_stream(spark, source, intake)
+    return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS])
 
 
 def start_series_gate(
-    spark: SparkSession, input_dir: str, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Drop stale prices with a mark for each station and fuel, so that one wrong clock silences no one else."""
     folder = CommitFolder(spark, output_dir)
-    if not folder.holding(SERIES_MARKS.full_copy):
+    if not folder.copies_of(SERIES_MARKS):
         stored = open_store(spark, store_dir).prices()
         folder.replace({SERIES_MARKS: stored.groupBy(*SERIES).agg(F.max("lastupdated").alias("mark"))})
 
@@ -89,5 +105,5 @@ def start_series_gate(
             SERIES_MARKS: accepted(gated).groupBy(*SERIES).agg(F.max("lastupdated").alias("mark")),
         }
 
-    stream = on_topic(message_stream(spark, input_dir, intake), topics.RAW_PRICE)
+    stream = on_topic(message_stream(spark, source, intake), topics.RAW_PRICE)
     return start_batches(stream, process, folder, progress_dir, intake, [SERIES_MARKS])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,13 @@ from forecourt.feed.topics import CLEAN_COMBINED, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.dashboard import dashboard_tables
 from forecourt.operators.keyed import last_per_key, split_contested
-from forecourt.plans import dashboard
+from forecourt.plans import dashboard, maps
 from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs
 from forecourt.sources.store import open_store
-from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 REFRESH_SECONDS = 60
 
@@ -33,11 +34,16 @@ LIVE_PRICES = KeyedTable(
     rules=dict.fromkeys(_LIVE_VALUES, lambda column: F.max_by(column, "seq")),
     time_key="lastupdated",
 )
+LATEST_PRICES = KeyedTable(
+    "latest_prices",
+    f"{LIVE_PRICES.schema}, reported_today boolean, color string, popup string",
+    keys=["code", "fueltype"],
+)
 
 
 def start_dashboard(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     store_dir: str,
     output_dir: str,
     progress_dir: str,
@@ -50,15 +56,17 @@ def start_dashboard(
     Without `as_of`, the dashboard follows the clock.
     """
     board = LiveDashboard(CommitFolder(spark, output_dir), store_dir, lambda: as_of or datetime.now(), fuels)
-    stream = on_topic(message_stream(spark, input_dir, intake), CLEAN_COMBINED)
-    return start_batches(stream, board.refresh, board.folder, progress_dir, intake, [LIVE_PRICES])
+    stream = on_topic(message_stream(spark, source, intake), CLEAN_COMBINED)
+    # The highest `seq` wins whenever it comes, so late input does no harm.
+    intake = replace(intake, accept_late=True)
+    return start_batches(stream, board.refresh, board.folder, progress_dir, intake, [LIVE_PRICES, LATEST_PRICES])
 
 
 class LiveDashboard:
     """The editions of a dashboard. The whole period is read for the first one, and when the date changes.
 
     In between, a refresh recomputes only the dates that its records touch, over the same state of the
-    store, and merges the records into the previous edition's latest prices.
+    store, and adds to `LATEST_PRICES` only the markers of their series.
     """
 
     def __init__(
@@ -71,46 +79,51 @@ class LiveDashboard:
         self._rebuild()
 
     def refresh(self, batch: Batch) -> Outputs | None:
-        """The next edition together with the batch's records, or None if the batch has no valid record."""
-        records = valid_combined(batch.rows).select(*COMBINED_KEY, *_LIVE_VALUES)
+        """The next edition together with the batch's records, or None if none is valid and within the period."""
+        if self._clock().date() != self._as_of.date():
+            self._rebuild()
+        records = self._in_period(valid_combined(batch.rows)).select(*COMBINED_KEY, *_LIVE_VALUES)
         arrived = materialize(last_per_key(records, COMBINED_KEY, ["seq"]))
         touched = arrived.agg(F.collect_set(F.to_date("lastupdated"))).first()[0]
         if not touched:
             return None
-        if self._clock().date() != self._as_of.date():
-            self._rebuild()
 
-        touched = [day for day in touched if day >= dashboard.period_start(self._as_of).date()]
         untouched = self.folder.latest("day_figures").where(~_among(F.col("price_day"), touched))
-        live = union_all([self.folder.merged(LIVE_PRICES), arrived]).where(_among(F.to_date("lastupdated"), touched))
+        live = union_all([self._in_period(self.folder.merged(LIVE_PRICES, set(touched).__contains__)), arrived])
         history = dashboard.with_stations(
             dashboard.by_code(self._store.prices_on(touched)), self._store.stations().select("code")
         )
-        days = _day_figures(self._in_period(history), self._in_period(last_per_key(live, COMBINED_KEY, ["seq"])))
-        series = self.folder.latest("latest_prices").drop("color", "popup")
-        edition = self._edition(untouched.unionByName(days), series, self._in_period(arrived))
-        return {LIVE_PRICES: arrived, **edition}
+        days = _day_figures(self._in_period(history), last_per_key(live, COMBINED_KEY, ["seq"]))
+
+        today = self._as_of.date()
+        series, news = self.folder.merged(LATEST_PRICES).drop("color", "popup"), dashboard.series_figures(arrived, today)
+        changed = dashboard.merge_series(series.join(news, LATEST_PRICES.keys, "left_semi"), news)
+        return {
+            **dashboard_tables(untouched.unionByName(days), union_all([series, news]), today, self._fuels),
+            LIVE_PRICES: arrived,
+            LATEST_PRICES: maps.price_markers(changed),
+        }
 
     @scratch_scope()
     def _rebuild(self) -> None:
         """Write an edition from the store as it is now, and the live records received so far."""
         self._as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
-        live = self._in_period(self.folder.merged(LIVE_PRICES))
+        today, first_day = self._as_of.date(), dashboard.period_start(self._as_of).date()
+        live = self._in_period(self.folder.merged(LIVE_PRICES, lambda day: day >= first_day))
         days = _day_figures(dashboard.period_prices(self._store, self._as_of), live)
-        self.folder.commit(self._edition(days, dashboard.stored_series(self._store, self._as_of), live))
+        stored = dashboard.stored_series(self._store, self._as_of)
+        series = materialize(dashboard.merge_series(stored, dashboard.series_figures(live, today)))
+        tables = dashboard_tables(days, series, today, self._fuels)
+        self.folder.replace({**tables, LATEST_PRICES: maps.price_markers(series)})
 
     def _in_period(self, prices: DataFrame) -> DataFrame:
         return prices.where(F.col("lastupdated") > moment(dashboard.period_start(self._as_of)))
 
-    def _edition(self, days: DataFrame, series: DataFrame, news: DataFrame) -> Outputs:
-        today = self._as_of.date()
-        merged = dashboard.merge_series(series, dashboard.series_figures(news, today))
-        return dashboard_tables(days, merged, today, self._fuels)
-
 
 def _day_figures(history: DataFrame, live: DataFrame) -> DataFrame:
     contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
-    return dashboard.day_figures(union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live]))
+    prices = union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live])
+    return dashboard.day_figures(dashboard.station_days(prices))
 
 
 def _among(day: Column, days: Sequence[date]) -> Column:

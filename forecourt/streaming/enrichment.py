@@ -16,7 +16,7 @@ from forecourt.runtime.scratch import materialize, materialize_all
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
 from forecourt.sources.store import open_store
-from forecourt.streaming.runner import Batch, Intake, message_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 KNOWN_STATIONS = KeyedTable("known_stations", f"{schemas.STORED_STATIONS}, station_seq bigint", keys=["code"])
 ENRICHED = Table(
@@ -32,10 +32,10 @@ RELEASES = Table("releases", "seq bigint, release_seq bigint, brand string")
 
 
 def start_enricher(
-    spark: SparkSession, input_dir: str, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Publish each valid price combined with its station as it was known at that moment."""
-    folder = _with_stored_stations(spark, store_dir, output_dir)
+    folder = with_stored_stations(spark, store_dir, output_dir)
 
     def process(batch: Batch) -> Outputs:
         stations, prices = decode_topics(batch.rows)
@@ -46,18 +46,18 @@ def start_enricher(
             TOPICS: by_sink(republish(accepted(judged), CLEAN_COMBINED, combined_payload())),
             ENRICHED: accepted(judged).select("seq", *COMBINED_COLUMNS, "station_seq"),
             QUARANTINE: rejected(stations, prices, judged),
-            KNOWN_STATIONS: last_per_key(_announcements(stations), ["code"], ["station_seq"]),
+            KNOWN_STATIONS: last_announcements(stations),
         }
 
-    stream = on_topic(message_stream(spark, input_dir, intake), RAW_STATION, RAW_PRICE)
+    stream = on_topic(message_stream(spark, source, intake), RAW_STATION, RAW_PRICE)
     return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS])
 
 
 def start_orphan_release(
-    spark: SparkSession, input_dir: str, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, store_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Hold the prices that arrive before their station, and publish them once it is announced."""
-    folder = _with_stored_stations(spark, store_dir, output_dir)
+    folder = with_stored_stations(spark, store_dir, output_dir)
 
     def process(batch: Batch) -> Outputs:
         stations, prices = decode_topics(batch.rows)
@@ -77,7 +77,7 @@ def start_orphan_release(
             KNOWN_STATIONS: newcomers,
         }
 
-    stream = on_topic(message_stream(spark, input_dir, intake), RAW_STATION, RAW_PRICE)
+    stream = on_topic(message_stream(spark, source, intake), RAW_STATION, RAW_PRICE)
     return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS, HELD])
 
 
@@ -90,13 +90,19 @@ def held_prices(folder: CommitFolder) -> DataFrame:
     )
 
 
-def _with_stored_stations(spark: SparkSession, store_dir: str, output_dir: str) -> CommitFolder:
+def with_stored_stations(spark: SparkSession, store_dir: str, output_dir: str) -> CommitFolder:
+    """The output folder, with `KNOWN_STATIONS` set to those of the store if the job starts for the first time."""
     folder = CommitFolder(spark, output_dir)
-    if not folder.holding(KNOWN_STATIONS.full_copy):
+    if not folder.copies_of(KNOWN_STATIONS):
         stored = open_store(spark, store_dir).stations()
         folder.replace({KNOWN_STATIONS: stored.withColumn("station_seq", F.lit(None).cast("bigint"))})
     return folder
 
 
+def last_announcements(stations: DataFrame) -> DataFrame:
+    """The changes to `KNOWN_STATIONS` that decoded station messages bring."""
+    return last_per_key(_announcements(stations), ["code"], ["station_seq"])
+
+
 def _announcements(stations: DataFrame) -> DataFrame:
     return accepted(stations).selectExpr(*STATION_COLUMNS, "seq AS station_seq")

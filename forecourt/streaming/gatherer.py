@@ -10,7 +10,7 @@ from forecourt.feed import snapshots
 from forecourt.feed.topics import TOPICS, by_sink
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.commits import CommitFolder, Outputs, Table
-from forecourt.streaming.runner import Batch, Intake, snapshot_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position
 
 # The messages also say where in which snapshot they come from.
@@ -22,7 +22,7 @@ SNAPSHOT_QUARANTINE = Table("snapshot_quarantine", "snapshot_id bigint, element_
 
 
 def start_gatherer(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Publish each new snapshot's stations, and then its prices of the last 30 days in time order."""
     folder = CommitFolder(spark, output_dir)
@@ -36,4 +36,5 @@ def start_gatherer(
             SNAPSHOT_QUARANTINE: snapshots.snapshot_rejects(gathered),
         }
 
-    return start_batches(snapshot_stream(spark, input_dir, intake), process, folder, progress_dir, intake)
+    stream = snapshot_stream(spark, source, intake)
+    return start_batches(stream, process, folder, progress_dir, intake, order=snapshots.SNAPSHOT_ORDER)

@@ -1,53 +1,58 @@
 """Keeping the store current: from the clean topics, from the raw topics, or straight from snapshots.
 
 A micro-batch's stations, prices, quarantine and mark go into the store as one commit, so no reader
-ever finds a price without its station.
+ever finds a price without its station. Every so often a job folds the dates that it has changed.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.feed import snapshots
-from forecourt.feed.archive import decode_topics
+from forecourt.feed.archive import decode_topics, for_quarantine
+from forecourt.feed.bursts import BURST_PRICES, BURSTS, burst_ledger
 from forecourt.feed.enrichment import reject_unknown, with_current_station, with_known_code
-from forecourt.feed.gate import closing_mark, reject_stale, with_marks
+from forecourt.feed.gate import closing_mark, reject_stale, with_verdicts
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, accepted, combined_fields, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import moment
+from forecourt.runtime.evaluation import in_parallel
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.commits import Outputs, Table
 from forecourt.sources.store import PRICES, STATIONS, Store
 from forecourt.streaming.gatherer import SNAPSHOT_QUARANTINE
-from forecourt.streaming.runner import Batch, Intake, message_stream, snapshot_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, snapshot_stream, start_batches
 from forecourt.streaming.state import MARK, POSITION, opening_mark, position
 
 # What became of each valid price: `stored`, `stale` or `unknown_station`.
 RECEIPTS = Table("receipts", "seq bigint, stationcode string, lastupdated timestamp_ntz, outcome string")
+BACKLOG_RECORDS = 100_000_000
+
+_PRICES_TAKEN = Table("prices_taken", "price_messages bigint")
 
 
 def start_ingester(
-    spark: SparkSession, input_dir: str, store_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, store_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Upsert clean station and price messages. A price counts only if its station arrived before it."""
     store = Store(spark, store_dir).create()
 
     def process(batch: Batch) -> Outputs:
         stations, prices = decode_topics(batch.rows, CLEAN_STATION, CLEAN_PRICE)
-        judged = materialize(reject_unknown(with_known_code(prices, accepted(stations), store.stations())))
+        judged = for_quarantine(reject_unknown(with_known_code(prices, accepted(stations), store.stations())))
         return _upserts(store, stations, judged)
 
-    stream = on_topic(message_stream(spark, input_dir, intake), CLEAN_STATION, CLEAN_PRICE)
-    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS])
+    stream = on_topic(message_stream(spark, source, intake), CLEAN_STATION, CLEAN_PRICE)
+    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS, PRICES])
 
 
 def start_feed_to_store(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     store_dir: str,
     progress_dir: str,
     intake: Intake = Intake(),
@@ -62,25 +67,53 @@ def start_feed_to_store(
     store = Store(spark, store_dir).create()
 
     def process(batch: Batch) -> Outputs:
-        mark = opening_mark(batch, store)
-        stations, prices = decode_topics(batch.rows)
-        located = with_known_code(reject_stale(with_marks(prices, mark)), accepted(stations), store.stations())
-        judged = materialize(reject_unknown(located))
+        mark, stations, judged = _judge_raw(batch, store)
         receipts = judged.dropna(subset="lastupdated").selectExpr(
             "seq", "stationcode", "lastupdated", "coalesce(reject_reason, 'stored') AS outcome"
         )
-        return {**_upserts(store, stations, judged), RECEIPTS: receipts, MARK: closing_mark(prices, mark)}
+        return {**_upserts(store, stations, judged), RECEIPTS: receipts, MARK: closing_mark(judged, mark)}
 
-    stream = on_topic(message_stream(spark, input_dir, intake), RAW_STATION, RAW_PRICE)
+    stream = on_topic(message_stream(spark, source, intake), RAW_STATION, RAW_PRICE)
     if received_from:
         stream = stream.where(F.col("received_at") >= moment(received_from))
     if received_before:
         stream = stream.where(F.col("received_at") < moment(received_before))
-    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS])
+    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS, PRICES])
+
+
+def start_backlog(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str,
+    progress_dir: str,
+    intake: Intake = Intake(max_records=BACKLOG_RECORDS),
+    burst_prices: int = BURST_PRICES,
+) -> StreamingQuery:
+    """Work a backlog of raw messages off into the store, in order and a limited number at a time.
+
+    Every `burst_prices`-th price message ends a burst, and the store's table `bursts` says what became of
+    each burst's messages. A burst may span intakes, so the ledger does not depend on the limit.
+    """
+    store = Store(spark, store_dir).create()
+
+    def process(batch: Batch) -> Outputs:
+        mark, stations, prices = _judge_raw(batch, store)
+        earlier = batch.previous.read(_PRICES_TAKEN).first()[0] if batch.previous else 0
+        # A price that passes is no older than the mark, so no older stored price can have its key.
+        stored = store.prices_after(mark - timedelta(microseconds=1))
+        return {
+            **_upserts(store, stations, prices),
+            BURSTS: burst_ledger(stations, prices, stored, mark, earlier, burst_prices),
+            MARK: closing_mark(prices, mark),
+            _PRICES_TAKEN: prices.agg((F.count("*") + earlier).alias("price_messages")),
+        }
+
+    stream = on_topic(message_stream(spark, source, intake), RAW_STATION, RAW_PRICE)
+    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS, PRICES, BURSTS])
 
 
 def start_snapshots_to_store(
-    spark: SparkSession, input_dir: str, store_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, store_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Run the whole live system as one job: split snapshots, validate, drop stale prices, upsert and log."""
     store = Store(spark, store_dir).create()
@@ -90,9 +123,9 @@ def start_snapshots_to_store(
         gathered = materialize(snapshots.gather(batch.rows))
         messages = snapshots.to_messages(gathered, after_seq).select("seq", "topic", "payload")
         stations, prices = decode_topics(messages)
-        gated = materialize(reject_stale(with_marks(prices, mark)))
+        gated = reject_stale(with_verdicts(prices, mark))
         enriched = with_current_station(gated.where("passed"), accepted(stations), store.stations())
-        fresh = materialize(reject_unknown(enriched))
+        fresh = for_quarantine(reject_unknown(enriched))
         return {
             **_upserts(store, stations, fresh, gated),
             SNAPSHOT_QUARANTINE: snapshots.snapshot_rejects(gathered),
@@ -101,8 +134,15 @@ def start_snapshots_to_store(
             POSITION: snapshots.last_seq(gathered, after_seq),
         }
 
-    stream = snapshot_stream(spark, input_dir, intake)
-    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS])
+    stream, order = snapshot_stream(spark, source, intake), snapshots.SNAPSHOT_ORDER
+    return start_batches(stream, process, store.folder, progress_dir, intake, [STATIONS, PRICES], order)
+
+
+def _judge_raw(batch: Batch, store: Store) -> tuple[datetime, DataFrame, DataFrame]:
+    """The opening mark, the decoded stations, and the prices with every reason for which one is dropped."""
+    mark, (stations, prices) = in_parallel(store.spark, lambda: opening_mark(batch, store), lambda: decode_topics(batch.rows))
+    located = with_known_code(reject_stale(with_verdicts(prices, mark)), accepted(stations), store.stations())
+    return mark, stations, for_quarantine(reject_unknown(located))
 
 
 def _upserts(store: Store, stations: DataFrame, prices: DataFrame, *judged_earlier: DataFrame) -> Outputs:

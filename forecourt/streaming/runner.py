@@ -1,62 +1,86 @@
-"""What all streaming jobs share: reading a folder as a stream, and committing each micro-batch exactly once.
+"""What all streaming jobs share: reading a stream, taking it in in order, and committing it exactly once.
 
-A job turns a micro-batch into tables, its own state among them. They are written as one commit that
-is labelled with the batch, so a batch that Spark replays after a failure is either absent or skipped.
+A job turns an intake into tables, its own state among them. They are written as one commit, whose label
+names the stream, the micro-batch and the last record taken in. After a failure Spark replays the
+micro-batch, and the job goes on behind that record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.feed.snapshots import from_documents
+from forecourt.functions.times import moment
+from forecourt.operators.ordered import number_rows
 from forecourt.runtime.evaluation import use_all_cores
 from forecourt.runtime.scratch import scratch_scope
 from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Outputs
 
 COMPACT_EVERY = 50
 
+# A folder in which files land, or any streaming DataFrame with the same columns.
+Source = str | DataFrame
+# The values of a record's order columns, with times as microseconds.
+_Position = tuple[int, ...]
+
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Intake:
-    """How a job takes in its input folder.
+    """How a job takes in its source.
+
+    Without `interval_seconds`, it works through what has arrived and stops, which suits a schedule.
+    With it, it keeps running and looks for news that often.
 
-    Without `interval_seconds`, it works through the files that have landed and stops, which suits a
-    schedule. With it, it keeps running and looks for news that often.
+    `max_records` limits how many messages, or snapshots, are processed and committed at a time. Whatever
+    has arrived is cut into consecutive ranges of its order, however it is spread over files.
 
-    `max_files` limits a micro-batch. Files are taken in the order in which they were written, so with a
-    limit each file must hold later messages than the one before. Within a batch, `seq` sets the order.
+    A job whose result depends on the order fails on input that lies behind what it has committed. With
+    `accept_late`, it takes such input as if it came now.
 
     `format` is `parquet` or `json` for files of rows, or `text` for snapshots that are one file each.
     """
 
     interval_seconds: float | None = None
-    max_files: int | None = None
+    max_records: int | None = None
     format: str = "parquet"
+    accept_late: bool = False
+
+    def __post_init__(self):
+        if self.max_records is not None and self.max_records < 1:
+            raise ValueError("max_records must be positive")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. `previous` is what this stream committed for the batch before it, if anything."""
+    """One intake, never empty. `previous` is what this stream committed last, if anything."""
 
     rows: DataFrame
     previous: Commit | None
 
 
-def message_stream(spark: SparkSession, input_dir: str, intake: Intake) -> DataFrame:
-    """The messages that land in a folder."""
-    return _file_stream(spark, input_dir, intake, schemas.MESSAGES)
+def message_stream(spark: SparkSession, source: Source, intake: Intake) -> DataFrame:
+    """The messages of a source. Payloads may be text or UTF-8 bytes."""
+    return _stream(spark, source, intake, schemas.MESSAGES)
 
 
-def snapshot_stream(spark: SparkSession, input_dir: str, intake: Intake) -> DataFrame:
-    """The snapshots that land in a folder."""
+def snapshot_stream(spark: SparkSession, source: Source, intake: Intake) -> DataFrame:
+    """The snapshots of a source."""
     if intake.format == "text":
-        return from_documents(_file_stream(spark, input_dir, intake, "value string", wholetext=True))
-    return _file_stream(spark, input_dir, intake, schemas.SNAPSHOTS)
+        return from_documents(_stream(spark, source, intake, "value string", wholetext=True))
+    return _stream(spark, source, intake, schemas.SNAPSHOTS)
 
 
 def start_batches(
@@ -66,63 +90,138 @@ def start_batches(
     progress_dir: str,
     intake: Intake,
     compact: Sequence[KeyedTable] = (),
+    order: Sequence[str] = ("seq",),
 ) -> StreamingQuery:
-    """Commit what `process` makes of each micro-batch, and now and then compact the given tables."""
+    """Commit what `process` makes of each intake, and now and then compact the given tables."""
 
-    def outputs_of(batch: Batch) -> Outputs | None:
-        return process(replace(batch, rows=use_all_cores(batch.rows)))
+    @scratch_scope()
+    def commit_batch(rows: DataFrame, batch_id: int) -> None:
+        stream_id = _stream_id(folder)
+        last_batch, reached = _progress(folder.last_labelled(stream_id))
+        if last_batch == batch_id:
+            rows = rows.where(_beyond(rows, order, reached))
+        for taken, position in _intakes(rows, order, intake.max_records, None if intake.accept_late else reached):
+            with scratch_scope():
+                if outputs := process(Batch(use_all_cores(taken), folder.last_labelled(stream_id))):
+                    _commit(folder, outputs, [stream_id, batch_id, *position], compact)
 
-    return _start(stream, "append", outputs_of, folder, progress_dir, intake, compact)
+    return _start(stream, "append", commit_batch, progress_dir, intake)
 
 
-def start_updates(
-    aggregate: DataFrame,
+def start_stateful(
+    stateful: DataFrame,
     table: KeyedTable,
     folder: CommitFolder,
     progress_dir: str,
     intake: Intake,
     to_changes: Callable[[DataFrame], DataFrame] = lambda updated: updated,
 ) -> StreamingQuery:
-    """Commit to a keyed table the rows of a streaming aggregate that each batch updates, or what follows from them."""
+    """Commit to a keyed table the rows that a stateful stream puts out in each batch, or what follows from them.
+
+    The state is kept in RocksDB, off the heap, unless the session has chosen a state store itself.
+    """
+    if intake.max_records:
+        raise ValueError("this job keeps its state in Spark, which takes in all that has arrived; drop max_records")
+
+    def commit_batch(rows: DataFrame, batch_id: int) -> None:
+        stream_id = _stream_id(folder)
+        if _progress(folder.last_labelled(stream_id))[0] == batch_id:
+            # Spark's own state still has to be brought past the replayed batch.
+            rows.write.save(format="noop", mode="append")
+        else:
+            _commit(folder, {table: to_changes(rows)}, [stream_id, batch_id], [table])
 
-    def outputs_of(batch: Batch) -> Outputs:
-        return {table: to_changes(batch.rows)}
+    # A query takes a copy of the settings when it starts.
+    settings = stateful.sparkSession.conf
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        return _start(stateful, "update", commit_batch, progress_dir, intake)
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)
 
-    return _start(aggregate, "update", outputs_of, folder, progress_dir, intake, [table])
 
+def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until one job, or all of several, have ended. The first failure is raised."""
+    running = [started] if isinstance(started, StreamingQuery) else started
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
 
-def _file_stream(spark: SparkSession, input_dir: str, intake: Intake, schema: str, **options: bool) -> DataFrame:
-    limit = {"maxFilesPerTrigger": intake.max_files} if intake.max_files else {}
-    return spark.readStream.load(input_dir, intake.format, schema, recursiveFileLookup=True, **limit, **options)
+
+def _stream(spark: SparkSession, source: Source, intake: Intake, schema: str, **options: bool) -> DataFrame:
+    if isinstance(source, str):
+        return spark.readStream.load(source, intake.format, schema, recursiveFileLookup=True, **options)
+    # Bytes that are not UTF-8 read as null, and so are quarantined like any other unreadable payload.
+    texts = {name: F.try_validate_utf8(F.col(name).cast("string")) for name, kind in source.dtypes if kind == "binary"}
+    return source.withColumns(texts).select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
 
 def _start(
-    stream: DataFrame,
-    output_mode: str,
-    outputs_of: Callable[[Batch], Outputs | None],
-    folder: CommitFolder,
-    progress_dir: str,
-    intake: Intake,
-    compact: Sequence[KeyedTable],
+    stream: DataFrame, mode: str, commit_batch: Callable[[DataFrame, int], None], progress_dir: str, intake: Intake
 ) -> StreamingQuery:
-    def commit_batch(rows: DataFrame, batch_id: int) -> None:
-        # The stream's id lives in the progress folder: it survives restarts, and no other stream has it.
-        stream_id = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if folder.find(f"{stream_id}-{batch_id}"):
-            # Spark's own state still has to be brought past the replayed batch.
-            rows.write.save(format="noop", mode="append")
-            return
-        with scratch_scope():
-            outputs = outputs_of(Batch(rows, folder.find(f"{stream_id}-{batch_id - 1}")))
-            if not outputs:
-                return
-            commit = folder.commit(outputs, f"{stream_id}-{batch_id}")
-        if compact and commit.number % COMPACT_EVERY == 0:
-            folder.compact(*compact)
-
-    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(mode)
     if intake.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{intake.interval_seconds} seconds")
     return writer.start(checkpointLocation=progress_dir)
+
+
+def _stream_id(folder: CommitFolder) -> str:
+    # It lives in the progress folder: it survives restarts, and no other stream has it.
+    return folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _commit(folder: CommitFolder, outputs: Outputs, label: Sequence[str | int], compact: Sequence[KeyedTable]) -> None:
+    commit = folder.commit(outputs, "_".join(map(str, label)))
+    if compact and commit.number % COMPACT_EVERY == 0:
+        folder.compact(*compact)
+
+
+def _progress(commit: Commit | None) -> tuple[int | None, _Position | None]:
+    """The micro-batch and the position that a commit's label names."""
+    if commit is None:
+        return None, None
+    batch_id, *position = map(int, commit.label.split("_")[1:])
+    return batch_id, tuple(position)
+
+
+def _intakes(
+    rows: DataFrame, order: Sequence[str], limit: int | None, reached: _Position | None
+) -> Iterator[tuple[DataFrame, _Position]]:
+    """Consecutive ranges of the rows, each with its last position. Rows that share a position stay together."""
+    key = F.struct(*order)
+    count, first, last = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if not count:
+        return
+    if reached and _position(first) <= reached:
+        raise ValueError(
+            f"new input at {first.asDict()} lies behind the committed position {reached}. Taking it in would break"
+            " the order; to do so anyway, start the job with accept_late"
+        )
+    if count <= (limit or count):
+        yield rows, _position(last)
+        return
+
+    # One sorted copy lets each intake skip the files of all the others.
+    numbered = number_rows(rows, "_record_no", order)
+    cuts = numbered.where(F.col("_record_no") % limit == 0).select(*order).collect()
+    rest = numbered.drop("_record_no")
+    for end in sorted({*map(_position, cuts), _position(last)}):
+        yield rest.where(~_beyond(rows, order, end)), end
+        rest = numbered.drop("_record_no").where(_beyond(rows, order, end))
+
+
+def _position(values: Row) -> _Position:
+    return tuple((value - _EPOCH) // _MICROSECOND if isinstance(value, datetime) else value for value in values)
+
+
+def _beyond(rows: DataFrame, order: Sequence[str], position: _Position) -> Column:
+    """Whether a row comes after the position, in a form that reaches a Parquet scan."""
+    kinds = dict(rows.dtypes)
+    *leading, (column, bound) = [
+        (F.col(name), moment(_EPOCH + value * _MICROSECOND) if kinds[name] == "timestamp_ntz" else F.lit(value))
+        for name, value in zip(order, position)
+    ]
+    return reduce(lambda tie, pair: (pair[0] > pair[1]) | (pair[0] == pair[1]) & tie, leading[::-1], column > bound)

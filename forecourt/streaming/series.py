@@ -17,7 +17,7 @@ from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table, oldest
 from forecourt.streaming.gatherer import GATHERED
-from forecourt.streaming.runner import Batch, Intake, message_stream, snapshot_stream, start_batches
+from forecourt.streaming.runner import Batch, Intake, Source, message_stream, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position
 
 POINTS = Table(
@@ -35,18 +35,18 @@ SERIES_ENDS = KeyedTable(
 
 
 def start_price_series(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Append each raw price that has a station, a fuel and a time to its series, repeats and late ones too."""
     folder = CommitFolder(spark, output_dir)
-    stream = on_topic(message_stream(spark, input_dir, intake), RAW_PRICE)
+    stream = on_topic(message_stream(spark, source, intake), RAW_PRICE)
     return start_batches(
-        stream, lambda batch: _extend_series(batch, batch.rows, folder), folder, progress_dir, intake, [SERIES_ENDS]
+        stream, lambda batch: _extend_series(batch.rows, folder), folder, progress_dir, intake, [SERIES_ENDS]
     )
 
 
 def start_same_day_series(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
 ) -> StreamingQuery:
     """Publish the prices that each new snapshot dates on the day it was fetched, and add them to their series."""
     folder = CommitFolder(spark, output_dir)
@@ -57,14 +57,14 @@ def start_same_day_series(
         return {
             GATHERED: by_sink(messages),
             POSITION: snapshots.last_seq(gathered, after_seq),
-            **_extend_series(batch, messages, folder),
+            **_extend_series(messages, folder),
         }
 
-    stream = snapshot_stream(spark, input_dir, intake)
-    return start_batches(stream, process, folder, progress_dir, intake, [SERIES_ENDS])
+    stream = snapshot_stream(spark, source, intake)
+    return start_batches(stream, process, folder, progress_dir, intake, [SERIES_ENDS], snapshots.SNAPSHOT_ORDER)
 
 
-def _extend_series(batch: Batch, messages: DataFrame, folder: CommitFolder) -> Outputs:
+def _extend_series(messages: DataFrame, folder: CommitFolder) -> Outputs:
     points = materialize(series_entries(messages).dropna(subset="lastupdated"))
     lengths = folder.merged(SERIES_ENDS).select(*SERIES, "points")
     numbered = skew_join(number_entries(points, "place"), lengths, SERIES, "left", spread_by=["seq"])

@@ -20,4 +20,4 @@ def opening_mark(batch: Batch, store: Store) -> datetime:
 
 def position(folder: CommitFolder) -> int:
     """The highest `seq` that has been given out in the folder."""
-    return folder.latest(POSITION).first().last_seq if folder.holding(POSITION) else 0
+    return folder.latest(POSITION).first().last_seq if folder.last_holding(POSITION) else 0

@@ -38,6 +38,7 @@ def test_the_analysis_writes_its_profiles_beside_its_reports(spark, small_dir, t
         *("fuel", "component", "company", "cheapest_suburb", "day", "hour_on_day"),
         *("null_profile", "summary_statistics", "date_range", "price_histogram", "price_density"),
         *("component_shares", "correlation_matrix", "suburb_markers"),
+        *(f"preview_{name}" for name in ("companies", "fuels", "observations", "prices", "stations")),
     }
 
 
@@ -51,5 +52,5 @@ def test_a_stream_reads_json_lines(spark, tmp_path):
     (tmp_path / "input").mkdir()
     (tmp_path / "input" / "1.json").write_text(json.dumps(message))
     folders = [f"--{name}-dir={tmp_path / name}" for name in ("input", "output", "progress")]
-    cli.main(["price-board", *folders, "--format", "json", "--max-files", "5"])
+    cli.main(["price-board", *folders, "--format", "json"])
     assert rows_of(CommitFolder(spark, str(tmp_path / "output")).merged(PRICE_BOARD), "price") == [(172.9,)]

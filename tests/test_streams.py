@@ -6,21 +6,26 @@ import json
 import os
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt import schemas
 from forecourt.feed.archive import valid_combined
+from forecourt.feed.bursts import BURSTS
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE
 from forecourt.feed.topics import CLEAN_COMBINED, TOPICS, topic_path
 from forecourt.queries import streams
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
 from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, runner
-from forecourt.streaming.runner import Batch, Intake
+from forecourt.streaming.live_system import start_live_system
+from forecourt.streaming.runner import Batch, Intake, wait_for
 from tests.builders import (
     NOON,
     arrow_table,
@@ -35,7 +40,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_as_stated, rows_of, sql_rows
 
-STREAM_QUERIES = [query for name, query in vars(streams).items() if name.endswith("_stream")]
+STREAM_QUERIES = [query for name, query in vars(streams).items() if name.endswith(("_stream", "_from_store"))]
 
 
 def fail_once(monkeypatch, after_committing: bool) -> None:
@@ -53,6 +58,12 @@ def fail_once(monkeypatch, after_committing: bool) -> None:
     monkeypatch.setattr(CommitFolder, "commit", failing)
 
 
+def land_unordered(folder: Path, rows: pa.Table) -> None:
+    """Land the rows as three files, each with rows from all over the range, backwards."""
+    for first in (2, 0, 1):
+        land(folder, rows[first::3][::-1])
+
+
 def run_failing(run: Callable[[], None]) -> None:
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         run()
@@ -60,23 +71,28 @@ def run_failing(run: Callable[[], None]) -> None:
 
 @pytest.fixture
 def in_three_batches(monkeypatch, tmp_path):
-    """Feeds the archive in three files, with a crash and a replay after the first, and a compaction on the way."""
+    """Feeds the archive in three intakes from unordered files, with a crash and a replay, and a compaction."""
 
     def catch_up(start, spark, data_dir, name, **settings):
+        root = tmp_path / uuid4().hex
         order = ["fetched_at", "snapshot_id"] if name == "snapshots" else ["seq"]
         rows = pq.read_table(f"{data_dir}/{name}.parquet").sort_by([(key, "ascending") for key in order])
         size = len(rows) // 3 + 1
-        for first in range(0, len(rows), size):
-            land(tmp_path / "in", rows[first : first + size][::-1])
-        folders = {"input_dir": str(tmp_path / "in"), "progress_dir": str(tmp_path / "progress")}
+        # A session that begins late must get some of its rows before the crash.
+        begins = settings.get("received_from")
+        cut = sum(time < begins for time in rows["received_at"].to_pylist()) + 50 if begins else 2 * size
+        intake = Intake() if start.__module__ == boards.__name__ else Intake(max_records=size)
+        settings |= {"source": str(root / "in"), "progress_dir": str(root / "progress"), "intake": intake}
 
         def run():
-            start(spark, **{**settings, **folders, "intake": Intake(max_files=1)}).awaitTermination()
+            wait_for(start(spark, **settings))
 
+        land_unordered(root / "in", rows[:cut])
         fail_once(monkeypatch, after_committing=True)
         run_failing(run)
+        land_unordered(root / "in", rows[cut:])
         run()
-        assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 3
+        assert len(list((root / "progress").rglob("commits/1"))) == 1
 
     monkeypatch.setattr(streams, "_catch_up", catch_up)
     monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
@@ -153,6 +169,90 @@ def test_landed_documents_flow_through_the_four_jobs_to_the_dashboard(spark, tmp
     assert rows_of(figures, "span", "price_rows", "avg_price") == [("period", 2, 175.0), ("today", 2, 175.0)]
 
 
+def test_gatherer_cleaner_and_ingester_give_the_same_store_under_any_limit(spark, small_dir, tmp_path, monkeypatch):
+    land_unordered(tmp_path / "landed", pq.read_table(f"{small_dir}/snapshots.parquet"))
+
+    def store_after(root: Path, snapshot_limit: int | None, message_limit: int | None):
+        raw, clean, store = folders(root, "raw", "clean", "store")
+        Store(spark, store).create()
+        jobs = [
+            (gatherer.start_gatherer, str(tmp_path / "landed"), raw),
+            (cleaner.start_cleaner, topic_path(raw), store, clean),
+            (ingester.start_ingester, topic_path(clean), store),
+        ]
+        for (start, *places), limit in zip(jobs, (snapshot_limit, message_limit, message_limit and 200)):
+            job = partial(start, spark, *places, str(root / start.__name__), Intake(max_records=limit))
+            if limit:
+                fail_once(monkeypatch, after_committing=True)
+                run_failing(lambda job=job: wait_for(job()))
+            wait_for(job())
+            assert (CommitFolder(spark, places[-1]).last_number > 1) == bool(limit)
+        return rows_of(Store(spark, store).stations()), rows_of(Store(spark, store).prices().drop("price_id"))
+
+    stations, prices = store_after(tmp_path / "whole", None, None)
+    assert prices and store_after(tmp_path / "limited", 5, 500) == (stations, prices)
+
+
+def test_an_intake_keeps_to_its_limit_and_input_behind_it_fails_unless_accepted(spark, tmp_path):
+    sent = messages(station(), *[price(clock=f"10:0{minute}") for minute in range(5)])
+    places = folders(tmp_path, "in", "store", "progress")
+    land(tmp_path / "in", arrow_table([*sent[:1:-1], sent[0]], schemas.MESSAGES))
+    wait_for(ingester.start_feed_to_store(spark, *places, Intake(max_records=3)))
+    _, *intakes = CommitFolder(spark, places[1]).commits
+    assert [rows_of(commit.read(ingester.RECEIPTS), "seq") for commit in intakes] == [[(3,), (4,)], [(5,), (6,)]]
+
+    land(tmp_path / "in", arrow_table(sent[1:2], schemas.MESSAGES))
+    with pytest.raises(StreamingQueryException, match="lies behind the committed position"):
+        wait_for(ingester.start_feed_to_store(spark, *places))
+    wait_for(ingester.start_feed_to_store(spark, *places, Intake(accept_late=True)))
+    assert rows_of(CommitFolder(spark, places[1]).appended(QUARANTINE), "seq", "reason") == [(2, "stale")]
+
+
+def test_the_ledger_counts_each_message_in_its_burst_across_intakes(spark, tmp_path):
+    stored = [(1, "1", "U91", 160.0, at("09:00"))]
+    write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored)
+    first = [price("1", "09:00"), price("2", "09:10"), station("2"), price("2", "09:10")]
+    second = [price("2", "09:10", 180), price("1", "09:05"), "link down"]
+    land(tmp_path / "in", arrow_table(messages(*first, *second, station("3")), schemas.MESSAGES))
+    places = folders(tmp_path, "in", "store", "progress")
+    wait_for(ingester.start_backlog(spark, *places, Intake(max_records=5), burst_prices=3))
+    assert rows_of(CommitFolder(spark, places[1]).merged(BURSTS)) == [
+        (1, 1, 4, 0, 1, 0, 1, 2, 1, at("09:10")),
+        (2, 5, 7, 1, 0, 1, 0, 1, 0, at("09:10")),
+        (3, 8, 8, 0, 1, 0, 0, 0, 0, at("09:10")),
+    ]
+
+
+def test_the_live_system_takes_a_callers_stream_of_bytes(spark, tmp_path):
+    story = messages(price("1", "09:00"), station("1", brand="Ålder"), price("1", "09:30", 180), None)
+    sent = [(*head, b"\xff{}" if payload is None else payload.encode()) for *head, payload in story]
+    layout = "offset int, topic string, received_at timestamp_ntz, payload binary"
+    land(tmp_path / "in", arrow_table(sent, layout))
+    stream = spark.readStream.schema(layout).parquet(str(tmp_path / "in")).withColumnRenamed("offset", "seq")
+    store_dir, output_dir, progress_dir = folders(tmp_path, "store", "out", "progress")
+    wait_for(start_live_system(spark, stream, store_dir, output_dir, progress_dir, NOON))
+
+    assert rows_of(Store(spark, store_dir).prices(), "price") == [(180.0,)]
+    assert rows_of(CommitFolder(spark, f"{output_dir}/dashboard").latest("daily"), "avg_price") == [(180.0,)]
+    quarantine = CommitFolder(spark, f"{output_dir}/clean").appended(QUARANTINE)
+    assert rows_of(quarantine, "seq", "reason") == [(1, "unknown_station"), (4, "bad_json")]
+
+
+def test_the_ingester_folds_only_touched_dates_and_keeps_reading_cheap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    stored = [(7, "1", "U91", 150.0, at("09:00", day=1)), (8, "1", "U91", 160.0, at("09:00"))]
+    store = Store(spark, write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored))
+    untouched = store.create().prices_on([at("09:00", day=1).date()]).inputFiles()
+    sent = messages(*[price("1", "09:00", 170 + step) for step in range(7)], prefix="clean")
+    land(tmp_path / "in", arrow_table(sent, schemas.MESSAGES))
+    wait_for(ingester.start_ingester(spark, *folders(tmp_path, "in", "store", "progress"), Intake(max_records=1)))
+
+    prices = Store(spark, store.path).prices()
+    assert rows_of(prices, "price_id", "price", "writes") == [(7, 150.0, 0), (8, 176.0, 7)]
+    assert len(untouched) == 1 and set(untouched) < set(prices.inputFiles()) and len(prices.inputFiles()) == 3
+    assert len(list(tmp_path.glob("store/*/prices/day=2024-03-01"))) == 1
+
+
 def test_the_whole_system_logs_each_price_with_its_station_of_the_time(spark, tmp_path):
     bodies = [
         {"stations": [station(brand="Birch")], "prices": [price("1", "09:00"), price("2", "09:10"), price(amount=-1)]},
@@ -182,16 +282,21 @@ def test_a_held_price_is_listed_and_then_published_once(spark, tmp_path):
 def test_the_boards_take_redeliveries_corrections_and_late_prices_in_later_batches(spark, tmp_path, monkeypatch):
     story = [price(amount=0), price(amount=0), price(amount="-0.0"), price(amount=30), price(clock="09:05", amount=60)]
     sent = messages(*story)
-    for batch in (sent[:2], sent[2:4], sent[4:]):
-        land(tmp_path / "in", arrow_table(batch, schemas.MESSAGES))
 
     def run(start):
         settings = folders(tmp_path, "in", start.__name__, f"{start.__name__}_progress")
-        start(spark, *settings, Intake(max_files=1)).awaitTermination()
+        start(spark, *settings).awaitTermination()
+        assert "RocksDBStateStoreProvider" in Path(settings[2], "offsets", "0").read_text()
         return CommitFolder(spark, settings[1])
 
+    land(tmp_path / "in", arrow_table(sent[:2], schemas.MESSAGES))
     fail_once(monkeypatch, after_committing=False)
     run_failing(lambda: run(boards.start_hourly_prices))
+    for batch in (sent[2:4], sent[4:]):
+        run(boards.start_hourly_prices)
+        run(boards.start_price_board)
+        land(tmp_path / "in", arrow_table(batch, schemas.MESSAGES))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     hours = run(boards.start_hourly_prices).merged(boards.HOURLY_PRICES)
     assert rows_of(hours) == [("U91", at("09:00"), 3, 30.0, 0.0, 60.0)]
     board = run(boards.start_price_board).merged(boards.PRICE_BOARD)
@@ -210,7 +315,7 @@ def test_a_running_dashboard_starts_from_history_and_refreshes_only_on_news(spar
 
     def editions():
         written = CommitFolder(spark, str(tmp_path / "out"))
-        newest_price = written.latest("latest_prices").first().price
+        newest_price = written.merged(dashboard.LATEST_PRICES).first().price
         return len(written.commits), rows_of(written.latest("daily"), "avg_price"), newest_price
 
     running = dashboard.start_dashboard(spark, *folders(tmp_path, "in", "store", "out", "progress"), NOON, Intake(0.2))
@@ -234,3 +339,14 @@ def test_the_dashboard_moves_its_period_when_the_date_changes(spark, tmp_path):
     news = message_table(spark, combined("00:00", 170.0, "03/03/2024"), prefix="clean", kind="combined")
     figures = board.folder.commit(board.refresh(Batch(news, None))).read("key_figures")
     assert rows_of(figures, "span", "avg_price") == [("period", 170.0), ("today", 170.0)]
+
+
+def test_a_refresh_writes_only_changed_markers_and_no_record_from_before_the_period(spark, tmp_path):
+    stored = [(1, "1", "U91", 160.0, at("09:00")), (2, "1", "DL", 150.0, at("09:00"))]
+    store_dir = write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored)
+    board = dashboard.LiveDashboard(CommitFolder(spark, str(tmp_path / "out")), store_dir, lambda: NOON)
+    records = [combined("10:00", 170.0), combined("10:00", 90.0, "01/01/2024")]
+    commit = board.folder.commit(board.refresh(Batch(message_table(spark, *records, prefix="clean", kind="combined"), None)))
+    for changes in (dashboard.LATEST_PRICES.changes, dashboard.LIVE_PRICES.changes):
+        assert rows_of(commit.read(changes), "fueltype", "price") == [("U91", 170.0)]
+    assert rows_of(board.folder.merged(dashboard.LATEST_PRICES), "fueltype", "price") == [("DL", 150.0), ("U91", 170.0)]
