@@ -17,7 +17,11 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            # The tests run thousands of tiny plans, for which the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.enabled": "false",
+            # Some tests lose shuffle files on purpose, many times in a row.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # A zone with daylight saving, so that any wall-clock time that gets shifted shows.
             "spark.sql.session.timeZone": "Australia/Sydney",
         },
@@ -28,12 +32,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +52,9 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -3,28 +3,41 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from forecourt.queries import dashboard, feed, maps, store
 from tests.comparison import assert_as_stated
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Makes Spark forget all shuffle output three times, which is as often as a stage may be retried."""
+def failed_stage_attempts(spark: SparkSession) -> set[tuple[int, int]]:
+    jvm, status = spark._jvm, spark.sparkContext._jsc.sc().statusStore()
+    failed = jvm.java.util.Collections.singletonList(jvm.org.apache.spark.status.api.v1.StageStatus.FAILED)
+    stages = status.stageList(failed, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None)
+    return {(stages.apply(at).stageId(), stages.apply(at).attemptId()) for at in range(stages.size())}
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set]:
+    """Make Spark forget all shuffle output again and again, until a stage has failed for it. Gives those stages."""
     environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+    earlier, retried = failed_stage_attempts(spark), set()
 
     def lose():
-        for _ in range(3):
-            done.wait(0.7)
+        while not retried and not done.wait(0.05):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            retried.update(failed_stage_attempts(spark) - earlier)
 
     loser = threading.Thread(target=lose)
     loser.start()
-    yield
-    done.set()
-    loser.join()
+    try:
+        yield retried
+    finally:
+        done.set()
+        loser.join()
 
 
 @pytest.mark.parametrize(
@@ -32,5 +45,10 @@ def losing_shuffles(spark):
     [dashboard.dashboard_price_history, feed.high_water_filter, store.price_upsert, maps.station_proximity_clusters],
     ids=lambda query: query.__name__,
 )
-def test_recomputed_stages_give_the_same_rows(spark, medium_dir, no_broadcast, losing_shuffles, query):
-    assert_as_stated(query, query(spark, medium_dir), medium_dir)
+def test_retried_stages_give_the_same_rows(spark, medium_dir, no_broadcast, query):
+    with losing_shuffles(spark) as retried:
+        for _ in range(10):
+            assert_as_stated(query, query(spark, medium_dir), medium_dir)
+            if retried:
+                break
+    assert retried
