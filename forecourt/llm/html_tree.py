@@ -21,7 +21,7 @@ BLOCKS = {
 _TABLE_PARTS = {*CELLS, *ROW_GROUPS, "tr", "caption", "colgroup"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
-_NEVER_SHOWN = set("audio canvas datalist iframe noembed noframes noscript rp script style svg template title video".split())
+_NEVER_SHOWN = {*_RAW_TEXT, *"audio canvas datalist rp svg template video".split()} - {"textarea", "xmp"}
 _SCOPE_LIMITS = {*CELLS, "table", "caption", "template", "button", "object"}
 
 # For a start tag, the open elements that it closes, and those past which it does not look for them.

@@ -82,9 +82,8 @@ def jaccard_components(
     linkable = profiles.where(F.col("group").isNotNull())
     shared_columns = [F.any_value(name).alias(name) for name in ("size", "group", "tokens")]
     sets = stage(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("set_id"), *shared_columns))
-    copies = skew_join(
-        linkable.select("fingerprint", "doc_id"), sets.select("fingerprint", "set_id"), ["fingerprint"], spread_by=["doc_id"]
-    )
+    firsts = sets.select("fingerprint", "set_id")
+    copies = skew_join(linkable.select("fingerprint", "doc_id"), firsts, ["fingerprint"], spread_by=["doc_id"])
     sets = _with_clusters(sets.drop("fingerprint"), least, crowd)
     links = (
         _open_groups(sets, stage(_probe_matrix(sets, least)), least, tile_tokens)
@@ -179,7 +178,8 @@ def _with_clusters(sets: DataFrame, least: Fraction, crowd: int) -> DataFrame:
     pivots = drawn.groupBy("draw").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("a"))
     pairs = join_summary(drawn, pivots, ["draw"], spread_by=["set_id"]).select("a", "set_id").where("a <> set_id")
     pairs = materialize(pairs.distinct()).join(members, "set_id")
-    pairs = skew_join(pairs, members.select("set_id", "size", "tokens").toDF("a", "a_size", "a_tokens"), ["a"], spread_by=["set_id"])
+    pivot_sets = members.selectExpr("set_id AS a", "size AS a_size", "tokens AS a_tokens")
+    pairs = skew_join(pairs, pivot_sets, ["a"], spread_by=["set_id"])
     overlap = F.size(F.array_intersect("tokens", "a_tokens")).cast("bigint")
     links = pairs.where(_reaches(overlap, F.col("size") + F.col("a_size"), least / (1 + least)))
 

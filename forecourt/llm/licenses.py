@@ -20,6 +20,7 @@ from forecourt.llm.support.words import LETTERS_AND_DIGITS, ngram_hashes, words_
 
 UNKNOWN = "unknown"
 _FINDINGS = "findings array<struct<paragraph: bigint, family: string, probability: double, similarity: double>>"
+_BEST_FIRST = ("similarity", "probability", "family")
 _VARIANTS, _LEAST_EXCERPT_WORDS = 40, 10
 _EPOCHS, _LEARNING_RATE, _PENALTY = 60, 0.5, 0.02
 
@@ -58,7 +59,8 @@ def train_license_model(
     """
     excerpts = docs.select(F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, 1000).alias("excerpt")).dropna()
     sample = excerpts.orderBy("draw", "excerpt").limit(sample_docs).collect()
-    known = [_word_pairs(template) for family in templates.values() for template in family]
+    wordings = [template for family in templates.values() for template in family]
+    known = list(map(_word_pairs, wordings))
     ordinary = [line for row in sample for line in row["excerpt"].split("\n") if _similarity(line, known) < 0.6]
 
     chance = random.Random(seed)
@@ -68,7 +70,7 @@ def train_license_model(
     chance.shuffle(examples)
     texts, labels = pa.array([text for text, _ in examples]), np.array([label for _, label in examples])
 
-    words = words_of(pa.array([*NEAR_MISSES, *(text for family in templates.values() for text in family)]), LETTERS_AND_DIGITS)
+    words = words_of(pa.array(NEAR_MISSES + wordings), LETTERS_AND_DIGITS)
     vocabulary = np.unique(np.concatenate([words.hashes, ngram_hashes(words.hashes, 2)]))
     held = len(examples) // 4
     weights, bias = _fit(_features(texts[held:], vocabulary), labels[held:], len(vocabulary), len(templates) + 1)
@@ -105,7 +107,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float
         return to_structs(findings=to_lists(findings, np.searchsorted(found, offsets)))
 
     confirmed = F.filter("findings", lambda finding: finding["similarity"] >= min_similarity)
-    ranked = F.transform(confirmed, lambda one: F.struct(one["similarity"], one["probability"], one["family"].alias("family")))
+    ranked = F.transform(confirmed, lambda finding: F.struct(*[finding[name].alias(name) for name in _BEST_FIRST]))
     return annotate(docs, "text", scan, _FINDINGS).withColumns(
         {
             "licenses": F.sort_array(F.array_distinct(confirmed["family"])),

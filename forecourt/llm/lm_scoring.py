@@ -52,7 +52,8 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
     whatever its id, and equal texts get equal scores. Without training rows each byte costs 8 bits and the
     base is 0. No documents give no rows. Other columns matter only to `held_out`.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out.eqNullSafe(True).alias("held_out"))
+    held_out = held_out.eqNullSafe(True).alias("held_out")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
     size = total_bytes(docs)
     logits = docs.sparkSession.sparkContext.broadcast(_train_predictors(docs.where("NOT held_out"), size, slot_bits))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,9 @@ from forecourt.llm.support.columns import let
 
 _ROUNDS = 10
 _SYMBOL = "[0-9A-Za-z]"
+# Edges of ranges of character codes: digits, capitals and small letters; and 0 to 1 apart from 2 to 9.
+_SYMBOL_CLASSES = [edge for first, last in ("09", "AZ", "az") for edge in (ord(first), ord(last) + 1)]
+_FROM_TWO = [ord("0"), ord("2"), ord("9") + 1]
 
 # Dates move within 1900 to 2099, which has 17 * 4297 days.
 _FIRST_DAY, _DAY_FACTORS = "1900-01-01", (17, 4297)
@@ -106,7 +108,8 @@ def feistel(digits: Column, radices: Column, secret: Column) -> Column:
             return F.transform(state, shift)
 
         resting = F.filter(state, lambda _, place: (place + number) % 2 == 0)
-        return let(F.sha2(F.concat_ws("|", secret, number, radices.cast("string"), resting.cast("string")), 256), shifted)
+        message = F.concat_ws("|", secret, number, radices.cast("string"), resting.cast("string"))
+        return let(F.sha2(message, 256), shifted)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), digits.cast("array<bigint>"), one_round)
 
@@ -122,10 +125,10 @@ class _Pseudonyms:
         """The value's replacement and kind; the value itself and no kind if it is not valid."""
 
         def outcome(kind: str) -> Column:
-            return let(
-                getattr(self, kind)(value),
-                lambda new: F.struct(F.coalesce(new, value).alias("value"), F.when(new.isNotNull(), kind).alias("kind")),
-            )
+            def described(new: Column) -> Column:
+                return F.struct(F.coalesce(new, value).alias("value"), F.when(new.isNotNull(), kind).alias("kind"))
+
+            return let(getattr(self, kind)(value), described)
 
         return F.coalesce(*[F.when(value.rlike(f"^(?:{shape})$"), outcome(kind)) for kind, shape in _SHAPES.items()])
 
@@ -172,20 +175,21 @@ class _Pseudonyms:
             year, month, day = (F.regexp_extract(value, f"^{expression}$", order.index(part) + 1) for part in "ymd")
             month = F.array_position(F.lit(_MONTHS), month) if "MMMM" in pattern else month
             date = F.concat_ws("-", year, month, day).try_cast("date")
-            return F.when(date.isNotNull(), F.struct(F.datediff(date, first_day).alias("n"), F.lit(pattern).alias("as")))
+            read = F.struct(F.datediff(date, first_day).alias("days"), F.lit(pattern).alias("pattern"))
+            return F.when(date.isNotNull(), read)
 
         def moved(read: Column) -> Column:
-            digits = F.array(F.floor(read["n"] / low), read["n"] % low)
+            digits = F.array(F.floor(read["days"] / low), read["days"] % low)
             new = feistel(digits, F.lit([high, low]), F.lit(f"{self._secret}|date"))
             day = F.date_add(first_day, let(new, lambda digits: digits[0] * low + digits[1]).cast("int"))
-            return F.when(read.isNotNull(), F.call_function("date_format", day, read["as"]))
+            return F.when(read.isNotNull(), F.call_function("date_format", day, read["pattern"]))
 
         return let(F.coalesce(*[reading(*layout) for layout in self._date_layouts]), moved)
 
     def phone(self, value: Column) -> Column:
         def dialable(code: Column, place: Column) -> Column:
             # North American area codes and exchanges do not begin with 0 or 1.
-            return F.when(place.isin(0, 3), _range(code, b"02:")).otherwise(_range(code, b"0:"))
+            return F.when(place.isin(0, 3), _range(code, _FROM_TWO)).otherwise(_range(code, _SYMBOL_CLASSES))
 
         digits = _compact(value)
         kept = F.when(value.startswith("+7"), 1).otherwise(2)
@@ -197,7 +201,7 @@ class _Pseudonyms:
     def _symbols(self, text: Column, kind: str, range_of: Callable[[Column, Column], Column] | None = None) -> Column:
         """Permute ASCII letters and digits. By default digits stay digits, and letters keep their case."""
         codes = F.transform(F.split(text, ""), lambda symbol: F.ascii(symbol))
-        new = self._permute(codes, range_of or (lambda code, _: _range(code, b"0:A[a{")), kind)
+        new = self._permute(codes, range_of or (lambda code, _: _range(code, _SYMBOL_CLASSES)), kind)
         return F.array_join(F.transform(new, lambda code: F.char(code)), "")
 
     def _permute(self, values: Column, range_of: Callable[[Column, Column], Column], kind: str) -> Column:
@@ -217,7 +221,7 @@ def _range(value: Column, edges: Sequence[int]) -> Column:
         return F.struct((value - low).alias("digit"), F.lit(low).alias("low"), F.lit(high - low).alias("radix"))
 
     *lower, highest = pairwise(edges)
-    return reduce(lambda above, pair: F.when(value < pair[1], within(*pair)).otherwise(above), lower[::-1], within(*highest))
+    return F.coalesce(*[F.when(value < high, within(low, high)) for low, high in lower], within(*highest))
 
 
 def _compact(value: Column) -> Column:

@@ -62,7 +62,9 @@ def judge_quality(
     source is a group like any other. Every row counts and is judged, whatever its id. An empty table gives no
     rows. Other columns are ignored.
     """
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    if min_words < 1:
+        raise ValueError("min_words must be positive, since the measures are shares of the words")
+    base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     keyed = docs.select(row_key().alias("row_key"), F.struct("lang", "source").alias("stratum"), "text")
     measured = materialize(keyed.select("row_key", "stratum", F.inline(F.array(measure_texts(F.col("text"))))))
     measured = measured.withColumn("base_failed", base_failed)
@@ -123,7 +125,8 @@ def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float
     ]
     by_rule = F.map_from_arrays(F.lit([rule.name for rule in rules]).cast("array<string>"), F.array(*buckets))
     sketches = materialize(
-        measured.select("stratum", F.struct("stratum.lang").alias("language"), F.explode(by_rule).alias("rule", "bucket"))
+        measured.withColumn("language", F.struct("stratum.lang"))
+        .select("stratum", "language", F.explode(by_rule).alias("rule", "bucket"))
         .groupBy("stratum", "language", "rule", "bucket")
         .agg(F.count("*").alias("docs"))
     )

@@ -49,7 +49,8 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return (
         sequences.select("sequence_id", "ids", F.inline("pieces"))
         .withColumn("ids", ids)
-        .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
     )
 
 

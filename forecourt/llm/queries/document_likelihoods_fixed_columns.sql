@@ -27,5 +27,6 @@ SELECT
     train_tokens,
     sum(log10((coalesce(seen, 0) + 1) / (train_tokens + vocabulary + 1))) AS base_score
 FROM tokens
-LEFT JOIN counts USING (token), (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
+LEFT JOIN counts USING (token),
+    (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
 GROUP BY ALL

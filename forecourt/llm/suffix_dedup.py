@@ -21,7 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.bwt import bounded_lcp, suffix_order
-from forecourt.llm.support.arrays import GOLDEN, from_blobs, mix, offsets_of, owners, portions, ranges, runs, sliding_min
+from forecourt.llm.support.arrays import (
+    GOLDEN,
+    from_blobs,
+    mix,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    runs,
+    sliding_min,
+)
 from forecourt.llm.support.blocks import (
     BLOCK_BYTES,
     CorpusFold,
@@ -91,10 +101,10 @@ def remove_repeats(
 
 
 def _search_homes(fragments: DataFrame, min_length: int, part_bytes: int) -> DataFrame:
-    large = fragments.groupBy("home").agg(F.ceil(F.sum(F.length("bytes")) / part_bytes).alias("parts")).where("parts > 1")
+    homes = fragments.groupBy("home").agg(F.expr(f"ceil(sum(length(bytes)) / {part_bytes}) AS parts"))
     shards = block_count(fragments, total_bytes(fragments, "bytes"), 2 * part_bytes)
     return (
-        join_summary(fragments, large, ["home"], "left", spread_by=["doc_id", "start"])
+        join_summary(fragments, homes.where("parts > 1"), ["home"], "left", spread_by=["doc_id", "start"])
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "text_hash", "start"), "parts"), F.lit(-1)))
         .withColumn("shard", F.pmod(F.xxhash64("home", "part"), F.lit(shards)))
         .groupBy("shard")

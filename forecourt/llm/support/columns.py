@@ -57,7 +57,11 @@ def covered(spans: Column) -> Column:
 
 
 def annotate(
-    rows: DataFrame, column: str, describe: Callable[[pa.Array], pa.StructArray], schema: str, chunk_bytes: int = 1 << 20
+    rows: DataFrame,
+    column: str,
+    describe: Callable[[pa.Array], pa.StructArray],
+    schema: str,
+    chunk_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add the fields that `describe` makes of a text column, chunk by chunk. They replace columns of their names."""
     fields = StructType.fromDDL(schema)

@@ -102,7 +102,8 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     words = (text or "").encode().split()
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
     passages = Counter(windows(words, 8))
-    repeated = {at + shift for at, passage in enumerate(windows(words, 8)) if passages[passage] > 1 for shift in range(8)}
+    starts = [at for at, passage in enumerate(windows(words, 8)) if passages[passage] > 1]
+    repeated = {start + shift for start in starts for shift in range(8)}
     symbols = sum(symbol in "#*$%&|<>" for symbol in text or "")
     return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), len(repeated)
 

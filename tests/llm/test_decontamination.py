@@ -19,12 +19,13 @@ def test_every_shared_window_is_found_and_nothing_else(spark, no_broadcast, wind
     chance = random.Random(7)
     passages = [prose(chance, size, "cc") for size in (9, 10, 11, 30, 50)]
     two_words = [" ".join(chance.choices("ab", k=chance.randint(8, 30))) for _ in range(60)]
-    items = [*enumerate(passages + two_words[:10], 8), (40, "Zebra"), (41, "a-b c"), (42, None), (43, "?!"), (44, "q " * 12)]
+    items = list(enumerate([*passages, *two_words[:10], "Zebra", "a-b c", None, "?!", "q " * 12], 8))
     items += [items[3], (45, passages[3]), (None, "no id here")]
     cuts = [(text.split(), chance.randrange(4), chance.randint(8, 31)) for text in passages * 15]
     texts = [f"{prose(chance, first)} {' '.join(words[first:end])} {prose(chance, 3)}" for words, first, end in cuts]
     texts += [None, "", "ZEBRA!", "zebras", "A, b... C", "No id, here", "q " * 9, "q " * 40, *two_words[10:], *passages]
-    texts += [" ".join(passages[1].split()[:5]), " ".join(passages[1].split()[5:]), f"{prose(chance, 90_000)} {passages[4]}"]
+    texts += [" ".join(passages[1].split()[:5]), " ".join(passages[1].split()[5:])]
+    texts.append(f"{prose(chance, 90_000)} {passages[4]}")
     docs = [*enumerate(texts), (None, "zebra"), (None, "horse"), (0, texts[0]), (1, "a zebra")]
 
     found = find_contamination(documents(spark, docs), documents(spark, items, ITEMS), window=window, gram=gram)

@@ -11,7 +11,10 @@ from tests.comparison import rows_of
 from tests.llm.corpus import documents
 
 LAYOUTS = {
-    "blocks": ("<h1>A</h1><p> b \n <b>c </b> d<br>e</p><div>f</div><div><div>g</div></div>h", "A\n\nb c d\ne\n\nf\ng\nh"),
+    "blocks": (
+        "<h1>A</h1><p> b \n <b>c </b> d<br>e</p><div>f</div><div><div>g</div></div>h",
+        "A\n\nb c d\ne\n\nf\ng\nh",
+    ),
     "inline": ("un<i>broken</i>&nbsp;&amp;&#233;&bogus; 1 < 2", "unbroken &é&bogus; 1 < 2"),
     "implied paragraph ends": ("<p><b>a<p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),
     "implied head end": ("<head><title>t</title><meta x>a</body></html>b", "ab"),

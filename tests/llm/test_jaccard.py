@@ -58,7 +58,7 @@ def test_a_large_cluster_is_not_compared_with_itself(spark, monkeypatch):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (None, "a b"), (5, "a b"), (5, "a b"), (6, "a b"), (6, "c d"), (7, "c d"), (8, None), (9, None)]
+    rows = [(doc_id, "a b") for doc_id in (None, None, 5, 5, 6)] + [(6, "c d"), (7, "c d"), (8, None), (9, None)]
     docs = documents(spark, rows)
     expected = [(None, None)] * 2 + [(doc_id, 5) for doc_id in (5, 5, 6, 6, 7)] + [(8, 8), (9, 9)]
     assert_same_rows(rows_of(jaccard_components(docs), "doc_id", "component_id"), expected)

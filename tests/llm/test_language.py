@@ -43,7 +43,8 @@ def test_the_automaton_finds_the_longest_matches(sample, texts):
 @pytest.fixture(scope="module")
 def languages(spark) -> list[Language]:
     chance = random.Random(5)
-    rows = [(at, prose(chance, 150, lang), lang, None) for at, lang in enumerate(["aa"] * 60 + ["bb"] * 15 + ["cc"] * 5)]
+    labels = ["aa"] * 60 + ["bb"] * 15 + ["cc"] * 5
+    rows = [(at, prose(chance, 150, lang), lang, None) for at, lang in enumerate(labels)]
     odd = [(100, None, "dd", None), (101, "123", "dd", None), (102, "no label", None, None), (None, *rows[0][1:])]
     return train_languages(documents(spark, rows + odd, DOCUMENTS), sample_bytes=20_000)
 

@@ -21,7 +21,7 @@ UNSEEN = {
     "This library is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
     "The server is licensed under the GNU Affero General Public License v3.": "AGPL",
     "Photos licensed under CC BY 4.0 by Jo Doe": "CC-BY",
-    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; more terms may apply.": "CC-BY-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; more terms apply.": "CC-BY-SA",
     "All posts are licensed under CC BY-NC 3.0": "CC-BY-NC",
     "© 2031 Example Widgets Ltd. ALL RIGHTS RESERVED.": "proprietary",
     "Their fishing license expired under the new rules.": "unknown",
@@ -54,7 +54,8 @@ def test_every_paragraph_of_a_long_text_is_read_and_only_confirmed_findings_coun
     lines[7], lines[2999] = "All rights reserved.", f"{lines[0]} released under the MIT License {lines[1]}"
     docs = documents(spark, [(1, "\n".join(lines))])
     found, strict = (scan_licenses(docs, model, min_similarity=least).first() for least in (0.6, 1.1))
-    assert [(one.paragraph, one.family, one.similarity) for one in found.findings] == [(7, "proprietary", 1), (2999, "MIT", 1)]
+    findings = [(one.paragraph, one.family, one.similarity) for one in found.findings]
+    assert findings == [(7, "proprietary", 1), (2999, "MIT", 1)]
     assert found.licenses == ["MIT", "proprietary"]
     assert found.license == max(found.findings, key=lambda one: one.probability).family
     assert strict.findings == found.findings and (strict.licenses, strict.license) == ([], "unknown")

@@ -37,7 +37,8 @@ def events(text: str):
     for at in range(8, len(data)):
         history, bits = data[at - 8 : at], f"{data[at]:08b}"
         contexts = [*(history[-order:] for order in model.ORDERS), history.rpartition(b" ")[2]]
-        yield history.endswith(b" "), [(int(bits[n]), [(*one, bits[:n]) for one in enumerate(contexts)]) for n in range(8)]
+        predicted = [(int(bits[n]), [(*one, bits[:n]) for one in enumerate(contexts)]) for n in range(8)]
+        yield history.endswith(b" "), predicted
 
 
 def plain_bits(text: str) -> float:

@@ -79,7 +79,8 @@ def test_neighbours_are_told_apart_at_the_end_of_a_long_text(spark):
 
 
 def test_whatever_is_not_valid_is_left_alone(spark):
-    texts = [None, "", "no digits", "4111111111111112", "GB00WEST12345698765432", "666-12-3456", "256.1.1.1", "1.2.3.4.5"]
+    texts = [None, "", "no digits", "4111111111111112", "GB00WEST12345698765432", "666-12-3456"]
+    texts += ["256.1.1.1", "1.2.3.4.5"]
     texts += ["2023-02-29", "31/31/2020", "Version 2.0. of 1999", "a@b", "id4111111111111111", "3.4111111111111111"]
     assert rewrite(spark, texts) == [(text, []) for text in texts]
 

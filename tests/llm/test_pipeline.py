@@ -44,7 +44,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         for row in planted[name]:
             remaining.remove(row)
         assert docs.dtypes == before.dtypes
-        assert_same_rows(rows_of(docs.where("NOT doc_id <=> 31"), "doc_id", "text", "lang"), [row for row in remaining if row[0] != 31])
+        unchanged = rows_of(docs.where("NOT doc_id <=> 31"), "doc_id", "text", "lang")
+        assert_same_rows(unchanged, [row for row in remaining if row[0] != 31])
     ((text, n_chars),) = rows_of(docs.where("doc_id = 31"), "text", "n_chars")
     assert "jo@example" not in text and "1 May 1990" not in text and n_chars == len(text)
     assert set(rows_of(pack(spark, docs, data_dir), "doc_id")) == {row[:1] for row in clean}

@@ -26,7 +26,7 @@ def test_counts_and_the_base_verdict(spark):
     counts = [(doc_id, *brute_force.text_counts(text)) for doc_id, text, _, _ in rows]
 
     judged = judge_quality(documents(spark, rows, DOCUMENTS))
-    found = rows_of(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    found = rows_of(judged.drop("n_lines", "failed_rules", "row_key", "kept"))
     assert_same_rows(found, [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in counts])
     assert judged.where("base_failed AND kept").count() == 0
 

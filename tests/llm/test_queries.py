@@ -24,16 +24,18 @@ def test_query_returns_what_its_sql_states(spark, small_dir, query):
 
 
 def test_repeated_passages(spark, small_dir):
+    docs = sql_rows(small_dir, "SELECT doc_id, text FROM documents")
     expected = [
         (*counts, len(spans), hashlib.sha256(kept).hexdigest())
-        for *counts, spans, kept in brute_force.without_repeats(sql_rows(small_dir, "SELECT doc_id, text FROM documents"))
+        for *counts, spans, kept in brute_force.without_repeats(docs)
     ]
     assert_same_rows(rows_of(queries.repeated_passages(spark, small_dir)), expected)
 
 
 def test_sequences_have_little_padding(spark, medium_dir):
     pieces = queries.packed_pieces(spark, medium_dir).toPandas()
-    assert pieces.length.sum() == pieces.groupby("doc_id").doc_tokens.max().sum() > 0.98 * 4096 * pieces.sequence_id.nunique()
+    assert pieces.length.sum() == pieces.groupby("doc_id").doc_tokens.max().sum()
+    assert pieces.length.sum() > 0.98 * 4096 * pieces.sequence_id.nunique()
 
 
 def test_held_out_languages_are_right(spark, medium_dir):
@@ -43,10 +45,10 @@ def test_held_out_languages_are_right(spark, medium_dir):
 
 
 def test_licence_lines_are_found_and_nothing_else(spark, medium_dir):
-    families = {"": "unknown", "MIT L": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "rights": "proprietary"}
+    families = {"MIT L": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "rights": "proprietary"}
     stated = sql_rows(medium_dir, "SELECT doc_id, regexp_extract(text, 'MIT L|Apache|GNU|BY-NC|rights') FROM documents")
     found = rows_of(queries.document_licenses(spark, medium_dir), "doc_id", "license")
-    assert_same_rows(found, [(doc_id, families[word]) for doc_id, word in stated])
+    assert_same_rows(found, [(doc_id, families.get(word, "unknown")) for doc_id, word in stated])
 
 
 def test_no_personal_value_survives_and_other_texts_are_untouched(spark, medium_dir):

@@ -27,7 +27,8 @@ def test_interval_expansion_finds_every_common_prefix_up_to_the_limit(text, limi
     order = suffix_order(data, limit)
     heads = [ring[start : start + limit] for start in order]
     assert sorted(order) == list(range(len(text))) and heads == sorted(heads)
-    assert bounded_lcp(data[order - 1], limit).tolist() == [0, *(len(os.path.commonprefix(two)) for two in pairwise(heads))]
+    shared = [len(os.path.commonprefix(neighbours)) for neighbours in pairwise(heads)]
+    assert bounded_lcp(data[order - 1], limit).tolist() == [0, *shared]
 
 
 def hard_docs() -> list[tuple]:
@@ -42,7 +43,8 @@ def hard_docs() -> list[tuple]:
     ]
     ids = chance.sample(range(-(10**12), 10**12), len(texts))
     own = prose(chance, 30, "bb")
-    return [*zip(ids, texts), (None, passage), (None, passage), (None, own[::-1]), (7, own), (7, own), (7, f"{own}!{passage}")]
+    odd_ids = [(None, passage), (None, passage), (None, own[::-1]), (7, own), (7, own), (7, f"{own}!{passage}")]
+    return [*zip(ids, texts), *odd_ids]
 
 
 @pytest.mark.parametrize(
