@@ -58,4 +58,5 @@ def burst_ledger(
         )
     )
     marked = max_before(bursts, "latest_before", F.col("latest"), [], ["burst_no"])
-    return marked.withColumn("end_mark", F.greatest("latest", "latest_before", moment(mark))).drop("latest", "latest_before")
+    end_mark = F.greatest("latest", "latest_before", moment(mark))
+    return marked.withColumn("end_mark", end_mark).drop("latest", "latest_before")

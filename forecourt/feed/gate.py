@@ -40,7 +40,8 @@ def with_verdicts(prices: DataFrame, start: datetime) -> DataFrame:
 
     Just `seq` and the time are put in order, and just the `seq`s of the stale prices are stored.
     """
-    stale = materialize(with_marks(prices.select("seq", "lastupdated"), start).where("NOT passed").select("seq", "passed"))
+    marked = with_marks(prices.select("seq", "lastupdated"), start)
+    stale = materialize(marked.where("NOT passed").select("seq", "passed"))
     timed = F.when(F.isnotnull("lastupdated"), True)
     return prices.join(stale, "seq", "left").withColumn("passed", F.coalesce("passed", timed))
 

@@ -100,7 +100,8 @@ def _drawn_towards(own: Column, wider: Column) -> Column:
     """A mixture of two groups' log prices. Where they disagree the spread grows, so a thin history flags less."""
     weight, gap = own["prices"] / (own["prices"] + _PRIOR_PRICES), F.ln(own["usual_price"] / wider["usual_price"])
     variance = weight * own["spread"] ** 2 + (1 - weight) * (wider["spread"] ** 2 + weight * gap**2)
-    mixed = own.withField("usual_price", wider["usual_price"] * F.exp(weight * gap)).withField("spread", F.sqrt(variance))
+    usual_price = wider["usual_price"] * F.exp(weight * gap)
+    mixed = own.withField("usual_price", usual_price).withField("spread", F.sqrt(variance))
     return F.when(own.isNull(), wider).otherwise(mixed)
 
 

@@ -45,7 +45,8 @@ def spread(
     place = F.array_position(F.from_json(F.lit(json.dumps(wanted)), "array<string>"), F.col(column))
     by_place = F.map_from_entries(F.collect_list(F.when(F.col("_place") > 0, F.struct("_place", value))))
     rows = cells.withColumn("_place", place).groupBy(index).agg(by_place.alias("_cells"))
-    return rows.selectExpr(index, *[f"_cells[{at}L] AS {name}" for at, name in enumerate(column_names(prefix, wanted), 1)])
+    names = enumerate(column_names(prefix, wanted), 1)
+    return rows.selectExpr(index, *[f"_cells[{at}L] AS {name}" for at, name in names])
 
 
 def spread_in_blocks(

@@ -91,7 +91,9 @@ def stored_days(store: Store, as_of: datetime) -> DataFrame:
 def day_figures(days: DataFrame) -> DataFrame:
     """`station_days` merged per `price_day` and fuel, with the number of `stations`."""
     return days.groupBy("price_day", "fueltype").agg(
-        *[F.sum(name).alias(name) for name in _TOTALS], F.min("cheapest").alias("cheapest"), F.count("*").alias("stations")
+        *[F.sum(name).alias(name) for name in _TOTALS],
+        F.min("cheapest").alias("cheapest"),
+        F.count("*").alias("stations"),
     )
 
 

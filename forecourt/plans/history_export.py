@@ -52,7 +52,8 @@ def as_history(stations: DataFrame, prices: DataFrame) -> HistoryExport:
             F.col("observation_no").alias("observation"), _one_line(F.col("fueltype")).alias("fuel_code"), "price"
         ),
     }
-    return HistoryExport(datasets, codes, located.where("service_station_no IS NULL").select("price_id", *PRICE_COLUMNS))
+    orphans = located.where("service_station_no IS NULL").select("price_id", *PRICE_COLUMNS)
+    return HistoryExport(datasets, codes, orphans)
 
 
 def suburb_of(address: Column) -> Column:

@@ -111,9 +111,11 @@ def history_input_previews(spark: SparkSession, data_dir: str, count: int = jobs
 def store_to_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored price with its observation and station, as read back from the store's export to CSV."""
     written = jobs.export_store(spark, data_dir, scratch_dir(spark, "export"))
-    readers = [partial(read_export, spark, f"{written.path}/{name}", name) for name in ("stations", "observations", "prices")]
+    datasets = ("stations", "observations", "prices")
+    readers = [partial(read_export, spark, f"{written.path}/{name}", name) for name in datasets]
     stations, observations, prices = (rows for rows, _ in in_parallel(spark, *readers))
-    located = with_stations(observations, materialize(stations.join(written.read("station_codes"), "service_station_no")))
+    coded = materialize(stations.join(written.read("station_codes"), "service_station_no"))
+    located = with_stations(observations, coded)
     return with_prices(located, prices, "inner").selectExpr(
         *["observation_no", "service_station_no", "code", "price_date", "price_time", "fuel_code", "price"],
         *["company AS brand", "suburb", "latitude", "longitude"],

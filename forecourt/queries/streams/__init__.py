@@ -106,7 +106,7 @@ def dashboard_live_stream(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def feed_backlog_bursts_stream(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
-    """The ledger of bursts after the raw feed has been worked off into a copy of the store, in at least three intakes."""
+    """The ledger of bursts after the raw feed has been worked off into a copy of the store, a third at a time."""
     store_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path
     third = read_table(spark, data_dir, "feed_messages").count() // 3 + 1
     intake = Intake(max_records=max_records or min(third, ingester.BACKLOG_RECORDS))
@@ -117,7 +117,8 @@ def feed_backlog_bursts_stream(spark: SparkSession, data_dir: str, max_records:
 def feed_to_dashboard_stream(spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF) -> DataFrame:
     """The dashboard's figures per date and fuel once the raw feed has gone through cleaner, ingester and dashboard."""
     store_dir, output_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path, scratch_dir(spark, "output")
-    _catch_up(start_live_system, spark, data_dir, "feed_messages", store_dir=store_dir, output_dir=output_dir, as_of=as_of)
+    settings = {"store_dir": store_dir, "output_dir": output_dir, "as_of": as_of}
+    _catch_up(start_live_system, spark, data_dir, "feed_messages", **settings)
     means = ["try_divide(price_total, priced_rows) AS avg_price", "cheapest.price AS min_price"]
     days = CommitFolder(spark, f"{output_dir}/dashboard").latest("day_figures")
     return days.selectExpr("price_day", "fueltype", "price_rows", "stations", *means)

@@ -112,7 +112,8 @@ class Commit:
         table = _declared(table)
         path = files.escape_glob(f"{self.path}/{table.name}")
         schema = table.schema or self.schemas.get(table.name)
-        return self.spark.read.load(path, table.format, schema, recursiveFileLookup=bool(table.by_date_of), **table.options)
+        options = {"recursiveFileLookup": bool(table.by_date_of), **table.options}
+        return self.spark.read.load(path, table.format, schema, **options)
 
 
 class CommitFolder:
@@ -260,7 +261,9 @@ class CommitFolder:
             raise FileNotFoundError(f"no commit in {self.path} holds the table {table.name}")
         return empty_table(self.spark, table.schema)
 
-    def _write(self, number: int, label: str, tables: Mapping[Table, Content], emptied: Collection[date] = ()) -> Commit:
+    def _write(
+        self, number: int, label: str, tables: Mapping[Table, Content], emptied: Collection[date] = ()
+    ) -> Commit:
         staging = f"{self.path}/_staging-{uuid4().hex}"
         saves = [partial(_save, content, table, staging) for table, content in tables.items()]
         try:

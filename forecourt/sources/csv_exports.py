@@ -34,7 +34,8 @@ def read_export(spark: SparkSession, path: str, dataset: str, by_name: bool = Fa
     schema = StructType.fromDDL(schemas.TABLES[dataset])
     columns = schema.names
     if by_name:
-        columns = _match_header(spark.read.csv(path, header=True, recursiveFileLookup=True, **_DIALECT).columns, columns)
+        header = spark.read.csv(path, header=True, recursiveFileLookup=True, **_DIALECT).columns
+        columns = _match_header(header, columns)
     lines = _records(spark, path, columns)
 
     numbers = _number_columns(schema)
@@ -57,7 +58,8 @@ def _records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
             F.from_csv("value", layout, {**_DIALECT, "columnNameOfCorruptRecord": "_broken"}).alias("_fields"),
         )
     )
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("_line").alias("_line")).select("_line")
+    beginnings = lines.where("file_block_start = 0").groupBy("file_path")
+    headers = beginnings.agg(F.min("_line").alias("_line")).select("_line")
     records = join_summary(lines.where("line_text <> ''"), headers, ["_line"], "left_anti", spread_by=["_line"])
     return records.select("file_path", "line_text", "_fields.*")
 

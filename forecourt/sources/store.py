@@ -116,7 +116,9 @@ class Store:
 
     def _prices(self, days: DayFilter | None) -> DataFrame:
         plain = self._plain("stored_prices")
-        return self.folder.merged(PRICES, days) if plain is None else plain.withColumn("writes", F.lit(0).cast("bigint"))
+        if plain is None:
+            return self.folder.merged(PRICES, days)
+        return plain.withColumn("writes", F.lit(0).cast("bigint"))
 
     def _ids_ever_used(self) -> DataFrame:
         retired = [commit.read(_RETIRED_IDS.full_copy) for commit in self.folder.copies_of(_RETIRED_IDS)[-1:]]

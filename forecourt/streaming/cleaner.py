@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.feed import topics
-from forecourt.feed.archive import decode_topics
 from forecourt.feed.enrichment import reject_unknown, with_current_station, with_station
 from forecourt.feed.gate import closing_mark, reject_stale, with_series_marks, with_verdicts
 from forecourt.feed.records import (
@@ -20,7 +19,7 @@ from forecourt.feed.records import (
     rejected,
 )
 from forecourt.feed.topics import TOPICS, by_sink, on_topic, republish
-from forecourt.runtime.evaluation import in_parallel, union_all
+from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_COLUMNS, SERIES
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
@@ -28,7 +27,7 @@ from forecourt.sources.store import open_store
 from forecourt.streaming.audit import AUDIT
 from forecourt.streaming.enrichment import KNOWN_STATIONS, last_announcements, with_stored_stations
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
-from forecourt.streaming.state import MARK, opening_mark
+from forecourt.streaming.state import MARK, open_raw_batch
 
 SERIES_MARKS = KeyedTable("series_marks", "stationcode string, fueltype string, mark timestamp_ntz", keys=SERIES)
 GATE_LOG = Table(
@@ -54,12 +53,13 @@ def start_cleaner(
     store for every batch, so those that the ingester adds need no restart. With `follow_announcements`,
     a station counts from its own message on, so that exactly the prices that get stored are combined.
     """
-    store = open_store(spark, store_dir)
-    folder = with_stored_stations(spark, store_dir, output_dir) if follow_announcements else CommitFolder(spark, output_dir)
+    folder, store = CommitFolder(spark, output_dir), open_store(spark, store_dir)
+    if follow_announcements:
+        folder = with_stored_stations(spark, store_dir, output_dir)
 
     def process(batch: Batch) -> Outputs:
         store.folder.refresh()
-        mark, (stations, decoded) = in_parallel(spark, lambda: opening_mark(batch, store), lambda: decode_topics(batch.rows))
+        mark, stations, decoded = open_raw_batch(batch, store)
         gated = reject_stale(with_verdicts(decoded, mark))
         if follow_announcements:
             located = materialize(with_current_station(gated, accepted(stations), folder.merged(KNOWN_STATIONS)))

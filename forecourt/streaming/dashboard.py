@@ -96,7 +96,8 @@ class LiveDashboard:
         days = _day_figures(self._in_period(history), last_per_key(live, COMBINED_KEY, ["seq"]))
 
         today = self._as_of.date()
-        series, news = self.folder.merged(LATEST_PRICES).drop("color", "popup"), dashboard.series_figures(arrived, today)
+        series = self.folder.merged(LATEST_PRICES).drop("color", "popup")
+        news = dashboard.series_figures(arrived, today)
         changed = dashboard.merge_series(series.join(news, LATEST_PRICES.keys, "left_semi"), news)
         return {
             **dashboard_tables(untouched.unionByName(days), union_all([series, news]), today, self._fuels),

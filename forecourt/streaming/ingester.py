@@ -20,13 +20,12 @@ from forecourt.feed.gate import closing_mark, reject_stale, with_verdicts
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, accepted, combined_fields, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import moment
-from forecourt.runtime.evaluation import in_parallel
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.commits import Outputs, Table
 from forecourt.sources.store import PRICES, STATIONS, Store
 from forecourt.streaming.gatherer import SNAPSHOT_QUARANTINE
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, snapshot_stream, start_batches
-from forecourt.streaming.state import MARK, POSITION, opening_mark, position
+from forecourt.streaming.state import MARK, POSITION, open_raw_batch, opening_mark, position
 
 # What became of each valid price: `stored`, `stale` or `unknown_station`.
 RECEIPTS = Table("receipts", "seq bigint, stationcode string, lastupdated timestamp_ntz, outcome string")
@@ -140,7 +139,7 @@ def start_snapshots_to_store(
 
 def _judge_raw(batch: Batch, store: Store) -> tuple[datetime, DataFrame, DataFrame]:
     """The opening mark, the decoded stations, and the prices with every reason for which one is dropped."""
-    mark, (stations, prices) = in_parallel(store.spark, lambda: opening_mark(batch, store), lambda: decode_topics(batch.rows))
+    mark, stations, prices = open_raw_batch(batch, store)
     located = with_known_code(reject_stale(with_verdicts(prices, mark)), accepted(stations), store.stations())
     return mark, stations, for_quarantine(reject_unknown(located))
 

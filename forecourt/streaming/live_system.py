@@ -35,7 +35,9 @@ def start_live_system(
     Store(spark, store_dir).create()
     clean_dir, relayed = f"{output_dir}/clean", replace(intake, format="parquet")
     stages = {
-        "cleaner": partial(start_cleaner, source=source, output_dir=clean_dir, intake=intake, follow_announcements=True),
+        "cleaner": partial(
+            start_cleaner, source=source, output_dir=clean_dir, intake=intake, follow_announcements=True
+        ),
         "ingester": partial(start_ingester, source=topic_path(clean_dir), intake=relayed),
         "dashboard": partial(
             start_dashboard,

@@ -154,7 +154,8 @@ def _stream(spark: SparkSession, source: Source, intake: Intake, schema: str, **
         return spark.readStream.load(source, intake.format, schema, recursiveFileLookup=True, **options)
     # Bytes that are not UTF-8 read as null, and so are quarantined like any other unreadable payload.
     texts = {name: F.try_validate_utf8(F.col(name).cast("string")) for name, kind in source.dtypes if kind == "binary"}
-    return source.withColumns(texts).select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+    declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+    return source.withColumns(texts).select(declared)
 
 
 def _start(

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from forecourt.feed.archive import decode_topics
 from forecourt.feed.gate import FIRST_MARK
+from forecourt.runtime.evaluation import in_parallel
 from forecourt.sources.commits import CommitFolder, Table
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import Batch
@@ -18,6 +22,12 @@ def opening_mark(batch: Batch, store: Store) -> datetime:
     return batch.previous.read(MARK).first().mark if batch.previous else store.latest_update(FIRST_MARK)
 
 
+def open_raw_batch(batch: Batch, store: Store) -> tuple[datetime, DataFrame, DataFrame]:
+    """The `opening_mark` of a batch of raw messages, with its decoded stations and prices."""
+    mark, decoded = in_parallel(store.spark, lambda: opening_mark(batch, store), lambda: decode_topics(batch.rows))
+    return mark, *decoded
+
+
 def position(folder: CommitFolder) -> int:
     """The highest `seq` that has been given out in the folder."""
     return folder.latest(POSITION).first().last_seq if folder.last_holding(POSITION) else 0

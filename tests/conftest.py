@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from forecourt.runtime.scratch import scratch_scope
 from forecourt.session import build_session
 
+# The tests run thousands of tiny plans, for which the optimizing compiler only costs time.
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,8 +20,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
-            # The tests run thousands of tiny plans, for which the optimizing compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
             "spark.ui.enabled": "false",
             # Some tests lose shuffle files on purpose, many times in a row.
             "spark.stage.maxConsecutiveAttempts": "100",

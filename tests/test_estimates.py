@@ -147,7 +147,8 @@ def test_three_old_prices_are_enough_history_and_later_ones_do_not_count(spark,
     old = [(day, "1", "U91", 170.0, NOON - timedelta(days=400 + day)) for day in range(3)]
     later = [(9 + day, "1", "U91", 17.0, NOON + timedelta(days=1 + day)) for day in range(9)]
     sent = messages(price(amount=171), price(amount=17))
-    data_dir = write_tables(tmp_path, stored_prices=old + later, stored_stations=[stored_station("1")], feed_messages=sent)
+    stations = [stored_station("1")]
+    data_dir = write_tables(tmp_path, stored_prices=old + later, stored_stations=stations, feed_messages=sent)
     scores = estimates.price_anomaly_scores(spark, data_dir, NOON)
     assert rows_of(scores, "seq", "usual_price", "cause") == [(1, 170.0, None), (2, 170.0, "decimal_slip")]
 

@@ -28,7 +28,8 @@ def steps_of(rows: DataFrame) -> list[str]:
 def test_each_set_of_reports_scans_the_wide_table_once(spark, small_dir, monkeypatch):
     wide, computed = materialize(history.wide_prices(spark, small_dir)), []
     monkeypatch.setattr(history_prices, "materialize", lambda rows: computed.append(rows) or materialize(rows))
-    reports = [history_prices.analysis_reports(wide, read_table(spark, small_dir, "prices")), history_prices.market_reports(wide)]
+    prices = read_table(spark, small_dir, "prices")
+    reports = [history_prices.analysis_reports(wide, prices), history_prices.market_reports(wide)]
     assert [steps_of(rows).count("FileScan") for rows in computed] == [1, 1]
     assert not {path for rows in reports for path in rows.inputFiles()} & set(wide.inputFiles())
 

@@ -108,9 +108,10 @@ def test_hot_keys_of_the_lookup_change_no_row(spark, no_broadcast, events, how):
 
 @pytest.mark.parametrize("number", ["NULL", "7"])
 def test_observations_that_share_a_number_are_spread_evenly(spark, no_broadcast, fixed_partitions, number):
-    observations = spark.range(30_000, numPartitions=1).selectExpr(f"IF(id % 3 = 0, {number}, id) AS observation_no", "id")
+    numbers = F.expr(f"IF(id % 3 = 0, {number}, id)")
+    observations = spark.range(30_000, numPartitions=1).withColumn("observation_no", numbers)
     prices = spark.range(30_000).selectExpr("id AS observation", "'U91' AS fuel_code", "1D AS price")
-    sizes = [size for (size,) in rows_of(with_prices(observations, prices).groupBy(F.spark_partition_id()).count(), "count")]
+    sizes = [size for _, size in rows_of(with_prices(observations, prices).groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30_000 and max(sizes) < 1.5 * sum(sizes) / len(sizes)
 
 

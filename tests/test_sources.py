@@ -163,7 +163,7 @@ def test_the_store_survives_its_export_to_csv(spark, tmp_path):
         ("168", None, None, "", None, "no comma 2000", None, 1e-7),
     ]
     times = [NOON.replace(second=second) for second in (1, 1, 59, 0, 0)]
-    offers = [("0168", "U91", 1e21), ("0168", " dl", None), ("0168", "U91", 2.0), ("168", "U91", 3.0), ("9", "U91", 4.0)]
+    offers = [("0168", "U91", 1e21), ("0168", " dl", None), ("0168", "U91", 2.0), ("168", "U91", 3.0), ("9", "DL", 4.0)]
     prices = [(number, *offer, time) for number, (offer, time) in enumerate(zip(offers, times))]
     store_dir = write_tables(tmp_path / "store", stored_stations=stations, stored_prices=prices)
 

@@ -346,7 +346,8 @@ def test_a_refresh_writes_only_changed_markers_and_no_record_from_before_the_per
     store_dir = write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored)
     board = dashboard.LiveDashboard(CommitFolder(spark, str(tmp_path / "out")), store_dir, lambda: NOON)
     records = [combined("10:00", 170.0), combined("10:00", 90.0, "01/01/2024")]
-    commit = board.folder.commit(board.refresh(Batch(message_table(spark, *records, prefix="clean", kind="combined"), None)))
+    news = message_table(spark, *records, prefix="clean", kind="combined")
+    commit = board.folder.commit(board.refresh(Batch(news, None)))
     for changes in (dashboard.LATEST_PRICES.changes, dashboard.LIVE_PRICES.changes):
         assert rows_of(commit.read(changes), "fueltype", "price") == [("U91", 170.0)]
     assert rows_of(board.folder.merged(dashboard.LATEST_PRICES), "fueltype", "price") == [("DL", 150.0), ("U91", 170.0)]
