@@ -14,6 +14,8 @@ from forecourt.runtime.scratch import materialize
 _MOST_SHARES = 20_000
 # A lookup may gain a column or two on its way to the join.
 _SIZE_MARGIN = 4
+# Salts are hashed to tasks, so a few of them would land unevenly.
+_FEWEST_SALTS = 64
 
 
 def share_count(rows: DataFrame) -> int:
@@ -85,13 +87,13 @@ def skew_join(
     if not hot_facts and not hot_lookup:
         return facts.join(lookup, keys, how)
 
-    hot_lookup -= hot_facts
+    hot_lookup, salts = hot_lookup - hot_facts, max(shares, _FEWEST_SALTS)
     # Exact copies get the same hash. Spark's own skew handling parts them, except in a right join,
     # where the partition that they come from has to.
     origin = F.spark_partition_id()
     fact_salt, lookup_salt = F.hash(*spread_by, *([origin] if how == "right" else [])), F.hash(*lookup.columns, origin)
-    joined = _salted(facts, keys, shares, fact_salt, hot_facts, hot_lookup, "_fact_copied").join(
-        _salted(lookup, keys, shares, lookup_salt, hot_lookup, hot_facts, "_lookup_copied"), [*keys, "_salt"], how
+    joined = _salted(facts, keys, salts, fact_salt, hot_facts, hot_lookup, "_fact_copied").join(
+        _salted(lookup, keys, salts, lookup_salt, hot_lookup, hot_facts, "_lookup_copied"), [*keys, "_salt"], how
     )
     # A hot key has rows under some salt, so the other side's unmatched copies are no misses.
     if how == "right":
@@ -126,7 +128,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], shares: int) -> set[int]:
 
 
 def _salted(
-    rows: DataFrame, keys: Sequence[str], shares: int, salt: Column, split: set[int], copied: set[int], flag: str
+    rows: DataFrame, keys: Sequence[str], salts: int, salt: Column, split: set[int], copied: set[int], flag: str
 ) -> DataFrame:
     """Rows with a `split` key get one `_salt` of many. Those with a `copied` key get every salt, and the flag."""
     key_hash = F.xxhash64(*keys)
@@ -136,5 +138,5 @@ def _salted(
     salted = rows.withColumns({"_salt": own if split else F.lit(0), flag: is_copied})
     if not copied:
         return salted
-    salts = F.when(F.col(flag), F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array("_salt"))
-    return salted.withColumn("_salt", F.explode(salts))
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    return salted.withColumn("_salt", F.explode(F.when(F.col(flag), every_salt).otherwise(F.array("_salt"))))
