@@ -13,8 +13,11 @@ from forecourt.functions import sphere
 from forecourt.operators.components import connected_components
 from forecourt.operators.neighbours import neighbourhoods
 from forecourt.plans import local_markets, maps
+from forecourt.plans.rival_response import rival_responses
+from forecourt.queries.maps import rival_price_response
+from forecourt.sources.store import open_store
 from tests.builders import stored_station, table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_as_stated, assert_same_rows, rows_of
 
 OFF_GLOBE = [stored_station("far", latitude=999), stored_station("nan", latitude=float("nan"))]
 
@@ -128,3 +131,8 @@ def test_zoom_levels_nest(spark, places):
         else:
             assert sum(child.markers for child in inside) == cluster.markers
             assert cluster.expansion_zoom == (cluster.zoom + 1 if len(inside) > 1 else inside[0].expansion_zoom)
+
+
+def test_rivals_in_crowded_patches_respond_as_they_do_one_by_one(spark, small_dir):
+    store = open_store(spark, small_dir)
+    assert_as_stated(rival_price_response, rival_responses(store.prices(), store.stations(), crowd=4), small_dir)
