@@ -6,6 +6,8 @@ Parquet and read again as the next stage's documents. All but the last keep the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from forecourt.llm.language import keep_identified, train_languages
 from forecourt.llm.pii import pseudonymize
 from forecourt.llm.queries import pieces_of, pseudonym_key, read_corpus_table, training_sequences
 from forecourt.llm.support.blocks import stage
+from forecourt.runtime.scratch import scratch_scope
+from forecourt.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in cleaning:
         docs = stage(step(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+@scratch_scope()
+def main() -> None:
+    """Run the pipeline over a folder of tables, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_dir")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    run(build_session(), options.input_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the setting `spark.forecourt.pseudonyms.secret`. Without it, a public one that protects nothing."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
+    return _TRIAL_KEY
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
