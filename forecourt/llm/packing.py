@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import math
-from functools import cached_property
+import os
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecourt.llm.support.arrays import offsets_of, owners, ranges, runs, to_blobs, to_lists, to_structs
+from forecourt.llm.support.arrays import from_blobs, offsets_of, owners, ranges, runs, to_blobs, to_lists, to_structs
 from forecourt.llm.support.blocks import total_bytes, with_block
+from forecourt.llm.support.words import chunks
 
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary,"
     " pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-_POOLS_PER_TASK = 12
-_REMEMBERED_WORDS = 1_000_000
-_STRINGS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 1_500_000
+_BYTES_PER_CALL = 16 << 10
 
 
 class Pieces(NamedTuple):
@@ -55,8 +53,8 @@ def pack_sequences(
 
     Documents are dealt by id into pools of about `pool_bytes`, and `plan_windows` packs each pool. The result
     does not depend on how the input is partitioned, so a repeated task writes the same sequences. Set
-    `by_word` if the tokenizer drops white space and never merges across it: a task then tokenizes each
-    distinct word once.
+    `by_word` if the tokenizer drops white space and never merges across it, nor from a letter into a full
+    stop or comma: a worker then tokenizes each distinct word once.
 
     A null or empty text is `end_id` alone. A long text is cut into full sequences and a rest. Every row is
     packed, also one with a null or repeated id; equal lengths are taken in order of id and text. No
@@ -67,10 +65,13 @@ def pack_sequences(
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     pools = max(math.ceil(total_bytes(docs) / pool_bytes), 1)
-    encoder = _Encoder(context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder, pool = shared.value["encoder"], pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = pool["text"].combine_chunks().cast(pa.string()).fill_null("")
         encoded = encoder.by_word(texts) if by_word else encoder.whole(texts)
         ends = encoded.offsets.to_numpy()[1:]
@@ -78,8 +79,7 @@ def pack_sequences(
         sizes = np.diff(ends, prepend=0).astype(np.int64) + 1
         return _sequences(pool, ids, sizes, plan_windows(sizes, capacity, max_padding))
 
-    tasks = max(math.ceil(pools / _POOLS_PER_TASK), 2 * context.defaultParallelism)
-    return with_block(docs, pools).repartition(tasks, "block").groupBy("block").applyInArrow(pack, _SEQUENCES)
+    return with_block(docs, pools).groupBy("block").applyInArrow(pack, _SEQUENCES)
 
 
 def plan_windows(sizes: np.ndarray, capacity: int, max_padding: float) -> Pieces:
@@ -182,28 +182,34 @@ def _sequences(pool: pa.Table, ids: np.ndarray, sizes: np.ndarray, pieces: Piece
     )
 
 
-class _Encoder:
-    """A task's tokenizer, with a bounded memory of the words that it has met."""
+def _with_loose_stops(texts: pa.Array) -> pa.Array:
+    """The texts with a space between every a-z and a full stop or comma that follows it."""
+    data, offsets = from_blobs(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return to_blobs(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
 
-    def __init__(self, definition: Broadcast):
-        self._definition = definition
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+class _Encoder:
+    """A tokenizer with a bounded memory of the words that it has met."""
+
+    def __init__(self, definition: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        batches = (texts[at : at + _STRINGS_PER_CALL].to_pylist() for at in range(0, len(texts), _STRINGS_PER_CALL))
-        ids = ([encode(text, add_special_tokens=False).ids for text in batch] for batch in chain([[]], batches))
-        return pa.concat_arrays([pa.array(batch, self._ids.type) for batch in ids])
+        parts = [self._ids[:0]]
+        for chunk in chunks(texts, _BYTES_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encoded], self._ids.type))
+        return pa.concat_arrays(parts)
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_with_loose_stops(texts))
         coded = words.values.dictionary_encode()
         # Looking the remembered words up among the pool's, not the reverse, keeps the hash table small.
         found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
