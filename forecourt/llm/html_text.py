@@ -191,10 +191,10 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
             while taken_until[column] > at:
                 column += 1
             placed[-1][column] = lines
-            span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
+            span, height = (min(max(_number(cell, name, 1), 1), _WIDEST_SPAN) for name in ("colspan", "rowspan"))
             width = max((len(line) + _COLUMN_GAP for line in lines if len(line) <= _WIDEST_PADDING), default=0)
             for covered in range(column, column + span):
-                taken_until[covered] = at + _number(cell, "rowspan", 1)
+                taken_until[covered] = at + height
                 widths[covered] = max(widths[covered], -(-width // span))
             column += span
 

@@ -39,7 +39,7 @@ _DATE_LAYOUTS = [
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SHAPES = {
     "email": r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?",
+    "iban": r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d[0-9A-Z]{0,2})?",
     "card": r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
