@@ -30,6 +30,8 @@ _COMMIT_NO = "commit_no"
 # Starts the label of a commit of full copies, and sorts it behind the commit whose number it takes.
 _COPY_LABEL = "~"
 _DAY = "day"
+# Beyond this many commits, a listing looks into all of them and spares itself their names.
+_MOST_NAMED = 200
 
 
 def newest(column: str) -> Column:
@@ -249,8 +251,10 @@ class CommitFolder:
         """Find what matches the pattern in each commit, in one request. Commits never change, so once is enough."""
         found = {commit.name: [] for commit in commits if (commit.name, pattern) not in self._listed}
         if found:
-            for path in files.find(self.spark, self.path, f"{{{','.join(map(files.escape_glob, found))}}}/{pattern}"):
-                found[path.partition("/")[0]].append(path.rpartition("/")[2])
+            named = len(found) <= _MOST_NAMED
+            wanted = f"{{{','.join(map(files.escape_glob, found))}}}" if named else _COMMIT_NAME
+            for path in files.find(self.spark, self.path, f"{wanted}/{pattern}"):
+                found.setdefault(path.partition("/")[0], []).append(path.rpartition("/")[2])
             self._listed |= {(name, pattern): matches for name, matches in found.items()}
 
     def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:

@@ -8,9 +8,9 @@ micro-batch, and the job goes on behind that record.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -177,7 +177,9 @@ def _stream_id(folder: CommitFolder) -> str:
 def _commit(folder: CommitFolder, outputs: Outputs, label: Sequence[str | int], compact: Sequence[KeyedTable]) -> None:
     commit = folder.commit(outputs, "_".join(map(str, label)))
     if compact and commit.number % COMPACT_EVERY == 0:
-        folder.compact(*compact)
+        # If another job has compacted meanwhile, the next turn takes care of what is left.
+        with suppress(FileExistsError):
+            folder.compact(*compact)
 
 
 def _progress(commit: Commit | None) -> tuple[int | None, _Position | None]:
@@ -191,10 +193,13 @@ def _progress(commit: Commit | None) -> tuple[int | None, _Position | None]:
 def _intakes(
     rows: DataFrame, order: Sequence[str], limit: int | None, reached: _Position | None
 ) -> Iterator[tuple[DataFrame, _Position]]:
-    """Consecutive ranges of the rows, each with its last position. Rows that share a position stay together."""
-    key = F.struct(*order)
+    """Consecutive ranges of the rows, each with its last position.
+
+    Rows that share a position stay together, and any without one go with the first range.
+    """
+    key = F.when(_placed(order), F.struct(*order))
     count, first, last = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-    if not count:
+    if first is None:
         return
     if reached and _position(first) <= reached:
         raise ValueError(
@@ -207,7 +212,7 @@ def _intakes(
 
     # One sorted copy lets each intake skip the files of all the others.
     numbered = number_rows(rows, "_record_no", order)
-    cuts = numbered.where(F.col("_record_no") % limit == 0).select(*order).collect()
+    cuts = numbered.where(F.col("_record_no") % limit == 0).select(*order).dropna().collect()
     rest = numbered.drop("_record_no")
     for end in sorted({*map(_position, cuts), _position(last)}):
         yield rest.where(~_beyond(rows, order, end)), end
@@ -225,4 +230,11 @@ def _beyond(rows: DataFrame, order: Sequence[str], position: _Position) -> Colum
         (F.col(name), moment(_EPOCH + value * _MICROSECOND) if kinds[name] == "timestamp_ntz" else F.lit(value))
         for name, value in zip(order, position)
     ]
-    return reduce(lambda tie, pair: (pair[0] > pair[1]) | (pair[0] == pair[1]) & tie, leading[::-1], column > bound)
+    later = column > bound
+    for column, bound in reversed(leading):
+        later = (column > bound) | (column == bound) & later
+    return _placed(order) & later
+
+
+def _placed(order: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in order))

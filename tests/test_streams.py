@@ -121,7 +121,7 @@ def test_the_cleaner_accounts_for_every_message_once_despite_a_failure(spark, tm
     stored = [(1, "1", "U91", 160.0, at("09:00"))]
     write_tables(tmp_path / "store", stored_stations=[stored_station("1", None)], stored_prices=stored)
     story = [price("1", "08:59"), price("9", "11:00"), "link down", price("1", "10:30"), price("1", "11:00"), station()]
-    sent = messages(*story) + [(7, "ops/echo", NOON, None)]
+    sent = messages(*story) + [(7, "ops/echo", NOON, None), (None, None, None, None)]
 
     def run():
         cleaner.start_cleaner(spark, *folders(tmp_path, "in", "store", "out", "progress")).awaitTermination()
