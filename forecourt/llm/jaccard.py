@@ -40,6 +40,9 @@ from forecourt.runtime.scratch import materialize
 _PROFILES = "doc_id bigint, size bigint, fingerprint binary, group bigint, tokens array<bigint>"
 _BYTES_PER_WORD = 6
 _PIVOT_DRAWS = 8
+# A few long sets can crowd a group too.
+_CROWDED_TILES = 4
+_LARGE_CLUSTER_SHARE = 1 / 8
 
 
 def jaccard_components(
@@ -84,7 +87,7 @@ def jaccard_components(
     sets = stage(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("set_id"), *shared_columns))
     firsts = sets.select("fingerprint", "set_id")
     copies = skew_join(linkable.select("fingerprint", "doc_id"), firsts, ["fingerprint"], spread_by=["doc_id"])
-    sets = _with_clusters(sets.drop("fingerprint"), least, crowd)
+    sets = _with_clusters(sets.drop("fingerprint"), least, crowd, tile_tokens)
     links = (
         _open_groups(sets, stage(_probe_matrix(sets, least)), least, tile_tokens)
         .union(sets.select("cluster", "set_id"))
@@ -158,12 +161,13 @@ def _reaches(overlap: np.ndarray | Column, union: np.ndarray | Column, least: Fr
     return overlap * least.denominator >= union * least.numerator
 
 
-def _with_clusters(sets: DataFrame, least: Fraction, crowd: int) -> DataFrame:
+def _with_clusters(sets: DataFrame, least: Fraction, crowd: int, tile_tokens: int) -> DataFrame:
     """Add `cluster`, a set that each is known to be connected with. A large cluster becomes a group of its own.
 
     In a crowded group, every set is compared with a few pivots: the most typical sets that share a MinHash with it.
     """
-    crowded = materialize(sets.groupBy("group").count().where(F.col("count") > crowd).select("group"))
+    is_crowded = (F.count("*") > crowd) | (F.sum("size") > _CROWDED_TILES * tile_tokens)
+    crowded = materialize(sets.groupBy("group").agg(is_crowded.alias("crowded")).where("crowded").select("group"))
     if crowded.isEmpty():
         return sets.withColumn("cluster", F.col("set_id"))
 
@@ -185,7 +189,8 @@ def _with_clusters(sets: DataFrame, least: Fraction, crowd: int) -> DataFrame:
 
     clusters = connected_components(stage(links.selectExpr("a", "set_id AS b"))).toDF("set_id", "cluster")
     sized = materialize(join_summary(clusters, clusters.groupBy("cluster").count(), ["cluster"], spread_by=["set_id"]))
-    group = F.when(8 * F.col("count") > crowd, F.xxhash64("cluster")).otherwise(F.col("group"))
+    is_large = (F.col("count") > _LARGE_CLUSTER_SHARE * crowd) | (F.col("count") * F.col("size") > tile_tokens)
+    group = F.when(is_large, F.xxhash64("cluster")).otherwise(F.col("group"))
     joined = sets.join(sized, "set_id", "left")
     return joined.withColumns({"group": group, "cluster": F.coalesce("cluster", "set_id")}).drop("count")
 
@@ -221,7 +226,10 @@ def _open_groups(sets: DataFrame, visits: DataFrame, least: Fraction, tile_token
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
     masses = sets.selectExpr("group", "size AS held", "0 AS asked").union(visits.selectExpr("group", "0", "size"))
-    parts = [F.ceil(F.sum(side) / tile_tokens).alias(f"{side}_parts") for side in ("held", "asked")]
+    parts = [
+        F.expr(f"least(ceil(sum({side}) / {tile_tokens}), count_if({side} > 0)) AS {side}_parts")
+        for side in ("held", "asked")
+    ]
     tiling = materialize(masses.groupBy("group").agg(*parts).where("asked_parts > 0"))
     tile, content = ["group", "held_part", "asked_part"], ["set_id", "size", "tokens"]
     members = skew_join(sets, tiling, ["group"], spread_by=["set_id"]).select(

@@ -65,7 +65,8 @@ def judge_quality(
     if min_words < 1:
         raise ValueError("min_words must be positive, since the measures are shares of the words")
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    keyed = docs.select(row_key().alias("row_key"), F.struct("lang", "source").alias("stratum"), "text")
+    stratum = F.struct("lang", "source").cast("struct<lang: string, source: string>")
+    keyed = docs.select(row_key().alias("row_key"), stratum.alias("stratum"), "text")
     measured = materialize(keyed.select("row_key", "stratum", F.inline(F.array(measure_texts(F.col("text"))))))
     measured = measured.withColumn("base_failed", base_failed)
     thresholds = materialize(adaptive_thresholds(measured.where("NOT base_failed"), rules, reach, prior_docs))

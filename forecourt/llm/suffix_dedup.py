@@ -71,7 +71,8 @@ def remove_repeats(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    texts = docs.select(row_key().alias("row_key"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    texts = docs.select(row_key().alias("row_key"), text.alias("text"))
     size = total_bytes(texts)
     anchors = 2 * size // (min_length - _anchor_length(min_length) + 2)
     fragments = stage(
