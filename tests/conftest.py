@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -9,8 +10,11 @@ from pyspark.sql import SparkSession
 from forecourt.runtime.scratch import scratch_scope
 from forecourt.session import build_session
 
-# The tests run thousands of tiny plans, for which the optimizing compiler only costs time.
+# The tests run thousands of tiny plans, for which the optimizing compiler only costs time. Without its native
+# library, Hadoop also starts a process for every file that it writes.
 _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    _JAVA_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
