@@ -134,7 +134,7 @@ def _salted(
     key_hash = F.xxhash64(*keys)
     # Rows with a null key are spread like any others, but there is nothing for them to match.
     is_copied = key_hash.isin(sorted(copied)) & ~F.array_contains(F.array(*map(F.isnull, keys)), True)
-    own = F.when(key_hash.isin(sorted(split)), F.pmod(salt, F.lit(shares))).otherwise(0)
+    own = F.when(key_hash.isin(sorted(split)), F.pmod(salt, F.lit(salts))).otherwise(0)
     salted = rows.withColumns({"_salt": own if split else F.lit(0), flag: is_copied})
     if not copied:
         return salted
