@@ -18,12 +18,14 @@ from forecourt.llm.support.arrays import to_structs
 from forecourt.llm.support.columns import annotate
 from forecourt.llm.support.lanes import Lanes
 from forecourt.llm.support.words import LETTERS, normalized
+from forecourt.operators.skew import join_summary
 from forecourt.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _STRETCH_BYTES = 2048
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 4 << 20
+_SPARE_DOCS = 20
 
 
 class Language(NamedTuple):
@@ -51,14 +53,17 @@ def train_languages(
     Rows without a label or a letter teach nothing, and repeated excerpts count once. No rows give no languages.
     """
     middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
+    excerpt = F.substring("text", middle, excerpt_chars)
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
-        F.xxhash64("doc_id").alias("draw"),
-        F.substring("text", middle, excerpt_chars).alias("excerpt"),
+        (F.xxhash64("doc_id", excerpt) / 2.0**64 + 0.5).alias("draw"),
+        excerpt.alias("excerpt"),
     )
-    # Spark applies this limit in every task before the shuffle, so a dominant language costs no more than others.
+    # Only about twice the sample is shuffled, however large a language is.
+    counted = join_summary(excerpts, excerpts.groupBy("lang").count(), ["lang"], spread_by=["draw"])
+    drawn = counted.where(F.col("draw") * F.col("count") <= 2 * sample_docs + _SPARE_DOCS)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_docs)
+    sample = drawn.withColumn("place", place).where(F.col("place") <= sample_docs)
 
     def build(rows: pa.Table) -> pa.Table:
         text = _letters(pc.unique(rows.sort_by("place")["excerpt"]))[0][:sample_bytes].tobytes()
