@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import to_structs
-from forecourt.llm.support.columns import annotate
+from forecourt.llm.support.columns import annotate, draw
 from forecourt.llm.support.lanes import Lanes
 from forecourt.llm.support.words import LETTERS, normalized
 from forecourt.operators.skew import join_summary
@@ -46,8 +46,8 @@ def train_languages(
 ) -> list[Language]:
     """Build an automaton for each `lang` from a bounded sample of its `text`.
 
-    The sample takes the middle `excerpt_chars` of up to `sample_docs` documents, chosen by a hash of
-    `doc_id`, until it has `sample_bytes`. An automaton takes at most 36 times that. If all together exceed
+    The sample takes the middle `excerpt_chars` of up to `sample_docs` documents, chosen by a hash,
+    until it has `sample_bytes`. An automaton takes at most 36 times that. If all together exceed
     `max_model_bytes`, which points to a label column that holds no languages, a ValueError is raised.
 
     Rows without a label or a letter teach nothing, and repeated excerpts count once. No rows give no languages.
@@ -56,7 +56,7 @@ def train_languages(
     excerpt = F.substring("text", middle, excerpt_chars)
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
-        (F.xxhash64("doc_id", excerpt) / 2.0**64 + 0.5).alias("draw"),
+        draw("doc_id", excerpt).alias("draw"),
         excerpt.alias("excerpt"),
     )
     # Only about twice the sample is shuffled, however large a language is.

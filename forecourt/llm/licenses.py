@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.license_texts import FOLLOW_UPS, LEAD_INS, NEAR_MISSES, TEMPLATES
 from forecourt.llm.support.arrays import owners, runs, to_lists, to_structs
-from forecourt.llm.support.columns import annotate
+from forecourt.llm.support.columns import annotate, draw
 from forecourt.llm.support.words import LETTERS_AND_DIGITS, ngram_hashes, words_of
 
 UNKNOWN = "unknown"
@@ -52,13 +52,15 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the classifier on variants of the templates, and on ordinary text as the class `unknown`.
 
-    The ordinary text is the first 1,000 characters of up to `sample_docs` documents, chosen by a hash of
-    `doc_id`, less the paragraphs that match a template. Variants are cut, thinned out and set among such text.
+    The ordinary text is the first 1,000 characters of up to `sample_docs` documents, chosen by a hash,
+    less the paragraphs that match a template. Variants are cut, thinned out and set among such text.
     A quarter of the examples is held out to calibrate a temperature and the odds of `unknown`. Null texts are
     skipped, and with no documents the built-in sentences alone stand for ordinary text.
     """
-    excerpts = docs.select(F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, 1000).alias("excerpt")).dropna()
-    sample = excerpts.orderBy("draw", "excerpt").limit(sample_docs).collect()
+    excerpt = F.substring("text", 1, 1000)
+    excerpts = docs.select(draw("doc_id", excerpt).alias("draw"), excerpt.alias("excerpt")).dropna()
+    drawn = excerpts.where(F.col("draw") * docs.count() <= 2 * sample_docs)
+    sample = drawn.orderBy("draw", "excerpt").limit(sample_docs).collect()
     wordings = [template for family in templates.values() for template in family]
     known = list(map(_word_pairs, wordings))
     ordinary = [line for row in sample for line in row["excerpt"].split("\n") if _similarity(line, known) < 0.6]

@@ -25,6 +25,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def draw(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, and is the same for the same values."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def row_key() -> Column:
     """A join key that tells documents apart even where ids are null or repeated. Only true repeats share it."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
