@@ -25,6 +25,7 @@ _SEQUENCES = (
 )
 _REMEMBERED_WORDS = 1_500_000
 _BYTES_PER_CALL = 16 << 10
+_BYTES_PER_LOOKUP = 2 << 20
 
 
 class Pieces(NamedTuple):
@@ -68,6 +69,8 @@ def pack_sequences(
     shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(pool: pa.Table) -> pa.Table:
+        # Arrow holds on to what the worker's earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
@@ -209,6 +212,9 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([self._ids[:0], *map(self._look_up, chunks(texts, _BYTES_PER_LOOKUP))])
+
+    def _look_up(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(_with_loose_stops(texts))
         coded = words.values.dictionary_encode()
         # Looking the remembered words up among the pool's, not the reverse, keeps the hash table small.
