@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number_array
 from forecourt.functions.times import epoch_micros
-from forecourt.operators.skew import hot_hashes, key_sketch, share_count
+from forecourt.operators.skew import fits_broadcast, hot_hashes, join_summary, key_sketch, share_count
 from forecourt.runtime.scratch import materialize
 
 _UNSLICED = -1
@@ -71,6 +71,16 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Da
     return ranged.select(number.alias(name), *rows.columns)
 
 
+def number_within(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's place in its group, from 1. A group meets in one task only if all rows would fit a broadcast."""
+    if fits_broadcast(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    numbered = number_rows(materialize(rows), name, [*keys, *order])
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    place = F.col(name) - F.col("_first") + 1
+    return join_summary(numbered, firsts, keys, spread_by=[name]).select(*rows.columns, place.alias(name))
+
+
 def _fold_earlier(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], fold: _Fold
 ) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from forecourt.operators.ordered import number_within
 from forecourt.operators.quantiles import summarise, value_counts
+from forecourt.operators.skew import fits_broadcast, join_summary
 from forecourt.runtime.evaluation import small_table, union_all
 from forecourt.runtime.scratch import materialize
 
@@ -59,19 +61,14 @@ def category_counts(attributes: Mapping[str, DataFrame]) -> DataFrame:
 
 def distinct_values(attributes: Mapping[str, DataFrame]) -> DataFrame:
     """Each attribute's categories, null listed once, beside the number of those that are not null."""
-    distinct_count = F.count("category").over(Window.partitionBy("attribute"))
-    return category_counts(attributes).select("attribute", "category", distinct_count.alias("distinct_count"))
+    return _with_total(category_counts(attributes), "distinct_count", F.count("category")).drop("row_count")
 
 
 def category_shares(attributes: Mapping[str, DataFrame]) -> DataFrame:
     """Each attribute's non-null categories with their rows, percentage and rank by falling count."""
-    attribute = Window.partitionBy("attribute")
-    return category_counts(attributes).dropna(subset="category").withColumns(
-        {
-            "share_pct": F.col("row_count") * 100.0 / F.sum("row_count").over(attribute),
-            "rank_no": F.row_number().over(attribute.orderBy(F.desc("row_count"), "category")).cast("bigint"),
-        }
-    )
+    counts = _with_total(category_counts(attributes).dropna(subset="category"), "total", F.sum("row_count"))
+    shares = counts.withColumn("share_pct", F.col("row_count") * 100.0 / F.col("total")).drop("total")
+    return number_within(shares, "rank_no", ["attribute"], [F.desc("row_count"), "category"])
 
 
 def preview(rows: DataFrame, order: Sequence[str] | None = None, count: int = 20) -> DataFrame:
@@ -80,3 +77,12 @@ def preview(rows: DataFrame, order: Sequence[str] | None = None, count: int = 20
     return rows.orderBy(*rising).limit(count).select(
         F.row_number().over(Window.orderBy(*rising)).alias("row_no"), "*"
     )
+
+
+def _with_total(counts: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate over each attribute's categories, of which free text can have as many as it has rows."""
+    if fits_broadcast(counts):
+        return counts.withColumn(name, aggregate.over(Window.partitionBy("attribute")))
+    counts = materialize(counts)
+    totals = counts.groupBy("attribute").agg(aggregate.alias(name))
+    return join_summary(counts, totals, ["attribute"], spread_by=["category"])

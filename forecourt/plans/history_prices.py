@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import steady
 from forecourt.functions.times import week_end
+from forecourt.operators.ordered import number_within
 from forecourt.operators.reshape import spread
 from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize
@@ -179,9 +180,7 @@ def _reports(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
 
 
 def _ranked(reports: DataFrame) -> DataFrame:
-    """Rank within each report. The window sees one row per fuel, company or country, never the prices."""
-    rank = F.row_number().over(Window.partitionBy("report").orderBy(*_cheapest_first("label")))
-    return reports.withColumn("rank_no", rank.cast("bigint"))
+    return number_within(reports, "rank_no", ["report"], _cheapest_first("label"))
 
 
 def _cheapest_first(key: str) -> list[Column | str]:

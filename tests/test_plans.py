@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from forecourt.jobs import feed
-from forecourt.operators import skew
+from forecourt.operators import profile, skew
 from forecourt.operators.correlation import correlation_matrix
 from forecourt.plans import history_prices
 from forecourt.queries import dashboard, history
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.tables import read_table
+from tests.comparison import assert_same_rows, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -53,3 +54,24 @@ def test_looking_for_hot_keys_parses_no_json(spark, no_broadcast, small_dir, tmp
     monkeypatch.setattr(skew, "_hot_keys", lambda rows, *rest: sketched.append(plan_of(rows)) or hot_keys(rows, *rest))
     job(spark, small_dir, small_dir, str(tmp_path))
     assert sketched and not any("from_json" in plan for plan in sketched)
+
+
+@pytest.mark.parametrize("size", [0, 3000])
+@pytest.mark.parametrize("report", [profile.distinct_values, profile.category_shares])
+def test_many_categories_are_counted_and_ranked_without_a_window(spark, request, report, size):
+    rows = spark.range(size).selectExpr("string(nullif(id % 700, 5)) AS brand", "string(id % 3) AS fuel")
+    attributes = {"brand": rows, "fuel": rows}
+    windowed = materialize(report(attributes))
+    request.getfixturevalue("no_broadcast")
+    spread = report(attributes)
+    assert "Window" not in steps_of(spread) and spread.dtypes == windowed.dtypes
+    assert_same_rows(rows_of(spread), rows_of(windowed))
+
+
+def test_many_companies_are_ranked_without_a_window(spark, small_dir, request):
+    wide = materialize(history.wide_prices(spark, small_dir))
+    windowed = materialize(history_prices.market_reports(wide))
+    request.getfixturevalue("no_broadcast")
+    spread = history_prices.market_reports(wide)
+    assert "Window" not in steps_of(spread) and spread.dtypes == windowed.dtypes
+    assert_same_rows(rows_of(spread), rows_of(windowed))
