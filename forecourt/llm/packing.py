@@ -6,6 +6,7 @@ import math
 import os
 from heapq import heapify, heappop, heappush
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -193,6 +194,21 @@ def _with_loose_stops(texts: pa.Array) -> pa.Array:
     return to_blobs(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
 
 
+def _normalized(tokenizer: Tokenizer, text: str) -> str:
+    return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+
+def _keeps_letters_together(tokenizer: Tokenizer) -> bool:
+    """Whether a word of ASCII letters reaches the model in one piece, tried on every letter next to every other."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return False
+    word = "".join(first + second for first in ascii_letters for second in ascii_letters)
+    twice = _normalized(tokenizer, f"{word} {word}")
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(twice)]
+    return pieces == twice.split() == [_normalized(tokenizer, word)] * 2
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has met."""
 
@@ -203,6 +219,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._keeps_letters = _keeps_letters_together(self._tokenizer)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
@@ -214,17 +231,27 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([self._ids[:0], *map(self._look_up, chunks(texts, _BYTES_PER_LOOKUP))])
 
+    def _plain(self, words: pa.Array) -> pa.ListArray:
+        """`whole` for words that need no pre-tokenizer, which is most of the cost of a short text."""
+        parts, model = [self._ids[:0]], self._tokenizer.model
+        for chunk in chunks(words, _BYTES_PER_CALL):
+            pieces = _normalized(self._tokenizer, " ".join(chunk.to_pylist())).split()
+            parts.append(pa.array([[token.id for token in model.tokenize(piece)] for piece in pieces], self._ids.type))
+        return pa.concat_arrays(parts)
+
     def _look_up(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(_with_loose_stops(texts))
         coded = words.values.dictionary_encode()
-        # Looking the remembered words up among the pool's, not the reverse, keeps the hash table small.
+        # Looking the remembered words up among the texts', not the reverse, keeps the hash table small.
         found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(coded.dictionary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        plain = (places < 0) & np.asarray(pc.ascii_is_alpha(coded.dictionary)) & self._keeps_letters
+        missing = np.concatenate([np.flatnonzero(plain), np.flatnonzero((places < 0) & ~plain)])
+        new, plain_count = coded.dictionary.take(missing), plain.sum()
+        places[missing] = len(self._words) + np.arange(len(new))
 
-        known = pa.concat_arrays([self._ids, self.whole(new)])
+        known = pa.concat_arrays([self._ids, self._plain(new[:plain_count]), self.whole(new[plain_count:])])
         self._words, self._ids = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS], known[:_REMEMBERED_WORDS]
         ids = known.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)

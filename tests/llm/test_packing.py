@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from forecourt.llm.packing import difference, pack_sequences, plan_windows
 from tests.comparison import rows_of
@@ -80,6 +80,22 @@ def test_the_sequences_give_every_document_back(spark, name, by_word):
     assert rows_of(pack_sequences(reordered, tokenizer_file(name), **options)) == sequences
 
 
+@pytest.mark.parametrize("variant", ["as published", "no normalizer", "an added word", "short pieces"])
+def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(spark, tmp_path, variant):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "tokenizer.json")
+    if variant == "no normalizer":
+        tokenizer.normalizer = None
+    elif variant == "an added word":
+        tokenizer.add_tokens(["ell"])
+    elif variant == "short pieces":
+        in_threes = pre_tokenizers.Split(Regex("[a-z]{3}"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), in_threes])
+    tokenizer.save(path)
+    docs = documents(spark, enumerate(["Hello, yellow camelCase WORLD.", "", ".it's naïve 4x4", "q" * 5000, "a"]))
+    by_word, whole = (rows_of(pack_sequences(docs, path, end_id=2, by_word=choice)) for choice in (True, False))
+    assert by_word == whole
+
+
 def test_repeated_rows_are_each_packed_and_no_rows_give_nothing(spark):
     (sequence,) = pack_sequences(documents(spark, [(1, None)] * 2), tokenizer_file(), end_id=2, by_word=True).collect()
     assert [(piece.doc_id, piece.offset) for piece in sequence.pieces] == [(1, 0), (1, 1)]
