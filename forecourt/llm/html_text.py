@@ -10,7 +10,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forecourt.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
+from forecourt.llm.html_style import Element
+from forecourt.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Page
 from forecourt.llm.support.arrays import to_structs
 from forecourt.llm.support.columns import annotate
 
@@ -19,6 +20,13 @@ _OWN_LINE = {*BLOCKS, "caption", "option", "textarea"}
 _PREFORMATTED = {"pre", "textarea", "xmp"}
 _INDENTED = {"blockquote", "dd"}
 _SURPLUS_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
+_TRANSPARENT = re.compile(r"[0.]+%?")
+# The Roman numerals for each digit of the hundreds, the tens and the ones.
+_ROMAN_DIGITS = (
+    ["", "c", "cc", "ccc", "cd", "d", "dc", "dcc", "dccc", "cm"],
+    ["", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"],
+    ["", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"],
+)
 _COLUMN_GAP, _WIDEST_PADDING, _WIDEST_SPAN = 2, 60, 100
 
 
@@ -26,9 +34,10 @@ def render_pages(pages: DataFrame) -> DataFrame:
     """Add the `title` and all visible `text` of each `html`, without a shuffle.
 
     Blocks start a new line, and paragraphs, headings, lists and tables stand between empty lines. List items
-    get bullets or numbers, nested content is indented, and table cells line up in columns. White space
-    collapses, except in preformatted text. Scripts, styles, comments and hidden elements are left out. Menus
-    and footers are visible, and so they stay.
+    get bullets, numbers or letters, nested content is indented, and table cells line up in columns, to the left,
+    the right or the centre. White space collapses, except in preformatted text. Scripts, styles, comments and
+    whatever attributes or style sheets hide are left out. Menus, footers and the text in form fields are visible,
+    and so they stay.
 
     A null page gives null for both, an empty page an empty text, and a page without a title a null title.
     Broken markup is repaired, and a long page is rendered whole. Rows are independent, so repeated rows pass
@@ -65,6 +74,19 @@ class _Context(NamedTuple):
         return _Context(self.page, visibility not in ("hidden", "collapse"), spacing.startswith("pre"), in_item)
 
 
+class _Cell(NamedTuple):
+    """A table cell's lines, how many columns and rows it spans, and its `text-align`."""
+
+    lines: list[str]
+    columns: int
+    rows: int
+    alignment: str
+
+    def indent(self, line: str, width: int) -> int:
+        room = max(width - len(line), 0)
+        return {"right": room, "end": room, "center": room // 2}.get(self.alignment, 0)
+
+
 class _Flow:
     """Finished lines, and the one being written. Empty lines between blocks merge, as margins do."""
 
@@ -112,7 +134,7 @@ def _shown(parent: Element, context: _Context) -> list[tuple[Element | str, _Con
         elif not folded or child.tag == "summary":
             style = context.page.style_of(child)
             display = style.get("display", "block" if child.tag in _OWN_LINE else "inline")
-            if display != "none":
+            if display != "none" and not ("opacity" in style and _TRANSPARENT.fullmatch(style["opacity"])):
                 shown.append((child, context.inside(child, style), display))
     return shown
 
@@ -127,8 +149,11 @@ def _lines_of(element: Element, context: _Context) -> list[str]:
 
 
 def _lay_out(parent: Element, parent_context: _Context, flow: _Flow) -> None:
-    number = _number(parent, "start", 1) - 1
-    for child, context, display in _shown(parent, parent_context):
+    shown, step, first = _shown(parent, parent_context), 1, 1
+    if "reversed" in parent.attributes:
+        step, first = -1, sum(isinstance(child, Element) and child.tag == "li" for child, _, _ in shown)
+    number = _number(parent, "start", first) - step
+    for child, context, display in shown:
         if isinstance(child, str):
             flow.write(child, context.preformatted)
         elif child.tag == "br":
@@ -141,8 +166,9 @@ def _lay_out(parent: Element, parent_context: _Context, flow: _Flow) -> None:
             if child.tag == "table":
                 flow.add_lines(_table_lines(child, context))
             elif child.tag == "li":
-                number = _number(child, "value", number + 1)
-                flow.add_lines(_indented(_lines_of(child, context), f"{number}. " if parent.tag == "ol" else "* "))
+                number = _number(child, "value", number + step)
+                marker = f"{_numeral(number, parent.attributes.get('type'))}. " if parent.tag == "ol" else "* "
+                flow.add_lines(_indented(_lines_of(child, context), marker))
             elif child.tag in _INDENTED:
                 flow.add_lines(_indented(_lines_of(child, context), "  "))
             else:
@@ -154,6 +180,18 @@ def _indented(lines: list[str], marker: str) -> list[str]:
     return [((" " * len(marker) if at else marker) + line).rstrip() for at, line in enumerate(lines)]
 
 
+def _numeral(number: int, kind: str | None) -> str:
+    """The number in letters for the kind `a` or `A`, in Roman numerals for `i` or `I`, and else in digits."""
+    if kind in ("a", "A") and number > 0:
+        earlier, letter = divmod(number - 1, 26)
+        return (_numeral(earlier, kind) if earlier else "") + chr(ord(kind) + letter)
+    if kind in ("i", "I") and 0 < number < 4000:
+        thousands, rest = divmod(number, 1000)
+        roman = "m" * thousands + "".join(digits[int(digit)] for digits, digit in zip(_ROMAN_DIGITS, f"{rest:03}"))
+        return roman.upper() if kind == "I" else roman
+    return str(number)
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     value = element.attributes.get(attribute)
     return int(value) if value and re.fullmatch(r" *-?[0-9]{1,9} *", value) else default
@@ -162,14 +200,14 @@ def _number(element: Element, attribute: str, default: int) -> int:
 def _table_lines(table: Element, table_context: _Context) -> list[str]:
     """The caption and whatever strayed between the cells, as browsers place them, and then the rows."""
     above: list[str] = []
-    rows: list[list[tuple[Element, list[str]]]] = []
+    rows: list[list[_Cell]] = []
 
     def collect(parent: Element, parent_context: _Context) -> None:
         strays = Element("div", {})
         for child, context, _ in _shown(parent, parent_context):
             tag = "" if isinstance(child, str) else child.tag
             if tag in CELLS and parent.tag == "tr":
-                rows[-1].append((child, _lines_of(child, context)))
+                rows[-1].append(_cell(child, parent, context))
             elif tag == "tr" or tag in ROW_GROUPS:
                 rows.extend([[]] if tag == "tr" else [])
                 collect(child, context)
@@ -181,29 +219,35 @@ def _table_lines(table: Element, table_context: _Context) -> list[str]:
     return above + _aligned(rows)
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
-    """Each cell at the left edge of its column. A very wide cell pushes its neighbours, not the whole column."""
+def _cell(element: Element, row: Element, context: _Context) -> _Cell:
+    columns, rows = (min(max(_number(element, name, 1), 1), _WIDEST_SPAN) for name in ("colspan", "rowspan"))
+    stated = (context.page.style_of(one).get("text-align") or one.attributes.get("align") for one in (element, row))
+    return _Cell(_lines_of(element, context), columns, rows, next(filter(None, stated), "left").lower())
+
+
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
+    """Each cell within its columns. A very wide cell pushes its neighbours, not the whole column."""
     placed, taken_until, widths = [], Counter(), Counter()
     for at, row in enumerate(rows):
         placed.append({})
         column = 0
-        for cell, lines in row:
+        for cell in row:
             while taken_until[column] > at:
                 column += 1
-            placed[-1][column] = lines
-            span, height = (min(max(_number(cell, name, 1), 1), _WIDEST_SPAN) for name in ("colspan", "rowspan"))
-            width = max((len(line) + _COLUMN_GAP for line in lines if len(line) <= _WIDEST_PADDING), default=0)
-            for covered in range(column, column + span):
-                taken_until[covered] = at + height
-                widths[covered] = max(widths[covered], -(-width // span))
-            column += span
+            placed[-1][column] = cell
+            width = max((len(line) + _COLUMN_GAP for line in cell.lines if len(line) <= _WIDEST_PADDING), default=0)
+            for covered in range(column, column + cell.columns):
+                taken_until[covered] = at + cell.rows
+                widths[covered] = max(widths[covered], -(-width // cell.columns))
+            column += cell.columns
 
     edges, aligned = list(accumulate((widths[column] for column in range(len(widths))), initial=0)), []
     for row in placed:
-        for parts in zip_longest(*row.values()):
+        for parts in zip_longest(*[cell.lines for cell in row.values()]):
             line = ""
-            for column, part in zip(row, parts):
+            for (column, cell), part in zip(row.items(), parts):
                 if part:
-                    line = (line and line + " " * _COLUMN_GAP).ljust(edges[column]) + part
+                    left, right = edges[column], edges[column + cell.columns] - _COLUMN_GAP
+                    line = (line and line + " " * _COLUMN_GAP).ljust(left + cell.indent(part, right - left)) + part
             aligned.append(line)
     return aligned

@@ -7,6 +7,8 @@ from collections import Counter
 from collections.abc import Collection
 from html import unescape
 
+from forecourt.llm.html_style import Element, StyleSheet
+
 # The groups of elements that the HTML standard treats alike.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"ul", "ol", "menu", "dir"}
@@ -22,6 +24,7 @@ _TABLE_PARTS = {*CELLS, *ROW_GROUPS, "tr", "caption", "colgroup"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
 _NEVER_SHOWN = {*_RAW_TEXT, *"audio canvas datalist rp svg template video".split()} - {"textarea", "xmp"}
+_INPUTS_WITHOUT_TEXT = set("checkbox color file hidden image password radio range".split())
 _SCOPE_LIMITS = {*CELLS, "table", "caption", "template", "button", "object"}
 
 # For a start tag, the open elements that it closes, and those past which it does not look for them.
@@ -41,24 +44,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
 _DEEPEST = 150
 
 
-class Element:
-    """A node whose children are elements and strings."""
-
-    def __init__(self, tag: str, attributes: dict[str, str]):
-        self.tag, self.attributes, self.children = tag, attributes, []
-
-
 class Page:
     """The tree of an HTML text. Any text gives a tree."""
 
     def __init__(self, html: str):
         self.root, self.title = Element("html", {}), None
-        self._rules: dict[str, dict[str, str]] = {}
+        self._sheet = StyleSheet()
         self._open, self._open_tags = [self.root], Counter()
         html, position = html.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"), 0
         while markup := _MARKUP.search(html, position):
@@ -74,17 +69,13 @@ class Page:
         self._add_text(html[position:])
 
     def style_of(self, element: Element) -> dict[str, str]:
-        """`display`, `visibility` and `white-space`, from the tag, simple style sheet rules and the attributes."""
+        """The properties that matter to a text layout: what browsers assume, overruled by what the page declares."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN:
             return {"display": "none"}
-        style = {"display": "none"} if "hidden" in attributes or (tag == "dialog" and "open" not in attributes) else {}
-        if self._rules:
-            classes = [f"{prefix}.{name}" for prefix in ("", tag) for name in attributes.get("class", "").split()]
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        style = self._sheet.declared_for(element)
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+            style.setdefault("display", "none")
         return style
 
     def _add_text(self, text: str) -> None:
@@ -93,22 +84,12 @@ class Page:
 
     def _add_raw_text(self, tag: str, text: str) -> None:
         if tag == "style":
-            self._read_style_sheet(text)
+            self._sheet.add(text, self._open[-1].attributes.get("media", ""))
         elif tag == "title" and self.title is None and not self._open_tags["svg"]:
             self.title = " ".join(_decoded(text).split())
         elif tag in ("textarea", "xmp"):
             self._open[-1].children.append(text if tag == "xmp" else _decoded(text))
 
-    def _read_style_sheet(self, sheet: str) -> None:
-        """Keep the rules outside of `@media` and the like, which apply only under some condition."""
-        depth = 0
-        for rule in re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet).split("}"):
-            *selectors, body = rule.split("{")
-            if depth == 0 and len(selectors) == 1 and (declared := _DECLARATION.findall(body.lower())):
-                for selector in selectors[0].rpartition(";")[2].split(","):
-                    self._rules.setdefault(selector.strip(), {}).update(declared)
-            depth = max(depth + len(selectors) - 1, 0)
-
     def _start(self, tag: str, attribute_text: str) -> None:
         # Whatever belongs in the head hides itself, and anything else there ends it.
         if tag in ("html", "head") or (tag in _TABLE_PARTS and not self._open_tags["table"]):
@@ -120,7 +101,10 @@ class Page:
         elif tag in _TABLE_PARTS:
             self._enter_table_part(tag)
         found = reversed(_ATTRIBUTE.findall(attribute_text))
-        element = Element(tag, {name.lower(): "".join(values) for name, *values in found})
+        element = Element(tag, {name.lower(): "".join(values) for name, *values in found}, self._open[-1])
+        if tag == "input" and element.attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
+            shown = element.attributes.get("value") or element.attributes.get("placeholder", "")
+            element.children.append(f" {_decoded(shown)} ")
         if tag in _VOID or (attribute_text.endswith("/") and (tag in ("svg", "math") or self._open_tags["svg"])):
             self._open[-1].children.append(element)
         else:
@@ -131,7 +115,7 @@ class Page:
         while self._open[-1].tag not in parents:
             self._pop()
         if tag in CELLS and self._open[-1].tag != "tr":
-            self._push(Element("tr", {}))
+            self._push(Element("tr", {}, self._open[-1]))
 
     def _end(self, tag: str) -> None:
         if tag == "table" or tag in _NEVER_SHOWN:
@@ -142,7 +126,7 @@ class Page:
             limits = _SCOPE_LIMITS if tag in BLOCKS else _ITEM_LIMITS
         closed = tag != "body" and self._close(HEADINGS if tag in HEADINGS else [tag], limits)
         if tag in ("p", "br") and not closed:
-            self._open[-1].children.append(Element(tag, {}))
+            self._open[-1].children.append(Element(tag, {}, self._open[-1]))
 
     def _close(self, tags: Collection[str], limits: Collection[str]) -> bool:
         """Close the innermost open element with one of the tags, and all inside it, unless a limit comes first."""

@@ -34,6 +34,35 @@ LAYOUTS = {
         "<p class='x y'>a<p id=z>b<p class=w>c<style>@media print{.w{display:none}} .y, #z{display:none}</style>",
         "c",
     ),
+    "compound selectors": (
+        "<style>p.x.y, [data-state='off'], i#z{display:none}</style>"
+        "<p class='y x'>a<p class=x>b<b data-state=off>c</b><b data-state=on id=z>d</b>",
+        "bd",
+    ),
+    "ancestors": (
+        "<style>.x b, nav > i{display:none}</style><div class=x><u><b>a</b></u></div><nav><i>b</i><b><i>c</i></b></nav>",
+        "c",
+    ),
+    "cascade": (
+        "<style>#z{display:block} .y{display:block} .x{display:none} .w{display:none !important}</style>"
+        "<div id=z class=x>a</div><div class='x y'>b</div><div class=w style='display:block'>c</div>"
+        "<div class=x style='display:block'>d</div>",
+        "a\nd",
+    ),
+    "conditional rules": (
+        "<style media=print>p{display:none}</style><style>p:hover, p::after, :is(a, p, b){display:none}</style><p>a",
+        "a",
+    ),
+    "transparent": ('<b style="opacity:0.0">a<i style="opacity:1">b</i></b><b style="opacity:.05">c</b>', "c"),
+    "form fields": ("a<input value='b &amp; c'><input type=hidden value=d><input placeholder=e>", "a b & c e"),
+    "numerals": (
+        "<ol type=A start=26><li>a<li>b</ol><ol type=i reversed><li>c<li>d<li value=1949>e</ol>",
+        "Z. a\nAA. b\n\niii. c\nii. d\nmcmxlix. e",
+    ),
+    "aligned cells": (
+        "<style>.n{text-align:right}</style><table><tr><td>litres<td>grade<tr align=center><td class=n>40<td>e</table>",
+        "litres  grade\n    40    e",
+    ),
     "folded": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "changed display": ('<div style="display:inline">a</div>b<span style="display:block">c</span>', "ab\nc"),
     "cut off": ("a<b class='x", "a"),
@@ -60,6 +89,10 @@ def test_hostile_pages_are_rendered_whole(opening):
     assert render_page("&#" + opening * 20_000 + ">end")[1].endswith("end")
 
 
+def test_a_long_selector_on_a_deep_tree_is_matched_without_backtracking():
+    assert render_page(f"<style>p {'div ' * 60}{{display:none}}</style>{'<div>' * 140}end")[1] == "end"
+
+
 def test_odd_rows_and_empty_tables(spark):
     schema = "page_id bigint, html string, text int"
     rows = [(1, "<title> A &amp; B </title>x", 0), (2, "", 0), (2, "", 0), (None, None, 0)]
