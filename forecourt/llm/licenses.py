@@ -9,12 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.license_texts import FOLLOW_UPS, LEAD_INS, NEAR_MISSES, TEMPLATES
-from forecourt.llm.support.arrays import owners, runs, to_lists, to_structs
+from forecourt.llm.support.arrays import from_blobs, owners, runs, to_blobs, to_lists, to_structs
 from forecourt.llm.support.columns import annotate, draw
 from forecourt.llm.support.words import LETTERS_AND_DIGITS, ngram_hashes, words_of
 
@@ -23,6 +22,8 @@ _FINDINGS = "findings array<struct<paragraph: bigint, family: string, probabilit
 _BEST_FIRST = ("similarity", "probability", "family")
 _VARIANTS, _LEAST_EXCERPT_WORDS = 40, 10
 _EPOCHS, _LEARNING_RATE, _PENALTY = 60, 0.5, 0.02
+# Editors wrap text into lines of this many bytes.
+_SHORTEST_WRAPPED, _LONGEST_WRAPPED = 50, 120
 
 
 class Features(NamedTuple):
@@ -48,16 +49,21 @@ class LicenseModel(NamedTuple):
 
 
 def train_license_model(
-    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, *, sample_docs: int = 500, seed: int = 0
+    docs: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    *,
+    sample_docs: int = 500,
+    excerpt_chars: int = 1000,
+    seed: int = 0,
 ) -> LicenseModel:
     """Fit the classifier on variants of the templates, and on ordinary text as the class `unknown`.
 
-    The ordinary text is the first 1,000 characters of up to `sample_docs` documents, chosen by a hash,
+    The ordinary text is the first `excerpt_chars` of up to `sample_docs` documents, chosen by a hash,
     less the paragraphs that match a template. Variants are cut, thinned out and set among such text.
     A quarter of the examples is held out to calibrate a temperature and the odds of `unknown`. Null texts are
     skipped, and with no documents the built-in sentences alone stand for ordinary text.
     """
-    excerpt = F.substring("text", 1, 1000)
+    excerpt = F.substring("text", 1, excerpt_chars)
     excerpts = docs.select(draw("doc_id", excerpt).alias("draw"), excerpt.alias("excerpt")).dropna()
     drawn = excerpts.where(F.col("draw") * docs.count() <= 2 * sample_docs)
     sample = drawn.orderBy("draw", "excerpt").limit(sample_docs).collect()
@@ -81,7 +87,9 @@ def train_license_model(
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float = 0.6) -> DataFrame:
-    """Classify every paragraph, meaning every line, of every `text`, without a shuffle. Adds three columns.
+    """Classify every paragraph of every `text`, without a shuffle. Adds three columns.
+
+    A paragraph is a line. One of 50 to 120 bytes that ends no sentence counts as wrapped, and runs on into the next.
 
     - `findings`: the paragraphs (numbered from 0) whose likeliest class is a family, with its `probability`
       and their `similarity` to its nearest template. That is the share of the template's word pairs that the
@@ -94,12 +102,12 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float
     """
 
     def scan(texts: pa.Array) -> pa.StructArray:
-        lines = pc.split_pattern(texts.fill_null(""), "\n")
-        offsets, chances = lines.offsets.to_numpy(), model.probabilities(lines.values)
+        split = paragraphs_of(texts)
+        offsets, chances = split.offsets.to_numpy(), model.probabilities(split.values)
         found = np.flatnonzero(chances.argmax(axis=1))
         families = [model.families[label] for label in chances[found].argmax(axis=1)]
         pairs = {family: list(map(_word_pairs, model.templates[family])) for family in set(families)}
-        paragraphs = lines.values.take(found).to_pylist()
+        paragraphs = split.values.take(found).to_pylist()
         findings = to_structs(
             paragraph=found - offsets[owners(offsets)[found]],
             family=pa.array(families, pa.string()),
@@ -118,6 +126,18 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float
     )
 
 
+def paragraphs_of(texts: pa.Array) -> pa.ListArray:
+    """Each text cut after every line break that is not the wrapping of a sentence. Null and empty texts have none."""
+    data, offsets = from_blobs(texts)
+    starts = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
+    breaks = starts[1:] - 1
+    ends = breaks - (data.take(breaks - 1, mode="clip") == ord("\r"))
+    lengths, ends_sentence = ends - starts[:-1], np.isin(data.take(ends - 1, mode="clip"), list(b".!?"))
+    wrapped = (lengths >= _SHORTEST_WRAPPED) & (lengths <= _LONGEST_WRAPPED) & ~ends_sentence
+    cuts = np.union1d(offsets, starts[1:][~wrapped])
+    return to_lists(to_blobs(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
+
+
 def _word_pairs(text: str) -> set[tuple[bytes, bytes]]:
     return set(pairwise(text.encode().translate(LETTERS_AND_DIGITS).replace(b"licence", b"license").split()))
 

@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from forecourt.llm.licenses import LicenseModel, scan_licenses, train_license_model
+from forecourt.llm.licenses import LicenseModel, paragraphs_of, scan_licenses, train_license_model
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -42,6 +42,24 @@ def test_unseen_wordings_get_their_family_and_look_alikes_none(spark, model):
     assert dict(rows_of(scan_licenses(documents(spark, enumerate(UNSEEN)), model), "text", "license")) == UNSEEN
 
 
+def test_a_notice_is_recognized_wherever_its_line_was_wrapped(spark, model):
+    lead_in = " * The widget library, with all of its examples and tools, is"
+    notices = {"licensed under the GNU Lesser General Public License.": "LGPL", "released under the MIT License.": "MIT"}
+    wrapped = {
+        f"{lead_in} {notice[:at]}\r\n *{notice[at:]}\r\n * All rights reserved.": [family, "proprietary"]
+        for notice, family in notices.items()
+        for at, character in enumerate(notice)
+        if character == " "
+    }
+    assert dict(rows_of(scan_licenses(documents(spark, enumerate(wrapped)), model), "text", "licenses")) == wrapped
+
+
+def test_only_wrapped_lines_are_joined_and_never_across_texts():
+    wrapped, long = "é" * 30 + "\n", "x" * 121 + "\n"
+    expected = [[wrapped + "a\n", "b"], [wrapped], [], [long, "x" * 60 + ".\n", "\n"], ["c"]]
+    assert paragraphs_of(pa.array([*map("".join, expected), None])).to_pylist() == [*expected, []]
+
+
 def test_ordinary_text_is_unknown_with_confidence(model):
     chance = random.Random(12)
     chances = model.probabilities(pa.array([prose(chance, size, "cc") for size in range(100)]))
