@@ -70,7 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     found = _extend_hits(scanned.select("row_key", F.inline("fingerprints")), wanted)
     return (
         scanned.select("row_key", "n_words")
-        .join(found, "row_key", "left")
+        .join(materialize(found), "row_key", "left")
         .withColumn("spans", merged_spans(F.col("spans")))
         .select(
             "row_key.doc_id",

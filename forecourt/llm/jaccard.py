@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import hash_order, mix, offsets_of, owners, ranges, runs, sums, to_blobs, to_lists
@@ -29,11 +29,12 @@ from forecourt.llm.support.blocks import (
     Totals,
     block_count,
     stage,
-    total_bytes,
+    volume_of,
     with_block,
 )
 from forecourt.llm.support.words import NON_BLANKS, ngram_hashes, words_of
 from forecourt.operators.components import connected_components
+from forecourt.operators.keyed import top_per_key
 from forecourt.operators.skew import join_summary, skew_join
 from forecourt.runtime.scratch import materialize
 
@@ -72,10 +73,10 @@ def jaccard_components(
         raise ValueError("threshold must lie in (0, 1], and shingle_words be positive")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    size = total_bytes(docs)
+    volume = volume_of(docs)
     profiles = stage(
-        CorpusFold(np.add, np.uint32, size // _BYTES_PER_WORD, exact=False).apply(
-            with_block(docs, block_count(docs, size, block_bytes)),
+        CorpusFold(np.add, np.uint32, volume.total // _BYTES_PER_WORD, exact=False).apply(
+            with_block(docs, block_count(docs, volume.total, block_bytes), volume),
             partial(_shingles, shingle_words=shingle_words),
             partial(_profiles, least=least),
             _PROFILES,
@@ -85,8 +86,8 @@ def jaccard_components(
     linkable = profiles.where(F.col("group").isNotNull())
     shared_columns = [F.any_value(name).alias(name) for name in ("size", "group", "tokens")]
     sets = stage(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("set_id"), *shared_columns))
-    firsts = sets.select("fingerprint", "set_id")
-    copies = skew_join(linkable.select("fingerprint", "doc_id"), firsts, ["fingerprint"], spread_by=["doc_id"])
+    holders = linkable.select("fingerprint", "doc_id").distinct()
+    copies = skew_join(holders, sets.select("fingerprint", "set_id"), ["fingerprint"], spread_by=["doc_id"])
     sets = _with_clusters(sets.drop("fingerprint"), least, crowd, tile_tokens)
     links = (
         _open_groups(sets, stage(_probe_matrix(sets, least)), least, tile_tokens)
@@ -94,23 +95,29 @@ def jaccard_components(
         .union(copies.select("set_id", "doc_id"))
     )
     roots = connected_components(stage(links.where("a <> b"))).withColumnRenamed("node", "doc_id")
-    return profiles.join(roots, "doc_id", "left").select(
+    return skew_join(profiles, roots, ["doc_id"], "left", spread_by=["fingerprint"]).select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Of each of the `jaccard_components`, one row with the least id, unchanged. Rows with a null id all stay."""
-    components = jaccard_components(docs, shingle_words=shingle_words, threshold=threshold)
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc.text")) == 1
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
-        .join(components.where("doc_id = component_id"), "doc_id", "left_semi")
-        .withColumn("first", first)
-        .where("first")
-        .select("doc.*")
-        .union(docs.where(F.col("doc_id").isNull()))
+    """Of each of the `jaccard_components`, one row with the least id, unchanged.
+
+    Of several rows with that id, the one with the least text stays. Rows with a null id all stay.
+    """
+    components = jaccard_components(docs, shingle_words=shingle_words, threshold=threshold).dropna()
+    affected = materialize(
+        components.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("leads"))
+        .agg(F.count("*").alias("rows"))
+        .where("rows > 1 OR NOT leads")
     )
+    keyed = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
+    kept = skew_join(keyed, affected.select("doc_id"), ["doc_id"], "left_anti", spread_by=["doc.text"])
+    # Only the rows of a repeated id need to be sorted.
+    if not (repeated := affected.where("leads").select("doc_id")).isEmpty():
+        rivals = skew_join(keyed, repeated, ["doc_id"], "left_semi", spread_by=["doc.text"])
+        kept = kept.union(top_per_key(rivals, ["doc_id"], ["doc.text"], 1).drop("rank_no"))
+    return kept.select("doc.*")
 
 
 def _shingles(block: pa.Table, shingle_words: int) -> Entries:

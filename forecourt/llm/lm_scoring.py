@@ -19,7 +19,7 @@ from forecourt.llm.support.blocks import (
     Totals,
     block_count,
     stage,
-    total_bytes,
+    volume_of,
     with_block,
 )
 from forecourt.llm.support.words import NON_BLANKS, chunks, words_of
@@ -54,8 +54,9 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
     """
     held_out = held_out.eqNullSafe(True).alias("held_out")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
-    size = total_bytes(docs)
-    logits = docs.sparkSession.sparkContext.broadcast(_train_predictors(docs.where("NOT held_out"), size, slot_bits))
+    volume = volume_of(docs)
+    predictors = _train_predictors(docs.where("NOT held_out"), volume.total, slot_bits)
+    logits = docs.sparkSession.sparkContext.broadcast(predictors)
 
     def score(block: pa.Table, tokens: Entries, counts: Totals) -> pa.Table:
         stream, offsets = as_stream(block["text"]), tokens.context
@@ -73,8 +74,9 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
             }
         )
 
-    word_counts = CorpusFold(np.add, np.uint32, size // _BYTES_PER_DISTINCT_WORD, exact=True)
-    scored = stage(word_counts.apply(with_block(docs, block_count(docs, size, block_bytes)), _tokens, score, _SCORED))
+    word_counts = CorpusFold(np.add, np.uint32, volume.total // _BYTES_PER_DISTINCT_WORD, exact=True)
+    blocks = with_block(docs, block_count(docs, volume.total, block_bytes), volume)
+    scored = stage(word_counts.apply(blocks, _tokens, score, _SCORED))
     total, distinct = scored.where("NOT held_out").agg(F.sum("n_tokens"), F.sum("vocabulary_share")).fillna(0).first()
     return scored.select(
         "doc_id",

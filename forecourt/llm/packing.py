@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm.support.arrays import from_blobs, offsets_of, owners, ranges, runs, to_blobs, to_lists, to_structs
-from forecourt.llm.support.blocks import total_bytes, with_block
+from forecourt.llm.support.blocks import volume_of, with_block
 from forecourt.llm.support.words import chunks
 
 _SEQUENCES = (
@@ -66,7 +66,8 @@ def pack_sequences(
         raise ValueError("capacity must be positive")
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    pools = max(math.ceil(total_bytes(docs) / pool_bytes), 1)
+    volume = volume_of(docs)
+    pools = max(math.ceil(volume.total / pool_bytes), 1)
     shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -83,7 +84,7 @@ def pack_sequences(
         sizes = np.diff(ends, prepend=0).astype(np.int64) + 1
         return _sequences(pool, ids, sizes, plan_windows(sizes, capacity, max_padding))
 
-    return with_block(docs, pools).groupBy("block").applyInArrow(pack, _SEQUENCES)
+    return with_block(docs, pools, volume).groupBy("block").applyInArrow(pack, _SEQUENCES)
 
 
 def plan_windows(sizes: np.ndarray, capacity: int, max_padding: float) -> Pieces:

@@ -40,6 +40,7 @@ from forecourt.llm.support.blocks import (
     block_count,
     stage,
     total_bytes,
+    volume_of,
     with_block,
 )
 from forecourt.llm.support.columns import covered, let, merged_spans, row_key
@@ -73,11 +74,12 @@ def remove_repeats(
         raise ValueError("min_length must be positive")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(row_key().alias("row_key"), text.alias("text"))
-    size = total_bytes(texts)
-    anchors = 2 * size // (min_length - _anchor_length(min_length) + 2)
+    flat = texts.select("row_key.*", "text")
+    volume = volume_of(flat)
+    anchors = 2 * volume.total // (min_length - _anchor_length(min_length) + 2)
     fragments = stage(
         CorpusFold(np.minimum, np.uint32, anchors, exact=False).apply(
-            with_block(texts.select("row_key.*", "text"), block_count(texts, size, block_bytes)),
+            with_block(flat, block_count(flat, volume.total, block_bytes), volume),
             partial(_anchors, min_length=min_length),
             partial(_fragments, min_length=min_length),
             _FRAGMENTS,
@@ -86,10 +88,10 @@ def remove_repeats(
     findings = stage(_search_homes(fragments, min_length, part_bytes))
     repeats = findings.where("undecided IS NULL").drop("undecided").union(_settle_between_parts(findings, min_length))
     spans = repeats.groupBy(F.struct("doc_id", "text_hash").alias("row_key")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
     return (
-        texts.join(spans, "row_key", "left")
+        texts.join(stage(spans), "row_key", "left")
         .withColumn("spans", merged_spans(F.col("spans")))
         .select(
             "row_key.doc_id",

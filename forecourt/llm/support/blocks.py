@@ -13,16 +13,19 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import from_blobs, hash_order, owners, runs, to_blobs
+from forecourt.operators.skew import share_count
 from forecourt.runtime.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 _LEAST_BLOCK_BYTES = 256 << 10
 _ROW_BYTES = 32
 _BUCKET_KEYS = 1 << 20
+# How many tasks share the work of writing out the copies of one row.
+_DEALERS = 1024
 _EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,9 +44,22 @@ class Totals(NamedTuple):
     repeated: np.ndarray
 
 
-def total_bytes(rows: DataFrame, column: str = "text") -> int:
+class Volume(NamedTuple):
+    """The bytes of all texts, and the most that several rows hold under one id."""
+
+    total: int
+    under_one_id: int
+
+
+def total_bytes(rows: DataFrame, column: str) -> int:
     """The size of a column, with an allowance for each row."""
-    return rows.agg(F.sum(F.zeroifnull(F.octet_length(column)) + _ROW_BYTES)).first()[0] or 0
+    return rows.agg(F.sum(_row_bytes(column))).first()[0] or 0
+
+
+def volume_of(docs: DataFrame) -> Volume:
+    """Measure the documents in one pass, which shuffles only their ids."""
+    ids = docs.groupBy(_identity()).agg(F.sum(_row_bytes("text")).alias("bytes"), F.count("*").alias("rows"))
+    return Volume(*ids.agg(F.sum("bytes"), F.max(F.when(F.col("rows") > 1, F.col("bytes")))).fillna(0).first())
 
 
 def block_count(rows: DataFrame, size: int, block_bytes: int) -> int:
@@ -52,9 +68,26 @@ def block_count(rows: DataFrame, size: int, block_bytes: int) -> int:
     return max(math.ceil(size / block_bytes), min(4 * cores, size // _LEAST_BLOCK_BYTES), 1)
 
 
-def with_block(docs: DataFrame, blocks: int) -> DataFrame:
-    """Deal the documents into blocks by a hash of their id, which scatters sources and copies alike."""
-    return docs.withColumn("block", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks)))
+def with_block(docs: DataFrame, blocks: int, volume: Volume) -> DataFrame:
+    """Deal the documents into blocks by a hash of their id, which scatters sources and copies alike.
+
+    If the rows of one id would overfill a block, equal rows are counted first, and their copies are dealt
+    round the blocks in turn. Either way a row's block follows from the data, so a repeated task deals alike.
+    """
+    if volume.under_one_id * blocks <= volume.total:
+        return docs.withColumn("block", F.pmod(F.xxhash64(_identity()), F.lit(blocks)))
+
+    last_turn = F.least("copies", F.lit(blocks)) - 1
+    return (
+        docs.groupBy(*docs.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first_block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)))
+        .withColumn("dealer", F.explode(F.sequence(F.lit(0), F.least(last_turn, F.lit(_DEALERS - 1)))))
+        .repartition(share_count(docs), "first_block", "dealer")
+        .withColumn("turn", F.explode(F.sequence("dealer", last_turn, F.lit(_DEALERS))))
+        .withColumn("copy", F.explode(F.sequence("turn", F.col("copies") - 1, F.lit(blocks))))
+        .select(*docs.columns, ((F.col("first_block") + F.col("copy")) % blocks).alias("block"))
+    )
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -137,3 +170,11 @@ class CorpusFold:
         buckets = np.repeat(packed["bucket"].to_numpy().astype(np.uint64), np.diff(rows))
         keys = buckets << self._bucket_shift | keys.astype(np.uint64) << self._key_shift
         return keys, from_blobs(packed["values"], value_type)[0], rows
+
+
+def _identity() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def _row_bytes(column: str) -> Column:
+    return F.zeroifnull(F.octet_length(column)) + _ROW_BYTES
