@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import offsets_of, ranges, sliding_min, to_lists, to_structs
+from forecourt.llm.support.blocks import stage
 from forecourt.llm.support.columns import annotate, covered, merged_spans, row_key, without
 from forecourt.llm.support.words import LETTERS_AND_DIGITS, Words, ngram_hashes, words_of
 from forecourt.operators.skew import skew_join
@@ -66,7 +67,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
         return _fingerprint_documents(texts, sorted(lengths), gram, shared_filter.value)
 
     scanned = annotate(docs.select(row_key().alias("row_key"), "text"), "text", fingerprint, _FINGERPRINTED)
-    scanned = materialize(scanned.drop("text"))
+    scanned = stage(scanned.drop("text"))
     found = _extend_hits(scanned.select("row_key", F.inline("fingerprints")), wanted)
     return (
         scanned.select("row_key", "n_words")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import to_structs
-from forecourt.llm.support.columns import annotate, draw
+from forecourt.llm.support.columns import annotate, draw, row_key, without
 from forecourt.llm.support.lanes import Lanes
 from forecourt.llm.support.words import LETTERS, normalized
 from forecourt.operators.skew import join_summary
@@ -99,8 +99,8 @@ def identify_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
 
 def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = 0.5) -> DataFrame:
     """The documents, unchanged, whose language `identify_language` tells with at least this score."""
-    judged = identify_language(docs.select(F.struct("*").alias("doc"), "text"), languages)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+    judged = identify_language(docs.select(row_key().alias("row_key"), "text"), languages)
+    return without(docs, judged.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)))
 
 
 def suffix_automaton(text: bytes) -> np.ndarray:

@@ -18,13 +18,14 @@ from tokenizers import Tokenizer
 
 from forecourt.llm.support.arrays import from_blobs, offsets_of, owners, ranges, runs, to_blobs, to_lists, to_structs
 from forecourt.llm.support.blocks import volume_of, with_block
+from forecourt.llm.support.memory import release_freed
 from forecourt.llm.support.words import chunks
 
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary,"
     " pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 750_000
 _BYTES_PER_CALL = 16 << 10
 _BYTES_PER_LOOKUP = 2 << 20
 
@@ -71,14 +72,14 @@ def pack_sequences(
     shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(pool: pa.Table) -> pa.Table:
-        # Arrow holds on to what the worker's earlier tasks have freed.
-        pa.default_memory_pool().release_unused()
         # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
+            release_freed()
         encoder, pool = shared.value["encoder"], pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = pool["text"].combine_chunks().cast(pa.string()).fill_null("")
         encoded = encoder.by_word(texts) if by_word else encoder.whole(texts)
+        release_freed()
         ends = encoded.offsets.to_numpy()[1:]
         ids = np.insert(encoded.values.to_numpy(), ends, end_id).astype("<u4", copy=False)
         sizes = np.diff(ends, prepend=0).astype(np.int64) + 1

@@ -26,7 +26,12 @@ _ROW_BYTES = 32
 _BUCKET_KEYS = 1 << 20
 # How many tasks share the work of writing out the copies of one row.
 _DEALERS = 1024
-_EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    # Shuffle files are freed at once, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 class Entries(NamedTuple):
@@ -91,14 +96,16 @@ def with_block(docs: DataFrame, blocks: int, volume: Volume) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """`materialize` the rows, and free the shuffle files behind them now, not at some later garbage collection."""
+    """`materialize` the rows, under settings that spare the executors' disks and memory."""
     settings = rows.sparkSession.conf
-    before = settings.get(_EARLY_CLEANUP)
-    settings.set(_EARLY_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
+        for name, value in _STAGE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_EARLY_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 class CorpusFold:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.llm.support.blocks import stage
+from forecourt.llm.support.memory import release_freed
 from forecourt.llm.support.words import chunks
-from forecourt.runtime.scratch import materialize
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -37,7 +38,7 @@ def row_key() -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose `row_key` is not in the column of that name of `dropped`."""
-    keys = materialize(dropped.select("row_key").distinct())
+    keys = stage(dropped.select("row_key").distinct())
     keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
     return keyed.join(keys, "row_key", "left_anti").select("doc.*")
 
@@ -73,6 +74,7 @@ def annotate(
 
     @F.arrow_udf(fields)
     def described(texts: pa.Array) -> pa.Array:
+        release_freed()
         return pa.concat_arrays([describe(chunk) for chunk in chunks(texts, chunk_bytes)])
 
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in fields.names]
