@@ -15,8 +15,10 @@ from forecourt.sources.store import open_store
 
 
 def dashboard_tables(days: DataFrame, series: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
-    """The dashboard's figures and charts, from its two summaries. `fuels` narrows the trend chart."""
-    days = materialize(days)
+    """The dashboard's figures and charts, from its two summaries, of which `days` should be materialized.
+
+    `fuels` narrows the trend chart.
+    """
     panels = dashboard.panels(days, today)
     return {
         **panels,
@@ -34,5 +36,5 @@ def build_dashboard(
     """Write every dashboard panel for the 30 days before `as_of`, all from one state of the store."""
     days, today = materialize(dashboard.stored_days(open_store(spark, store_dir), as_of)), as_of.date()
     series = dashboard.newest_of(days, today)
-    tables = dashboard_tables(dashboard.day_figures(days), series, today, fuels)
+    tables = dashboard_tables(materialize(dashboard.day_figures(days)), series, today, fuels)
     return publish(spark, output_dir, {**tables, "latest_prices": maps.price_markers(series)})

@@ -17,7 +17,7 @@ from forecourt.jobs.dashboard import dashboard_tables
 from forecourt.operators.keyed import last_per_key, split_contested
 from forecourt.plans import dashboard, maps
 from forecourt.runtime.evaluation import union_all
-from forecourt.runtime.scratch import materialize, scratch_scope
+from forecourt.runtime.scratch import materialize, materialize_all, scratch_scope
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs
 from forecourt.sources.store import open_store
@@ -89,18 +89,19 @@ class LiveDashboard:
             return None
 
         untouched = self.folder.latest("day_figures").where(~_among(F.col("price_day"), touched))
-        live = union_all([self._in_period(self.folder.merged(LIVE_PRICES, set(touched).__contains__)), arrived])
+        live = self._with_earlier_records(arrived, touched)
         history = dashboard.with_stations(
             dashboard.by_code(self._store.prices_on(touched)), self._store.stations().select("code")
         )
-        days = _day_figures(self._in_period(history), last_per_key(live, COMBINED_KEY, ["seq"]))
+        renewed = _day_figures(self._in_period(history), live)
+        days = materialize(untouched.unionByName(renewed))
 
         today = self._as_of.date()
         series = self.folder.merged(LATEST_PRICES).drop("color", "popup")
         news = dashboard.series_figures(arrived, today)
         changed = dashboard.merge_series(series.join(news, LATEST_PRICES.keys, "left_semi"), news)
         return {
-            **dashboard_tables(untouched.unionByName(days), union_all([series, news]), today, self._fuels),
+            **dashboard_tables(days, union_all([series, news]), today, self._fuels),
             LIVE_PRICES: arrived,
             LATEST_PRICES: maps.price_markers(changed),
         }
@@ -113,10 +114,17 @@ class LiveDashboard:
         live = self._in_period(self.folder.merged(LIVE_PRICES, lambda day: day >= first_day))
         days = _day_figures(dashboard.period_prices(self._store, self._as_of), live)
         stored = dashboard.stored_series(self._store, self._as_of)
-        series = materialize(dashboard.merge_series(stored, dashboard.series_figures(live, today)))
+        days, series = materialize_all(days, dashboard.merge_series(stored, dashboard.series_figures(live, today)))
         tables = dashboard_tables(days, series, today, self._fuels)
         self.folder.replace({**tables, LATEST_PRICES: maps.price_markers(series)})
 
+    def _with_earlier_records(self, arrived: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The latest live record of each key on these dates, merged once for the several plans that read them."""
+        earlier = self._in_period(self.folder.merged(LIVE_PRICES, set(days).__contains__))
+        if not earlier.inputFiles():
+            return arrived
+        return materialize(last_per_key(earlier.unionByName(arrived), COMBINED_KEY, ["seq"]))
+
     def _in_period(self, prices: DataFrame) -> DataFrame:
         return prices.where(F.col("lastupdated") > moment(dashboard.period_start(self._as_of)))
 
