@@ -246,14 +246,21 @@ class _Encoder:
         coded = words.values.dictionary_encode()
         # Looking the remembered words up among the texts', not the reverse, keeps the hash table small.
         found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        plain = (places < 0) & np.asarray(pc.ascii_is_alpha(coded.dictionary)) & self._keeps_letters
-        missing = np.concatenate([np.flatnonzero(plain), np.flatnonzero((places < 0) & ~plain)])
-        new, plain_count = coded.dictionary.take(missing), plain.sum()
-        places[missing] = len(self._words) + np.arange(len(new))
-
-        known = pa.concat_arrays([self._ids, self._plain(new[:plain_count]), self.whole(new[plain_count:])])
-        self._words, self._ids = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS], known[:_REMEMBERED_WORDS]
-        ids = known.take(places).take(coded.indices)
+        remembered, is_new = np.flatnonzero(found >= 0), np.ones(len(coded.dictionary), bool)
+        is_new[found[remembered]] = False
+        is_plain = np.asarray(pc.ascii_is_alpha(coded.dictionary)) & self._keeps_letters
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        new_words = [coded.dictionary.take(plain), coded.dictionary.take(others)]
+        new_ids = [self._plain(new_words[0]), self.whole(new_words[1])]
+
+        places = np.argsort(np.concatenate([found[remembered], plain, others]))
+        ids = pa.concat_arrays([self._ids.take(remembered), *new_ids]).take(places).take(coded.indices)
+        self._remember(new_words, new_ids)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _remember(self, words: list[pa.Array], ids: list[pa.ListArray]) -> None:
+        """Keep the words until the memory is full. Growing it makes a copy, so room is made for that first."""
+        release_freed()
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, *words])[:_REMEMBERED_WORDS]
+            self._ids = pa.concat_arrays([self._ids, *ids])[:_REMEMBERED_WORDS]
