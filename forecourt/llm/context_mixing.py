@@ -30,6 +30,7 @@ PRIOR_COUNT, LOGIT_STEPS = 0.2, 16
 STRETCH_BYTES = 2048
 
 _HISTORY = 8
+_WORST_LOGIT = 60
 _EACH_BYTE = 0x0101010101010101
 _ORDER_MASKS = np.array([[256**order - 1] for order in ORDERS], np.uint64)
 _SLICE_BYTES = 8 << 10
@@ -103,16 +104,26 @@ def code_lengths(logits: np.ndarray, cells: Cells, stream: Stream) -> np.ndarray
     lanes, histories = Lanes(stream.starts, stream.ends, STRETCH_BYTES), eight_bytes_at(stream.data, ">u8")
     mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
     table, nats = logits.view(np.uint32).ravel(), np.zeros(8 * lanes.count, np.float32)
+    history = None
     for positions in lanes.steps():
-        history = histories[positions - _HISTORY].astype(np.uint64)
-        inputs = table.take(cells.of(history, stream.data.take(positions))).view(np.int8)
+        history = histories[positions - _HISTORY].astype(np.uint64) if history is None else history[: len(positions)]
+        following = stream.data.take(positions)
+        inputs = table.take(cells.of(history, following), mode="wrap").view(np.int8)
         mixed = mixer.mix(inputs.reshape(PREDICTORS, -1).astype(np.float32), history & 0xFF == SPACE)
-        nats[: len(mixed)] -= np.log(refiner.refine(mixed))
+        chances = refiner.refine(mixed)
+        nats[: len(mixed)] -= np.log(chances, out=chances)
+        history <<= 8
+        history |= following
     return lanes.totals(nats.reshape(-1, 8).sum(axis=1, dtype=np.float64)) / math.log(2)
 
 
 def _squash(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-logits, 60)))
+    odds = np.negative(logits)
+    if odds.max() > _WORST_LOGIT:
+        np.minimum(odds, _WORST_LOGIT, out=odds)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(1, odds, out=odds)
 
 
 class _Mixer:
@@ -127,12 +138,12 @@ class _Mixer:
     def mix(self, inputs: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
         """The mixed log-odds of the eight bits in each running lane. The weights then learn from them."""
         rows = self._rows[:, : len(begins_word)] + begins_word
-        chosen = self._weights.take(rows)
+        chosen = self._weights.take(rows, mode="wrap")
         weights = chosen.view(np.float32)
         mixed = np.einsum("pb,pb->b", weights, inputs)
         inputs *= (1 - _squash(mixed)) * (MIXER_RATE / LOGIT_STEPS**2)
         weights += inputs
-        self._weights.put(rows, chosen)
+        self._weights.put(rows, chosen, mode="wrap")
         return mixed
 
 
@@ -141,12 +152,15 @@ class _ConfidenceMap:
 
     def __init__(self, lanes: int):
         self._corrections = np.zeros(MAP_LEVELS * lanes, np.float32)
-        self._firsts = np.repeat(MAP_LEVELS * np.arange(lanes), 8)
+        self._firsts = np.repeat(MAP_LEVELS * np.arange(lanes, dtype=np.int32), 8)
+        # NumPy compares two arrays several times faster than an array and a number.
+        self._limits = np.repeat(np.float32([[MAP_LEVELS - 1], [1], [-1]]), 8 * lanes, axis=1)
 
     def refine(self, mixed: np.ndarray) -> np.ndarray:
         """The final probability of each bit. The map then learns from them."""
-        levels = self._firsts[: len(mixed)] + np.minimum(np.abs(mixed), MAP_LEVELS - 1).astype(np.int32)
-        side = mixed.clip(-1, 1)
-        chances = _squash(mixed + side * self._corrections.take(levels))
+        top_level, high, low = self._limits[:, : len(mixed)]
+        levels = (self._firsts[: len(mixed)] + np.minimum(np.abs(mixed), top_level).astype(np.int32)).astype(np.intp)
+        side = np.maximum(np.minimum(mixed, high), low)
+        chances = _squash(mixed + side * self._corrections.take(levels, mode="wrap"))
         np.add.at(self._corrections, levels, MAP_RATE * side * (1 - chances))
         return chances
