@@ -30,7 +30,7 @@ PRIOR_COUNT, LOGIT_STEPS = 0.2, 16
 STRETCH_BYTES = 2048
 
 _HISTORY = 8
-_WORST_LOGIT = 60
+_WORST_LOGIT, _LEAST_PRODUCT = 60, 1e-90
 _EACH_BYTE = 0x0101010101010101
 _ORDER_MASKS = np.array([[256**order - 1] for order in ORDERS], np.uint64)
 _SLICE_BYTES = 8 << 10
@@ -101,29 +101,32 @@ def to_logits(counts: np.ndarray) -> np.ndarray:
 
 def code_lengths(logits: np.ndarray, cells: Cells, stream: Stream) -> np.ndarray:
     """The bits that each text needs. Mixer and map start afresh every `STRETCH_BYTES`; the contexts run on."""
-    lanes, histories = Lanes(stream.starts, stream.ends, STRETCH_BYTES), eight_bytes_at(stream.data, ">u8")
+    lanes, eights = Lanes(stream.starts, stream.ends, STRETCH_BYTES), eight_bytes_at(np.pad(stream.data, (0, 8)))
     mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
-    table, nats = logits.view(np.uint32).ravel(), np.zeros(8 * lanes.count, np.float32)
-    history = None
-    for positions in lanes.steps():
-        history = histories[positions - _HISTORY].astype(np.uint64) if history is None else history[: len(positions)]
-        following = stream.data.take(positions)
+    table, nats, product = logits.view(np.uint32).ravel(), np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
+    for step, positions in enumerate(lanes.steps()):
+        if step == 0:
+            history = eights[positions - _HISTORY].byteswap()
+        # Every eighth step reads eight bytes ahead, and takes logarithms if the products could underflow by the next.
+        if step % 8 == 0:
+            ahead = eights[positions].view(np.uint8).reshape(-1, 8).T.copy()
+            small = np.flatnonzero(product < _LEAST_PRODUCT)
+            nats[small] -= np.log(product[small])
+            product[small] = 1
+        history, following = history[: len(positions)], ahead[step % 8, : len(positions)]
         inputs = table.take(cells.of(history, following), mode="wrap").view(np.int8)
         mixed = mixer.mix(inputs.reshape(PREDICTORS, -1).astype(np.float32), history & 0xFF == SPACE)
-        chances = refiner.refine(mixed)
-        nats[: len(mixed)] -= np.log(chances, out=chances)
+        product[: len(mixed)] *= refiner.refine(mixed)
         history <<= 8
         history |= following
-    return lanes.totals(nats.reshape(-1, 8).sum(axis=1, dtype=np.float64)) / math.log(2)
+    return lanes.totals((nats - np.log(product)).reshape(-1, 8).sum(axis=1)) / math.log(2)
 
 
-def _squash(logits: np.ndarray) -> np.ndarray:
-    odds = np.negative(logits)
-    if odds.max() > _WORST_LOGIT:
-        np.minimum(odds, _WORST_LOGIT, out=odds)
-    np.exp(odds, out=odds)
+def _chance_against(logits: np.ndarray, scale: float = 1) -> np.ndarray:
+    """`scale` times the probability that an event with these log-odds does not happen."""
+    odds = np.exp(np.minimum(logits, _WORST_LOGIT) if logits.max() > _WORST_LOGIT else logits)
     odds += 1
-    return np.divide(1, odds, out=odds)
+    return np.divide(scale, odds, out=odds)
 
 
 class _Mixer:
@@ -141,14 +144,14 @@ class _Mixer:
         chosen = self._weights.take(rows, mode="wrap")
         weights = chosen.view(np.float32)
         mixed = np.einsum("pb,pb->b", weights, inputs)
-        inputs *= (1 - _squash(mixed)) * (MIXER_RATE / LOGIT_STEPS**2)
+        inputs *= _chance_against(mixed, MIXER_RATE / LOGIT_STEPS**2)
         weights += inputs
         self._weights.put(rows, chosen, mode="wrap")
         return mixed
 
 
 class _ConfidenceMap:
-    """For each lane and level of confidence, how much surer or less sure the mixer should have been."""
+    """For each lane and level of confidence, how much less sure the mixer should have been."""
 
     def __init__(self, lanes: int):
         self._corrections = np.zeros(MAP_LEVELS * lanes, np.float32)
@@ -161,6 +164,8 @@ class _ConfidenceMap:
         top_level, high, low = self._limits[:, : len(mixed)]
         levels = (self._firsts[: len(mixed)] + np.minimum(np.abs(mixed), top_level).astype(np.int32)).astype(np.intp)
         side = np.maximum(np.minimum(mixed, high), low)
-        chances = _squash(mixed + side * self._corrections.take(levels, mode="wrap"))
-        np.add.at(self._corrections, levels, MAP_RATE * side * (1 - chances))
+        chances = _chance_against(side * self._corrections.take(levels, mode="wrap") - mixed)
+        side *= MAP_RATE
+        side *= chances - 1
+        np.add.at(self._corrections, levels, side)
         return chances
