@@ -1,23 +1,24 @@
 """A bitwise language model in the manner of the PAQ compressors (Mahoney, 2005), for many texts in lockstep.
 
-Each predictor hashes a context to a slot that counts the half-bytes which followed it, and so gives odds for
+Each predictor counts, under the hash of every context, the bytes which followed it, and so gives odds for
 the next bit. A mixer adds their log-odds, with weights chosen by a gate and improved by gradient descent
 after every byte. An adaptive map then corrects the result by how reliable that level of confidence has been.
 
 All log-odds here are signed towards the bit that actually came. The model is symmetric in that sign, so it
-is still a proper distribution, and one table lookup serves four bits.
+is still a proper distribution, and one table lookup serves eight bits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.support.arrays import GOLDEN, from_blobs, mix, to_blobs
+from forecourt.llm.support.arrays import from_blobs, mix, offsets_of, ranges, runs, to_blobs
 from forecourt.llm.support.lanes import Lanes
 from forecourt.llm.support.words import NON_BLANKS, SPACE, eight_bytes_at, normalized
 
@@ -32,7 +33,6 @@ STRETCH_BYTES = 2048
 _HISTORY = 8
 _WORST_LOGIT, _LEAST_PRODUCT = 60, 1e-90
 _EACH_BYTE = 0x0101010101010101
-_ORDER_MASKS = np.array([[256**order - 1] for order in ORDERS], np.uint64)
 _SLICE_BYTES = 8 << 10
 
 
@@ -51,77 +51,76 @@ def as_stream(texts: pa.Array | pa.ChunkedArray) -> Stream:
     return Stream(data, offsets[:-1] + _HISTORY, offsets[1:])
 
 
-class Cells:
-    """Where a table with 16 cells for each of the predictors' `2 ** slot_bits` slots keeps each half-byte."""
-
-    def __init__(self, slot_bits: int):
-        self.size = PREDICTORS * 16 << slot_bits
-        self._shift = 64 - slot_bits
-        self._firsts = np.arange(PREDICTORS)[:, None] << slot_bits + 4
-        high, low = np.divmod(np.arange(256), 16)
-        self._second_half = (mix(high) >> self._shift).view(np.int64) << 4 | low
-
-    def of(self, history: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """The cells, by predictor, byte and half. `history` holds the last eight bytes, the newest lowest."""
-        contexts = np.empty((PREDICTORS, len(history)), np.uint64)
-        np.bitwise_and(history, _ORDER_MASKS, out=contexts[:-1])
-        # The lowest bit set here lies in the newest byte that is a space.
-        flipped = history ^ SPACE * _EACH_BYTE
-        spaces = (flipped - _EACH_BYTE) & ~flipped & 0x80 * _EACH_BYTE
-        np.bitwise_and(history, spaces ^ (spaces - 1), out=contexts[-1])
-        contexts *= GOLDEN
-        contexts >>= self._shift
-        slots = contexts.view(np.int64) << 4 | self._firsts
-        cells = np.empty((*slots.shape, 2), np.int64)
-        np.bitwise_or(slots, following >> 4, out=cells[..., 0])
-        np.bitwise_xor(slots, self._second_half.take(following), out=cells[..., 1])
-        return cells
-
-
-def add_counts(counts: np.ndarray, cells: Cells, stream: Stream) -> None:
-    """Count every half-byte of the stream under each of its contexts."""
-    predicted = np.ones(len(stream.data), bool)
-    predicted[stream.starts[:, None] - np.arange(1, _HISTORY + 1)] = False
-    histories = eight_bytes_at(stream.data, ">u8")
-    for first in range(0, len(predicted), _SLICE_BYTES):
-        positions = first + np.flatnonzero(predicted[first : first + _SLICE_BYTES])
-        found = cells.of(histories[positions - _HISTORY].astype(np.uint64), stream.data.take(positions))
-        np.add.at(counts, found.ravel(), counts.dtype.type(1))
-
-
-def to_logits(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds of its half-byte's four bits, as signed bytes in steps of 1 / `LOGIT_STEPS`."""
-    logits = np.empty((len(counts), 4), np.int8)
-    for bit in range(4):
-        width = 8 >> bit
-        sides = np.log(counts.reshape(-1, 2, width).sum(axis=2) + PRIOR_COUNT)
-        logits[:, bit] = np.repeat(np.rint(LOGIT_STEPS * (sides - sides[:, ::-1])).clip(-127, 127), width)
-    return logits
-
-
-def code_lengths(logits: np.ndarray, cells: Cells, stream: Stream) -> np.ndarray:
-    """The bits that each text needs. Mixer and map start afresh every `STRETCH_BYTES`; the contexts run on."""
-    lanes, eights = Lanes(stream.starts, stream.ends, STRETCH_BYTES), eight_bytes_at(np.pad(stream.data, (0, 8)))
+def context_keys(stream: Stream) -> Iterator[np.ndarray]:
+    """For each predictor, a key for every byte of the texts: a 56-bit hash of its context, and then the byte."""
+    positions = ranges(stream.starts, stream.ends - stream.starts)
+    history, following = eight_bytes_at(stream.data)[positions - _HISTORY].byteswap(True), stream.data[positions]
+    del positions
+    for order in (*ORDERS, None):
+        keys = np.empty_like(history)
+        for first in range(0, len(keys), _SLICE_BYTES):
+            part = slice(first, first + _SLICE_BYTES)
+            keys[part] = mix(_contexts(history[part], order)) << 8 | following[part]
+        yield keys
+
+
+def to_logits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each key, the log-odds of its byte's bits: eight signed bytes in steps of 1 / `LOGIT_STEPS`, as one number.
+
+    The keys are sorted and distinct, and include all counted keys of their contexts.
+    """
+    logits, before = np.empty((len(keys), 8), np.int8), offsets_of(counts)
+
+    def count_alike(ignored_bits: int) -> np.ndarray:
+        offsets = runs(keys >> ignored_bits)
+        return np.repeat(np.diff(before[offsets]), np.diff(offsets))
+
+    either = count_alike(8)
+    for bit in range(8):
+        same = count_alike(7 - bit)
+        odds = (same + PRIOR_COUNT) / (either - same + PRIOR_COUNT)
+        logits[:, bit] = np.rint(LOGIT_STEPS * np.log(odds)).clip(-127, 127)
+        either = same
+    return logits.view(np.int64).ravel()
+
+
+def code_lengths(predictions: Iterable[tuple[np.ndarray, np.ndarray]], stream: Stream) -> np.ndarray:
+    """The bits that each text needs. Mixer and map start afresh every `STRETCH_BYTES`; the contexts run on.
+
+    Each predictor gives a table from `to_logits`, and the place in it of each of its `context_keys`.
+    """
+    offsets = offsets_of(stream.ends - stream.starts)
+    begins_word = stream.data[ranges(stream.starts - 1, np.diff(offsets))] == SPACE
+    table, places = np.empty(0, np.int64), np.empty((offsets[-1], PREDICTORS), np.uint32)
+    for predictor, (logits, own_places) in enumerate(predictions):
+        places[:, predictor] = own_places + len(table)
+        table = np.concatenate([table, logits])
+
+    lanes = Lanes(offsets[:-1], offsets[1:], STRETCH_BYTES)
     mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
-    table, nats, product = logits.view(np.uint32).ravel(), np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
+    nats, product = np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
     for step, positions in enumerate(lanes.steps()):
-        if step == 0:
-            history = eights[positions - _HISTORY].byteswap()
-        # Every eighth step reads eight bytes ahead, and takes logarithms if the products could underflow by the next.
+        # Every eighth step takes logarithms if the products could underflow by the next.
         if step % 8 == 0:
-            ahead = eights[positions].view(np.uint8).reshape(-1, 8).T.copy()
             small = np.flatnonzero(product < _LEAST_PRODUCT)
             nats[small] -= np.log(product[small])
             product[small] = 1
-        history, following = history[: len(positions)], ahead[step % 8, : len(positions)]
-        inputs = table.take(cells.of(history, following), mode="wrap").view(np.int8)
-        mixed = mixer.mix(inputs.reshape(PREDICTORS, -1).astype(np.float32), history & 0xFF == SPACE)
+        inputs = table.take(places.take(positions, axis=0).T, mode="wrap").view(np.int8)
+        mixed = mixer.mix(inputs.astype(np.float32), begins_word.take(positions))
         product[: len(mixed)] *= refiner.refine(mixed)
-        history <<= 8
-        history |= following
     return lanes.totals((nats - np.log(product)).reshape(-1, 8).sum(axis=1)) / math.log(2)
 
 
+def _contexts(history: np.ndarray, order: int | None) -> np.ndarray:
+    """The last `order` bytes, or else the current word. `history` holds the last eight bytes, the newest lowest."""
+    if order:
+        return history & 256**order - 1
+    # The lowest bit set here lies in the newest byte that is a space.
+    flipped = history ^ SPACE * _EACH_BYTE
+    spaces = (flipped - _EACH_BYTE) & ~flipped & 0x80 * _EACH_BYTE
+    return history & (spaces ^ (spaces - 1))
+
+
 def _chance_against(logits: np.ndarray, scale: float = 1) -> np.ndarray:
     """`scale` times the probability that an event with these log-odds does not happen."""
     odds = np.exp(np.minimum(logits, _WORST_LOGIT) if logits.max() > _WORST_LOGIT else logits)

@@ -10,32 +10,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.context_mixing import Cells, add_counts, as_stream, code_lengths, to_logits
-from forecourt.llm.support.arrays import from_blobs, offsets_of, sums, to_blobs
-from forecourt.llm.support.blocks import (
-    BLOCK_BYTES,
-    CorpusFold,
-    Entries,
-    Totals,
-    block_count,
-    stage,
-    volume_of,
-    with_block,
-)
-from forecourt.llm.support.words import NON_BLANKS, chunks, words_of
+from forecourt.llm.context_mixing import as_stream, code_lengths, context_keys, to_logits
+from forecourt.llm.support.arrays import offsets_of, sums
+from forecourt.llm.support.blocks import BLOCK_BYTES, Entries, block_count, stage, volume_of, with_block
+from forecourt.llm.support.counts import Lookup, with_counts
+from forecourt.llm.support.words import NON_BLANKS, words_of
 
 _SCORED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, vocabulary_share double,"
     " n_bytes bigint, bits double"
 )
-_STRIPES = "stripe bigint, cells binary"
-_STRIPE_CELLS = 1 << 16
-_MERGED_TEXT_BYTES = 64 << 30
-_BYTES_PER_DISTINCT_WORD = 24
+# The kind of key that words have. Those of the predictors follow.
+_WORDS = 0
+_BYTES_PER_DISTINCT_KEY = 8
 _END_TOKEN = 0
 
 
-def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn from every document for which `held_out` is not true, and score them all.
 
     A text is read as its words (runs of anything but ASCII white space, with A-Z lower-cased) and an end.
@@ -45,6 +36,9 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
     - `base_score`, that of an add-one word model for comparison, with `n_tokens`, `n_known` (those seen in
       training) and `train_tokens`. Its counts cover the whole vocabulary, by 64-bit hashes, and stay distributed.
 
+    Every context, told apart by a 56-bit hash, has counts of its own. They grow with the corpus and stay
+    distributed too: a block of documents receives only the odds of the bytes that it holds.
+
     The model has counted the training documents, so only held-out scores estimate the fit to new text. It
     adapts within each document alone, so no score depends on order or partitioning.
 
@@ -55,28 +49,27 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
     held_out = held_out.eqNullSafe(True).alias("held_out")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
     volume = volume_of(docs)
-    predictors = _train_predictors(docs.where("NOT held_out"), volume.total, slot_bits)
-    logits = docs.sparkSession.sparkContext.broadcast(predictors)
 
-    def score(block: pa.Table, tokens: Entries, counts: Totals) -> pa.Table:
-        stream, offsets = as_stream(block["text"]), tokens.context
+    def score(block: pa.Table, look_up: Lookup) -> pa.Table:
+        stream, (tokens, trains, offsets) = as_stream(block["text"]), _tokens(block)
+        counts = np.take(*look_up(_WORDS, tokens))
+        predictions = (look_up(kind, keys) for kind, keys in enumerate(context_keys(stream), _WORDS + 1))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
                 "n_tokens": np.diff(offsets),
-                "n_known": sums(counts.values > 0, offsets),
-                "log_counts": sums(np.log10(counts.values + 1), offsets, np.float64),
+                "n_known": sums(counts > 0, offsets),
+                "log_counts": sums(np.log10(counts + 1), offsets, np.float64),
                 # The occurrences of a word in training add up to one.
-                "vocabulary_share": sums(tokens.values / np.maximum(counts.values, 1), offsets, np.float64),
+                "vocabulary_share": sums(trains / np.maximum(counts, 1), offsets, np.float64),
                 "n_bytes": stream.ends - stream.starts,
-                "bits": code_lengths(logits.value, Cells(slot_bits), stream),
+                "bits": code_lengths(predictions, stream),
             }
         )
 
-    word_counts = CorpusFold(np.add, np.uint32, volume.total // _BYTES_PER_DISTINCT_WORD, exact=True)
     blocks = with_block(docs, block_count(docs, volume.total, block_bytes), volume)
-    scored = stage(word_counts.apply(blocks, _tokens, score, _SCORED))
+    scored = stage(with_counts(blocks, _keys, _learned, score, _SCORED, volume.total // _BYTES_PER_DISTINCT_KEY))
     total, distinct = scored.where("NOT held_out").agg(F.sum("n_tokens"), F.sum("vocabulary_share")).fillna(0).first()
     return scored.select(
         "doc_id",
@@ -91,41 +84,16 @@ def score_texts(docs: DataFrame, held_out: Column, *, slot_bits: int = 17, block
     )
 
 
-def _train_predictors(training: DataFrame, size: int, slot_bits: int) -> np.ndarray:
-    """The predictors' log-odds, from counts over every byte. They take `2 ** (slot_bits + 8)` bytes."""
-    if not 10 <= slot_bits <= 22:
-        raise ValueError("slot_bits must lie between 10 and 22")
-    cells = Cells(slot_bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells.size, np.int64)
-        for batch in batches:
-            for texts in chunks(batch["text"]):
-                add_counts(counts, cells, as_stream(texts))
-        yield from (_stripe(*stripe) for stripe in enumerate(counts.reshape(-1, _STRIPE_CELLS)) if stripe[1].any())
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _stripe(key[0].as_py(), _total(batches))
-
-    def conclude(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _stripe(key[0].as_py(), to_logits(_total(batches)).ravel())
-
-    stripes = training.select("text").mapInArrow(count, _STRIPES)
-    if (ways := math.ceil(size / _MERGED_TEXT_BYTES)) > 1:
-        stripes = stripes.withColumn("way", F.spark_partition_id() % ways)
-        stripes = stripes.groupBy("stripe", "way").applyInArrow(add_up, _STRIPES)
-    learned = stage(stripes.groupBy("stripe").applyInArrow(conclude, _STRIPES)).toArrow()
-    logits = np.zeros((cells.size // _STRIPE_CELLS, _STRIPE_CELLS, 4), np.int8)
-    logits[learned["stripe"].to_numpy()] = from_blobs(learned["cells"], np.int8)[0].reshape(-1, _STRIPE_CELLS, 4)
-    return logits.reshape(-1, 4)
-
-
-def _stripe(number: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"stripe": [number], "cells": to_blobs(cells, np.array([0, len(cells)]))})
+def _keys(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the words and then those of each predictor, with whether they are for training."""
+    yield _tokens(block)[:2]
+    stream = as_stream(block["text"])
+    trains = np.repeat(~np.asarray(block["held_out"]), stream.ends - stream.starts)
+    yield from ((keys, trains) for keys in context_keys(stream))
 
 
-def _total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    return sum(from_blobs(batch["cells"], np.int64)[0].reshape(-1, _STRIPE_CELLS).sum(axis=0) for batch in batches)
+def _learned(kind: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts if kind == _WORDS else to_logits(keys, counts)
 
 
 def _tokens(block: pa.Table) -> Entries:

@@ -41,7 +41,7 @@ def test_operators_keep_every_copy_of_a_hot_row(spark):
     docs, small = documents(spark, rows), {"block_bytes": 4000}
 
     assert_same_rows(rows_of(remove_repeats(docs, **small)), brute_force.without_repeats(rows))
-    scored = score_texts(docs, docs["doc_id"] == 9, slot_bits=10, **small)
+    scored = score_texts(docs, docs["doc_id"] == 9, **small)
     base = rows_of(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
     assert_same_rows(base, brute_force.word_model(rows, lambda doc_id: doc_id == 9))
     components = rows_of(jaccard_components(docs, **small), "doc_id", "component_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,13 @@ from tests.llm.corpus import documents, prose
 TRAINING = prose(random.Random(8), 60)
 
 
-@pytest.fixture(scope="module")
-def trained() -> tuple[np.ndarray, model.Cells]:
-    cells = model.Cells(18)
-    counts = np.zeros(cells.size, np.int32)
-    model.add_counts(counts, cells, model.as_stream(pa.array([TRAINING])))
-    slots = counts.reshape(-1, 16)
-    logits = np.zeros((len(slots), 16, 4), np.int8)
-    logits[slots.any(axis=1)] = model.to_logits(slots[slots.any(axis=1)].ravel()).reshape(-1, 16, 4)
-    return logits.reshape(-1, 4), cells
+def lockstep_bits(stream: model.Stream) -> np.ndarray:
+    predictions = []
+    for learned, asked in zip(model.context_keys(model.as_stream(pa.array([TRAINING]))), model.context_keys(stream)):
+        keys, places = np.unique(np.concatenate([learned, asked]), return_inverse=True)
+        counts = np.bincount(places[: len(learned)], minlength=len(keys))
+        predictions.append((model.to_logits(keys, counts), places[len(learned) :]))
+    return model.code_lengths(predictions, stream)
 
 
 def events(text: str):
@@ -41,9 +40,9 @@ def events(text: str):
         yield history.endswith(b" "), predicted
 
 
-def plain_bits(text: str) -> float:
+def plain_bits(text: str, training: Sequence[str] = (TRAINING,)) -> float:
     counts = defaultdict(lambda: [model.PRIOR_COUNT] * 2)
-    for bit, contexts in (event for _, byte in events(TRAINING) for event in byte):
+    for bit, contexts in (event for one in training for _, byte in events(one) for event in byte):
         for context in contexts:
             counts[context][bit] += 1
     weights, corrections, total = defaultdict(lambda: np.array(model.FIRST_WEIGHTS)), np.zeros(model.MAP_LEVELS), 0.0
@@ -61,19 +60,19 @@ def plain_bits(text: str) -> float:
     return total
 
 
-def test_lockstep_mixing_equals_going_bit_by_bit(trained):
+def test_lockstep_mixing_equals_going_bit_by_bit():
     chance = random.Random(9)
     texts = ["", " A\tb ", prose(chance, 100), prose(chance, 30, "bb"), TRAINING]
-    found = model.code_lengths(*trained, model.as_stream(pa.array(texts)))
+    found = lockstep_bits(model.as_stream(pa.array(texts)))
     assert found.tolist() == pytest.approx(list(map(plain_bits, texts)), rel=0.01)
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(trained):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     prefix = b" " * 8 + b"tari moken sulv"
     data = np.frombuffer(b"".join(prefix + bytes([byte]) for byte in range(256)), np.uint8)
     starts = np.arange(256) * (len(prefix) + 1) + 8
     ends = starts + len(prefix) - 8
-    before, after = (model.code_lengths(*trained, model.Stream(data, starts, ends + more)) for more in (0, 1))
+    before, after = (lockstep_bits(model.Stream(data, starts, ends + more)) for more in (0, 1))
     assert (2 ** (before - after)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -83,7 +82,7 @@ def test_scores_of_a_corpus_with_odd_rows(spark):
     odd = [(-1, fluent), (-2, fluent[::-1]), (-3, prose(chance, 300, "bb")), (-4, None), (-5, ""), (-6, fluent.upper())]
     odd += [(-7, prose(chance, 20_000)), (None, "ta RI"), (900, None), (901, "É é"), (901, "É é"), (902, "y" * 9000)]
     docs = [*enumerate(prose(chance, 200) for _ in range(200)), *odd]
-    scored = score_texts(documents(spark, docs), F.col("doc_id") < 0, slot_bits=14, block_bytes=100_000)
+    scored = score_texts(documents(spark, docs), F.col("doc_id") < 0, block_bytes=100_000)
 
     base = rows_of(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
     assert_same_rows(base, brute_force.word_model(docs, lambda doc_id: (doc_id or 0) < 0))
@@ -92,7 +91,17 @@ def test_scores_of_a_corpus_with_odd_rows(spark):
     assert scores[-1] == pytest.approx(scores[-6]) and scores[-4] == scores[-5] < 0
 
 
+def test_contexts_keep_their_own_counts_across_blocks(spark):
+    chance = random.Random(11)
+    # Random letters, made up for the test, so that nearly every longer context is new.
+    texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz  ", k=500)) for _ in range(41)]
+    scored = score_texts(documents(spark, enumerate(texts)), F.col("doc_id") == 0, block_bytes=4000)
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    expected = [-math.log10(2) * plain_bits(text, texts[1:]) for text in texts[:2]]
+    assert [scores[0], scores[1]] == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
-    scored = score_texts(documents(spark, [(1, "a b")]), F.lit(True), slot_bits=10)
+    scored = score_texts(documents(spark, [(1, "a b")]), F.lit(True))
     assert rows_of(scored, "n_bytes", "bits_per_byte", "base_score") == [(5, pytest.approx(8), 0)]
-    assert score_texts(documents(spark, []), F.lit(False), slot_bits=10).count() == 0
+    assert score_texts(documents(spark, []), F.lit(False)).count() == 0
