@@ -28,7 +28,6 @@ FIRST_WEIGHTS = (0.05, 0.25, 0.2, 0.55)
 PREDICTORS = len(FIRST_WEIGHTS)
 MIXER_RATE, MAP_RATE, MAP_LEVELS = 0.01, 0.02, 8
 PRIOR_COUNT, LOGIT_STEPS = 0.2, 16
-STRETCH_BYTES = 2048
 
 _HISTORY = 8
 _WORST_LOGIT, _LEAST_PRODUCT = 60, 1e-90
@@ -85,7 +84,7 @@ def to_logits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(predictions: Iterable[tuple[np.ndarray, np.ndarray]], stream: Stream) -> np.ndarray:
-    """The bits that each text needs. Mixer and map start afresh every `STRETCH_BYTES`; the contexts run on.
+    """The bits that each text needs. Mixer and map start afresh for each text, and adapt until its end.
 
     Each predictor gives a table from `to_logits`, and the place in it of each of its `context_keys`.
     """
@@ -96,7 +95,7 @@ def code_lengths(predictions: Iterable[tuple[np.ndarray, np.ndarray]], stream: S
         places[:, predictor] = own_places + len(table)
         table = np.concatenate([table, logits])
 
-    lanes = Lanes(offsets[:-1], offsets[1:], STRETCH_BYTES)
+    lanes = Lanes(offsets[:-1], offsets[1:], np.diff(offsets).max(initial=1))
     mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
     nats, product = np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
     for step, positions in enumerate(lanes.steps()):

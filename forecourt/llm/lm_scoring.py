@@ -24,6 +24,7 @@ _SCORED = (
 _WORDS = 0
 _BYTES_PER_DISTINCT_KEY = 8
 _END_TOKEN = 0
+_SHORT_BYTES, _LENGTH_GROWTH, _ROW_BYTES = 2048, 4, 32
 
 
 def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -69,6 +70,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_B
         )
 
     blocks = with_block(docs, block_count(docs, volume.total, block_bytes), volume)
+    blocks = blocks.withColumn("block", _block_by_length(docs))
     scored = stage(with_counts(blocks, _keys, _learned, score, _SCORED, volume.total // _BYTES_PER_DISTINCT_KEY))
     total, distinct = scored.where("NOT held_out").agg(F.sum("n_tokens"), F.sum("vocabulary_share")).fillna(0).first()
     return scored.select(
@@ -84,6 +86,18 @@ def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_B
     )
 
 
+def _block_by_length(docs: DataFrame) -> Column:
+    """A new `block` that holds texts of like length, since a block takes one step per byte of its longest text.
+
+    The blocks are split into classes of length, and the parts of a class are joined as far as they fit in a block.
+    """
+    length = F.zeroifnull(F.octet_length("text"))
+    length_class = F.ceil(F.log(float(_LENGTH_GROWTH), F.greatest(length / _SHORT_BYTES, F.lit(1))))
+    sizes = dict(docs.groupBy(length_class).agg(F.sum(length + _ROW_BYTES)).collect())
+    joined = [max(sum(sizes.values()) // sizes.get(number, 1), 1) for number in range(max(sizes, default=0) + 1)]
+    return F.floor(F.col("block") / F.lit(joined)[length_class]) * len(joined) + length_class
+
+
 def _keys(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The keys of the words and then those of each predictor, with whether they are for training."""
     yield _tokens(block)[:2]

@@ -67,6 +67,13 @@ def test_lockstep_mixing_equals_going_bit_by_bit():
     assert found.tolist() == pytest.approx(list(map(plain_bits, texts)), rel=0.01)
 
 
+def test_a_long_text_keeps_what_it_has_adapted():
+    chance = random.Random(12)
+    texts = [prose(chance, 900, "bb"), prose(chance, 5)]
+    found = lockstep_bits(model.as_stream(pa.array(texts)))
+    assert found.tolist() == pytest.approx(list(map(plain_bits, texts)), rel=1e-4)
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     prefix = b" " * 8 + b"tari moken sulv"
     data = np.frombuffer(b"".join(prefix + bytes([byte]) for byte in range(256)), np.uint8)
