@@ -27,11 +27,11 @@ _BUCKET_GROWTH, _FLOOR = 1.02, 1e-4
 
 
 class Rule(NamedTuple):
-    """A measure, as SQL over the counts. Its spread is taken as at least `least_spread`, since it is often 0."""
+    """A measure, as SQL over the counts. `fallback_spread` applies only where its quartiles are equal."""
 
     name: str
     measure: str
-    least_spread: float
+    fallback_spread: float
     two_sided: bool = False
 
 
@@ -41,6 +41,8 @@ RULES = (
     Rule("duplicate_lines", "n_dup_lines / n_lines", 0.1),
     Rule("repeated_words", "n_repeat_words / n_words", 0.08),
 )
+# Sketched beside the rules, to tell which documents are short for their source.
+_LENGTH = Rule("_length", "n_words", 0)
 
 
 def judge_quality(
@@ -57,6 +59,8 @@ def judge_quality(
     A document fails the base if it has under `min_words` words, or over `max_repeat_percent` of them in
     repeated passages. All others set the `adaptive_thresholds` of their `lang` and `source`, and are kept
     if they lie within them. A value equal to a threshold passes, so a source of identical documents is kept.
+    A mean over few words scatters more, so for a document shorter than its source's upper quartile, a sketched
+    spread is widened by the square root of the ratio of those lengths.
 
     Null and empty texts have no words and fail the base. A long text is counted whole. A null language or
     source is a group like any other. Every row counts and is judged, whatever its id. An empty table gives no
@@ -69,11 +73,15 @@ def judge_quality(
     keyed = docs.select(row_key().alias("row_key"), stratum.alias("stratum"), "text")
     measured = materialize(keyed.select("row_key", "stratum", F.inline(F.array(measure_texts(F.col("text"))))))
     measured = measured.withColumn("base_failed", base_failed)
-    thresholds = materialize(adaptive_thresholds(measured.where("NOT base_failed"), rules, reach, prior_docs))
+    sketched = [*rules, _LENGTH]
+    thresholds = materialize(adaptive_thresholds(measured.where("NOT base_failed"), sketched, reach, prior_docs))
+    shortness = F.greatest(F.try_divide(F.col("quartiles")[_LENGTH.name]["q3"], "n_words"), F.lit(1))
 
     def failure(rule: Rule) -> Column:
-        value, limits = F.expr(rule.measure), F.col("limits")[rule.name]
-        return F.when((value > limits["high"]) | (F.lit(rule.two_sided) & (value < limits["low"])), rule.name)
+        value, limits, quartiles = F.expr(rule.measure), F.col("limits")[rule.name], F.col("quartiles")[rule.name]
+        leeway = reach * (quartiles["q3"] - quartiles["q1"]) * (F.sqrt(shortness) - 1)
+        too_low = F.lit(rule.two_sided) & (value < limits["low"] - leeway)
+        return F.when((value > limits["high"] + leeway) | too_low, rule.name)
 
     failed = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(F.array(*map(failure, rules))))
     return (
@@ -115,7 +123,7 @@ def measure_texts(text: Column) -> Column:
 
 
 def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float, prior_docs: int) -> DataFrame:
-    """For each `stratum`, a struct of language and source, the map `limits` from rule to (low, high).
+    """For each `stratum`, a struct of language and source, maps from rule to `limits` and to `quartiles`.
 
     The limits lie `reach` interquartile ranges beyond the quartiles, so a clean source loses nothing, as it
     would to a percentile cutoff. Each source's sketch is topped up with `prior_docs` documents at the
@@ -137,11 +145,15 @@ def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float
     priors = priors.select(*strata.columns, F.explode(F.array("q1", "q3")), F.lit(prior_docs // 2))
 
     q1, q3 = (F.pow(F.lit(_BUCKET_GROWTH), F.col(bucket) - 0.5) for bucket in ("q1", "q3"))
-    least_spreads = F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, float(rule.least_spread))])
-    margin = reach * F.greatest(q3 - q1, least_spreads[F.col("rule")])
+    fallbacks = F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, float(rule.fallback_spread))])
+    margin = reach * F.when(q3 > q1, q3 - q1).otherwise(fallbacks[F.col("rule")])
     limits = F.struct("rule", F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high")))
+    middle = F.struct("rule", F.struct(q1.alias("q1"), q3.alias("q3")))
     quartiles = _quartiles(sketches.union(priors), "stratum", "rule")
-    return quartiles.groupBy("stratum").agg(F.map_from_entries(F.collect_list(limits)).alias("limits"))
+    return quartiles.groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(limits)).alias("limits"),
+        F.map_from_entries(F.collect_list(middle)).alias("quartiles"),
+    )
 
 
 def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:

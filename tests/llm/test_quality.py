@@ -51,6 +51,21 @@ def test_the_same_text_is_usual_in_one_source_and_rejected_in_others(spark, no_b
     assert runs_no_python(judged) and runs_no_python(docs.repartition(2).select(measure_texts(F.col("text"))))
 
 
+def test_a_source_with_a_narrow_spread_gets_narrow_limits(spark):
+    chance = random.Random(17)
+
+    def with_symbols(words: int, symbols: int) -> str:
+        return prose(chance, words).replace(" ", "# ", symbols)
+
+    rows = [(at, with_symbols(400, 3 + at % 3), "aa", "even") for at in range(90)]
+    rows += [(at, with_symbols(400, 0), "bb", "bare") for at in range(100, 190)]
+    # One symbol in twenty words is too many only in a long text, and where the source has a spread to go by.
+    rows += [(-1, with_symbols(400, 20), "aa", "even"), (-2, with_symbols(20, 1), "aa", "even")]
+    rows += [(-3, with_symbols(400, 20), "bb", "bare")]
+    rejected = judge_quality(documents(spark, rows, DOCUMENTS)).where("NOT kept")
+    assert rows_of(rejected, "doc_id", "failed_rules") == [(-1, ["symbols"])]
+
+
 def test_sketched_quartiles_are_within_one_per_cent(spark):
     values = np.random.default_rng(16).lognormal(0, 2, 4000)
     measured = table(spark, zip(values.tolist()), "x double").withColumn("stratum", F.struct(F.lit("aa").alias("lang")))
