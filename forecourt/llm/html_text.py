@@ -27,7 +27,9 @@ _ROMAN_DIGITS = (
     ["", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"],
     ["", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"],
 )
-_COLUMN_GAP, _WIDEST_PADDING, _WIDEST_SPAN = 2, 60, 100
+_COLUMN_GAP, _WIDEST_PADDING = 2, 60
+# The HTML standard reads any larger colspan as this one.
+_WIDEST_SPAN = 1000
 
 
 def render_pages(pages: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
     get bullets, numbers or letters, nested content is indented, and table cells line up in columns, to the left,
     the right or the centre. White space collapses, except in preformatted text. Scripts, styles, comments and
     whatever attributes or style sheets hide are left out. Menus, footers and the text in form fields are visible,
-    and so they stay.
+    and so they stay. A cell may span any number of rows and, as in HTML, up to 1,000 columns.
 
     A null page gives null for both, an empty page an empty text, and a page without a title a null title.
     Broken markup is repaired, and a long page is rendered whole. Rows are independent, so repeated rows pass
@@ -220,7 +222,8 @@ def _table_lines(table: Element, table_context: _Context) -> list[str]:
 
 
 def _cell(element: Element, row: Element, context: _Context) -> _Cell:
-    columns, rows = (min(max(_number(element, name, 1), 1), _WIDEST_SPAN) for name in ("colspan", "rowspan"))
+    columns, rows = (max(_number(element, name, 1), 1) for name in ("colspan", "rowspan"))
+    columns = min(columns, _WIDEST_SPAN)
     stated = (context.page.style_of(one).get("text-align") or one.attributes.get("align") for one in (element, row))
     return _Cell(_lines_of(element, context), columns, rows, next(filter(None, stated), "left").lower())
 

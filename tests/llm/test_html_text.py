@@ -99,3 +99,15 @@ def test_odd_rows_and_empty_tables(spark):
     found = rows_of(render_pages(documents(spark, rows, schema)), "page_id", "title", "text")
     assert found == [(1, "A & B", "x"), (2, None, ""), (2, None, ""), (None, None, None)]
     assert render_pages(documents(spark, [], schema)).count() == 0
+
+
+def test_cells_stay_in_their_column_beside_a_very_tall_cell():
+    _, text = render_page("<table><tr><td rowspan=1500>a<td>b" + "<tr><td>c" * 1499 + "<tr><td>d<td>e</table>")
+    assert text.split("\n") == ["a  b", *["   c"] * 1499, "d  e"]
+
+
+@pytest.mark.parametrize(("stated", "spanned"), [(150, 150), (1000, 1000), (5000, 1000)])
+def test_a_cell_spans_as_many_columns_as_html_allows(stated, spanned):
+    _, text = render_page(f"<table><tr><td colspan={stated}>a<td>b<tr>{'<td>c' * spanned}<td>d</table>")
+    above, below = text.split("\n")
+    assert above.index("b") == below.index("d")
