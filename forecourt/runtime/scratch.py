@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -25,13 +25,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them from a table in the shared folder.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows now and return them from a table in the shared folder, written with any Parquet `options`.
 
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
     path = scratch_dir(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
 
 
