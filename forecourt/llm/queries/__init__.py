@@ -17,8 +17,10 @@ from forecourt.llm.lm_scoring import score_texts
 from forecourt.llm.packing import pack_sequences
 from forecourt.llm.pii import pseudonymize
 from forecourt.llm.quality import judge_quality
+from forecourt.llm.quality_classifier import score_quality, train_quality_model
 from forecourt.llm.suffix_dedup import remove_repeats
 from forecourt.llm.support.columns import in_fold
+from forecourt.llm.token_alignment import align_tokenizers
 from forecourt.runtime.evaluation import use_all_cores
 from forecourt.sources.tables import table_path
 
@@ -26,10 +28,12 @@ from forecourt.sources.tables import table_path
 PSEUDONYM_KEY_SETTING = "spark.forecourt.pseudonyms.secret"
 _TRIAL_KEY = "a public key, for trials only"
 _TOKENIZER_FILE, _END_ID = "word_bpe_49k.json", 2
+_ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+_GOOD_SCORE = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables `documents`, `benchmark` and `pages`."""
+    """One of the tables `documents`, `benchmark`, `labels` and `pages`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -140,3 +144,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(use_all_cores(read_corpus_table(spark, data_dir))).select(
         "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labels of three documents in four."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = train_quality_model(docs, labels.where(~in_fold(4, 2)), metadata=["n_chars"])
+    predicted = (F.col("score") >= _GOOD_SCORE).cast("int").alias("predicted")
+    scored = score_quality(use_all_cores(docs), model)
+    return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", predicted)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, with a digest of its groups."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in _ALIGNED_FILES]
+    aligned = align_tokenizers(use_all_cores(read_corpus_table(spark, data_dir)), *files).documents
+    return aligned.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")

@@ -8,7 +8,7 @@ several blocks hold. However hot a key is, it costs its bucket one entry per blo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -95,14 +95,14 @@ def with_block(docs: DataFrame, blocks: int, volume: Volume) -> DataFrame:
     )
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """`materialize` the rows, under settings that spare the executors' disks and memory."""
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
         for name, value in _STAGE_SETTINGS.items():
             settings.set(name, value)
-        return materialize(rows)
+        return materialize(rows, options)
     finally:
         for name, value in before.items():
             settings.set(name, value)

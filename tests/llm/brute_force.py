@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -111,3 +112,41 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 def passes_luhn(digits: str) -> bool:
     doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(digits[::-1]))
     return sum(map(int, doubled)) % 10 == 0
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(row: tuple) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(digests: list[str], fan_out: int = 8) -> tuple[str, list[list[tuple[int, str]]]]:
+    """The root, and for each digest its (slot, siblings) from level to level."""
+    places, proofs = list(range(len(digests))), [[] for _ in digests]
+    while len(digests) > 1:
+        runs = [digests[first : first + fan_out] for first in range(0, len(digests), fan_out)]
+        for proof, place in zip(proofs, places):
+            run, slot = runs[place // fan_out], place % fan_out
+            proof.append((slot, "".join(run[:slot] + run[slot + 1 :])))
+        digests, places = [sha256(*run) for run in runs], [place // fan_out for place in places]
+    return digests[0], proofs
+
+
+def manifest_proofs(rows: list[tuple], present: list[tuple], fan_out: int = 8) -> list[tuple]:
+    """For rows (doc_id, source, lang, n_chars, text), and what has become of each: the verifier's columns."""
+    shards = {}
+    for row, now in zip(rows, present):
+        shards.setdefault(row[2], []).append((row[0] is not None, row[0] or 0, leaf_of(row), row[0], leaf_of(now)))
+    ordered = [sorted(shards[lang]) for lang in sorted(shards, key=lambda lang: (lang is not None, (lang or "").encode()))]
+    trees = [merkle_tree([leaf[2] for leaf in leaves], fan_out) for leaves in ordered]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    results = []
+    for leaves, (subroot, proofs), upper in zip(ordered, trees, upper_proofs):
+        for (_, _, leaf, doc_id, folded), lower in zip(leaves, proofs):
+            for slot, siblings in lower + upper:
+                folded = sha256(siblings[: 64 * slot], folded, siblings[64 * slot :])
+            proof = [{"slot": slot, "siblings": siblings} for slot, siblings in lower + upper]
+            results.append((doc_id, leaf, subroot, root, proof, folded, folded == root))
+    return results
