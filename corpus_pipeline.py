@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables. Its result is written as
-Parquet and read again as the next stage's documents. All but the last keep the documents' columns.
+Parquet and read again as the next stage's documents. All but the last keep the documents' columns, extra ones too,
+whatever they are called; the last ignores them. Every stage reads a text whole however long it is, and gives no rows
+for an empty table.
 """
 
 from __future__ import annotations
@@ -25,22 +27,36 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Learn the languages from the documents' own labels, and drop the texts that fit none of them clearly.
 
     Null and empty texts go, and so does everything if no row is labelled. A null label is no reason to go.
+    A long text is judged whole, and repeated rows stay or go together. A tie goes to the first language by name, and
+    leaves it a score of at most a half. Extra columns pass through under any name.
     """
     return keep_identified(docs, train_languages(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of exact and near copies. Rows without words or id stay."""
+    """Keep one row, with the least id, of each group of exact and near copies. Rows without words or id stay.
+
+    Of rows that tie for that id, the one with the least text stays, once. A long text is compared by all its
+    shingles. Extra columns pass through under any name.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item. Null and empty texts stay.
+
+    A long text is searched whole. Rows are judged by their own text, whatever their id, so repeated rows stay or go
+    together. Extra columns pass through under any name.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every text, and keep `n_chars` in step. No row goes, and nulls stay null."""
+    """Replace personal data in every text, and keep `n_chars` in step. No row goes, and nulls stay null.
+
+    A long text is searched whole, and an empty one stays empty. Equal values get equal pseudonyms, so repeated rows
+    stay equal. Of overlapping candidates the leftmost counts. Extra columns pass through under any name.
+    """
     rewritten = pseudonymize(docs.select(F.struct("*").alias("doc"), "text"), pseudonym_key(spark))
     n_chars = F.col("doc.n_chars") + F.zeroifnull(F.length("text") - F.length("doc.text"))
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -48,7 +64,11 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row; a null text is its end marker alone. Returns each piece with its ids and place."""
+    """Tokenize and pack every row; a null text is its end marker alone. Returns each piece with its ids and place.
+
+    An empty text is like a null one, and a long one is cut into several pieces. Repeated rows are each packed, and
+    equal lengths are taken in order of id and text. Columns other than `doc_id` and `text` are ignored.
+    """
     return pieces_of(training_sequences(docs))
 
 

@@ -14,17 +14,19 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.jobs import archive, dashboard, database, feed, history, store
+from forecourt.jobs import archive, dashboard, database, feed, history, recovery, store
 from forecourt.models import anomalies, forecast, price_factors, segments
 from forecourt.queries.catalog import named_queries
 from forecourt.runtime.scratch import scratch_scope
 from forecourt.session import build_session
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.database import Database
+from forecourt.sources.store_views import ensure_tables
 from forecourt.streaming import audit, boards, cleaner, enrichment, gatherer, ingester, series
 from forecourt.streaming.dashboard import start_dashboard
-from forecourt.streaming.live_system import start_live_system
+from forecourt.streaming.live_system import start_live_system, start_publishers
 from forecourt.streaming.runner import Intake, Source, wait_for
+from forecourt.streaming.sinks import FolderSink, Sink
 
 
 @scratch_scope()
@@ -37,6 +39,17 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str |
     return publish(spark, output_dir, {name: result}) if output_dir else result.show(truncate=40)
 
 
+def run_sql(
+    spark: SparkSession, store_dir: str, sql: str, parameters: Sequence[str] = (), output_dir: str | None = None
+) -> Commit | None:
+    """Query the store's tables `station` and `price` in SQL, and write the result, or else show the first rows.
+
+    Each parameter is `name=text`, and stands for `:name` in the query.
+    """
+    result = store.query_store(spark, store_dir, sql, dict(pair.split("=", 1) for pair in parameters))
+    return publish(spark, output_dir, {"result": result}) if output_dir else result.show(truncate=40)
+
+
 COMMANDS: dict[str, Callable[..., Any]] = {
     "load-exports": history.load_exports,
     "import-exports": history.import_exports,
@@ -50,6 +63,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest": ingester.start_ingester,
     "live-dashboard": start_dashboard,
     "live-system": start_live_system,
+    "publish-topics": start_publishers,
     "work-off-backlog": ingester.start_backlog,
     "feed-to-store": ingester.start_feed_to_store,
     "snapshots-to-store": ingester.start_snapshots_to_store,
@@ -73,6 +87,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-prices": store.merge_prices,
     "compact-store": store.compact_store,
     "roll-over": archive.roll_over,
+    "archive-corrections": archive.archive_corrections,
+    "merge-with-rollover": store.merge_with_rollover,
+    "recover-prices": recovery.recover_prices,
+    "ensure-tables": ensure_tables,
+    "sql": run_sql,
     "check-store": store.check_store,
     "refresh-daily-summary": store.refresh_daily_summary,
     "sketch-stations": store.sketch_stations,
@@ -135,10 +154,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
         pace.add_argument("--once", action="store_true", help="work through what has landed, then stop")
         command.add_argument("--max-records", type=int, default=default.max_records, help="the most to take at a time")
+        command.add_argument("--max-bytes", type=int, default=default.max_bytes, help="the most to admit to a batch")
         command.add_argument("--accept-late", action="store_true", help="take input that lies behind what is committed")
         command.add_argument("--format", choices=["parquet", "json", "text"], default=default.format)
     elif kind == Source:
         command.add_argument("--input-dir", dest=parameter.name, required=True)
+    elif Sink in (kind, *get_args(kind)):
+        command.add_argument("--sink-dir", dest=parameter.name, type=FolderSink, required=default is parameter.empty)
     elif kind is Database:
         command.add_argument("--database-url", required=True, help="a JDBC URL")
         command.add_argument("--database-properties", type=Path, help="a JSON file of settings, such as the password")
@@ -157,7 +179,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _value_of(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     if parameter.annotation is Intake:
         interval = None if options.once else options.interval_seconds
-        return Intake(interval, options.max_records, options.format, options.accept_late)
+        return Intake(interval, options.max_records, options.format, options.accept_late, options.max_bytes)
     if parameter.annotation is Database:
         properties = json.loads(options.database_properties.read_text()) if options.database_properties else {}
         return Database(options.database_url, properties, options.connections)

@@ -13,7 +13,7 @@ from forecourt.operators.ordered import max_before, sum_before
 from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_KEY
-from forecourt.sources.commits import KeyedTable
+from forecourt.sources.layout import KeyedTable
 
 BURST_PRICES = 500
 

@@ -18,7 +18,7 @@ from forecourt.functions.numbers import parse_decimal
 from forecourt.functions.times import feed_time_text, parse_feed_time
 from forecourt.runtime.evaluation import evaluate_once, union_all
 from forecourt.schemas import COMBINED_COLUMNS, COORDINATES, PRICE_COLUMNS, STATION_COLUMNS
-from forecourt.sources.commits import Table
+from forecourt.sources.layout import Table
 
 # The lowest and highest price that a record may carry.
 PRICE_RANGE = (0.0, 1000.0)
@@ -116,6 +116,18 @@ def combined_payload() -> Column:
     return to_object(*combined_fields())
 
 
+def station_payload() -> Column:
+    """A valid station's payload with its coordinates as numbers. Unless they came as text, it stays as it is."""
+    numeric = """to_variant_object(transform_values(
+        try_cast(value AS map<string, variant>),
+        (field, given) -> CASE field
+            WHEN 'latitude' THEN latitude::variant WHEN 'longitude' THEN longitude::variant ELSE given END
+    ))"""
+    members = "from_json(payload, 'map<string, variant>')"
+    rewritten = F.expr(f"to_json(transform_values({members}, (key, value) -> IF(key = 'location', {numeric}, value)))")
+    return F.coalesce(F.when(F.col("payload").rlike(r'itude"\s*:\s*"'), rewritten), "payload")
+
+
 def _read(messages: DataFrame, kind: str) -> DataFrame:
     record, columns = _expressions(kind)
     return evaluate_once(evaluate_once(messages, record=record), **columns)

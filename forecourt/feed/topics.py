@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.runtime.files import escape_glob
-from forecourt.sources.commits import Table
+from forecourt.sources.layout import Table
 
 RAW_PRICE = "raw/price"
 RAW_STATION = "raw/station"
@@ -36,4 +36,4 @@ def by_sink(messages: DataFrame) -> DataFrame:
 def topic_path(output_dir: str, topic: str | None = None) -> str:
     """What another job reads to follow one topic, or all topics, of a job's output folder."""
     sink = f"/sink={topic.replace('/', '_')}" if topic else ""
-    return f"{escape_glob(output_dir)}/[0-9]*/{TOPICS.name}{sink}"
+    return f"{escape_glob(output_dir)}/commit=*/{TOPICS.name}{sink}"

@@ -34,6 +34,15 @@ def steady(mean: Column) -> Column:
     return F.round(F.round(mean, 10), 6)
 
 
+def ordinal(column: str) -> Column:
+    """The place of a finite double among all doubles, counted from zero. Such integers can be combined exactly."""
+    size = f"abs({column})"
+    guess = f"greatest(floor(log2({size}) + 0.5D), -1022)"
+    exponent = f"greatest({guess} - int(pow(2, {guess}) > {size}), -1022)"
+    steps = f"({exponent} + 1022) * {2**52} + bigint({size} / pow(2, {exponent}) * {2**52})"
+    return F.expr(f"bigint(signum({column})) * ({steps})")
+
+
 def number_array(values: Sequence[float], data_type: str = "double") -> Column:
     """A constant array, handed to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")

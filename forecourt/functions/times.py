@@ -6,13 +6,14 @@ session's time zone, which moves those that fall into a daylight-saving gap, so
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
 _FEED_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
@@ -20,7 +21,17 @@ _CLOCK_TIME = r"\A([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 def moment(value: datetime) -> Column:
     """A wall-clock time as a constant."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value}'")
+
+
+def to_micros(value: datetime) -> int:
+    """A wall-clock time as microseconds since 1970-01-01 00:00:00."""
+    return (value - _EPOCH) // _MICROSECOND
+
+
+def from_micros(micros: int) -> datetime:
+    """The wall-clock time so many microseconds after 1970-01-01 00:00:00."""
+    return _EPOCH + micros * _MICROSECOND
 
 
 def parse_feed_time(text: Column) -> Column:

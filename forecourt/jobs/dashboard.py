@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.reshape import spread_in_blocks
 from forecourt.plans import dashboard, maps
+from forecourt.runtime.evaluation import alone_if_tiny
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, Outputs, publish
 from forecourt.sources.store import open_store
 
 
-def dashboard_tables(days: DataFrame, series: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
-    """The dashboard's figures and charts, from its two summaries, of which `days` should be materialized.
+def dashboard_tables(days: DataFrame, stations: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
+    """The dashboard's figures and charts, from materialized `day_figures` and the `station_counts`.
 
     `fuels` narrows the trend chart.
     """
+    days = alone_if_tiny(days)
     panels = dashboard.panels(days, today)
     return {
         **panels,
         "day_figures": days,
-        "key_figures": dashboard.key_figures(days, series, today),
+        "key_figures": dashboard.key_figures(days, stations, today),
         "daily_by_fuel": spread_in_blocks(panels["daily"], "price_day", "fueltype", "avg_price", "price_"),
         "trend_grid": lambda: dashboard.trend_grid(dashboard.select_fuels(days, fuels)),
     }
@@ -34,7 +36,8 @@ def build_dashboard(
     spark: SparkSession, as_of: datetime, store_dir: str, output_dir: str, fuels: Sequence[str] | None = None
 ) -> Commit:
     """Write every dashboard panel for the 30 days before `as_of`, all from one state of the store."""
-    days, today = materialize(dashboard.stored_days(open_store(spark, store_dir), as_of)), as_of.date()
-    series = dashboard.newest_of(days, today)
-    tables = dashboard_tables(materialize(dashboard.day_figures(days)), series, today, fuels)
-    return publish(spark, output_dir, {**tables, "latest_prices": maps.price_markers(series)})
+    store, today = open_store(spark, store_dir), as_of.date()
+    days = materialize(dashboard.stored_days(store, as_of))
+    figures, stations = materialize(dashboard.day_figures(days)), dashboard.station_counts(days, today)
+    markers = maps.price_markers(dashboard.newest_of(days, store.stations(), today))
+    return publish(spark, output_dir, {**dashboard_tables(figures, stations, today, fuels), "latest_prices": markers})

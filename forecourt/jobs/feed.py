@@ -15,7 +15,8 @@ from forecourt.feed.topics import RAW_PRICE, RAW_STATION, on_topic
 from forecourt.operators.skew import ready_to_join
 from forecourt.plans import feed_reports, store_reports
 from forecourt.runtime.scratch import materialize, scratch_scope
-from forecourt.sources.commits import Commit, CommitFolder, Table, publish
+from forecourt.sources.commits import Commit, CommitFolder, publish
+from forecourt.sources.layout import Table
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import read_table
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import profile
-from forecourt.operators.correlation import correlation_matrix
 from forecourt.operators.reshape import spread_in_blocks
+from forecourt.operators.skew import hot_values, share_count
 from forecourt.plans import history_distribution, history_export, history_prices, history_quality, maps
 from forecourt.plans.wide import HISTORY_TABLES, observed_prices, wide_table, with_fuels
-from forecourt.runtime.evaluation import in_parallel, union_all
+from forecourt.runtime.evaluation import estimated_bytes, in_parallel, shared, union_all
 from forecourt.runtime.scratch import materialize, scratch_scope
+from forecourt.sources.buckets import BucketedTable
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.csv_exports import export_table, read_export
 from forecourt.sources.store import open_store
@@ -24,6 +25,9 @@ from forecourt.sources.tables import file_name, read_table
 LOOKUP_TABLES = ("fuels", "companies")
 PREVIEW_ROWS = 5
 
+_BUCKET_KEYS = {"observations": "observation_no", "prices": "observation"}
+_BUCKET_BYTES = 512 << 20
+
 
 @scratch_scope()
 def load_exports(spark: SparkSession, input_dir: str, output_dir: str, lookup_dir: str | None = None) -> Commit:
@@ -41,11 +45,14 @@ def load_exports(spark: SparkSession, input_dir: str, output_dir: str, lookup_di
 
 
 @scratch_scope()
-def import_exports(spark: SparkSession, input_dir: str, output_dir: str, date_format: str | None = None) -> Commit:
+def import_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, date_format: str | None = None, buckets: int | None = None
+) -> Commit:
     """Turn the CSV exports into a folder of tables, which the analyses and named queries take as their input.
 
     Columns are found by their names. `date_format` is a Spark pattern, such as `d/M/yyyy`, for exports
-    that do not write their dates `yyyy-MM-dd`.
+    that do not write their dates `yyyy-MM-dd`. Observations and prices are stored in `buckets` of the observation's
+    number, by default as many as their size asks for, so that no later analysis has to shuffle them for their join.
     """
     readers = [partial(read_export, spark, f"{input_dir}/{name}", name, by_name=True) for name in HISTORY_TABLES]
     typed, unreadable = zip(*in_parallel(spark, *readers))
@@ -53,7 +60,13 @@ def import_exports(spark: SparkSession, input_dir: str, output_dir: str, date_fo
     if date_format:
         iso_date = F.coalesce(F.try_to_date("price_date", date_format).cast("string"), "price_date")
         tables["observations"] = tables["observations"].withColumn("price_date", iso_date)
-    outputs = {file_name(name): rows for name, rows in tables.items()}
+    buckets = buckets or max(share_count(tables["prices"]), estimated_bytes(tables["prices"]) // _BUCKET_BYTES)
+    hot = in_parallel(spark, *[partial(hot_values, tables[name], key, buckets) for name, key in _BUCKET_KEYS.items()])
+    layouts = {
+        name: BucketedTable(file_name(name), key=key, buckets=buckets, hot_keys=hot_keys)
+        for (name, key), hot_keys in zip(_BUCKET_KEYS.items(), hot)
+    }
+    outputs = {layouts.get(name, file_name(name)): rows for name, rows in tables.items()}
     return publish(spark, output_dir, {**outputs, "quarantine": union_all(unreadable)})
 
 
@@ -81,20 +94,20 @@ def analyse_history(
 ) -> Commit:
     """Profile the historical tables, and report mean prices by fuel, component, company, suburb, date and hour."""
     tables = _read_history(spark, input_dir)
-    wide, prices = materialize(wide_table(**tables).drop("company_source")), tables["prices"]
-    reports = materialize(history_prices.analysis_reports(wide, prices, day))
+    prices, stored = tables["prices"], shared(partial(history_quality.store_wide, tables))
+    reports = shared(lambda: materialize(history_prices.analysis_reports(stored().rows, prices, day)))
     outputs = {
-        **_previews(tables, PREVIEW_ROWS),
-        "null_profile": lambda: history_quality.missing_values(tables, wide),
-        "summary_statistics": lambda: history_quality.summary_statistics(prices, wide),
+        **{name: partial(_one_report, reports, name) for name in history_prices.ANALYSIS_REPORTS},
+        "null_profile": lambda: stored().missing_values,
+        "summary_statistics": lambda: history_quality.summary_statistics(prices, stored().rows),
+        "correlation_matrix": lambda: stored().correlation_matrix,
+        "suburb_markers": lambda: maps.suburb_markers(stored().rows),
         "date_range": lambda: history_quality.date_range(tables["observations"]),
         "price_histogram": lambda: history_distribution.price_histogram(prices, [30]),
         "price_density": lambda: history_distribution.price_density(prices, 30),
         "component_shares": lambda: profile.category_shares({"main_component": tables["fuels"]}),
-        "correlation_matrix": lambda: correlation_matrix(wide.select(*history_quality.WIDE_NUMBERS)),
-        "suburb_markers": lambda: maps.suburb_markers(wide),
     }
-    return publish(spark, output_dir, {**outputs, **_split(reports, history_prices.ANALYSIS_REPORTS)})
+    return publish(spark, output_dir, {**outputs, **_previews(tables, PREVIEW_ROWS)})
 
 
 @scratch_scope()
@@ -103,14 +116,15 @@ def analyse_market(spark: SparkSession, input_dir: str, output_dir: str) -> Comm
     tables = _read_history(spark, input_dir)
     used = [*history_prices.MARKET_REPORTS.values(), "price_date", "fuel_code", "price"]
     wide = materialize(wide_table(**tables).select(*used))
-    reports = materialize(history_prices.market_reports(wide))
+    reports = shared(lambda: materialize(history_prices.market_reports(wide)))
     attributes = {"hq_country": tables["companies"], "main_component": tables["fuels"]}
     outputs = {
         "null_profile": profile.null_profile(tables),
         "distinct_values": profile.distinct_values(attributes),
         "price_gaps": lambda: history_prices.price_gaps(wide),
+        **{name: partial(_one_report, reports, name) for name in history_prices.MARKET_REPORTS},
     }
-    return publish(spark, output_dir, {**outputs, **_split(reports, history_prices.MARKET_REPORTS)})
+    return publish(spark, output_dir, outputs)
 
 
 @scratch_scope()
@@ -139,5 +153,5 @@ def _previews(tables: Mapping[str, DataFrame], count: int) -> dict[str, DataFram
     return {f"preview_{name}": profile.preview(rows, count=count) for name, rows in tables.items()}
 
 
-def _split(reports: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: reports.where(F.col("report") == name) for name in names}
+def _one_report(reports: Callable[[], DataFrame], name: str) -> DataFrame:
+    return reports().where(F.col("report") == name)

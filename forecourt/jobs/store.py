@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.enrichment import reject_unknown, with_station
 from forecourt.feed.records import QUARANTINE, accepted, decode_prices, decode_stations, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, on_topic
+from forecourt.functions.times import moment
+from forecourt.jobs.archive import archive_corrections, roll_over
 from forecourt.plans import estimates, store_reports
 from forecourt.plans.price_dynamics import daily_summary
+from forecourt.runtime.evaluation import in_parallel
 from forecourt.runtime.scratch import materialize, scratch_scope
-from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Table, publish
+from forecourt.sources.archive import ARCHIVED_DAYS, ARCHIVED_PRICES, days_of
+from forecourt.sources.commits import Commit, CommitFolder, publish
+from forecourt.sources.layout import KeyedTable, Table, on_days
 from forecourt.sources.store import PRICES, STATIONS, Store, open_store
+from forecourt.sources.store_views import ensure_tables
 from forecourt.sources.tables import read_table
 
 DAILY_SUMMARY = KeyedTable(
@@ -30,8 +40,23 @@ def load_store(spark: SparkSession, input_dir: str, store_dir: str) -> Store:
 
 
 def compact_store(spark: SparkSession, store_dir: str) -> Commit | None:
-    """Fold the store's changes into fresh copies of the dates that they touch. Ingestion may go on meanwhile."""
-    return open_store(spark, store_dir).create().folder.compact(STATIONS, PRICES)
+    """Fold the changes of the store and its archive into the dates that they touch. Ingestion may go on meanwhile."""
+    store = open_store(spark, store_dir).create()
+    if archive := store.archive():
+        archive.folder.compact(ARCHIVED_PRICES, ARCHIVED_DAYS)
+    return store.folder.compact(STATIONS, PRICES)
+
+
+def query_store(
+    spark: SparkSession, store_dir: str, sql: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run SQL over the store's tables `station` and `price`, with values for its `:name` markers.
+
+    A `datetime` is bound as a wall-clock time. The result stays that of the store as it is now.
+    """
+    ensure_tables(spark, store_dir)
+    values = (parameters or {}).items()
+    return spark.sql(sql, {name: moment(value) if isinstance(value, datetime) else value for name, value in values})
 
 
 def check_store(spark: SparkSession, store_dir: str) -> None:
@@ -60,30 +85,51 @@ def merge_stations(spark: SparkSession, input_dir: str, store_dir: str) -> Commi
 def merge_prices(spark: SparkSession, input_dir: str, store_dir: str, report: bool = True) -> Commit:
     """Upsert a batch of clean price messages, and say in `merge_report` what that did to each key.
 
-    Only the report has to look up stored prices; without it, the changes are simply added.
+    Only the report has to look up live prices; without it, the changes are simply added. A correction of an
+    archived price keeps that price's id, and replaces it in the archive.
     """
     store = Store(spark, store_dir).create()
     decoded = decode_prices(on_topic(read_table(spark, input_dir, "relay_messages"), CLEAN_PRICE))
-    judged = reject_unknown(with_station(materialize(decoded), store.stations().select("code")))
+    decoded, _ = in_parallel(spark, lambda: materialize(decoded), store.last_price_id)
+    judged = reject_unknown(with_station(decoded, store.stations().select("code")))
     outputs = {PRICES: store.price_changes(accepted(judged)), QUARANTINE: rejected(judged)}
     if report:
-        outputs[PRICES] = materialize(outputs[PRICES])
-        outputs["merge_report"] = store_reports.price_merge_report(store.prices(), outputs[PRICES])
-    return store.folder.commit(outputs)
+        changes = outputs[PRICES] = materialize(outputs[PRICES])
+        before = store.all_prices(on_days(days_of(changes)))
+        outputs["merge_report"] = store_reports.price_merge_report(before, changes)
+    merged = store.folder.commit(outputs)
+    archive_corrections(spark, store_dir)
+    return merged
 
 
+def merge_with_rollover(
+    spark: SparkSession, as_of: datetime, input_dir: str, store_dir: str, archive_dir: str, summary_dir: str
+) -> None:
+    """Roll the store over, upsert a batch across live and archived prices, and archive what the batch has outdated.
+
+    The daily means in `summary_dir` cover both tables, and are written before the batch and renewed after it. Every
+    step can be repeated, so a run that stopped anywhere is completed by the next.
+    """
+    roll_over(spark, as_of, store_dir, archive_dir)
+    refresh_daily_summary(spark, store_dir, summary_dir)
+    merge_prices(spark, input_dir, store_dir, report=False)
+    refresh_daily_summary(spark, store_dir, summary_dir)
+    roll_over(spark, as_of, store_dir, archive_dir)
+
+
+@scratch_scope()
 def refresh_daily_summary(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:
-    """Keep `daily_summary` in step with the store: all of it at first, then only the dates that changed."""
+    """Keep `daily_summary` in step with the live and archived prices: all at first, then the dates that changed."""
     store, folder = open_store(spark, store_dir), CommitFolder(spark, output_dir)
     outputs = {_SUMMARISED: spark.sql(f"SELECT {store.folder.last_number} AS store_commit")}
     summarised = folder.latest(_SUMMARISED).first()
     if summarised is None or not store.folder.commits:
-        return folder.commit({**outputs, DAILY_SUMMARY: daily_summary(store.prices())})
+        return folder.commit({**outputs, DAILY_SUMMARY: daily_summary(store.all_prices())})
 
     changes = store.folder.appended(PRICES.changes, after=summarised.store_commit)
     touched = changes.select(F.to_date("lastupdated").alias("price_day"), "fueltype").distinct()
-    days = touched.agg(F.collect_set("price_day")).first()[0]
-    return folder.commit({**outputs, DAILY_SUMMARY: daily_summary(store.prices_on(days)), TOUCHED_GROUPS: touched})
+    renewed = daily_summary(store.all_prices(on_days(days_of(changes))))
+    return folder.commit({**outputs, DAILY_SUMMARY: renewed, TOUCHED_GROUPS: touched})
 
 
 def sketch_stations(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:

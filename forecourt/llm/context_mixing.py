@@ -11,16 +11,16 @@ is still a proper distribution, and one table lookup serves eight bits.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.support.arrays import from_blobs, mix, offsets_of, ranges, runs, to_blobs
+from forecourt.llm.support.arrays import from_blobs, mix, offsets_of, portions, ranges, runs, to_blobs
 from forecourt.llm.support.lanes import Lanes
-from forecourt.llm.support.words import NON_BLANKS, SPACE, eight_bytes_at, normalized
+from forecourt.llm.support.words import NON_BLANKS, SPACE, chunks, eight_bytes_at, normalized
 
 # The contexts are the last 1, 3 and 5 bytes, and the current word as far as its last 8 bytes.
 ORDERS = (1, 3, 5)
@@ -32,7 +32,11 @@ PRIOR_COUNT, LOGIT_STEPS = 0.2, 16
 _HISTORY = 8
 _WORST_LOGIT, _LEAST_PRODUCT = 60, 1e-90
 _EACH_BYTE = 0x0101010101010101
-_SLICE_BYTES = 8 << 10
+# These sizes keep the working arrays in the processor's cache, and change no result.
+_SLICE_BYTES, _PART_BYTES, _MOST_LANES = 8 << 10, 1 << 20, 2000
+
+# For each of the `PREDICTOR_EVENTS`: a row per event with its predictors' `to_logits`, and each byte's event.
+Prediction = tuple[np.ndarray, np.ndarray]
 
 
 class Stream(NamedTuple):
@@ -43,24 +47,59 @@ class Stream(NamedTuple):
     ends: np.ndarray
 
 
+class Events(NamedTuple):
+    """Bytes to predict, each `following` its `history` of eight bytes, the newest lowest."""
+
+    history: np.ndarray
+    following: np.ndarray
+
+    def keys(self, order: int | None) -> np.ndarray:
+        """For one predictor, a 56-bit hash of each event's context, and then its byte."""
+        keys = np.empty_like(self.history)
+        for first in range(0, len(keys), _SLICE_BYTES):
+            part = slice(first, first + _SLICE_BYTES)
+            keys[part] = mix(_contexts(self.history[part], order)) << 8 | self.following[part]
+        return keys
+
+
 def as_stream(texts: pa.Array | pa.ChunkedArray) -> Stream:
     """The stream of these texts. Spaces before each, which are not predicted, hide the text before it."""
-    words = to_blobs(*normalized(texts, NON_BLANKS))
+    words = pa.chunked_array([to_blobs(*normalized(chunk, NON_BLANKS)) for chunk in chunks(texts)], pa.binary())
     data, offsets = from_blobs(pc.binary_join_element_wise(b" " * _HISTORY, words, b"\n", b""))
     return Stream(data, offsets[:-1] + _HISTORY, offsets[1:])
 
 
-def context_keys(stream: Stream) -> Iterator[np.ndarray]:
-    """For each predictor, a key for every byte of the texts: a 56-bit hash of its context, and then the byte."""
-    positions = ranges(stream.starts, stream.ends - stream.starts)
-    history, following = eight_bytes_at(stream.data)[positions - _HISTORY].byteswap(True), stream.data[positions]
-    del positions
-    for order in (*ORDERS, None):
-        keys = np.empty_like(history)
-        for first in range(0, len(keys), _SLICE_BYTES):
-            part = slice(first, first + _SLICE_BYTES)
-            keys[part] = mix(_contexts(history[part], order)) << 8 | following[part]
-        yield keys
+def gram_events(stream: Stream) -> tuple[Events, np.ndarray]:
+    """The events that the predictors of the `ORDERS` can tell apart, and which of them each byte of the stream is."""
+    windows, unused = eight_bytes_at(stream.data), 8 * (7 - max(ORDERS))
+    parts = range(0, len(windows), _PART_BYTES)
+    grams, numbers = _numbered(pa.array(windows[first : first + _PART_BYTES] >> unused) for first in parts)
+    places = np.zeros(len(stream.data), np.int32)
+    for first, own in zip(parts, numbers):
+        places[first + 7 :][: len(own)] = own
+    newest_lowest = (grams.to_numpy() << unused).byteswap()
+    return Events(newest_lowest >> 8, newest_lowest.astype(np.uint8)), places
+
+
+def word_events(stream: Stream) -> tuple[Events, np.ndarray]:
+    """The same for the predictor that looks at the current word: the bytes of the distinct words."""
+    data = stream.data
+    bounds = [(stream.starts[first] - _HISTORY, stream.ends[end - 1]) for first, end in _parts(stream)]
+
+    def words(part: np.ndarray) -> pa.BinaryArray:
+        return to_blobs(part, np.concatenate([[0], np.flatnonzero(part[:-1] == SPACE) + 1, [len(part)]]))
+
+    vocabulary, numbers = _numbered(words(data[first:end]) for first, end in bounds)
+    spelled, offsets = from_blobs(pc.binary_join_element_wise(b" ", vocabulary, b""))
+    places, lengths = np.empty(len(data), np.int32), np.diff(offsets) - 1
+    for (first, end), own in zip(bounds, numbers):
+        places[first:end] = ranges(offsets[own] + 1, lengths[own])
+    padded = np.concatenate([np.full(_HISTORY, SPACE, np.uint8), spelled])
+    return Events(eight_bytes_at(padded)[:-1].byteswap(), spelled), places
+
+
+# How each predictor's events are found, with the orders of the predictors that share them.
+PREDICTOR_EVENTS = ((gram_events, ORDERS), (word_events, (None,)))
 
 
 def to_logits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -83,19 +122,27 @@ def to_logits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return logits.view(np.int64).ravel()
 
 
-def code_lengths(predictions: Iterable[tuple[np.ndarray, np.ndarray]], stream: Stream) -> np.ndarray:
-    """The bits that each text needs. Mixer and map start afresh for each text, and adapt until its end.
+def code_lengths(predictions: Sequence[Prediction], stream: Stream) -> np.ndarray:
+    """The bits that each text needs. Mixer and map start afresh for each text, and adapt until its end."""
+    bits, by_length = np.empty(len(stream.starts)), np.argsort(stream.starts - stream.ends)
+    for texts in np.array_split(by_length, len(by_length) // _MOST_LANES + 1):
+        bits[texts] = _in_lockstep(predictions, stream.data, Lanes(stream.starts[texts], stream.ends[texts]))
+    return bits
 
-    Each predictor gives a table from `to_logits`, and the place in it of each of its `context_keys`.
-    """
-    offsets = offsets_of(stream.ends - stream.starts)
-    begins_word = stream.data[ranges(stream.starts - 1, np.diff(offsets))] == SPACE
-    table, places = np.empty(0, np.int64), np.empty((offsets[-1], PREDICTORS), np.uint32)
-    for predictor, (logits, own_places) in enumerate(predictions):
-        places[:, predictor] = own_places + len(table)
-        table = np.concatenate([table, logits])
-
-    lanes = Lanes(offsets[:-1], offsets[1:], np.diff(offsets).max(initial=1))
+
+def _parts(stream: Stream) -> Iterator[tuple[int, int]]:
+    return portions(np.concatenate([[0], stream.ends]), _PART_BYTES)
+
+
+def _numbered(parts: Iterable[pa.Array]) -> tuple[pa.Array, Iterator[np.ndarray]]:
+    """The distinct values of all parts, and part by part each value's place among them. Small tables hash faster."""
+    encoded = [part.dictionary_encode() for part in parts]
+    merged = pa.chunked_array([part.dictionary for part in encoded]).dictionary_encode()
+    renumbered = (own.indices.take(encoded.pop(0).indices).to_numpy() for own in merged.chunks)
+    return merged.chunks[-1].dictionary, renumbered
+
+
+def _in_lockstep(predictions: Sequence[Prediction], data: np.ndarray, lanes: Lanes) -> np.ndarray:
     mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
     nats, product = np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
     for step, positions in enumerate(lanes.steps()):
@@ -104,8 +151,9 @@ def code_lengths(predictions: Iterable[tuple[np.ndarray, np.ndarray]], stream: S
             small = np.flatnonzero(product < _LEAST_PRODUCT)
             nats[small] -= np.log(product[small])
             product[small] = 1
-        inputs = table.take(places.take(positions, axis=0).T, mode="wrap").view(np.int8)
-        mixed = mixer.mix(inputs.astype(np.float32), begins_word.take(positions))
+        logits = np.empty((PREDICTORS, len(positions)), np.int64)
+        np.concatenate([table.take(places.take(positions), axis=0).T for table, places in predictions], out=logits)
+        mixed = mixer.mix(logits.view(np.int8).astype(np.float32), data.take(positions - 1) == SPACE)
         product[: len(mixed)] *= refiner.refine(mixed)
     return lanes.totals((nats - np.log(product)).reshape(-1, 8).sum(axis=1)) / math.log(2)
 

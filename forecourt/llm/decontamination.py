@@ -2,7 +2,7 @@
 
 Of the k-grams in every window of words, the one with the least hash is kept as a fingerprint. Two texts that
 share a window keep the same k-gram in it, so joining the fingerprints finds every shared window. Each hit is
-then extended in both directions, and counts if it reaches the length of a window.
+then extended in both directions to the windows around it, and counts if the benchmark has one of them.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.support.arrays import offsets_of, ranges, sliding_min, to_lists, to_structs
 from forecourt.llm.support.blocks import stage
 from forecourt.llm.support.columns import annotate, covered, merged_spans, row_key, without
 from forecourt.llm.support.words import LETTERS_AND_DIGITS, Words, ngram_hashes, words_of
-from forecourt.operators.skew import skew_join
+from forecourt.operators.skew import join_summary, skew_join
 from forecourt.runtime.scratch import materialize
 
 # `before` and `after` hold the neighbouring words that an extension may need, the nearest first.
@@ -39,13 +39,48 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     positions from 0), `item_ids` (sorted, as text) and `row_key`.
 
     A bit filter of at most 32 MB keeps nearly all fingerprints that no item has out of the join, so the texts
-    are read once and never shuffled. The benchmark may be of any size.
+    are read once and never shuffled. The benchmark may be of any size. Documents meet only its distinct windows,
+    however many items share a passage, and the items are listed once for all documents with the same passages.
 
     Null and empty texts have no words, on either side. A long text is searched whole. Rows with a null or
     repeated `doc_id` are judged by their own text. Repeated items count once, and one with a null `item_id`
     marks words but is not listed. With no items nothing is hit, and no documents give no rows. Other columns
     are ignored.
     """
+    scanned, hits, members = _search(docs, benchmark, window, gram)
+    spans, circles = F.collect_set(F.struct("start", "end")), F.sort_array(F.collect_set("circle"))
+    found = materialize(hits.groupBy("row_key").agg(spans.alias("spans"), circles.alias("circles")))
+    found = found.withColumn("circles_hash", F.xxhash64("circles"))
+    cases = found.select("circles_hash", F.explode("circles").alias("circle")).distinct()
+    items = skew_join(cases, members, ["circle"], spread_by=["circles_hash"], dirty_lookup=True)
+    items = items.groupBy("circles_hash").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+    marked = materialize(skew_join(scanned, found.drop("circles"), ["row_key"], "left", spread_by=["row_key"]))
+    listed = join_summary(marked.where("circles_hash IS NOT NULL"), items, ["circles_hash"], spread_by=["row_key"])
+    return (
+        listed.unionByName(marked.where("circles_hash IS NULL"), allowMissingColumns=True)
+        .withColumn("spans", merged_spans(F.col("spans")))
+        .select(
+            "row_key.doc_id",
+            "n_words",
+            covered(F.col("spans")).alias("n_hit"),
+            "spans",
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            "row_key",
+        )
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 7) -> DataFrame:
+    """The documents, unchanged, in which `find_contamination` would find nothing."""
+    return without(docs, _search(docs, benchmark, window, gram)[1])
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's `n_words`, every window that it shares with the benchmark, and the items of each `circle`.
+
+    A window's circle is the set of the items that hold it, so all windows of a shared passage have the same one.
+    """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
     gram = min(gram, window)
@@ -55,11 +90,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
         partial(_fingerprint_items, window=window, gram=gram),
         _FINGERPRINTED,
     )
-    wanted = materialize(
-        items.select("item_id", F.least("n_words", F.lit(window)).alias("needed"), F.inline("fingerprints"))
-        .selectExpr("hash", "item_id", "needed", "before AS item_before", "after AS item_after")
-        .distinct()
-    )
+    items = items.select("item_id", F.least("n_words", F.lit(window)).alias("needed"), F.inline("fingerprints"))
+    held = materialize(_extended(items).select("hash", "needed", "window", "item_id").distinct())
+    circle = F.xxhash64(F.bit_xor(F.xxhash64("item_id")), F.count("*")).alias("circle")
+    wanted = materialize(held.groupBy("hash", "needed", "window").agg(circle))
     lengths, count = wanted.agg(F.collect_set("needed"), F.count("*")).first()
     shared_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(wanted, count))
 
@@ -68,44 +102,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     scanned = annotate(docs.select(row_key().alias("row_key"), "text"), "text", fingerprint, _FINGERPRINTED)
     scanned = stage(scanned.drop("text"))
-    found = _extend_hits(scanned.select("row_key", F.inline("fingerprints")), wanted)
+    fingerprints, apart = scanned.select("row_key", F.inline("fingerprints")), ["row_key", "start"]
+    matched = skew_join(fingerprints, wanted.select("hash", "needed").distinct(), ["hash"], spread_by=apart)
+    hits = skew_join(_extended(matched), wanted.select("window", "circle"), ["window"], spread_by=apart)
+    examples = wanted.groupBy("circle").agg(F.min("window").alias("window"))
+    members = skew_join(held, examples, ["window"], spread_by=["item_id"]).select("circle", "item_id")
+    return scanned.select("row_key", "n_words"), hits, members
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint grown to every `window` of the `needed` length that its text has around it."""
+    missing = F.col("needed") - (F.col("end") - F.col("start"))
+    left, right = F.col("left"), missing - F.col("left")
+    window = F.xxhash64("hash", left, F.slice("before", 1, left), F.slice("after", 1, right))
     return (
-        scanned.select("row_key", "n_words")
-        .join(materialize(found), "row_key", "left")
-        .withColumn("spans", merged_spans(F.col("spans")))
-        .select(
-            "row_key.doc_id",
-            "n_words",
-            covered(F.col("spans")).alias("n_hit"),
-            "spans",
-            F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
-            "row_key",
-        )
+        fingerprints.withColumn("left", F.explode(F.sequence(F.lit(0), missing)))
+        .where((left <= F.size("before")) & (right <= F.size("after")))
+        .withColumns({"window": window, "start": F.col("start") - left, "end": F.col("end") + right})
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
-    """The documents, unchanged, in which `find_contamination` finds nothing."""
-    return without(docs, find_contamination(docs, benchmark, window=window).where("n_hit > 0"))
-
-
-def _extend_hits(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
-    hits = skew_join(fingerprints, wanted, ["hash"], spread_by=["row_key", "start"])
-    start = F.col("start") - _common_length("before", "item_before")
-    end = F.col("end") + _common_length("after", "item_after")
-    return (
-        hits.withColumns({"start": start, "end": end})
-        .where(F.col("end") - F.col("start") >= F.col("needed"))
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
-    )
-
-
-def _common_length(first: str, second: str) -> Column:
-    equal = F.zip_with(first, second, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False) - 1
-
-
 def _bit_filter(wanted: DataFrame, count: int) -> np.ndarray:
     """A power of two of 64-bit words, with one bit set for each hash."""
     size = min(1 << (16 * count).bit_length(), _MOST_FILTER_WORDS)

@@ -13,7 +13,7 @@ _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _ARGUMENTS = re.compile(r"\([^()]*\)")
 _SIMPLE_SELECTOR = re.compile(r"""([#.]?)([\w-]+)|\[([\w-]+)(=?)["']?([^\]"']*)["']?\]|\*""")
 _STEP = re.compile(r"(>?) ?([^ >]+)")
-_ON_SCREEN = {"", "all", "screen"}
+_ON_SCREEN = {"", "all", "only all", "screen", "only screen", "not print"}
 
 
 class Element:
@@ -59,10 +59,10 @@ class _Rule(NamedTuple):
         """All candidates for a step are tried at once, innermost first, so nothing is ever tried twice."""
         candidates = [element]
         for selectors, is_child in reversed(self.steps):
-            matching = [one for one in candidates if one and selectors <= one.selectors()]
-            if not matching:
+            matching = (one for one in candidates if one and selectors <= one.selectors())
+            if (first := next(matching, None)) is None:
                 return False
-            candidates = [one.parent for one in matching] if is_child else matching[0].ancestors()
+            candidates = [one.parent for one in (first, *matching)] if is_child else first.ancestors()
         return True
 
 
@@ -74,16 +74,17 @@ class StyleSheet:
         self._count = 0
 
     def add(self, sheet: str, media: str = "") -> None:
-        """Take in the text of a `style` element, less whatever stands inside `@media` and the like."""
-        if _ON_SCREEN.isdisjoint(map(str.strip, media.lower().split(","))):
-            return
-        depth = 0
+        """Take in the text of a `style` element. Of the rules inside other rules, only those for any screen count."""
+        enclosing = [f"@media {media}"]
         for rule in _COMMENT.sub("", sheet).split("}"):
             *heads, body = rule.split("{")
-            if depth == 0 and len(heads) == 1 and (declarations := _DECLARATION.findall(body.lower())):
-                for selector in _ARGUMENTS.sub("", heads[0].rpartition(";")[2]).split(","):
+            enclosing += [head.rpartition(";")[2] for head in heads]
+            declarations = _DECLARATION.findall(body.lower()) if heads else []
+            if declarations and all(map(_is_for_screens, enclosing[:-1])):
+                for selector in _ARGUMENTS.sub("", enclosing[-1]).split(","):
                     self._add_rule(selector, declarations)
-            depth = max(depth + len(heads) - 1, 0)
+            if len(enclosing) > 1:
+                enclosing.pop()
 
     def declared_for(self, element: Element) -> dict[str, str]:
         """The winning values: important ones, then those of the attribute, the most specific, and the latest."""
@@ -109,6 +110,11 @@ class StyleSheet:
         self._by_selector.setdefault(min(steps[-1].selectors), []).append(rule)
 
 
+def _is_for_screens(head: str) -> bool:
+    keyword, _, queries = " ".join(head.lower().split()).partition(" ")
+    return keyword == "@media" and not _ON_SCREEN.isdisjoint(map(str.strip, queries.split(",")))
+
+
 def _simple_selectors(compound: str) -> Iterator[str]:
     """The parts of a selector like `p.note[hidden]`, spelled as in `Element.selectors`."""
     for sign, name, attribute, equals, value in _SIMPLE_SELECTOR.findall(compound):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from itertools import accumulate, zip_longest
-from typing import NamedTuple
+from collections.abc import Generator
+from itertools import zip_longest
+from textwrap import wrap
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from forecourt.llm.support.arrays import to_structs
 from forecourt.llm.support.columns import annotate
 
 _SET_APART = {*HEADINGS, *LISTS, "blockquote", "dl", "figure", "hr", "p", "pre", "table"}
-_OWN_LINE = {*BLOCKS, "caption", "option", "textarea"}
+_OWN_LINE = {*BLOCKS, "caption", "option", "text", "textarea"}
 _PREFORMATTED = {"pre", "textarea", "xmp"}
 _INDENTED = {"blockquote", "dd"}
 _SURPLUS_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
@@ -27,10 +30,13 @@ _ROMAN_DIGITS = (
     ["", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"],
     ["", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"],
 )
-_COLUMN_GAP, _WIDEST_PADDING = 2, 60
+_COLUMN_GAP, _PAGE_WIDTH = 2, 400
 # The HTML standard reads any larger colspan as this one.
 _WIDEST_SPAN = 1000
 
+# A step of the layout. It yields the steps that it needs and is sent their results, so `_run` needs no recursion.
+_Step = Generator["_Step", Any, Any]
+
 
 def render_pages(pages: DataFrame) -> DataFrame:
     """Add the `title` and all visible `text` of each `html`, without a shuffle.
@@ -39,7 +45,9 @@ def render_pages(pages: DataFrame) -> DataFrame:
     get bullets, numbers or letters, nested content is indented, and table cells line up in columns, to the left,
     the right or the centre. White space collapses, except in preformatted text. Scripts, styles, comments and
     whatever attributes or style sheets hide are left out. Menus, footers and the text in form fields are visible,
-    and so they stay. A cell may span any number of rows and, as in HTML, up to 1,000 columns.
+    and so they stay, as does the text of drawings. A cell may span any number of rows and, as in HTML, up to 1,000
+    columns. So that padding cannot multiply a page's size, a cell with others to its right wraps at 400 characters,
+    and nested lists stop moving right there. Elements may be nested to any depth.
 
     A null page gives null for both, an empty page an empty text, and a page without a title a null title.
     Broken markup is repaired, and a long page is rendered whole. Rows are independent, so repeated rows pass
@@ -56,7 +64,21 @@ def render_pages(pages: DataFrame) -> DataFrame:
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = Page(html)
-    return page.title, "\n".join(_lines_of(page.root, _Context(page)))
+    document = Element("", {})
+    document.children.append(page.root)
+    return page.title, "\n".join(_run(_lines_of(document, _Context(page))))
+
+
+def _run(step: _Step) -> Any:
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            waiting.pop()
+            result = finished.value
+    return result
 
 
 class _Context(NamedTuple):
@@ -66,14 +88,15 @@ class _Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
+    indent: int = 0
 
     def inside(self, element: Element, style: dict[str, str]) -> _Context:
         if not style and element.tag not in _PREFORMATTED and element.tag != "li":
             return self
         visibility = style.get("visibility", "visible" if self.visible else "hidden")
         spacing = style.get("white-space", "pre" if self.preformatted or element.tag in _PREFORMATTED else "normal")
-        in_item = self.in_item or element.tag == "li"
-        return _Context(self.page, visibility not in ("hidden", "collapse"), spacing.startswith("pre"), in_item)
+        visible, in_item = visibility not in ("hidden", "collapse"), self.in_item or element.tag == "li"
+        return _Context(self.page, visible, spacing.startswith("pre"), in_item, self.indent)
 
 
 class _Cell(NamedTuple):
@@ -81,7 +104,7 @@ class _Cell(NamedTuple):
 
     lines: list[str]
     columns: int
-    rows: int
+    rows: float
     alignment: str
 
     def indent(self, line: str, width: int) -> int:
@@ -141,16 +164,16 @@ def _shown(parent: Element, context: _Context) -> list[tuple[Element | str, _Con
     return shown
 
 
-def _lines_of(element: Element, context: _Context) -> list[str]:
+def _lines_of(element: Element, context: _Context) -> _Step:
     flow = _Flow()
-    _lay_out(element, context, flow)
+    yield _lay_out(element, context, flow)
     flow.end_block()
     while flow.lines and not flow.lines[-1]:
         flow.lines.pop()
     return flow.lines
 
 
-def _lay_out(parent: Element, parent_context: _Context, flow: _Flow) -> None:
+def _lay_out(parent: Element, parent_context: _Context, flow: _Flow) -> _Step:
     shown, step, first = _shown(parent, parent_context), 1, 1
     if "reversed" in parent.attributes:
         step, first = -1, sum(isinstance(child, Element) and child.tag == "li" for child, _, _ in shown)
@@ -161,25 +184,30 @@ def _lay_out(parent: Element, parent_context: _Context, flow: _Flow) -> None:
         elif child.tag == "br":
             flow.break_line()
         elif display.startswith(("inline", "contents")) and child.tag != "table":
-            _lay_out(child, context, flow)
+            yield _lay_out(child, context, flow)
         else:
             set_apart = child.tag in _SET_APART and not (context.in_item and child.tag in LISTS)
             flow.end_block(set_apart)
             if child.tag == "table":
-                flow.add_lines(_table_lines(child, context))
+                flow.add_lines((yield _table_lines(child, context)))
             elif child.tag == "li":
                 number = _number(child, "value", number + step)
                 marker = f"{_numeral(number, parent.attributes.get('type'))}. " if parent.tag == "ol" else "* "
-                flow.add_lines(_indented(_lines_of(child, context), marker))
+                yield _indented(child, context, flow, marker)
             elif child.tag in _INDENTED:
-                flow.add_lines(_indented(_lines_of(child, context), "  "))
+                yield _indented(child, context, flow, "  ")
             else:
-                _lay_out(child, context, flow)
+                yield _lay_out(child, context, flow)
             flow.end_block(set_apart)
 
 
-def _indented(lines: list[str], marker: str) -> list[str]:
-    return [((" " * len(marker) if at else marker) + line).rstrip() for at, line in enumerate(lines)]
+def _indented(element: Element, context: _Context, flow: _Flow, marker: str) -> _Step:
+    if context.indent >= _PAGE_WIDTH:
+        flow.write(marker, False)
+        yield _lay_out(element, context, flow)
+    else:
+        lines = yield _lines_of(element, context._replace(indent=context.indent + len(marker)))
+        flow.add_lines([((" " * len(marker) if at else marker) + line).rstrip() for at, line in enumerate(lines)])
 
 
 def _numeral(number: int, kind: str | None) -> str:
@@ -199,38 +227,42 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(value) if value and re.fullmatch(r" *-?[0-9]{1,9} *", value) else default
 
 
-def _table_lines(table: Element, table_context: _Context) -> list[str]:
+def _table_lines(table: Element, table_context: _Context) -> _Step:
     """The caption and whatever strayed between the cells, as browsers place them, and then the rows."""
     above: list[str] = []
-    rows: list[list[_Cell]] = []
+    groups: list[list[list[_Cell]]] = [[]]
 
-    def collect(parent: Element, parent_context: _Context) -> None:
+    def collect(parent: Element, parent_context: _Context) -> _Step:
         strays = Element("div", {})
         for child, context, _ in _shown(parent, parent_context):
             tag = "" if isinstance(child, str) else child.tag
             if tag in CELLS and parent.tag == "tr":
-                rows[-1].append(_cell(child, parent, context))
-            elif tag == "tr" or tag in ROW_GROUPS:
-                rows.extend([[]] if tag == "tr" else [])
-                collect(child, context)
+                groups[-1][-1].append(_cell((yield _lines_of(child, context)), child, context.page))
+            elif tag == "tr":
+                groups[-1].append([])
+                yield collect(child, context)
+            elif tag in ROW_GROUPS:
+                groups.append([])
+                yield collect(child, context)
+                groups.append([])
             else:
                 strays.children.append(child)
-        above.extend(_lines_of(strays, parent_context))
+        above.extend((yield _lines_of(strays, parent_context)))
 
-    collect(table, table_context)
-    return above + _aligned(rows)
+    yield collect(table, table_context)
+    return above + _aligned([row for group in groups for row in _placed(group)])
 
 
-def _cell(element: Element, row: Element, context: _Context) -> _Cell:
-    columns, rows = (max(_number(element, name, 1), 1) for name in ("colspan", "rowspan"))
-    columns = min(columns, _WIDEST_SPAN)
-    stated = (context.page.style_of(one).get("text-align") or one.attributes.get("align") for one in (element, row))
-    return _Cell(_lines_of(element, context), columns, rows, next(filter(None, stated), "left").lower())
+def _cell(lines: list[str], element: Element, page: Page) -> _Cell:
+    """A `rowspan` of 0 reaches to the end of the group of rows."""
+    columns, rows = min(max(_number(element, "colspan", 1), 1), _WIDEST_SPAN), _number(element, "rowspan", 1)
+    stated = (page.style_of(one).get("text-align") or one.attributes.get("align") for one in (element, element.parent))
+    return _Cell(lines, columns, max(rows or math.inf, 1), next(filter(None, stated), "left").lower())
 
 
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    """Each cell within its columns. A very wide cell pushes its neighbours, not the whole column."""
-    placed, taken_until, widths = [], Counter(), Counter()
+def _placed(rows: list[list[_Cell]]) -> list[dict[int, _Cell]]:
+    """The cells of a group of rows, each under the first column that no cell from above still takes."""
+    placed, taken_until = [], Counter()
     for at, row in enumerate(rows):
         placed.append({})
         column = 0
@@ -238,19 +270,38 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
             while taken_until[column] > at:
                 column += 1
             placed[-1][column] = cell
-            width = max((len(line) + _COLUMN_GAP for line in cell.lines if len(line) <= _WIDEST_PADDING), default=0)
-            for covered in range(column, column + cell.columns):
+            for covered in range(column, column + cell.columns) if cell.rows > 1 else ():
                 taken_until[covered] = at + cell.rows
-                widths[covered] = max(widths[covered], -(-width // cell.columns))
             column += cell.columns
-
-    edges, aligned = list(accumulate((widths[column] for column in range(len(widths))), initial=0)), []
-    for row in placed:
+    return placed
+
+
+def _aligned(rows: list[dict[int, _Cell]]) -> list[str]:
+    """Each cell within its columns. An edge lies as far left as the cells that end there allow."""
+    last_start = max((column for row in rows for column in row), default=0)
+    rows = [{column: _wrapped(cell) if column < last_start else cell for column, cell in row.items()} for row in rows]
+    needs = {
+        (column + cell.columns, column, max((len(line) + _COLUMN_GAP for line in cell.lines), default=0))
+        for row in rows
+        for column, cell in row.items()
+    }
+    edges, reached = {}, 0
+    for end, start, width in sorted(needs | {(start, start, 0) for _, start, _ in needs}):
+        edges[end] = reached = max(reached, edges.get(start, 0) + width)
+
+    aligned = []
+    for row in rows:
         for parts in zip_longest(*[cell.lines for cell in row.values()]):
             line = ""
             for (column, cell), part in zip(row.items(), parts):
                 if part:
                     left, right = edges[column], edges[column + cell.columns] - _COLUMN_GAP
-                    line = (line and line + " " * _COLUMN_GAP).ljust(left + cell.indent(part, right - left)) + part
+                    indent = cell.indent(part, min(right - left, _PAGE_WIDTH))
+                    line = (line and line + " " * _COLUMN_GAP).ljust(left + indent) + part
             aligned.append(line)
     return aligned
+
+
+def _wrapped(cell: _Cell) -> _Cell:
+    broken = (wrap(line, _PAGE_WIDTH) if len(line) > _PAGE_WIDTH else [line] for line in cell.lines)
+    return cell._replace(lines=[part for parts in broken for part in parts])

@@ -23,7 +23,10 @@ BLOCKS = {
 _TABLE_PARTS = {*CELLS, *ROW_GROUPS, "tr", "caption", "colgroup"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
-_NEVER_SHOWN = {*_RAW_TEXT, *"audio canvas datalist rp svg template video".split()} - {"textarea", "xmp"}
+_NEVER_SHOWN = {*_RAW_TEXT, *"audio canvas datalist rp template video".split()} - {"textarea", "xmp"}
+# The parts of a drawing that only define something, and those whose text is drawn.
+_NOT_DRAWN = set("clippath defs desc marker mask metadata pattern symbol".split())
+_DRAWN = ("text", "foreignobject")
 _INPUTS_WITHOUT_TEXT = set("checkbox color file hidden image password radio range".split())
 _SCOPE_LIMITS = {*CELLS, "table", "caption", "template", "button", "object"}
 
@@ -45,7 +48,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
-_DEEPEST = 150
 
 
 class Page:
@@ -79,7 +81,8 @@ class Page:
         return style
 
     def _add_text(self, text: str) -> None:
-        if text:
+        is_open = self._open_tags.get
+        if text and (not is_open("svg") or any(map(is_open, _DRAWN)) and not any(map(is_open, _NOT_DRAWN))):
             self._open[-1].children.append(_decoded(text))
 
     def _add_raw_text(self, tag: str, text: str) -> None:
@@ -91,6 +94,9 @@ class Page:
             self._open[-1].children.append(text if tag == "xmp" else _decoded(text))
 
     def _start(self, tag: str, attribute_text: str) -> None:
+        attributes = {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attribute_text))}
+        if tag == "html":
+            self.root.attributes = attributes | self.root.attributes
         # Whatever belongs in the head hides itself, and anything else there ends it.
         if tag in ("html", "head") or (tag in _TABLE_PARTS and not self._open_tags["table"]):
             return
@@ -100,8 +106,7 @@ class Page:
             self._close(["p"], _SCOPE_LIMITS)
         elif tag in _TABLE_PARTS:
             self._enter_table_part(tag)
-        found = reversed(_ATTRIBUTE.findall(attribute_text))
-        element = Element(tag, {name.lower(): "".join(values) for name, *values in found}, self._open[-1])
+        element = Element(tag, attributes, self._open[-1])
         if tag == "input" and element.attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
             shown = element.attributes.get("value") or element.attributes.get("placeholder", "")
             element.children.append(f" {_decoded(shown)} ")
@@ -118,7 +123,7 @@ class Page:
             self._push(Element("tr", {}, self._open[-1]))
 
     def _end(self, tag: str) -> None:
-        if tag == "table" or tag in _NEVER_SHOWN:
+        if tag in ("table", "svg") or tag in _NEVER_SHOWN:
             limits = ()
         elif tag in _TABLE_PARTS:
             limits = ["table"]
@@ -141,9 +146,6 @@ class Page:
         return False
 
     def _push(self, element: Element) -> None:
-        # As in browsers, what is nested too deeply becomes a sibling.
-        if len(self._open) > _DEEPEST:
-            self._pop()
         self._open[-1].children.append(element)
         self._open.append(element)
         self._open_tags[element.tag] += 1

@@ -23,7 +23,8 @@ from forecourt.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_STRETCH_BYTES = 2048
+# These two only set how the work is laid out, and change no count.
+_STRETCH_BYTES, _RUN_UP_BYTES = 2048, 128
 _CHUNK_BYTES = 4 << 20
 _SPARE_DOCS = 20
 
@@ -82,8 +83,8 @@ def identify_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
     A phrase costs log2 of the sample's size in bits, and the language with the fewest bits wins; a tie goes
     to the first by name. `bits_per_byte` is its estimate of the cross entropy. `score`, from 0 to 1, is its
     share of a softmax over the languages' bits, scaled by the noise expected at the text's length. It falls
-    to 0 as the phrases shrink from two bytes to one, as they do in an unknown script. A text is parsed in
-    stretches of 2,048 bytes, ignoring case, ASCII digits and punctuation.
+    to 0 as the phrases shrink from two bytes to one, as they do in an unknown script. Case, ASCII digits
+    and punctuation are ignored.
 
     A text that is null, empty or without a letter is `und` with score 0 and null bits, as is every text if
     there are no languages. Every row is judged on its own, whatever its id. Other columns are passed on,
@@ -132,21 +133,51 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 
 
 def count_phrases(data: np.ndarray, offsets: np.ndarray, languages: list[Language]) -> np.ndarray:
-    """For each language and text, the number of greedy longest matches. An unknown byte is a phrase by itself."""
+    """For each language and text, the number of greedy longest matches. An unknown byte is a phrase by itself.
+
+    All stretches of the texts are parsed side by side, each from the state that a short run-up suggests. Where the
+    stretch before it ends in another state, it is parsed again from that one, so the count is that of one pass.
+    """
     lanes = Lanes(offsets[:-1], offsets[1:], _STRETCH_BYTES)
     steps = [data.take(positions) for positions in lanes.steps()]
+    in_order = np.argsort(lanes.firsts)
+    follows = np.flatnonzero(np.diff(lanes.texts[in_order]) == 0)
+    earlier, later = in_order[follows], in_order[follows + 1]
+    run_up = [data.take(lanes.firsts[later] - back) for back in range(_RUN_UP_BYTES, 0, -1)]
     counts = []
     for language in languages:
         symbols, table, stuck = _transitions(np.frombuffer(language.edges, np.int32).reshape(-1, 3))
-        rows, phrases = np.full(lanes.count, stuck), np.zeros(lanes.count, np.int32)
-        for step in steps:
-            moves = table.take(rows[: len(step)] + symbols.take(step))
-            phrases[: len(step)] += moves & 1
-            rows = moves >> 1
+        entries = np.full(lanes.count, stuck)
+        entries[later] = _parse_lanes(run_up, entries[later], symbols, table)[1]
+        phrases, exits = _parse_lanes(steps, entries, symbols, table)
+        for before, lane in zip(earlier.tolist(), later.tolist()):
+            if entries[lane] != exits[before]:
+                stretch = symbols.take(data[lanes.firsts[lane] :][: lanes.lengths[lane]])
+                phrases[lane], exits[lane] = _parse_one(stretch.tolist(), int(exits[before]), memoryview(table))
         counts.append(lanes.totals(phrases))
     return np.array(counts)
 
 
+def _parse_lanes(
+    steps: list[np.ndarray], entries: np.ndarray, symbols: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases that begin in each lane, and the table's row in which it ends."""
+    phrases, rows = np.zeros(len(entries), np.int32), entries.copy()
+    for step in steps:
+        moves = table.take(rows[: len(step)] + symbols.take(step))
+        phrases[: len(step)] += moves & 1
+        rows[: len(step)] = moves >> 1
+    return phrases, rows
+
+
+def _parse_one(symbols: list[int], row: int, table: memoryview) -> tuple[int, int]:
+    phrases = 0
+    for symbol in symbols:
+        move = table[row + symbol]
+        phrases, row = phrases + (move & 1), move >> 1
+    return phrases, row
+
+
 def _transitions(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Each byte's column, the flat table, and a row without edges. An entry is 2 * next row + (a phrase begins)."""
     states, letters, targets = edges.T

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -12,18 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.license_texts import FOLLOW_UPS, LEAD_INS, NEAR_MISSES, TEMPLATES
+from forecourt.llm.license_texts import FOLLOW_UPS, LEAD_INS, NEAR_MISSES, TEMPLATES, UNLISTED
 from forecourt.llm.support.arrays import from_blobs, owners, runs, to_blobs, to_lists, to_structs
 from forecourt.llm.support.columns import annotate, draw
 from forecourt.llm.support.words import LETTERS_AND_DIGITS, ngram_hashes, words_of
 
 UNKNOWN = "unknown"
 _FINDINGS = "findings array<struct<paragraph: bigint, family: string, probability: double, similarity: double>>"
+_FINDING = pa.struct(
+    {"paragraph": pa.int64(), "family": pa.string(), "probability": pa.float64(), "similarity": pa.float64()}
+)
 _BEST_FIRST = ("similarity", "probability", "family")
 _VARIANTS, _LEAST_EXCERPT_WORDS = 40, 10
 _EPOCHS, _LEARNING_RATE, _PENALTY = 60, 0.5, 0.02
-# Editors wrap text into lines of this many bytes.
-_SHORTEST_WRAPPED, _LONGEST_WRAPPED = 50, 120
+_NAME = re.compile(r"\[(.*)\]")
+# What denies a name that follows, in a text as `_plain` writes it.
+_DENIAL = (
+    " (?:not|never|no longer|isn t|nor)(?: licensed| released| distributed| available| covered)? (?:under|by)"
+    "(?: the terms of)?(?: the| a)?(?: gnu| creative commons)?"
+)
 
 
 class Features(NamedTuple):
@@ -60,40 +68,49 @@ def train_license_model(
 
     The ordinary text is the first `excerpt_chars` of up to `sample_docs` documents, chosen by a hash,
     less the paragraphs that match a template. Variants are cut, thinned out and set among such text.
-    A quarter of the examples is held out to calibrate a temperature and the odds of `unknown`. Null texts are
-    skipped, and with no documents the built-in sentences alone stand for ordinary text.
+    Notices of licences without a family are `unknown` too.
+
+    A temperature and the odds of `unknown` are calibrated on wordings that a first fit has never seen: a third of
+    the notices that share their name with another, and of all that is unknown. Null texts are skipped, and with no
+    documents the built-in sentences alone stand for ordinary text.
     """
     excerpt = F.substring("text", 1, excerpt_chars)
     excerpts = docs.select(draw("doc_id", excerpt).alias("draw"), excerpt.alias("excerpt")).dropna()
     drawn = excerpts.where(F.col("draw") * docs.count() <= 2 * sample_docs)
     sample = drawn.orderBy("draw", "excerpt").limit(sample_docs).collect()
-    wordings = [template for family in templates.values() for template in family]
-    known = list(map(_word_pairs, wordings))
-    ordinary = [line for row in sample for line in row["excerpt"].split("\n") if _similarity(line, known) < 0.6]
+    notices = _Notices(templates)
+    lines = [line for row in sample for line in row["excerpt"].split("\n")]
+    ordinary = [line for line in lines if not notices.resembles_any(_plain(line), 0.6)]
 
     chance = random.Random(seed)
-    examples = [(paragraph, 0) for paragraph in ordinary + [""] * _VARIANTS]
-    for label, texts in enumerate([NEAR_MISSES + LEAD_INS + FOLLOW_UPS, *templates.values()]):
-        examples += [(_variant(text, ordinary or NEAR_MISSES, chance), label) for text in list(texts) * _VARIANTS]
-    chance.shuffle(examples)
-    texts, labels = pa.array([text for text, _ in examples]), np.array([label for _, label in examples])
+    examples = [(paragraph, 0, at % 3 == 1) for at, paragraph in enumerate(ordinary + [""] * _VARIANTS)]
+    for label, texts in enumerate([NEAR_MISSES + UNLISTED + LEAD_INS + FOLLOW_UPS, *templates.values()]):
+        for at, text in enumerate(texts):
+            held_out = at % 3 == 1 and (label == 0 or _NAME.findall(text) == (_NAME.findall(texts[0]) or None))
+            examples += [(_variant(text, ordinary or NEAR_MISSES, chance), label, held_out) for _ in range(_VARIANTS)]
+    texts, labels, held = pa.array([text for text, _, _ in examples]), *map(np.array, list(zip(*examples))[1:])
 
-    words = words_of(pa.array(NEAR_MISSES + wordings), LETTERS_AND_DIGITS)
+    wordings = [template for family in templates.values() for template in family]
+    words = words_of(pa.array(NEAR_MISSES + UNLISTED + wordings), LETTERS_AND_DIGITS)
     vocabulary = np.unique(np.concatenate([words.hashes, ngram_hashes(words.hashes, 2)]))
-    held = len(examples) // 4
-    weights, bias = _fit(_features(texts[held:], vocabulary), labels[held:], len(vocabulary), len(templates) + 1)
-    scale, shift = _calibrate(_weigh(_features(texts[:held], vocabulary), weights) + bias, labels[:held])
+    shape = len(vocabulary), len(templates) + 1
+    weights, bias = _fit(_features(texts.filter(~held), vocabulary), labels[~held], *shape)
+    scale, shift = _calibrate(_weigh(_features(texts.filter(held), vocabulary), weights) + bias, labels[held])
+    weights, bias = _fit(_features(texts, vocabulary), labels, *shape)
     return LicenseModel([UNKNOWN, *templates], vocabulary, scale * weights, scale * bias + shift, templates)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float = 0.6) -> DataFrame:
     """Classify every paragraph of every `text`, without a shuffle. Adds three columns.
 
-    A paragraph is a line. One of 50 to 120 bytes that ends no sentence counts as wrapped, and runs on into the next.
+    A paragraph ends with a blank line, or with a line that ends a sentence. Names that it denies ("not licensed
+    under") are ignored. Once a family is confirmed, its evidence is struck out and the paragraph is classified
+    again, so a choice of licences gives them all.
 
     - `findings`: the paragraphs (numbered from 0) whose likeliest class is a family, with its `probability`
       and their `similarity` to its nearest template. That is the share of the template's word pairs that the
-      paragraph has, or the reverse if that is more and the paragraph is long enough to be a line of it.
+      paragraph has, or the reverse if that is more and the paragraph is long enough to be a line of it. A
+      notice whose name the paragraph lacks has 0.
     - `licenses`: the sorted families of the findings that a similarity of `min_similarity` confirms.
     - `license`: the best confirmed family, by similarity, then probability, then name; else `unknown`.
 
@@ -103,18 +120,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float
 
     def scan(texts: pa.Array) -> pa.StructArray:
         split = paragraphs_of(texts)
-        offsets, chances = split.offsets.to_numpy(), model.probabilities(split.values)
-        found = np.flatnonzero(chances.argmax(axis=1))
-        families = [model.families[label] for label in chances[found].argmax(axis=1)]
-        pairs = {family: list(map(_word_pairs, model.templates[family])) for family in set(families)}
-        paragraphs = split.values.take(found).to_pylist()
-        findings = to_structs(
-            paragraph=found - offsets[owners(offsets)[found]],
-            family=pa.array(families, pa.string()),
-            probability=chances[found].max(axis=1),
-            similarity=np.array([_similarity(text, pairs[family]) for text, family in zip(paragraphs, families)]),
-        )
-        return to_structs(findings=to_lists(findings, np.searchsorted(found, offsets)))
+        found = sorted(_findings(split.values, model, min_similarity), key=lambda finding: finding[0])
+        places, offsets = np.array([finding[0] for finding in found], np.int64), split.offsets.to_numpy()
+        numbers = (places - offsets[owners(offsets)[places]]).tolist()
+        findings = pa.array([(number, *finding[1:]) for number, finding in zip(numbers, found)], _FINDING)
+        return to_structs(findings=to_lists(findings, np.searchsorted(places, offsets)))
 
     confirmed = F.filter("findings", lambda finding: finding["similarity"] >= min_similarity)
     ranked = F.transform(confirmed, lambda finding: F.struct(*[finding[name].alias(name) for name in _BEST_FIRST]))
@@ -127,25 +137,78 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float
 
 
 def paragraphs_of(texts: pa.Array) -> pa.ListArray:
-    """Each text cut after every line break that is not the wrapping of a sentence. Null and empty texts have none."""
+    """Each text cut after every line that is blank or ends a sentence. Null and empty texts have no paragraphs."""
     data, offsets = from_blobs(texts)
-    starts = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
-    breaks = starts[1:] - 1
+    breaks = np.flatnonzero(data == ord("\n"))
     ends = breaks - (data.take(breaks - 1, mode="clip") == ord("\r"))
-    lengths, ends_sentence = ends - starts[:-1], np.isin(data.take(ends - 1, mode="clip"), list(b".!?"))
-    wrapped = (lengths >= _SHORTEST_WRAPPED) & (lengths <= _LONGEST_WRAPPED) & ~ends_sentence
-    cuts = np.union1d(offsets, starts[1:][~wrapped])
+    cuts = np.union1d(offsets, breaks[np.isin(data.take(ends - 1, mode="clip"), list(b".!?\n"))] + 1)
     return to_lists(to_blobs(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
 
 
-def _word_pairs(text: str) -> set[tuple[bytes, bytes]]:
-    return set(pairwise(text.encode().translate(LETTERS_AND_DIGITS).replace(b"licence", b"license").split()))
+def _findings(paragraphs: pa.Array, model: LicenseModel, min_similarity: float) -> Iterator[tuple]:
+    """(paragraph, family, probability, similarity) for each family that is found."""
+    notices, suspects = _Notices(model.templates), np.flatnonzero(model.probabilities(paragraphs).argmax(axis=1))
+    texts = map(_plain, paragraphs.take(suspects).to_pylist())
+    left = [(place, notices.without_denied(text), ()) for place, text in zip(suspects.tolist(), texts)]
+    while left:
+        judged, left = zip(left, model.probabilities(pa.array([text for _, text, _ in left]))), []
+        for (place, text, confirmed), chances in judged:
+            family = model.families[chances.argmax()]
+            if family in (UNKNOWN, *confirmed):
+                continue
+            similarity = notices.similarity(text, family)
+            if similarity >= min_similarity:
+                left.append((place, notices.struck_out(text, family), (*confirmed, family)))
+            if similarity >= min_similarity or not confirmed:
+                yield place, family, chances.max(), similarity
+
+
+class _Notices:
+    """The templates, ready to be compared with texts as `_plain` writes them."""
+
+    def __init__(self, templates: Mapping[str, Sequence[str]]):
+        self._templates = {
+            family: [(_plain("".join(_NAME.findall(text))), _word_pairs(_plain(text))) for text in texts]
+            for family, texts in templates.items()
+        }
+        # The longest name counts, so that CC BY-NC-ND is neither CC BY-NC nor CC BY.
+        names = sorted({name for own in self._templates.values() for name, _ in own if name}, key=len, reverse=True)
+        any_name = f"(?:{'|'.join(map(re.escape, names))})(?!\\S)"
+        self._names, self._denied = re.compile(any_name), re.compile(_DENIAL + any_name)
+
+    def without_denied(self, text: str) -> str:
+        return self._denied.sub("", text)
+
+    def resembles_any(self, text: str, least: float) -> bool:
+        pairs = _word_pairs(text)
+        return any(_share(pairs, template) >= least for own in self._templates.values() for _, template in own)
+
+    def similarity(self, text: str, family: str) -> float:
+        pairs, names = _word_pairs(text), {"", *self._names.findall(text)}
+        return max((_share(pairs, template) for name, template in self._templates[family] if name in names), default=0)
+
+    def struck_out(self, text: str, family: str) -> str:
+        """The text without the family's names, and without the words of its clauses."""
+        names = {name for name, _ in self._templates[family]}
+        text = self._names.sub(lambda found: "" if found[0] in names else found[0], text)
+        pairs, words = _word_pairs(text), text.split()
+        clauses = set().union(*[one for name, one in self._templates[family] if not name and _share(pairs, one) > 0.5])
+        struck = {at + side for at, pair in enumerate(pairwise(words)) if pair in clauses for side in (0, 1)}
+        return "".join(f" {word}" for at, word in enumerate(words) if at not in struck)
+
+
+def _plain(text: str) -> str:
+    """The text's lower-cased words, each behind a space."""
+    words = text.encode().translate(LETTERS_AND_DIGITS).replace(b"licence", b"license").split()
+    return b" ".join([b"", *words]).decode()
+
+
+def _word_pairs(text: str) -> set[tuple[str, str]]:
+    return set(pairwise(text.split()))
 
 
-def _similarity(paragraph: str, templates: Sequence[set]) -> float:
-    pairs = _word_pairs(paragraph)
-    length = max(len(pairs), _LEAST_EXCERPT_WORDS)
-    return max(len(pairs & template) / max(min(len(template), length), 1) for template in templates)
+def _share(pairs: set, template: set) -> float:
+    return len(pairs & template) / max(min(len(template), max(len(pairs), _LEAST_EXCERPT_WORDS)), 1)
 
 
 def _variant(template: str, ordinary: Sequence[str], chance: random.Random) -> str:

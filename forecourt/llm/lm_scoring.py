@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.context_mixing import as_stream, code_lengths, context_keys, to_logits
+from forecourt.llm.context_mixing import PREDICTOR_EVENTS, Prediction, Stream, as_stream, code_lengths, to_logits
 from forecourt.llm.support.arrays import offsets_of, sums
-from forecourt.llm.support.blocks import BLOCK_BYTES, Entries, block_count, stage, volume_of, with_block
+from forecourt.llm.support.blocks import Entries, block_count, stage, volume_of, with_block
 from forecourt.llm.support.counts import Lookup, with_counts
+from forecourt.llm.support.memory import release_freed
 from forecourt.llm.support.words import NON_BLANKS, words_of
 
 _SCORED = (
@@ -22,12 +24,15 @@ _SCORED = (
 )
 # The kind of key that words have. Those of the predictors follow.
 _WORDS = 0
+# A block takes about ten bytes of memory for each of its own. The larger it is, the fewer keys travel per byte.
+_BLOCK_BYTES = 12 << 20
 _BYTES_PER_DISTINCT_KEY = 8
+_COUNTED_BYTES = 2 << 20
 _END_TOKEN = 0
 _SHORT_BYTES, _LENGTH_GROWTH, _ROW_BYTES = 2048, 4, 32
 
 
-def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Learn from every document for which `held_out` is not true, and score them all.
 
     A text is read as its words (runs of anything but ASCII white space, with A-Z lower-cased) and an end.
@@ -50,28 +55,9 @@ def score_texts(docs: DataFrame, held_out: Column, *, block_bytes: int = BLOCK_B
     held_out = held_out.eqNullSafe(True).alias("held_out")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out)
     volume = volume_of(docs)
-
-    def score(block: pa.Table, look_up: Lookup) -> pa.Table:
-        stream, (tokens, trains, offsets) = as_stream(block["text"]), _tokens(block)
-        counts = np.take(*look_up(_WORDS, tokens))
-        predictions = (look_up(kind, keys) for kind, keys in enumerate(context_keys(stream), _WORDS + 1))
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "held_out": block["held_out"],
-                "n_tokens": np.diff(offsets),
-                "n_known": sums(counts > 0, offsets),
-                "log_counts": sums(np.log10(counts + 1), offsets, np.float64),
-                # The occurrences of a word in training add up to one.
-                "vocabulary_share": sums(trains / np.maximum(counts, 1), offsets, np.float64),
-                "n_bytes": stream.ends - stream.starts,
-                "bits": code_lengths(predictions, stream),
-            }
-        )
-
     blocks = with_block(docs, block_count(docs, volume.total, block_bytes), volume)
     blocks = blocks.withColumn("block", _block_by_length(docs))
-    scored = stage(with_counts(blocks, _keys, _learned, score, _SCORED, volume.total // _BYTES_PER_DISTINCT_KEY))
+    scored = stage(with_counts(blocks, _keys, _learned, _score, _SCORED, volume.total // _BYTES_PER_DISTINCT_KEY))
     total, distinct = scored.where("NOT held_out").agg(F.sum("n_tokens"), F.sum("vocabulary_share")).fillna(0).first()
     return scored.select(
         "doc_id",
@@ -99,11 +85,45 @@ def _block_by_length(docs: DataFrame) -> Column:
 
 
 def _keys(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of the words and then those of each predictor, with whether they are for training."""
+    """The keys of the words and then those of each predictor, with how often the training texts have them."""
     yield _tokens(block)[:2]
     stream = as_stream(block["text"])
-    trains = np.repeat(~np.asarray(block["held_out"]), stream.ends - stream.starts)
-    yield from ((keys, trains) for keys in context_keys(stream))
+    stretches = np.diff(np.column_stack([stream.starts, stream.ends]).ravel(), prepend=0)
+    trains = np.repeat(np.outer(~np.asarray(block["held_out"]), [False, True]), stretches)
+    for find_events, orders in PREDICTOR_EVENTS:
+        events, places = find_events(stream)
+        parts = [slice(first, first + _COUNTED_BYTES) for first in range(0, len(places), _COUNTED_BYTES)]
+        counts = sum(np.bincount(places[part][trains[part]], minlength=len(events.history)) for part in parts)
+        del places
+        release_freed()
+        yield from ((events.keys(order), counts) for order in orders)
+
+
+def _score(block: pa.Table, look_up: Lookup) -> pa.Table:
+    figures, stream = _word_figures(block, look_up), as_stream(block["text"])
+    figures |= {"n_bytes": stream.ends - stream.starts, "bits": code_lengths([*_predictions(stream, look_up)], stream)}
+    return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **figures})
+
+
+def _word_figures(block: pa.Table, look_up: Lookup) -> dict[str, np.ndarray]:
+    tokens, trains, offsets = _tokens(block)
+    counts = look_up(_WORDS, tokens)
+    return {
+        "n_tokens": np.diff(offsets),
+        "n_known": sums(counts > 0, offsets),
+        "log_counts": sums(np.log10(counts + 1), offsets, np.float64),
+        # The occurrences of a word in training add up to one.
+        "vocabulary_share": sums(trains / np.maximum(counts, 1), offsets, np.float64),
+    }
+
+
+def _predictions(stream: Stream, look_up: Lookup) -> Iterator[Prediction]:
+    kinds = count(_WORDS + 1)
+    for find_events, orders in PREDICTOR_EVENTS:
+        release_freed()
+        events, places = find_events(stream)
+        release_freed()
+        yield np.column_stack([look_up(next(kinds), events.keys(order)) for order in orders]), places
 
 
 def _learned(kind: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:

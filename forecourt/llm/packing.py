@@ -7,20 +7,24 @@ import os
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from string import ascii_letters
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from forecourt.llm.support.arrays import from_blobs, offsets_of, owners, ranges, runs, to_blobs, to_lists, to_structs
 from forecourt.llm.support.blocks import volume_of, with_block
 from forecourt.llm.support.memory import release_freed
 from forecourt.llm.support.words import chunks
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+MAX_PADDING = 0.01
+
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary,"
     " pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
@@ -45,7 +49,7 @@ def pack_sequences(
     *,
     end_id: int,
     capacity: int = 4096,
-    max_padding: float = 0.01,
+    max_padding: float = MAX_PADDING,
     by_word: bool = False,
     pool_bytes: int = 8 << 20,
 ) -> DataFrame:
@@ -88,13 +92,13 @@ def pack_sequences(
     return with_block(docs, pools, volume).groupBy("block").applyInArrow(pack, _SEQUENCES)
 
 
-def plan_windows(sizes: np.ndarray, capacity: int, max_padding: float) -> Pieces:
+def plan_windows(sizes: np.ndarray, capacity: int, max_padding: float = MAX_PADDING) -> Pieces:
     """Assign documents of these sizes to windows.
 
     What is left of each document after its full windows is spread evenly over the fewest windows that
-    could hold it. While a window exceeds the capacity, the count rises. Only if that would add more than
-    `max_padding` of all windows, as when every document is just over half a window, is the excess cut off
-    and moved to the windows with room.
+    could hold it, and the count rises until no window exceeds the capacity. If that has added more than
+    `max_padding` of all windows, as when every document is just over half a window, the smallest rests are
+    cut into fillers, and the differencing starts again.
     """
     whole, rests = np.divmod(sizes, capacity)
     full_count, partial = int(whole.sum()), np.flatnonzero(rests)
@@ -104,15 +108,13 @@ def plan_windows(sizes: np.ndarray, capacity: int, max_padding: float) -> Pieces
     if not len(partial):
         return full
 
-    rests = rests[partial]
-    fewest = math.ceil(rests.sum() / capacity)
-    for ways in range(fewest, fewest + math.ceil(max_padding * (fewest + full_count)) + 1):
-        windows = difference(rests, ways)
-        if np.bincount(windows, rests).max() <= capacity:
-            break
-    shared = _move_excess(Pieces(partial, capacity * whole[partial], rests, windows), capacity)
-    shared = shared._replace(windows=shared.windows + full_count)
-    return Pieces(*map(np.concatenate, zip(full, shared)))
+    uncut = Pieces(partial, capacity * whole[partial], rests[partial], np.zeros_like(partial))
+    fewest, grain, shared = math.ceil(rests.sum() / capacity), capacity, uncut
+    most = fewest + math.ceil(max_padding * (fewest + full_count))
+    while (windows := _fitting_windows(shared.lengths, fewest, capacity)).max() >= most and grain > 1:
+        grain = max(grain // 4, 1)
+        shared = _with_fillers(uncut, fewest, grain)
+    return Pieces(*map(np.concatenate, zip(full, shared._replace(windows=windows + full_count))))
 
 
 def difference(sizes: np.ndarray, ways: int) -> np.ndarray:
@@ -145,24 +147,23 @@ def difference(sizes: np.ndarray, ways: int) -> np.ndarray:
     return np.unique(joined_to, return_inverse=True)[1]
 
 
-def _move_excess(pieces: Pieces, capacity: int) -> Pieces:
-    room = [capacity] * (pieces.windows.max() + 1)
-    placed, excess = [], []
-    for doc, start, length, window in np.column_stack(pieces).tolist():
-        fitting = min(length, room[window])
-        room[window] -= fitting
-        placed.append((doc, start, fitting, window))
-        if fitting < length:
-            excess.append((doc, start + fitting, length - fitting))
-    for window, free in enumerate(room):
-        while free and excess:
-            doc, start, length = excess.pop()
-            fitting = min(length, free)
-            free -= fitting
-            placed.append((doc, start, fitting, window))
-            if fitting < length:
-                excess.append((doc, start + fitting, length - fitting))
-    return Pieces(*np.array([piece for piece in placed if piece[2]]).T)
+def _fitting_windows(sizes: np.ndarray, fewest: int, capacity: int) -> np.ndarray:
+    """Each item's window. The count rises by one at first, and by more the further it has had to rise."""
+    ways = fewest
+    while np.bincount(windows := difference(sizes, ways), sizes).max() > capacity:
+        ways += 1 + (ways - fewest) // 8
+    return windows
+
+
+def _with_fillers(pieces: Pieces, windows: int, grain: int) -> Pieces:
+    """Cut until no piece exceeds both the grain and what the smaller ones could add to each window to even it out."""
+    cut, smaller = [], 0
+    for doc, start, length, window in np.column_stack(pieces)[np.argsort(pieces.lengths, kind="stable")].tolist():
+        while length:
+            size = min(length, max(grain, smaller // windows))
+            cut.append((doc, start, size, window))
+            start, length, smaller = start + size, length - size, smaller + size
+    return Pieces(*np.array(cut).T)
 
 
 def _sequences(pool: pa.Table, ids: np.ndarray, sizes: np.ndarray, pieces: Pieces) -> pa.Table:
@@ -215,6 +216,8 @@ class _Encoder:
     """A tokenizer with a bounded memory of the words that it has met."""
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from forecourt.llm.support.columns import let
 
 _ROUNDS = 10
-_SYMBOL = "[0-9A-Za-z]"
-# Edges of ranges of character codes: digits, capitals and small letters; and 0 to 1 apart from 2 to 9.
-_SYMBOL_CLASSES = [edge for first, last in ("09", "AZ", "az") for edge in (ord(first), ord(last) + 1)]
+_SYMBOL, _ASCII_SYMBOL = r"[\p{L}0-9]", "[0-9A-Za-z]"
+# Edges of ranges of character codes: digits, capitals, small letters and the two runs of those in Latin-1;
+# and 0 to 1 apart from 2 to 9.
+_SYMBOL_CLASSES = [edge for first, last in ("09", "AZ", "az", "ßö", "øÿ") for edge in (ord(first), ord(last) + 1)]
 _FROM_TWO = [ord("0"), ord("2"), ord("9") + 1]
 
-# Dates move within 1900 to 2099, which has 17 * 4297 days.
-_FIRST_DAY, _DAY_FACTORS = "1900-01-01", (17, 4297)
+# Edges of the ranges within which years, months and days move. A day that could be a month stays one, so that
+# 28/02/1901 and 02/28/1901 both get a pseudonym that can be read in only one way.
+_DATE_RANGES = ([1900, 2100], [1, 13], [1, 13, 32])
+_IMPOSSIBLE_DATES = 200 * 7
 _MONTHS = "January February March April May June July August September October November December".split()
 _YEAR, _MONTH_NAME = r"((?:19|20)\d\d)", f"({'|'.join(_MONTHS)})"
 # Ways to write a date: the pattern that prints it, an expression that reads it, and the order of its groups.
@@ -35,20 +38,67 @@ _DATE_LAYOUTS = [
     ("MMMM d, yyyy", rf"{_MONTH_NAME} (\d\d?), {_YEAR}", "mdy"),
 ]
 
-# What each kind of value looks like. Where two fit, the first counts.
+# The countries by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Calling codes by the fewest and most digits that follow them. Any other number may have the 8 to 15 digits of E.164.
+_CALLING_CODES = {
+    (8, 8): "45 47 65 852",
+    (8, 9): "32 36 972",
+    (8, 10): "64 82",
+    (9, 9): "27 31 33 34 40 41 48 56 61 351 380 420 421",
+    (9, 10): "20 44 81",
+    (10, 10): "7 30 52 57 90 91 98",
+    (10, 11): "55 86",
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_CASED, _DIALLED = r"\p{Ll}\p{Lu}\p{M}", r"(?:[ .()-]{0,2}\d)"
+_IN_MAILBOX = rf"[\w.%+{_CASED}-]"
+_IBANS = [rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()]
+_ABROAD = [
+    rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_DIALLED}{{{fewest},{most}}}"
+    for (fewest, most), codes in _CALLING_CODES.items()
+]
+# What each kind of value looks like.
 _SHAPES = {
-    "email": r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d[0-9A-Z]{0,2})?",
+    "email": rf"(?:{_IN_MAILBOX}++|\p{{Lo}}++)@(?:[0-9{_CASED}-]++\.(?=[0-9{_CASED}])){{1,126}}[{_CASED}]{{2,}}+",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})",
     "card": r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "date": "|".join(expression for _, expression, _ in _DATE_LAYOUTS),
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}",
+    "phone": (
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+        rf"|\+(?:{'|'.join(_ABROAD)}|[2-9]{_DIALLED}{{7,14}})"
+    ),
 }
 KINDS = tuple(_SHAPES)
-# A value is no part of a longer word or dotted number, though a time may follow a date.
-_CANDIDATE = rf"(?<!{_SYMBOL})(?<!\d\.)(?:{'|'.join(_SHAPES.values())})(?:(?=T\d\d:)|(?!{_SYMBOL}|\.\d))"
+# An address begins where its run of characters does, so that a long run is scanned only once. Any other value is
+# no part of a longer word or dotted number, though a time may follow a date.
+_CANDIDATE = (
+    rf"(?:(?<!{_IN_MAILBOX})(?!\p{{Lo}})|(?=\p{{Lo}})(?<!\p{{Lo}})|\G){_SHAPES['email']}"
+    rf"|(?<!{_ASCII_SYMBOL})(?<!\d\.)(?:{'|'.join(_SHAPES[kind] for kind in KINDS[1:])})"
+    rf"(?:(?=T\d\d:)|(?!{_ASCII_SYMBOL}|\.\d))"
+)
 
 
 def pseudonymize(docs: DataFrame, key: str, *, day_first: bool = True) -> DataFrame:
@@ -60,14 +110,15 @@ def pseudonymize(docs: DataFrame, key: str, *, day_first: bool = True) -> DataFr
     | Kind | Validated by | What stays |
     | --- | --- | --- |
     | email | its form | punctuation and the top-level domain; the rest is lower-cased |
-    | iban | the mod-97 check | the country, and which places hold letters |
+    | iban | the country's length and the mod-97 check | the country, and which places hold letters |
     | card | the Luhn check | the first digit |
     | ssn | the ranges that are issued | whether the area is below 666 |
     | ip | four octets | each octet's number of digits |
-    | date | the calendar, 1900 to 2099 | the layout; `day_first` decides 03/04/2020 |
-    | phone | North American or E.164 length | +1 or +7, or else the first two digits |
+    | date | the calendar, 1900 to 2099 | the layout, and whether the day is above 12; `day_first` decides 03/04/2020 |
+    | phone | the country's length, or else that of E.164 | +1 or +7, or else the first two digits |
 
-    Whatever fails its validation is left alone. Like any permutation, this one maps a value to itself once
+    Of candidates that overlap, the leftmost counts, and of those that begin together the first kind in this table.
+    One that fails its validation is left alone. Like any permutation, this one maps a value to itself once
     in as many values as its format has. A digest of the key stands in the query plan, so guard event logs
     as you guard the key. There is no shuffle and no Python in the tasks.
 
@@ -133,7 +184,7 @@ class _Pseudonyms:
         return F.coalesce(*[F.when(value.rlike(f"^(?:{shape})$"), outcome(kind)) for kind, shape in _SHAPES.items()])
 
     def email(self, value: Column) -> Column:
-        name = F.regexp_replace(F.lower(value), r"\.[a-z]+$", "")
+        name = F.regexp_replace(F.lower(value), r"\.[^.]+$", "")
         new_name = _in_layout(name, self._symbols(_compact(name), "email"))
         return F.concat_ws(".", new_name, F.substring_index(value, ".", -1))
 
@@ -169,19 +220,30 @@ class _Pseudonyms:
         return F.array_join(new.cast("array<string>"), ".")
 
     def date(self, value: Column) -> Column:
-        first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_FACTORS
+        def as_date(fields: Column) -> Column:
+            return F.array_join(fields.cast("array<string>"), "-").try_cast("date")
 
         def reading(pattern: str, expression: str, order: str) -> Column:
             year, month, day = (F.regexp_extract(value, f"^{expression}$", order.index(part) + 1) for part in "ymd")
             month = F.array_position(F.lit(_MONTHS), month) if "MMMM" in pattern else month
             date = F.concat_ws("-", year, month, day).try_cast("date")
-            read = F.struct(F.datediff(date, first_day).alias("days"), F.lit(pattern).alias("pattern"))
-            return F.when(date.isNotNull(), read)
+            fields = F.split(date.cast("string"), "-").cast("array<bigint>")
+            return F.when(date.isNotNull(), F.struct(fields.alias("fields"), F.lit(pattern).alias("pattern")))
+
+        def within(field: Column, place: Column) -> Column:
+            return F.array(*[_range(field, edges) for edges in _DATE_RANGES])[place]
+
+        def walk(state: Column, _: Column) -> Column:
+            # Permuting again until a real date comes up is itself a permutation of the real dates.
+            again = let(self._permute(state["fields"], within, "date"), lambda new: at(new, as_date(new)))
+            return F.when(state["day"].isNull(), again).otherwise(state)
+
+        def at(fields: Column, day: Column) -> Column:
+            return F.struct(fields.alias("fields"), day.cast("date").alias("day"))
 
         def moved(read: Column) -> Column:
-            digits = F.array(F.floor(read["days"] / low), read["days"] % low)
-            new = feistel(digits, F.lit([high, low]), F.lit(f"{self._secret}|date"))
-            day = F.date_add(first_day, let(new, lambda digits: digits[0] * low + digits[1]).cast("int"))
+            turns = F.sequence(F.lit(0), F.lit(_IMPOSSIBLE_DATES))
+            day = F.aggregate(turns, at(read["fields"], F.lit(None)), walk)["day"]
             return F.when(read.isNotNull(), F.call_function("date_format", day, read["pattern"]))
 
         return let(F.coalesce(*[reading(*layout) for layout in self._date_layouts]), moved)
@@ -199,10 +261,10 @@ class _Pseudonyms:
         return _in_layout(value, F.when(value.rlike(r"^\+[2-9]"), abroad).otherwise(at_home))
 
     def _symbols(self, text: Column, kind: str, range_of: Callable[[Column, Column], Column] | None = None) -> Column:
-        """Permute ASCII letters and digits. By default digits stay digits, and letters keep their case."""
+        """Permute letters and digits. By default each stays within its `_symbol_range`."""
         codes = F.transform(F.split(text, ""), lambda symbol: F.ascii(symbol))
-        new = self._permute(codes, range_of or (lambda code, _: _range(code, _SYMBOL_CLASSES)), kind)
-        return F.array_join(F.transform(new, lambda code: F.char(code)), "")
+        new = self._permute(codes, range_of or (lambda code, _: _symbol_range(code)), kind)
+        return F.decode(F.unhex(F.array_join(F.transform(new, lambda code: F.lpad(F.hex(code), 8, "0")), "")), "UTF-32")
 
     def _permute(self, values: Column, range_of: Callable[[Column, Column], Column], kind: str) -> Column:
         """Permute an array of numbers so that each stays within `range_of(number, place)`."""
@@ -224,8 +286,16 @@ def _range(value: Column, edges: Sequence[int]) -> Column:
     return F.coalesce(*[F.when(value < high, within(low, high)) for low, high in lower], within(*highest))
 
 
+def _symbol_range(code: Column) -> Column:
+    """A character as a digit of its class. Beyond Latin-1, a class is a row of sixteen in Unicode's charts."""
+    row = F.struct((code % 16).alias("digit"), (code - code % 16).alias("low"), F.lit(16).alias("radix"))
+    alone = F.struct(F.lit(0).alias("digit"), code.alias("low"), F.lit(1).alias("radix"))
+    unclassed = code.between(ord("z") + 1, ord("ß") - 1)
+    return F.when(code > ord("ÿ"), row).when(unclassed, alone).otherwise(_range(code, _SYMBOL_CLASSES))
+
+
 def _compact(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+    return F.array_join(F.regexp_extract_all(value, F.lit(_SYMBOL), 0), "")
 
 
 def _in_layout(layout: Column, symbols: Column) -> Column:

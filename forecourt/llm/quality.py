@@ -27,22 +27,27 @@ _BUCKET_GROWTH, _FLOOR = 1.02, 1e-4
 
 
 class Rule(NamedTuple):
-    """A measure, as SQL over the counts. `fallback_spread` applies only where its quartiles are equal."""
+    """A measure: one count `per` another, both as SQL. `step` is what a single occurrence adds to the count."""
 
     name: str
-    measure: str
-    fallback_spread: float
+    count: str
+    per: str
+    step: int = 1
     two_sided: bool = False
 
+    @property
+    def measure(self) -> str:
+        return f"({self.count}) / ({self.per})"
+
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.75, two_sided=True),
-    Rule("symbols", "n_symbols / n_words", 0.03),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.08),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", step=2 * _REPEAT_WORDS),
 )
-# Sketched beside the rules, to tell which documents are short for their source.
-_LENGTH = Rule("_length", "n_words", 0)
+# The quantiles that are read from each sketch, in eighths.
+_EIGHTHS = {"q1": 2, "median": 4, "q3": 6, "tail": 7}
 
 
 def judge_quality(
@@ -59,8 +64,8 @@ def judge_quality(
     A document fails the base if it has under `min_words` words, or over `max_repeat_percent` of them in
     repeated passages. All others set the `adaptive_thresholds` of their `lang` and `source`, and are kept
     if they lie within them. A value equal to a threshold passes, so a source of identical documents is kept.
-    A mean over few words scatters more, so for a document shorter than its source's upper quartile, a sketched
-    spread is widened by the square root of the ratio of those lengths.
+    A mean over few words scatters more, so for a document shorter than its source's upper quartile, the spread
+    is widened by the square root of the ratio of those lengths. A single occurrence never breaks a rule.
 
     Null and empty texts have no words and fail the base. A long text is counted whole. A null language or
     source is a group like any other. Every row counts and is judged, whatever its id. An empty table gives no
@@ -73,15 +78,14 @@ def judge_quality(
     keyed = docs.select(row_key().alias("row_key"), stratum.alias("stratum"), "text")
     measured = materialize(keyed.select("row_key", "stratum", F.inline(F.array(measure_texts(F.col("text"))))))
     measured = measured.withColumn("base_failed", base_failed)
-    sketched = [*rules, _LENGTH]
-    thresholds = materialize(adaptive_thresholds(measured.where("NOT base_failed"), sketched, reach, prior_docs))
-    shortness = F.greatest(F.try_divide(F.col("quartiles")[_LENGTH.name]["q3"], "n_words"), F.lit(1))
+    thresholds = materialize(adaptive_thresholds(measured.where("NOT base_failed"), rules, reach, prior_docs))
 
     def failure(rule: Rule) -> Column:
-        value, limits, quartiles = F.expr(rule.measure), F.col("limits")[rule.name], F.col("quartiles")[rule.name]
-        leeway = reach * (quartiles["q3"] - quartiles["q1"]) * (F.sqrt(shortness) - 1)
-        too_low = F.lit(rule.two_sided) & (value < limits["low"] - leeway)
-        return F.when((value > limits["high"] + leeway) | too_low, rule.name)
+        value, limits = F.expr(rule.measure), F.col("limits")[rule.name]
+        shortness = F.greatest(limits["long"] / F.expr(rule.per), F.lit(1))
+        leeway = reach * limits["spread"] * (F.sqrt(shortness) - 1)
+        too_high = (value > limits["high"] + leeway) & (F.expr(rule.count) > rule.step)
+        return F.when(too_high | F.lit(rule.two_sided) & (value < limits["low"] - leeway), rule.name)
 
     failed = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(F.array(*map(failure, rules))))
     return (
@@ -123,50 +127,53 @@ def measure_texts(text: Column) -> Column:
 
 
 def adaptive_thresholds(measured: DataFrame, rules: Sequence[Rule], reach: float, prior_docs: int) -> DataFrame:
-    """For each `stratum`, a struct of language and source, maps from rule to `limits` and to `quartiles`.
+    """For each `stratum`, a struct of language and source, the `limits` of each rule.
+
+    `low` and `high` lie `reach` times the `spread` beyond the quartiles, so a clean source loses nothing, as it would
+    to a percentile cutoff. The spread is the interquartile range. A measure that is mostly zero has none, and takes
+    the range from there up to its seventh octile, but at least what one occurrence makes in the source's median
+    document. `long` is the upper quartile of the count that the rule divides by.
 
-    The limits lie `reach` interquartile ranges beyond the quartiles, so a clean source loses nothing, as it
-    would to a percentile cutoff. Each source's sketch is topped up with `prior_docs` documents at the
-    quartiles of its language, so a small source gets the language's limits, and a large one its own.
+    Each source's sketch is topped up with `prior_docs` documents at the quartiles of its language, so a small
+    source leans on the language, and a large one stands alone.
     """
-    buckets = [
-        F.ceil(F.ln(F.greatest(F.expr(rule.measure), F.lit(_FLOOR))) / math.log(_BUCKET_GROWTH)) for rule in rules
-    ]
-    by_rule = F.map_from_arrays(F.lit([rule.name for rule in rules]).cast("array<string>"), F.array(*buckets))
+    measures = list(dict.fromkeys(measure for rule in rules for measure in (rule.measure, rule.per)))
+    buckets = [F.ceil(F.ln(F.greatest(F.expr(one), F.lit(_FLOOR))) / math.log(_BUCKET_GROWTH)) for one in measures]
     sketches = materialize(
         measured.withColumn("language", F.struct("stratum.lang"))
-        .select("stratum", "language", F.explode(by_rule).alias("rule", "bucket"))
-        .groupBy("stratum", "language", "rule", "bucket")
+        .select("stratum", "language", F.posexplode(F.array(*buckets)).alias("measure", "bucket"))
+        .groupBy("stratum", "language", "measure", "bucket")
         .agg(F.count("*").alias("docs"))
     )
-    merged = sketches.groupBy("language", "rule", "bucket").agg(F.sum("docs").alias("docs"))
-    strata = sketches.select("stratum", "language", "rule").distinct()
-    priors = join_summary(strata, _quartiles(merged, "language", "rule"), ["language", "rule"], spread_by=["stratum"])
+    keys = ["language", "measure"]
+    merged = sketches.groupBy(*keys, "bucket").agg(F.sum("docs").alias("docs"))
+    strata = sketches.select("stratum", *keys).distinct()
+    priors = join_summary(strata, _quantiles(merged, *keys), keys, spread_by=["stratum"])
     priors = priors.select(*strata.columns, F.explode(F.array("q1", "q3")), F.lit(prior_docs // 2))
+    values = F.struct(*[F.pow(F.lit(_BUCKET_GROWTH), F.col(name) - 0.5).alias(name) for name in _EIGHTHS])
+    sketched = _quantiles(sketches.union(priors), "stratum", "measure").groupBy("stratum")
+    sketched = sketched.agg(F.map_from_entries(F.collect_list(F.struct("measure", values))).alias("quantiles"))
 
-    q1, q3 = (F.pow(F.lit(_BUCKET_GROWTH), F.col(bucket) - 0.5) for bucket in ("q1", "q3"))
-    fallbacks = F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, float(rule.fallback_spread))])
-    margin = reach * F.when(q3 > q1, q3 - q1).otherwise(fallbacks[F.col("rule")])
-    limits = F.struct("rule", F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high")))
-    middle = F.struct("rule", F.struct(q1.alias("q1"), q3.alias("q3")))
-    quartiles = _quartiles(sketches.union(priors), "stratum", "rule")
-    return quartiles.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(limits)).alias("limits"),
-        F.map_from_entries(F.collect_list(middle)).alias("quartiles"),
-    )
+    def limits(rule: Rule) -> Column:
+        own, length = (F.col("quantiles")[measures.index(measure)] for measure in (rule.measure, rule.per))
+        # Values that share a bucket may differ by its width.
+        without_range = own["tail"] - own["q3"], rule.step / length["median"], own["q3"] * (_BUCKET_GROWTH - 1)
+        spread = F.when(own["q3"] > own["q1"], own["q3"] - own["q1"]).otherwise(F.greatest(*without_range))
+        low, high = own["q1"] - reach * spread, own["q3"] + reach * spread
+        return F.struct(low.alias("low"), high.alias("high"), spread.alias("spread"), length["q3"].alias("long"))
 
+    by_rule = F.create_map(*[part for rule in rules for part in (F.lit(rule.name), limits(rule))])
+    return sketched.select("stratum", by_rule.alias("limits"))
 
-def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
-    """The buckets `q1` and `q3` in which each sketch has its quartiles."""
+
+def _quantiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The buckets in which each sketch has its `_EIGHTHS`."""
     sketch = Window.partitionBy(*keys)
     running = sketches.withColumns(
         {"so_far": F.sum("docs").over(sketch.orderBy("bucket")), "total": F.sum("docs").over(sketch)}
     )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), F.col("bucket")))
-
-    return running.groupBy(*keys).agg(percentile(25).alias("q1"), percentile(75).alias("q3"))
+    reached = "min(IF(8 * so_far >= {1} * total, bucket, NULL)) AS {0}"
+    return running.groupBy(*keys).agg(*[F.expr(reached.format(*quantile)) for quantile in _EIGHTHS.items()])
 
 
 def _repeated_words(words: Column) -> Column:

@@ -21,8 +21,8 @@ _BUCKET_KEYS = 1 << 20
 _OFFERS = "kind bigint, bucket bigint, block bigint, size bigint, filled binary, steps binary, counts binary"
 _ANSWERS = "kind bigint, bucket bigint, block bigint, size bigint, values binary"
 
-# From a kind and all of a block's keys of that kind, to the values of the distinct keys and each key's place there.
-Lookup = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From a kind and all of a block's keys of that kind, to each key's value.
+Lookup = Callable[[int, np.ndarray], np.ndarray]
 
 
 def with_counts(
@@ -35,7 +35,7 @@ def with_counts(
 ) -> DataFrame:
     """The rows that `finish` makes of each block, once the keys of all blocks are counted.
 
-    `keys_of` gives, for each kind of key in turn, a block's 64-bit keys and whether each one counts or only asks.
+    `keys_of` gives, for each kind of key in turn, a block's 64-bit keys and what each counts; 0 only asks.
     `values_of` turns a kind, a bucket's sorted keys and their totals into a 64-bit integer per key. The highest
     bits choose the bucket, so keys that differ only in their lowest meet there. `expected_keys`, of one kind from
     all blocks together, only sizes the buckets.
@@ -46,7 +46,7 @@ def with_counts(
         offers = []
         for kind, (keys, counted) in enumerate(keys_of(block)):
             keys, places = _distinct(keys)
-            counts = np.bincount(places[counted], minlength=len(keys)).astype(np.uint32)
+            counts = np.bincount(places, counted).astype(np.uint32)
             rows = runs(keys >> shift)
             buckets = (keys[rows[:-1]] >> shift).astype(np.int64)
             origin = np.full_like(buckets, block["block"][0].as_py())
@@ -63,9 +63,9 @@ def with_counts(
         return offers.select(["kind", "bucket", "block", "size"]).append_column("values", values)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def look_up(kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
             own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
-            return _expanded(own, "values", np.int64), _distinct(keys)[1]
+            return _expanded(own, "values", np.int64)[_distinct(keys)[1]]
 
         rows = finish(block, look_up)
         release_freed()

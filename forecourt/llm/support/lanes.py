@@ -10,22 +10,22 @@ from forecourt.llm.support.arrays import offsets_of, owners, ranges
 
 
 class Lanes:
-    """Texts cut into stretches of at most `length` bytes, the longest first. Every byte lies in one lane."""
+    """Whole texts, or their stretches of at most `length` bytes, the longest first. Every byte lies in one lane."""
 
-    def __init__(self, starts: np.ndarray, ends: np.ndarray, length: int):
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, length: int | None = None):
+        length = length or int((ends - starts).max(initial=1))
         counts = -((starts - ends) // length)
         texts = owners(offsets_of(counts))
         firsts = starts[texts] + length * ranges(0, counts)
         lengths = np.minimum(ends[texts] - firsts, length)
         order = np.argsort(-lengths, kind="stable")
-        self.count = len(order)
-        self._text_count, self._texts, self._firsts = len(starts), texts[order], firsts[order]
-        self._running = self.count - np.cumsum(np.bincount(lengths))[:-1]
+        self.count, self.texts, self.firsts, self.lengths = len(order), texts[order], firsts[order], lengths[order]
+        self._text_count, self._running = len(starts), self.count - np.cumsum(np.bincount(lengths))[:-1]
 
     def steps(self) -> Iterator[np.ndarray]:
         """For each step, the position of the next byte in the lanes that still run, which are the first ones."""
-        return (self._firsts[:running] + step for step, running in enumerate(self._running))
+        return (self.firsts[:running] + step for step, running in enumerate(self._running))
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value that is given per lane."""
-        return np.bincount(self._texts, values, self._text_count)
+        return np.bincount(self.texts, values, self._text_count)

@@ -2,34 +2,64 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.profile import numeric_columns
+from forecourt.runtime.evaluation import small_table, union_all
 
 
 def correlation_matrix(rows: DataFrame) -> DataFrame:
     """The correlation of every ordered pair of numeric columns, in one pass over the rows.
 
-    It is null where either column is constant. That is decided by the column's extremes, since a
-    variance merged from several tasks need not come out as exactly zero.
+    The rows are grouped by which columns they lack. Within a group every column has one mean, variance and range for
+    all its pairs, and each pair is merged from the few groups that have both columns. A correlation is null where
+    either column is constant. That is decided by the extremes, since a merged variance need not be exactly zero.
     """
     columns = numeric_columns(rows)
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    doubles = rows.select([F.col(name).cast("double").alias(f"c{at}") for at, name in enumerate(columns)])
-    figures = doubles.agg(F.array(*[_pair_figures(f"c{a}", f"c{b}") for a, b in pairs]).alias("figures"))
-    cells = [
-        {"column_a": columns[a], "column_b": columns[b], "pair": pairs.index((min(a, b), max(a, b)))}
-        for a, b in product(range(len(columns)), repeat=2)
-    ]
-    listed = F.from_json(F.lit(json.dumps(cells)), "array<struct<column_a string, column_b string, pair int>>")
-    figures = figures.select(F.col("figures").cast("array<struct<n bigint, r double>>"), F.inline(listed))
-    own = F.get("figures", "pair")
-    return figures.select("column_a", "column_b", own["n"].alias("pair_rows"), _clamped(own["r"]).alias("correlation"))
+    names = [f"c{at}" for at in range(len(columns))]
+    doubles = rows.select([F.col(column).cast("double").alias(name) for column, name in zip(columns, names)])
+    own = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high) AS {0}"
+    shared = [f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in combinations(names, 2)]
+    figures = ["count(*) AS n", *map(own.format, names), *shared]
+    groups = doubles.groupBy(*map(F.isnull, names)).agg(*map(F.expr, figures))
+
+    def cell(a: int, b: int) -> str:
+        covariance = f"c{a}.variance" if a == b else f"c{min(a, b)}_c{max(a, b)}"
+        return f"{columns[a]!r}, {columns[b]!r}, c{a}, c{b}, {covariance}"
+
+    # A group without rows keeps every pair listed, whatever the table holds.
+    listed = union_all([groups, rows.sparkSession.range(1, numPartitions=1).toDF("n")])
+    cells = ", ".join(cell(a, b) for a, b in product(range(len(columns)), repeat=2))
+    parts = listed.selectExpr("n", f"stack({len(columns) ** 2}, {cells}) AS (column_a, column_b, a, b, covariance)")
+    centre = "try_divide(sum(weight * {0}.mean) OVER {1}, sum(weight) OVER {1})"
+    centred = parts.withColumn("weight", F.expr("nvl2(covariance, n, NULL)")).selectExpr(
+        "*", *[f"{side}.mean - {centre.format(side, '(PARTITION BY column_a, column_b)')} AS d{side}" for side in "ab"]
+    )
+    varies = " AND ".join(map("min(nvl2(weight, {0}.low, NULL)) < max(nvl2(weight, {0}.high, NULL))".format, "ab"))
+    spreads = " * ".join(f"sqrt(sum(weight * ({side}.variance + d{side} * d{side})))" for side in "ab")
+    coefficient = f"IF(column_a = column_b, 1D, try_divide(sum(weight * (covariance + da * db)), {spreads}))"
+    return centred.groupBy("column_a", "column_b").agg(
+        F.expr("coalesce(sum(weight), 0) AS pair_rows"),
+        _clamped(F.expr(f"IF({varies}, {coefficient}, NULL)")).alias("correlation"),
+    )
+
+
+def pair_moments(columns: Sequence[str]) -> Column:
+    """An aggregate without grouping, as `DataFrame.observe` needs it, from which `observed_matrix` follows."""
+    doubles = [f"double(`{name}`)" for name in columns]
+    return F.array(*[_pair_figures(a, b) for a, b in combinations_with_replacement(doubles, 2)])
+
+
+def observed_matrix(spark: SparkSession, columns: Sequence[str], moments: Sequence[Row]) -> DataFrame:
+    """The `correlation_matrix` from the observed value of `pair_moments`."""
+    pairs = zip(combinations_with_replacement(columns, 2), moments)
+    cells = {(*names, *figures) for pair, figures in pairs for names in (pair, pair[::-1])}
+    matrix = small_table(spark, cells, "column_a string, column_b string, pair_rows bigint, correlation double")
+    return matrix.withColumn("correlation", _clamped(F.col("correlation")))
 
 
 def category_correlation(rows: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:

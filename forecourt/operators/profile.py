@@ -3,50 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from forecourt.operators.ordered import number_within
-from forecourt.operators.quantiles import summarise, value_counts
+from forecourt.operators.quantiles import QUARTILES
+from forecourt.operators.selection import brackets, narrowed, select_quantiles
 from forecourt.operators.skew import fits_broadcast, join_summary
-from forecourt.runtime.evaluation import small_table, union_all
+from forecourt.runtime.evaluation import in_parallel, small_table, union_all
 from forecourt.runtime.scratch import materialize
 
+_NULL_PROFILE = "table_name string, column_name string, row_count bigint, missing_count bigint"
+_MOMENTS = (
+    "table_name string, column_name string, value_count bigint, mean_value double, std_value double, "
+    "min_value double, max_value double"
+)
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the columns that hold numbers, ids included."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column, the number of rows and of nulls, in one pass over each table."""
+def presence(columns: Sequence[str]) -> Column:
+    """An aggregate: for each column its name, the number of rows, and how many of them are null there."""
+    counts = "count(*) AS row_count, count(*) - count(`{0}`) AS missing_count"
+    return F.expr(f"array({', '.join(f'struct({name!r} AS column_name, {counts.format(name)})' for name in columns)})")
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        counts = rows.agg(F.count("*").alias("_rows"), *[F.count(column).alias(column) for column in rows.columns])
-        return counts.unpivot("_rows", rows.columns, "column_name", "_present").select(
-            F.lit(name).alias("table_name"),
-            "column_name",
-            F.col("_rows").alias("row_count"),
-            F.expr("_rows - _present").alias("missing_count"),
-        )
 
-    return union_all(profile(name, rows) for name, rows in tables.items())
+def null_profile(tables: Mapping[str, DataFrame], observed: Mapping[str, Sequence[Row]] | None = None) -> DataFrame:
+    """Per table and column, the number of rows and of nulls, in one pass over each table.
+
+    A table whose `presence` has been `observed` on another occasion takes no pass at all.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    counted = [
+        rows.agg(presence(rows.columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        for name, rows in tables.items()
+    ]
+    known = [(name, *column) for name, columns in (observed or {}).items() for column in columns]
+    return union_all([*counted, small_table(spark, known, _NULL_PROFILE)] if known else counted)
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric column of the tables."""
-    keys = ["table_name", "column_name"]
-    values, listed = [], []
-    for name, rows in tables.items():
-        columns = numeric_columns(rows)
-        doubles = rows.select(F.lit(name).alias("table_name"), *[F.col(column).cast("double") for column in columns])
-        values.append(doubles.unpivot("table_name", columns, "column_name", "value"))
-        listed += [(name, column) for column in columns]
-    figures = summarise(materialize(value_counts(union_all(values), keys, "value")), keys)
-    every_column = small_table(figures.sparkSession, listed, "table_name string, column_name string")
-    return every_column.join(figures, keys, "left").fillna(0, ["value_count"])
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column of the tables.
+
+    Each table is read twice, so pass stored rows. The first pass gives one row of moments and sketches per column.
+    The second shuffles only the values that lie close to a quartile.
+    """
+    spark, keys = next(iter(tables.values())).sparkSession, ["table_name", "column_name"]
+    doubles = {
+        name: rows.select([F.col(column).cast("double") for column in numeric_columns(rows)])
+        for name, rows in tables.items()
+    }
+    measured = dict(zip(tables, in_parallel(spark, *[partial(_measure, rows) for rows in doubles.values()])))
+
+    def near_quartiles(name: str) -> DataFrame:
+        columns = [
+            narrowed(F.col(column.name), column.ends)
+            .withField("column_name", F.lit(column.name))
+            .withField("value_count", F.lit(column.size).cast("bigint"))
+            for column in measured[name]
+        ]
+        return doubles[name].select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
+
+    quartiles = select_quantiles(union_all(map(near_quartiles, tables)), keys, QUARTILES)
+    moments = small_table(spark, [(name, *column[:-1]) for name in tables for column in measured[name]], _MOMENTS)
+    return moments.join(quartiles, keys, "left").select(*moments.columns[:-1], *QUARTILES, "max_value")
 
 
 def category_counts(attributes: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,6 +105,24 @@ def preview(rows: DataFrame, order: Sequence[str] | None = None, count: int = 20
     )
 
 
+def _measure(doubles: DataFrame) -> list[Row]:
+    """Per column: its name, size, mean, deviation and extremes, and the ends of its quartiles' brackets."""
+
+    def figures(name: str, value: str) -> str:
+        # Held within the extremes, the mean of a constant column is exact, and its deviation zero.
+        return f"""struct(
+            {name!r} AS name,
+            count({value}) AS size,
+            greatest(least(avg({value}), max({value})), min({value})) AS mean,
+            stddev_samp({value}) * int(min({value}) < max({value})) AS deviation,
+            min({value}) AS lowest,
+            max({value}) AS highest,
+            {brackets(value, list(QUARTILES.values()))} AS ends
+        )"""
+
+    return doubles.selectExpr(f"array({', '.join(figures(name, f'`{name}`') for name in doubles.columns)})").first()[0]
+
+
 def _with_total(counts: DataFrame, name: str, aggregate: Column) -> DataFrame:
     """Add an aggregate over each attribute's categories, of which free text can have as many as it has rows."""
     if fits_broadcast(counts):

@@ -8,9 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.runtime.evaluation import estimated_bytes, in_parallel
+from forecourt.runtime.evaluation import estimated_bytes, in_parallel, union_all
 from forecourt.runtime.scratch import materialize
 
+# In the metadata of a bucketed table's key column: the keys that are too large for their bucket.
+KNOWN_HOT_KEYS = "hot_keys"
+
 _MOST_SHARES = 20_000
 # A lookup may gain a column or two on its way to the join.
 _SIZE_MARGIN = 4
@@ -36,6 +39,14 @@ def hot_hashes(sketch: Row, shares: int) -> list[int]:
     return [entry["item"] for entry in sketch["frequent"] if entry["count"] * shares > sketch["row_count"]]
 
 
+def hot_values(rows: DataFrame, key: str, shares: int) -> list[int]:
+    """The non-null values of one column that fill more than one of so many shares."""
+    tracked = min(shares, _MOST_SHARES)
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(tracked), F.lit(16 * tracked))
+    sketch = rows.dropna(subset=key).agg(frequent.alias("frequent"), F.count("*").alias("row_count"))
+    return hot_hashes(sketch.first(), shares)
+
+
 def broadcast_share(rows: DataFrame) -> float:
     """The part of the rows that is within `spark.sql.autoBroadcastJoinThreshold`; 1 or more if all are."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -69,6 +80,8 @@ def skew_join(
 
     With `dirty_lookup`, a null or repeated key may hold a large part of the lookup too, and is treated
     in the same way with the sides exchanged. Keys of different types are joined, and returned, as the wider one.
+
+    Tables that are bucketed by the key need no such pass, and only the rows of their hot keys are shuffled.
     """
     keys = list(keys)
     if how not in ("inner", "left", "right", *(() if dirty_lookup else ("left_semi", "left_anti"))):
@@ -77,6 +90,9 @@ def skew_join(
     broadcastable = {"inner": [lookup, facts], "right": [facts]}.get(how, [lookup])
     if any(map(fits_broadcast, broadcastable)):
         return facts.join(lookup, keys, how)
+    known = [rows.schema[keys[0]].metadata.get(KNOWN_HOT_KEYS) for rows in (facts, lookup)]
+    if len(keys) == 1 and None not in known:
+        return _bucket_join(facts, lookup, keys, how, spread_by, *map(set, known))
 
     shares = share_count(facts)
     hot_facts, hot_lookup = in_parallel(
@@ -86,8 +102,56 @@ def skew_join(
     )
     if not hot_facts and not hot_lookup:
         return facts.join(lookup, keys, how)
+    hot = [F.xxhash64(*keys).isin(sorted(hashes)) if hashes else None for hashes in (hot_facts, hot_lookup - hot_facts)]
+    return _salted_join(facts, lookup, keys, how, spread_by, *hot)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Give each row the figures of its group.
 
-    hot_lookup, salts = hot_lookup - hot_facts, max(shares, _FEWEST_SALTS)
+    The optimizer takes an aggregate to be about as large as its input, so a summary that seems too
+    large to broadcast is computed first, and judged by its true size.
+    """
+    summary = summary if fits_broadcast(summary) else materialize(summary)
+    return skew_join(rows, summary, keys, how, spread_by=spread_by)
+
+
+def _bucket_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot_facts: set[int],
+    hot_lookup: set[int],
+) -> DataFrame:
+    """The ordinary keys joined bucket by bucket, the hot ones salted, and the null ones not joined at all."""
+    key = F.col(keys[0])
+    # The buckets are sorted, so their scans skip the pages of the hot keys.
+    ordinary = key.isNotNull() & ~key.isin(sorted(hot_facts | hot_lookup))
+    parts = [facts.where(ordinary).join(lookup.where(ordinary), keys, how)]
+    for values, sides in ((hot_facts, (F.lit(True), None)), (hot_lookup - hot_facts, (None, F.lit(True)))):
+        if values:
+            hot = key.isin(sorted(values))
+            parts.append(_salted_join(facts.where(hot), lookup.where(hot), keys, how, spread_by, *sides))
+    if how in ("left", "left_anti", "right"):
+        parts.append((lookup if how == "right" else facts).where(key.isNull()))
+    return union_all(parts)
+
+
+def _salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot_facts: Column | None,
+    hot_lookup: Column | None,
+) -> DataFrame:
+    """The join with each side split where its keys are hot, and copied where the other side's are."""
+    salts = max(share_count(facts), _FEWEST_SALTS)
     # Exact copies get the same hash. Spark's own skew handling parts them, except in a right join,
     # where the partition that they come from has to.
     origin = F.spark_partition_id()
@@ -103,18 +167,6 @@ def skew_join(
     return joined.drop("_salt", "_fact_copied", "_lookup_copied")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Give each row the figures of its group.
-
-    The optimizer takes an aggregate to be about as large as its input, so a summary that seems too
-    large to broadcast is computed first, and judged by its true size.
-    """
-    summary = summary if fits_broadcast(summary) else materialize(summary)
-    return skew_join(rows, summary, keys, how, spread_by=spread_by)
-
-
 def _with_common_types(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     if all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys):
         return facts, lookup
@@ -128,15 +180,13 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], shares: int) -> set[int]:
 
 
 def _salted(
-    rows: DataFrame, keys: Sequence[str], salts: int, salt: Column, split: set[int], copied: set[int], flag: str
+    rows: DataFrame, keys: list[str], salts: int, salt: Column, split: Column | None, copied: Column | None, flag: str
 ) -> DataFrame:
     """Rows with a `split` key get one `_salt` of many. Those with a `copied` key get every salt, and the flag."""
-    key_hash = F.xxhash64(*keys)
+    own = F.lit(0) if split is None else F.when(split, F.pmod(salt, F.lit(salts))).otherwise(0)
+    if copied is None:
+        return rows.withColumns({"_salt": own, flag: F.lit(False)})
     # Rows with a null key are spread like any others, but there is nothing for them to match.
-    is_copied = key_hash.isin(sorted(copied)) & ~F.array_contains(F.array(*map(F.isnull, keys)), True)
-    own = F.when(key_hash.isin(sorted(split)), F.pmod(salt, F.lit(salts))).otherwise(0)
-    salted = rows.withColumns({"_salt": own if split else F.lit(0), flag: is_copied})
-    if not copied:
-        return salted
+    salted = rows.withColumns({"_salt": own, flag: copied & ~F.array_contains(F.array(*map(F.isnull, keys)), True)})
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     return salted.withColumn("_salt", F.explode(F.when(F.col(flag), every_salt).otherwise(F.array("_salt"))))

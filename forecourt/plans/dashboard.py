@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import label, money
+from forecourt.functions.numbers import ordinal
 from forecourt.functions.times import epoch_micros, feed_time_text
 from forecourt.operators.keyed import last_per_key
 from forecourt.operators.ordered import number_rows
@@ -25,9 +26,10 @@ from forecourt.sources.store import Store
 
 PERIOD_DAYS = 30
 PANELS = ("daily", "today", "fuel")
+STATION_DAY = ["code", "fueltype", "price_day"]
+TOTALS = ["price_rows", "priced_rows", "price_total"]
 
 _SERIES = ["code", "fueltype"]
-_TOTALS = ["price_rows", "priced_rows", "price_total"]
 
 
 def period_start(as_of: datetime) -> datetime:
@@ -65,41 +67,68 @@ def price_history(store: Store, as_of: datetime) -> DataFrame:
     )
 
 
-def station_days(prices: DataFrame) -> DataFrame:
-    """Per series and `price_day`: its rows, those with a price, their total, its cheapest row and its newest.
+def station_days(prices: DataFrame, onto: DataFrame | None = None, day: str = "to_date(lastupdated)") -> DataFrame:
+    """Per series and `price_day`: its rows, those with a price, their total, its lowest price and its newest.
 
-    Grouping by price first settles ties, so every aggregate fits a hash table and no price is sorted.
+    `low_time` is the last time at which the lowest price was set. With `onto`, the prices are added to station
+    days that do not hold them yet. Every aggregate has a fixed width, so the rows are hashed and shuffled once.
     """
-    offers = prices.groupBy(*_SERIES, F.to_date("lastupdated").alias("price_day"), "price").agg(
-        F.count("*").alias("rows"), F.max("lastupdated").alias("time")
+    rows = prices.selectExpr(
+        *_SERIES,
+        f"{day} AS price_day",
+        "1L AS price_rows",
+        "bigint(price IS NOT NULL) AS priced_rows",
+        "price AS price_total",
+        "price AS low_price",
+        "lastupdated AS low_time",
+        "price",
+        "lastupdated",
     )
-    return offers.groupBy(*_SERIES, "price_day").agg(
-        F.expr("sum(rows) AS price_rows"),
-        F.expr("sum(nvl2(price, rows, 0)) AS priced_rows"),
-        F.expr("sum(price * rows) AS price_total"),
-        _offer(F.min("price"), F.min_by("time", "price")).alias("cheapest"),
-        F.expr("max_by(price, time) AS price"),
-        F.expr("max(time) AS lastupdated"),
+    # One number that sorts by the price, and then by falling time.
+    lowest_then_latest = ordinal("low_price").cast("decimal(19)") * 10**18 - epoch_micros(F.col("low_time"))
+    return (
+        (rows if onto is None else rows.unionByName(onto))
+        .withColumn("order", lowest_then_latest)
+        .groupBy(*STATION_DAY)
+        .agg(
+            *[F.expr(f"sum({name}) AS {name}") for name in TOTALS],
+            F.expr("min(low_price) AS low_price"),
+            F.expr("min_by(low_time, order) AS low_time"),
+            F.expr("max_by(price, lastupdated) AS price"),
+            F.expr("max(lastupdated) AS lastupdated"),
+        )
     )
 
 
-def stored_days(store: Store, as_of: datetime) -> DataFrame:
-    """The `station_days` of the store's period, for stored stations and with their position."""
-    return station_days(recent_prices(store, as_of)).join(store.stations().select("code", *COORDINATES), "code")
+def stored_days(store: Store, as_of: datetime, day: str = "to_date(lastupdated)") -> DataFrame:
+    """The `station_days` of the store's period, for stored stations."""
+    return station_days(recent_prices(store, as_of), day=day).join(store.stations().select("code"), "code")
+
+
+def cheapest_offer() -> Column:
+    """A station day's lowest price as `cheapest`, a struct that sorts the best offer first."""
+    return _offer(F.col("low_price"), F.col("low_time")).alias("cheapest")
 
 
 def day_figures(days: DataFrame) -> DataFrame:
     """`station_days` merged per `price_day` and fuel, with the number of `stations`."""
     return days.groupBy("price_day", "fueltype").agg(
-        *[F.sum(name).alias(name) for name in _TOTALS],
-        F.min("cheapest").alias("cheapest"),
+        *[F.sum(name).alias(name) for name in TOTALS],
+        F.min(cheapest_offer()).alias("cheapest"),
         F.count("*").alias("stations"),
     )
 
 
-def newest_of(days: DataFrame, today: date) -> DataFrame:
-    """The `series_figures` that follow from `stored_days`."""
-    return series_figures(days.select(*_SERIES, "price", "lastupdated", *COORDINATES), today)
+def station_counts(days: DataFrame, today: date, *figures: Column) -> DataFrame:
+    """Rows whose `period_stations` and `today_stations` add up to the stations that have `station_days`."""
+    counts = "1L AS period_stations", f"bigint(bool_or(price_day = DATE '{today}')) AS today_stations"
+    return days.groupBy("code").agg(*map(F.expr, counts), *figures).drop("code")
+
+
+def newest_of(prices: DataFrame, stations: DataFrame, today: date) -> DataFrame:
+    """The `series_figures` of prices or of their `station_days`, for these stations and with their position."""
+    series = series_figures(prices.select(*_SERIES, "price", "lastupdated"), today)
+    return series.join(stations.select("code", *COORDINATES), "code")
 
 
 def series_figures(prices: DataFrame, today: date) -> DataFrame:
@@ -110,8 +139,7 @@ def series_figures(prices: DataFrame, today: date) -> DataFrame:
 
 def stored_series(store: Store, as_of: datetime) -> DataFrame:
     """The `series_figures` of the store's period, with each station's position."""
-    series = series_figures(recent_prices(store, as_of), as_of.date())
-    return series.join(store.stations().select("code", "latitude", "longitude"), "code")
+    return newest_of(recent_prices(store, as_of), store.stations(), as_of.date())
 
 
 def merge_series(*parts: DataFrame) -> DataFrame:
@@ -120,22 +148,33 @@ def merge_series(*parts: DataFrame) -> DataFrame:
     return last_per_key(rows, _SERIES, ["lastupdated", "seq"], reported_today=F.bool_or("_today")).drop("_today")
 
 
-def key_figures(days: DataFrame, series: DataFrame, today: date) -> DataFrame:
-    """Two rows, `period` and `today`: prices, stations, mean price and cheapest price, with captions."""
-    stations = series.groupBy("code").agg(F.bool_or("reported_today").alias("is_today"))
-    return _key_figures(union_all([days.withColumn("is_today", F.col("price_day") == today), stations]), "count(code)")
+def key_figures(days: DataFrame, stations: DataFrame, today: date) -> DataFrame:
+    """Two rows, `period` and `today`, from `day_figures` and `station_counts`: counts, mean and cheapest price."""
+    terms = [*TOTALS, "cheapest"]
+    spans = days.selectExpr(
+        *[f"{name} AS period_{name}" for name in terms],
+        *[f"IF(price_day = DATE '{today}', {name}, NULL) AS today_{name}" for name in terms],
+    )
+    return _key_figures(union_all([spans, stations]))
 
 
 def stored_key_figures(store: Store, as_of: datetime) -> DataFrame:
-    """The `key_figures` alone, straight from one scan of the store's period."""
-    days = stored_days(store, as_of).withColumn("is_today", F.col("price_day") == as_of.date())
-    return _key_figures(days, "count(DISTINCT code)")
+    """The `key_figures` alone, from one scan of the store's period. All dates but today count as one."""
+    today = as_of.date()
+    days = stored_days(store, as_of, f"IF(to_date(lastupdated) = DATE '{today}', DATE '{today}', NULL)")
+    folds = {**dict.fromkeys(TOTALS, "sum"), "cheapest": "min"}
+    figures = [
+        F.expr(f"{fold}({name}) FILTER (WHERE {covered}) AS {span}_{name}")
+        for span, covered in (("period", "true"), ("today", "price_day IS NOT NULL"))
+        for name, fold in folds.items()
+    ]
+    return _key_figures(station_counts(days.select("*", cheapest_offer()), today, *figures))
 
 
 def panels(days: DataFrame, today: date) -> dict[str, DataFrame]:
     """Each fuel's rows, mean price and share of the rows: per date, for today, and over the whole period."""
     period = days.groupBy(F.lit(today).alias("price_day"), "fueltype").agg(
-        *[F.sum(name).alias(name) for name in _TOTALS]
+        *[F.sum(name).alias(name) for name in TOTALS]
     )
     groups = dict(zip(PANELS, (days, days.where(F.col("price_day") == today), period)))
     figures = union_all(rows.withColumn("panel", F.lit(name)) for name, rows in groups.items()).selectExpr(
@@ -170,18 +209,17 @@ def price_aggregates() -> list[Column]:
     ]
 
 
-def _key_figures(facts: DataFrame, station_count: str) -> DataFrame:
-    def span(name: str, covered: str) -> Column:
-        only = f"FILTER (WHERE {covered})"
-        return F.struct(
-            F.lit(name).alias("span"),
-            F.expr(f"coalesce(sum(price_rows) {only}, 0) AS price_rows"),
-            F.expr(f"{station_count} {only} AS stations_reporting"),
-            F.expr(f"try_divide(sum(price_total) {only}, sum(priced_rows) {only}) AS avg_price"),
-            F.expr(f"min(cheapest) {only} AS cheapest"),
-        )
+def _key_figures(terms: DataFrame) -> DataFrame:
+    def span(name: str) -> str:
+        return f"""struct(
+            '{name}' AS span,
+            coalesce(sum({name}_price_rows), 0) AS price_rows,
+            coalesce(sum({name}_stations), 0) AS stations_reporting,
+            try_divide(sum({name}_price_total), sum({name}_priced_rows)) AS avg_price,
+            min({name}_cheapest) AS cheapest
+        )"""
 
-    spans = facts.agg(F.array(span("period", "true"), span("today", "is_today")).alias("spans"))
+    spans = terms.selectExpr(f"array({span('period')}, {span('today')}) AS spans")
     cheapest = {f"cheapest_{name}": F.col(f"cheapest.{name}") for name in ("price", "code", "fueltype", "time")}
     captions = {
         "avg_caption": label("$", money(F.col("avg_price")), "/L"),

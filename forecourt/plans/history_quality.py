@@ -3,22 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import parse_date
+from forecourt.operators.correlation import observed_matrix, pair_moments
 from forecourt.operators.key_checks import Check, run_checks, tally
-from forecourt.operators.profile import describe, null_profile
+from forecourt.operators.profile import describe, null_profile, presence
+from forecourt.plans.wide import wide_table
 from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize_observed
 
 WIDE_NUMBERS = ["observation_no", "service_station_no", "price", "latitude", "longitude"]
 
+# The hour stands for the whole time of day.
+_PROFILED_AS, _UNPROFILED = {"price_hour": "price_time"}, ("price_minute", "company_source")
+
+
+class StoredWide(NamedTuple):
+    """The materialized wide table, and two reports that were gathered while it was written."""
+
+    rows: DataFrame
+    missing_values: DataFrame
+    correlation_matrix: DataFrame
+
+
+def store_wide(tables: Mapping[str, DataFrame]) -> StoredWide:
+    """Join the historical tables once, and take the null counts and the moments from the rows on their way out."""
+    wide = wide_table(**tables).drop("company_source")
+    profiled = [name for name in wide.columns if name not in _UNPROFILED]
+    wide, seen = materialize_observed(wide, nulls=presence(profiled), moments=pair_moments(WIDE_NUMBERS))
+    nulls = [(_PROFILED_AS.get(name, name), *counts) for name, *counts in seen["nulls"]]
+    correlations = observed_matrix(wide.sparkSession, WIDE_NUMBERS, seen["moments"])
+    return StoredWide(wide, null_profile(tables, {"wide": nulls}), correlations)
+
 
 def missing_values(tables: Mapping[str, DataFrame], wide: DataFrame) -> DataFrame:
     """Missing values per column of the tables and of the wide table, where invalid dates and times count too."""
-    timed = wide.withColumnRenamed("price_hour", "price_time").drop("price_minute", "company_source")
-    return null_profile({**tables, "wide": timed})
+    return null_profile({**tables, "wide": wide.drop(*_UNPROFILED).withColumnsRenamed(_PROFILED_AS)})
 
 
 def summary_statistics(prices: DataFrame, wide: DataFrame) -> DataFrame:

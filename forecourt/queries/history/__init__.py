@@ -61,7 +61,8 @@ def history_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of the numeric and time columns."""
     observations, prices, stations = read_tables(spark, data_dir, "observations", "prices", "stations")
-    return history_quality.summary_statistics(prices, observed_prices(observations, prices, stations))
+    numbers = observed_prices(observations, prices, stations).drop("fuel_code", "company", "suburb")
+    return history_quality.summary_statistics(prices, materialize(numbers))
 
 
 def observation_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,41 @@ from pyspark.sql import functions as F
 from forecourt.feed.archive import valid_prices, valid_stations
 from forecourt.feed.snapshots import sightings
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION
+from forecourt.functions.times import moment
 from forecourt.jobs import store as jobs
-from forecourt.jobs.archive import ARCHIVED_DAYS, roll_over
+from forecourt.jobs.archive import roll_over
+from forecourt.jobs.recovery import recover_prices, recovery_outcomes
+from forecourt.operators.skew import join_summary, skew_join
 from forecourt.plans import price_dynamics, store_reports
-from forecourt.queries import STORE_AS_OF
-from forecourt.runtime.scratch import scratch_dir
+from forecourt.plans.dashboard import period_start
+from forecourt.queries import FEED_AS_OF, STORE_AS_OF
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize, scratch_dir
+from forecourt.schemas import PRICE_KEY
+from forecourt.sources.archive import ARCHIVED_DAYS, Archive
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import STATIONS, Store, open_store
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, table_path
+from forecourt.streaming.ingester import start_feed_to_store, start_ingester
+
+STATION_ACTIVITY = """
+SELECT
+    station.*,
+    coalesce(price_rows, 0) AS price_rows,
+    latest_update,
+    coalesce(recent_rows, 0) AS recent_rows,
+    recent_avg_price
+FROM station LEFT JOIN (
+    SELECT
+        stationcode,
+        count(*) AS price_rows,
+        max(lastupdated) AS latest_update,
+        count_if(lastupdated > :cutoff) AS recent_rows,
+        avg(price) FILTER (WHERE lastupdated > :cutoff) AS recent_avg_price
+    FROM price
+    GROUP BY stationcode
+) ON stationcode = code
+"""
 
 
 def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +78,53 @@ def daily_avg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 def store_archive_rollover(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """The archive's summary per series and date, after a copy of the store has been rolled over on two days running."""
     copy, archive_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")), scratch_dir(spark, "archive")
-    for moment in (as_of - timedelta(days=1), as_of):
-        roll_over(spark, moment, copy.path, archive_dir)
-    return CommitFolder(spark, archive_dir).merged(ARCHIVED_DAYS)
+    for run_at in (as_of - timedelta(days=1), as_of):
+        roll_over(spark, run_at, copy.path, archive_dir)
+    return Archive(spark, archive_dir).days()
+
+
+def store_archive_corrections(spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF) -> DataFrame:
+    """Every live and archived price with its daily means, after a copy of the store took a batch between rollovers."""
+    before = jobs.load_store(spark, data_dir, scratch_dir(spark, "store"))
+    archive_dir, summary_dir = scratch_dir(spark, "archive"), scratch_dir(spark, "summary")
+    jobs.merge_with_rollover(spark, as_of, data_dir, before.path, archive_dir, summary_dir)
+
+    archive, summary = Archive(spark, archive_dir), CommitFolder(spark, summary_dir).merged(jobs.DAILY_SUMMARY)
+    day = F.to_date("lastupdated").alias("price_day")
+    series_means = archive.days().selectExpr(*ARCHIVED_DAYS.keys, "avg_price AS archive_day_avg")
+    archived = archive.prices().select("*", day, F.lit(True).alias("archived"))
+    archived = skew_join(archived, series_means, ARCHIVED_DAYS.keys, "left", spread_by=["price_id"])
+    prices = union_all([Store(spark, before.path).prices().select("*", day, F.lit(False).alias("archived")), archived])
+    fuel_means = summary.selectExpr(*jobs.DAILY_SUMMARY.keys, "avg_price AS fuel_day_avg")
+    return join_summary(prices, fuel_means, jobs.DAILY_SUMMARY.keys, "left", spread_by=["price_id"]).selectExpr(
+        *PRICE_KEY,
+        "price",
+        "archived",
+        f"IF(price_id <= {before.last_price_id()}, price_id, NULL) AS stored_price_id",
+        "price_id",
+        "fuel_day_avg",
+        "archive_day_avg",
+    )
+
+
+def store_sql_access(spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF) -> DataFrame:
+    """What one SQL query says of each station in a copy of the store, before and after the clean messages."""
+    store_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")).path
+    parameters = {"cutoff": moment(period_start(as_of))}
+    loaded = materialize(jobs.query_store(spark, store_dir, STATION_ACTIVITY, parameters))
+    messages = table_path(data_dir, "relay_messages")
+    start_ingester(spark, messages, store_dir, scratch_dir(spark, "progress")).awaitTermination()
+    states = {"loaded": loaded, "ingested": spark.sql(STATION_ACTIVITY, parameters)}
+    return union_all(rows.select(F.lit(state).alias("store_state"), "*") for state, rows in states.items())
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stale or early price when a copy of the store is repaired after taking the raw feed."""
+    store_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")).path
+    messages = table_path(data_dir, "feed_messages")
+    start_feed_to_store(spark, messages, store_dir, scratch_dir(spark, "progress")).awaitTermination()
+    recover_prices(spark, store_dir)
+    return recovery_outcomes(spark, store_dir)
 
 
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from forecourt.feed.archive import valid_combined, valid_prices, valid_stations
 from forecourt.feed.bursts import BURSTS
 from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.records import record_texts
-from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_STATION, TOPICS
+from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, TOPICS
 from forecourt.functions.times import moment
 from forecourt.jobs.store import check_store, load_store
 from forecourt.operators.skew import skew_join
@@ -26,8 +26,9 @@ from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, series
-from forecourt.streaming.live_system import start_live_system
+from forecourt.streaming.live_system import start_live_system, start_publishers
 from forecourt.streaming.runner import Intake, wait_for
+from forecourt.streaming.sinks import FolderSink
 
 RESTART_AT = datetime(2023, 11, 10, 12)
 
@@ -37,9 +38,19 @@ _Job = Callable[..., StreamingQuery | list[StreamingQuery]]
 def snapshot_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered station and price messages that the gatherer makes of the snapshots."""
     messages = _output_of(gatherer.start_gatherer, spark, data_dir, "snapshots").appended(gatherer.GATHERED)
-    code = F.when(F.col("topic") == RAW_STATION, record_texts("station")["code"])
-    code = code.otherwise(record_texts("price")["stationcode"]).alias("code")
-    return messages.select("snapshot_id", "message_no", "topic", "element_no", code, "payload", "seq")
+    return messages.select("snapshot_id", "message_no", "topic", "element_no", _station_code(), "payload", "seq")
+
+
+def topics_to_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of all five topics as a sink has them from gatherer and cleaner, each with its origin."""
+    sink = FolderSink(scratch_dir(spark, "sink"))
+    _catch_up(start_publishers, spark, data_dir, "snapshots", sink=sink, store_dir=data_dir)
+    messages, origin = sink.messages(spark, gatherer.GATHERED.schema), ["snapshot_id", "element_no"]
+    is_raw = F.col("topic").isin(RAW_STATION, RAW_PRICE)
+    # A clean message keeps the `seq` of the raw one that it comes from.
+    clean = messages.where(~is_raw).drop(*origin).join(messages.where(is_raw).select("seq", *origin), "seq")
+    delivered = union_all([messages.where(is_raw), clean])
+    return delivered.select("snapshot_id", "topic", "element_no", _station_code(), "payload", "seq")
 
 
 def today_price_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +171,11 @@ def hourly_fuel_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output_of(boards.start_hourly_prices, spark, data_dir).merged(boards.HOURLY_PRICES)
 
 
+def _station_code() -> Column:
+    of_price = F.when(F.col("topic").isin(RAW_PRICE, CLEAN_PRICE), record_texts("price")["stationcode"])
+    return of_price.otherwise(record_texts("station")["code"]).alias("code")
+
+
 def _catch_up(start: _Job, spark: SparkSession, data_dir: str, table: str, **settings: Any) -> None:
     progress_dir = scratch_dir(spark, "progress")
     wait_for(start(spark, source=table_path(data_dir, table), progress_dir=progress_dir, **settings))

@@ -6,16 +6,20 @@ import json
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import reduce
-from typing import Any
+from functools import cache, reduce
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_Result = TypeVar("_Result")
+
 _LEAST_TASK_BYTES = 128 << 10
 _LEAST_SPLIT_BYTES = 4 << 20
+_TINY_BYTES = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,6 +42,11 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(cores, column) if small else rows.hint("rebalance", column)
 
 
+def alone_if_tiny(rows: DataFrame) -> DataFrame:
+    """Keep rows of up to a megabyte in one task, where grouping and sorting them takes no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _TINY_BYTES else rows
+
+
 def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will use.
 
@@ -55,6 +64,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def shared(step: Callable[[], _Result]) -> Callable[[], _Result]:
+    """A step that several parallel actions need. The first to ask for it runs it, and the others wait for it."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> _Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows of numbers and text as a constant in the plan. `createDataFrame` would start Python workers."""
     names = StructType.fromDDL(schema).names
@@ -64,7 +84,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return small_table(spark, [], schema).limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A write option for tables that nobody can see before they are complete, and that so need no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def escape_glob(path: str) -> str:
     """The path with its wildcard characters made literal."""
@@ -32,10 +38,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Make the folder unless it exists."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, in the form that means the same from any working folder."""
     file_system, target = _resolve(spark, path)
-    file_system.mkdirs(target)
+    return file_system.makeQualified(target).toString()
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A hidden folder to write into. It gets its name if the block succeeds, and is removed otherwise."""
+    staging = f"{parent}/_staging-{uuid4().hex}"
+    try:
+        yield staging
+        rename(spark, staging, f"{parent}/{name}")
+    except Exception:
+        remove_own(spark, staging)
+        raise
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -7,9 +7,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.runtime import files
 from forecourt.runtime.evaluation import in_parallel
@@ -31,10 +32,17 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
     path = scratch_dir(rows.sparkSession, "stage")
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**files.UNMARKED, **(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(path))
 
 
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and gather aggregates of bounded size while they are written, which spares a scan."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return written, observation.get
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables side by side."""
     return in_parallel(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])

@@ -1,91 +1,35 @@
 """Output folders that grow by whole commits.
 
-A commit is one sub-folder, `<number>-<label>/<table>/`, holding everything that one run or one
-micro-batch wrote. It is written under a hidden name and then renamed, so its tables appear together
-or not at all, and a failed or repeated write harms nothing. No commit is ever changed or removed.
+A commit is one sub-folder, `commit=<number>-<label>`, with everything that one run or one micro-batch wrote. It is
+written under a hidden name and then renamed, so its tables appear together or not at all, and a failed or repeated
+write harms nothing. No commit is ever changed or removed.
 
+Keyed tables lie in `commit=<...>/table=<name>/day=<date>`, so Spark discovers and prunes their partitions itself.
 A folder takes one writer at a time, and needs the atomic rename that Spark's checkpoints need too.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from uuid import uuid4
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.keyed import split_contested
 from forecourt.runtime import files
-from forecourt.runtime.evaluation import empty_table, gather_by, in_parallel
+from forecourt.runtime.evaluation import empty_table, in_parallel, union_all
+from forecourt.sources.layout import COMMIT_NO, DAY, Content, KeyedTable, Table, on_days
 
-_COMMIT_NAME = "[0-9]" * 9 + "-*"
-_COMMIT_NO = "commit_no"
+_COMMITS = "commit=" + "[0-9]" * 9
 # Starts the label of a commit of full copies, and sorts it behind the commit whose number it takes.
 _COPY_LABEL = "~"
-_DAY = "day"
-# Beyond this many commits, a listing looks into all of them and spares itself their names.
-_MOST_NAMED = 200
 
-
-def newest(column: str) -> Column:
-    """Merge rule: the value of the last commit that has the key, even if it is null."""
-    return F.max_by(column, _COMMIT_NO)
-
-
-def oldest(column: str) -> Column:
-    """Merge rule: the value of the first commit that has the key."""
-    return F.min_by(column, _COMMIT_NO)
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """How one table of a commit is written and read."""
-
-    name: str
-    schema: str | None = None
-    format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
-    # A time or date column; each of its dates gets a folder.
-    by_date_of: str | None = None
-
-
-@dataclass(frozen=True, eq=False)
-class KeyedTable:
-    """A table with one row per key, to which each commit adds only the rows that changed.
-
-    A column without an entry in `rules` takes its newest value. A table that grows with time should
-    name the key that holds the time as `time_key`. Its copies and changes then have a folder per date,
-    so that a reader opens only the dates that it wants, and compaction rewrites only those that changed.
-    """
-
-    name: str
-    schema: str
-    keys: Sequence[str]
-    rules: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-    time_key: str | None = None
-
-    @property
-    def changes(self) -> Table:
-        return Table(f"{self.name}.changes", f"{self.schema}, {_COMMIT_NO} int", by_date_of=self.time_key)
-
-    @property
-    def full_copy(self) -> Table:
-        return Table(self.name, self.schema, by_date_of=self.time_key)
-
-
-# A function stands for rows whose planning runs Spark jobs; it is called while the other tables are written.
-# Several DataFrames are the blocks of a very wide table, and are written as `name`, `name.2` and so on.
-Content = DataFrame | Callable[[], DataFrame] | Iterable[DataFrame] | MLWritable
 Outputs = Mapping[str | Table | KeyedTable, Content]
-DayFilter = Callable[[date], bool]
 
 
 @dataclass(frozen=True)
@@ -107,15 +51,16 @@ class Commit:
 
     @property
     def path(self) -> str:
-        return f"{self.folder}/{self.name}"
+        return f"{self.folder}/commit={self.name}"
+
+    @cached_property
+    def tables(self) -> set[str]:
+        return set(self.schemas or files.find(self.spark, self.path, "*"))
 
     def read(self, table: str | Table) -> DataFrame:
         """One table as this commit wrote it."""
         table = _declared(table)
-        path = files.escape_glob(f"{self.path}/{table.name}")
-        schema = table.schema or self.schemas.get(table.name)
-        options = {"recursiveFileLookup": bool(table.by_date_of), **table.options}
-        return self.spark.read.load(path, table.format, schema, **options)
+        return table.read(self.spark, [self.path], self.schemas.get(table.name))
 
 
 class CommitFolder:
@@ -125,13 +70,11 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self.commits: list[Commit] = []
-        self._listed: dict[tuple[str, str], list[str]] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Take in the names of the commits that others have made. A commit is looked into only when needed."""
-        new = set(files.find(self.spark, self.path, _COMMIT_NAME)) - {commit.name for commit in self.commits}
-        self.commits += [Commit(self.spark, self.path, name) for name in new]
+        self.commits += [Commit(self.spark, self.path, name) for name in self._unseen(f"{_COMMITS}-*")]
         self.commits.sort(key=lambda commit: commit.name)
 
     @property
@@ -144,148 +87,126 @@ class CommitFolder:
 
     def last_holding(self, table: str | Table) -> Commit | None:
         """The newest commit that wrote the table, if there is one."""
-        table = _declared(table)
-        commits = self._holding(table, self.commits[-2:]) or self._holding(table, self.commits)
-        return commits[-1] if commits else None
+        return next((commit for commit in reversed(self.commits) if _declared(table).name in commit.tables), None)
+
+    def holding(self, table: Table, after: int = -1) -> list[Commit]:
+        """The commits numbered above `after` that wrote the table."""
+        return [commit for commit in self.commits if commit.number > after and table.name in commit.tables]
 
     def copies_of(self, table: KeyedTable) -> list[Commit]:
-        """The commits with a full copy of the table, or of some of its dates, oldest first."""
-        return self._holding(table.full_copy, [one for one in self.commits if one.label.startswith(_COPY_LABEL)])
+        """The commit with the last copy of the whole table, and those that have replaced some of its dates since."""
+        copies = []
+        for commit in reversed(self.commits):
+            if commit.label.startswith(_COPY_LABEL) and table.full_copy.name in commit.tables:
+                copies.append(commit)
+                if table.editions.name not in commit.tables:
+                    break
+        return copies[::-1]
+
+    def changes_to(self, table: KeyedTable) -> list[Commit]:
+        """The commits with changes that no copy includes yet."""
+        copies = self.copies_of(table)
+        return self.holding(table.changes, copies[-1].number if copies else -1)
 
     def commit(self, outputs: Outputs, label: str | None = None) -> Commit:
         """Write the tables as one new commit. A keyed table's rows must hold each key once."""
-        number = self.last_number + 1
-        tables = {}
+        number, tables = self.last_number + 1, {}
         for table, rows in outputs.items():
             if isinstance(table, KeyedTable):
-                tables[table.changes] = rows.withColumn(_COMMIT_NO, F.lit(number))
-            else:
-                tables[_declared(table)] = rows
-        return self._write(number, label or uuid4().hex, tables)
+                table, rows = table.changes, rows.withColumn(COMMIT_NO, F.lit(number))
+            tables[_declared(table)] = rows
+        return self._write(f"{number:09d}-{label or uuid4().hex}", tables, f"commit={number:09d}-[^{_COPY_LABEL}]*")
 
-    def replace(self, contents: Outputs, emptied: Collection[date] = ()) -> Commit:
+    def replace(self, contents: Outputs, days: DataFrame | None = None) -> Commit:
         """Write full copies of keyed tables, which stand in for all their changes in this view.
 
-        For a table with a time key, the copy replaces only the dates that it has rows for, and those
-        `emptied`. They must include all of its `changed_days`.
-
-        The copies take the number of the last commit in the view, so whatever a running job commits in
-        the meantime still applies on top of them.
+        With `days`, a table with a time key is replaced only on those dates, which must include its `changed_days`.
+        The copies take the number of the last commit in the view, so whatever a running job commits in the
+        meantime still applies on top of them.
         """
-        tables = {
-            table.full_copy if isinstance(table, KeyedTable) else _declared(table): rows
-            for table, rows in contents.items()
-        }
-        return self._write(self.last_number, f"{_COPY_LABEL}{time.time_ns()}", tables, emptied)
+        name, tables = f"{self.last_number:09d}-{_COPY_LABEL}{time.time_ns()}", {}
+        for table, rows in contents.items():
+            tables[table.full_copy if isinstance(table, KeyedTable) else _declared(table)] = rows
+            if days is not None and isinstance(table, KeyedTable) and table.time_key:
+                editions = union_all([days.select(DAY, F.lit(name).alias("edition")), self._editions(table)])
+                tables[table.editions] = editions.groupBy(DAY).agg(F.max("edition").alias("edition"))
+        return self._write(name, tables, f"{_COMMITS}-{_COPY_LABEL}*")
 
     def compact(self, *tables: KeyedTable) -> Commit | None:
         """Fold the changes of keyed tables into full copies. Tables and dates without changes are left alone."""
         self.refresh()
-        changed = [table for table in tables if self._changes_to(table)]
-        contents = {table: self.merged(table, self.changed_days(table).__contains__) for table in changed}
-        return self.replace(contents) if contents else None
+        changed = [table for table in tables if self.changes_to(table)]
+        dated = [self.changed_days(table) for table in changed if table.time_key]
+        days = union_all(dated) if dated else None
+        contents = {table: partial(self.merged, table, on_days(days) if table.time_key else None) for table in changed}
+        return self.replace(contents, days) if contents else None
 
-    def changed_days(self, table: KeyedTable) -> set[date]:
-        """The dates on which a table has changes that no copy includes yet."""
-        return {day for day, _ in self._day_folders(table.changes, self._changes_to(table))}
+    def changed_days(self, table: KeyedTable) -> DataFrame:
+        """The `day` of every change that no copy includes yet."""
+        return self._partitioned(table.changes, self.changes_to(table)).select(DAY)
 
     def latest(self, table: str | Table) -> DataFrame:
         """A table that each commit replaces: its newest edition."""
         commit = self.last_holding(table)
-        return commit.read(table) if commit else self._read(_declared(table), [])
+        return commit.read(table) if commit else self.appended(table)
 
     def appended(self, table: str | Table, after: int = -1) -> DataFrame:
         """A table that each commit adds to: the rows of all commits numbered above `after`."""
         table = _declared(table)
-        return self._read(table, _folders(table, self._holding(table, self._after(after))))
+        return table.read(self.spark, [commit.path for commit in self.holding(table, after)])
 
-    def merged(self, table: KeyedTable, days: DayFilter | None = None) -> DataFrame:
-        """A keyed table as it stands, or some dates of it: its newest full copy with the later changes applied."""
-        copied, changed = self._parts(table, days)
-        copy = self._read(table.full_copy, copied)
-        if not changed:
+    def merged(self, table: KeyedTable, where: Column | None = None) -> DataFrame:
+        """A keyed table as it stands, or its rows that meet a condition on their key and their `day`."""
+        copy, changes = (rows.drop(DAY) for rows in self._parts(table, where))
+        if not self.changes_to(table):
             return copy
-        changes = self._read(table.changes, changed)
-        if not copied:
-            return _fold(table, changes) if len(changed) > 1 else changes.drop(_COMMIT_NO)
+        if not self.copies_of(table):
+            return table.fold(changes) if self.changes_to(table)[1:] else changes.drop(COMMIT_NO)
         contested, untouched = split_contested(copy, changes, table.keys, table.time_key)
-        return _fold(table, changes.unionByName(contested.withColumn(_COMMIT_NO, F.lit(0)))).unionByName(untouched)
+        return table.fold(changes.unionByName(contested.withColumn(COMMIT_NO, F.lit(0)))).unionByName(untouched)
 
-    def versions(self, table: KeyedTable) -> DataFrame:
-        """A keyed table's rows before merging, which is cheaper where a repeated key does no harm."""
-        copied, changed = self._parts(table, None)
-        return self._read(table.full_copy, copied + changed)
+    def versions(self, table: KeyedTable, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A keyed table's rows before merging, which is cheaper where a repeated key does no harm.
 
-    def _after(self, number: int) -> list[Commit]:
-        return [commit for commit in self.commits if commit.number > number]
+        `narrow` is applied right above each scan, where the rows still have their `day`.
+        """
+        return union_all(narrow(rows).drop(DAY, COMMIT_NO) for rows in self._parts(table, None))
 
-    def _changes_to(self, table: KeyedTable) -> list[Commit]:
+    def _parts(self, table: KeyedTable, where: Column | None) -> list[DataFrame]:
+        """The newest copy of every date, and the later changes."""
         copies = self.copies_of(table)
-        return self._holding(table.changes, self._after(copies[-1].number if copies else -1))
-
-    def _parts(self, table: KeyedTable, days: DayFilter | None) -> tuple[list[str], list[str]]:
-        """The folders of the table's newest copy, which may differ from date to date, and those of later changes."""
-        copies, changes = self.copies_of(table), self._changes_to(table)
-        copied, changed = _folders(table.full_copy, copies[-1:]), _folders(table.changes, changes)
-        if table.time_key and (days or len(copies) > 1):
-            newest_copies = dict(self._day_folders(table.full_copy, copies))
-            copied = [path for day, path in newest_copies.items() if not days or days(day)]
-        if table.time_key and days:
-            changed = [path for day, path in self._day_folders(table.changes, changes) if days(day)]
-        return copied, changed
-
-    def _holding(self, table: Table, commits: Sequence[Commit]) -> list[Commit]:
-        self._list([commit for commit in commits if not commit.schemas], "*")
-        return [commit for commit in commits if table.name in (commit.schemas or self._listed[commit.name, "*"])]
-
-    def _day_folders(self, table: Table, commits: Sequence[Commit]) -> list[tuple[date, str]]:
-        pattern = f"{table.name}/{_DAY}=*"
-        self._list(commits, pattern)
-        return [
-            (date.fromisoformat(name.partition("=")[2]), f"{commit.path}/{table.name}/{name}")
-            for commit in commits
-            for name in self._listed[commit.name, pattern]
-        ]
-
-    def _list(self, commits: Sequence[Commit], pattern: str) -> None:
-        """Find what matches the pattern in each commit, in one request. Commits never change, so once is enough."""
-        found = {commit.name: [] for commit in commits if (commit.name, pattern) not in self._listed}
-        if found:
-            named = len(found) <= _MOST_NAMED
-            wanted = f"{{{','.join(map(files.escape_glob, found))}}}" if named else _COMMIT_NAME
-            for path in files.find(self.spark, self.path, f"{wanted}/{pattern}"):
-                found.setdefault(path.partition("/")[0], []).append(path.rpartition("/")[2])
-            self._listed |= {(name, pattern): matches for name, matches in found.items()}
-
-    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            paths = list(map(files.escape_glob, folders))
-            return self.spark.read.load(paths, table.format, table.schema, recursiveFileLookup=True, **table.options)
-        if table.schema is None:
-            raise FileNotFoundError(f"no commit in {self.path} holds the table {table.name}")
-        return empty_table(self.spark, table.schema)
-
-    def _write(
-        self, number: int, label: str, tables: Mapping[Table, Content], emptied: Collection[date] = ()
-    ) -> Commit:
-        staging = f"{self.path}/_staging-{uuid4().hex}"
-        saves = [partial(_save, content, table, staging) for table, content in tables.items()]
-        try:
-            schemas = {table.name: schema for table, schema in zip(tables, in_parallel(self.spark, *saves))}
-            for table in tables:
-                for day in emptied if table.by_date_of else ():
-                    files.make_folder(self.spark, f"{staging}/{table.name}/{_DAY}={day}")
-            # A copy must build on all earlier copies, and any other commit must have its number to itself.
-            rivals = f"*-{_COPY_LABEL}*" if label.startswith(_COPY_LABEL) else f"{number:09d}-[^{_COPY_LABEL}]*"
-            if unseen := set(files.find(self.spark, self.path, rivals)) - {commit.name for commit in self.commits}:
+        copy = self._partitioned(table.full_copy, copies)
+        if copies[1:]:
+            # One row per date. Spark evaluates the subquery first, and then opens only the partitions that it names.
+            editions = self._editions(table).coalesce(1).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
+            edition = F.coalesce(F.try_element_at(editions.scalar(), F.col(DAY)), F.lit(copies[0].name))
+            copy = copy.where(F.col("commit") == edition)
+        parts = copy, self._partitioned(table.changes, self.changes_to(table))
+        return [(rows if where is None else rows.where(where)).drop("commit", "table") for rows in parts]
+
+    def _editions(self, table: KeyedTable) -> DataFrame:
+        last = [commit.path for commit in self.copies_of(table)[-1:] if table.editions.name in commit.tables]
+        return table.editions.read(self.spark, last)
+
+    def _partitioned(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
+        schema = f"{table.schema}, commit string, table string" + (f", {DAY} date" if table.by_date_of else "")
+        paths = [files.escape_glob(f"{commit.path}/{table.name}") for commit in commits]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(paths, table.format, schema, basePath=self.path)
+
+    def _unseen(self, pattern: str) -> set[str]:
+        found = {name.removeprefix("commit=") for name in files.find(self.spark, self.path, pattern)}
+        return found - {commit.name for commit in self.commits}
+
+    def _write(self, name: str, tables: Mapping[Table, Content], rivals: str) -> Commit:
+        """A copy must build on all earlier copies, and any other commit must have its number to itself."""
+        with files.new_folder(self.spark, self.path, f"commit={name}") as staging:
+            schemas = in_parallel(self.spark, *[partial(table.write, rows, staging) for table, rows in tables.items()])
+            if unseen := self._unseen(rivals):
                 raise FileExistsError(f"another writer has committed {min(unseen)} to {self.path}")
-        except Exception:
-            files.remove_own(self.spark, staging)
-            raise
-        commit = Commit(self.spark, self.path, f"{number:09d}-{label}", schemas)
-        files.rename(self.spark, staging, commit.path)
-        self.commits.append(commit)
-        return commit
+        self.commits.append(Commit(self.spark, self.path, name, dict(zip((table.name for table in tables), schemas))))
+        return self.commits[-1]
 
 
 def publish(spark: SparkSession, output_dir: str, outputs: Outputs) -> Commit:
@@ -295,34 +216,3 @@ def publish(spark: SparkSession, output_dir: str, outputs: Outputs) -> Commit:
 
 def _declared(table: str | Table) -> Table:
     return Table(table) if isinstance(table, str) else table
-
-
-def _folders(table: Table, commits: Sequence[Commit]) -> list[str]:
-    return [f"{commit.path}/{table.name}" for commit in commits]
-
-
-def _save(content: Content, table: Table, folder: str) -> StructType | None:
-    path = f"{folder}/{table.name}"
-    content = content() if callable(content) else content
-    if isinstance(content, DataFrame):
-        _save_rows(content, table, path)
-        return content.schema
-    if isinstance(content, MLWritable):
-        content.save(path)
-    else:
-        for number, block in enumerate(content, 1):
-            _save_rows(block, table, path if number == 1 else f"{path}.{number}")
-    return None
-
-
-def _save_rows(rows: DataFrame, table: Table, path: str) -> None:
-    partition_by = list(table.partition_by)
-    if table.by_date_of:
-        rows, partition_by = gather_by(rows.withColumn(_DAY, F.to_date(table.by_date_of)), _DAY), [_DAY]
-    rows.write.save(path, table.format, partitionBy=partition_by, **table.options)
-
-
-def _fold(table: KeyedTable, versions: DataFrame) -> DataFrame:
-    columns = [name for name in versions.columns if name != _COMMIT_NO]
-    values = [table.rules.get(name, newest)(name).alias(name) for name in columns if name not in table.keys]
-    return versions.groupBy(*table.keys).agg(*values).select(*columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from pyspark.sql.types import DoubleType, IntegralType, StructType
 
 from forecourt import schemas
 from forecourt.functions.numbers import parse_decimal, parse_integer
-from forecourt.operators.skew import join_summary
-from forecourt.runtime.scratch import materialize
-from forecourt.sources.commits import Table
+from forecourt.runtime.evaluation import evaluate_once, union_all
+from forecourt.sources.layout import Table
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
@@ -27,41 +27,42 @@ def export_table(dataset: str) -> Table:
 def read_export(spark: SparkSession, path: str, dataset: str, by_name: bool = False) -> tuple[DataFrame, DataFrame]:
     """The typed rows of one dataset's files, and its unreadable lines, unchanged, with their file and reason.
 
-    Every line but the header and the empty ones is in one of the two. The files have the table's columns
-    in order. With `by_name`, their common header says where the columns are, in any case and with or
-    without underscores, and further columns are ignored.
+    Both are plans straight over the files. Every line but the header and the empty ones is in one of the two.
+    The files have the table's columns in order. With `by_name`, their common header says where the columns
+    are, in any case and with or without underscores, and further columns are ignored.
     """
     schema = StructType.fromDDL(schemas.TABLES[dataset])
     columns = schema.names
     if by_name:
         header = spark.read.csv(path, header=True, recursiveFileLookup=True, **_DIALECT).columns
         columns = _match_header(header, columns)
-    lines = _records(spark, path, columns)
+    layout = ", ".join(f"{name} string" for name in [*columns, "_broken"])
+    fields = F.from_csv("line_text", layout, {**_DIALECT, "columnNameOfCorruptRecord": "_broken"})
+    lines = evaluate_once(_filled_lines(spark, path), _fields=fields).select("file_path", "line_text", "_fields.*")
 
     numbers = _number_columns(schema)
     reason = F.when(F.isnotnull("_broken"), "wrong_field_count")
     for name, number in numbers.items():
         reason = reason.when(F.isnotnull(name) & F.isnull(number), "bad_number")
-    unreadable = lines.select(F.lit(dataset).alias("dataset"), "file_path", "line_text", reason.alias("reason"))
+    judged = union_all([lines.withColumn("reason", reason), _blank_lines(spark, path)])
+    unreadable = judged.select(F.lit(dataset).alias("dataset"), "file_path", "line_text", "reason")
     return lines.where(F.isnull(reason)).withColumns(numbers).select(*schema.names), unreadable.dropna(subset="reason")
 
 
-def _records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Each record's line beside its fields as text. Spark's CSV source would drop the lines that are only spaces."""
-    layout = ", ".join(f"{name} string" for name in [*columns, "_broken"])
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("_line"),
-            F.col("value").alias("line_text"),
-            F.from_csv("value", layout, {**_DIALECT, "columnNameOfCorruptRecord": "_broken"}).alias("_fields"),
-        )
-    )
-    beginnings = lines.where("file_block_start = 0").groupBy("file_path")
-    headers = beginnings.agg(F.min("_line").alias("_line")).select("_line")
-    records = join_summary(lines.where("line_text <> ''"), headers, ["_line"], "left_anti", spread_by=["_line"])
-    return records.select("file_path", "line_text", "_fields.*")
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line below a file's header that is more than white space, verbatim.
+
+    Spark's CSV source drops the headers as it scans. Without quoting, and with a separator drawn at random, it
+    leaves each other line in one piece.
+    """
+    whole = {"sep": token_hex(10), "quote": "", "escape": "", "header": True, "recursiveFileLookup": True}
+    return spark.read.csv(path, "line_text string", **whole).select("_metadata.file_path", "line_text")
+
+
+def _blank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of only spaces, which the CSV source passes over, with the reason for which they are no record."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\A[\x00-\x20]++\z"))
+    return lines.selectExpr("_metadata.file_path", "value AS line_text", "'wrong_field_count' AS reason")
 
 
 def _match_header(header: Sequence[str], wanted: Sequence[str]) -> list[str]:

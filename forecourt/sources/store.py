@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.times import moment
-from forecourt.operators.keyed import last_per_key, with_unique_ids
+from forecourt.functions.times import from_micros, moment
+from forecourt.operators.keyed import last_per_key, split_contested, with_unique_ids
 from forecourt.runtime import files
-from forecourt.runtime.evaluation import small_table, union_all
+from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_COLUMNS, PRICE_KEY, STATION_COLUMNS
-from forecourt.sources.commits import Commit, CommitFolder, DayFilter, KeyedTable, oldest
+from forecourt.sources.archive import ARCHIVED_COLUMNS, Archive, days_of
+from forecourt.sources.commits import Commit, CommitFolder
+from forecourt.sources.footers import footer_maxima
+from forecourt.sources.layout import DAY, KeyedTable, oldest, on_days
 from forecourt.sources.tables import read_table, table_path
 
 STATIONS = KeyedTable("stations", schemas.STORED_STATIONS, keys=["code"])
-# `writes` counts how often ingestion wrote the key. A key keeps the id that it was first given.
+# `writes` counts how often ingestion wrote the key, and `last_seq` is the message that did so last.
+# A key keeps the id that it was first given.
 PRICES = KeyedTable(
     "prices",
-    f"{schemas.STORED_PRICES}, writes bigint",
+    f"{schemas.STORED_PRICES}, writes bigint, last_seq bigint",
     keys=PRICE_KEY,
     rules={"price_id": oldest, "writes": F.sum},
     time_key="lastupdated",
 )
-# The highest id that was in use when prices last left the store, so that none of theirs is given out again.
-_RETIRED_IDS = KeyedTable("retired_ids", "price_id bigint", keys=["price_id"])
+# Where prices have gone, the latest time among them, and a number that none of their ids exceeds.
+_ARCHIVE_LINK = KeyedTable("archive", "path string, until timestamp_ntz, last_id bigint", keys=["path"])
 
 
 class Store:
@@ -41,59 +45,71 @@ class Store:
         self.spark = spark
         self.path = path
         self.folder = CommitFolder(spark, path)
-        self._ids_seen_through: int | None = None
-        self._last_id = 0
+        self._measured: set[str] = set()
+        self._maxima: dict[str, int] = {}
+        self._links: dict[str, Row] = {}
 
     def stations(self) -> DataFrame:
         """All stations."""
         plain = self._plain("stored_stations")
         return self.folder.merged(STATIONS) if plain is None else plain
 
-    def prices(self) -> DataFrame:
-        """All prices."""
-        return self._prices(None)
+    def prices(self, where: Column | None = None) -> DataFrame:
+        """The live prices, or those that meet a condition on their key and on `day`, the partition of their date."""
+        plain = self._plain("stored_prices")
+        if plain is None:
+            return self.folder.merged(PRICES, where)
+        if where is not None:
+            plain = plain.withColumn(DAY, F.to_date("lastupdated")).where(where).drop(DAY)
+        return plain.selectExpr("*", "0L AS writes", "bigint(NULL) AS last_seq")
 
     def prices_after(self, cutoff: datetime) -> DataFrame:
-        """The prices set after, not at, the cutoff. Earlier dates are not read."""
-        return self._prices(lambda day: day >= cutoff.date()).where(F.col("lastupdated") > moment(cutoff))
+        """The live prices set after, not at, the cutoff. Earlier dates are not read."""
+        return self.prices(set_after(cutoff))
 
     def prices_until(self, cutoff: datetime) -> DataFrame:
-        """The prices set at or before the cutoff. Later dates are not read."""
-        return self._prices(lambda day: day <= cutoff.date()).where(F.col("lastupdated") <= moment(cutoff))
-
-    def prices_on(self, days: Collection[date]) -> DataFrame:
-        """The prices set on the given dates. Other dates are not read."""
-        prices = self._prices(set(days).__contains__)
-        if not days:
-            return prices.limit(0)
-        first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-        return prices.where(
-            F.col("lastupdated").between(moment(first), moment(last))
-            & F.to_date("lastupdated").isin([str(day) for day in days])
-        )
+        """The live prices set at or before the cutoff. Later dates are not read."""
+        return self.prices(_set_until(cutoff))
+
+    def archive(self) -> Archive | None:
+        """The archive that prices have moved to, if any have."""
+        return Archive(self.spark, link.path) if (link := self._link()) else None
+
+    def all_prices(self, where: Column | None = None) -> DataFrame:
+        """Like `prices`, but of all time: every key once, with whether it is `archived`.
+
+        A correction of an archived price is live until it is moved, and hides the archived row meanwhile.
+        """
+        live = self.prices(where).select(*ARCHIVED_COLUMNS, F.lit(False).alias("archived"))
+        if not (link := self._link()):
+            return live
+        old = _set_until(link.until) if where is None else _set_until(link.until) & where
+        hiding = materialize(self.prices(old).select(*PRICE_KEY))
+        contested, untouched = split_contested(self.archive().prices(where), hiding, PRICE_KEY, "lastupdated")
+        archived = union_all([untouched, contested.join(hiding, PRICE_KEY, "left_anti")])
+        return live.unionByName(archived.withColumn("archived", F.lit(True)))
 
     def latest_update(self, default: datetime) -> datetime:
-        """The time of the newest price, or the default if there is none."""
-        return self._price_versions().agg(F.max("lastupdated")).first()[0] or default
+        """The time of the newest price, or the default if there is none.
+
+        It comes from the files' footers. Only a plain table is scanned, as its files may be anyone's.
+        """
+        if not self.folder.commits:
+            return self.prices().agg(F.max("lastupdated")).first()[0] or default
+        return default if (micros := self._greatest("lastupdated")) is None else from_micros(micros)
 
     def last_price_id(self) -> int:
-        """A number that no price id exceeds. After the first call, only newer commits are read."""
-        through = self.folder.last_number
-        if through != self._ids_seen_through:
-            seen = self._ids_seen_through
-            rows = self._ids_ever_used() if seen is None else self.folder.appended(PRICES.changes, after=seen)
-            self._last_id = max(self._last_id, rows.agg(F.max("price_id")).first()[0] or 0)
-            self._ids_seen_through = through
-        return self._last_id
+        """A number that no id of a live or archived price exceeds, found like the `latest_update`."""
+        if not self.folder.commits:
+            return self.prices().agg(F.max("price_id")).first()[0] or 0
+        return max(self._greatest("price_id") or 0, link.last_id if (link := self._link()) else 0)
 
     def create(self, source: Store | None = None) -> Store:
         """Create each table unless it exists: empty, or as a copy from another store."""
         source = source or self
         contents = {STATIONS: source.stations, PRICES: source.prices}
-        absent = {table: read() for table, read in contents.items() if not self.folder.copies_of(table)}
-        if absent:
+        if absent := {table: read for table, read in contents.items() if not self.folder.copies_of(table)}:
             self.folder.replace(absent)
-            self._ids_seen_through = None
         return self
 
     def station_changes(self, stations: DataFrame) -> DataFrame:
@@ -103,29 +119,59 @@ class Store:
     def price_changes(self, prices: DataFrame) -> DataFrame:
         """The rows to commit to `PRICES` for price records in `seq` order: the last of each key.
 
-        Every row brings an unused id, which counts only if its key turns out to be new.
+        A row brings the id under which its key is archived. Any other brings an unused id, which counts only
+        if its key turns out to be new.
         """
         latest = last_per_key(prices.select("seq", *PRICE_COLUMNS), PRICE_KEY, ["seq"], writes=F.count("*"))
-        return with_unique_ids(latest.drop("seq"), "price_id", PRICE_KEY, self.last_price_id())
-
-    def remove_prices(self, leaving: DataFrame, days: Collection[date]) -> Commit:
-        """Take out the prices with these `price_id`s, which lie on the given dates. Other dates are not rewritten."""
-        staying = self.prices_on({*days, *self.folder.changed_days(PRICES)}).join(leaving, "price_id", "left_anti")
-        retired = small_table(self.spark, [(self.last_price_id(),)], _RETIRED_IDS.schema)
-        return self.folder.replace({PRICES: staying, _RETIRED_IDS: retired}, emptied=days)
-
-    def _prices(self, days: DayFilter | None) -> DataFrame:
-        plain = self._plain("stored_prices")
-        if plain is None:
-            return self.folder.merged(PRICES, days)
-        return plain.withColumn("writes", F.lit(0).cast("bigint"))
-
-    def _ids_ever_used(self) -> DataFrame:
-        retired = [commit.read(_RETIRED_IDS.full_copy) for commit in self.folder.copies_of(_RETIRED_IDS)[-1:]]
-        return union_all([self._price_versions().select("price_id"), *retired])
-
-    def _price_versions(self) -> DataFrame:
-        return self.folder.versions(PRICES) if self.folder.commits else self.prices()
+        latest = latest.withColumnRenamed("seq", "last_seq")
+        changes = with_unique_ids(latest, "price_id", PRICE_KEY, self.last_price_id())
+        if not self._link():
+            return changes
+        changes = materialize(changes)
+        found = changes.join(self.archived_ids(changes), PRICE_KEY, "left")
+        return found.withColumn("price_id", F.coalesce("archived_id", "price_id")).drop("archived_id")
+
+    def archived_ids(self, prices: DataFrame) -> DataFrame:
+        """`Archive.ids_of` those prices that are old enough to be archived. The store must have an archive."""
+        return self.archive().ids_of(prices.where(F.col("lastupdated") <= moment(self._link().until)))
+
+    def corrections(self) -> DataFrame:
+        """The live prices whose key the archive holds too. The store must have an archive."""
+        old = materialize(self.prices_until(self._link().until))
+        return old.join(self.archived_ids(old), PRICE_KEY, "left_semi")
+
+    def remove_prices(self, leaving: DataFrame, archive: Archive) -> Commit:
+        """Take out prices that the archive has taken, and remember it. Only dates that change are rewritten."""
+        days = self.days_to_rewrite(leaving)
+        staying = self.prices(on_days(days)).join(leaving.select("price_id"), "price_id", "left_anti")
+        times = union_all([leaving.selectExpr("lastupdated AS until"), self.folder.merged(_ARCHIVE_LINK)])
+        link = times.agg(
+            F.lit(files.qualified(self.spark, archive.folder.path)).alias("path"),
+            F.max("until").alias("until"),
+            F.lit(self.last_price_id()).cast("bigint").alias("last_id"),
+        )
+        return self.folder.replace({PRICES: staying, _ARCHIVE_LINK: link}, days)
+
+    def days_to_rewrite(self, leaving: DataFrame) -> DataFrame:
+        """The `day` of every price that leaves, and of every change that is folded on that occasion."""
+        return days_of(leaving).union(self.folder.changed_days(PRICES))
+
+    def _link(self) -> Row | None:
+        for commit in self.folder.copies_of(_ARCHIVE_LINK):
+            if commit.name not in self._links:
+                self._links = {commit.name: commit.read(_ARCHIVE_LINK.full_copy).first()}
+        return next(iter(self._links.values()), None)
+
+    def _greatest(self, column: str) -> int | None:
+        """Commits never change, so only the footers of those not seen before are read."""
+        parts = {PRICES.full_copy: self.folder.copies_of(PRICES), PRICES.changes: self.folder.changes_to(PRICES)}
+        folders = {f"{commit.path}/{table.name}" for table, commits in parts.items() for commit in commits}
+        if new := sorted(folders - self._measured):
+            (found,) = footer_maxima(self.spark, new, PRICES.schema, ["price_id", "lastupdated"]).collect()
+            present = {name: value for name, value in found.asDict().items() if value is not None}
+            self._maxima |= {name: max(value, self._maxima.get(name, value)) for name, value in present.items()}
+            self._measured = folders
+        return self._maxima.get(column)
 
     def _plain(self, name: str) -> DataFrame | None:
         if self.folder.commits or not files.exists(self.spark, table_path(self.path, name)):
@@ -138,3 +184,12 @@ def open_store(spark: SparkSession, path: str) -> Store:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no store at {path}")
     return Store(spark, path)
+
+
+def set_after(cutoff: datetime) -> Column:
+    """Whether a price was set after, not at, the cutoff, in a form that also prunes the partitions by `day`."""
+    return F.expr(f"{DAY} >= DATE '{cutoff.date()}' AND lastupdated > TIMESTAMP_NTZ '{cutoff}'")
+
+
+def _set_until(cutoff: datetime) -> Column:
+    return F.expr(f"{DAY} <= DATE '{cutoff.date()}' AND lastupdated <= TIMESTAMP_NTZ '{cutoff}'")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.numbers import finite
 from forecourt.runtime.evaluation import use_all_cores
+from forecourt.sources.buckets import read_parquet
 
 _JSON_TABLES = ("snapshots", "feed_messages", "relay_messages")
 
@@ -26,7 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table. NaN and infinite doubles mean missing, and come out as null."""
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    rows = read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
     return use_all_cores(rows) if name in _JSON_TABLES else missing_as_null(rows)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
 from forecourt.functions.times import hour_start
-from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import KeyedTable, Table
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 AUDIT = Table("audit", schemas.MESSAGES)

@@ -1,7 +1,8 @@
 """Tables that follow the raw feed whatever order it arrives in, kept in Spark's streaming state.
 
 There is no watermark, since a price counts however late it is. The state therefore never shrinks, and
-is kept on disk by RocksDB.
+is kept on disk by RocksDB. A backlog in a folder is admitted a limited number of bytes at a time, so the
+tables advance while it is worked off, and a failure repeats only one such batch.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from forecourt.feed.archive import valid_prices
 from forecourt.functions.times import hour_start
 from forecourt.operators.keyed import last_per_key
 from forecourt.schemas import SERIES
-from forecourt.sources.commits import CommitFolder, KeyedTable
+from forecourt.sources.commits import CommitFolder
+from forecourt.sources.layout import KeyedTable
 from forecourt.streaming.runner import Intake, Source, message_stream, start_stateful
 
+BOARD_INTAKE = Intake(max_bytes=32 << 30)
+
 _SALTS = 1024
 
 PRICE_BOARD = KeyedTable(
@@ -39,7 +43,7 @@ HOURLY_PRICES = KeyedTable(
 
 
 def start_price_board(
-    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = BOARD_INTAKE
 ) -> StreamingQuery:
     """Keep each station and fuel's newest price: a correction replaces it, and a late older price does not."""
     prices = valid_prices(message_stream(spark, source, intake))
@@ -48,7 +52,7 @@ def start_price_board(
 
 
 def start_hourly_prices(
-    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = BOARD_INTAKE
 ) -> StreamingQuery:
     """Keep each fuel's price figures by the hour in which the prices were set, counting redeliveries once."""
     # The state compares bytes, by which -0.0 would differ from 0.0.

@@ -17,16 +17,19 @@ from forecourt.feed.records import (
     combined_payload,
     decode_prices,
     rejected,
+    station_payload,
 )
 from forecourt.feed.topics import TOPICS, by_sink, on_topic, republish
 from forecourt.runtime.evaluation import union_all
 from forecourt.runtime.scratch import materialize
 from forecourt.schemas import PRICE_COLUMNS, SERIES
-from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import KeyedTable, Table
 from forecourt.sources.store import open_store
 from forecourt.streaming.audit import AUDIT
 from forecourt.streaming.enrichment import KNOWN_STATIONS, last_announcements, with_stored_stations
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
+from forecourt.streaming.sinks import Sink
 from forecourt.streaming.state import MARK, open_raw_batch
 
 SERIES_MARKS = KeyedTable("series_marks", "stationcode string, fueltype string, mark timestamp_ntz", keys=SERIES)
@@ -45,6 +48,7 @@ def start_cleaner(
     progress_dir: str,
     intake: Intake = Intake(),
     follow_announcements: bool = False,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Validate raw messages, drop stale prices, add station details, and publish to the clean topics.
 
@@ -52,6 +56,7 @@ def start_cleaner(
     station moves it and is published as clean, but not as combined. The stations are read from the
     store for every batch, so those that the ingester adds need no restart. With `follow_announcements`,
     a station counts from its own message on, so that exactly the prices that get stored are combined.
+    The messages go to the output folder, and from there to any `sink`.
     """
     folder, store = CommitFolder(spark, output_dir), open_store(spark, store_dir)
     if follow_announcements:
@@ -68,7 +73,7 @@ def start_cleaner(
             located, learned = with_station(gated, store.stations()), {}
         prices = reject_unknown(located)
         messages = [
-            republish(accepted(stations), topics.CLEAN_STATION),
+            republish(accepted(stations), topics.CLEAN_STATION, station_payload()),
             republish(gated.where("passed"), topics.CLEAN_PRICE),
             republish(accepted(prices), topics.CLEAN_COMBINED, combined_payload()),
         ]
@@ -82,7 +87,7 @@ def start_cleaner(
         }
 
     stream = message_stream(spark, source, intake)
-    return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS])
+    return start_batches(stream, process, folder, progress_dir, intake, [KNOWN_STATIONS], sink=sink)
 
 
 def start_series_gate(

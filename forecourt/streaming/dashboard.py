@@ -15,15 +15,20 @@ from forecourt.feed.topics import CLEAN_COMBINED, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.dashboard import dashboard_tables
 from forecourt.operators.keyed import last_per_key, split_contested
-from forecourt.plans import dashboard, maps
+from forecourt.operators.skew import skew_join
+from forecourt.plans import dashboard, dashboard_upkeep, maps
 from forecourt.runtime.evaluation import union_all
-from forecourt.runtime.scratch import materialize, materialize_all, scratch_scope
+from forecourt.runtime.scratch import materialize, materialize_observed, scratch_scope
 from forecourt.schemas import COMBINED_KEY
-from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs
-from forecourt.sources.store import open_store
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import DAY, KeyedTable, on_days
+from forecourt.sources.store import open_store, set_after
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 REFRESH_SECONDS = 60
+# Up to this many records, their stations are named to the scans, which skip the pages of all others.
+# A larger batch would hit most pages anyway, and is only joined.
+_FEW_RECORDS = 200
 
 _LIVE_VALUES = ["price", "latitude", "longitude", "seq"]
 LIVE_PRICES = KeyedTable(
@@ -39,6 +44,13 @@ LATEST_PRICES = KeyedTable(
     f"{LIVE_PRICES.schema}, reported_today boolean, color string, popup string",
     keys=["code", "fueltype"],
 )
+STATION_DAYS = KeyedTable(
+    "station_days",
+    "code string, fueltype string, price_day date, price_rows bigint, priced_rows bigint, price_total double, "
+    "low_price double, low_time timestamp_ntz, price double, lastupdated timestamp_ntz",
+    keys=dashboard.STATION_DAY,
+    time_key="price_day",
+)
 
 
 def start_dashboard(
@@ -58,15 +70,16 @@ def start_dashboard(
     board = LiveDashboard(CommitFolder(spark, output_dir), store_dir, lambda: as_of or datetime.now(), fuels)
     stream = on_topic(message_stream(spark, source, intake), CLEAN_COMBINED)
     # The highest `seq` wins whenever it comes, so late input does no harm.
-    intake = replace(intake, accept_late=True)
-    return start_batches(stream, board.refresh, board.folder, progress_dir, intake, [LIVE_PRICES, LATEST_PRICES])
+    intake, kept = replace(intake, accept_late=True), [LIVE_PRICES, LATEST_PRICES, STATION_DAYS]
+    return start_batches(stream, board.refresh, board.folder, progress_dir, intake, kept)
 
 
 class LiveDashboard:
     """The editions of a dashboard. The whole period is read for the first one, and when the date changes.
 
-    In between, a refresh recomputes only the dates that its records touch, over the same state of the
-    store, and adds to `LATEST_PRICES` only the markers of their series.
+    In between, a refresh works over the same state of the store, and only on the station days that its records
+    touch. It takes their old figures out of the dates' totals, and puts their new ones in. Records that are newer
+    than all of their station day are just added to it; only a late or corrected one has its earlier prices read.
     """
 
     def __init__(
@@ -80,60 +93,75 @@ class LiveDashboard:
 
     def refresh(self, batch: Batch) -> Outputs | None:
         """The next edition together with the batch's records, or None if none is valid and within the period."""
-        if self._clock().date() != self._as_of.date():
+        if self._clock().date() != self._today:
             self._rebuild()
-        records = self._in_period(valid_combined(batch.rows)).select(*COMBINED_KEY, *_LIVE_VALUES)
-        arrived = materialize(last_per_key(records, COMBINED_KEY, ["seq"]))
-        touched = arrived.agg(F.collect_set(F.to_date("lastupdated"))).first()[0]
-        if not touched:
+        records = valid_combined(batch.rows).where(F.col("lastupdated") > moment(self._start))
+        records = last_per_key(records.select(*COMBINED_KEY, *_LIVE_VALUES), COMBINED_KEY, ["seq"])
+        arrived, seen = materialize_observed(records, rows=F.count("*"), days=F.collect_set(F.to_date("lastupdated")))
+        if not seen["rows"]:
             return None
-
-        untouched = self.folder.latest("day_figures").where(~_among(F.col("price_day"), touched))
-        live = self._with_earlier_records(arrived, touched)
-        history = dashboard.with_stations(
-            dashboard.by_code(self._store.prices_on(touched)), self._store.stations().select("code")
-        )
-        renewed = _day_figures(self._in_period(history), live)
-        days = materialize(untouched.unionByName(renewed))
-
-        today = self._as_of.date()
-        series = self.folder.merged(LATEST_PRICES).drop("color", "popup")
-        news = dashboard.series_figures(arrived, today)
-        changed = dashboard.merge_series(series.join(news, LATEST_PRICES.keys, "left_semi"), news)
+        codes = {row.code for row in arrived.select("code").collect()} if seen["rows"] <= _FEW_RECORDS else None
+
+        kept = self.folder.merged(STATION_DAYS, on_days(seen["days"]) & _among("code", codes))
+        reopened_days = F.collect_set(F.when(F.col("reopened"), F.col("price_day")))
+        old, seen = materialize_observed(dashboard_upkeep.touched_days(kept, arrived), days=reopened_days)
+        prices = self._with_earlier(arrived, old.where("reopened"), seen["days"], codes) if seen["days"] else arrived
+        new = materialize(dashboard.station_days(prices, onto=old.where("NOT reopened").drop("reopened")))
+
+        series = self.folder.merged(LATEST_PRICES, _among("code", codes)).drop("color", "popup")
+        news = dashboard.series_figures(arrived, self._today)
+        changed = dashboard.merge_series(series.join(arrived, LATEST_PRICES.keys, "left_semi"), news)
+        stations = dashboard_upkeep.station_counts(self.folder.latest("key_figures"), series, new, self._today)
         return {
-            **dashboard_tables(days, union_all([series, news]), today, self._fuels),
+            **dashboard_tables(self._day_figures(old, new), stations, self._today, self._fuels),
             LIVE_PRICES: arrived,
             LATEST_PRICES: maps.price_markers(changed),
+            STATION_DAYS: new,
         }
 
     @scratch_scope()
     def _rebuild(self) -> None:
         """Write an edition from the store as it is now, and the live records received so far."""
-        self._as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
-        today, first_day = self._as_of.date(), dashboard.period_start(self._as_of).date()
-        live = self._in_period(self.folder.merged(LIVE_PRICES, lambda day: day >= first_day))
-        days = _day_figures(dashboard.period_prices(self._store, self._as_of), live)
-        stored = dashboard.stored_series(self._store, self._as_of)
-        days, series = materialize_all(days, dashboard.merge_series(stored, dashboard.series_figures(live, today)))
-        tables = dashboard_tables(days, series, today, self._fuels)
-        self.folder.replace({**tables, LATEST_PRICES: maps.price_markers(series)})
-
-    def _with_earlier_records(self, arrived: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The latest live record of each key on these dates, merged once for the several plans that read them."""
-        earlier = self._in_period(self.folder.merged(LIVE_PRICES, set(days).__contains__))
-        if not earlier.inputFiles():
-            return arrived
-        return materialize(last_per_key(earlier.unionByName(arrived), COMBINED_KEY, ["seq"]))
-
-    def _in_period(self, prices: DataFrame) -> DataFrame:
-        return prices.where(F.col("lastupdated") > moment(dashboard.period_start(self._as_of)))
-
-
-def _day_figures(history: DataFrame, live: DataFrame) -> DataFrame:
-    contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
-    prices = union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live])
-    return dashboard.day_figures(dashboard.station_days(prices))
-
-
-def _among(day: Column, days: Sequence[date]) -> Column:
-    return day.isin([str(each) for each in days])
+        as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
+        self._today, self._start = as_of.date(), dashboard.period_start(as_of)
+        history = dashboard.period_prices(self._store, as_of)
+        live = self.folder.merged(LIVE_PRICES, set_after(self._start))
+        contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
+        prices = union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live])
+        days = materialize(dashboard.station_days(prices))
+
+        stored = dashboard.newest_of(days, self._store.stations(), self._today)
+        series = dashboard.merge_series(stored, dashboard.series_figures(live, self._today))
+        figures, stations = materialize(dashboard.day_figures(days)), dashboard.station_counts(days, self._today)
+        tables = dashboard_tables(figures, stations, self._today, self._fuels)
+        self.folder.replace({**tables, LATEST_PRICES: maps.price_markers(series), STATION_DAYS: days})
+
+    def _with_earlier(
+        self, arrived: DataFrame, reopened: DataFrame, days: Sequence[date], codes: set[str] | None
+    ) -> DataFrame:
+        """The arrived records, and all prices of the reopened station days that they do not replace."""
+        wanted = on_days(days) & set_after(self._start)
+        stored = dashboard.by_code(self._store.prices(wanted & _among("stationcode", codes)))
+        history = dashboard.with_stations(stored, self._store.stations().select("code").where(_among("code", codes)))
+        live = self.folder.versions(LIVE_PRICES, lambda scan: scan.where(wanted & _among("code", codes)))
+        earlier = union_all([history.withColumn("seq", F.lit(-(2**63))), live])
+        earlier = earlier.withColumn("price_day", F.to_date("lastupdated"))
+        groups = reopened.select(*STATION_DAYS.keys)
+        earlier = skew_join(earlier, groups, STATION_DAYS.keys, "left_semi", spread_by=["lastupdated"])
+        return last_per_key(union_all([earlier, arrived]).select(*COMBINED_KEY, "price", "seq"), COMBINED_KEY, ["seq"])
+
+    def _day_figures(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The figures per date and fuel. Where retracting cannot give them, the date's station days are summed anew."""
+        revised = dashboard_upkeep.revised_figures(self.folder.latest("day_figures"), old, new)
+        figures, seen = materialize_observed(revised, days=F.collect_set(F.when(F.col("unsure"), F.col("price_day"))))
+        if not seen["days"]:
+            return figures.drop("unsure")
+        unsure = on_days(seen["days"])
+        others = self.folder.merged(STATION_DAYS, unsure).join(new, STATION_DAYS.keys, "left_anti")
+        recounted = dashboard.day_figures(union_all([others, new.withColumn(DAY, F.col("price_day")).where(unsure)]))
+        sure = figures.withColumn(DAY, F.col("price_day")).where(~unsure).drop(DAY, "unsure")
+        return materialize(sure.unionByName(recounted))
+
+
+def _among(column: str, codes: set[str] | None) -> Column:
+    return F.lit(True) if codes is None else F.col(column).isin(sorted(codes))

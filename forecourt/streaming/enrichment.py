@@ -14,7 +14,8 @@ from forecourt.feed.topics import CLEAN_COMBINED, RAW_PRICE, RAW_STATION, TOPICS
 from forecourt.operators.keyed import first_per_key, last_per_key
 from forecourt.runtime.scratch import materialize, materialize_all
 from forecourt.schemas import COMBINED_COLUMNS, PRICE_COLUMNS, STATION_COLUMNS
-from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import KeyedTable, Table
 from forecourt.sources.store import open_store
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 

@@ -9,8 +9,10 @@ from forecourt import schemas
 from forecourt.feed import snapshots
 from forecourt.feed.topics import TOPICS, by_sink
 from forecourt.runtime.scratch import materialize
-from forecourt.sources.commits import CommitFolder, Outputs, Table
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import Table
 from forecourt.streaming.runner import Batch, Intake, Source, snapshot_stream, start_batches
+from forecourt.streaming.sinks import Sink
 from forecourt.streaming.state import POSITION, position
 
 # The messages also say where in which snapshot they come from.
@@ -22,9 +24,17 @@ SNAPSHOT_QUARANTINE = Table("snapshot_quarantine", "snapshot_id bigint, element_
 
 
 def start_gatherer(
-    spark: SparkSession, source: Source, output_dir: str, progress_dir: str, intake: Intake = Intake()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str,
+    progress_dir: str,
+    intake: Intake = Intake(),
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Publish each new snapshot's stations, and then its prices of the last 30 days in time order."""
+    """Publish each new snapshot's stations, and then its prices of the last 30 days in time order.
+
+    The messages go to the output folder, and from there to any `sink`.
+    """
     folder = CommitFolder(spark, output_dir)
 
     def process(batch: Batch) -> Outputs:
@@ -36,5 +46,5 @@ def start_gatherer(
             SNAPSHOT_QUARANTINE: snapshots.snapshot_rejects(gathered),
         }
 
-    stream = snapshot_stream(spark, source, intake)
-    return start_batches(stream, process, folder, progress_dir, intake, order=snapshots.SNAPSHOT_ORDER)
+    stream, order = snapshot_stream(spark, source, intake), snapshots.SNAPSHOT_ORDER
+    return start_batches(stream, process, folder, progress_dir, intake, order=order, sink=sink, outbox=GATHERED)

@@ -21,7 +21,8 @@ from forecourt.feed.records import COMBINED_LOG, QUARANTINE, accepted, combined_
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import moment
 from forecourt.runtime.scratch import materialize
-from forecourt.sources.commits import Outputs, Table
+from forecourt.sources.commits import Outputs
+from forecourt.sources.layout import Table
 from forecourt.sources.store import PRICES, STATIONS, Store
 from forecourt.streaming.gatherer import SNAPSHOT_QUARANTINE
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, snapshot_stream, start_batches

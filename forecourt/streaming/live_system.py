@@ -1,7 +1,8 @@
-"""The cleaner, the ingester and the dashboard, wired together."""
+"""The jobs of the live system, wired together."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -13,8 +14,12 @@ from forecourt.feed.topics import CLEAN_COMBINED, topic_path
 from forecourt.sources.store import Store
 from forecourt.streaming.cleaner import start_cleaner
 from forecourt.streaming.dashboard import start_dashboard
+from forecourt.streaming.gatherer import start_gatherer
 from forecourt.streaming.ingester import start_ingester
 from forecourt.streaming.runner import Intake, Source
+from forecourt.streaming.sinks import Sink
+
+_MESSAGES_A_SNAPSHOT = 100
 
 
 def start_live_system(
@@ -33,7 +38,7 @@ def start_live_system(
     without one, each works through what has arrived before the next begins.
     """
     Store(spark, store_dir).create()
-    clean_dir, relayed = f"{output_dir}/clean", replace(intake, format="parquet")
+    clean_dir, relayed = f"{output_dir}/clean", _relayed(intake)
     stages = {
         "cleaner": partial(
             start_cleaner, source=source, output_dir=clean_dir, intake=intake, follow_announcements=True
@@ -47,9 +52,45 @@ def start_live_system(
             intake=relayed,
         ),
     }
+    on_store = {name: partial(start, spark, store_dir=store_dir) for name, start in stages.items()}
+    return _start_in_turn(on_store, progress_dir, intake)
+
+
+def start_publishers(
+    spark: SparkSession,
+    source: Source,
+    sink: Sink,
+    store_dir: str,
+    progress_dir: str,
+    output_dir: str | None = None,
+    intake: Intake = Intake(),
+) -> list[StreamingQuery]:
+    """Gather and clean snapshots, and publish the two raw and the three clean topics to a sink.
+
+    The jobs keep their messages, quarantines and state in the folders `raw` and `clean` of `output_dir`, or else of
+    the progress folder. With an interval they run side by side, and may call the sink at the same time.
+    """
+    raw_dir, clean_dir = (f"{output_dir or progress_dir}/{name}" for name in ("raw", "clean"))
+    # The limit counts snapshots, each of which is many messages.
+    relayed = replace(_relayed(intake), max_records=intake.max_records and intake.max_records * _MESSAGES_A_SNAPSHOT)
+    stages = {
+        "gatherer": partial(start_gatherer, spark, source, raw_dir, intake=intake, sink=sink),
+        "cleaner": partial(start_cleaner, spark, topic_path(raw_dir), store_dir, clean_dir, intake=relayed, sink=sink),
+    }
+    return _start_in_turn(stages, progress_dir, intake)
+
+
+def _relayed(intake: Intake) -> Intake:
+    """How a job takes in another's topics. A commit's files are in no order, so they must be admitted together."""
+    return replace(intake, format="parquet", max_bytes=None)
+
+
+def _start_in_turn(
+    stages: Mapping[str, Callable[..., StreamingQuery]], progress_dir: str, intake: Intake
+) -> list[StreamingQuery]:
     running = []
     for name, start in stages.items():
-        running.append(start(spark, store_dir=store_dir, progress_dir=f"{progress_dir}/{name}"))
+        running.append(start(progress_dir=f"{progress_dir}/{name}"))
         if intake.interval_seconds is None:
             running[-1].awaitTermination()
     return running

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,29 @@ from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.feed.snapshots import from_documents
-from forecourt.functions.times import moment
+from forecourt.feed.topics import TOPICS
+from forecourt.functions.times import from_micros, moment, to_micros
 from forecourt.operators.ordered import number_rows
 from forecourt.runtime.evaluation import use_all_cores
 from forecourt.runtime.scratch import scratch_scope
-from forecourt.sources.commits import Commit, CommitFolder, KeyedTable, Outputs
+from forecourt.sources.commits import Commit, CommitFolder, Outputs
+from forecourt.sources.layout import KeyedTable, Table
+from forecourt.streaming.sinks import Sink
 
 COMPACT_EVERY = 50
 
 # A folder in which files land, or any streaming DataFrame with the same columns.
 Source = str | DataFrame
-# The values of a record's order columns, with times as microseconds.
+# The values of a record's order columns, with times as microseconds. Empty before the first record.
 _Position = tuple[int, ...]
 
-_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies in RocksDB, off the heap, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,9 @@ class Intake:
     `max_records` limits how many messages, or snapshots, are processed and committed at a time. Whatever
     has arrived is cut into consecutive ranges of its order, however it is spread over files.
 
+    `max_bytes` limits how much Spark admits to one micro-batch, in whole files of a folder, the oldest first. It
+    suits the jobs whose result does not depend on the order, and others only if the files arrive in order.
+
     A job whose result depends on the order fails on input that lies behind what it has committed. With
     `accept_late`, it takes such input as if it came now.
 
@@ -57,10 +67,11 @@ class Intake:
     max_records: int | None = None
     format: str = "parquet"
     accept_late: bool = False
+    max_bytes: int | None = None
 
     def __post_init__(self):
-        if self.max_records is not None and self.max_records < 1:
-            raise ValueError("max_records must be positive")
+        if any(limit is not None and limit < 1 for limit in (self.max_records, self.max_bytes)):
+            raise ValueError("max_records and max_bytes must be positive")
 
 
 @dataclass(frozen=True)
@@ -91,19 +102,30 @@ def start_batches(
     intake: Intake,
     compact: Sequence[KeyedTable] = (),
     order: Sequence[str] = ("seq",),
+    sink: Sink | None = None,
+    outbox: Table = TOPICS,
 ) -> StreamingQuery:
-    """Commit what `process` makes of each intake, and now and then compact the given tables."""
+    """Commit what `process` makes of each intake, and now and then compact the given tables.
+
+    With a `sink`, each commit's table `outbox` is delivered to it before the next intake begins.
+    """
+
+    def deliver(commit: Commit) -> None:
+        if sink is not None:
+            sink(commit.name, commit.read(outbox))
 
     @scratch_scope()
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
+        folder.refresh()
         stream_id = _stream_id(folder)
         last_batch, reached = _progress(folder.last_labelled(stream_id))
         if last_batch == batch_id:
+            deliver(folder.last_labelled(stream_id))
             rows = rows.where(_beyond(rows, order, reached))
-        for taken, position in _intakes(rows, order, intake.max_records, None if intake.accept_late else reached):
+        for taken, position in _intakes(rows, order, intake, reached):
             with scratch_scope():
                 if outputs := process(Batch(use_all_cores(taken), folder.last_labelled(stream_id))):
-                    _commit(folder, outputs, [stream_id, batch_id, *position], compact)
+                    deliver(_commit(folder, outputs, [stream_id, batch_id, *position], compact))
 
     return _start(stream, "append", commit_batch, progress_dir, intake)
 
@@ -118,10 +140,10 @@ def start_stateful(
 ) -> StreamingQuery:
     """Commit to a keyed table the rows that a stateful stream puts out in each batch, or what follows from them.
 
-    The state is kept in RocksDB, off the heap, unless the session has chosen a state store itself.
+    The state is kept in RocksDB with changelog checkpoints, unless the session has chosen otherwise.
     """
     if intake.max_records:
-        raise ValueError("this job keeps its state in Spark, which takes in all that has arrived; drop max_records")
+        raise ValueError("this job keeps its state in Spark, which admits whole files; limit it with max_bytes")
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = _stream_id(folder)
@@ -133,13 +155,14 @@ def start_stateful(
 
     # A query takes a copy of the settings when it starts.
     settings = stateful.sparkSession.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    unchosen = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     try:
+        for name in unchosen:
+            settings.set(name, _STATE_SETTINGS[name])
         return _start(stateful, "update", commit_batch, progress_dir, intake)
     finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
+        for name in unchosen:
+            settings.unset(name)
 
 
 def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -151,7 +174,8 @@ def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
 
 def _stream(spark: SparkSession, source: Source, intake: Intake, schema: str, **options: bool) -> DataFrame:
     if isinstance(source, str):
-        return spark.readStream.load(source, intake.format, schema, recursiveFileLookup=True, **options)
+        limit = {"maxBytesPerTrigger": intake.max_bytes} if intake.max_bytes else {}
+        return spark.readStream.load(source, intake.format, schema, recursiveFileLookup=True, **limit, **options)
     # Bytes that are not UTF-8 read as null, and so are quarantined like any other unreadable payload.
     texts = {name: F.try_validate_utf8(F.col(name).cast("string")) for name, kind in source.dtypes if kind == "binary"}
     declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
@@ -174,24 +198,25 @@ def _stream_id(folder: CommitFolder) -> str:
     return folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _commit(folder: CommitFolder, outputs: Outputs, label: Sequence[str | int], compact: Sequence[KeyedTable]) -> None:
+def _commit(folder: CommitFolder, outputs: Outputs, label: list[str | int], compact: Sequence[KeyedTable]) -> Commit:
     commit = folder.commit(outputs, "_".join(map(str, label)))
     if compact and commit.number % COMPACT_EVERY == 0:
         # If another job has compacted meanwhile, the next turn takes care of what is left.
         with suppress(FileExistsError):
             folder.compact(*compact)
+    return commit
 
 
-def _progress(commit: Commit | None) -> tuple[int | None, _Position | None]:
+def _progress(commit: Commit | None) -> tuple[int | None, _Position]:
     """The micro-batch and the position that a commit's label names."""
     if commit is None:
-        return None, None
+        return None, ()
     batch_id, *position = map(int, commit.label.split("_")[1:])
     return batch_id, tuple(position)
 
 
 def _intakes(
-    rows: DataFrame, order: Sequence[str], limit: int | None, reached: _Position | None
+    rows: DataFrame, order: Sequence[str], intake: Intake, reached: _Position
 ) -> Iterator[tuple[DataFrame, _Position]]:
     """Consecutive ranges of the rows, each with its last position.
 
@@ -200,13 +225,16 @@ def _intakes(
     key = F.when(_placed(order), F.struct(*order))
     count, first, last = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
     if first is None:
+        if count:
+            yield rows, reached
         return
-    if reached and _position(first) <= reached:
+    if not intake.accept_late and _position(first) <= reached:
         raise ValueError(
             f"new input at {first.asDict()} lies behind the committed position {reached}. Taking it in would break"
             " the order; to do so anyway, start the job with accept_late"
         )
-    if count <= (limit or count):
+    limit = intake.max_records or count
+    if count <= limit:
         yield rows, _position(last)
         return
 
@@ -220,14 +248,16 @@ def _intakes(
 
 
 def _position(values: Row) -> _Position:
-    return tuple((value - _EPOCH) // _MICROSECOND if isinstance(value, datetime) else value for value in values)
+    return tuple(to_micros(value) if isinstance(value, datetime) else value for value in values)
 
 
 def _beyond(rows: DataFrame, order: Sequence[str], position: _Position) -> Column:
     """Whether a row comes after the position, in a form that reaches a Parquet scan."""
+    if not position:
+        return _placed(order)
     kinds = dict(rows.dtypes)
     *leading, (column, bound) = [
-        (F.col(name), moment(_EPOCH + value * _MICROSECOND) if kinds[name] == "timestamp_ntz" else F.lit(value))
+        (F.col(name), moment(from_micros(value)) if kinds[name] == "timestamp_ntz" else F.lit(value))
         for name, value in zip(order, position)
     ]
     later = column > bound

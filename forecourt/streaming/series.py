@@ -15,7 +15,8 @@ from forecourt.feed.topics import RAW_PRICE, by_sink, on_topic
 from forecourt.operators.skew import skew_join
 from forecourt.runtime.scratch import materialize
 from forecourt.schemas import SERIES
-from forecourt.sources.commits import CommitFolder, KeyedTable, Outputs, Table, oldest
+from forecourt.sources.commits import CommitFolder, Outputs
+from forecourt.sources.layout import KeyedTable, Table, oldest
 from forecourt.streaming.gatherer import GATHERED
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, snapshot_stream, start_batches
 from forecourt.streaming.state import POSITION, position

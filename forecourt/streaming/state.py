@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from forecourt.feed.archive import decode_topics
 from forecourt.feed.gate import FIRST_MARK
 from forecourt.runtime.evaluation import in_parallel
-from forecourt.sources.commits import CommitFolder, Table
+from forecourt.sources.commits import CommitFolder
+from forecourt.sources.layout import Table
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import Batch
 

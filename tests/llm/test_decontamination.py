@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from forecourt.llm.decontamination import drop_contaminated, find_contamination
+from forecourt.llm.decontamination import _search, drop_contaminated, find_contamination
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
@@ -32,6 +32,15 @@ def test_every_shared_window_is_found_and_nothing_else(spark, no_broadcast, wind
     assert_same_rows(rows_of(found.drop("row_key")), brute_force.contamination(docs, items, window))
 
 
+def test_a_preamble_that_all_items_share_is_matched_once(spark):
+    preamble = " ".join(f"w{at}" for at in range(12))
+    items = documents(spark, [(at, f"{preamble} question{at}") for at in range(500)], ITEMS)
+    docs = documents(spark, [(at, f"text{at} {preamble}") for at in range(100)])
+    _, hits, members = _search(docs, items, 10, 7)
+    assert hits.count() == 3 * 100 and hits.select("circle").distinct().join(members, "circle").count() == 500
+    assert find_contamination(docs, items).where("n_hit = 12 AND size(item_ids) = 500").count() == 100
+
+
 def test_only_the_contaminated_rows_go(spark):
     rows = [(1, "clean"), (2, None), (None, "clean"), (1, "a zebra"), (None, "zebra")]
     docs = documents(spark, rows)

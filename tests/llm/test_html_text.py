@@ -65,6 +65,19 @@ LAYOUTS = {
     ),
     "folded": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "changed display": ('<div style="display:inline">a</div>b<span style="display:block">c</span>', "ab\nc"),
+    "rules for screens": (
+        "<style>@media screen{.x{display:none} @media print{.y{display:none}}} .z{display:none}</style>"
+        "<p class=x>a<p class=y>b<p class=z>c",
+        "b",
+    ),
+    "class of the root": ("<html class=js><style>.js .x{display:none}</style><p class=x>a<p>b", "b"),
+    "drawing": ("<svg>a<defs><text>b</text></defs><g><text>c<tspan>d</tspan></text></g></svg>e", "cd\ne"),
+    "span to the end of the group": (
+        "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><tr><td>e<td>f</table>",
+        "a  b\n   c\n   d\ne  f",
+    ),
+    "wide cell": (f"<table><tr><td>{'a' * 61}<td>b<tr><td>c<td>d</table>", f"{'a' * 61}  b\n{'c':63}d"),
+    "wrapped cell": (f"<table><tr><td>{'a' * 399} b<td>c<tr><td><td>d</table>", f"{'a' * 399}  c\nb\n{'':401}d"),
     "cut off": ("a<b class='x", "a"),
 }
 TAGS = "p div b li ul ol table tr td th tbody caption pre h1 dd br select option body".split()
@@ -89,6 +102,42 @@ def test_hostile_pages_are_rendered_whole(opening):
     assert render_page("&#" + opening * 20_000 + ">end")[1].endswith("end")
 
 
+@pytest.mark.parametrize("depth", [149, 5000])
+def test_rules_hold_at_any_depth(depth):
+    assert render_page("<div>" * depth + "<div hidden><p>secret</p></div>shown")[1] == "shown"
+    assert render_page("<font>" * depth + "<table><tr><td>a<td>b<tr><td>c<td>d</table>")[1] == "a  b\nc  d"
+
+
+def test_columns_in_which_no_cell_starts_take_no_room():
+    html = "<table><tr>" + "<td colspan=1000 rowspan=999>a" * 20 + "<tr><td>b" * 900
+    assert len(render_page(html)[1]) < 10 * len(html)
+
+
+HIDING = ["", "hidden", "class=gone", *(f"style='visibility:{value}'" for value in ("hidden", "visible"))]
+TREES = st.recursive(
+    st.sampled_from(["a", "b", "c"]),
+    lambda trees: st.tuples(st.sampled_from(["div", "span", "b"]), st.sampled_from(HIDING), st.lists(trees)),
+)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(TREES)
+def test_lines_equal_a_plain_walk_through_the_tree(tree):
+    def markup(node) -> str:
+        return node if isinstance(node, str) else f"<{node[0]} {node[1]}>{''.join(map(markup, node[2]))}</{node[0]}>"
+
+    def shown(node, visible: bool) -> str:
+        if isinstance(node, str):
+            return node * visible
+        tag, hiding, children = node
+        if hiding in ("hidden", "class=gone"):
+            return ""
+        inner = "".join(shown(child, "visible" in hiding if hiding else visible) for child in children)
+        return f"\n{inner}\n" if tag == "div" else inner
+
+    assert render_page("<style>.gone{display:none}</style>" + markup(tree))[1] == "\n".join(shown(tree, True).split())
+
+
 def test_a_long_selector_on_a_deep_tree_is_matched_without_backtracking():
     assert render_page(f"<style>p {'div ' * 60}{{display:none}}</style>{'<div>' * 140}end")[1] == "end"
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -40,6 +42,27 @@ def test_the_automaton_finds_the_longest_matches(sample, texts):
     assert counts[0].tolist() == [plain_phrases(text, sample) for text in texts]
 
 
+def test_matches_run_on_through_long_texts():
+    chance = random.Random(4)
+    sample = prose(chance, 4000).encode()
+    texts = [sample[:20_000], b"", prose(chance, 3000).encode(), b"tarix " * 2000, sample[5000:] + sample[:9000]]
+    language = Language("xx", len(sample), suffix_automaton(sample).tobytes())
+    counts = count_phrases(np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts))), [language])
+    assert counts[0].tolist() == [plain_phrases(text, sample) for text in texts] and counts[0, 0] == 1
+
+
+def test_predictions_equal_a_plain_cross_parse(spark):
+    chance = random.Random(3)
+    samples = {lang: prose(chance, size, lang).encode() for lang, size in zip(SYLLABLES, (100, 400, 900))}
+    texts = [", ".join(prose(chance, chance.randint(1, 300), lang) for lang in SYLLABLES).title() for _ in range(30)]
+    languages = [Language(lang, len(sample), suffix_automaton(sample).tobytes()) for lang, sample in samples.items()]
+    judged = identify_language(documents(spark, enumerate(texts)), languages)
+    for text, predicted, bits_per_byte in rows_of(judged, "text", "lang_pred", "bits_per_byte"):
+        letters = "".join(f"{word} " for word in re.findall(r"\w+", text.lower())).encode()
+        bits, lang = min((plain_phrases(letters, one) * math.log2(len(one)), lang) for lang, one in samples.items())
+        assert (predicted, bits_per_byte) == (lang, pytest.approx(bits / len(letters)))
+
+
 @pytest.fixture(scope="module")
 def languages(spark) -> list[Language]:
     chance = random.Random(5)

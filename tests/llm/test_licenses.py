@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from forecourt.llm.licenses import LicenseModel, paragraphs_of, scan_licenses, train_license_model
+from forecourt.llm.support.words import LETTERS_AND_DIGITS, ngram_hashes, words_of
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -24,6 +27,11 @@ UNSEEN = {
     "Text is available under the Creative Commons Attribution-ShareAlike License 4.0; more terms apply.": "CC-BY-SA",
     "All posts are licensed under CC BY-NC 3.0": "CC-BY-NC",
     "© 2031 Example Widgets Ltd. ALL RIGHTS RESERVED.": "proprietary",
+    "Figures are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND",
+    "The course is licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA",
+    "This code is NOT licensed under the MIT License.": "unknown",
+    "It is no longer released under the GNU GPL, but released under the BSD License.": "BSD",
+    "Licensed under the European Union Public License, version 1.2.": "unknown",
     "Their fishing license expired under the new rules.": "unknown",
     "The Apache helicopter landed near MIT.": "unknown",
     "All the rights of the general public were discussed.": "unknown",
@@ -54,9 +62,37 @@ def test_a_notice_is_recognized_wherever_its_line_was_wrapped(spark, model):
     assert dict(rows_of(scan_licenses(documents(spark, enumerate(wrapped)), model), "text", "licenses")) == wrapped
 
 
+def test_a_notice_is_recognized_at_any_width_and_a_choice_gives_every_family(spark, model):
+    notice = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation."
+    )
+    expected = {textwrap.fill(notice, width): ["LGPL"] for width in (12, 30, 72, 140)}
+    expected["Licensed under the Apache License, Version 2.0 or the MIT license, at your option."] = ["Apache", "MIT"]
+    expected["All rights reserved\nReleased under the GNU AGPL"] = ["AGPL", "proprietary"]
+    assert dict(rows_of(scan_licenses(documents(spark, enumerate(expected)), model), "text", "licenses")) == expected
+
+
+def test_licences_that_the_model_has_never_seen_are_likelier_unknown_than_any_family(model):
+    unseen = [
+        "Licensed under the European Union Public License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications,"
+        " and to alter it and redistribute it freely, subject to the following restrictions",
+    ]
+    assert model.probabilities(pa.array(unseen))[:, 0].min() > 0.5
+
+
+def test_probabilities_equal_a_plain_sum_of_weights(model):
+    for text, found in zip(UNSEEN, model.probabilities(pa.array(list(UNSEEN)))):
+        words = words_of(pa.array([text]), LETTERS_AND_DIGITS).hashes
+        present = np.isin(model.vocabulary, np.concatenate([words, ngram_hashes(words, 2)]))
+        odds = np.exp(model.weights[present].sum(axis=0) + model.bias)
+        assert found == pytest.approx(odds / odds.sum())
+
+
 def test_only_wrapped_lines_are_joined_and_never_across_texts():
-    wrapped, long = "é" * 30 + "\n", "x" * 121 + "\n"
-    expected = [[wrapped + "a\n", "b"], [wrapped], [], [long, "x" * 60 + ".\n", "\n"], ["c"]]
+    short, long = "é\n", "x" * 500 + "\n"
+    expected = [[short + "a.\r\n", "b"], [short], [], [long + "\n", long + "x!\n", "\n"], ["c"]]
     assert paragraphs_of(pa.array([*map("".join, expected), None])).to_pylist() == [*expected, []]
 
 
@@ -68,7 +104,7 @@ def test_ordinary_text_is_unknown_with_confidence(model):
 
 def test_every_paragraph_of_a_long_text_is_read_and_only_confirmed_findings_count(spark, model):
     chance = random.Random(13)
-    lines = [prose(chance, 50) for _ in range(3000)]
+    lines = [f"{prose(chance, 50)}." for _ in range(3000)]
     lines[7], lines[2999] = "All rights reserved.", f"{lines[0]} released under the MIT License {lines[1]}"
     docs = documents(spark, [(1, "\n".join(lines))])
     found, strict = (scan_licenses(docs, model, min_similarity=least).first() for least in (0.6, 1.1))

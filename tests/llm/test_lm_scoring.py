@@ -22,11 +22,14 @@ TRAINING = prose(random.Random(8), 60)
 
 
 def lockstep_bits(stream: model.Stream) -> np.ndarray:
-    predictions = []
-    for learned, asked in zip(model.context_keys(model.as_stream(pa.array([TRAINING]))), model.context_keys(stream)):
-        keys, places = np.unique(np.concatenate([learned, asked]), return_inverse=True)
-        counts = np.bincount(places[: len(learned)], minlength=len(keys))
-        predictions.append((model.to_logits(keys, counts), places[len(learned) :]))
+    training, predictions = model.as_stream(pa.array([TRAINING])), []
+    for find_events, orders in model.PREDICTOR_EVENTS:
+        (learned, seen), (asked, places), tables = find_events(training), find_events(stream), []
+        for order in orders:
+            keys, key_of = np.unique(np.concatenate([learned.keys(order), asked.keys(order)]), return_inverse=True)
+            counts = np.bincount(key_of[seen[training.starts[0] :]], minlength=len(keys))
+            tables.append(model.to_logits(keys, counts)[key_of[len(learned.history) :]])
+        predictions.append((np.column_stack(tables), places))
     return model.code_lengths(predictions, stream)
 
 

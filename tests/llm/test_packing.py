@@ -39,10 +39,18 @@ def test_differencing_equals_the_textbook_method(ways):
 
 def test_the_window_count_rises_when_the_capacity_is_exceeded():
     # Differencing splits these 14 against 16, although 15 against 15 is possible.
-    pieces = plan_windows(np.array([8, 7, 6, 5, 4]), capacity=15, max_padding=0.5)
+    pieces = plan_windows(np.array([8, 7, 6, 5, 4]), capacity=15)
     assert len(pieces.docs) == 5 and sorted(np.bincount(pieces.windows, pieces.lengths)) == [8, 11, 11]
 
 
+@pytest.mark.parametrize("size", [2049, 1400, 3000])
+def test_awkward_rests_are_cut_and_the_windows_still_come_from_differencing(size):
+    pieces = plan_windows(np.full(300, size), capacity=4096)
+    ways = pieces.windows.max() + 1
+    assert pieces.windows.tolist() == difference(pieces.lengths, ways).tolist()
+    assert np.bincount(pieces.windows, pieces.lengths).max() <= 4096 and 300 * size > 0.975 * 4096 * ways
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(sizes=st.lists(st.integers(1, 200) | st.just(33), min_size=1, max_size=80), padding=st.sampled_from([0, 0.05]))
 def test_every_token_is_placed_once_within_capacity_and_padding(sizes, padding):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from forecourt.llm.pii import feistel, pseudonymize
@@ -78,6 +81,47 @@ def test_neighbours_are_told_apart_at_the_end_of_a_long_text(spark):
     assert text.startswith(padding) and shape(text) == shape(padding + values) and " +44 " in text
 
 
+def plain_card_pseudonym(card: str, key: str) -> str:
+    digits = list(map(int, card[1:-1]))
+    for turn in range(1, 11):
+        message = f"{hashlib.sha256(key.encode()).hexdigest()}|card|{turn}|{[10] * len(digits)}|{digits[turn % 2 :: 2]}"
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for place in range(1 - turn % 2, len(digits), 2):
+            step = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), "big", signed=True)
+            digits[place] = (digits[place] + step) % 10
+    return next(filter(passes_luhn, (f"{card[0]}{''.join(map(str, digits))}{check}" for check in range(10))))
+
+
+def test_card_pseudonyms_equal_a_plain_feistel_network(spark):
+    chance = random.Random(1)
+    numbers = [str(chance.randrange(2 * 10**size, 10 ** (size + 1))) for size in [12, 14, 15, 18] * 100]
+    expected = [plain_card_pseudonym(number, "made-up key") if passes_luhn(number) else number for number in numbers]
+    assert rewrite(spark, [", ".join(numbers)])[0][0] == ", ".join(expected) != ", ".join(numbers)
+
+
+def test_a_value_keeps_its_pseudonym_whatever_follows_it(spark):
+    values, sequels = ["BE68 5390 0754 7034", "+44 20 7946 0958"], ["", " 2024", " BANK", " 12 people"]
+    found = iter(rewrite(spark, [value + sequel for value in values for sequel in sequels]))
+    for value in values:
+        (pseudonym,) = {text.removesuffix(sequel) for sequel, (text, _) in zip(sequels, found)}
+        assert pseudonym != value and shape(pseudonym) == shape(value)
+
+
+def test_dates_written_month_first_share_no_pseudonym(spark):
+    days = [date(1900, 1, 1) + timedelta(days) for days in range(0, 73_049, 9)]
+    ((text, replaced),) = rewrite(spark, [" ".join(f"{day:%m/%d/%Y}" for day in days)])
+    assert len(set(text.split())) == len(replaced) == len(days)
+
+
+def test_the_whole_of_a_long_or_accented_address_is_replaced(spark):
+    addresses = [f"john.{'x' * 65}@example.com", "josé@example.com", "müller@bücher.de", "иван@пример.рф", "用户@a.cn"]
+    *found, (after_a_phone, kinds) = rewrite(spark, [*addresses, "(212) 555-0142.jo.doe@example.com " + "a." * 200_000])
+    for address, (text, replaced) in zip(addresses, found):
+        assert replaced == ["email"] and text[:2] != address[:2]
+        assert re.sub(r"\w", "a", text) == re.sub(r"\w", "a", address)
+    assert kinds == ["phone", "email"] and "jo.doe" not in after_a_phone
+
+
 def test_whatever_is_not_valid_is_left_alone(spark):
     texts = [None, "", "no digits", "4111111111111112", "GB00WEST12345698765432", "666-12-3456"]
     texts += ["256.1.1.1", "1.2.3.4.5"]

@@ -10,7 +10,8 @@ import pytest
 import corpus_pipeline
 from forecourt.runtime.scratch import materialize
 from tests.builders import arrow_table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, edited, prose
 
 SCHEMA = f"{DOCUMENTS}, n_chars bigint"
@@ -53,3 +54,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
 
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_whole_run_packs_what_plain_searches_leave(spark, small_dir):
+    docs, items = (sql_rows(small_dir, f"SELECT #1, text FROM {name}") for name in ("documents", "benchmark"))
+    identified = corpus_pipeline.known_languages(spark, spark.read.parquet(f"{small_dir}/documents.parquet"), small_dir)
+    kept = {doc_id for (doc_id,) in rows_of(identified, "doc_id")}
+    assert len(kept) >= 0.98 * len(docs)
+    kept = {first for _, _, first in brute_force.components([doc for doc in docs if doc[0] in kept])}
+    kept -= {doc_id for doc_id, _, hit, _, _ in brute_force.contamination(docs, items) if hit}
+    assert len(kept) < len(docs) and set(rows_of(corpus_pipeline.run(spark, small_dir), "doc_id")) == set(zip(kept))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections.abc import Callable
+from functools import cache
+from operator import truediv
 
 import numpy as np
 import pytest
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.quality import Rule, adaptive_thresholds, judge_quality, keep_quality, measure_texts
 from tests.builders import table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents, prose, runs_no_python
 
@@ -59,18 +63,69 @@ def test_a_source_with_a_narrow_spread_gets_narrow_limits(spark):
 
     rows = [(at, with_symbols(400, 3 + at % 3), "aa", "even") for at in range(90)]
     rows += [(at, with_symbols(400, 0), "bb", "bare") for at in range(100, 190)]
-    # One symbol in twenty words is too many only in a long text, and where the source has a spread to go by.
+    # One symbol in twenty words is too many only in a long text.
     rows += [(-1, with_symbols(400, 20), "aa", "even"), (-2, with_symbols(20, 1), "aa", "even")]
     rows += [(-3, with_symbols(400, 20), "bb", "bare")]
     rejected = judge_quality(documents(spark, rows, DOCUMENTS)).where("NOT kept")
-    assert rows_of(rejected, "doc_id", "failed_rules") == [(-1, ["symbols"])]
+    assert rows_of(rejected, "doc_id", "failed_rules") == [(-1, ["symbols"]), (-3, ["symbols"])]
 
 
 def test_sketched_quartiles_are_within_one_per_cent(spark):
     values = np.random.default_rng(16).lognormal(0, 2, 4000)
     measured = table(spark, zip(values.tolist()), "x double").withColumn("stratum", F.struct(F.lit("aa").alias("lang")))
-    limits = adaptive_thresholds(measured.repartition(5), [Rule("x", "x", 0)], reach=0, prior_docs=50).first().limits
-    assert tuple(limits["x"]) == pytest.approx(np.quantile(values, [0.25, 0.75], method="inverted_cdf"), rel=0.01)
+    limits = adaptive_thresholds(measured.repartition(5), [Rule("x", "x", "1")], reach=0, prior_docs=50).first().limits
+    assert limits["x"][:2] == pytest.approx(np.quantile(values, [0.25, 0.75], method="inverted_cdf"), rel=0.01)
+
+
+def test_sources_that_are_mostly_without_symbols_get_limits_of_their_own(spark):
+    def counts(source: str, words: int, symbols: int) -> list[tuple]:
+        return [({"lang": "aa", "source": source}, words, symbols * (at % 5 == 0)) for at in range(500)]
+
+    rows = counts("forum", 200, 10) + counts("news", 200, 0) + counts("books", 2000, 0)
+    measured = table(spark, rows, "stratum struct<lang string, source string>, n_words bigint, n_symbols bigint")
+    limits = adaptive_thresholds(measured, [Rule("symbols", "n_symbols", "n_words")], reach=3, prior_docs=50)
+    highest = dict(rows_of(limits.selectExpr("stratum.source", "limits.symbols.high")))
+    assert highest == pytest.approx({"forum": 3 * 10 / 200, "news": 3 / 200, "books": 3 / 2000}, rel=0.1)
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    """(id, kept), from sorted lists of values that are rounded as the sketches round them."""
+    judged = {}
+    for doc_id, text, lang, source in rows:
+        words, chars, symbols, duplicates, repeats = brute_force.text_counts(text)
+        lines = sum(bool(line.split()) for line in (text or "").encode().split(b"\n"))
+        if words >= 20 and 100 * repeats <= 30 * words:
+            judged[doc_id] = lang, source, [(chars, words), (symbols, words), (duplicates, lines), (repeats, words)]
+
+    def eighths(values: list[float]) -> list[float]:
+        rounded = sorted(1.02 ** (math.ceil(math.log(max(value, 1e-4)) / math.log(1.02)) - 0.5) for value in values)
+        return [rounded[math.ceil(len(rounded) * eighth / 8) - 1] for eighth in (2, 4, 6, 7)]
+
+    @cache
+    def sketched(lang: str, source: str, rule: int, measure: Callable) -> list[float]:
+        values = [(origin, measure(*counts[rule])) for own, origin, counts in judged.values() if own == lang]
+        q1, _, q3, _ = eighths([value for _, value in values])
+        return eighths([value for origin, value in values if origin == source] + [q1, q3] * 25)
+
+    def length(_: int, per: int) -> int:
+        return per
+
+    def passes(lang: str, source: str, rule: int, count: int, per: int) -> bool:
+        (q1, _, q3, tail), (_, median, long, _) = (sketched(lang, source, rule, one) for one in (truediv, length))
+        step = 16 if rule == 3 else 1
+        margin = 3 * (q3 - q1 or max(tail - q3, step / median, 0.02 * q3)) * math.sqrt(max(long / per, 1))
+        return (count <= step or count / per <= q3 + margin) and (rule > 0 or count / per >= q1 - margin)
+
+    kept = {
+        doc_id: all(passes(lang, source, rule, *pair) for rule, pair in enumerate(counts))
+        for doc_id, (lang, source, counts) in judged.items()
+    }
+    return [(row[0], kept.get(row[0], False)) for row in rows]
+
+
+def test_verdicts_equal_those_of_sorted_lists(spark, medium_dir):
+    rows = sql_rows(medium_dir, "SELECT doc_id, text, lang, source FROM documents")
+    assert_same_rows(rows_of(judge_quality(documents(spark, rows, DOCUMENTS)), "doc_id", "kept"), plain_verdicts(rows))
 
 
 def test_no_documents_give_no_rows(spark):

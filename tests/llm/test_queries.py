@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import struct
+import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 from forecourt.llm import queries
 from tests.comparison import assert_as_stated, assert_same_rows, rows_of, sql_rows
@@ -38,6 +42,21 @@ def test_sequences_have_little_padding(spark, medium_dir):
     assert pieces.length.sum() > 0.98 * 4096 * pieces.sequence_id.nunique()
 
 
+def test_each_piece_has_the_checksum_of_its_ids(spark, small_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = dict(sql_rows(small_dir, "SELECT doc_id, coalesce(text, '') FROM documents"))
+    pieces = rows_of(queries.packed_pieces(spark, small_dir), "doc_id", "start", "length", "ids_crc32")
+    for doc_id, start, length, checksum in pieces:
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 2][start : start + length]
+        assert checksum == zlib.crc32(struct.pack(f"<{length}I", *ids))
+
+
+def test_the_digest_of_the_items_equals_that_of_a_plain_search(spark, small_dir):
+    docs, items = (sql_rows(small_dir, f"SELECT #1, text FROM {name}") for name in ("documents", "benchmark"))
+    expected = [(row[0], brute_force.sha256(",".join(row[-1]))) for row in brute_force.contamination(docs, items)]
+    assert_same_rows(rows_of(queries.benchmark_overlap(spark, small_dir), "doc_id", "items_sha256"), expected)
+
+
 def test_held_out_languages_are_right(spark, medium_dir):
     labels = dict(sql_rows(medium_dir, "SELECT doc_id, lang FROM documents"))
     found = rows_of(queries.document_languages(spark, medium_dir).where("held_out"), "doc_id", "lang_pred")

@@ -5,25 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from forecourt.jobs import feed
-from forecourt.operators import profile, skew
+from forecourt.operators import profile, selection, skew
 from forecourt.operators.correlation import correlation_matrix
-from forecourt.plans import history_prices
+from forecourt.plans import history_prices, history_quality
+from forecourt.plans.wide import HISTORY_TABLES
 from forecourt.queries import dashboard, history
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def steps_of(rows: DataFrame) -> list[str]:
-    """The operators from the last to the first; a join's inputs follow it, the left one first."""
-    return re.findall(r"^[ :+-]*(\w+)", plan_of(rows), re.MULTILINE)
+from tests.plans import plan_of, steps_of
 
 
 def test_each_set_of_reports_scans_the_wide_table_once(spark, small_dir, monkeypatch):
@@ -46,6 +38,23 @@ def test_the_key_figures_scan_the_prices_once_and_hash_them(spark, small_dir):
     before_the_join = steps[steps.index("BroadcastHashJoin") : steps.index("FileScan")]
     assert len(re.findall(r"FileScan parquet \[[^]]*lastupdated", plan_of(figures))) == 1
     assert "HashAggregate" in before_the_join and not any("Sort" in step for step in before_the_join)
+    assert before_the_join.count("Exchange") == 1
+
+
+def test_nulls_and_correlations_are_gathered_while_the_wide_table_is_written(spark, small_dir):
+    stored = history_quality.store_wide({name: read_table(spark, small_dir, name) for name in HISTORY_TABLES})
+    assert not stored.correlation_matrix.inputFiles()
+    assert not set(stored.missing_values.inputFiles()) & set(stored.rows.inputFiles())
+    assert_same_rows(rows_of(stored.correlation_matrix), rows_of(history.correlation_matrix(spark, small_dir)))
+    assert_same_rows(rows_of(stored.missing_values), rows_of(history.history_null_profile(spark, small_dir)))
+
+
+def test_describing_unique_ids_ranks_only_a_few_of_them(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(selection, "materialize", lambda rows: ranked.append(materialize(rows)) or ranked[-1])
+    described = profile.describe({"t": spark.range(200_002, numPartitions=7).selectExpr("id * 7919 % 200002 AS id")})
+    assert rows_of(described, "q1", "q2", "q3") == [(50_000.25, 100_000.5, 150_000.75)]
+    assert ranked[0].count() < 4000
 
 
 @pytest.mark.parametrize("job", [feed.export_combined_log, feed.report_orphans])

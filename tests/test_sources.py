@@ -4,27 +4,34 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from contextvars import Context
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.jobs.database import copy_raw_tables, export_database
 from forecourt.jobs.feed import RAW_PRICES, RAW_STATIONS, append_snapshots
 from forecourt.jobs.history import export_store, import_exports, load_exports
+from forecourt.plans.wide import with_prices
 from forecourt.queries.history import store_to_history_export, wide_prices
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialize, scratch_dir, scratch_scope
-from forecourt.sources.commits import CommitFolder, KeyedTable, Table, oldest, publish
+from forecourt.sources.commits import CommitFolder, publish
 from forecourt.sources.csv_exports import read_export
 from forecourt.sources.database import Database
+from forecourt.sources.layout import KeyedTable, Table, oldest
 from forecourt.sources.store import open_store
+from forecourt.sources.tables import read_tables
 from tests.builders import NOON, price, station, stored_station, table, write_tables
 from tests.comparison import assert_same_rows, rows_of
+from tests.plans import plan_of
 
 NOTES = Table("notes", "key string, note string")
 TOTALS = KeyedTable(
@@ -254,3 +261,40 @@ def test_landed_files_are_appended_once(spark, tmp_path):
     for _ in range(2):
         append_snapshots(spark, str(tmp_path / "landed"), str(tmp_path / "raw"), documents=True)
     assert rows_of(CommitFolder(spark, str(tmp_path / "raw")).appended(RAW_PRICES), "price") == [(172.9,)]
+
+
+def test_reading_an_export_writes_nothing_and_drops_only_each_files_first_line(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text('fuel,name,component\nU91,"a\\",\0\nfuel,name,component\n\0x\n')
+    rows, unreadable = read_export(spark, str(tmp_path), "fuels")
+    assert {Path(path).name for path in rows.inputFiles()} == {"a.csv", "b.csv"} and "Exchange" not in plan_of(rows)
+    assert rows_of(rows, "fuel", "name") == [("U91", "a\\")] * 2 + [("fuel", "name")] * 2
+    assert unreadable.count() == 2
+
+
+def imported(spark, folder: Path, observations: list[tuple], prices: list[tuple]) -> tuple[str, str]:
+    """The tables as the import writes them from CSV, and as plain Parquet files."""
+    tables = {"observations": observations, "prices": prices, "stations": [(1, "Alder", "Elm", -33.5, 151.0)]}
+    texts = {
+        name: "\n".join(
+            ",".join("" if value is None else str(value) for value in row)
+            for row in [StructType.fromDDL(schemas.TABLES[name]).names, *rows]
+        )
+        for name, rows in tables.items()
+    }
+    commit = import_exports(spark, write_exports(folder / "in", **texts), str(folder / "it's out"), buckets=8)
+    return commit.path, write_tables(folder / "plain", **tables)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_imported_tables_join_without_a_shuffle_except_for_hot_keys(spark, no_broadcast, tmp_path, hot):
+    observations = [(number, 1, "2023-04-01", "9:05") for number in [None, None, 5, *range(400), *[7] * 200 * hot]]
+    prices = [(number, "U91", float(at)) for at, number in enumerate([None, *range(3, 900), *[9] * 500 * hot])]
+    folders = imported(spark, tmp_path, observations, prices)
+    for how in ("left", "inner"):
+        bucketed, plain = (with_prices(*read_tables(spark, one, "observations", "prices"), how) for one in folders)
+        exchanges = re.findall(r"Exchange (.*)", plan_of(bucketed))
+        assert plan_of(bucketed).count("Bucketed: true") == 2
+        assert len(exchanges) == 4 * hot and all("_salt" in keys for keys in exchanges)
+        assert rows_of(bucketed) == rows_of(plain)
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]

@@ -36,6 +36,32 @@ def test_describe_interpolates_and_lists_empty_columns(spark):
     )
 
 
+@pytest.mark.parametrize("size", [2999, 3000, 3001, 20_002])
+def test_bracketed_quartiles_are_exact_for_any_shape(spark, no_broadcast, size):
+    chance = np.random.default_rng(size)
+    shapes = {
+        "smooth": chance.normal(180, 9, size),
+        "rising": np.arange(size) ** 2.0,
+        "tied": np.where(chance.random(size) < 0.6, 5.0, chance.random(size) * 10),
+        "steps": np.arange(size) * 4 // size * 100.0,
+    }
+    rows = table(spark, zip(*shapes.values()), ", ".join(f"{name} double" for name in shapes)).repartition(9)
+    assert_same_rows(
+        rows_of(profile.describe({"t": rows}), "column_name", "q1", "q2", "q3"),
+        [(name, *np.percentile(values, [25, 50, 75])) for name, values in shapes.items()],
+    )
+
+
+def test_correlations_merge_over_many_patterns_of_nulls(spark):
+    chance = np.random.default_rng(4)
+    frame = pd.DataFrame(chance.normal(size=(400, 4)).cumsum(axis=1) + 1e6, columns=list("abcd"))
+    frame = frame.mask(chance.random(frame.shape) < 0.3 + 0.1 * (frame - 1e6))
+    rows = table(spark, frame.replace({np.nan: None}).values, "a double, b double, c double, d double")
+    expected = [(a, b, int((frame[a] + frame[b]).count()), frame[a].corr(frame[b])) for a in frame for b in frame]
+    assert_same_rows(rows_of(correlation_matrix(rows.repartition(3))), expected)
+    assert rows_of(correlation_matrix(rows.limit(0))) == [(a, b, 0, None) for a in frame for b in frame]
+
+
 def test_a_constant_column_has_exactly_no_deviation(spark):
     described = profile.describe({"t": column(spark, [0.1] * 3, "double").drop("at")})
     assert rows_of(described, "mean_value", "std_value") == [(0.1, 0.0)]

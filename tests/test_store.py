@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import count
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from forecourt.jobs import store as jobs
-from forecourt.jobs.archive import ARCHIVED_DAYS, ARCHIVED_PRICES, roll_over
+from forecourt.jobs.archive import archive_corrections, roll_over
+from forecourt.queries.store import store_archive_corrections
+from forecourt.runtime import files
+from forecourt.runtime.scratch import materialize
+from forecourt.sources import store as store_module
+from forecourt.sources.archive import ARCHIVED_DAYS, ARCHIVED_PRICES, Archive
 from forecourt.sources.commits import CommitFolder
+from forecourt.sources.footers import footer_maxima
 from forecourt.sources.store import Store, open_store
-from tests.builders import at, messages, price, station, stored_station, write_tables
+from forecourt.streaming.ingester import start_ingester
+from tests.builders import at, messages, price, station, stored_station, table, write_tables
 from tests.comparison import rows_of
+from tests.plans import plan_of, scans_of
 
 JANUARY = datetime(2024, 1, 15, 8)
 
@@ -77,7 +87,7 @@ def test_a_time_filter_reaches_the_files_of_a_changed_store(spark, data_dir, sto
     recent = Store(spark, store_dir).prices_after(datetime(2024, 3, 1))
     recent.explain("formatted")
     plan = capsys.readouterr().out
-    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"day=2024-03-02"}
+    assert all(scan.partitions == 1 and ">= 2024-03-01" in scan.partition_filters for scan in scans_of(recent))
     assert plan.count("GreaterThan(lastupdated") == plan.count("PushedFilters") > 0
     assert recent.count() == 2
 
@@ -130,8 +140,123 @@ def test_a_rollover_that_stopped_halfway_is_completed_and_frees_no_id(spark, tmp
 
     store, archive = Store(spark, store_dir), CommitFolder(spark, places[1])
     assert rows_of(store.prices(), "price_id") == [(5,), (6,)] and store.last_price_id() == 99
-    assert sorted(rows_of(archive.merged(ARCHIVED_PRICES))) == sorted(prices[:4])
+    assert sorted(rows_of(archive.merged(ARCHIVED_PRICES).drop("last_seq"))) == sorted(prices[:4])
     assert rows_of(archive.merged(ARCHIVED_DAYS)) == [
         ("1", "U91", morning.date(), 3, 150.0, 156.0, 150.0, 156.0, 153.0),
         ("1", "U91", later.date(), 1, 158.0, 158.0, 158.0, 158.0, 158.0),
     ]
+
+
+def test_spark_finds_and_prunes_the_dates_of_several_copies(spark, data_dir, store_dir, monkeypatch):
+    patterns, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *given: patterns.append("/".join(given[1:])) or find(*given))
+    for _ in range(2):
+        jobs.merge_prices(spark, data_dir, store_dir)
+        jobs.compact_store(spark, store_dir)
+    prices = Store(spark, store_dir).prices()
+    (scan,) = scans_of(prices, "lastupdated")
+    assert len(prices.inputFiles()) == 4 and scan.partitions == 2 and scan.rows == 3 and "day" in scan.partition_filters
+    assert patterns and not any("table=" in pattern for pattern in patterns)
+
+
+def test_the_mark_and_the_last_id_come_from_footers(spark, data_dir, store_dir, monkeypatch):
+    jobs.merge_prices(spark, data_dir, store_dir)
+    plans, store = [], Store(spark, store_dir)
+    monkeypatch.setattr(store_module, "footer_maxima", lambda *given: plans.append(footer_maxima(*given)) or plans[-1])
+    assert store.latest_update(JANUARY) == at("10:00")
+    assert store.last_price_id() >= max(price_id for _, _, price_id in prices_in(spark, store_dir)) > 70
+    (maxima,) = plans
+    assert "PushedAggregation: [MAX(price_id), MAX(lastupdated)]" in plan_of(maxima)
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def january_price(hour: int, amount: float, day: int = 15) -> dict:
+    return price("1", amount=amount, lastupdated=f"{day}/01/2024 {hour}:00:00")
+
+
+@pytest.fixture
+def aged(spark, tmp_path) -> tuple[str, str, str, str]:
+    """A batch, a store with prices on three old dates and a recent one, and folders for an archive and a summary."""
+    old = [(hour, "1", "U91", 20.0 + 10 * hour, JANUARY.replace(hour=hour)) for hour in (8, 9, 10)]
+    others = [(90 + day, "1", "U91", 1.0, JANUARY.replace(day=day)) for day in (3, 4)]
+    data_dir = write_tables(
+        tmp_path / "aged",
+        stored_stations=[stored_station("1")],
+        stored_prices=[*old, *others, (1, "1", "U91", 160.0, at("09:00"))],
+        relay_messages=messages(january_price(8, 101), january_price(8, 5, day=20), prefix="clean"),
+    )
+    store_dir = jobs.load_store(spark, data_dir, str(tmp_path / "aged store")).path
+    return data_dir, store_dir, str(tmp_path / "archive"), str(tmp_path / "summary")
+
+
+def assert_corrected_once(spark, store_dir, archive_dir, summary_dir):
+    that_day, mean = f"price_day = DATE '{JANUARY.date()}'", pytest.approx(331 / 3)
+    archive, ever = Archive(spark, archive_dir), rows_of(Store(spark, store_dir).all_prices(), "price_id", "price")
+    (new_id,) = {price_id for price_id, _ in ever} - {1, 8, 9, 10, 93, 94}
+    assert new_id > 94 and len(ever) == 7 and {(8, 101.0), (new_id, 5.0)} < set(ever)
+    assert rows_of(archive.prices().where("price > 99"), "price_id", "price") == [(10, 120.0), (8, 101.0), (9, 110.0)]
+    for summary in (archive.days(), CommitFolder(spark, summary_dir).merged(jobs.DAILY_SUMMARY)):
+        assert rows_of(summary.where(that_day), "price_rows", "avg_price") == [(3, mean)]
+
+
+def test_a_corrected_archived_price_keeps_its_id_and_stays_one_row(spark, aged):
+    data_dir, store_dir, archive_dir, summary_dir = aged
+    roll_over(spark, at("12:00"), store_dir, archive_dir)
+    jobs.refresh_daily_summary(spark, store_dir, summary_dir)
+    report = jobs.merge_prices(spark, data_dir, store_dir).read("merge_report")
+    assert rows_of(report, "merge_action", "old_price", "stored_price_id") == [
+        ("inserted", None, None),
+        ("updated", 100.0, 8),
+    ]
+    jobs.refresh_daily_summary(spark, store_dir, summary_dir)
+    assert rows_of(Store(spark, store_dir).prices(), "price") == [(5.0,), (160.0,)]
+    assert_corrected_once(spark, *aged[1:])
+
+    roll_over(spark, at("12:00"), store_dir, archive_dir)
+    assert len(list(Path(archive_dir).rglob("day=2024-01-03"))) == 2
+    jobs.compact_store(spark, store_dir)
+    assert_corrected_once(spark, *aged[1:])
+    with pytest.raises(ValueError, match="has its archive at"):
+        roll_over(spark, at("12:00"), store_dir, summary_dir)
+
+
+def test_a_streamed_correction_hides_the_archived_price_until_it_is_moved(spark, aged, tmp_path):
+    data_dir, store_dir, archive_dir, _ = aged
+    roll_over(spark, at("12:00"), store_dir, archive_dir)
+    start_ingester(spark, f"{data_dir}/relay_messages.parquet", store_dir, str(tmp_path / "p")).awaitTermination()
+    for archived in (False, True):
+        found = Store(spark, store_dir).all_prices().where("price_id = 8 OR price IN (100, 101)")
+        assert rows_of(found, "price_id", "price", "archived") == [(8, 101.0, archived)]
+        assert (archive_corrections(spark, store_dir) is None) == archived
+
+
+def test_looking_keys_up_in_the_archive_opens_only_their_dates(spark, no_broadcast, aged):
+    _, store_dir, archive_dir, _ = aged
+    roll_over(spark, at("12:00"), store_dir, archive_dir)
+    keys = [("1", "U91", JANUARY), ("1", "DL", JANUARY), ("1", "U91", at("09:00"))]
+    wanted = materialize(table(spark, keys, "stationcode string, fueltype string, lastupdated timestamp_ntz"))
+    found = Store(spark, store_dir).archived_ids(wanted)
+    (scan,) = scans_of(found, "price_id")
+    assert rows_of(found) == [(*keys[0], 8)] and scan.partitions == 1 and "dynamicpruning" in scan.partition_filters
+
+
+@pytest.mark.parametrize("step", [(Archive, "take"), (Store, "remove_prices")], ids=lambda step: step[1])
+def test_a_merge_between_rollovers_is_completed_by_a_rerun(spark, aged, monkeypatch, step):
+    original, calls = getattr(*step), count(1)
+
+    def failing_the_second_time(*given):
+        if next(calls) == 2:
+            raise OSError("made-up failure")
+        return original(*given)
+
+    monkeypatch.setattr(*step, failing_the_second_time)
+    with pytest.raises(OSError, match="made-up"):
+        jobs.merge_with_rollover(spark, at("12:00"), *aged)
+    jobs.merge_with_rollover(spark, at("12:00"), *aged)
+    assert_corrected_once(spark, *aged[1:])
+    assert rows_of(Store(spark, aged[1]).prices(), "price_id") == [(1,)]
+
+
+def test_no_id_comes_twice_across_store_and_archive(spark, small_dir):
+    ids = rows_of(store_archive_corrections(spark, small_dir), "price_id", "stored_price_id")
+    assert len(dict(ids)) == len(ids) and all(stored in (None, given) for given, stored in ids)

@@ -39,6 +39,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_as_stated, rows_of, sql_rows
+from tests.plans import scans_of
 
 STREAM_QUERIES = [query for name, query in vars(streams).items() if name.endswith(("_stream", "_from_store"))]
 
@@ -143,7 +144,7 @@ def test_the_cleaner_accounts_for_every_message_once_despite_a_failure(spark, tm
     ]
     reasons = [(1, "stale"), (2, "unknown_station"), (3, "bad_json"), (4, "stale")]
     assert rows_of(written.appended(QUARANTINE), "seq", "reason") == reasons
-    (line,) = [line for path in tmp_path.glob("out/0*/combined_log/*.json") for line in path.read_text().splitlines()]
+    (line,) = [line for path in tmp_path.glob("out/c*/combined_log/*.json") for line in path.read_text().splitlines()]
     assert json.loads(line).items() >= {"seq": 5, "brand": None, "lastupdated": "02/03/2024 11:00:00"}.items()
 
 
@@ -242,15 +243,15 @@ def test_the_ingester_folds_only_touched_dates_and_keeps_reading_cheap(spark, tm
     monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
     stored = [(7, "1", "U91", 150.0, at("09:00", day=1)), (8, "1", "U91", 160.0, at("09:00"))]
     store = Store(spark, write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored))
-    untouched = store.create().prices_on([at("09:00", day=1).date()]).inputFiles()
+    store.create()
     sent = messages(*[price("1", "09:00", 170 + step) for step in range(7)], prefix="clean")
     land(tmp_path / "in", arrow_table(sent, schemas.MESSAGES))
     wait_for(ingester.start_ingester(spark, *folders(tmp_path, "in", "store", "progress"), Intake(max_records=1)))
 
     prices = Store(spark, store.path).prices()
     assert rows_of(prices, "price_id", "price", "writes") == [(7, 150.0, 0), (8, 176.0, 7)]
-    assert len(untouched) == 1 and set(untouched) < set(prices.inputFiles()) and len(prices.inputFiles()) == 3
-    assert len(list(tmp_path.glob("store/*/prices/day=2024-03-01"))) == 1
+    assert sorted({scan.files for scan in scans_of(prices, "lastupdated")}) == [1, 2]
+    assert len(list(tmp_path.glob("store/*/table=prices/day=2024-03-01"))) == 1
 
 
 def test_the_whole_system_logs_each_price_with_its_station_of_the_time(spark, tmp_path):
@@ -351,3 +352,33 @@ def test_a_refresh_writes_only_changed_markers_and_no_record_from_before_the_per
     for changes in (dashboard.LATEST_PRICES.changes, dashboard.LIVE_PRICES.changes):
         assert rows_of(commit.read(changes), "fueltype", "price") == [("U91", 170.0)]
     assert rows_of(board.folder.merged(dashboard.LATEST_PRICES), "fueltype", "price") == [("DL", 150.0), ("U91", 170.0)]
+
+
+@pytest.mark.parametrize("query", [streams.latest_prices_stream, streams.hourly_fuel_prices_stream])
+def test_a_board_admits_a_backlog_in_several_batches_across_a_restart(spark, small_dir, tmp_path, monkeypatch, query):
+    land_unordered(tmp_path / "in", pq.read_table(f"{small_dir}/feed_messages.parquet"))
+    intake = Intake(max_bytes=max(path.stat().st_size for path in (tmp_path / "in").iterdir()))
+
+    def catch_up(start, spark, data_dir, name, output_dir):
+        job = partial(start, spark, str(tmp_path / "in"), output_dir, str(tmp_path / "progress"), intake)
+        fail_once(monkeypatch, after_committing=True)
+        run_failing(lambda: wait_for(job()))
+        assert CommitFolder(spark, output_dir).last_number == 1
+        wait_for(job())
+        assert CommitFolder(spark, output_dir).last_number == 3
+
+    monkeypatch.setattr(streams, "_catch_up", catch_up)
+    assert_as_stated(query, query(spark, small_dir), small_dir)
+    assert list((tmp_path / "progress" / "state").rglob("3.changelog"))
+
+
+def test_a_batch_of_records_without_seq_is_taken_once(spark, tmp_path, monkeypatch):
+    sent = [(None, "raw/price", NOON, "first"), (1, "raw/price", NOON, "second"), (None, "raw/price", NOON, "third")]
+    job = partial(audit.start_audit, spark, *folders(tmp_path, "in", "out", "progress"))
+    for message in sent:
+        land(tmp_path / "in", arrow_table([message], schemas.MESSAGES))
+        fail_once(monkeypatch, after_committing=True)
+        run_failing(lambda: wait_for(job()))
+    wait_for(job())
+    assert set(rows_of(CommitFolder(spark, str(tmp_path / "out")).appended(audit.AUDIT))) == set(sent)
+    assert CommitFolder(spark, str(tmp_path / "out")).last_number == 3
