@@ -8,20 +8,22 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.profile import numeric_columns
+from forecourt.operators.profile import about_origins, numeric_columns
 from forecourt.runtime.evaluation import small_table, union_all
 
 
-def correlation_matrix(rows: DataFrame) -> DataFrame:
+def correlation_matrix(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The correlation of every ordered pair of numeric columns, in one pass over the rows.
 
     The rows are grouped by which columns they lack. Within a group every column has one mean, variance and range for
     all its pairs, and each pair is merged from the few groups that have both columns. A correlation is null where
     either column is constant. That is decided by the extremes, since a merged variance need not be exactly zero.
+
+    If the rows are costly to compute, name as `source` a stored table that has their columns of large numbers.
     """
     columns = numeric_columns(rows)
     names = [f"c{at}" for at in range(len(columns))]
-    doubles = rows.select([F.col(column).cast("double").alias(name) for column, name in zip(columns, names)])
+    doubles = rows.selectExpr(*_near_zero(columns, rows if source is None else source)).toDF(*names)
     own = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high) AS {0}"
     shared = [f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in combinations(names, 2)]
     figures = ["count(*) AS n", *map(own.format, names), *shared]
@@ -48,10 +50,9 @@ def correlation_matrix(rows: DataFrame) -> DataFrame:
     )
 
 
-def pair_moments(columns: Sequence[str]) -> Column:
+def pair_moments(columns: Sequence[str], source: DataFrame) -> Column:
     """An aggregate without grouping, as `DataFrame.observe` needs it, from which `observed_matrix` follows."""
-    doubles = [f"double(`{name}`)" for name in columns]
-    return F.array(*[_pair_figures(a, b) for a, b in combinations_with_replacement(doubles, 2)])
+    return F.array(*[_pair_figures(a, b) for a, b in combinations_with_replacement(_near_zero(columns, source), 2)])
 
 
 def observed_matrix(spark: SparkSession, columns: Sequence[str], moments: Sequence[Row]) -> DataFrame:
@@ -92,6 +93,11 @@ def category_correlation(rows: DataFrame, category: str, columns: Sequence[str])
     ).dropna(subset=category)
 
 
+def _near_zero(columns: Sequence[str], source: DataFrame) -> list[str]:
+    moved = about_origins(source, [name for name in columns if name in source.columns])
+    return [moved.get(name, f"double(`{name}`)") for name in columns]
+
+
 def _pair_figures(a: str, b: str) -> Column:
     """The number of rows that have both columns, and the correlation over those."""
     if a == b:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from math import isfinite
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from forecourt.operators.skew import fits_broadcast, join_summary
 from forecourt.runtime.evaluation import in_parallel, small_table, union_all
 from forecourt.runtime.scratch import materialize
 
+_GLANCE_ROWS = 25
 _NULL_PROFILE = "table_name string, column_name string, row_count bigint, missing_count bigint"
 _MOMENTS = (
     "table_name string, column_name string, value_count bigint, mean_value double, std_value double, "
@@ -28,6 +31,17 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
+def about_origins(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each column, SQL for its distance from a value in its midst.
+
+    One-pass moments of large ids that lie close together lose digits unless they are moved near zero. Any origin
+    gives the same figures but for that rounding, so a glance at the table is enough to choose one.
+    """
+    glance = rows.select([F.col(f"`{name}`").cast("double") for name in columns]).take(_GLANCE_ROWS)
+    values = [[row[at] for row in glance if row[at] and isfinite(row[at])] for at in range(len(columns))]
+    return {name: f"(double(`{name}`) - {median_low(own or [0.0])!r}D)" for name, own in zip(columns, values)}
+
+
 def presence(columns: Sequence[str]) -> Column:
     """An aggregate: for each column its name, the number of rows, and how many of them are null there."""
     counts = "count(*) AS row_count, count(*) - count(`{0}`) AS missing_count"
@@ -107,6 +121,7 @@ def preview(rows: DataFrame, order: Sequence[str] | None = None, count: int = 20
 
 def _measure(doubles: DataFrame) -> list[Row]:
     """Per column: its name, size, mean, deviation and extremes, and the ends of its quartiles' brackets."""
+    moved = about_origins(doubles, doubles.columns)
 
     def figures(name: str, value: str) -> str:
         # Held within the extremes, the mean of a constant column is exact, and its deviation zero.
@@ -114,7 +129,7 @@ def _measure(doubles: DataFrame) -> list[Row]:
             {name!r} AS name,
             count({value}) AS size,
             greatest(least(avg({value}), max({value})), min({value})) AS mean,
-            stddev_samp({value}) * int(min({value}) < max({value})) AS deviation,
+            stddev_samp({moved[name]}) * int(min({value}) < max({value})) AS deviation,
             min({value}) AS lowest,
             max({value}) AS highest,
             {brackets(value, list(QUARTILES.values()))} AS ends

@@ -34,7 +34,8 @@ def store_wide(tables: Mapping[str, DataFrame]) -> StoredWide:
     """Join the historical tables once, and take the null counts and the moments from the rows on their way out."""
     wide = wide_table(**tables).drop("company_source")
     profiled = [name for name in wide.columns if name not in _UNPROFILED]
-    wide, seen = materialize_observed(wide, nulls=presence(profiled), moments=pair_moments(WIDE_NUMBERS))
+    moments = pair_moments(WIDE_NUMBERS, tables["observations"])
+    wide, seen = materialize_observed(wide, nulls=presence(profiled), moments=moments)
     nulls = [(_PROFILED_AS.get(name, name), *counts) for name, *counts in seen["nulls"]]
     correlations = observed_matrix(wide.sparkSession, WIDE_NUMBERS, seen["moments"])
     return StoredWide(wide, null_profile(tables, {"wide": nulls}), correlations)

@@ -178,8 +178,9 @@ def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric columns of the wide table."""
-    rows = observed_prices(*read_tables(spark, data_dir, "observations", "prices", "stations"))
-    return correlation.correlation_matrix(rows.select(*history_quality.WIDE_NUMBERS))
+    observations, prices, stations = read_tables(spark, data_dir, "observations", "prices", "stations")
+    numbers = observed_prices(observations, prices, stations).select(*history_quality.WIDE_NUMBERS)
+    return correlation.correlation_matrix(numbers, observations)
 
 
 def component_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,10 @@ def test_each_set_of_reports_scans_the_wide_table_once(spark, small_dir, monkeyp
 
 
 def test_the_correlation_aggregates_its_rows_as_they_are(spark, small_dir):
-    steps = steps_of(correlation_matrix(read_table(spark, small_dir, "stations")))
-    assert steps.count("FileScan") == 1 and not {"Generate", "Expand"} & set(steps[steps.index("HashAggregate") :])
+    matrix = correlation_matrix(read_table(spark, small_dir, "stations"))
+    steps = [step for step in steps_of(matrix) if step != "Project"]
+    assert steps.count("FileScan") == 1 and steps[steps.index("FileScan") - 1] == "HashAggregate"
+    assert len(re.findall(r"isnull\(.*?\) AS _groupingexpression", plan_of(matrix))) == 3
 
 
 def test_the_key_figures_scan_the_prices_once_and_hash_them(spark, small_dir):

@@ -294,7 +294,9 @@ def test_imported_tables_join_without_a_shuffle_except_for_hot_keys(spark, no_br
     for how in ("left", "inner"):
         bucketed, plain = (with_prices(*read_tables(spark, one, "observations", "prices"), how) for one in folders)
         exchanges = re.findall(r"Exchange (.*)", plan_of(bucketed))
-        assert plan_of(bucketed).count("Bucketed: true") == 2
+        # Each hot key's few partners are fetched from their one bucket.
+        assert plan_of(bucketed).count("Bucketed: true") == 2 + 2 * hot
+        assert plan_of(bucketed).count("SelectedBucketsCount: 1 out of 8") == 2 * hot
         assert len(exchanges) == 4 * hot and all("_salt" in keys for keys in exchanges)
         assert rows_of(bucketed) == rows_of(plain)
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
