@@ -124,18 +124,18 @@ NEAR_MISSES = [
 
 # Notices and clauses of licences that have no family here, and so must come out as unknown.
 UNLISTED = [
-    "Licensed under the Eclipse Public License",
-    "Licensed under the Microsoft Public License",
-    "Licensed under the SIL Open Font License, Version 1.1",
-    "Released under the Artistic License 2.0",
-    "Released under the PostgreSQL License",
-    "Distributed under the Boost Software License",
-    "Distributed under the terms of the LaTeX Project Public License",
-    "Available under the Open Database License",
-    "under the terms of the GNU Free Documentation License as published by",
-    "This file is subject to the terms of the Common Development and Distribution License",
-    "SPDX-License-Identifier: EPL-2.0",
-    "SPDX-License-Identifier: BSL-1.0",
+    "Licensed under the [Eclipse Public] License",
+    "Licensed under the [Microsoft Public] License",
+    "Licensed under the [SIL Open Font] License, Version 1.1",
+    "Released under the [Artistic] License 2.0",
+    "Released under the [PostgreSQL] License",
+    "Distributed under the [Boost Software] License",
+    "Distributed under the terms of the [LaTeX Project Public] License",
+    "Available under the [Open Database] License",
+    "under the terms of the [GNU Free Documentation] License as published by",
+    "This file is subject to the terms of the [Common Development and Distribution] License",
+    "SPDX-License-Identifier: [EPL]-2.0",
+    "SPDX-License-Identifier: [BSL]-1.0",
     "Permission is granted to copy, distribute and/or modify this document",
     "Everyone is permitted to use this software for any purpose, and to copy and distribute it without restriction",
     "This software is provided as is, without warranty of any kind, express or implied",

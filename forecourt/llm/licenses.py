@@ -67,7 +67,7 @@ def train_license_model(
     """Fit the classifier on variants of the templates, and on ordinary text as the class `unknown`.
 
     The ordinary text is the first `excerpt_chars` of up to `sample_docs` documents, chosen by a hash,
-    less the paragraphs that match a template. Variants are cut, thinned out and set among such text.
+    less the paragraphs that match a template. Variants are reworded, cut, thinned out and set among such text.
     Notices of licences without a family are `unknown` too.
 
     A temperature and the odds of `unknown` are calibrated on wordings that a first fit has never seen: a third of
@@ -78,20 +78,30 @@ def train_license_model(
     excerpts = docs.select(draw("doc_id", excerpt).alias("draw"), excerpt.alias("excerpt")).dropna()
     drawn = excerpts.where(F.col("draw") * docs.count() <= 2 * sample_docs)
     sample = drawn.orderBy("draw", "excerpt").limit(sample_docs).collect()
+    return fit_license_model([line for row in sample for line in row["excerpt"].split("\n")], templates, seed)
+
+
+def fit_license_model(lines: Sequence[str], templates: Mapping[str, Sequence[str]], seed: int) -> LicenseModel:
+    """The model of `train_license_model`, from lines of ordinary text that are at hand."""
     notices = _Notices(templates)
-    lines = [line for row in sample for line in row["excerpt"].split("\n")]
     ordinary = [line for line in lines if not notices.resembles_any(_plain(line), 0.6)]
 
     chance = random.Random(seed)
     examples = [(paragraph, 0, at % 3 == 1) for at, paragraph in enumerate(ordinary + [""] * _VARIANTS)]
-    for label, texts in enumerate([NEAR_MISSES + UNLISTED + LEAD_INS + FOLLOW_UPS, *templates.values()]):
-        for at, text in enumerate(texts):
-            held_out = at % 3 == 1 and (label == 0 or _NAME.findall(text) == (_NAME.findall(texts[0]) or None))
-            examples += [(_variant(text, ordinary or NEAR_MISSES, chance), label, held_out) for _ in range(_VARIANTS)]
+    wordings = [
+        (text, label, at % 3 == 1 and (label == 0 or _NAME.findall(text) == (_NAME.findall(texts[0]) or None)))
+        for label, texts in enumerate([NEAR_MISSES + UNLISTED + LEAD_INS + FOLLOW_UPS, *templates.values()])
+        for at, text in enumerate(texts)
+    ]
+    for text, label, held_out in wordings:
+        frames = [other for other, _, also_held in wordings if also_held == held_out and _NAME.search(other)]
+        variants = (_variant(text, frames or [text], ordinary or NEAR_MISSES, chance) for _ in range(_VARIANTS))
+        examples += [(variant, label, held_out) for variant in variants]
     texts, labels, held = pa.array([text for text, _, _ in examples]), *map(np.array, list(zip(*examples))[1:])
 
-    wordings = [template for family in templates.values() for template in family]
-    words = words_of(pa.array(NEAR_MISSES + UNLISTED + wordings), LETTERS_AND_DIGITS)
+    # The names of unlisted licences are no features, so that they stand for any name that the model has not seen.
+    known = [text if label else _NAME.sub("", text) for text, label, _ in wordings]
+    words = words_of(pa.array(known), LETTERS_AND_DIGITS)
     vocabulary = np.unique(np.concatenate([words.hashes, ngram_hashes(words.hashes, 2)]))
     shape = len(vocabulary), len(templates) + 1
     weights, bias = _fit(_features(texts.filter(~held), vocabulary), labels[~held], *shape)
@@ -211,15 +221,19 @@ def _share(pairs: set, template: set) -> float:
     return len(pairs & template) / max(min(len(template), max(len(pairs), _LEAST_EXCERPT_WORDS)), 1)
 
 
-def _variant(template: str, ordinary: Sequence[str], chance: random.Random) -> str:
+def _variant(template: str, frames: Sequence[str], ordinary: Sequence[str], chance: random.Random) -> str:
+    """Half of a notice's variants put its name into another's wording, which leaves only the name to decide."""
+    if (name := _NAME.search(template)) and chance.random() < 0.5:
+        template = _NAME.sub(lambda _: name[0], chance.choice(frames))
     words = template.split()
-    if len(words) > 1.5 * _LEAST_EXCERPT_WORDS:
+    if not name and len(words) > 1.5 * _LEAST_EXCERPT_WORDS:
         first = chance.randrange(len(words) - _LEAST_EXCERPT_WORDS)
         words = words[first : chance.randint(first + _LEAST_EXCERPT_WORDS, len(words))]
     # Names are capitalized, and a notice without its name says nothing.
     words = [word for word in words if len(words) < 4 or not word.islower() or chance.random() > 0.1]
-    before = chance.choice(["", "", chance.choice(LEAD_INS), chance.choice(ordinary)])
-    after = chance.choice(["", "", chance.choice(FOLLOW_UPS), chance.choice(FOLLOW_UPS), chance.choice(ordinary)])
+    # What is unknown alone also stands beside the families, or else its words would learn to outvote them.
+    before = chance.choice(chance.choice([[""], [""], LEAD_INS, ordinary, NEAR_MISSES + UNLISTED]))
+    after = chance.choice(chance.choice([[""], [""], FOLLOW_UPS, FOLLOW_UPS, ordinary, NEAR_MISSES + UNLISTED]))
     return " ".join([before, *words, after])
 
 
@@ -239,7 +253,8 @@ def _features(paragraphs: pa.Array, vocabulary: np.ndarray) -> Features:
 def _weigh(features: Features, weights: np.ndarray) -> np.ndarray:
     """The sparse matrix times the weights."""
     products, firsts = np.zeros((features.count, weights.shape[1])), runs(features.paragraphs)[:-1]
-    products[features.paragraphs[firsts]] = np.add.reduceat(weights[features.ngrams], firsts)
+    for own, column in zip(products.T, weights.T.copy()):
+        own[features.paragraphs[firsts]] = np.add.reduceat(column.take(features.ngrams), firsts)
     return products
 
 
