@@ -1,7 +1,8 @@
 """Tables of counts that grow with the corpus and stay distributed, for documents that are dealt into blocks.
 
 Each block counts its own keys and sends them, in packed arrays, to the buckets that own them. A bucket answers
-every key, in the order asked, so the keys need not travel back.
+every key, in the order asked, so the keys need not travel back. A block must therefore find the very same keys
+when it reads the answers, although a shuffle hands over its rows in another order each time.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def with_counts(
 
     def offer(block: pa.Table) -> pa.Table:
         offers = []
-        for kind, (keys, counted) in enumerate(keys_of(block)):
+        for kind, (keys, counted) in enumerate(keys_of(_in_order(block))):
             keys, places = _distinct(keys)
             counts = np.bincount(places, counted).astype(np.uint32)
             rows = runs(keys >> shift)
@@ -65,9 +66,12 @@ def with_counts(
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
             own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
-            return _expanded(own, "values", np.int64)[_distinct(keys)[1]]
+            values, (asked, places) = _expanded(own, "values", np.int64), _distinct(keys)
+            if len(values) != len(asked):
+                raise ValueError(f"a block looks up {len(asked)} keys of kind {kind}, but has offered {len(values)}")
+            return values[places]
 
-        rows = finish(block, look_up)
+        rows = finish(_in_order(block), look_up)
         release_freed()
         return rows
 
@@ -76,6 +80,10 @@ def with_counts(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 
+def _in_order(block: pa.Table) -> pa.Table:
+    return block.sort_by([(name, "ascending") for name in block.column_names])
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and each key's place among them. Hashing first leaves far fewer to sort."""
     encoded = pa.array(keys).dictionary_encode()

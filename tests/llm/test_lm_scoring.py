@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm import context_mixing as model
+from forecourt.llm import lm_scoring
 from forecourt.llm.lm_scoring import score_texts
+from forecourt.llm.support.counts import with_counts
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
@@ -115,3 +118,27 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     scored = score_texts(documents(spark, [(1, "a b")]), F.lit(True))
     assert rows_of(scored, "n_bytes", "bits_per_byte", "base_score") == [(5, pytest.approx(8), 0)]
     assert score_texts(documents(spark, []), F.lit(False)).count() == 0
+
+
+class Steps(list):
+    """Stands in for the blocks, and keeps the functions that Spark would run on them."""
+
+    def groupBy(self, *_):
+        return self
+
+    cogroup = groupBy
+
+    def applyInArrow(self, function, _):
+        self.append(function)
+        return self
+
+
+def test_a_block_finds_its_answers_in_whatever_order_its_rows_come_back():
+    offer, answer, conclude = with_counts(Steps(), lm_scoring._keys, lm_scoring._learned, lm_scoring._score, "", 0)
+    texts = ["tari moken", "", "sulva pe", "ri ta sul"]
+    block = pa.table({"doc_id": range(4), "text": texts, "held_out": [False] * 4, "block": [0] * 4})
+    offers = offer(block)
+    answers = pa.concat_tables(answer(offers.slice(at, 1)) for at in range(len(offers)))
+    expected = pytest.approx([plain_bits(text, texts) for text in texts], rel=1e-5)
+    for order in permutations(range(4)):
+        assert conclude(block.take(list(order)), answers).sort_by("doc_id")["bits"].to_pylist() == expected
