@@ -30,10 +30,11 @@ MIXER_RATE, MAP_RATE, MAP_LEVELS = 0.01, 0.02, 8
 PRIOR_COUNT, LOGIT_STEPS = 0.2, 16
 
 _HISTORY = 8
-_WORST_LOGIT, _LEAST_PRODUCT = 60, 1e-90
+# The worst chances of a whole stride of bytes can be multiplied without underflow.
+_WORST_LOGIT, _STRIDE = 60, 8
 _EACH_BYTE = 0x0101010101010101
 # These sizes keep the working arrays in the processor's cache, and change no result.
-_SLICE_BYTES, _PART_BYTES, _MOST_LANES = 8 << 10, 1 << 20, 2000
+_SLICE_BYTES, _PART_BYTES, _MOST_LANES = 8 << 10, 1 << 20, 1200
 
 # For each of the `PREDICTOR_EVENTS`: a row per event with its predictors' `to_logits`, and each byte's event.
 Prediction = tuple[np.ndarray, np.ndarray]
@@ -143,19 +144,19 @@ def _numbered(parts: Iterable[pa.Array]) -> tuple[pa.Array, Iterator[np.ndarray]
 
 
 def _in_lockstep(predictions: Sequence[Prediction], data: np.ndarray, lanes: Lanes) -> np.ndarray:
-    mixer, refiner = _Mixer(lanes.count), _ConfidenceMap(lanes.count)
-    nats, product = np.zeros(8 * lanes.count), np.ones(8 * lanes.count)
-    for step, positions in enumerate(lanes.steps()):
-        # Every eighth step takes logarithms if the products could underflow by the next.
-        if step % 8 == 0:
-            small = np.flatnonzero(product < _LEAST_PRODUCT)
-            nats[small] -= np.log(product[small])
-            product[small] = 1
-        logits = np.empty((PREDICTORS, len(positions)), np.int64)
-        np.concatenate([table.take(places.take(positions), axis=0).T for table, places in predictions], out=logits)
-        mixed = mixer.mix(logits.view(np.int8).astype(np.float32), data.take(positions - 1) == SPACE)
-        product[: len(mixed)] *= refiner.refine(mixed)
-    return lanes.totals((nats - np.log(product)).reshape(-1, 8).sum(axis=1)) / math.log(2)
+    """Only what adapts goes byte by byte. A lane that ends within a stride runs on, and that is not counted."""
+    mixer, refiner, nats = _Mixer(lanes.count), _ConfidenceMap(lanes.count), np.zeros(8 * lanes.count)
+    for positions, beyond in lanes.strides(_STRIDE):
+        logits = np.empty((_STRIDE, PREDICTORS, len(positions)), np.int64)
+        found = [table.take(places.take(positions, mode="clip"), axis=0) for table, places in predictions]
+        np.concatenate([part.transpose(1, 2, 0) for part in found], axis=1, out=logits)
+        gates = mixer.gates(data.take(positions - 1, mode="clip").T == SPACE)
+        chances = np.empty((_STRIDE, 8 * len(positions)))
+        for step, inputs in enumerate(logits.view(np.int8)):
+            chances[step] = refiner.refine(mixer.mix(inputs.astype(np.float32), gates[step]))
+        chances.reshape(_STRIDE, -1, 8)[beyond.T] = 1
+        nats[: chances.shape[1]] -= np.log(chances.prod(axis=0))
+    return lanes.totals(nats.reshape(-1, 8).sum(axis=1)) / math.log(2)
 
 
 def _contexts(history: np.ndarray, order: int | None) -> np.ndarray:
@@ -184,9 +185,12 @@ class _Mixer:
         self._weights = weights.view("V32")
         self._rows = 2 * np.arange(PREDICTORS * lanes).reshape(PREDICTORS, lanes)
 
-    def mix(self, inputs: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+    def gates(self, begins_word: np.ndarray) -> np.ndarray:
+        """For each step, the rows of weights that the running lanes use."""
+        return np.add(self._rows[:, : begins_word.shape[1]], begins_word[:, None].astype(np.intp), order="C")
+
+    def mix(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The mixed log-odds of the eight bits in each running lane. The weights then learn from them."""
-        rows = self._rows[:, : len(begins_word)] + begins_word
         chosen = self._weights.take(rows, mode="wrap")
         weights = chosen.view(np.float32)
         mixed = np.einsum("pb,pb->b", weights, inputs)

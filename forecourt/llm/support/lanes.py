@@ -26,6 +26,12 @@ class Lanes:
         """For each step, the position of the next byte in the lanes that still run, which are the first ones."""
         return (self.firsts[:running] + step for step, running in enumerate(self._running))
 
+    def strides(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`width` steps at a time, with a row per running lane, and which of the positions lie beyond its end."""
+        for first in range(0, len(self._running), width):
+            steps, running = np.arange(first, first + width), self._running[first]
+            yield self.firsts[:running, None] + steps, steps >= self.lengths[:running, None]
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value that is given per lane."""
         return np.bincount(self.texts, values, self._text_count)
