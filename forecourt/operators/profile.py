@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 from math import isfinite
 from statistics import median_low
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from forecourt.operators.ordered import number_within
 from forecourt.operators.quantiles import QUARTILES
-from forecourt.operators.selection import brackets, narrowed, select_quantiles
+from forecourt.operators.selection import brackets, select_quantiles
 from forecourt.operators.skew import fits_broadcast, join_summary
 from forecourt.runtime.evaluation import in_parallel, small_table, union_all
 from forecourt.runtime.scratch import materialize
@@ -21,7 +22,7 @@ from forecourt.runtime.scratch import materialize
 _GLANCE_ROWS = 25
 _NULL_PROFILE = "table_name string, column_name string, row_count bigint, missing_count bigint"
 _MOMENTS = (
-    "table_name string, column_name string, value_count bigint, mean_value double, std_value double, "
+    "column_no int, table_name string, column_name string, value_count bigint, mean_value double, std_value double, "
     "min_value double, max_value double"
 )
 
@@ -68,25 +69,22 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read twice, so pass stored rows. The first pass gives one row of moments and sketches per column.
     The second shuffles only the values that lie close to a quartile.
     """
-    spark, keys = next(iter(tables.values())).sparkSession, ["table_name", "column_name"]
+    spark = next(iter(tables.values())).sparkSession
     doubles = {
         name: rows.select([F.col(column).cast("double") for column in numeric_columns(rows)])
         for name, rows in tables.items()
     }
     measured = dict(zip(tables, in_parallel(spark, *[partial(_measure, rows) for rows in doubles.values()])))
-
-    def near_quartiles(name: str) -> DataFrame:
-        columns = [
-            narrowed(F.col(column.name), column.ends)
-            .withField("column_name", F.lit(column.name))
-            .withField("value_count", F.lit(column.size).cast("bigint"))
-            for column in measured[name]
-        ]
-        return doubles[name].select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
-
-    quartiles = select_quantiles(union_all(map(near_quartiles, tables)), keys, QUARTILES)
-    moments = small_table(spark, [(name, *column[:-1]) for name in tables for column in measured[name]], _MOMENTS)
-    return moments.join(quartiles, keys, "left").select(*moments.columns[:-1], *QUARTILES, "max_value")
+    listed = [(name, column) for name in tables for column in measured[name]]
+    firsts = accumulate(map(len, measured.values()), initial=0)
+    values = union_all(
+        rows.select(F.posexplode(F.array("*"))).selectExpr(f"pos + {first} AS column_no", "col AS value")
+        for rows, first in zip(doubles.values(), firsts)
+    )
+    sizes, ends = [column.size for _, column in listed], [column.ends for _, column in listed]
+    moments = small_table(spark, [(at, name, *column[:-1]) for at, (name, column) in enumerate(listed)], _MOMENTS)
+    described = moments.join(select_quantiles(values, sizes, ends, QUARTILES), "column_no", "left")
+    return described.select(*moments.columns[1:-1], *QUARTILES, "max_value")
 
 
 def category_counts(attributes: Mapping[str, DataFrame]) -> DataFrame:

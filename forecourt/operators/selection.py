@@ -7,10 +7,9 @@ distinct ones there are.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ ACCURACY = 1000
 _MARGIN = 2 / ACCURACY
 _FEWEST_VALUES = 3 * ACCURACY
 _LOWEST = -sys.float_info.max
+# Spark sorts NaN above every number.
+_EVERYTHING = [-math.inf, math.nan]
 
 
 def brackets(column: str, fractions: Sequence[float]) -> str:
@@ -35,19 +36,14 @@ def brackets(column: str, fractions: Sequence[float]) -> str:
     return f"IF(count({column}) >= {_FEWEST_VALUES}, percentile_approx({column}, array({ends}), {ACCURACY}), array())"
 
 
-def narrowed(value: Column, ends: Sequence[float]) -> Column:
-    """A struct of the `value` and whether it is a `stand_in`: one for each gap around the `brackets`, in its place."""
-    pairs = list(zip(ends[::2], ends[1::2]))
-    inside = reduce(or_, [value.between(low, high) for low, high in pairs], F.lit(not pairs))
-    gap = reduce(lambda lower, pair: F.when(value > pair[1], pair[1]).otherwise(lower), pairs, F.lit(_LOWEST))
-    stand_in = F.struct(gap.alias("value"), F.lit(True).alias("stand_in"))
-    return F.when(~inside, stand_in).otherwise(F.struct(value.alias("value"), F.lit(False).alias("stand_in")))
-
-
-def select_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group, the interpolated quantiles, from rows with the fields of `narrowed` and the group's `value_count`."""
-    order = ["value", "stand_in"]
-    counts = materialize(values.dropna(subset="value").groupBy(*keys, "value_count", *order).count())
+def select_quantiles(
+    values: DataFrame, sizes: Sequence[int], ends: Sequence[Sequence[float]], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per `column_no`, the interpolated quantiles of its rows' `value`, given each column's size and `brackets`."""
+    keys, order = ["column_no"], ["value", "stand_in"]
+    placed = values.dropna(subset="value").selectExpr("*", f"{_gap(ends, len(fractions))} AS gap")
+    narrowed = placed.selectExpr(*keys, "coalesce(gap, value) AS value", "gap IS NOT NULL AS stand_in")
+    counts = materialize(narrowed.groupBy(*keys, *order).count())
     if fits_broadcast(counts):
         running = F.sum("count").over(Window.partitionBy(*keys).orderBy(*order))
         ranked = alone_if_tiny(counts).withColumn("below", running - F.col("count"))
@@ -59,9 +55,25 @@ def select_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[
         return f"max(IF(below <= {rank} AND {rank} < below + count, {own}, NULL))"
 
     def quantile(fraction: float) -> Column:
-        place = f"(value_count - 1) * {fraction}D"
+        place = f"(array({', '.join(map(str, sizes))})[column_no] - 1) * {fraction}D"
         low, high = at(f"floor({place})"), at(f"ceil({place})")
         return F.expr(f"{low} + ({high} - {low}) * ({place} - floor({place}))")
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*keys, "value_count").agg(*quantiles).drop("value_count")
+    return ranked.groupBy(*keys).agg(*quantiles)
+
+
+def _gap(ends: Sequence[Sequence[float]], count: int) -> str:
+    """SQL for where the gap begins that a `value` lies in; null if it lies in one of its column's `count` brackets.
+
+    The ends are looked up by column. A branch for each column would make a method too long for the JVM to compile.
+    """
+
+    def end(at: int) -> str:
+        numbers = [(own or _EVERYTHING * count)[at] for own in ends]
+        return f"array({', '.join(f'double({str(number)!r})' for number in numbers)})[column_no]"
+
+    starts = [f"{_LOWEST}D", *[end(2 * at + 1) for at in range(count)]]
+    around = "WHEN value < {} THEN {} WHEN value <= {} THEN NULL"
+    cases = [around.format(end(2 * at), *starts[at : at + 2]) for at in range(count)]
+    return f"CASE {' '.join(cases)} ELSE {starts[-1]} END"

@@ -13,7 +13,7 @@ from forecourt.operators.correlation import observed_matrix, pair_moments
 from forecourt.operators.key_checks import Check, run_checks, tally
 from forecourt.operators.profile import describe, null_profile, presence
 from forecourt.plans.wide import wide_table
-from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.evaluation import union_all, use_all_cores
 from forecourt.runtime.scratch import materialize_observed
 
 WIDE_NUMBERS = ["observation_no", "service_station_no", "price", "latitude", "longitude"]
@@ -32,7 +32,7 @@ class StoredWide(NamedTuple):
 
 def store_wide(tables: Mapping[str, DataFrame]) -> StoredWide:
     """Join the historical tables once, and take the null counts and the moments from the rows on their way out."""
-    wide = wide_table(**tables).drop("company_source")
+    wide = wide_table(**{**tables, "observations": use_all_cores(tables["observations"])}).drop("company_source")
     profiled = [name for name in wide.columns if name not in _UNPROFILED]
     moments = pair_moments(WIDE_NUMBERS, tables["observations"])
     wide, seen = materialize_observed(wide, nulls=presence(profiled), moments=moments)
