@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.reshape import spread_in_blocks
 from forecourt.plans import dashboard, maps
-from forecourt.runtime.evaluation import alone_if_tiny
+from forecourt.runtime.evaluation import alone_if_tiny, shared
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.commits import Commit, Outputs, publish
 from forecourt.sources.store import open_store
 
 
-def dashboard_tables(days: DataFrame, stations: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
-    """The dashboard's figures and charts, from materialized `day_figures` and the `station_counts`.
+def dashboard_tables(
+    figures: Callable[[], DataFrame], stations: Callable[[], DataFrame], today: date, fuels: Sequence[str] | None = None
+) -> Outputs:
+    """The dashboard's figures and charts, from steps that give materialized `day_figures` and the `station_counts`.
 
-    `fuels` narrows the trend chart.
+    The steps run while the commit's other tables are written. `fuels` narrows the trend chart.
     """
-    days = alone_if_tiny(days)
-    panels = dashboard.panels(days, today)
+    days = shared(lambda: alone_if_tiny(figures()))
+    panels = shared(lambda: dashboard.panels(days(), today))
     return {
-        **panels,
+        **{name: lambda name=name: panels()[name] for name in dashboard.PANELS},
         "day_figures": days,
-        "key_figures": dashboard.key_figures(days, stations, today),
-        "daily_by_fuel": spread_in_blocks(panels["daily"], "price_day", "fueltype", "avg_price", "price_"),
-        "trend_grid": lambda: dashboard.trend_grid(dashboard.select_fuels(days, fuels)),
+        "key_figures": lambda: dashboard.key_figures(stations=stations(), days=days(), today=today),
+        "daily_by_fuel": lambda: spread_in_blocks(panels()["daily"], "price_day", "fueltype", "avg_price", "price_"),
+        "trend_grid": lambda: dashboard.trend_grid(dashboard.select_fuels(days(), fuels)),
     }
 
 
+def tables_of_period(days: DataFrame, today: date, fuels: Sequence[str] | None = None) -> Outputs:
+    """The `dashboard_tables` from the materialized `station_days` of the whole period."""
+    stations = partial(dashboard.station_counts, days, today)
+    return dashboard_tables(lambda: materialize(dashboard.day_figures(days)), stations, today, fuels)
+
+
 @scratch_scope()
 def build_dashboard(
     spark: SparkSession, as_of: datetime, store_dir: str, output_dir: str, fuels: Sequence[str] | None = None
@@ -38,6 +47,5 @@ def build_dashboard(
     """Write every dashboard panel for the 30 days before `as_of`, all from one state of the store."""
     store, today = open_store(spark, store_dir), as_of.date()
     days = materialize(dashboard.stored_days(store, as_of))
-    figures, stations = materialize(dashboard.day_figures(days)), dashboard.station_counts(days, today)
-    markers = maps.price_markers(dashboard.newest_of(days, store.stations(), today))
-    return publish(spark, output_dir, {**dashboard_tables(figures, stations, today, fuels), "latest_prices": markers})
+    markers = {"latest_prices": lambda: maps.price_markers(dashboard.newest_of(days, store.stations(), today))}
+    return publish(spark, output_dir, {**tables_of_period(days, today, fuels), **markers})

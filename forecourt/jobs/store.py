@@ -95,8 +95,8 @@ def merge_prices(spark: SparkSession, input_dir: str, store_dir: str, report: bo
     outputs = {PRICES: store.price_changes(accepted(judged)), QUARANTINE: rejected(judged)}
     if report:
         changes = outputs[PRICES] = materialize(outputs[PRICES])
-        before = store.all_prices(on_days(days_of(changes)))
-        outputs["merge_report"] = store_reports.price_merge_report(before, changes)
+        touched = on_days(days_of(changes))
+        outputs["merge_report"] = lambda: store_reports.price_merge_report(store.all_prices(touched), changes)
     merged = store.folder.commit(outputs)
     archive_corrections(spark, store_dir)
     return merged

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cache, reduce
+from functools import reduce
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -65,12 +65,16 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shared(step: Callable[[], _Result]) -> Callable[[], _Result]:
-    """A step that several parallel actions need. The first to ask for it runs it, and the others wait for it."""
-    lock, remembered = Lock(), cache(step)
+    """A step that several parallel actions need. The first to ask for it runs it, and all get its outcome."""
+    claim, outcome = Lock(), Future()
 
     def result() -> _Result:
-        with lock:
-            return remembered()
+        if claim.acquire(blocking=False):
+            try:
+                outcome.set_result(step())
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
 
     return result
 

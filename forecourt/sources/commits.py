@@ -113,7 +113,7 @@ class CommitFolder:
         number, tables = self.last_number + 1, {}
         for table, rows in outputs.items():
             if isinstance(table, KeyedTable):
-                table, rows = table.changes, rows.withColumn(COMMIT_NO, F.lit(number))
+                table, rows = table.changes, partial(_numbered, rows, number)
             tables[_declared(table)] = rows
         return self._write(f"{number:09d}-{label or uuid4().hex}", tables, f"commit={number:09d}-[^{_COPY_LABEL}]*")
 
@@ -214,5 +214,9 @@ def publish(spark: SparkSession, output_dir: str, outputs: Outputs) -> Commit:
     return CommitFolder(spark, output_dir).commit(outputs)
 
 
+def _numbered(changes: DataFrame | Callable[[], DataFrame], number: int) -> DataFrame:
+    return (changes() if callable(changes) else changes).withColumn(COMMIT_NO, F.lit(number))
+
+
 def _declared(table: str | Table) -> Table:
     return Table(table) if isinstance(table, str) else table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.feed.archive import valid_combined
 from forecourt.feed.topics import CLEAN_COMBINED, on_topic
 from forecourt.functions.times import moment
-from forecourt.jobs.dashboard import dashboard_tables
+from forecourt.jobs.dashboard import dashboard_tables, tables_of_period
 from forecourt.operators.keyed import last_per_key, split_contested
 from forecourt.operators.skew import skew_join
 from forecourt.plans import dashboard, dashboard_upkeep, maps
-from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.evaluation import shared, union_all
 from forecourt.runtime.scratch import materialize, materialize_observed, scratch_scope
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, Outputs
@@ -53,6 +54,13 @@ STATION_DAYS = KeyedTable(
 )
 
 
+class _Versions(NamedTuple):
+    """The station days that a batch touches, before and after it."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 def start_dashboard(
     spark: SparkSession,
     source: Source,
@@ -102,21 +110,22 @@ class LiveDashboard:
             return None
         codes = {row.code for row in arrived.select("code").collect()} if seen["rows"] <= _FEW_RECORDS else None
 
-        kept = self.folder.merged(STATION_DAYS, on_days(seen["days"]) & _among("code", codes))
-        reopened_days = F.collect_set(F.when(F.col("reopened"), F.col("price_day")))
-        old, seen = materialize_observed(dashboard_upkeep.touched_days(kept, arrived), days=reopened_days)
-        prices = self._with_earlier(arrived, old.where("reopened"), seen["days"], codes) if seen["days"] else arrived
-        new = materialize(dashboard.station_days(prices, onto=old.where("NOT reopened").drop("reopened")))
+        versions = shared(lambda: self._station_days(arrived, seen["days"], codes))
+        series = shared(lambda: self.folder.merged(LATEST_PRICES, _among("code", codes)).drop("color", "popup"))
+
+        def markers() -> DataFrame:
+            earlier = series().join(arrived, LATEST_PRICES.keys, "left_semi")
+            return maps.price_markers(dashboard.merge_series(earlier, dashboard.series_figures(arrived, self._today)))
+
+        def stations() -> DataFrame:
+            last_edition = self.folder.latest("key_figures")
+            return dashboard_upkeep.station_counts(last_edition, series(), versions().new, self._today)
 
-        series = self.folder.merged(LATEST_PRICES, _among("code", codes)).drop("color", "popup")
-        news = dashboard.series_figures(arrived, self._today)
-        changed = dashboard.merge_series(series.join(arrived, LATEST_PRICES.keys, "left_semi"), news)
-        stations = dashboard_upkeep.station_counts(self.folder.latest("key_figures"), series, new, self._today)
         return {
-            **dashboard_tables(self._day_figures(old, new), stations, self._today, self._fuels),
+            **dashboard_tables(lambda: self._day_figures(*versions()), stations, self._today, self._fuels),
             LIVE_PRICES: arrived,
-            LATEST_PRICES: maps.price_markers(changed),
-            STATION_DAYS: new,
+            LATEST_PRICES: markers,
+            STATION_DAYS: lambda: versions().new,
         }
 
     @scratch_scope()
@@ -124,17 +133,29 @@ class LiveDashboard:
         """Write an edition from the store as it is now, and the live records received so far."""
         as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
         self._today, self._start = as_of.date(), dashboard.period_start(as_of)
-        history = dashboard.period_prices(self._store, as_of)
+        prices = dashboard.period_prices(self._store, as_of)
         live = self.folder.merged(LIVE_PRICES, set_after(self._start))
-        contested, untouched = split_contested(history, live, COMBINED_KEY, "lastupdated")
-        prices = union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live])
+        has_live = bool(self.folder.changes_to(LIVE_PRICES) or self.folder.copies_of(LIVE_PRICES))
+        if has_live:
+            contested, untouched = split_contested(prices, live, COMBINED_KEY, "lastupdated")
+            prices = union_all([untouched, contested.join(live, COMBINED_KEY, "left_anti"), live])
         days = materialize(dashboard.station_days(prices))
 
-        stored = dashboard.newest_of(days, self._store.stations(), self._today)
-        series = dashboard.merge_series(stored, dashboard.series_figures(live, self._today))
-        figures, stations = materialize(dashboard.day_figures(days)), dashboard.station_counts(days, self._today)
-        tables = dashboard_tables(figures, stations, self._today, self._fuels)
-        self.folder.replace({**tables, LATEST_PRICES: maps.price_markers(series), STATION_DAYS: days})
+        def markers() -> DataFrame:
+            stored = dashboard.newest_of(days, self._store.stations(), self._today)
+            parts = stored, dashboard.series_figures(live, self._today)
+            return maps.price_markers(dashboard.merge_series(*parts) if has_live else union_all(parts))
+
+        tables = tables_of_period(days, self._today, self._fuels)
+        self.folder.replace({**tables, LATEST_PRICES: markers, STATION_DAYS: days})
+
+    def _station_days(self, arrived: DataFrame, days: Sequence[date], codes: set[str] | None) -> _Versions:
+        kept = self.folder.merged(STATION_DAYS, on_days(days) & _among("code", codes))
+        reopened_days = F.collect_set(F.when(F.col("reopened"), F.col("price_day")))
+        old, seen = materialize_observed(dashboard_upkeep.touched_days(kept, arrived), days=reopened_days)
+        prices = self._with_earlier(arrived, old.where("reopened"), seen["days"], codes) if seen["days"] else arrived
+        continued = old.where("NOT reopened").drop("reopened")
+        return _Versions(old, materialize(dashboard.station_days(prices, onto=continued)))
 
     def _with_earlier(
         self, arrived: DataFrame, reopened: DataFrame, days: Sequence[date], codes: set[str] | None

@@ -7,6 +7,7 @@ ever finds a price without its station. Every so often a job folds the dates tha
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from forecourt.feed.gate import closing_mark, reject_stale, with_verdicts
 from forecourt.feed.records import COMBINED_LOG, QUARANTINE, accepted, combined_fields, rejected
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, on_topic
 from forecourt.functions.times import moment
+from forecourt.runtime.evaluation import in_parallel
 from forecourt.runtime.scratch import materialize
 from forecourt.sources.commits import Outputs
 from forecourt.sources.layout import Table
@@ -42,7 +44,8 @@ def start_ingester(
     store = Store(spark, store_dir).create()
 
     def process(batch: Batch) -> Outputs:
-        stations, prices = decode_topics(batch.rows, CLEAN_STATION, CLEAN_PRICE)
+        decode = partial(decode_topics, batch.rows, CLEAN_STATION, CLEAN_PRICE)
+        (stations, prices), _ = in_parallel(spark, decode, store.last_price_id)
         judged = for_quarantine(reject_unknown(with_known_code(prices, accepted(stations), store.stations())))
         return _upserts(store, stations, judged)
 
@@ -148,6 +151,6 @@ def _judge_raw(batch: Batch, store: Store) -> tuple[datetime, DataFrame, DataFra
 def _upserts(store: Store, stations: DataFrame, prices: DataFrame, *judged_earlier: DataFrame) -> Outputs:
     return {
         STATIONS: store.station_changes(accepted(stations)),
-        PRICES: store.price_changes(accepted(prices)),
+        PRICES: partial(store.price_changes, accepted(prices)),
         QUARANTINE: rejected(stations, prices, *judged_earlier),
     }
