@@ -254,3 +254,69 @@ def test_segment_centres(spark, tmp_path):
     prices = [(code, str(code), "U91", amount, NOON) for code, amount in enumerate([89.0, 91.0, 109.0, 111.0])]
     written = segment_stations(spark, write_tables(tmp_path / "store", stored_prices=prices), str(tmp_path / "out"), 2)
     check(written.read("segments"), (1, 2, 90.0, 0.0, 0.0), (2, 2, 110.0, 0.0, 0.0))
+
+
+def test_date_range(spark, tmp_path):
+    dates = ["2023-02-27", "2023-03-02", "2023-03-02", "2023-02-29", "2023-3-1", " 2023-01-01", "pending", None]
+    folder = write_tables(tmp_path, observations=[(number, 1, text, "9:00") for number, text in enumerate(dates)])
+    check(history.observation_date_range(spark, folder), (date(2023, 2, 27), date(2023, 3, 2), 2, 2, 3, 5))
+
+
+def test_a_suburbs_centre_weighs_rows_and_not_stations(spark, tmp_path):
+    places = [("Elm", -33.0, 151.0), ("Elm", -36.0, math.nan), ("elm", None, None), (None, -30.0, 150.0)]
+    at_first_station = [(0, "U91", 100.0), (0, "DL", math.nan), (0, "X", 50.0)]
+    folder = write_tables(
+        tmp_path,
+        fuels=[("U91", "", "Unleaded"), ("DL", "", "Diesel"), ("SY", "", "Synthetic"), ("X", "", None)],
+        stations=[(number, "Alder", *place) for number, place in enumerate(places)],
+        observations=[(number, place, "2023-02-23", "9:00") for number, place in enumerate([0, 1, 2, 3, 1])],
+        prices=[*at_first_station, (1, "U91", 100.01), (2, "SY", 80.0), (3, "U91", 1.0)],
+    )
+    popup = "Suburb: {}<br>Main Component: {}<br>Avg Price: {}".format
+    check(
+        history.suburb_price_map(spark, folder),
+        ("Elm", "Unleaded", 100.005, -34.2, 151.0, "blue", popup("Elm", "Unleaded", "100.01")),
+        ("Elm", "Diesel", None, -34.2, 151.0, "green", None),
+        ("elm", "Synthetic", 80.0, None, None, "red", popup("elm", "Synthetic", "80.00")),
+    )
+
+
+def test_hourly_pivot(spark, tmp_path):
+    moments = [*[("2023-02-23", clock) for clock in ("9:05", "09:59", "23:00", "24:00")], ("2023-02-24", "9:00")]
+    in_the_morning = [(0, "U91", 100.0), (1, "U91", 110.0), (1, "DL", 150.0), (1, "DL", math.inf)]
+    folder = write_tables(
+        tmp_path,
+        observations=[(number, 1, *moment) for number, moment in enumerate(moments)],
+        prices=[*in_the_morning, (2, "u91", 1.0), (3, "U91", 1.0), (4, "U91", 1.0)],
+    )
+    check(history.hourly_price_pivot_on_day(spark, folder), (9, 150.0, *[None] * 6, 105.0), (23, *[None] * 8))
+
+
+def test_orphans_and_their_announcements(spark, tmp_path):
+    padded = [price("01"), station("01"), price("01", "08:00", fueltype="DL"), station("01"), price("01")]
+    unannounced = [price("7", "11:00", 2000), price("7", "10:00"), station("7", name="")]
+    arrived = messages(*padded, *unannounced, price("1"))
+    folder = write_tables(tmp_path, feed_messages=arrived, stored_stations=[stored_station("1")])
+    check(feed.orphan_prices(spark, folder), ("01", 3, 2, 1, at("09:30"), 2), ("7", 1, 1, 7, at("10:00"), None))
+
+
+def test_gate_loss(spark, tmp_path):
+    early = [price("A", "10:00"), price("B", "09:00"), price("B", "08:00"), price("B", "10:00")]
+    late = [price("A", "09:00", fueltype="DL"), price("A", "23:00", "high"), price("A", "10:00")]
+    before_the_seed = price("C", lastupdated="01/01/2023 11:59:59")
+    folder = write_tables(tmp_path, feed_messages=messages(before_the_seed, *early, *late))
+    check(feed.gate_loss_by_station(spark, folder), ("A", 3, 2, 3, 1), ("B", 3, 1, 2, 1), ("C", 1, 0, 0, 0))
+
+
+def test_series_values(spark, tmp_path):
+    entries = [price(amount=amount) for amount in (" 1.729e2 ", "172,9", 0, None, -5)]
+    folder = write_tables(tmp_path, feed_messages=messages(*entries, price(None), "[]", price("", amount="1d")))
+    check(
+        feed.series_values_or_zero(spark, folder),
+        (1, "1", "U91", 0, 172.9, False),
+        (2, "1", "U91", 1, 0.0, True),
+        (3, "1", "U91", 2, 0.0, False),
+        (4, "1", "U91", 3, 0.0, True),
+        (5, "1", "U91", 4, -5.0, False),
+        (8, "", "U91", 0, 0.0, True),
+    )
