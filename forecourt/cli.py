@@ -53,6 +53,7 @@ def run_sql(
 COMMANDS: dict[str, Callable[..., Any]] = {
     "load-exports": history.load_exports,
     "import-exports": history.import_exports,
+    "bucket-history": history.bucket_history,
     "export-store": history.export_store,
     "preview-inputs": history.preview_inputs,
     "analyse-history": history.analyse_history,

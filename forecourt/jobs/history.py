@@ -17,7 +17,7 @@ from forecourt.plans.wide import HISTORY_TABLES, observed_prices, wide_table, wi
 from forecourt.runtime.evaluation import estimated_bytes, in_parallel, shared, union_all
 from forecourt.runtime.scratch import materialize, scratch_scope
 from forecourt.sources.buckets import BucketedTable
-from forecourt.sources.commits import Commit, publish
+from forecourt.sources.commits import Commit, Outputs, publish
 from forecourt.sources.csv_exports import export_table, read_export
 from forecourt.sources.store import open_store
 from forecourt.sources.tables import file_name, read_table
@@ -60,14 +60,15 @@ def import_exports(
     if date_format:
         iso_date = F.coalesce(F.try_to_date("price_date", date_format).cast("string"), "price_date")
         tables["observations"] = tables["observations"].withColumn("price_date", iso_date)
-    buckets = buckets or max(share_count(tables["prices"]), estimated_bytes(tables["prices"]) // _BUCKET_BYTES)
-    hot = in_parallel(spark, *[partial(hot_values, tables[name], key, buckets) for name, key in _BUCKET_KEYS.items()])
-    layouts = {
-        name: BucketedTable(file_name(name), key=key, buckets=buckets, hot_keys=hot_keys)
-        for (name, key), hot_keys in zip(_BUCKET_KEYS.items(), hot)
-    }
-    outputs = {layouts.get(name, file_name(name)): rows for name, rows in tables.items()}
-    return publish(spark, output_dir, {**outputs, "quarantine": union_all(unreadable)})
+    return publish(spark, output_dir, {**_in_buckets(spark, tables, buckets), "quarantine": union_all(unreadable)})
+
+
+def bucket_history(spark: SparkSession, input_dir: str, output_dir: str, buckets: int | None = None) -> Commit:
+    """Lay a folder of historical tables out as `import_exports` does, so that its largest join is shuffled only once.
+
+    The written commit is a folder of tables again, for the analyses and named queries.
+    """
+    return publish(spark, output_dir, _in_buckets(spark, _read_history(spark, input_dir), buckets))
 
 
 @scratch_scope()
@@ -149,6 +150,16 @@ def _read_history(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, input_dir, name) for name in HISTORY_TABLES}
 
 
+def _in_buckets(spark: SparkSession, tables: Mapping[str, DataFrame], buckets: int | None) -> Outputs:
+    buckets = buckets or max(share_count(tables["prices"]), estimated_bytes(tables["prices"]) // _BUCKET_BYTES)
+    hot = in_parallel(spark, *[partial(hot_values, tables[name], key, buckets) for name, key in _BUCKET_KEYS.items()])
+    layouts = {
+        name: BucketedTable(file_name(name), key=key, buckets=buckets, hot_keys=hot_keys)
+        for (name, key), hot_keys in zip(_BUCKET_KEYS.items(), hot)
+    }
+    return {layouts.get(name, file_name(name)): rows for name, rows in tables.items()}
+
+
 def _previews(tables: Mapping[str, DataFrame], count: int) -> dict[str, DataFrame]:
     return {f"preview_{name}": profile.preview(rows, count=count) for name, rows in tables.items()}
 

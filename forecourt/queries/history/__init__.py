@@ -52,6 +52,11 @@ def wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_table(*read_tables(spark, data_dir, *HISTORY_TABLES))
 
 
+def bucketed_wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table from a copy of the history that is stored in buckets of the observation's number."""
+    return wide_prices(spark, jobs.bucket_history(spark, data_dir, scratch_dir(spark, "buckets")).path)
+
+
 def history_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column of the historical tables and of the wide table."""
     tables = dict(zip(HISTORY_TABLES, read_tables(spark, data_dir, *HISTORY_TABLES)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,12 @@ from forecourt.feed.archive import valid_combined, valid_prices, valid_stations
 from forecourt.feed.bursts import BURSTS
 from forecourt.feed.gate import FIRST_MARK
 from forecourt.feed.records import record_texts
-from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, TOPICS
+from forecourt.feed.topics import CLEAN_COMBINED, CLEAN_PRICE, CLEAN_STATION, RAW_PRICE, RAW_STATION, TOPICS, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.store import check_store, load_store
 from forecourt.operators.skew import skew_join
 from forecourt.queries import FEED_AS_OF
-from forecourt.runtime.evaluation import union_all
+from forecourt.runtime.evaluation import in_parallel, union_all
 from forecourt.runtime.scratch import scratch_dir
 from forecourt.schemas import PRICE_KEY
 from forecourt.sources.commits import CommitFolder
@@ -116,6 +117,15 @@ def dashboard_live_stream(spark: SparkSession, data_dir: str, as_of: datetime =
     return figures.drop("cheapest_time", "avg_caption", "cheapest_caption")
 
 
+def dashboard_refreshed_days_stream(
+    spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF, refreshes: int = 2
+) -> DataFrame:
+    """The live dashboard's figures per date and fuel, kept up to date while the combined messages came in parts."""
+    messages = on_topic(read_table(spark, data_dir, "relay_messages"), CLEAN_COMBINED).count()
+    settings = {"as_of": as_of, "store_dir": data_dir, "intake": Intake(max_records=messages // refreshes + 1)}
+    return _day_figures(_output_of(dashboard.start_dashboard, spark, data_dir, "relay_messages", **settings))
+
+
 def feed_backlog_bursts_stream(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
     """The ledger of bursts after the raw feed has been worked off into a copy of the store, a third at a time."""
     store_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path
@@ -130,9 +140,7 @@ def feed_to_dashboard_stream(spark: SparkSession, data_dir: str, as_of: datetime
     store_dir, output_dir = load_store(spark, data_dir, scratch_dir(spark, "store")).path, scratch_dir(spark, "output")
     settings = {"store_dir": store_dir, "output_dir": output_dir, "as_of": as_of}
     _catch_up(start_live_system, spark, data_dir, "feed_messages", **settings)
-    means = ["try_divide(price_total, priced_rows) AS avg_price", "cheapest.price AS min_price"]
-    days = CommitFolder(spark, f"{output_dir}/dashboard").latest("day_figures")
-    return days.selectExpr("price_day", "fueltype", "price_rows", "stations", *means)
+    return _day_figures(CommitFolder(spark, f"{output_dir}/dashboard"))
 
 
 def message_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +179,11 @@ def hourly_fuel_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output_of(boards.start_hourly_prices, spark, data_dir).merged(boards.HOURLY_PRICES)
 
 
+def _day_figures(board: CommitFolder) -> DataFrame:
+    means = ["try_divide(price_total, priced_rows) AS avg_price", "cheapest.price AS min_price"]
+    return board.latest("day_figures").selectExpr("price_day", "fueltype", "price_rows", "stations", *means)
+
+
 def _station_code() -> Column:
     of_price = F.when(F.col("topic").isin(RAW_PRICE, CLEAN_PRICE), record_texts("price")["stationcode"])
     return of_price.otherwise(record_texts("station")["code"]).alias("code")
@@ -192,7 +205,7 @@ def _output_of(
 def _ingested_prices(start: _Job, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """All prices of a copy of the store after ingestion, with their station's `brand` and whether each `is_new`."""
     before = load_store(spark, data_dir, scratch_dir(spark, "store"))
-    _catch_up(start, spark, data_dir, table, store_dir=before.path)
+    in_parallel(spark, partial(_catch_up, start, spark, data_dir, table, store_dir=before.path), before.last_price_id)
     after = Store(spark, before.path)
     brands = after.stations().selectExpr("code AS stationcode", "brand")
     prices = after.prices().withColumn("is_new", F.col("price_id") > before.last_price_id())

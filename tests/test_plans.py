@@ -7,13 +7,15 @@ import re
 import pytest
 
 from forecourt.jobs import feed
+from forecourt.jobs.history import bucket_history
 from forecourt.operators import profile, selection, skew
 from forecourt.operators.correlation import correlation_matrix
 from forecourt.plans import history_prices, history_quality
-from forecourt.plans.wide import HISTORY_TABLES
+from forecourt.plans.wide import HISTORY_TABLES, observed_prices
 from forecourt.queries import dashboard, history
+from forecourt.runtime.evaluation import in_parallel, shared
 from forecourt.runtime.scratch import materialize
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, rows_of
 from tests.plans import plan_of, steps_of
 
@@ -34,6 +36,22 @@ def test_the_correlation_aggregates_its_rows_as_they_are(spark, small_dir):
     assert len(re.findall(r"isnull\(.*?\) AS _groupingexpression", plan_of(matrix))) == 3
 
 
+def test_bucketed_prices_are_not_shuffled_even_if_the_stations_have_to_be(spark, no_broadcast, small_dir, tmp_path):
+    bucketed = bucket_history(spark, small_dir, str(tmp_path))
+    tables = read_tables(spark, bucketed.path, "observations", "prices", "stations")
+    assert "Exchange" not in steps_of(observed_prices(*tables[:2]))
+    steps = steps_of(observed_prices(*tables))
+    assert steps.count("SortMergeJoin") > 1 and "Exchange" not in steps[: steps.index("FileScan")]
+
+
+def test_a_shared_step_runs_once_even_if_it_fails(spark):
+    runs = []
+    step = shared(lambda: runs.append(1) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, step, step, step)
+    assert runs == [1]
+
+
 def test_the_key_figures_scan_the_prices_once_and_hash_them(spark, small_dir):
     figures = dashboard.dashboard_kpis(spark, small_dir)
     steps = steps_of(figures)

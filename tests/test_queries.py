@@ -44,6 +44,7 @@ LOPSIDED = {
 UNCHANGED = ("fuels", "companies", "stations", "snapshots", "relay_messages")
 SKEW_PRONE = [
     "wide_prices",
+    "bucketed_wide_prices",
     "history_describe",
     "price_box_outliers",
     "feed_quarantine_summary",
