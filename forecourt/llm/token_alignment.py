@@ -149,7 +149,8 @@ def _links(marks: np.ndarray, offsets: np.ndarray, twins: np.ndarray) -> tuple[_
     group, a, b, weights = _within_groups(owners(groups)[rest], ids[rest], kinds[rest] >= OF_B, len(firsts))
     # Twins can also meet inside an irregular group. They join the vector, so that a document counts once.
     met = twins[a] == b
-    twin_links = zip((word_of[exact], ids[firsts[exact]], sizes[exact] - 1), (word_of[group[met]], a[met], weights[met]))
+    one_to_one = word_of[exact], ids[firsts[exact]], sizes[exact] - 1
+    twin_links = zip(one_to_one, (word_of[group[met]], a[met], weights[met]))
     return (
         _by_word(*map(np.concatenate, twin_links), len(offsets) - 1),
         _by_word(word_of[group[~met]], (a << 32 | b)[~met], weights[~met], len(offsets) - 1),
