@@ -103,8 +103,24 @@ TEMPLATES = {
 }
 
 # Words that stand around notices of any family, and so must not decide between them.
-LEAD_INS = ["This work is", "This software is", "This file is", "The content is", "Copyright (c) 2020 the authors"]
-FOLLOW_UPS = ["version 2", "version 3 or later", "2.0", "3.0", "4.0", "4.0 International", "see the LICENSE file"]
+LEAD_INS = [
+    "This work is",
+    "This software is",
+    "This file is",
+    "The content is",
+    "Copyright (c) 2020 the authors",
+    "This program is free software; you can redistribute it and/or modify it",
+]
+FOLLOW_UPS = [
+    "version 2",
+    "version 3 or later",
+    "2.0",
+    "3.0",
+    "4.0",
+    "4.0 International",
+    "see the LICENSE file",
+    "the Free Software Foundation",
+]
 
 # Sentences that use the vocabulary of licences without stating one.
 NEAR_MISSES = [
