@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.support.arrays import from_blobs, mix, offsets_of, portions, ranges, runs, to_blobs
+from forecourt.llm.support.arrays import from_blobs, mix, offsets_of, portions, runs, to_blobs
 from forecourt.llm.support.lanes import Lanes
+from forecourt.llm.support.numbering import thinned
 from forecourt.llm.support.words import NON_BLANKS, SPACE, chunks, eight_bytes_at, normalized
 
 # The contexts are the last 1, 3 and 5 bytes, and the current word as far as its last 8 bytes.
@@ -72,13 +73,9 @@ def as_stream(texts: pa.Array | pa.ChunkedArray) -> Stream:
 
 def gram_events(stream: Stream) -> tuple[Events, np.ndarray]:
     """The events that the predictors of the `ORDERS` can tell apart, and which of them each byte of the stream is."""
-    windows, unused = eight_bytes_at(stream.data), 8 * (7 - max(ORDERS))
-    parts = range(0, len(windows), _PART_BYTES)
-    grams, numbers = _numbered(pa.array(windows[first : first + _PART_BYTES] >> unused) for first in parts)
-    places = np.zeros(len(stream.data), np.int32)
-    for first, own in zip(parts, numbers):
-        places[first + 7 :][: len(own)] = own
-    newest_lowest = (grams.to_numpy() << unused).byteswap()
+    unused = 8 * (7 - max(ORDERS))
+    grams, places = thinned(eight_bytes_at(np.concatenate([np.full(7, SPACE, np.uint8), stream.data])), unused)
+    newest_lowest = (grams << unused).view(">u8").astype(np.uint64)
     return Events(newest_lowest >> 8, newest_lowest.astype(np.uint8)), places
 
 
@@ -92,11 +89,13 @@ def word_events(stream: Stream) -> tuple[Events, np.ndarray]:
 
     vocabulary, numbers = _numbered(words(data[first:end]) for first, end in bounds)
     spelled, offsets = from_blobs(pc.binary_join_element_wise(b" ", vocabulary, b""))
-    places, lengths = np.empty(len(data), np.int32), np.diff(offsets) - 1
+    places, lengths, ends = np.empty(len(data), np.int32), np.diff(offsets) - 1, offsets[1:].astype(np.int32)
     for (first, end), own in zip(bounds, numbers):
-        places[first:end] = ranges(offsets[own] + 1, lengths[own])
+        own_lengths = lengths.take(own)
+        shifts = ends.take(own) - own_lengths.cumsum(dtype=np.int32)
+        np.add(np.repeat(shifts, own_lengths), np.arange(end - first, dtype=np.int32), out=places[first:end])
     padded = np.concatenate([np.full(_HISTORY, SPACE, np.uint8), spelled])
-    return Events(eight_bytes_at(padded)[:-1].byteswap(), spelled), places
+    return Events(eight_bytes_at(padded, ">u8")[:-1].astype(np.uint64), spelled), places
 
 
 # How each predictor's events are found, with the orders of the predictors that share them.
@@ -148,14 +147,14 @@ def _in_lockstep(predictions: Sequence[Prediction], data: np.ndarray, lanes: Lan
     mixer, refiner, nats = _Mixer(lanes.count), _ConfidenceMap(lanes.count), np.zeros(8 * lanes.count)
     for positions, beyond in lanes.strides(_STRIDE):
         logits = np.empty((_STRIDE, PREDICTORS, len(positions)), np.int64)
-        found = [table.take(places.take(positions, mode="clip"), axis=0) for table, places in predictions]
-        np.concatenate([part.transpose(1, 2, 0) for part in found], axis=1, out=logits)
+        found = [table.take(places.take(positions, mode="clip").T, axis=0) for table, places in predictions]
+        np.concatenate([part.transpose(0, 2, 1) for part in found], axis=1, out=logits)
         gates = mixer.gates(data.take(positions - 1, mode="clip").T == SPACE)
-        chances = np.empty((_STRIDE, 8 * len(positions)))
-        for step, inputs in enumerate(logits.view(np.int8)):
-            chances[step] = refiner.refine(mixer.mix(inputs.astype(np.float32), gates[step]))
+        chances = np.empty((_STRIDE, 8 * len(positions)), np.float32)
+        for inputs, rows, own_chances in zip(logits.view(np.int8), gates, chances):
+            refiner.refine(mixer.mix(inputs.astype(np.float32), rows), own_chances)
         chances.reshape(_STRIDE, -1, 8)[beyond.T] = 1
-        nats[: chances.shape[1]] -= np.log(chances.prod(axis=0))
+        nats[: chances.shape[1]] -= np.log(chances.prod(axis=0, dtype=np.float64))
     return lanes.totals(nats.reshape(-1, 8).sum(axis=1)) / math.log(2)
 
 
@@ -169,9 +168,9 @@ def _contexts(history: np.ndarray, order: int | None) -> np.ndarray:
     return history & (spaces ^ (spaces - 1))
 
 
-def _chance_against(logits: np.ndarray, scale: float = 1) -> np.ndarray:
+def _chance_against(logits: np.ndarray, scale: float = 1, out: np.ndarray | None = None) -> np.ndarray:
     """`scale` times the probability that an event with these log-odds does not happen."""
-    odds = np.exp(np.minimum(logits, _WORST_LOGIT) if logits.max() > _WORST_LOGIT else logits)
+    odds = np.exp(np.minimum(logits, _WORST_LOGIT) if logits.max() > _WORST_LOGIT else logits, out=out)
     odds += 1
     return np.divide(scale, odds, out=odds)
 
@@ -205,17 +204,21 @@ class _ConfidenceMap:
 
     def __init__(self, lanes: int):
         self._corrections = np.zeros(MAP_LEVELS * lanes, np.float32)
-        self._firsts = np.repeat(MAP_LEVELS * np.arange(lanes, dtype=np.int32), 8)
+        self._firsts = np.repeat(MAP_LEVELS * np.arange(lanes), 8)
         # NumPy compares two arrays several times faster than an array and a number.
         self._limits = np.repeat(np.float32([[MAP_LEVELS - 1], [1], [-1]]), 8 * lanes, axis=1)
 
-    def refine(self, mixed: np.ndarray) -> np.ndarray:
-        """The final probability of each bit. The map then learns from them."""
+    def refine(self, mixed: np.ndarray, chances: np.ndarray) -> None:
+        """Write the final probability of each bit to `chances`. The map then learns from them."""
         top_level, high, low = self._limits[:, : len(mixed)]
-        levels = (self._firsts[: len(mixed)] + np.minimum(np.abs(mixed), top_level).astype(np.int32)).astype(np.intp)
-        side = np.maximum(np.minimum(mixed, high), low)
-        chances = _chance_against(side * self._corrections.take(levels, mode="wrap") - mixed)
+        work = np.abs(mixed)
+        levels = np.minimum(work, top_level, out=work).astype(np.intp)
+        levels += self._firsts[: len(mixed)]
+        side = np.maximum(np.minimum(mixed, high, out=work), low, out=work)
+        against = self._corrections.take(levels, mode="wrap")
+        against *= side
+        against -= mixed
+        _chance_against(against, out=chances)
         side *= MAP_RATE
-        side *= chances - 1
+        side *= np.subtract(chances, 1, out=against)
         np.add.at(self._corrections, levels, side)
-        return chances

@@ -16,6 +16,7 @@ from forecourt.llm.support.arrays import offsets_of, sums
 from forecourt.llm.support.blocks import Entries, block_count, stage, volume_of, with_block
 from forecourt.llm.support.counts import Lookup, with_counts
 from forecourt.llm.support.memory import release_freed
+from forecourt.llm.support.numbering import tallied
 from forecourt.llm.support.words import NON_BLANKS, words_of
 
 _SCORED = (
@@ -27,7 +28,6 @@ _WORDS = 0
 # A block takes about ten bytes of memory for each of its own. The larger it is, the fewer keys travel per byte.
 _BLOCK_BYTES = 12 << 20
 _BYTES_PER_DISTINCT_KEY = 8
-_COUNTED_BYTES = 2 << 20
 _END_TOKEN = 0
 _SHORT_BYTES, _LENGTH_GROWTH, _ROW_BYTES = 2048, 4, 32
 
@@ -92,8 +92,7 @@ def _keys(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     trains = np.repeat(np.outer(~np.asarray(block["held_out"]), [False, True]), stretches)
     for find_events, orders in PREDICTOR_EVENTS:
         events, places = find_events(stream)
-        parts = [slice(first, first + _COUNTED_BYTES) for first in range(0, len(places), _COUNTED_BYTES)]
-        counts = sum(np.bincount(places[part][trains[part]], minlength=len(events.history)) for part in parts)
+        counts = tallied(places, trains, len(events.history))
         del places
         release_freed()
         yield from ((events.keys(order), counts) for order in orders)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.llm.support.arrays import from_blobs, offsets_of, runs, to_blobs
 from forecourt.llm.support.memory import release_freed
+from forecourt.llm.support.numbering import ranked, tallied
 
 _BUCKET_KEYS = 1 << 20
 _OFFERS = "kind bigint, bucket bigint, block bigint, size bigint, filled binary, steps binary, counts binary"
@@ -46,8 +47,8 @@ def with_counts(
     def offer(block: pa.Table) -> pa.Table:
         offers = []
         for kind, (keys, counted) in enumerate(keys_of(_in_order(block))):
-            keys, places = _distinct(keys)
-            counts = np.bincount(places, counted).astype(np.uint32)
+            keys, places = ranked(keys)
+            counts = tallied(places, counted, len(keys))
             rows = runs(keys >> shift)
             buckets = (keys[rows[:-1]] >> shift).astype(np.int64)
             origin = np.full_like(buckets, block["block"][0].as_py())
@@ -58,7 +59,7 @@ def with_counts(
 
     def answer(offers: pa.Table) -> pa.Table:
         rows = offsets_of(offers["size"].to_numpy())
-        keys, places = _distinct(_unpacked_keys(offers, rows))
+        keys, places = ranked(_unpacked_keys(offers, rows))
         totals = np.bincount(places, _expanded(offers, "counts", np.uint32)).astype(np.int64)
         values = _compressed(values_of(offers["kind"][0].as_py(), keys, totals)[places], rows)
         return offers.select(["kind", "bucket", "block", "size"]).append_column("values", values)
@@ -66,10 +67,10 @@ def with_counts(
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
             own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
-            values, (asked, places) = _expanded(own, "values", np.int64), _distinct(keys)
+            values, (asked, places) = _expanded(own, "values", np.int64), ranked(keys)
             if len(values) != len(asked):
                 raise ValueError(f"a block looks up {len(asked)} keys of kind {kind}, but has offered {len(values)}")
-            return values[places]
+            return values.take(places)
 
         rows = finish(_in_order(block), look_up)
         release_freed()
@@ -84,15 +85,6 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([(name, "ascending") for name in block.column_names])
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and each key's place among them. Hashing first leaves far fewer to sort."""
-    encoded = pa.array(keys).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order, ranks = np.argsort(distinct), np.empty(len(distinct), np.uint32)
-    ranks[order] = np.arange(len(order))
-    return distinct[order], ranks[encoded.indices.to_numpy()]
-
-
 def _packed_keys(keys: np.ndarray, rows: np.ndarray) -> dict[str, pa.Array]:
     """Each row's sorted keys as the `steps` between them, with only those bytes that are `filled`."""
     steps = np.diff(keys, prepend=keys[:1])
