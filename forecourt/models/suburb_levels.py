@@ -2,9 +2,9 @@
 
 The model is price = constant + suburb effect + fuel effect + date effect, fitted by least squares with
 a penalty of one on every squared effect. Suburbs grow with the data, but each one's effect follows in
-closed form from the rest. That leaves a system in the fuel and date effects, called terms here, whose
-number the list of fuels and the calendar bound. Conjugate gradients solve it, each step being one pass
-over the suburbs that returns one number per term.
+closed form from the rest. That leaves a system in the fuel and date effects, called terms here: one for each
+fuel code and one for each date. Conjugate gradients solve it. Each step is one pass over the suburbs and the
+pairs of fuel and date, which both stay distributed, and returns one number per term.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import number_array
 from forecourt.operators.skew import skew_join
 from forecourt.runtime.evaluation import empty_table
-from forecourt.runtime.scratch import materialize
+from forecourt.runtime.scratch import materialize, materialize_all
 
 _RESULT = "suburb string, price_count bigint, avg_price double, adjusted_price double"
 _TOLERANCE = 1e-10
@@ -33,18 +33,21 @@ def adjusted_prices(rows: DataFrame) -> DataFrame:
         .groupBy("suburb", "fuel_code", F.unix_date("price_date").alias("day"))
         .agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     )
-    pairs = cells.groupBy("fuel_code", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).toArrow()
-    if not pairs.num_rows:
+    listed = cells.groupingSets([["fuel_code"], ["day"]], "fuel_code", "day").agg(
+        (F.grouping("day") == 1).alias("is_fuel"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    terms = listed.toArrow()
+    if not terms.num_rows:
         return empty_table(rows.sparkSession, _RESULT)
 
-    counts, totals = pairs["n"].to_numpy().astype(float), pairs["total"].to_numpy()
-    overall = float(totals.sum() / counts.sum())
-    fuel_term = np.unique(pairs["fuel_code"].to_numpy(), return_inverse=True)[1]
-    date_term = np.unique(pairs["day"].to_numpy(), return_inverse=True)[1] + fuel_term.max() + 1
-    numbered = pairs.select(["fuel_code", "day"]).append_column("fuel", [fuel_term]).append_column("date", [date_term])
-    suburbs = materialize(_suburb_profiles(cells, rows.sparkSession.createDataFrame(numbered), overall))
+    counts = terms["n"].to_numpy()
+    overall = float(terms["total"].to_numpy().sum() / counts.sum())
+    numbered = rows.sparkSession.createDataFrame(terms.append_column("term", [np.arange(len(terms), dtype=np.int32)]))
+    cells = _with_terms(cells, numbered)
+    pairs = cells.groupBy("fuel", "date").agg(F.sum("n").alias("n"))
+    suburbs, pairs = materialize_all(_suburb_profiles(cells, overall), pairs)
 
-    constant, effects = _fit_terms(suburbs, fuel_term, date_term, counts, totals - counts * overall)
+    constant, effects = _fit_terms(suburbs, pairs, terms["is_fuel"].to_numpy(), counts)
     return suburbs.withColumn("effects", number_array(effects.tolist())).selectExpr(
         "suburb",
         "n AS price_count",
@@ -53,58 +56,57 @@ def adjusted_prices(rows: DataFrame) -> DataFrame:
     )
 
 
-def _suburb_profiles(cells: DataFrame, terms: DataFrame, overall: float) -> DataFrame:
-    """Per suburb: its rows, their total and its `excess` over the overall mean, and its rows per term."""
+def _with_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the numbers of each cell's terms, as `fuel` and `date`."""
+    fuels = terms.where("is_fuel").selectExpr("fuel_code", "term AS fuel")
+    dates = terms.where("NOT is_fuel").selectExpr("day", "term AS date")
+    return skew_join(skew_join(cells, fuels, ["fuel_code"], spread_by=["suburb"]), dates, ["day"], spread_by=["suburb"])
+
+
+def _suburb_profiles(cells: DataFrame, overall: float) -> DataFrame:
+    """Per suburb: its rows, their total and its `excess` over the overall mean, and its rows and excess per term."""
     # Every cell is listed under its fuel and under its date, so the sums count it twice.
     return (
-        skew_join(cells, terms, ["fuel_code", "day"], spread_by=["suburb"])
-        .withColumn("term", F.explode(F.array("fuel", "date")))
+        cells.withColumn("term", F.explode(F.array("fuel", "date")))
         .groupBy("suburb", "term")
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .groupBy("suburb")
         .agg(
             F.expr("sum(n) DIV 2 AS n"),
             F.expr("sum(total) / 2 AS total"),
-            F.expr("collect_list(struct(int(term) AS term, n AS uses)) AS terms"),
+            F.expr(f"collect_list(struct(term, n AS uses, total - n * {overall}D AS own_excess)) AS terms"),
         )
         .withColumn("excess", F.col("total") - F.col("n") * overall)
     )
 
 
 def _fit_terms(
-    suburbs: DataFrame, fuel_term: np.ndarray, date_term: np.ndarray, counts: np.ndarray, excess: np.ndarray
+    suburbs: DataFrame, pairs: DataFrame, is_fuel: np.ndarray, counts: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The constant and the term effects, from the normal equations with the suburb effects eliminated."""
-    size = int(date_term.max()) + 1
-    is_fuel = np.arange(size) <= fuel_term.max()
-
-    def over_pairs(values: np.ndarray) -> np.ndarray:
-        return np.bincount(fuel_term, values, size) + np.bincount(date_term, values, size)
-
-    def over_suburbs(value: str, effects: np.ndarray = np.zeros(0)) -> np.ndarray:
-        sums = (
-            suburbs.withColumn("effects", number_array(effects.tolist()))
-            .selectExpr(f"{value} / (n + 1) AS weight", "terms")
-            .selectExpr("weight", "inline(terms)")
-            .groupBy("term")
-            .agg(F.expr("sum(weight * uses)"))
-            .toArrow()
-        )
-        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+
+    def per_term(rows: DataFrame, *values: str) -> list[np.ndarray]:
+        sums = rows.selectExpr("*", "inline(terms)").groupBy("term").agg(*[F.sum(F.expr(one)) for one in values])
+        term, *totals = (column.to_numpy() for column in sums.toArrow().columns)
+        return [np.bincount(term, total, len(counts)) for total in totals]
 
     pivot, shift = suburbs.selectExpr("sum(n / (n + 1))", "sum(excess / (n + 1))").first()
-    coupling = over_suburbs("1")
+    coupling, unexplained = per_term(suburbs, "uses / (n + 1)", "own_excess - uses * excess / (n + 1)")
+    # The system's matrix is a weighted sum of outer products: each pair adds one, and each suburb takes one away.
+    of_pair = "transform(array(fuel, date), term -> named_struct('term', term, 'uses', 1L, 'own_excess', 0D))"
+    factors = suburbs.selectExpr("-1 / (n + 1) AS weight", "terms").union(pairs.selectExpr("n", of_pair))
 
     def apply_system(effects: np.ndarray) -> np.ndarray:
-        direct = over_pairs(counts * (effects[fuel_term] + effects[date_term])) + effects
-        return direct - over_suburbs(_EXPLAINED, effects) - coupling * (coupling @ effects) / pivot
+        loaded = factors.withColumn("effects", number_array(effects.tolist()))
+        (product,) = per_term(loaded.selectExpr(f"weight * {_EXPLAINED} AS pull", "terms"), "pull * uses")
+        return product + effects - coupling * (coupling @ effects) / pivot
 
     def precondition(residual: np.ndarray) -> np.ndarray:
         # As the constant is free, the best fuel effects sum to zero, and so do the date effects.
-        step = residual / (over_pairs(counts) + 1)
+        step = residual / (counts + 1)
         return step - np.where(is_fuel, step[is_fuel].mean(), step[~is_fuel].mean())
 
-    target = over_pairs(excess) - over_suburbs("excess") - coupling * shift / pivot
+    target = unexplained - coupling * shift / pivot
     effects = _conjugate_gradients(apply_system, precondition, target)
     return float((shift - coupling @ effects) / pivot), effects
 

@@ -74,6 +74,28 @@ def test_suburb_levels_equal_the_exact_ridge_fit(spark):
     assert_same_rows(rows_of(fitted, "suburb", "adjusted_price"), expected)
 
 
+def test_suburb_levels_collect_one_row_per_term_and_none_per_pair(spark, no_broadcast, monkeypatch):
+    rows = [
+        (suburb, f"F{fuel}", date(2023, 1, day), 100.0 + 3 * fuel + day + level)
+        for suburb, level in (("cheap", -5), ("dear", 5))
+        for fuel in range(20)
+        for day in range(1, 31)
+    ]
+    prices = table(spark, rows, "suburb string, fuel_code string, price_date date, price double")
+    sizes, to_arrow = [], type(prices).toArrow
+
+    def measuring(frame):
+        sizes.append(len(collected := to_arrow(frame)))
+        return collected
+
+    monkeypatch.setattr(type(prices), "toArrow", measuring)
+    fitted = adjusted_prices(prices)
+    assert max(sizes) == 20 + 30
+    # Both suburbs sell everything every day, so only the penalty shrinks their levels around the mean of 144.
+    expected = [("cheap", 144 - 5 * 600 / 601), ("dear", 144 + 5 * 600 / 601)]
+    assert_same_rows(rows_of(fitted, "suburb", "adjusted_price"), expected)
+
+
 def test_the_price_model_beats_the_baseline_without_seeing_held_out_prices(spark, small_dir, tmp_path):
     written = price_factors.train_price_model(spark, small_dir, str(tmp_path / "model"))
     errors = written.read("errors").first()
