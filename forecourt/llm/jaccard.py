@@ -32,6 +32,7 @@ from forecourt.llm.support.blocks import (
     volume_of,
     with_block,
 )
+from forecourt.llm.support.overlaps import OverlapIndex
 from forecourt.llm.support.words import NON_BLANKS, ngram_hashes, words_of
 from forecourt.operators.components import connected_components
 from forecourt.operators.keyed import top_per_key
@@ -258,15 +259,18 @@ def _open(members: pa.Table, queries: pa.Table, least: Fraction) -> pa.Table:
     union, columns = np.unique(member_tokens, return_inverse=True)
     places = np.searchsorted(union, query_tokens)
     in_union = np.searchsorted(union, query_tokens, "right") > places
+    qualifying = np.flatnonzero(_reaches(sums(in_union, query_offsets), query_sizes, least))
+    index = OverlapIndex(columns, member_offsets) if len(qualifying) else None
 
     links, connected_to = [], np.arange(len(member_ids))
-    for query in np.flatnonzero(_reaches(sums(in_union, query_offsets), query_sizes, least)):
+    for query in qualifying:
         own = slice(*query_offsets[query : query + 2])
-        held = np.zeros(len(union), bool)
-        held[places[own][in_union[own]]] = True
-        overlaps = np.add.reduceat(held.take(columns), member_offsets[:-1], dtype=np.int64)
+        overlaps = index.overlaps(places[own][in_union[own]])
+        similar = _reaches(overlaps, query_sizes[query] + member_sizes - overlaps, least)
+        if not similar.any():
+            continue
         reached = np.zeros(len(member_ids), bool)
-        reached[connected_to[_reaches(overlaps, query_sizes[query] + member_sizes - overlaps, least)]] = True
+        reached[connected_to[similar]] = True
         links += [(member, query_ids[query]) for member in member_ids[reached]]
         connected_to[reached[connected_to]] = reached.argmax()
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
