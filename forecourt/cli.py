@@ -42,7 +42,7 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str |
 def run_sql(
     spark: SparkSession, store_dir: str, sql: str, parameters: Sequence[str] = (), output_dir: str | None = None
 ) -> Commit | None:
-    """Query the store's tables `station` and `price` in SQL, and write the result, or else show the first rows.
+    """Query the store's `station`, `price` and `all_price` in SQL, and write the result, or else show the first rows.
 
     Each parameter is `name=text`, and stands for `:name` in the query.
     """
@@ -94,6 +94,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ensure-tables": ensure_tables,
     "sql": run_sql,
     "check-store": store.check_store,
+    "take-inventory": store.take_inventory,
     "refresh-daily-summary": store.refresh_daily_summary,
     "sketch-stations": store.sketch_stations,
     "build-dashboard": dashboard.build_dashboard,

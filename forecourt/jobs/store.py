@@ -14,7 +14,7 @@ from forecourt.feed.records import QUARANTINE, accepted, decode_prices, decode_s
 from forecourt.feed.topics import CLEAN_PRICE, CLEAN_STATION, on_topic
 from forecourt.functions.times import moment
 from forecourt.jobs.archive import archive_corrections, roll_over
-from forecourt.plans import estimates, store_reports
+from forecourt.plans import estimates, store_health, store_reports
 from forecourt.plans.price_dynamics import daily_summary
 from forecourt.runtime.evaluation import in_parallel
 from forecourt.runtime.scratch import materialize, scratch_scope
@@ -50,7 +50,7 @@ def compact_store(spark: SparkSession, store_dir: str) -> Commit | None:
 def query_store(
     spark: SparkSession, store_dir: str, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run SQL over the store's tables `station` and `price`, with values for its `:name` markers.
+    """Run SQL over the store's tables, as `ensure_tables` offers them, with values for its `:name` markers.
 
     A `datetime` is bound as a wall-clock time. The result stays that of the store as it is now.
     """
@@ -60,13 +60,25 @@ def query_store(
 
 
 def check_store(spark: SparkSession, store_dir: str) -> None:
-    """Fail unless the store's keys are unique and every price has its station."""
-    broken = store_reports.key_audit(open_store(spark, store_dir)).where("violating_rows > 0").collect()
-    if broken:
+    """Fail unless the store's keys are unique, every price has its station, and any archive agrees with the store."""
+    store = open_store(spark, store_dir)
+    checks = store_reports.key_audit(store).select("check_name", "violating_rows")
+    if store.archive():
+        checks = checks.union(store_health.archive_faults(store).groupBy("fault").sum("cases"))
+    if broken := checks.where("violating_rows > 0").collect():
         found = ", ".join(f"{row.check_name} ({row.violating_rows} rows)" for row in broken)
         raise ValueError(f"the store at {store_dir} violates its keys: {found}")
 
 
+@scratch_scope()
+def take_inventory(spark: SparkSession, store_dir: str, output_dir: str) -> Commit:
+    """Write `inventory`: each live and archived date's settled and pending rows, found without reading a price."""
+    store = open_store(spark, store_dir)
+    if not store.folder.commits:
+        raise ValueError(f"{store_dir} has no partitions to take stock of; load its tables into a store first")
+    return publish(spark, output_dir, {"inventory": store_health.day_inventory(store)})
+
+
 @scratch_scope()
 def merge_stations(spark: SparkSession, input_dir: str, store_dir: str) -> Commit:
     """Upsert a batch of clean station messages, and say in `merge_report` what that did to each station."""

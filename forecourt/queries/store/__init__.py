@@ -15,7 +15,7 @@ from forecourt.jobs import store as jobs
 from forecourt.jobs.archive import roll_over
 from forecourt.jobs.recovery import recover_prices, recovery_outcomes
 from forecourt.operators.skew import join_summary, skew_join
-from forecourt.plans import price_dynamics, store_reports
+from forecourt.plans import price_dynamics, store_health, store_reports
 from forecourt.plans.dashboard import period_start
 from forecourt.queries import FEED_AS_OF, STORE_AS_OF
 from forecourt.runtime.evaluation import union_all
@@ -24,6 +24,7 @@ from forecourt.schemas import PRICE_KEY
 from forecourt.sources.archive import ARCHIVED_DAYS, Archive
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import STATIONS, Store, open_store
+from forecourt.sources.store_views import ensure_tables
 from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming.ingester import start_feed_to_store, start_ingester
 
@@ -45,6 +46,18 @@ FROM station LEFT JOIN (
     GROUP BY stationcode
 ) ON stationcode = code
 """
+MONTHLY_PRICES = """
+SELECT
+    trunc(day, 'month') AS price_month,
+    fueltype,
+    count(*) AS price_rows,
+    count_if(archived) AS archived_rows,
+    avg(price) AS avg_price,
+    min(price) AS min_price,
+    max(price) AS max_price
+FROM all_price
+GROUP BY ALL
+"""
 
 
 def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +131,27 @@ def store_sql_access(spark: SparkSession, data_dir: str, as_of: datetime = FEED_
     return union_all(rows.select(F.lit(state).alias("store_state"), "*") for state, rows in states.items())
 
 
+def all_time_monthly_prices(spark: SparkSession, data_dir: str, as_of: datetime = FEED_AS_OF) -> DataFrame:
+    """Each fuel's monthly figures, by one SQL query over the live and the archived prices of a copy of the store.
+
+    The tables are set up first. The store is then rolled over and takes the clean messages, whose corrections of
+    archived prices are still live when the query runs.
+    """
+    copy, archive_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")), scratch_dir(spark, "archive")
+    ensure_tables(spark, copy.path, archive_dir=archive_dir)
+    roll_over(spark, as_of, copy.path, archive_dir)
+    messages = table_path(data_dir, "relay_messages")
+    start_ingester(spark, messages, copy.path, scratch_dir(spark, "progress")).awaitTermination()
+    return spark.sql(MONTHLY_PRICES)
+
+
+def store_day_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's settled and pending rows, from the footers of a copy of the store that took the clean prices."""
+    copy = jobs.load_store(spark, data_dir, scratch_dir(spark, "store"))
+    jobs.merge_prices(spark, data_dir, copy.path, report=False)
+    return jobs.take_inventory(spark, copy.path, scratch_dir(spark, "inventory")).read("inventory")
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each stale or early price when a copy of the store is repaired after taking the raw feed."""
     store_dir = jobs.load_store(spark, data_dir, scratch_dir(spark, "store")).path

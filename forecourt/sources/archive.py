@@ -65,12 +65,13 @@ class Archive:
         earlier = self.prices(on_days(days_of(prices))).select("*", day)
         beside = join_summary(earlier, touched, ARCHIVED_DAYS.keys, "left_semi", spread_by=["lastupdated"])
         together = beside.join(prices, PRICE_KEY, "left_anti").unionByName(prices.select("*", day))
-        return self.folder.commit({ARCHIVED_PRICES: prices, ARCHIVED_DAYS: _summaries(together)})
+        return self.folder.commit({ARCHIVED_PRICES: prices, ARCHIVED_DAYS: day_summaries(together)})
 
 
-def _summaries(prices: DataFrame) -> DataFrame:
+def day_summaries(prices: DataFrame) -> DataFrame:
+    """The rows of `ARCHIVED_DAYS` for these prices."""
     priced_at = F.when(F.isnotnull("price"), F.col("lastupdated"))
-    return prices.groupBy(*ARCHIVED_DAYS.keys).agg(
+    return prices.groupBy(*SERIES, F.to_date("lastupdated").alias("price_day")).agg(
         F.count("*").alias("price_rows"),
         F.min_by("price", priced_at).alias("open_price"),
         F.max_by("price", priced_at).alias("close_price"),

@@ -157,13 +157,16 @@ class CommitFolder:
 
     def merged(self, table: KeyedTable, where: Column | None = None) -> DataFrame:
         """A keyed table as it stands, or its rows that meet a condition on their key and their `day`."""
-        copy, changes = (rows.drop(DAY) for rows in self._parts(table, where))
+        copy, changes = self._parts(table, where)
         if not self.changes_to(table):
-            return copy
+            return copy.drop(DAY)
         if not self.copies_of(table):
-            return table.fold(changes) if self.changes_to(table)[1:] else changes.drop(COMMIT_NO)
+            return table.fold(changes.drop(DAY)) if self.changes_to(table)[1:] else changes.drop(DAY, COMMIT_NO)
         contested, untouched = split_contested(copy, changes, table.keys, table.time_key)
-        return table.fold(changes.unionByName(contested.withColumn(COMMIT_NO, F.lit(0)))).unionByName(untouched)
+        if table.time_key:
+            contested = contested.where(on_days(self.changed_days(table)))
+        versions = changes.unionByName(contested.withColumn(COMMIT_NO, F.lit(0)))
+        return table.fold(versions.drop(DAY)).unionByName(untouched.drop(DAY))
 
     def versions(self, table: KeyedTable, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """A keyed table's rows before merging, which is cheaper where a repeated key does no harm.
@@ -172,15 +175,18 @@ class CommitFolder:
         """
         return union_all(narrow(rows).drop(DAY, COMMIT_NO) for rows in self._parts(table, None))
 
+    def in_newest_copy(self, table: KeyedTable) -> Column:
+        """Whether a partition of the table's copies, by its `commit` and `day`, is the newest of its date."""
+        copies = self.copies_of(table)
+        if not copies[1:]:
+            return F.lit(True)
+        # One row per date. Spark evaluates the subquery first, and then opens only the partitions that it names.
+        editions = self._editions(table).coalesce(1).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
+        return F.col("commit") == F.coalesce(F.try_element_at(editions.scalar(), F.col(DAY)), F.lit(copies[0].name))
+
     def _parts(self, table: KeyedTable, where: Column | None) -> list[DataFrame]:
         """The newest copy of every date, and the later changes."""
-        copies = self.copies_of(table)
-        copy = self._partitioned(table.full_copy, copies)
-        if copies[1:]:
-            # One row per date. Spark evaluates the subquery first, and then opens only the partitions that it names.
-            editions = self._editions(table).coalesce(1).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
-            edition = F.coalesce(F.try_element_at(editions.scalar(), F.col(DAY)), F.lit(copies[0].name))
-            copy = copy.where(F.col("commit") == edition)
+        copy = self._partitioned(table.full_copy, self.copies_of(table)).where(self.in_newest_copy(table))
         parts = copy, self._partitioned(table.changes, self.changes_to(table))
         return [(rows if where is None else rows.where(where)).drop("commit", "table") for rows in parts]
 

@@ -1,10 +1,12 @@
-"""Extremes that Parquet files already state in their footers."""
+"""Counts and extremes that Parquet files already state in their footers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.runtime.files import escape_glob
 
@@ -19,7 +21,23 @@ def footer_maxima(spark: SparkSession, folders: Sequence[str], schema: str, colu
     have only nulls in a wanted one. Zoneless times come out as the stored microseconds, because Spark pushes no
     aggregate of a timestamp down. The plan has a session of its own, so that the settings reach no other query.
     """
+    rows = _for_pushdown(spark, folders, schema, recursiveFileLookup="true")
+    return rows.selectExpr(*[f"max({name}) AS {name}" for name in columns])
+
+
+def footer_ranges(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: str, partitions: str, column: str
+) -> DataFrame:
+    """For each partition in the folders, its number of `rows` and the column's `low` and `high`, like `footer_maxima`.
+
+    `partitions` must declare every partition column below `root`, since Spark pushes no other grouping down.
+    """
+    rows = _for_pushdown(spark, folders, f"{schema}, {partitions}", basePath=root)
+    figures = F.count("*").alias("rows"), F.min(column).alias("low"), F.max(column).alias("high")
+    return rows.groupBy(*StructType.fromDDL(partitions).names).agg(*figures)
+
+
+def _for_pushdown(spark: SparkSession, folders: Sequence[str], schema: str, **options: str) -> DataFrame:
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _PUSHDOWN)
     paths, as_stored = list(map(escape_glob, folders)), schema.replace("timestamp_ntz", "bigint")
-    rows = session.read.load(paths, "parquet", as_stored, recursiveFileLookup=True)
-    return rows.selectExpr(*[f"max({name}) AS {name}" for name in columns])
+    return session.read.load(paths, "parquet", as_stored, **options)

@@ -31,7 +31,7 @@ PRICES = KeyedTable(
     time_key="lastupdated",
 )
 # Where prices have gone, the latest time among them, and a number that none of their ids exceeds.
-_ARCHIVE_LINK = KeyedTable("archive", "path string, until timestamp_ntz, last_id bigint", keys=["path"])
+ARCHIVE_LINK = KeyedTable("archive", "path string, until timestamp_ntz, last_id bigint", keys=["path"])
 
 
 class Store:
@@ -71,9 +71,13 @@ class Store:
         """The live prices set at or before the cutoff. Later dates are not read."""
         return self.prices(_set_until(cutoff))
 
-    def archive(self) -> Archive | None:
-        """The archive that prices have moved to, if any have."""
-        return Archive(self.spark, link.path) if (link := self._link()) else None
+    def archive(self, path: str | None = None) -> Archive | None:
+        """The archive that prices have moved to, if any have, or else the one at `path`. A store has only one."""
+        if not (link := self._link()):
+            return Archive(self.spark, path) if path else None
+        if path and link.path != files.qualified(self.spark, path):
+            raise ValueError(f"the store at {self.path} has its archive at {link.path}")
+        return Archive(self.spark, link.path)
 
     def all_prices(self, where: Column | None = None) -> DataFrame:
         """Like `prices`, but of all time: every key once, with whether it is `archived`.
@@ -144,22 +148,22 @@ class Store:
         """Take out prices that the archive has taken, and remember it. Only dates that change are rewritten."""
         days = self.days_to_rewrite(leaving)
         staying = self.prices(on_days(days)).join(leaving.select("price_id"), "price_id", "left_anti")
-        times = union_all([leaving.selectExpr("lastupdated AS until"), self.folder.merged(_ARCHIVE_LINK)])
+        times = union_all([leaving.selectExpr("lastupdated AS until"), self.folder.merged(ARCHIVE_LINK)])
         link = times.agg(
             F.lit(files.qualified(self.spark, archive.folder.path)).alias("path"),
             F.max("until").alias("until"),
             F.lit(self.last_price_id()).cast("bigint").alias("last_id"),
         )
-        return self.folder.replace({PRICES: staying, _ARCHIVE_LINK: link}, days)
+        return self.folder.replace({PRICES: staying, ARCHIVE_LINK: link}, days)
 
     def days_to_rewrite(self, leaving: DataFrame) -> DataFrame:
         """The `day` of every price that leaves, and of every change that is folded on that occasion."""
         return days_of(leaving).union(self.folder.changed_days(PRICES))
 
     def _link(self) -> Row | None:
-        for commit in self.folder.copies_of(_ARCHIVE_LINK):
+        for commit in self.folder.copies_of(ARCHIVE_LINK):
             if commit.name not in self._links:
-                self._links = {commit.name: commit.read(_ARCHIVE_LINK.full_copy).first()}
+                self._links = {commit.name: commit.read(ARCHIVE_LINK.full_copy).first()}
         return next(iter(self._links.values()), None)
 
     def _greatest(self, column: str) -> int | None:

@@ -1,4 +1,4 @@
-"""The store in Spark's catalog: the views `station` and `price`, for anyone who speaks SQL.
+"""The store in Spark's catalog: the views `station`, `price` and `all_price`, for anyone who speaks SQL.
 
 The views are SQL text over the store's files. Spark resolves that text for every query, so a query sees all
 commits that are finished when it starts, whichever process made them, and nothing of any other.
@@ -6,6 +6,7 @@ commits that are finished when it starts, whichever process made them, and nothi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial
 
@@ -13,16 +14,23 @@ from pyspark.sql import SparkSession
 
 from forecourt.runtime import files
 from forecourt.runtime.evaluation import empty_table, in_parallel
-from forecourt.schemas import STATION_COLUMNS
+from forecourt.schemas import STATION_COLUMNS, STORED_PRICES
+from forecourt.sources.archive import ARCHIVED_PRICES
 from forecourt.sources.layout import DAY, Table
-from forecourt.sources.store import PRICES, STATIONS, Store
+from forecourt.sources.store import ARCHIVE_LINK, PRICES, STATIONS, Store
 
-_PARTS = {
+_STORE_PARTS = {
     "station_copies": STATIONS.full_copy,
     "station_changes": STATIONS.changes,
     "price_copies": PRICES.full_copy,
     "price_changes": PRICES.changes,
     "price_editions": PRICES.editions,
+    "archive_links": ARCHIVE_LINK.full_copy,
+}
+_ARCHIVE_PARTS = {
+    "price_copies": ARCHIVED_PRICES.full_copy,
+    "price_changes": ARCHIVED_PRICES.changes,
+    "price_editions": ARCHIVED_PRICES.editions,
 }
 # Has a file without rows for every part, so that Spark finds its columns before any commit has written it.
 _BLANKS = "commit=0-blank"
@@ -63,26 +71,62 @@ SELECT min_by(price_id, commit_no), stationcode, fueltype, max_by(price, commit_
 FROM (SELECT * FROM copy WHERE array_contains((FROM changed), day) UNION ALL SELECT * FROM changes)
 GROUP BY stationcode, fueltype, lastupdated, day"""
 _PRICE = "SELECT price_id, stationcode, fueltype, price, lastupdated FROM {prefix}dated_price"
+# Empty while the store has no archive. Once it has one, an answer without it would be wrong.
+_NO_ARCHIVE = f"""
+SELECT failure.* FROM (
+    SELECT CAST(
+        raise_error('prices have moved to ' || path || '; set the tables up again') AS struct<{STORED_PRICES}, day date>
+    ) AS failure
+    FROM {{archive_links}}
+)
+WHERE failure.day IS NOT NULL"""
+# A price reaches the archive before it leaves the store, so listing the store first can miss none.
+_ALL_PRICE = """
+WITH live AS (FROM {prefix}dated_price), old AS (FROM {prefix}archived_price)
+SELECT *, false AS archived FROM live
+UNION ALL
+SELECT price_id, stationcode, fueltype, price, lastupdated, day, true
+FROM old LEFT ANTI JOIN live USING (day, stationcode, fueltype, lastupdated)"""
 
 
-def ensure_tables(spark: SparkSession, store_dir: str, database: str | None = None) -> None:
+def ensure_tables(
+    spark: SparkSession, store_dir: str, database: str | None = None, archive_dir: str | None = None
+) -> None:
     """Create the store unless it exists, and offer it in SQL as `station` and `price`. No row is copied.
 
     `dated_price` is `price` with the partition column `day`, for queries that should open only some dates.
+    `archived_price` is the same for the archive. `all_price` has every key of both once, with whether it is
+    `archived`; it joins the two on the dates that a query asks for. Before the first rollover, name the
+    `archive_dir` that it will use. Otherwise these two views fail from then on, until they are set up again.
+
     The views belong to the session, or with a `database` to the catalog, where all its sessions find them.
     A second call changes nothing.
     """
     store = Store(spark, store_dir).create()
-    root = files.qualified(spark, store_dir)
+    kind, prefix = ("VIEW", f"{_quoted(database)}.") if database else ("TEMPORARY VIEW", "")
+    live = _sources(spark, store_dir, _STORE_PARTS)
+    if archive := store.archive(archive_dir):
+        archived = _DATED_PRICE.format(first_copy="", **_sources(spark, archive.folder.path, _ARCHIVE_PARTS))
+    else:
+        archived = _NO_ARCHIVE.format(**live)
+    views = {
+        "station": _STATION.format(station_columns=", ".join(STATION_COLUMNS), **live),
+        "dated_price": _DATED_PRICE.format(first_copy=store.folder.copies_of(PRICES)[0].name, **live),
+        "price": _PRICE.format(prefix=prefix),
+        "archived_price": archived,
+        "all_price": _ALL_PRICE.format(prefix=prefix),
+    }
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
+
+
+def _sources(spark: SparkSession, folder: str, parts: Mapping[str, Table]) -> dict[str, str]:
+    """For each part, the SQL that reads it from all commits of the folder, however many there will be."""
+    root = files.qualified(spark, folder)
     if not files.exists(spark, f"{root}/{_BLANKS}"):
         with suppress(FileExistsError), files.new_folder(spark, root, _BLANKS) as staging:
-            in_parallel(spark, *[partial(_write_blank, spark, table, staging) for table in _PARTS.values()])
-
-    kind, prefix = ("VIEW", f"{_quoted(database)}.") if database else ("TEMPORARY VIEW", "")
-    terms = {name: _all_files(root, table) for name, table in _PARTS.items()}
-    terms |= {"first_copy": store.folder.copies_of(PRICES)[0].name, "station_columns": ", ".join(STATION_COLUMNS)}
-    for name, query in {"station": _STATION, "dated_price": _DATED_PRICE, "price": _PRICE}.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query.format(prefix=prefix, **terms)}")
+            in_parallel(spark, *[partial(_write_blank, spark, table, staging) for table in parts.values()])
+    return {name: _all_files(root, table) for name, table in parts.items()}
 
 
 def _write_blank(spark: SparkSession, table: Table, folder: str) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from forecourt import cli, schemas
 from forecourt.jobs import store as jobs
-from forecourt.jobs.archive import roll_over
+from forecourt.jobs.archive import archive_corrections, roll_over
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import PRICES, Store
 from forecourt.sources.store_views import ensure_tables
@@ -76,6 +77,44 @@ def test_a_database_keeps_the_tables_for_new_sessions_and_dates_are_pruned(spark
         spark.sql("DROP DATABASE fuel CASCADE")
 
 
+def test_every_key_is_seen_once_while_prices_move_to_the_archive(spark, data_dir, tmp_path, monkeypatch):
+    store_dir, archive_dir = jobs.load_store(spark, data_dir, str(tmp_path / "store")).path, str(tmp_path / "archive")
+    reader = spark.newSession()
+    ensure_tables(reader, store_dir, archive_dir=archive_dir)
+
+    def seen() -> list[tuple]:
+        return rows_of(reader.sql("SELECT price_id, price, archived FROM all_price"))
+
+    halfway, remove_prices, recent = [], Store.remove_prices, (70, 160.0, False)
+    monkeypatch.setattr(Store, "remove_prices", lambda *given: halfway.append(seen()) or remove_prices(*given))
+    roll_over(spark, at("12:00"), store_dir, archive_dir)
+    assert seen() == [(50, None, True), recent]
+    correction = table(spark, [(50, "1", "U91", 99.0, JANUARY, 1, 1)], PRICES.schema)
+    Store(spark, store_dir).folder.commit({PRICES: correction})
+    assert seen() == [(50, 99.0, False), recent]
+    archive_corrections(spark, store_dir)
+    assert seen() == [(50, 99.0, True), recent]
+    jobs.compact_store(spark, store_dir)
+    assert seen() == [(50, 99.0, True), recent]
+    assert halfway == [[(50, None, False), recent], [(50, 99.0, False), recent]]
+
+    march = reader.sql("SELECT price_id FROM all_price WHERE day >= DATE '2024-03-01'")
+    assert sum(scan.files for scan in scans_of(march, "price_id")) == 1
+
+
+def test_tables_that_know_of_no_archive_fail_once_there_is_one(spark, data_dir, tmp_path):
+    store_dir = jobs.load_store(spark, data_dir, str(tmp_path / "store")).path
+    statements = ["SELECT count(*) FROM all_price WHERE day < DATE '2024-02-01'", "SELECT count(*) FROM archived_price"]
+    assert [rows_of(jobs.query_store(spark, store_dir, sql)) for sql in statements] == [[(1,)], [(0,)]]
+    roll_over(spark, at("12:00"), store_dir, str(tmp_path / "archive"))
+    for sql in statements:
+        with pytest.raises(SparkRuntimeException, match="set the tables up again"):
+            spark.sql(sql).collect()
+    with pytest.raises(ValueError, match="has its archive at"):
+        ensure_tables(spark, store_dir, archive_dir=str(tmp_path / "elsewhere"))
+    assert [rows_of(jobs.query_store(spark, store_dir, sql)) for sql in statements] == [[(1,)], [(1,)]]
+
+
 def test_parameters_are_bound_as_values(spark, data_dir, tmp_path):
     store_dir = jobs.load_store(spark, data_dir, str(tmp_path / "store")).path
     sql = "SELECT price_id FROM price JOIN station ON code = stationcode WHERE lastupdated >= :since AND name <> :name"
