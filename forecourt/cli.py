@@ -22,7 +22,7 @@ from forecourt.session import build_session
 from forecourt.sources.commits import Commit, publish
 from forecourt.sources.database import Database
 from forecourt.sources.store_views import ensure_tables
-from forecourt.streaming import audit, boards, cleaner, enrichment, gatherer, ingester, series
+from forecourt.streaming import audit, boards, cleaner, enrichment, gatherer, ingester, series, subscribers
 from forecourt.streaming.dashboard import start_dashboard
 from forecourt.streaming.live_system import start_live_system, start_publishers
 from forecourt.streaming.runner import Intake, Source, wait_for
@@ -65,6 +65,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "live-dashboard": start_dashboard,
     "live-system": start_live_system,
     "publish-topics": start_publishers,
+    "catch-up": subscribers.catch_up,
     "work-off-backlog": ingester.start_backlog,
     "feed-to-store": ingester.start_feed_to_store,
     "snapshots-to-store": ingester.start_snapshots_to_store,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ RAW_STATION = "raw/station"
 CLEAN_PRICE = "clean/price"
 CLEAN_STATION = "clean/station"
 CLEAN_COMBINED = "clean/combined"
+ALL_TOPICS = (RAW_PRICE, RAW_STATION, CLEAN_PRICE, CLEAN_STATION, CLEAN_COMBINED)
 
 TOPICS = Table("topics", schemas.MESSAGES, partition_by=["sink"])
 
@@ -23,6 +27,14 @@ def on_topic(messages: DataFrame, *topics: str) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics))
 
 
+def topics_matching(patterns: Sequence[str]) -> list[str]:
+    """The topics that any of the names or patterns, such as `*/price`, stands for. Each must stand for one."""
+    matches = {pattern: {topic for topic in ALL_TOPICS if fnmatchcase(topic, pattern)} for pattern in patterns}
+    if not matches or not all(matches.values()):
+        raise ValueError(f"give patterns that each match one of {', '.join(ALL_TOPICS)}, not {list(patterns)}")
+    return sorted(set().union(*matches.values()))
+
+
 def republish(rows: DataFrame, topic: str, payload: Column | str = "payload") -> DataFrame:
     """Messages for another topic that keep the `seq` and arrival time of the rows they come from."""
     return rows.select("seq", F.lit(topic), "received_at", payload).toDF("seq", "topic", "received_at", "payload")

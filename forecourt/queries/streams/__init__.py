@@ -26,7 +26,7 @@ from forecourt.schemas import PRICE_KEY
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table, table_path
-from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, series
+from forecourt.streaming import audit, boards, cleaner, dashboard, enrichment, gatherer, ingester, series, subscribers
 from forecourt.streaming.live_system import start_live_system, start_publishers
 from forecourt.streaming.runner import Intake, wait_for
 from forecourt.streaming.sinks import FolderSink
@@ -54,6 +54,19 @@ def topics_to_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.select("snapshot_id", "topic", "element_no", _station_code(), "payload", "seq")
 
 
+def late_subscribers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages in the sinks of two subscribers that join after the cleaner has published, each for its topics."""
+    published = _output_of(cleaner.start_cleaner, spark, data_dir, store_dir=data_dir)
+
+    def received(subscriber: str, *topics: str) -> DataFrame:
+        sink = FolderSink(scratch_dir(spark, "sink"))
+        subscribers.catch_up(spark, published.path, sink, scratch_dir(spark, "progress"), topics)
+        return sink.messages(spark).select(F.lit(subscriber).alias("subscriber"), "topic", "seq", "payload")
+
+    followers = partial(received, "store", CLEAN_STATION, CLEAN_PRICE), partial(received, "dashboard", CLEAN_COMBINED)
+    return union_all(in_parallel(spark, *followers))
+
+
 def today_price_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the ends of each series of the snapshots' same-day prices."""
     return _output_of(series.start_same_day_series, spark, data_dir, "snapshots").merged(series.SERIES_ENDS)
