@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.feed.records import reject
 from forecourt.operators.ordered import last_before
-from forecourt.operators.skew import skew_join
+from forecourt.operators.skew import fits_broadcast, skew_join
 from forecourt.runtime.evaluation import union_all
 from forecourt.schemas import STATION_COLUMNS
 
+_BEFORE_ALL_MESSAGES = -(2**63)
+
 
 def with_station(prices: DataFrame, stations: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of the station whose `code` is the price's `stationcode`."""
@@ -23,14 +25,24 @@ def with_current_station(prices: DataFrame, announcements: DataFrame, stations:
 
     That is its last announcement before the price, or else its row in `stations`. `station_seq` is the
     announcement's `seq`, or whatever `stations` holds under that name.
+
+    Stations that are too many to broadcast count as the earliest announcements, so the prices are shuffled only once.
     """
     station = F.struct(*STATION_COLUMNS, "station_seq")
     versions = announcements.withColumn("station_seq", F.col("seq")).select(
         F.col("code").alias("stationcode"), "seq", station.alias("_version")
     )
-    timeline = last_before(union_all([prices, versions]), "_announced", F.col("_version"), ["stationcode"], ["seq"])
     if "station_seq" not in stations.columns:
         stations = stations.withColumn("station_seq", F.lit(None).cast("bigint"))
+    events = union_all([prices, versions])
+    if not fits_broadcast(stations):
+        stored = stations.dropna(subset="code").select(
+            F.col("code").alias("stationcode"), F.lit(_BEFORE_ALL_MESSAGES).alias("_turn"), station.alias("_version")
+        )
+        events = union_all([events.withColumn("_turn", F.greatest("seq", F.lit(_BEFORE_ALL_MESSAGES + 1))), stored])
+        timeline = last_before(events, "_station", F.col("_version"), ["stationcode"], ["_turn"])
+        return timeline.where(F.isnull("_version")).select(*prices.columns, "_station.*")
+    timeline = last_before(events, "_announced", F.col("_version"), ["stationcode"], ["seq"])
     found = with_station(timeline.where(F.isnull("_version")), stations.select("code", station.alias("_stored")))
     return found.withColumn("_station", F.coalesce("_announced", "_stored")).select(*prices.columns, "_station.*")
 

@@ -68,7 +68,7 @@ def start_cleaner(
         gated = reject_stale(with_verdicts(decoded, mark))
         if follow_announcements:
             located = materialize(with_current_station(gated, accepted(stations), folder.merged(KNOWN_STATIONS)))
-            learned = {KNOWN_STATIONS: last_announcements(stations)}
+            gated, learned = located, {KNOWN_STATIONS: last_announcements(stations)}
         else:
             located, learned = with_station(gated, store.stations()), {}
         prices = reject_unknown(located)

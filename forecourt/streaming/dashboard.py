@@ -23,7 +23,7 @@ from forecourt.runtime.scratch import materialize, materialize_observed, scratch
 from forecourt.schemas import COMBINED_KEY
 from forecourt.sources.commits import CommitFolder, Outputs
 from forecourt.sources.layout import DAY, KeyedTable, on_days
-from forecourt.sources.store import open_store, set_after
+from forecourt.sources.store import Store, open_store, set_after
 from forecourt.streaming.runner import Batch, Intake, Source, message_stream, start_batches
 
 REFRESH_SECONDS = 60
@@ -70,12 +70,14 @@ def start_dashboard(
     as_of: datetime | None = None,
     intake: Intake = Intake(interval_seconds=REFRESH_SECONDS),
     fuels: Sequence[str] | None = None,
+    history: Store | None = None,
 ) -> StreamingQuery:
     """Write the dashboard from the store, and again whenever combined messages have brought news.
 
-    Without `as_of`, the dashboard follows the clock.
+    Without `as_of`, the dashboard follows the clock. `history` is an earlier state of the store, since which it has
+    gained only prices that the source brings too. Starting from there, they are added once, and not as corrections.
     """
-    board = LiveDashboard(CommitFolder(spark, output_dir), store_dir, lambda: as_of or datetime.now(), fuels)
+    board = LiveDashboard(CommitFolder(spark, output_dir), store_dir, lambda: as_of or datetime.now(), fuels, history)
     stream = on_topic(message_stream(spark, source, intake), CLEAN_COMBINED)
     # The highest `seq` wins whenever it comes, so late input does no harm.
     intake, kept = replace(intake, accept_late=True), [LIVE_PRICES, LATEST_PRICES, STATION_DAYS]
@@ -91,13 +93,18 @@ class LiveDashboard:
     """
 
     def __init__(
-        self, folder: CommitFolder, store_dir: str, clock: Callable[[], datetime], fuels: Sequence[str] | None = None
+        self,
+        folder: CommitFolder,
+        store_dir: str,
+        clock: Callable[[], datetime],
+        fuels: Sequence[str] | None = None,
+        history: Store | None = None,
     ):
         self.folder = folder
         self._store_dir = store_dir
         self._clock = clock
         self._fuels = fuels
-        self._rebuild()
+        self._rebuild(history)
 
     def refresh(self, batch: Batch) -> Outputs | None:
         """The next edition together with the batch's records, or None if none is valid and within the period."""
@@ -129,11 +136,13 @@ class LiveDashboard:
         }
 
     @scratch_scope()
-    def _rebuild(self) -> None:
-        """Write an edition from the store as it is now, and the live records received so far."""
+    def _rebuild(self, history: Store | None = None) -> None:
+        """Write an edition from the store's stations, its prices or those of `history`, and the live records so far."""
         as_of, self._store = self._clock(), open_store(self.folder.spark, self._store_dir)
         self._today, self._start = as_of.date(), dashboard.period_start(as_of)
-        prices = dashboard.period_prices(self._store, as_of)
+        self._history = history or self._store
+        codes = self._store.stations().select("code")
+        prices = dashboard.with_stations(dashboard.recent_prices(self._history, as_of), codes)
         live = self.folder.merged(LIVE_PRICES, set_after(self._start))
         has_live = bool(self.folder.changes_to(LIVE_PRICES) or self.folder.copies_of(LIVE_PRICES))
         if has_live:
@@ -162,7 +171,7 @@ class LiveDashboard:
     ) -> DataFrame:
         """The arrived records, and all prices of the reopened station days that they do not replace."""
         wanted = on_days(days) & set_after(self._start)
-        stored = dashboard.by_code(self._store.prices(wanted & _among("stationcode", codes)))
+        stored = dashboard.by_code(self._history.prices(wanted & _among("stationcode", codes)))
         history = dashboard.with_stations(stored, self._store.stations().select("code").where(_among("code", codes)))
         live = self.folder.versions(LIVE_PRICES, lambda scan: scan.where(wanted & _among("code", codes)))
         earlier = union_all([history.withColumn("seq", F.lit(-(2**63))), live])

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.feed.topics import CLEAN_COMBINED, topic_path
+from forecourt.sources.commits import CommitFolder
 from forecourt.sources.store import Store
 from forecourt.streaming.cleaner import start_cleaner
 from forecourt.streaming.dashboard import start_dashboard
@@ -37,8 +38,10 @@ def start_live_system(
     `<output_dir>/dashboard`. Each keeps its own progress. With an interval the three run side by side;
     without one, each works through what has arrived before the next begins.
     """
-    Store(spark, store_dir).create()
+    store = Store(spark, store_dir).create()
     clean_dir, relayed = f"{output_dir}/clean", _relayed(intake)
+    # Only a new cleaner is sure to know every stored station, and so to combine every price that the ingester stores.
+    history = None if CommitFolder(spark, clean_dir).commits else store
     stages = {
         "cleaner": partial(
             start_cleaner, source=source, output_dir=clean_dir, intake=intake, follow_announcements=True
@@ -50,6 +53,7 @@ def start_live_system(
             output_dir=f"{output_dir}/dashboard",
             as_of=as_of,
             intake=relayed,
+            history=history,
         ),
     }
     on_store = {name: partial(start, spark, store_dir=store_dir) for name, start in stages.items()}
