@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Scan(NamedTuple):
@@ -46,3 +47,16 @@ def _scans(node: JavaObject) -> Iterator[Scan]:
         yield from _scans(node.plan())
     for at in range(node.children().size()):
         yield from _scans(node.children().apply(at))
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of rows that each of its stages wrote to a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first, written = context.dagScheduler().numTotalJobs(), []
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    jobs = filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs())))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

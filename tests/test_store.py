@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
@@ -22,7 +22,7 @@ from forecourt.sources.store import Store, open_store
 from forecourt.streaming.ingester import start_ingester
 from tests.builders import at, messages, price, station, stored_station, table, write_tables
 from tests.comparison import rows_of
-from tests.plans import plan_of, scans_of
+from tests.plans import plan_of, scans_of, shuffled_rows
 
 JANUARY = datetime(2024, 1, 15, 8)
 
@@ -260,3 +260,21 @@ def test_a_merge_between_rollovers_is_completed_by_a_rerun(spark, aged, monkeypa
 def test_no_id_comes_twice_across_store_and_archive(spark, small_dir):
     ids = rows_of(store_archive_corrections(spark, small_dir), "price_id", "stored_price_id")
     assert len(dict(ids)) == len(ids) and all(stored in (None, given) for given, stored in ids)
+
+
+def test_a_correction_shuffles_few_of_its_dates_archived_prices(spark, no_broadcast, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        stored_stations=[stored_station("1")],
+        stored_prices=[(no, "1", "U91", 150.0, JANUARY + timedelta(seconds=no)) for no in range(1001)]
+        + [(2000 + day, "1", "DL", 140.0, JANUARY + timedelta(day)) for day in range(2)],
+        relay_messages=messages({**january_price(8, 101), "fueltype": "DL"}, prefix="clean"),
+    )
+    store_dir = jobs.load_store(spark, data_dir, str(tmp_path / "store")).path
+    with shuffled_rows(spark) as moving:
+        roll_over(spark, at("12:00"), store_dir, str(tmp_path / "archive"))
+    with shuffled_rows(spark) as correcting:
+        jobs.merge_prices(spark, data_dir, store_dir, report=False)
+        ever = Store(spark, store_dir).all_prices().select("price_id", "price", "archived").collect()
+    assert len(ever) == 1003 and (2000, 101.0, True) in ever
+    assert sum(rows >= 1000 for rows in moving) == 1 and max(correcting) < 1000
