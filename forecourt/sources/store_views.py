@@ -12,9 +12,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from forecourt.operators.key_filter import filter_sql, may_match_sql
 from forecourt.runtime import files
 from forecourt.runtime.evaluation import empty_table, in_parallel
-from forecourt.schemas import STATION_COLUMNS, STORED_PRICES
+from forecourt.schemas import PRICE_KEY, STATION_COLUMNS, STORED_PRICES
 from forecourt.sources.archive import ARCHIVED_PRICES
 from forecourt.sources.layout import DAY, Table
 from forecourt.sources.store import ARCHIVE_LINK, PRICES, STATIONS, Store
@@ -34,6 +35,7 @@ _ARCHIVE_PARTS = {
 }
 # Has a file without rows for every part, so that Spark finds its columns before any commit has written it.
 _BLANKS = "commit=0-blank"
+_FILTER_WORDS = 1 << 18
 
 _STATION = """
 WITH copies AS (FROM {station_copies}), changes AS (FROM {station_changes})
@@ -47,8 +49,7 @@ SELECT newest.* FROM (
     GROUP BY code
 )"""
 # The editions are listed first, so they name no copy that the later listings lack.
-# Only the dates with changes that no copy includes yet are shuffled.
-_DATED_PRICE = """
+_VERSIONS = """
 WITH all_editions AS (FROM {price_editions}),
 editions AS (FROM all_editions SELECT * WHERE commit = (SELECT max(commit) FROM all_editions)),
 copy AS (
@@ -63,13 +64,26 @@ changes AS (
     SELECT price_id, stationcode, fueltype, price, lastupdated, day, commit_no
     FROM {price_changes}
     WHERE commit > (SELECT coalesce(max(commit), '') FROM all_editions)
-),
+)"""
+# Only the dates with changes that no copy includes yet are shuffled.
+_DATED_PRICE = f"""{_VERSIONS},
 changed AS (SELECT collect_set(day) FROM changes)
 SELECT * EXCEPT (commit_no) FROM copy WHERE NOT array_contains((FROM changed), day)
 UNION ALL
 SELECT min_by(price_id, commit_no), stationcode, fueltype, max_by(price, commit_no), lastupdated, day
 FROM (SELECT * FROM copy WHERE array_contains((FROM changed), day) UNION ALL SELECT * FROM changes)
 GROUP BY stationcode, fueltype, lastupdated, day"""
+# Nothing lies under an archive's first commit, so only the keys of later changes can have several versions.
+_REVISED = may_match_sql("(FROM later_keys)", PRICE_KEY, _FILTER_WORDS)
+_ARCHIVED_PRICE = f"""{_VERSIONS},
+versions AS (SELECT * FROM copy UNION ALL SELECT * FROM changes),
+later_keys AS ({filter_sql("(SELECT * FROM changes WHERE commit_no > 1)", PRICE_KEY, _FILTER_WORDS)})
+SELECT * EXCEPT (commit_no) FROM versions WHERE NOT {_REVISED}
+UNION ALL
+SELECT min_by(price_id, commit_no), stationcode, fueltype, max_by(price, commit_no), lastupdated, day
+FROM versions
+WHERE {_REVISED}
+GROUP BY stationcode, fueltype, lastupdated, day"""
 _PRICE = "SELECT price_id, stationcode, fueltype, price, lastupdated FROM {prefix}dated_price"
 # Empty while the store has no archive. Once it has one, an answer without it would be wrong.
 _NO_ARCHIVE = f"""
@@ -80,13 +94,27 @@ SELECT failure.* FROM (
     FROM {{archive_links}}
 )
 WHERE failure.day IS NOT NULL"""
+_ALL_PRICE_NO_ARCHIVE = """
+SELECT *, false AS archived FROM {prefix}dated_price UNION ALL SELECT *, true FROM {prefix}archived_price"""
+# Up to the last finished move, few prices are live, and a filter of their keys clears most archived ones unshuffled.
+_UNCONTESTED = f"""coalesce(
+    lastupdated <= (FROM moved) AND NOT {may_match_sql("(FROM lingering_keys)", PRICE_KEY, _FILTER_WORDS)}, false
+)"""
 # A price reaches the archive before it leaves the store, so listing the store first can miss none.
-_ALL_PRICE = """
-WITH live AS (FROM {prefix}dated_price), old AS (FROM {prefix}archived_price)
+_ALL_PRICE = f"""
+WITH moved AS (SELECT max(until) FROM {{archive_links}}),
+live AS (FROM {{prefix}}dated_price),
+old AS (FROM {{prefix}}archived_price),
+lingering AS (SELECT * FROM live WHERE day <= date((FROM moved)) AND lastupdated <= (FROM moved)),
+lingering_keys AS ({filter_sql("lingering", PRICE_KEY, _FILTER_WORDS)}),
+last_day AS (SELECT max(day) FROM old WHERE day >= coalesce(date((FROM moved)), day))
 SELECT *, false AS archived FROM live
 UNION ALL
+SELECT *, true FROM old WHERE {_UNCONTESTED}
+UNION ALL
 SELECT price_id, stationcode, fueltype, price, lastupdated, day, true
-FROM old LEFT ANTI JOIN live USING (day, stationcode, fueltype, lastupdated)"""
+FROM (SELECT * FROM old WHERE NOT {_UNCONTESTED})
+LEFT ANTI JOIN (SELECT * FROM live WHERE day <= (FROM last_day)) USING (day, stationcode, fueltype, lastupdated)"""
 
 
 def ensure_tables(
@@ -106,7 +134,7 @@ def ensure_tables(
     kind, prefix = ("VIEW", f"{_quoted(database)}.") if database else ("TEMPORARY VIEW", "")
     live = _sources(spark, store_dir, _STORE_PARTS)
     if archive := store.archive(archive_dir):
-        archived = _DATED_PRICE.format(first_copy="", **_sources(spark, archive.folder.path, _ARCHIVE_PARTS))
+        archived = _ARCHIVED_PRICE.format(first_copy="", **_sources(spark, archive.folder.path, _ARCHIVE_PARTS))
     else:
         archived = _NO_ARCHIVE.format(**live)
     views = {
@@ -114,7 +142,7 @@ def ensure_tables(
         "dated_price": _DATED_PRICE.format(first_copy=store.folder.copies_of(PRICES)[0].name, **live),
         "price": _PRICE.format(prefix=prefix),
         "archived_price": archived,
-        "all_price": _ALL_PRICE.format(prefix=prefix),
+        "all_price": (_ALL_PRICE if archive else _ALL_PRICE_NO_ARCHIVE).format(prefix=prefix, **live),
     }
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,7 +15,7 @@ from forecourt.sources.store import PRICES, Store
 from forecourt.sources.store_views import ensure_tables
 from tests.builders import at, messages, price, station, stored_station, table, write_tables
 from tests.comparison import rows_of
-from tests.plans import scans_of
+from tests.plans import scans_of, shuffled_rows
 
 JANUARY = datetime(2024, 1, 15, 8)
 
@@ -122,3 +122,14 @@ def test_parameters_are_bound_as_values(spark, data_dir, tmp_path):
     options = ["--store-dir", store_dir, "--output-dir", str(tmp_path / "out"), "--sql", sql]
     cli.main(["sql", *options, "--parameters", "since=2024-01-15 08:00:00", "name=a=b"])
     assert rows_of(CommitFolder(spark, str(tmp_path / "out")).latest("result")) == [(50,), (70,)]
+
+
+def test_a_query_over_all_prices_leaves_uncontested_archived_ones_unshuffled(spark, no_broadcast, tmp_path):
+    stored = [(no, "1", "U91", 150.0, JANUARY + timedelta(seconds=no)) for no in range(300_001)]
+    store_dir = write_tables(tmp_path / "store", stored_stations=[stored_station("1")], stored_prices=stored)
+    roll_over(spark, at("12:00"), store_dir, str(tmp_path / "archive"))
+    Store(spark, store_dir).folder.commit({PRICES: table(spark, [(0, "1", "U91", 99.0, JANUARY, 1, 1)], PRICES.schema)})
+    figures = jobs.query_store(spark, store_dir, "SELECT archived, count(*), min(price) FROM all_price GROUP BY ALL")
+    with shuffled_rows(spark) as shuffled:
+        assert rows_of(figures) == [(False, 2, 99.0), (True, 299_999, 150.0)]
+    assert max(shuffled) < 299_999
