@@ -89,7 +89,7 @@ def word_events(stream: Stream) -> tuple[Events, np.ndarray]:
 
     vocabulary, numbers = _numbered(words(data[first:end]) for first, end in bounds)
     spelled, offsets = from_blobs(pc.binary_join_element_wise(b" ", vocabulary, b""))
-    places, lengths, ends = np.empty(len(data), np.int32), np.diff(offsets) - 1, offsets[1:].astype(np.int32)
+    places, lengths, ends = np.zeros(len(data), np.int32), np.diff(offsets) - 1, offsets[1:].astype(np.int32)
     for (first, end), own in zip(bounds, numbers):
         own_lengths = lengths.take(own)
         shifts = ends.take(own) - own_lengths.cumsum(dtype=np.int32)

@@ -142,3 +142,10 @@ def test_a_block_finds_its_answers_in_whatever_order_its_rows_come_back():
     expected = pytest.approx([plain_bits(text, texts) for text in texts], rel=1e-5)
     for order in permutations(range(4)):
         assert conclude(block.take(list(order)), answers).sort_by("doc_id")["bits"].to_pylist() == expected
+
+
+def test_bytes_behind_the_last_text_have_a_valid_event(monkeypatch):
+    stream = model.as_stream(pa.array(["tari moken sulv"]))
+    monkeypatch.setattr(np, "empty", lambda shape, dtype=float: np.full(shape, 127, dtype))
+    found, places = model.word_events(stream._replace(ends=stream.ends - 1))
+    assert places.max() < len(found.following)
